@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateworks.operators.relational import with_computed_once
+from slateworks.schemas import RANKER_TREES
+from slateworks.sources.tables import small_table
 
 MAX_TREES = 5_000
 
@@ -25,6 +27,11 @@ class TreeRanker:
             raise ValueError(f"A ranker may have at most {MAX_TREES} trees.")
         return cls(trees)
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The inverse of :meth:`read`."""
+        rows = [{"tree_id": tree_id, "nodes": nodes} for tree_id, nodes in enumerate(self.trees)]
+        return small_table(spark, rows, RANKER_TREES)
+
     def probability(self) -> Column:
         """The click probability of a row that has the ranker's features."""
         log_odds = F.expr(_sum_sql([_node_sql(nodes, 0) for nodes in self.trees] or ["0D"]))
@@ -44,10 +51,12 @@ def _node_sql(nodes: Sequence[dict], index: int) -> str:
     if node["feature"] is None:
         return _number_sql(node["leaf"])
     feature = "`" + node["feature"].replace("`", "``") + "`"
-    if node["feature"] == "category":
-        test = f"{feature} IN ({', '.join(map(_text_sql, node['categories']))})" if node["categories"] else f"{feature} != {feature}"
-    else:
+    if node["feature"] != "category":
         test = f"{feature} <= {_number_sql(node['threshold'])}"
+    elif node["categories"]:
+        test = f"{feature} IN ({', '.join(map(_text_sql, node['categories']))})"
+    else:
+        test = f"{feature} != {feature}"
     left, right = _node_sql(nodes, node["left_node"]), _node_sql(nodes, node["right_node"])
     # A null fails a test and its negation alike, so it takes whichever branch comes last.
     return f"IF(NOT {test}, {right}, {left})" if node["null_left"] else f"IF({test}, {left}, {right})"

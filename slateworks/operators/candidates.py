@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slateworks.functions.events import is_cold, is_type
-from slateworks.models.towers import Tower, read_tower
+from slateworks.models.towers import Tower
 from slateworks.operators.model_inputs import with_user_features
 from slateworks.operators.relational import leaderboard, spread, with_totals
 from slateworks.operators.training_sets import genre_clicks_column
@@ -34,11 +34,6 @@ class Retriever:
     user_tower: Tower
     index: ItemIndex
 
-    @classmethod
-    def read(cls, tower_model: DataFrame, item_vectors: DataFrame) -> "Retriever":
-        """The retriever in a model table and an embedding table."""
-        return cls(read_tower(tower_model, "user"), ItemIndex(item_vectors))
-
 
 def click_counts(events: DataFrame) -> DataFrame:
     """Each clicked item's clicks of all time, from a table or a stream."""

@@ -53,6 +53,15 @@ def items_missing_from_catalog(events: DataFrame, catalog: DataFrame) -> DataFra
     return items.join(catalog.select("item_id"), "item_id", "left_anti")
 
 
+def attribution_coverage(events: DataFrame) -> DataFrame:
+    """Per day and event type, how many events are linked to an impression, and to how many different ones."""
+    return events.groupBy(utc_date("ts").alias("event_date"), "event_type").agg(
+        F.count("*").alias("event_count"),
+        F.count("impression_id").alias("linked_events"),
+        F.count_distinct("impression_id").alias("linked_impressions"),
+    )
+
+
 def ctr_by_position(events: DataFrame) -> DataFrame:
     """Position bias: the click rate of each slot."""
     return _ctr_by(events.where(is_type("impression")), events, "position")

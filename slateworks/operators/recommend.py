@@ -148,19 +148,24 @@ class Recommender:
         best = top_per_group(described, ["user_id"], [deciding.desc(), "item_id"], k)
         return best.select("user_id", "rank", "cold_start", *SERVED_ITEM.names, "model_rank")
 
+    def recommend(self, requests: DataFrame) -> DataFrame:
+        """One row per answerable request and ``rank`` up to its ``k``. A user's requests share one ordering."""
+        asked = answerable(requests)
+        listed = join_summary(asked, self._lists(asked), "user_id", "inner")
+        entries = listed.select("request_id", "user_id", "cold_start", F.posexplode(F.slice("best", 1, F.col("k"))))
+        return entries.select("request_id", (F.col("pos") + 1).alias("rank"), "user_id", "cold_start", "col.*")
+
     def respond(self, requests: DataFrame) -> DataFrame:
         """One row per request: its ``status``, and if that is ``ok`` and not ``rejected`` the ``served`` list."""
         asked = answerable(requests)
-        entries = F.sort_array(F.collect_list(F.struct("rank", F.struct(*SERVED_ITEM.names).alias("item"))))
-        lists = self.ranked(asked, MAX_K).groupBy("user_id").agg(entries["item"].alias("best"))
-        listed = join_summary(with_user_context(asked, self.state.users.select("user_id", "impressions")), lists, "user_id")
+        known = with_user_context(asked, self.state.users.select("user_id", "impressions", "clicks"))
+        listed = join_summary(known, self._lists(asked).drop("cold_start"), "user_id")
         served = F.slice(F.coalesce("best", F.array()), 1, F.col("k"))
         answers = listed.select("request_id", "user_id", F.lit("ok").alias("status"), "cold_start", served.alias("served"))
         refusals = requests.where(~is_answerable()).select("request_id", "user_id", F.lit("rejected").alias("status"))
         return answers.unionByName(refusals, allowMissingColumns=True)
 
-
-def served_items(responses: DataFrame) -> DataFrame:
-    """Responses in long form: one row per request and ``rank``."""
-    entries = responses.select("request_id", "user_id", "cold_start", F.posexplode("served"))
-    return entries.select("request_id", (F.col("pos") + 1).alias("rank"), "user_id", "cold_start", "col.*")
+    def _lists(self, askers: DataFrame) -> DataFrame:
+        """One row per user with candidates: their ``best`` items in order, as many as a request may ask for."""
+        entries = F.sort_array(F.collect_list(F.struct("rank", F.struct(*SERVED_ITEM.names).alias("item"))))
+        return self.ranked(askers, MAX_K).groupBy("user_id", "cold_start").agg(entries["item"].alias("best"))

@@ -1,6 +1,6 @@
 """Does retrieval find what users go on to click? Measured on held-out clicks, against popularity and chance.
 
-``examples`` is always a split retrieval training set.
+``examples`` is always a split retrieval training set, of which only the clicked rows matter.
 """
 
 from collections.abc import Sequence
@@ -35,13 +35,13 @@ def _share(condition: Column) -> Column:
     return F.try_divide(F.count_if(condition), F.count("*"))
 
 
-def recall_at_k(
-    ranks: DataFrame, examples: DataFrame, item_count: int, depths: Sequence[int] = RECALL_DEPTHS
-) -> DataFrame:
-    """Per depth ``k``, the recall of :func:`clicked_item_ranks`, of the most shown training items, and of chance."""
-    shown = examples.where(in_training()).groupBy("item_id").agg(F.max("item_impressions_before").alias("shown"))
+def recall_at_k(ranks: DataFrame, items: DataFrame, item_count: int, depths: Sequence[int] = RECALL_DEPTHS) -> DataFrame:
+    """Per depth ``k``, the recall of :func:`clicked_item_ranks`, of the most shown items, and of chance.
+
+    ``items`` has each item's features at the end of the training period.
+    """
     # The leaderboard has at most max(depths) rows.
-    most_shown = F.broadcast(leaderboard(shown, "shown", max(depths)))
+    most_shown = F.broadcast(leaderboard(items, "item_impressions_before", max(depths)))
 
     def recalls(k: int) -> Column:
         return F.struct(

@@ -61,15 +61,30 @@ def ranking_training_set(events: DataFrame) -> DataFrame:
 
 def retrieval_training_set(events: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
     """The retriever's examples. They have no user-by-item counter, since each tower sees only its own side."""
-    user_totals = {"user_clicks_before": Total(is_type("click"))} | {
-        genre_clicks_column(genre): Total(is_type("click") & (F.col("category") == genre)) for genre in genres
-    }
+    user_totals = _taste_totals(genres)
     return _examples(events, user_totals).select(
         *["event_id", "ts", "user_id", "item_id", "category", "is_new_user", "price_tier"],
         *["item_clicks_before", "item_impressions_before", *user_totals, "label"],
     )
 
 
+def clicked_examples(events: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
+    """The clicked rows of :func:`retrieval_training_set`, with only the user's counters.
+
+    Those count nothing but clicks, so the many unclicked impressions need not be sorted.
+    """
+    clicked = labelled_impressions(events).where(is_positive())
+    history = with_history_order(clicked.unionByName(events.where(is_type("click")), allowMissingColumns=True))
+    kept = [*HISTORY_ORDER, "event_type", "user_id", "item_id", "category", "is_new_user", "label"]
+    counted = totals_before(materialize(history.select(*kept), "clicks"), ["user_id"], HISTORY_ORDER, _taste_totals(genres))
+    return counted.where(is_positive()).drop("is_outcome", "event_type")
+
+
+def _taste_totals(genres: Sequence[str]) -> dict[str, Total]:
+    per_genre = {genre_clicks_column(genre): Total(is_type("click") & (F.col("category") == genre)) for genre in genres}
+    return {"user_clicks_before": Total(is_type("click")), **per_genre}
+
+
 def _examples(events: DataFrame, user_totals: Mapping[str, Total]) -> DataFrame:
     """Impressions that cannot be labelled are dropped only at the end: they still count as history."""
     history = with_history_order(events.where(is_type("impression", "click")))
@@ -103,6 +118,11 @@ def training_period(examples: DataFrame, valid_fraction: float = VALID_FRACTION)
     return comes_before(TIME_ORDER, value_at_place(examples, TIME_ORDER, training_rows, row_count))
 
 
+def log_training_period(events: DataFrame) -> Column:
+    """The :func:`training_period` of the examples that ``events`` give."""
+    return training_period(events.where(is_trainable()))
+
+
 def with_split(examples: DataFrame, is_training: Column | None = None) -> DataFrame:
     """Add ``split``, ``train`` or ``valid``, by the given :func:`training_period` or by the examples' own."""
     is_training = training_period(examples) if is_training is None else is_training

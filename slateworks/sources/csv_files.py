@@ -1,13 +1,23 @@
 """CSV files of events and of the catalog: RFC 4180 quoting, a header, plain or gzip."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+from collections.abc import Collection
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from slateworks.functions.parsing import as_text_fields, parse
 from slateworks.functions.time import iso_text, utc_date
-from slateworks.operators.relational import with_computed_once
-from slateworks.schemas import CATALOG, EVENT_LOG
+from slateworks.operators.relational import spread, with_computed_once
+from slateworks.schemas import EVENT_LOG
+from slateworks.workspace import materialize
+
+logger = logging.getLogger(__name__)
 
 # The fields of an event file: the log's columns, with the attribution link moved up to second place.
 _LEADING = ("event_id", "impression_id")
@@ -21,62 +31,65 @@ _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ig
 _READING = {**_DIALECT, "nullValue": "\0"}
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-_LINES_PER_PIECE = 1_000_000
+_LINES_PER_PIECE = 100_000
+
+
+class Loaded(NamedTuple):
+    """The typed ``records`` of the valid lines, with :data:`FILE_ORDER`, and the numbers of lines."""
 
+    records: DataFrame
+    valid: int
+    invalid: int
 
-def write_lines(lines: DataFrame, folder: str, compression: str = "none") -> None:
-    """Turn a table of ``file_name``, ``line_no`` and ``line`` back into files.
+
+def write_lines(lines: DataFrame, path: str, compression: str = "none") -> None:
+    """Turn a table of ``line_no`` and ``line`` back into a file at ``path``, or into one per ``file_name`` under it.
 
     Each file becomes a folder of pieces whose paths sort in line order, so that no task has to write a whole file.
     """
-    piece = F.format_string("%09d", F.floor(F.col("line_no") / _LINES_PER_PIECE))
-    pieces = lines.withColumn("piece", piece).repartition("file_name", "piece")
-    ordered = pieces.sortWithinPartitions("file_name", "piece", "line_no").drop("line_no")
-    ordered.write.partitionBy("file_name", "piece").text(folder, compression=compression)
+    folders = ["file_name", "piece"] if "file_name" in lines.columns else ["piece"]
+    pieces = lines.withColumn("piece", F.format_string("%09d", F.floor(F.col("line_no") / _LINES_PER_PIECE)))
+    ordered = spread(pieces, *folders).sortWithinPartitions(*folders, "line_no").drop("line_no")
+    ordered.write.partitionBy(*folders).text(path, compression=compression)
 
 
-def read_lines(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
-    """Every ``line`` of the files under ``path``, with :data:`FILE_ORDER`. ``only`` picks files by their ``path``."""
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
-    return (lines if only is None else lines.where(only)).withColumn("line_order", F.monotonically_increasing_id())
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all files under ``folder``, however deep."""
+    return sorted(map(unquote, spark.read.text(folder, recursiveFileLookup=True).inputFiles()))
 
 
-def parse_lines(lines: DataFrame, schema: StructType, optional: tuple[str, ...] = ()) -> DataFrame:
-    """Drop headers and add each line's typed ``record``, which is null if the line is invalid.
+def read_records(spark: SparkSession, paths: list[str], schema: StructType, optional: Collection[str] = ()) -> Loaded:
+    """Read and check the CSV files at or under ``paths``. Invalid lines are counted and skipped.
 
     A valid line has exactly the schema's fields, all readable, and none empty but the ``optional`` ones. Lines are
     parsed one by one because Spark's file reader repairs broken quoting and skips blank lines without a word.
     """
+    lines = spark.read.text(paths, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("line_order"),
+        F.col("value").alias("line"),
+    )
     well_formed = F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
     fields = F.when(well_formed, F.from_csv("line", as_text_fields(schema).simpleString(), _DIALECT))
     header = F.struct(*[F.lit(name).alias(name) for name in schema.names])
     split = with_computed_once(lines, "fields", fields).where(~F.col("fields").eqNullSafe(header))
 
     typed = F.struct(*[parse(F.col("fields")[field.name], field.dataType).alias(field.name) for field in schema])
-    complete = F.lit(True)
-    for name in schema.names:
-        if name not in optional:
-            complete &= F.col("record")[name].isNotNull()
-    return with_computed_once(split, "record", typed).withColumn("record", F.when(complete, F.col("record"))).drop("fields")
-
-
-def parse_event_lines(lines: DataFrame) -> DataFrame:
-    """:func:`parse_lines` for event files."""
-    return parse_lines(lines, EVENT_FILE, optional=("impression_id",))
-
-
-def parse_catalog_lines(lines: DataFrame) -> DataFrame:
-    """:func:`parse_lines` for a catalog file."""
-    return parse_lines(lines, CATALOG)
+    valid = reduce(and_, [F.col("record")[name].isNotNull() for name in schema.names if name not in optional])
+    counts = Observation()
+    checked = with_computed_once(split, "record", typed).observe(
+        counts, F.count_if(valid).alias("valid"), F.count_if(~valid).alias("invalid")
+    )
+    loaded = Loaded(materialize(checked.where(valid).select(*FILE_ORDER, "record.*"), "records"), **counts.get)
+    level = logging.WARNING if loaded.invalid else logging.INFO
+    logger.log(level, "read %d valid lines and skipped %d invalid ones", loaded.valid, loaded.invalid)
+    return loaded
 
 
-def is_valid() -> Column:
-    """Whether a parsed line holds a record."""
-    return F.col("record").isNotNull()
+def read_event_files(spark: SparkSession, paths: list[str]) -> Loaded:
+    """:func:`read_records` for event files."""
+    return read_records(spark, paths, EVENT_FILE, optional=["impression_id"])
 
 
 def export_events(events: DataFrame, folder: str, compression: str = "gzip") -> None:

@@ -1,10 +1,11 @@
 """The event topic: keyed JSON messages, in Kafka or in a folder of Parquet files that stands for it."""
 
+import logging
 from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -12,7 +13,10 @@ from slateworks.functions.parsing import as_text_fields, parse
 from slateworks.functions.time import instant, iso_text
 from slateworks.operators.ordering import number_rows
 from slateworks.operators.relational import first_per_key, with_computed_once
-from slateworks.schemas import ARRIVAL_ORDER, EVENT, EVENT_KEY, MESSAGE, MESSAGE_KEY, TIME_ORDER
+from slateworks.schemas import ARRIVAL_ORDER, EVENT, EVENT_KEY, MESSAGE_KEY, TIME_ORDER
+from slateworks.sources.tables import replace_table
+
+logger = logging.getLogger(__name__)
 
 TOPIC_PARTITIONS = 3
 
@@ -60,6 +64,16 @@ def rejected(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "payload", "reason").distinct()
 
 
+def quarantine(messages: DataFrame, path: str) -> DataFrame:
+    """Write the :func:`rejected` messages of a table to ``path``, log how many were good and bad, and return them."""
+    is_bad, counts = F.col("reason").isNotNull(), Observation()
+    verdicts = inspect_messages(messages).select(*MESSAGE_KEY, F.when(is_bad, F.col("payload")).alias("payload"), "reason")
+    counted = verdicts.distinct().observe(counts, F.count_if(~is_bad).alias("accepted"), F.count_if(is_bad).alias("rejected"))
+    stored = replace_table(counted.where(is_bad), path)
+    logger.info("%(accepted)d messages accepted, %(rejected)d rejected", counts.get)
+    return stored
+
+
 def first_events(inspected: DataFrame) -> DataFrame:
     """One row per event: of the valid messages with the same ``(event_id, ts)``, the one that arrived first."""
     valid = inspected.where(F.col("reason").isNull()).select(*ARRIVAL_ORDER, "event.*")
@@ -86,11 +100,6 @@ def with_key_sequence(messages: DataFrame) -> DataFrame:
     return number_rows(messages, ["msg_key"], MESSAGE_KEY, "user_seq", start=1)
 
 
-def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
-    """All messages of a topic kept as Parquet files."""
-    return spark.read.schema(MESSAGE).parquet(path)
-
-
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
     return records.select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slateworks.sources.keyed_table import KeyedTable
+from slateworks.workspace import scratch_space
 
 
 def start_batches(
@@ -17,9 +18,14 @@ def start_batches(
     Spark records progress only after ``write_batch`` returns. After a stop it repeats the open batch under the
     same id, which every writer here treats as a no-op.
     """
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(batch.sparkSession):
+            write_batch(batch, batch_id)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_path)
-    return writer.foreachBatch(write_batch).trigger(**trigger).start()
+    return writer.foreachBatch(write_and_tidy).trigger(**trigger).start()
 
 
 class RunningTable:

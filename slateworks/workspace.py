@@ -3,11 +3,20 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from slateworks.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session without one gets a temporary folder."""
@@ -21,9 +30,32 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib's iterative algorithms cut their lineage in the shared folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the working tables of a block in one new folder, and remove that folder when the block ends.
+
+    Streams wrap each batch in this, so that they can run for months. No working table may be used afterwards.
+    """
+    own_folder = new_folder(spark, "scratch")
+    outer = _scratch_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        file_system, location = files.locate(spark, own_folder)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str = "stage") -> DataFrame:
@@ -38,6 +70,13 @@ def materialize(rows: DataFrame, purpose: str = "stage") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that one's short stages fill the other's idle cores."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
