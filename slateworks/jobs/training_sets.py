@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from slateworks.operators.training_sets import only_recent, ranking_training_set, retrieval_training_set
+from slateworks.functions.time import DAY, as_utc
+from slateworks.operators.training_sets import ranking_training_set, retrieval_training_set
 from slateworks.schemas import TIME_ORDER
 from slateworks.sources.tables import replace_table
 
@@ -17,14 +18,18 @@ def build_ranking_set(
     events: DataFrame, path: str, days_back: int | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Write the ranker's training set, or its last ``days_back`` days before ``now``, and return it as stored."""
-    return _write(only_recent(ranking_training_set(events), now or datetime.now(UTC), days_back), path)
+    return _write(ranking_training_set(events, _start(days_back, now)), path)
 
 
 def build_retrieval_set(
     events: DataFrame, path: str, days_back: int | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Write the retriever's training set, or its last ``days_back`` days before ``now``, and return it as stored."""
-    return _write(only_recent(retrieval_training_set(events), now or datetime.now(UTC), days_back), path)
+    return _write(retrieval_training_set(events, _start(days_back, now)), path)
+
+
+def _start(days_back: int | None, now: datetime | None) -> datetime | None:
+    return None if days_back is None else as_utc(now or datetime.now(UTC)) - days_back * DAY
 
 
 def _write(examples: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,9 @@ CATEGORY_WIDTH, HIDDEN_WIDTH, EMBEDDING_WIDTH = 8, 64, 32
 TEMPERATURE = 0.1
 LEARNING_RATE, BETA1, BETA2, EPSILON = 1e-3, 0.9, 0.999, 1e-8
 
+# This far below the peak, odds vanish in rounding. Lower ones could be subnormal, which makes products very slow.
+_NEGLIGIBLE_LOGIT = -50.0
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix of doubles."""
@@ -84,16 +87,19 @@ def softmax_loss(users: np.ndarray, items: np.ndarray, item_codes: np.ndarray, l
     Subtracting ``log_q`` undoes the surplus of popular items among the negatives, and other rows with a row's own
     item are no negatives for it.
     """
-    logits = (users / TEMPERATURE) @ items.T - log_q
+    logits = (users / TEMPERATURE) @ items.T
+    logits -= log_q
     own = logits.diagonal().copy()
-    logits[item_codes[:, None] == item_codes] = -np.inf
+    np.copyto(logits, -np.inf, where=item_codes[:, None] == item_codes)
     np.fill_diagonal(logits, own)
-    peak = logits.max(axis=1)
-    odds = np.exp(logits - peak[:, None])
-    mass = odds.sum(axis=1)
-    odds /= mass[:, None]
-    odds[np.diag_indices_from(odds)] -= 1.0
-    return float((np.log(mass) + peak - own).sum()), odds @ items / TEMPERATURE, odds.T @ users / TEMPERATURE
+    peak = logits.max(axis=1, keepdims=True)
+    logits -= peak
+    # The square matrix is reused throughout: allocating it costs more than the arithmetic.
+    odds = np.exp(np.maximum(logits, _NEGLIGIBLE_LOGIT, out=logits), out=logits)
+    mass = odds.sum(axis=1, keepdims=True)
+    d_users = odds @ items / mass - items
+    d_items = odds.T @ (users / mass) - users
+    return float((np.log(mass) + peak - own[:, None]).sum()), d_users / TEMPERATURE, d_items / TEMPERATURE
 
 
 def pointwise_loss(users: np.ndarray, items: np.ndarray, labels: np.ndarray) -> tuple:

@@ -148,7 +148,7 @@ def _train_shard(
     categories = shard["category"].to_numpy()
     if settings.objective == Objective.IN_BATCH_SOFTMAX:
         item_codes = shard["item_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-        objective, targets = softmax_loss, [item_codes, shard["log_q"].to_numpy()]
+        objective, targets = softmax_loss, [item_codes, shard["log_q"].to_numpy().astype(np.float32)]
     else:
         objective, targets = pointwise_loss, [shard["label"].to_numpy()]
 
@@ -159,7 +159,9 @@ def _train_shard(
             user, item = unflatten(optimizer.weights, shapes)
             users, user_gradient = user.forward(user_inputs[rows])
             items, item_gradient = item.forward(item_inputs[rows], categories[rows])
-            loss, d_users, d_items = objective(users, items, *[target[rows] for target in targets])
+            # Single precision is twice as fast, and far finer than the noise of a random batch.
+            embeddings = users.astype(np.float32), items.astype(np.float32)
+            loss, d_users, d_items = objective(*embeddings, *[target[rows] for target in targets])
             optimizer = optimizer.update(flatten([user_gradient(d_users), item_gradient(d_items)]) / len(rows))
             losses[place] += loss
     yield np.concatenate([losses, len(shard) * optimizer.as_vector()])

@@ -17,7 +17,7 @@ from slateworks.models.tower_math import Adam, Layers, as_matrix, flatten, softm
 from slateworks.models.tower_training import BATCH_SIZE, sum_over_tasks
 from slateworks.models.towers import Tower
 from slateworks.operators.model_inputs import item_log_q, with_user_features
-from slateworks.operators.ordering import number_rows
+from slateworks.operators.ordering import ONE_GROUP, as_one_group, number_rows
 from slateworks.operators.relational import join_summary, spread
 from slateworks.schemas import TIME_ORDER
 from slateworks.workspace import materialize
@@ -31,8 +31,8 @@ def fixed_batches(clicks: DataFrame, tower: Tower, item_vectors: DataFrame, size
     Clicks on items without a vector are left out, but still count towards the other items' sampling shares.
     """
     inputs = with_user_features(clicks).select(*TIME_ORDER, "item_id", tower.inputs().alias("inputs"))
-    clicks = materialize(inputs, "training-clicks")
-    numbered = number_rows(clicks.join(item_vectors, "item_id", "left_semi"), [], TIME_ORDER, "place")
+    clicks = as_one_group(inputs, "training-clicks")
+    numbered = number_rows(clicks.join(item_vectors, "item_id", "left_semi"), [ONE_GROUP], TIME_ORDER, "place")
     items = item_log_q(clicks).join(item_vectors, "item_id")
     members = join_summary(numbered, items, "item_id").withColumn("batch_no", F.floor(F.col("place") / size))
     member = F.struct("place", "item_id", "inputs", "embedding", "log_q")

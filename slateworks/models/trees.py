@@ -1,23 +1,38 @@
-"""The click ranker as it is stored and applied: a table of decision trees, scored as one Spark expression."""
+"""The click ranker as it is stored and applied: a table of decision trees.
 
-from collections.abc import Sequence
+Rows are scored in Arrow batches without walking any tree (Lucchese et al., 2015). A feature's value rules out some
+leaves, which a bit mask records, and the masks of all features together leave one leaf per tree. The same trees as
+one SQL expression take Spark longer to plan and compile than this takes to run.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slateworks.operators.relational import with_computed_once
 from slateworks.schemas import RANKER_TREES
 from slateworks.sources.tables import small_table
 
 MAX_TREES = 5_000
 
+_CATEGORY = "category"
+_TREES_PER_GROUP = 64
+_WORD_BITS = 32
+_ROWS_AT_ONCE = 1_024
+
+Tree = Sequence[Mapping]
+
 
 @dataclass(frozen=True)
 class TreeRanker:
     """Boosted trees whose leaves add up to the log-odds of a click. Each tree is a list of nodes, root first."""
 
-    trees: Sequence[Sequence[dict]]
+    trees: Sequence[Tree]
 
     @classmethod
     def read(cls, table: DataFrame) -> "TreeRanker":
@@ -34,44 +49,73 @@ class TreeRanker:
 
     def probability(self) -> Column:
         """The click probability of a row that has the ranker's features."""
-        log_odds = F.expr(_sum_sql([_node_sql(nodes, 0) for nodes in self.trees] or ["0D"]))
-        # Whole-stage code generation would put all trees in one method, too long for the JVM to compile, and run
-        # eight times slower. A lambda opts out of it, and Spark then generates many short methods.
-        one = F.aggregate(F.array(F.col("price_tier")), F.lit(1.0), lambda constant, _: constant)
-        return one / (1.0 + F.exp(-log_odds))
-
-    def score(self, rows: DataFrame, name: str = "model_score") -> DataFrame:
-        """Add the click probability."""
-        return with_computed_once(rows, name, self.probability())
-
-
-def _node_sql(nodes: Sequence[dict], index: int) -> str:
-    """A subtree as SQL text, which is far quicker to build than thousands of Column objects."""
-    node = nodes[index]
-    if node["feature"] is None:
-        return _number_sql(node["leaf"])
-    feature = "`" + node["feature"].replace("`", "``") + "`"
-    if node["feature"] != "category":
-        test = f"{feature} <= {_number_sql(node['threshold'])}"
-    elif node["categories"]:
-        test = f"{feature} IN ({', '.join(map(_text_sql, node['categories']))})"
-    else:
-        test = f"{feature} != {feature}"
-    left, right = _node_sql(nodes, node["left_node"]), _node_sql(nodes, node["right_node"])
-    # A null fails a test and its negation alike, so it takes whichever branch comes last.
-    return f"IF(NOT {test}, {right}, {left})" if node["null_left"] else f"IF({test}, {left}, {right})"
-
-
-def _sum_sql(terms: Sequence[str]) -> str:
-    """A balanced sum: a chain of hundreds of additions would nest too deeply."""
-    middle = len(terms) // 2
-    return f"({_sum_sql(terms[:middle])} + {_sum_sql(terms[middle:])})" if middle else terms[0]
-
-
-def _number_sql(number: float) -> str:
-    return f"{number!r}D" if abs(number) < float("inf") else f"DOUBLE('{number}')"
-
-
-def _text_sql(text: str) -> str:
-    """A literal that needs no escaping, whatever the text holds."""
-    return f"STRING(X'{text.encode().hex()}')"
+        groups = [_LeafMasks(trees) for trees in batched(self.trees, _TREES_PER_GROUP)]
+        features = sorted({_CATEGORY}.union(*[group.masks for group in groups]))
+
+        @F.arrow_udf("double")
+        def click_log_odds(*columns: pa.Array) -> pa.Array:
+            rows = pa.record_batch(list(columns), features)
+            return pa.array(sum((group.leaf_sums(rows) for group in groups), np.zeros(len(rows))))
+
+        return 1.0 / (1.0 + F.exp(-click_log_odds(*features)))
+
+
+class _LeafMasks:
+    """Some trees as lookup tables. A *bin* is a class of a feature's values that all nodes send the same way.
+
+    The bins of a feature are one per tested threshold or category, one for all other values, and one for null.
+    """
+
+    def __init__(self, trees: Sequence[Tree]):
+        tested: dict[str, set] = {}
+        for node in (node for tree in trees for node in tree if node["feature"] is not None):
+            values = node["categories"] if node["feature"] == _CATEGORY else [node["threshold"]]
+            tested.setdefault(node["feature"], set()).update(values)
+        self.tested = {feature: sorted(values) for feature, values in tested.items()}
+
+        # A word holds leaves of one tree only, so at most one of its bits survives. No bit selects the final 0.
+        words = [word for tree in trees for word in batched(self._paths(tree), _WORD_BITS)]
+        self.leaves = np.zeros((len(words), _WORD_BITS + 1))
+        self.all_leaves = np.array([2 ** len(word) - 1 for word in words], np.uint32)
+        self.masks = {feature: np.tile(self.all_leaves, (len(values) + 2, 1)) for feature, values in tested.items()}
+        for place, word in enumerate(words):
+            for bit, (leaf, turns) in enumerate(word):
+                self.leaves[place, bit] = leaf
+                for feature, allowed_bins in turns:
+                    self.masks[feature][~allowed_bins, place] &= ~np.uint32(2**bit)
+
+    def leaf_sums(self, rows: pa.RecordBatch) -> np.ndarray:
+        """For each row, the sum of the leaves that it reaches."""
+        bins = {feature: self._bins(feature, rows[feature]) for feature in self.masks}
+        first_leaf, sums = np.arange(0, self.leaves.size, _WORD_BITS + 1), np.empty(len(rows))
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            some, reachable = slice(start, start + _ROWS_AT_ONCE), self.all_leaves
+            for feature, masks in self.masks.items():
+                reachable = reachable & masks.take(bins[feature][some], axis=0)
+            sums[some] = self.leaves.take(first_leaf + np.bitwise_count(reachable - 1)).sum(axis=-1)
+        return sums
+
+    def _bins(self, feature: str, values: pa.Array) -> np.ndarray:
+        tested = self.tested[feature]
+        if feature == _CATEGORY:
+            bins = pc.index_in(values, pa.array(tested, values.type)).fill_null(len(tested)).to_numpy()
+        else:
+            bins = np.searchsorted(tested, values.to_numpy(zero_copy_only=False))
+        return np.where(values.is_null(), len(tested) + 1, bins) if values.null_count else bins
+
+    def _paths(self, tree: Tree) -> list[tuple[float, list]]:
+        """Each leaf's value, and for every turn on the way to it the feature and the bins that take that turn."""
+        paths, open_paths = [], [(tree[0], [])]
+        while open_paths:
+            node, turns = open_paths.pop()
+            if (feature := node["feature"]) is None:
+                paths.append((node["leaf"], turns))
+                continue
+            if feature == _CATEGORY:
+                passes = [category in node["categories"] for category in self.tested[feature]]
+            else:
+                passes = [threshold <= node["threshold"] for threshold in self.tested[feature]]
+            left = np.array([*passes, False, bool(node["null_left"])])
+            open_paths.append((tree[node["left_node"]], [*turns, (feature, left)]))
+            open_paths.append((tree[node["right_node"]], [*turns, (feature, ~left)]))
+        return paths

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slateworks.functions.events import is_cold, is_type
 from slateworks.models.towers import Tower
 from slateworks.operators.model_inputs import with_user_features
-from slateworks.operators.relational import leaderboard, spread, with_totals
+from slateworks.operators.relational import leaderboard, spread, with_computed_once, with_totals
 from slateworks.operators.training_sets import genre_clicks_column
 from slateworks.operators.vector_search import ItemIndex
 from slateworks.schemas import GENRES
@@ -71,33 +71,36 @@ def two_tower_candidates(users: DataFrame, retriever: Retriever, size: int = POO
 
 
 def candidate_pools(
-    users: DataFrame,
-    popular: DataFrame,
+    askers: DataFrame,
+    key: str,
+    items: DataFrame,
     retriever: Retriever | None,
     mode: RetrievalMode,
     pool_size: int = POOL_SIZE,
     blend_size: int = BLEND_SIZE,
 ) -> DataFrame:
-    """Add to one row per user their ``pool``: an array of ``item_id``, ``retrieved_via``, ``pop`` and ``tower_score``.
+    """Add to each asker a ``pool``: an array of ``item_id``, ``retrieved_via``, ``pop`` and ``tower_score``.
 
-    ``popular`` is a :func:`popular_items` list. Without a retriever everyone gets it.
+    ``askers`` has one row per ``key``, with the user's context, and ``items`` has every item's ``clicks``.
+    Without a retriever everyone gets the popular items.
     """
     popular_entry = _candidate(F.col("item_id"), "popularity", pop=F.col("pop"))
-    with_popular = with_totals(users, popular.agg(F.collect_list(popular_entry).alias("popular")))
+    popular = popular_items(items, pool_size).agg(F.collect_list(popular_entry).alias("popular"))
+    found = spread(askers, key)
     if retriever is None or mode == RetrievalMode.POPULARITY_ONLY:
-        return with_popular.withColumnRenamed("popular", "pool")
+        return with_totals(found, popular).withColumnRenamed("popular", "pool")
 
     blended = mode == RetrievalMode.BLENDED
-    embedded = with_user_embedding(with_popular, retriever.user_tower)
-    asked = embedded.withColumn("embedding", F.when(~F.col("cold_start"), F.col("embedding")))
-    found = retriever.index.with_top_items(asked, ["user_id"], blend_size if blended else pool_size)
+    embedded = with_user_embedding(found, retriever.user_tower)
+    warm = embedded.withColumn("embedding", F.when(~F.col("cold_start"), F.col("embedding")))
+    found = with_totals(retriever.index.with_top_items(warm, [key], blend_size if blended else pool_size), popular)
     picks = F.transform("top_items", lambda item: _candidate(item.item_id, "two_tower", tower_score=item.tower_score))
     if blended:
-        found = found.withColumn("popular_ids", F.col("popular.item_id"))
-        pool = F.concat("popular", F.filter(picks, lambda pick: ~F.array_contains("popular_ids", pick.item_id)))
+        found = with_computed_once(found, "missed", F.array_except("top_items.item_id", "popular.item_id"))
+        pool = F.concat("popular", F.filter(picks, lambda pick: F.array_contains("missed", pick.item_id)))
     else:
         pool = F.when(F.col("cold_start"), F.col("popular")).otherwise(picks)
-    return found.select(*users.columns, pool.alias("pool"))
+    return found.select(*askers.columns, pool.alias("pool"))
 
 
 def one_row_per_candidate(pools: DataFrame) -> DataFrame:

@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from slateworks.functions.events import total
 from slateworks.functions.scores import rate_or_zero
-from slateworks.operators.ordering import Total, totals_before
+from slateworks.operators.ordering import ONE_GROUP, Total, as_one_group, totals_before
 from slateworks.operators.relational import join_summary, with_totals
-from slateworks.workspace import materialize
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct ``value``: how many rows are ``tied`` at it, ``below`` it, and in the group."""
-    groups = list(keys) or ["_everything"]
-    counted = rows.withColumn("_everything", F.lit(True)).groupBy(*groups, value).agg(F.count("*").alias("tied"))
-    histogram = materialize(counted, "histogram")
-    ranked = totals_before(histogram, groups, [value], {"below": Total(F.col("tied"))}).drop("_everything")
-    sizes = histogram.groupBy(*keys).agg(F.sum("tied").alias("group_size"))
+    histogram = _histogram(rows, keys, value)
+    ranked, sizes = _with_below(histogram, keys, value), histogram.groupBy(*keys).agg(F.sum("tied").alias("group_size"))
     return join_summary(ranked, sizes, list(keys)) if keys else with_totals(ranked, sizes)
 
 
@@ -45,9 +41,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
 
 def with_falling_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a greater ``value``. ``rows`` is read twice."""
-    above = F.col("group_size") - F.col("below") - F.col("tied")
-    ranks = ranked_values(rows, keys, value).select(*keys, value, (above + 1).alias(name))
-    return join_summary(rows, ranks, [*keys, value]).select(*rows.columns, name)
+    negated = rows.withColumn("_negated", -F.col(value))
+    ranks = _with_below(_histogram(negated, keys, "_negated"), keys, "_negated")
+    return join_summary(negated, ranks, [*keys, "_negated"]).select(*rows.columns, (F.col("below") + 1).alias(name))
 
 
 def gini(value: str) -> Column:
@@ -61,3 +57,11 @@ def sum_of_largest(value: str, how_many: Column) -> Column:
     """Aggregate over :func:`ranked_values`: the sum of the ``how_many`` greatest values."""
     above = F.col("group_size") - F.col("below") - F.col("tied")
     return total(F.col(value) * F.least("tied", F.greatest(how_many - above, F.lit(0))))
+
+
+def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return as_one_group(rows.groupBy(*keys, value).agg(F.count("*").alias("tied")), "histogram")
+
+
+def _with_below(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return totals_before(histogram, keys or [ONE_GROUP], [value], {"below": Total(F.col("tied"))}).drop(ONE_GROUP)

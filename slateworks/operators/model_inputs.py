@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slateworks.functions.scores import smoothed_rate
-from slateworks.operators.ordering import number_rows
+from slateworks.operators.ordering import ONE_GROUP, as_one_group, number_rows
 from slateworks.operators.relational import join_summary, with_totals
 from slateworks.operators.training_sets import genre_clicks_column, in_training, is_positive
 from slateworks.schemas import GENRES
-from slateworks.workspace import materialize
+from slateworks.workspace import materialize, side_by_side
 
 # The models' inputs, in the order in which stored models expect them. The slot is no input: it is ranking's output.
 RANKER_FEATURES = [
@@ -76,8 +76,8 @@ def category_code(vocabulary: Sequence[str] = GENRES) -> Column:
 
 def alphabetical_category_codes(examples: DataFrame) -> DataFrame:
     """The examples' distinct categories with their ``category_code``: their place in byte order, from 0."""
-    categories = materialize(examples.select("category", F.lit("category").alias("feature")).distinct(), "categories")
-    numbered = number_rows(categories, ["feature"], ["category"], "category_code")
+    categories = as_one_group(examples.select("category").distinct(), "categories")
+    numbered = number_rows(categories, [ONE_GROUP], ["category"], "category_code")
     return numbered.select("category", F.col("category_code").cast("int"))
 
 
@@ -101,8 +101,12 @@ def with_propensity_weight(examples: DataFrame, propensity: DataFrame) -> DataFr
 
 def ranker_feature_matrix(examples: DataFrame) -> DataFrame:
     """A split ranking training set as the ranker's input: features, category codes and weights."""
-    weighted = with_propensity_weight(examples, position_propensity(examples.where(in_training())))
-    coded = join_summary(with_ranker_features(weighted), alphabetical_category_codes(examples), "category")
+    propensity, codes = side_by_side(
+        examples.sparkSession,
+        lambda: position_propensity(examples.where(in_training())),
+        lambda: materialize(alphabetical_category_codes(examples), "category-codes"),
+    )
+    coded = with_ranker_features(with_propensity_weight(examples, propensity)).join(codes, "category", "left")
     after_category = RANKER_FEATURES.index("category") + 1
     features = [*RANKER_FEATURES[:after_category], "category_code", *RANKER_FEATURES[after_category:]]
     return coded.select("event_id", "ts", "split", *features, "label", "weight")

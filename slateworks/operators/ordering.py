@@ -16,17 +16,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from slateworks.workspace import shuffle_partitions
+from slateworks.workspace import materialize, shuffle_partitions
 
 # A group of at most this many rows is never worth cutting.
 SMALL_GROUP_SETTING = "spark.slateworks.smallGroupRows"
 SMALL_GROUP_ROWS = 20_000
 
+# The key of all rows of :func:`as_one_group`.
+ONE_GROUP = "_everything"
+
 _SLICES_PER_PARTITION = 4
 _MIN_SLICES, _MAX_SLICES = 64, 16_384
 _SAMPLED_ROWS_PER_SLICE = 16
 
-_SLICE, _IS_INPUT, _GRAIN = "_slice", "_is_input", "_grain"
+_SLICE, _IS_INPUT, _GRAIN, _PLACE = "_slice", "_is_input", "_grain", "_place"
 
 
 class Total(NamedTuple):
@@ -47,7 +50,7 @@ class RowSample:
     def of(cls, table: DataFrame, columns: Sequence[str], row_count: int | None = None) -> "RowSample":
         """Sample ``table``. One sample serves every grouping and order over ``columns``."""
         row_count = table.count() if row_count is None else row_count
-        small_group = _small_group_rows(table)
+        small_group = int(table.sparkSession.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
         if row_count <= small_group:
             return cls([], 0)
         slices = min(max(_SLICES_PER_PARTITION * shuffle_partitions(table.sparkSession), _MIN_SLICES), _MAX_SLICES)
@@ -55,14 +58,14 @@ class RowSample:
         sampled = table.select(*columns).sample(fraction, seed=0).toArrow().drop_null()
         return cls(sampled.to_pylist(), small_group * fraction)
 
-    def cuts(self, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
+    def cuts(self, keys: Sequence[str], order: Sequence[str], every: int = _SAMPLED_ROWS_PER_SLICE) -> list[tuple]:
         """Ascending ``(*keys, *order)`` values at which the large groups start a new slice."""
         places = sorted(tuple(row[name] for name in (*keys, *order)) for row in self.rows)
         cuts = []
         for _, members in groupby(places, key=lambda place: place[: len(keys)]):
             group = list(members)
             if len(group) > self.small_group:
-                cuts += group[_SAMPLED_ROWS_PER_SLICE::_SAMPLED_ROWS_PER_SLICE]
+                cuts += group[every::every]
         return cuts
 
 
@@ -79,15 +82,22 @@ def totals_before(
     materialized table.
     """
     cuts = (sample or RowSample.of(rows, [*keys, *order])).cuts(keys, order)
-    amounts = rows.withColumns({name: total.amount.cast("long") for name, total in totals.items()})
-    if not cuts:
-        return _accumulate(amounts, keys, order, totals)
+    amounts = {name: total.amount.cast("long") for name, total in totals.items()}
+    entries = rows.withColumns({**amounts, _IS_INPUT: F.lit(True)})
+    if cuts:
+        entries = with_slice_number(entries, [*keys, *order], cuts, _SLICE)
+        is_cut = F.col(keys[0]).isin(*{cut[0] for cut in cuts})
+        openers = _carried_totals(entries.where(is_cut), keys, totals).withColumn(_IS_INPUT, F.lit(False))
+        entries, keys = entries.unionByName(openers, allowMissingColumns=True), [*keys, _SLICE]
+    # The coarsest window goes first, so the finer ones reuse its shuffle. Opening rows sort first by their nulls.
+    for within, names in _grains(totals).items():
+        entries = entries.withColumns({name: _sum_before(name, [*keys, *within], order) for name in names})
+    return entries.where(_IS_INPUT).drop(_SLICE, _IS_INPUT)
+
 
-    is_cut = F.col(keys[0]).isin(*{cut[0] for cut in cuts}) if keys else F.lit(True)
-    sliced = amounts.withColumn(_SLICE, F.when(is_cut, _slice_number(rows, [*keys, *order], cuts)).otherwise(0))
-    openers = _opening_rows(sliced.where(is_cut), keys, totals).withColumn(_IS_INPUT, F.lit(False))
-    opened = sliced.withColumn(_IS_INPUT, F.lit(True)).unionByName(openers, allowMissingColumns=True)
-    return _accumulate(opened, [*keys, _SLICE], [_IS_INPUT, *order], totals).where(_IS_INPUT).drop(_SLICE, _IS_INPUT)
+def as_one_group(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize ``rows`` under the single key :data:`ONE_GROUP`, which is cut like any other once it is large."""
+    return materialize(rows.withColumn(ONE_GROUP, F.lit(True)), purpose)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -101,8 +111,8 @@ def value_at_place(rows: DataFrame, order: Sequence[str], place: int, row_count:
     Each pass counts the rows per slice and keeps the one slice that holds the wanted row, until that is small.
     """
     rows = rows.select(*order)
-    while cuts := RowSample.of(rows, order, row_count).cuts([], order):
-        sizes = dict(rows.groupBy(_slice_number(rows, order, cuts).alias(_SLICE)).count().collect())
+    while cuts := RowSample.of(rows, order, row_count).cuts([], order, every=2):
+        sizes = dict(with_slice_number(rows, order, cuts, _SLICE).groupBy(_SLICE).count().collect())
         wanted = 0
         while place >= sizes.get(wanted, 0) and wanted < len(cuts):
             place -= sizes.get(wanted, 0)
@@ -125,37 +135,32 @@ def comes_before(order: Sequence[str], values: Sequence) -> Column:
     return (column < value) | ((column == value) & comes_before(order[1:], values[1:]))
 
 
-def _small_group_rows(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+def with_slice_number(rows: DataFrame, columns: Sequence[str], cuts: list[tuple], name: str) -> DataFrame:
+    """Add the number of ``cuts`` at or before each row: a binary search, unrolled so that Spark compiles it."""
+    text = json.dumps([dict(zip(columns, cut, strict=True)) for cut in cuts], default=lambda moment: moment.isoformat())
+    table = F.from_json(F.lit(text), ArrayType(rows.select(*columns).schema))
+    passed = F.col(name)
+    rows = rows.withColumns({_PLACE: F.struct(*columns), name: F.lit(0)})
+    for stride in (2**bit for bit in reversed(range(max(len(cuts).bit_length(), 1)))):
+        is_passed = F.get(table, passed + (stride - 1)) <= F.col(_PLACE)
+        rows = rows.withColumn(name, F.when(is_passed, passed + stride).otherwise(passed))
+    return rows.drop(_PLACE)
 
 
-def _slice_number(rows: DataFrame, columns: Sequence[str], cuts: list[tuple]) -> Column:
-    """The number of cuts at or before a row, by binary search in a constant array."""
-    text = json.dumps([dict(zip(columns, cut)) for cut in cuts], default=lambda moment: moment.isoformat())
-    table = F.from_json(F.lit(text), ArrayType(rows.select(*columns).schema))
-    place = F.struct(*columns)
-    strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(table, at + stride - 1) <= place, at + stride).otherwise(at)
-    )
+def _grains(totals: Mapping[str, Total]) -> dict[tuple[str, ...], list[str]]:
+    """The names of the totals for each of their ``within``, coarsest first."""
+    grains = sorted({total.within for total in totals.values()})
+    return {grain: [name for name, total in totals.items() if total.within == grain] for grain in grains}
 
 
-def _sum_before(amount: Column | str, partition: Sequence[str], order: Sequence[str]) -> Column:
+def _sum_before(amount: str, partition: Sequence[str], order: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def _accumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
-    """Turn amounts into running totals. The coarsest window goes first, so the finer ones reuse its shuffle."""
-    for within in sorted({total.within for total in totals.values()}):
-        names = [name for name, total in totals.items() if total.within == within]
-        rows = rows.withColumns({name: _sum_before(name, [*keys, *within], order) for name in names})
-    return rows
-
-
-def _opening_rows(sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+def _carried_totals(sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
     """For every slice and every grain of ``totals``, a row whose amounts are those of all earlier slices."""
-    grains = sorted({total.within for total in totals.values()})
+    grains = list(_grains(totals))
     finer = sorted({column for grain in grains for column in grain})
 
     def at_own_grain(name: str) -> Column:

@@ -27,7 +27,8 @@ _LEAST_PROBABILITY = 1e-15
 
 def score_examples(examples: DataFrame, ranker: TreeRanker) -> DataFrame:
     """Add to rows of the ranking training set the ranker's ``model_score`` and the ``heuristic_score``."""
-    return ranker.score(with_ranker_features(examples)).withColumn("heuristic_score", offline_heuristic())
+    scores = {"model_score": ranker.probability(), "heuristic_score": offline_heuristic()}
+    return with_ranker_features(examples).withColumns(scores)
 
 
 def _by_scorer(scored: DataFrame, scorers: Mapping[str, str], *kept: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Recommendations for a whole table of requests: retrieve, attach features, rank, truncate.
 
 The work is done once per distinct user, however often they ask. Users are partitioned before their pools are
-unnested, so the far more numerous candidate rows are scored and ranked where they were made.
+unnested, so the far more numerous candidate rows are scored and cut to the top k where they were made.
 """
 
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ from slateworks.operators.candidates import (
 from slateworks.operators.model_inputs import RANKER_FEATURES, with_ranker_features
 from slateworks.operators.relational import join_summary, spread, top_per_group
 from slateworks.schemas import SERVED_ITEM
-from slateworks.workspace import materialize
+from slateworks.workspace import materialize, side_by_side
 
 DEFAULT_K, MAX_K = 10, 50
 
@@ -37,6 +37,8 @@ COLD_REASON = "popularity (cold-start)"
 MODEL_REASON = "ranker"
 HEURISTIC_REASON = "online_ctr x fatigue x affinity"
 
+_PROFILE = ["user_id", "impressions", "clicks", "category_clicks"]
+
 
 class RankingMode(StrEnum):
     """Which score orders warm users' lists. The other is still computed, so a ranker can be watched in shadow."""
@@ -71,13 +73,14 @@ class ServingState:
 
     @classmethod
     def from_events(cls, events: DataFrame, now: datetime) -> "ServingState":
-        """The state that ``events`` lead to, as seen at ``now``."""
-        items = materialize(running_state.item_stats(events), "item-state")
-        return cls(running_state.live_users(events, now), items, running_state.live_fatigue(events, now))
-
-    def materialized(self) -> "ServingState":
-        """The same state computed once, for answering many batches."""
-        return ServingState(materialize(self.users, "user-state"), self.items, materialize(self.fatigue, "fatigue"))
+        """The state that ``events`` lead to, as seen at ``now``. It is computed once, for any number of batches."""
+        tables = side_by_side(
+            events.sparkSession,
+            lambda: materialize(running_state.live_users(events, now).select(*_PROFILE), "user-state"),
+            lambda: materialize(running_state.item_stats(events), "item-state"),
+            lambda: materialize(running_state.live_fatigue(events, now), "fatigue"),
+        )
+        return cls(*tables)
 
 
 @dataclass(frozen=True)
@@ -92,19 +95,12 @@ class Recommender:
     pool_size: int = POOL_SIZE
     blend_size: int = BLEND_SIZE
 
-    def pools(self, askers: DataFrame) -> DataFrame:
-        """One row per distinct ``user_id`` of ``askers``, with their context and their ``pool``."""
-        profile = self.state.users.select("user_id", "impressions", "clicks", "category_clicks")
-        users = spread(with_user_context(askers.select("user_id").distinct(), profile), "user_id")
-        popular = popular_items(self.state.items, self.pool_size)
-        mode = RetrievalMode(self.retrieval_mode)
-        return candidate_pools(users, popular, self.retriever, mode, self.pool_size, self.blend_size)
-
-    def request_candidates(self, requests: DataFrame) -> DataFrame:
-        """One row per answerable request and candidate."""
-        asked = answerable(requests)
-        pools = materialize(self.pools(asked), "pools")
-        return one_row_per_candidate(spread(asked.join(pools, "user_id"), "request_id"))
+    def candidates(self, askers: DataFrame, key: str) -> DataFrame:
+        """One row per candidate of each of ``askers``, which have a ``user_id`` and a ``key`` of their own."""
+        known = with_user_context(askers, self.state.users.select(*_PROFILE))
+        sizes = self.pool_size, self.blend_size
+        pools = candidate_pools(known, key, self.state.items, self.retriever, self.retrieval_mode, *sizes)
+        return one_row_per_candidate(pools)
 
     def with_features(self, candidates: DataFrame) -> DataFrame:
         """Add the ranker's features and the unrounded ``heuristic``, from running state. Missing counts are 0."""
@@ -128,14 +124,11 @@ class Recommender:
 
         ``model_rank`` is the place that the ranker gives the item in the whole pool, whichever score decides.
         """
-        features = self.with_features(one_row_per_candidate(self.pools(askers)))
-        if self.ranker is None:
-            scored = features.withColumn("model_score", F.lit(None).cast("double"))
-        else:
-            scored = self.ranker.score(features)
-        scored = scored.withColumns({"score": served_score("heuristic"), "model_score": served_score("model_score")})
-
-        model_decides = self.ranker is not None and RankingMode(self.ranking_mode) == RankingMode.MODEL
+        features = self.with_features(self.candidates(askers.select("user_id").distinct(), "user_id"))
+        probability = F.lit(None).cast("double") if self.ranker is None else self.ranker.probability()
+        scored = features.withColumns({"score": served_score("heuristic"), "model_score": served_score(probability)})
+
+        model_decides = self.ranker is not None and self.ranking_mode == RankingMode.MODEL
         warm_score, warm_reason = ("model_score", MODEL_REASON) if model_decides else ("score", HEURISTIC_REASON)
         by_model = Window.partitionBy("user_id").orderBy(F.desc("model_score"), "item_id")
         described = scored.withColumns(

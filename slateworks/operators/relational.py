@@ -19,6 +19,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Colu
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose keys a much larger table lacks. ``rows`` is read twice.
+
+    A plain anti join would shuffle the large table. Looking the keys up first lets Spark broadcast them instead,
+    whenever they measure small enough.
+    """
+    known = stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
+    return rows.join(known, keys, "left_anti")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1.
 
@@ -42,13 +52,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence) -> Data
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition over all shuffle tasks, for rows that are few but costly. Adaptive execution would merge them."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    """Partition rows that are few but costly over all cores, where adaptive execution would merge them.
+
+    The count is twice the session's, because Spark drops a repartition that matches the shuffle before it.
+    """
+    return rows.repartition(2 * shuffle_partitions(rows.sparkSession), *keys)
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. Behind a generator it is not copied into each filter that later refers to it."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn("_once", F.array(value)).withColumn(name, F.explode_outer("_once")).drop("_once")
 
 
 def with_totals(rows: DataFrame, *one_row_tables: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Point-in-time training sets: for every impression, what was known just before it and whether it was clicked."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, time, timedelta
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from slateworks.functions.events import is_trainable, is_type
 from slateworks.functions.scores import smoothed_rate
+from slateworks.functions.time import DAY, instant, utc_date
 from slateworks.operators.ordering import RowSample, Total, comes_before, totals_before, value_at_place
 from slateworks.operators.relational import join_summary
-from slateworks.operators.time_filters import recent_events
+from slateworks.operators.time_filters import trailing_window
 from slateworks.schemas import GENRES, TIME_ORDER
 from slateworks.workspace import materialize
 
@@ -20,11 +21,7 @@ VALID_FRACTION = 0.2
 # At equal times impressions come first, so that no impression sees its own click.
 HISTORY_ORDER = ["ts", "is_outcome", "event_id"]
 
-RANKING_COLUMNS = [
-    *["event_id", "ts", "user_id", "item_id", "session_id", "category", "position", "is_new_user", "price_tier"],
-    *["item_clicks_before", "item_impressions_before"],
-    *["user_category_clicks_before", "user_clicks_before", "user_item_impressions_before", "label"],
-]
+_OWN_COLUMNS = ["event_id", "ts", "user_id", "item_id", "session_id", "category", "position", "is_new_user", "price_tier"]
 
 
 def genre_clicks_column(genre: str) -> str:
@@ -49,23 +46,30 @@ def labelled_impressions(events: DataFrame) -> DataFrame:
     return with_label(events.where(is_trainable()), events)
 
 
-def ranking_training_set(events: DataFrame) -> DataFrame:
-    """The ranker's examples, with item, user, user-by-category and user-by-item counters."""
+def ranking_training_set(events: DataFrame, since: datetime | None = None) -> DataFrame:
+    """The ranker's examples, with item, user, user-by-category and user-by-item counters.
+
+    With ``since`` only the examples after that moment are built, but their counters still cover the whole log.
+    """
     user_totals = {
-        "user_clicks_before": Total(is_type("click")),
-        "user_category_clicks_before": Total(is_type("click"), within=("category",)),
-        "user_item_impressions_before": Total(is_type("impression"), within=("item_id",)),
+        "user_category_clicks_before": Total(_is_click(), within=("category",)),
+        "user_clicks_before": Total(_is_click()),
+        "user_item_impressions_before": Total(F.col("showings"), within=("item_id",)),
     }
-    return _examples(events, user_totals).select(*RANKING_COLUMNS)
+    return _examples(events, user_totals, since)
 
 
-def retrieval_training_set(events: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
+def retrieval_training_set(events: DataFrame, since: datetime | None = None, genres: Sequence[str] = GENRES) -> DataFrame:
     """The retriever's examples. They have no user-by-item counter, since each tower sees only its own side."""
-    user_totals = _taste_totals(genres)
-    return _examples(events, user_totals).select(
-        *["event_id", "ts", "user_id", "item_id", "category", "is_new_user", "price_tier"],
-        *["item_clicks_before", "item_impressions_before", *user_totals, "label"],
-    )
+    return _examples(events, _taste_totals(genres), since).drop("session_id", "position")
+
+
+def held_out_examples(events: DataFrame) -> DataFrame:
+    """The rows of :func:`ranking_training_set` after its :func:`training_period`."""
+    cut = _first_held_out(events.where(is_trainable()), VALID_FRACTION)
+    if cut is None:
+        return ranking_training_set(events)
+    return ranking_training_set(events, since=cut[0] - timedelta.resolution).where(~comes_before(TIME_ORDER, cut))
 
 
 def clicked_examples(events: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
@@ -75,32 +79,46 @@ def clicked_examples(events: DataFrame, genres: Sequence[str] = GENRES) -> DataF
     """
     clicked = labelled_impressions(events).where(is_positive())
     history = with_history_order(clicked.unionByName(events.where(is_type("click")), allowMissingColumns=True))
-    kept = [*HISTORY_ORDER, "event_type", "user_id", "item_id", "category", "is_new_user", "label"]
+    kept = [*HISTORY_ORDER, "user_id", "item_id", "category", "is_new_user", "label"]
     counted = totals_before(materialize(history.select(*kept), "clicks"), ["user_id"], HISTORY_ORDER, _taste_totals(genres))
-    return counted.where(is_positive()).drop("is_outcome", "event_type")
+    return counted.where(is_positive()).drop("is_outcome")
+
+
+def _is_click() -> Column:
+    """Among impressions and clicks, the only outcome. The flag makes for narrower rows than the type's name."""
+    return F.col("is_outcome")
 
 
 def _taste_totals(genres: Sequence[str]) -> dict[str, Total]:
-    per_genre = {genre_clicks_column(genre): Total(is_type("click") & (F.col("category") == genre)) for genre in genres}
-    return {"user_clicks_before": Total(is_type("click")), **per_genre}
+    per_genre = {genre_clicks_column(genre): Total(_is_click() & (F.col("category") == genre)) for genre in genres}
+    return {"user_clicks_before": Total(_is_click()), **per_genre}
 
 
-def _examples(events: DataFrame, user_totals: Mapping[str, Total]) -> DataFrame:
+def _examples(events: DataFrame, user_totals: Mapping[str, Total], since: datetime | None) -> DataFrame:
     """Impressions that cannot be labelled are dropped only at the end: they still count as history."""
-    history = with_history_order(events.where(is_type("impression", "click")))
+    history = with_history_order(events.where(is_type("impression", "click"))).withColumn("trainable", is_trainable())
+    history = history.withColumn("showings", (~_is_click()).cast("long"))
+    if since is not None:
+        history = _with_condensed_past(history, since)
     sample = RowSample.of(history, ["item_id", "user_id", *HISTORY_ORDER])
-    item_totals = {
-        "item_clicks_before": Total(is_type("click")),
-        "item_impressions_before": Total(is_type("impression")),
-    }
+    item_totals = {"item_clicks_before": Total(_is_click()), "item_impressions_before": Total(F.col("showings"))}
     counted = totals_before(history, ["item_id"], HISTORY_ORDER, item_totals, sample)
-    counted = totals_before(counted, ["user_id"], HISTORY_ORDER, user_totals, sample)
-    return with_label(counted.where(is_trainable()), events)
+    counted = totals_before(counted.dropna(subset="user_id"), ["user_id"], HISTORY_ORDER, user_totals, sample)
+    return with_label(counted.where("trainable"), events).select(*_OWN_COLUMNS, *item_totals, *user_totals, "label")
+
 
+def _with_condensed_past(history: DataFrame, since: datetime) -> DataFrame:
+    """Replace the impressions up to ``since`` by their number of ``showings``, so that they need not be sorted.
 
-def only_recent(training_set: DataFrame, now: datetime, days_back: int | None) -> DataFrame:
-    """The examples of the last ``days_back`` days, or all. Their counters still reflect the whole history."""
-    return training_set if days_back is None else recent_events(training_set, now, timedelta(days=days_back))
+    A user's showings stay apart only for the items that the user is shown again. All others count for the item alone.
+    """
+    is_past = ~_is_click() & (F.col("ts") <= instant(since))
+    pair, showings = ["user_id", "item_id"], F.sum("showings").alias("showings")
+    pairs = history.where(~_is_click()).groupBy(*pair).agg(F.count_if(is_past).alias("showings"), F.max("ts").alias("last"))
+    returning_user = F.when(F.col("last") > instant(since), F.col("user_id")).alias("user_id")
+    condensed = pairs.where(F.col("showings") > 0).groupBy(returning_user, "item_id").agg(showings)
+    kept = history.where(~is_past).select(*_OWN_COLUMNS, "is_outcome", "trainable", "showings")
+    return materialize(kept.unionByName(condensed, allowMissingColumns=True), "history")
 
 
 def training_period(examples: DataFrame, valid_fraction: float = VALID_FRACTION) -> Column:
@@ -109,13 +127,22 @@ def training_period(examples: DataFrame, valid_fraction: float = VALID_FRACTION)
     Splitting by time keeps the future out of training. The cut is a constant, so applying it needs no shuffle,
     and it can be found on the bare impressions and used on anything derived from them.
     """
+    cut = _first_held_out(examples, valid_fraction)
+    return F.lit(False) if cut is None else comes_before(TIME_ORDER, cut)
+
+
+def _first_held_out(examples: DataFrame, valid_fraction: float) -> tuple[datetime, str] | None:
+    """One scan finds the day of the cut. Only that day is then searched for the row."""
     if not 0 < valid_fraction <= 1:
         raise ValueError("valid_fraction must be above 0 and at most 1.")
-    row_count = examples.count()
-    if row_count == 0:
-        return F.lit(False)
-    training_rows = int(row_count * (1 - Fraction(str(valid_fraction))))
-    return comes_before(TIME_ORDER, value_at_place(examples, TIME_ORDER, training_rows, row_count))
+    days = sorted(examples.groupBy(utc_date("ts")).count().collect())
+    place = int(sum(rows for _, rows in days) * (1 - Fraction(str(valid_fraction))))
+    for day, rows in days:
+        if place < rows:
+            that_day = trailing_window(examples, datetime.combine(day + DAY, time(), UTC), DAY)
+            return value_at_place(that_day, TIME_ORDER, place, rows)
+        place -= rows
+    return None
 
 
 def log_training_period(events: DataFrame) -> Column:

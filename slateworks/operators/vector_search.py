@@ -26,7 +26,7 @@ QUERIES_PER_BLOCK = 20_000
 
 TOP_ITEMS = "array<struct<item_id string, tower_score double>>"
 
-_SCORES_PER_PRODUCT = 2_000_000
+_SCORES_PER_PRODUCT = 200_000
 
 Search = Callable[[pa.Table, pa.Array, np.ndarray], pa.Array]
 

@@ -1,15 +1,17 @@
 """How good the deployed models are on the held-out period, always beside a baseline that needs no model."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slateworks.models.folder import ModelFolder
 from slateworks.operators import ranking_metrics, retrieval_metrics, training_sets
+from slateworks.operators.candidates import Retriever
 from slateworks.operators.ranking_metrics import MODEL_AND_HEURISTIC, score_examples
 from slateworks.operators.training_sets import clicked_examples, log_training_period, ranking_training_set, with_split
 from slateworks.plans.inputs import read_events
-from slateworks.workspace import materialize
+from slateworks.workspace import materialize, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -50,30 +52,36 @@ def auc_by_click_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieval_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the clicked item is among the retriever's first 50, 100 and 200, against popularity and chance."""
-    events, retriever = read_events(spark, data_dir), ModelFolder(spark, data_dir).retriever()
+    events = read_events(spark, data_dir)
     is_training = log_training_period(events)
-    ranks = retrieval_metrics.clicked_item_ranks(with_split(clicked_examples(events), is_training), retriever)
-    known_items = training_sets.latest_item_features(events.where(is_training))
+    clicks, known_items, retriever = side_by_side(
+        spark,
+        partial(clicked_examples, events),
+        partial(training_sets.latest_item_features, events.where(is_training)),
+        ModelFolder(spark, data_dir).retriever,
+    )
+    ranks = retrieval_metrics.clicked_item_ranks(with_split(clicks, is_training), retriever)
     return retrieval_metrics.recall_at_k(ranks, known_items, retriever.index.item_count)
 
 
 def clicked_item_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where among all items the retriever puts the clicked one. Around 0.5, it has learned nothing."""
-    ranks = retrieval_metrics.clicked_item_ranks(_split_clicks(spark, data_dir), ModelFolder(spark, data_dir).retriever())
+    ranks = retrieval_metrics.clicked_item_ranks(*_clicks_and_retriever(spark, data_dir))
     return retrieval_metrics.percentile_summary(materialize(ranks.select("item_rank", "n_items"), "item-ranks"))
 
 
 def candidate_recall_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each retrieval mode's pool holds what a warm user went on to click: the basis for choosing one."""
-    return retrieval_metrics.recall_by_mode(_split_clicks(spark, data_dir), ModelFolder(spark, data_dir).retriever())
+    return retrieval_metrics.recall_by_mode(*_clicks_and_retriever(spark, data_dir))
 
 
 def _held_out(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    events = read_events(spark, data_dir)
-    examples = ranking_training_set(events).where(~log_training_period(events))
+    examples = training_sets.held_out_examples(read_events(spark, data_dir))
     return materialize(score_examples(examples, ModelFolder(spark, data_dir).ranker()).select(*columns), "held-out")
 
 
-def _split_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clicks_and_retriever(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Retriever]:
     events = read_events(spark, data_dir)
-    return with_split(clicked_examples(events), log_training_period(events))
+    steps = partial(clicked_examples, events), partial(log_training_period, events)
+    clicks, is_training, retriever = side_by_side(spark, *steps, ModelFolder(spark, data_dir).retriever)
+    return with_split(clicks, is_training), retriever

@@ -1,15 +1,16 @@
 """Getting events into and out of the log: the topic, CSV history, the catalog and retention."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slateworks.functions.time import instant
 from slateworks.jobs.backfill import CATALOG_FILE, backfill, open_ledger
 from slateworks.jobs.catalog import reload_catalog
 from slateworks.plans.inputs import AS_OF, read_events
-from slateworks.schemas import EVENT, EVENT_KEY
+from slateworks.schemas import EVENT
 from slateworks.sources import csv_files, messages
 from slateworks.sources.event_log import KEEP_DAYS, EventLog
 from slateworks.sources.tables import read_table, replace_table, stream_table
@@ -29,12 +30,11 @@ def quarantine_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a copy of the log, and return that log with the ``inserted`` events marked."""
-    events, folder = read_events(spark, data_dir), new_folder(spark, "ingest")
-    log = EventLog.working_copy(events)
-    topic = stream_table(spark, data_dir, "event_messages")
-    start_ingest(topic, log, f"{folder}/quarantine", f"{folder}/progress", keep_days=None).awaitTermination()
-    known = events.select(*EVENT_KEY, F.lit(False).alias("inserted"))
-    return log.read().join(known, EVENT_KEY, "left").fillna({"inserted": True}).select(*EVENT.names, "event_date", "inserted")
+    log = EventLog.working_copy(read_events(spark, data_dir))
+    topic, folder, now = stream_table(spark, data_dir, "event_messages"), new_folder(spark, "ingest"), datetime.now(UTC)
+    ingest = start_ingest(topic, log, f"{folder}/quarantine", f"{folder}/progress", keep_days=None, clock=lambda: now)
+    ingest.awaitTermination()
+    return log.read().select(*EVENT.names, "event_date", (F.col("ingested_at") == instant(now)).alias("inserted"))
 
 
 def load_event_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

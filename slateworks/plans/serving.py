@@ -86,16 +86,17 @@ def approx_two_tower_candidates(spark: SparkSession, data_dir: str, now: datetim
 
 def blended_candidates(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each request's blended pool: the popular items, and for a warm user the two-tower picks that those miss."""
-    retriever = ModelFolder(spark, data_dir).retriever()
-    recommender = Recommender(_state(spark, data_dir, now), retriever, retrieval_mode=RetrievalMode.BLENDED)
-    pooled = recommender.request_candidates(_requests(spark, data_dir))
-    return pooled.select("request_id", "item_id", "retrieved_via", "pop", "tower_score")
+    events, retriever = read_events(spark, data_dir), ModelFolder(spark, data_dir).retriever()
+    askers = with_user_context(answerable(_requests(spark, data_dir)), running_state.live_users(events, now))
+    clicks = candidates.click_counts(events)
+    pools = candidates.candidate_pools(askers, "request_id", clicks, retriever, RetrievalMode.BLENDED)
+    return candidates.one_row_per_candidate(pools).select("request_id", "item_id", "retrieved_via", "pop", "tower_score")
 
 
 def candidate_serving_features(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each request's candidates with the features that the ranker gets for them, and their heuristic score."""
     recommender = Recommender(_state(spark, data_dir, now), ModelFolder(spark, data_dir).retriever())
-    features = recommender.with_features(recommender.request_candidates(_requests(spark, data_dir)))
+    features = recommender.with_features(recommender.candidates(answerable(_requests(spark, data_dir)), "request_id"))
     return features.select("request_id", "item_id", "retrieved_via", *RANKER_FEATURES, "heuristic")
 
 

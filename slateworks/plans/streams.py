@@ -84,7 +84,7 @@ def stream_impression_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_recommend_requests(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """One response per request of a stream: popular candidates, ordered by the ranker for warm users."""
-    state = ServingState.from_events(read_events(spark, data_dir), now).materialized()
+    state = ServingState.from_events(read_events(spark, data_dir), now)
     recommender = load_recommender(state, ModelFolder(spark, data_dir), RetrievalMode.POPULARITY_ONLY)
     return _run(spark, data_dir, "rec_requests", Responses, recommender).read()
 

@@ -5,11 +5,12 @@ import re
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from slateworks.functions.time import utc_date
+from slateworks.operators.relational import absent_from
 from slateworks.schemas import EVENT_KEY, EVENT_LOG
 from slateworks.sources import files
 from slateworks.sources.tables import read_or_empty
@@ -60,9 +61,10 @@ class EventLog:
         Only the keys of the days that ``events`` touches are read. Repeating a call, even one that failed
         halfway, stores nothing twice.
         """
-        days = [row.day for row in events.select(utc_date("ts").alias("day")).distinct().collect()]
-        stored = self.read().where(F.col("event_date").isin(days)).select(*EVENT_KEY)
-        absent = materialize(events.join(stored, EVENT_KEY, "left_anti"), "new-events")
+        touched = Observation()
+        offered = materialize(events.observe(touched, F.collect_set(utc_date("ts")).alias("days")), "offered-events")
+        stored = self.read().where(F.col("event_date").isin(list(touched.get["days"])))
+        absent = materialize(absent_from(offered, stored, EVENT_KEY), "new-events")
         self.append(absent)
         return absent
 
