@@ -52,7 +52,8 @@ def fit_ranker(
     spark = examples.sparkSession
     enable_checkpoints(spark)
     categories = _frequent_categories(examples.where(in_training()))
-    code = F.coalesce(category_code(categories), F.lit(len(categories)))
+    # The assembler heeds a column's metadata only if that column is a double.
+    code = F.coalesce(category_code(categories), F.lit(len(categories))).cast("double")
     unordered = {"ml_attr": {"type": "nominal", "num_vals": len(categories) + 1}}
     coded = examples.withColumn("category", code).withMetadata("category", unordered)
     rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(coded)

@@ -90,7 +90,7 @@ def expire_event_days(
 
 
 def export_event_days_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the log as daily gzip files that the backfill can load, and return their records as text."""
+    """Export the log as daily gzip files in the format of staged history, and return their records as text."""
     folder = new_folder(spark, "export")
     csv_files.export_events(read_events(spark, data_dir), folder)
     return csv_files.read_export(spark, folder)

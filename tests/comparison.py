@@ -1,9 +1,14 @@
 """Running the SQL definitions in DuckDB, and comparing results whatever their row order."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from slateworks.plans.sql import definition
 from slateworks.schemas import TABLES
 from slateworks.sources.tables import table_path
 
@@ -17,6 +22,11 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def defined_rows(name: str, data_dir: str) -> pa.Table:
+    """What a SQL definition gives on a data folder."""
+    return open_duckdb(data_dir).sql(definition(name)).to_arrow_table()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows. Doubles may differ by rounding error."""
     assert actual.column_names == expected.column_names
@@ -38,3 +48,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: "timestamp" if pa.types.is_timestamp(field.type) else str(field.type) for field in table.schema}
+
+
+def start_all(work: Callable[[str], object], request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
+    """For a fixture: begin ``work`` for the ``name`` of every selected test that uses the fixture.
+
+    On small tables Spark mostly plans and waits, so running a few queries at once saves minutes.
+    """
+    users = [test for test in request.session.items if request.fixturename in getattr(test, "fixturenames", ())]
+    names = dict.fromkeys(test.callspec.params["name"] for test in users)
+    threads = ThreadPoolExecutor(4)
+    yield {name: threads.submit(work, name) for name in names}
+    threads.shutdown(cancel_futures=True)
