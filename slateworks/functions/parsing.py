@@ -37,7 +37,8 @@ def parse(text: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         return text
     readable = text.rlike(rf"\A(?:{_PATTERNS[type(kind)]})\z")
-    return F.when(readable, (_with_seconds_and_offset(text) if isinstance(kind, TimestampType) else text).try_cast(kind))
+    complete = _with_seconds_and_offset(text) if isinstance(kind, TimestampType) else text
+    return F.when(readable, complete.try_cast(kind))
 
 
 def _with_seconds_and_offset(text: Column) -> Column:

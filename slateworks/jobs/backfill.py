@@ -19,8 +19,9 @@ from slateworks.jobs.catalog import reload_catalog
 from slateworks.jobs.validation import validate_log
 from slateworks.operators.relational import first_per_key
 from slateworks.schemas import EVENT_KEY, EVENT_LOG, LEDGER
-from slateworks.sources.csv_files import FILE_ORDER, list_files, read_event_files
+from slateworks.sources.csv_files import FILE_ORDER, read_event_files
 from slateworks.sources.event_log import EventLog
+from slateworks.sources.files import list_files
 from slateworks.sources.keyed_table import KeyedTable
 from slateworks.sources.tables import small_table
 
@@ -61,7 +62,7 @@ def backfill(
 
     for days in batched(pending, days_per_step):
         counts = _replace_days(log, days, [path for day in days for path in files_of_day[day]])
-        entries = [{"load_day": day, "row_count": rows, "finished_at": datetime.now(UTC)} for day, rows in counts.items()]
+        entries = [{"load_day": day, "row_count": counts[day], "finished_at": datetime.now(UTC)} for day in days]
         ledger.upsert(small_table(spark, entries, LEDGER))
 
     # Spilled events go last: replacing the day that they fall in would wipe them out.

@@ -48,7 +48,8 @@ class BatchFeatureStore:
         """Write ``records`` over the stored ones, keeping the fields that they lack. Returns what was written."""
         stored = self.table.read().select("store_key", F.col("fields").alias("stored"))
         merged = F.map_zip_with("stored", "fields", lambda _, old, new: F.coalesce(new, old))
-        return self.table.upsert(records.join(stored, "store_key", "left").withColumn("fields", F.coalesce(merged, "fields")))
+        updated = records.join(stored, "store_key", "left").withColumn("fields", F.coalesce(merged, "fields"))
+        return self.table.upsert(updated)
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """One row per key and field, without the records that have expired at ``now``, by default the present."""

@@ -42,7 +42,9 @@ def train_ranker(
     """
     spark, examples = training_set.sparkSession, with_split(training_set)
     fitted, propensity = fit_debiased_ranker(examples, settings)
-    features = [{"place": place, "feature": name, "gain": gain} for place, (name, gain) in enumerate(fitted.gains.items())]
+    features = [
+        {"place": place, "feature": name, "gain": gain} for place, (name, gain) in enumerate(fitted.gains.items())
+    ]
     codes = [{"category": name, "category_code": code} for code, name in enumerate(fitted.categories)]
     models.save(
         ranker_trees=fitted.ranker.as_table(spark),

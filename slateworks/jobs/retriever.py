@@ -21,7 +21,9 @@ from slateworks.workspace import materialize, new_folder, side_by_side
 logger = logging.getLogger(__name__)
 
 
-def train_retriever(training_set: DataFrame, models: ModelFolder, settings: TowerSettings = TowerSettings()) -> DataFrame:
+def train_retriever(
+    training_set: DataFrame, models: ModelFolder, settings: TowerSettings = TowerSettings()
+) -> DataFrame:
     """Train on the earlier rows, and save the towers, the item embeddings, the losses and the held-out recall.
 
     Returns the rank of each later click's item, from the model as it was read back. Items are embedded as they

@@ -94,7 +94,8 @@ def fit_towers(training: DataFrame, settings: TowerSettings = TowerSettings()) -
 
     user, item = _random_towers(features, settings.seed)
     affordable = math.ceil(row_count / (_MIN_SHARD_BATCHES * settings.batch_size))
-    shard_count = max(min(affordable, shuffle_partitions(training.sparkSession)), math.ceil(row_count / _MAX_SHARD_ROWS))
+    tasks = shuffle_partitions(training.sparkSession)
+    shard_count = max(min(affordable, tasks), math.ceil(row_count / _MAX_SHARD_ROWS))
     shards = _deal(examples, user, item, shard_count, settings)
     epochs_per_pass = max(1, _UPDATES_PER_PASS // math.ceil(row_count / shard_count / settings.batch_size))
 

@@ -66,7 +66,8 @@ def tune_user_tower(batches: DataFrame, tower: Tower, steps: int = TUNING_STEPS)
         if len(totals) == 0:
             break
         rows, loss, gradient = totals[0], totals[1], totals[2:]
-        progress.append({"step": step, "mean_loss": loss / rows, "weight_shift": np.linalg.norm(optimizer.weights - start)})
+        shift = np.linalg.norm(optimizer.weights - start)
+        progress.append({"step": step, "mean_loss": loss / rows, "weight_shift": shift})
         optimizer = optimizer.update(gradient / rows)
     return tower, progress
 

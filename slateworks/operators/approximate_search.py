@@ -44,7 +44,8 @@ class ClusteredIndex:
         self.exact = exact
         clusters = min(max(2, math.isqrt(exact.item_count)), _MAX_CLUSTERS)
         points = exact.vectors.withColumn("point", array_to_vector("embedding"))
-        means = KMeans(featuresCol="point", predictionCol="cluster", k=clusters, initMode="random", maxIter=8, seed=seed)
+        means = KMeans(k=clusters, initMode="random", maxIter=8, seed=seed)
+        means.setFeaturesCol("point").setPredictionCol("cluster")
         model = means.fit(points)
         self.items = materialize(model.transform(points).drop("point"), "clustered-items")
         self.centres = np.array(model.clusterCenters())

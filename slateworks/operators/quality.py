@@ -70,7 +70,8 @@ def ctr_by_position(events: DataFrame) -> DataFrame:
 def ctr_by_exposure(events: DataFrame, max_exposure: int = MAX_EXPOSURE) -> DataFrame:
     """Fatigue: the click rate of an item's first showings within a session, also relative to the very first."""
     shown = events.where(is_type("impression"))
-    levels = _ctr_by(top_per_group(shown, ["session_id", "item_id"], TIME_ORDER, max_exposure, "exposure"), events, "exposure")
+    first_showings = top_per_group(shown, ["session_id", "item_id"], TIME_ORDER, max_exposure, "exposure")
+    levels = _ctr_by(first_showings, events, "exposure")
     with_first = with_totals(levels, levels.agg(F.min_by("ctr", "exposure").alias("first_ctr")))
     return with_first.withColumn("relative_ctr", rate_or_zero("ctr", "first_ctr")).drop("first_ctr")
 
@@ -84,7 +85,7 @@ def _ctr_by(impressions: DataFrame, events: DataFrame, key: str) -> DataFrame:
 
 
 def point_in_time_cold_flag(events: DataFrame) -> DataFrame:
-    """Every event's new-user flag recomputed from the user's earlier impressions, and whether the producer's differs."""
+    """Every event's new-user flag recomputed from the user's earlier impressions, and if the producer's differs."""
     counter = {"impressions_before": Total(is_type("impression"))}
     counted = totals_before(with_history_order(events), ["user_id"], HISTORY_ORDER, counter)
     cold = is_cold("impressions_before")
@@ -98,7 +99,9 @@ def point_in_time_cold_flag(events: DataFrame) -> DataFrame:
 def cold_flag_audit(events: DataFrame, expected_share: float = EXPECTED_NEW_USER_SHARE) -> DataFrame:
     """Per day, the impressions flagged as a new user's against those that really were, and the expected share."""
     shown = events.where(is_type("impression")).withColumn("event_date", utc_date("ts"))
-    days = shown.groupBy("event_date").agg(F.count("*").alias("impressions"), F.count_if("is_new_user").alias("flagged"))
+    days = shown.groupBy("event_date").agg(
+        F.count("*").alias("impressions"), F.count_if("is_new_user").alias("flagged")
+    )
     cold_days = (
         top_per_group(shown, ["user_id"], TIME_ORDER, WARM_IMPRESSIONS)
         .groupBy("event_date")

@@ -172,7 +172,7 @@ def compare_rankers(scored: DataFrame) -> DataFrame:
 
 
 def auc_by_click_history(scored: DataFrame) -> DataFrame:
-    """The model's AUC beside that of plain popularity, for users with ``none``, ``some`` or a ``rich`` click history."""
+    """The model's AUC beside plain popularity's, for users whose click history is ``none``, ``some`` or ``rich``."""
     clicks = F.col("user_clicks_before")
     history = F.when(clicks == 0, "none").when(clicks < RICH_HISTORY_CLICKS, "some").otherwise("rich")
     grouped = scored.withColumn("history", history)

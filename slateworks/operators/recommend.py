@@ -23,10 +23,9 @@ from slateworks.operators.candidates import (
     candidate_pools,
     clicks_in,
     one_row_per_candidate,
-    popular_items,
 )
 from slateworks.operators.model_inputs import RANKER_FEATURES, with_ranker_features
-from slateworks.operators.relational import join_summary, spread, top_per_group
+from slateworks.operators.relational import join_summary, top_per_group
 from slateworks.schemas import SERVED_ITEM
 from slateworks.workspace import materialize, side_by_side
 
@@ -104,7 +103,7 @@ class Recommender:
 
     def with_features(self, candidates: DataFrame) -> DataFrame:
         """Add the ranker's features and the unrounded ``heuristic``, from running state. Missing counts are 0."""
-        joined = candidates.join(self.state.fatigue.select("user_id", "item_id", "seen"), ["user_id", "item_id"], "left")
+        joined = candidates.join(self.state.fatigue.select(*running_state.PAIR, "seen"), running_state.PAIR, "left")
         items = self.state.items.withColumnsRenamed({"impressions": "item_impressions", "clicks": "item_clicks"})
         counters = joined.join(items, "item_id", "left").withColumns(
             {
@@ -154,7 +153,9 @@ class Recommender:
         known = with_user_context(asked, self.state.users.select("user_id", "impressions", "clicks"))
         listed = join_summary(known, self._lists(asked).drop("cold_start"), "user_id")
         served = F.slice(F.coalesce("best", F.array()), 1, F.col("k"))
-        answers = listed.select("request_id", "user_id", F.lit("ok").alias("status"), "cold_start", served.alias("served"))
+        answers = listed.select(
+            "request_id", "user_id", F.lit("ok").alias("status"), "cold_start", served.alias("served")
+        )
         refusals = requests.where(~is_answerable()).select("request_id", "user_id", F.lit("rejected").alias("status"))
         return answers.unionByName(refusals, allowMissingColumns=True)
 

@@ -35,7 +35,9 @@ def _share(condition: Column) -> Column:
     return F.try_divide(F.count_if(condition), F.count("*"))
 
 
-def recall_at_k(ranks: DataFrame, items: DataFrame, item_count: int, depths: Sequence[int] = RECALL_DEPTHS) -> DataFrame:
+def recall_at_k(
+    ranks: DataFrame, items: DataFrame, item_count: int, depths: Sequence[int] = RECALL_DEPTHS
+) -> DataFrame:
     """Per depth ``k``, the recall of :func:`clicked_item_ranks`, of the most shown items, and of chance.
 
     ``items`` has each item's features at the end of the training period.
@@ -64,7 +66,8 @@ def percentile_summary(ranks: DataFrame) -> DataFrame:
         F.count_if(F.col("percentile").isNull()).alias("unranked_clicks"),
         F.avg("percentile").alias("mean_percentile"),
     )
-    return with_totals(summary, exact_quantiles(placed, [], "percentile", {"median_percentile": 0.5}).drop("group_size"))
+    median = exact_quantiles(placed, [], "percentile", {"median_percentile": 0.5}).drop("group_size")
+    return with_totals(summary, median)
 
 
 def recall_by_mode(

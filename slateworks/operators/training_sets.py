@@ -13,7 +13,7 @@ from slateworks.functions.time import DAY, instant, utc_date
 from slateworks.operators.ordering import RowSample, Total, comes_before, totals_before, value_at_place
 from slateworks.operators.relational import join_summary
 from slateworks.operators.time_filters import trailing_window
-from slateworks.schemas import GENRES, TIME_ORDER
+from slateworks.schemas import EVENT_KEY, GENRES, TIME_ORDER
 from slateworks.workspace import materialize
 
 VALID_FRACTION = 0.2
@@ -21,7 +21,7 @@ VALID_FRACTION = 0.2
 # At equal times impressions come first, so that no impression sees its own click.
 HISTORY_ORDER = ["ts", "is_outcome", "event_id"]
 
-_OWN_COLUMNS = ["event_id", "ts", "user_id", "item_id", "session_id", "category", "position", "is_new_user", "price_tier"]
+_OWN_COLUMNS = [*EVENT_KEY, "user_id", "item_id", "session_id", "category", "position", "is_new_user", "price_tier"]
 
 
 def genre_clicks_column(genre: str) -> str:
@@ -59,7 +59,9 @@ def ranking_training_set(events: DataFrame, since: datetime | None = None) -> Da
     return _examples(events, user_totals, since)
 
 
-def retrieval_training_set(events: DataFrame, since: datetime | None = None, genres: Sequence[str] = GENRES) -> DataFrame:
+def retrieval_training_set(
+    events: DataFrame, since: datetime | None = None, genres: Sequence[str] = GENRES
+) -> DataFrame:
     """The retriever's examples. They have no user-by-item counter, since each tower sees only its own side."""
     return _examples(events, _taste_totals(genres), since).drop("session_id", "position")
 
@@ -80,7 +82,8 @@ def clicked_examples(events: DataFrame, genres: Sequence[str] = GENRES) -> DataF
     clicked = labelled_impressions(events).where(is_positive())
     history = with_history_order(clicked.unionByName(events.where(is_type("click")), allowMissingColumns=True))
     kept = [*HISTORY_ORDER, "user_id", "item_id", "category", "is_new_user", "label"]
-    counted = totals_before(materialize(history.select(*kept), "clicks"), ["user_id"], HISTORY_ORDER, _taste_totals(genres))
+    history = materialize(history.select(*kept), "clicks")
+    counted = totals_before(history, ["user_id"], HISTORY_ORDER, _taste_totals(genres))
     return counted.where(is_positive()).drop("is_outcome")
 
 
@@ -114,7 +117,8 @@ def _with_condensed_past(history: DataFrame, since: datetime) -> DataFrame:
     """
     is_past = ~_is_click() & (F.col("ts") <= instant(since))
     pair, showings = ["user_id", "item_id"], F.sum("showings").alias("showings")
-    pairs = history.where(~_is_click()).groupBy(*pair).agg(F.count_if(is_past).alias("showings"), F.max("ts").alias("last"))
+    shown = history.where(~_is_click())
+    pairs = shown.groupBy(*pair).agg(F.count_if(is_past).alias("showings"), F.max("ts").alias("last"))
     returning_user = F.when(F.col("last") > instant(since), F.col("user_id")).alias("user_id")
     condensed = pairs.where(F.col("showings") > 0).groupBy(returning_user, "item_id").agg(showings)
     kept = history.where(~is_past).select(*_OWN_COLUMNS, "is_outcome", "trainable", "showings")

@@ -23,6 +23,11 @@ def items_missing_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.items_missing_from_catalog(read_events(spark, data_dir), read_table(spark, data_dir, "item_catalog"))
 
 
+def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's events are linked to an impression: how far back the log can be trained on."""
+    return quality.attribution_coverage(read_events(spark, data_dir))
+
+
 def ctr_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click rate of each slot, which shows how strong position bias is."""
     return quality.ctr_by_position(read_events(spark, data_dir))

@@ -1,20 +1,25 @@
-"""Recommendations from the deployed models and the state that the log leads to, and each step on the way."""
+"""Recommendations from the deployed models and the state that the log leads to, each step on the way, and checks."""
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slateworks.jobs.recommendations import answer_requests, load_recommender, precompute_lists
 from slateworks.models.folder import ModelFolder
-from slateworks.models.towers import components
-from slateworks.operators import candidates, running_state
+from slateworks.models.towers import components, embed_items
+from slateworks.operators import candidates, model_health, running_state
 from slateworks.operators.approximate_search import approximate_top_items
 from slateworks.operators.candidates import BLEND_SIZE, RetrievalMode
-from slateworks.operators.model_inputs import RANKER_FEATURES
+from slateworks.operators.model_inputs import RANKER_FEATURES, with_ranker_features
 from slateworks.operators.recommend import RankingMode, Recommender, ServingState, answerable, with_user_context
+from slateworks.operators.relational import union_all
+from slateworks.operators.training_sets import held_out_examples, latest_item_features
 from slateworks.plans.inputs import AS_OF, read_events
 from slateworks.sources.tables import read_table
-from slateworks.workspace import new_folder
+from slateworks.workspace import materialize, new_folder, side_by_side
 
 # How many of a user's newest clicks a request's context shows.
 CONTEXT_CLICKS = 20
@@ -44,7 +49,9 @@ def recommend_all_users_shadow(spark: SparkSession, data_dir: str, now: datetime
     state, models = _state(spark, data_dir, now), ModelFolder(spark, data_dir)
     recommender = load_recommender(state, models, RetrievalMode.BLENDED, RankingMode.HEURISTIC)
     lists = precompute_lists(read_events(spark, data_dir), recommender, new_folder(spark, "lists"))
-    return lists.select("user_id", "rank", "cold_start", "item_id", "retrieved_via", "score", "model_score", "model_rank")
+    return lists.select(
+        "user_id", "rank", "cold_start", "item_id", "retrieved_via", "score", "model_score", "model_rank"
+    )
 
 
 def request_user_context(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -90,7 +97,8 @@ def blended_candidates(spark: SparkSession, data_dir: str, now: datetime = AS_OF
     askers = with_user_context(answerable(_requests(spark, data_dir)), running_state.live_users(events, now))
     clicks = candidates.click_counts(events)
     pools = candidates.candidate_pools(askers, "request_id", clicks, retriever, RetrievalMode.BLENDED)
-    return candidates.one_row_per_candidate(pools).select("request_id", "item_id", "retrieved_via", "pop", "tower_score")
+    pooled = candidates.one_row_per_candidate(pools)
+    return pooled.select("request_id", "item_id", "retrieved_via", "pop", "tower_score")
 
 
 def candidate_serving_features(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -100,6 +108,36 @@ def candidate_serving_features(spark: SparkSession, data_dir: str, now: datetime
     return features.select("request_id", "item_id", "retrieved_via", *RANKER_FEATURES, "heuristic")
 
 
+def train_serve_feature_skew(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """How the ranker's numeric features differ between the newest examples and all users' present candidates."""
+    events = read_events(spark, data_dir)
+    examples, state = side_by_side(spark, partial(held_out_examples, events), partial(_state, spark, data_dir, now))
+    recommender = Recommender(state, ModelFolder(spark, data_dir).retriever())
+    served = recommender.with_features(recommender.candidates(events.select("user_id").distinct(), "user_id"))
+    numeric = [feature for feature in RANKER_FEATURES if feature != "category"]
+    return model_health.feature_skew(with_ranker_features(examples), served, numeric)
+
+
+def embedding_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shown items retrieval cannot find, and how far each published embedding is from a fresh one."""
+    models = ModelFolder(spark, data_dir)
+    fresh = embed_items(latest_item_features(read_events(spark, data_dir)), models.tower("item"))
+    return model_health.embedding_staleness(models.table("item_vectors"), fresh)
+
+
+def list_health_by_mode(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """What each retrieval mode would do to catalog coverage, concentration and score diversity, before a switch."""
+    events, catalog = read_events(spark, data_dir), read_table(spark, data_dir, "item_catalog")
+    recommender = load_recommender(_state(spark, data_dir, now), ModelFolder(spark, data_dir))
+
+    def measure(mode: RetrievalMode) -> DataFrame:
+        lists = replace(recommender, retrieval_mode=mode).ranked(events).drop("model_rank")
+        health = model_health.list_health(materialize(lists, "lists"), catalog)
+        return health.select(F.lit(mode.value).alias("mode"), "*")
+
+    return union_all(side_by_side(spark, *[partial(measure, mode) for mode in RetrievalMode]))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rec_requests")
 

@@ -1,12 +1,7 @@
-WITH counts AS (
-    SELECT times_served AS x, row_number() OVER (ORDER BY times_served) AS i, count(*) OVER () AS n
-    FROM $stream_served_counts
-)
-SELECT if(count(*) = 0, 0, least(count(*) / (SELECT count(*) FROM item_catalog), 1)) AS catalog_coverage,
-       coalesce(2 * sum(i * x) / (max(n) * sum(x)) - (max(n) + 1) / max(n), 0) AS catalog_gini,
-       coalesce(sum(x) FILTER (i > n - 10) / sum(x), 0) AS top10_share,
+WITH served_counts AS $stream_served_counts
+SELECT *,
        (SELECT arg_max(total_lag, sampled_at) FROM $consumer_lag_history WHERE consumer_group = 'online-features')
        AS consumer_lag,
        (SELECT coalesce((epoch_us($as_of) - epoch_us(max(ts))) / 1e6, -1) FROM event_log) AS freshness_s,
        (SELECT ctr_1h FROM $live_traffic_panel) AS stream_ctr
-FROM counts
+FROM $concentration

@@ -17,7 +17,9 @@ def ranking_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_ranking_set(read_events(spark, data_dir), new_folder(spark, "ranking-set"))
 
 
-def recent_ranking_training_set(spark: SparkSession, data_dir: str, now: datetime = AS_OF, days_back: int = 7) -> DataFrame:
+def recent_ranking_training_set(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, days_back: int = 7
+) -> DataFrame:
     """Write and return only the ranker's latest examples. Their counters still cover the whole log."""
     return build_ranking_set(read_events(spark, data_dir), new_folder(spark, "ranking-set"), days_back, now)
 

@@ -5,7 +5,6 @@ from collections.abc import Collection
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,8 @@ from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 from slateworks.functions.parsing import as_text_fields, parse
 from slateworks.functions.time import iso_text, utc_date
 from slateworks.operators.relational import spread, with_computed_once
-from slateworks.schemas import EVENT_LOG
+from slateworks.schemas import EVENT_LOG, TIME_ORDER
+from slateworks.sources.files import require_earlier_output
 from slateworks.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -53,11 +53,6 @@ def write_lines(lines: DataFrame, path: str, compression: str = "none") -> None:
     ordered.write.partitionBy(*folders).text(path, compression=compression)
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of all files under ``folder``, however deep."""
-    return sorted(map(unquote, spark.read.text(folder, recursiveFileLookup=True).inputFiles()))
-
-
 def read_records(spark: SparkSession, paths: list[str], schema: StructType, optional: Collection[str] = ()) -> Loaded:
     """Read and check the CSV files at or under ``paths``. Invalid lines are counted and skipped.
 
@@ -99,7 +94,8 @@ def export_events(events: DataFrame, folder: str, compression: str = "gzip") ->
         is_time = isinstance(field.dataType, TimestampType)
         return (iso_text(field.name, 3) if is_time else F.col(field.name).cast("string")).alias(field.name)
 
-    by_day = events.withColumn("event_date", utc_date("ts")).hint("rebalance", "event_date")
+    require_earlier_output(events.sparkSession, folder, r"event_date=[\d-]+/part-[^/]+\.csv[.\w]*")
+    by_day = events.repartitionByRange(*TIME_ORDER).withColumn("event_date", utc_date("ts"))
     writer = by_day.select(*map(as_text, EVENT_FILE), "event_date").write.options(**_DIALECT)
     writer.mode("overwrite").partitionBy("event_date").csv(folder, header=True, compression=compression)
 

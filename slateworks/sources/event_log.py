@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from slateworks.functions.time import utc_date
 from slateworks.operators.relational import absent_from
-from slateworks.schemas import EVENT_KEY, EVENT_LOG
+from slateworks.schemas import EVENT_KEY, EVENT_LOG, TIME_ORDER
 from slateworks.sources import files
 from slateworks.sources.tables import read_or_empty
 from slateworks.workspace import materialize, new_folder
@@ -63,7 +63,8 @@ class EventLog:
         """
         touched = Observation()
         offered = materialize(events.observe(touched, F.collect_set(utc_date("ts")).alias("days")), "offered-events")
-        stored = self.read().where(F.col("event_date").isin(list(touched.get["days"])))
+        folders = map(self.day_folder, set(self.days()).intersection(touched.get["days"]))
+        stored = self.spark.read.schema(self.schema).parquet(*folders)
         absent = materialize(absent_from(offered, stored, EVENT_KEY), "new-events")
         self.append(absent)
         return absent
@@ -110,9 +111,10 @@ class EventLog:
         return expired
 
     def _writer(self, events: DataFrame) -> DataFrameWriter:
-        """Rebalancing spreads a busy day over many files and gathers a quiet one in a few. Files are in time order."""
-        dated = events.select(*self.schema.names, utc_date("ts").alias("event_date"))
-        return dated.hint("rebalance", "event_date").sortWithinPartitions("event_date", "ts").write.partitionBy("event_date")
+        """Equal stretches of the time order: a busy day is spread over many files, and a quiet one gets a single."""
+        ranges = events.select(*self.schema.names).repartitionByRange(*TIME_ORDER)
+        dated = ranges.withColumn("event_date", utc_date("ts"))
+        return dated.sortWithinPartitions("event_date", "ts").write.partitionBy("event_date")
 
 
 def _day_of_folder(name: str) -> date | None:

@@ -1,5 +1,8 @@
 """Folder listings on whichever file system the cluster uses."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +24,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all files under ``folder``, however deep, except hidden ones."""
+    return sorted(map(unquote, spark.read.text(folder, recursiveFileLookup=True).inputFiles()))
+
+
+def require_earlier_output(spark: SparkSession, folder: str, file_pattern: str) -> None:
+    """Refuse to go on unless every file's path inside ``folder`` matches: a mistyped path must not cost any data."""
+    file_system, location = locate(spark, folder)
+    if file_system.exists(location):
+        own_file = re.escape(f"/{location.getName()}/") + file_pattern + "$"
+        if others := [path for path in list_files(spark, folder) if not re.search(own_file, path)]:
+            raise FileExistsError(f"{folder} is not replaced, as it holds more than this job's output: {others[0]}")

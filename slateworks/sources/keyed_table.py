@@ -5,20 +5,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from slateworks.operators.relational import first_per_key, union_all
+from slateworks.operators.relational import first_per_key
 from slateworks.sources import files
 from slateworks.sources.tables import small_table
 
-SNAPSHOT_EVERY = 16
+MERGE_EVERY = 16
+
+_VERSION = "_version"
 
 
 class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
-    A write costs only as much as its changes. Every ``snapshot_every`` writes the whole table is saved again,
-    which bounds the folders that a read has to merge. Older folders are then no longer read, but never deleted.
+    A write costs only as much as its changes. Every ``merge_every`` folders are merged into one, and so are those
+    in turn, so a read meets few folders and a row is seldom written again. Merged folders are no longer read, but
+    never deleted.
     """
 
     def __init__(
@@ -27,52 +30,41 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         schema: StructType | str,
-        snapshot_every: int = SNAPSHOT_EVERY,
+        merge_every: int = MERGE_EVERY,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.snapshot_every = snapshot_every
+        self.merge_every = merge_every
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those of just ``before`` a version.
 
         ``matching`` has some of the key columns and limits the read to their values, before anything is shuffled.
         """
-        parts = [self._scan(folder) for folder in self._current_folders(before)]
-        if not parts:
-            return small_table(self.spark, [], self.schema)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        rows = wanted(parts[0])
-        if len(parts) > 1:
-            changes = wanted(union_all(part.withColumn("_age", F.lit(-i)) for i, part in enumerate(parts[1:])))
-            newest = first_per_key(changes, self.keys, ["_age"]).drop("_age")
-            same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
-            rows = rows.join(changes, same_key, "left_anti").unionByName(newest)
-        return rows.select(*self.schema.names)
+        folders = self._current_folders(before)
+        return self._newest(folders, matching).drop(_VERSION) if folders else small_table(self.spark, [], self.schema)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store ``rows``, one per key, as the given or the next version, and return them as stored.
+        """Store ``rows``, one per key, as the next version, and return them as stored.
 
-        Streams pass their batch id. If that version is complete already, the batch is a retry and changes nothing.
+        Streams pass their batch id as ``version``. If that is complete already, the batch is a retry: a no-op.
         """
-        newest = max(self._versions("changes"), default=-1)
-        version = newest + 1 if version is None else version
-        if version < newest:
-            raise ValueError(f"{self.path} is at version {newest}, not {version}: is this its own progress folder?")
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
-        if version == newest:
+        folders = self._current_folders()
+        expected = folders[0].stop if folders else 0
+        version = expected if version is None else version
+        written = range(version, version + 1)
+        writer = rows.select(*self.schema.names, F.lit(version).cast("long").alias(_VERSION)).write.mode("overwrite")
+        if version == expected:
+            writer.parquet(self._path_of(written))
+            self._merge_folders(written.stop)
+        elif version == expected - 1:
             # A stateful stream saves its state only if the batch is computed.
             writer.format("noop").save()
         else:
-            writer.parquet(self._folder("changes", version))
-            if len(self._current_folders()) > self.snapshot_every:
-                self.read().hint("rebalance").write.mode("overwrite").parquet(self._folder("snapshot", version))
-        return self._scan(self._folder("changes", version))
+            raise ValueError(f"{self.path} expects version {expected}, not {version}: is this its own progress folder?")
+        return self._newest([written]).drop(_VERSION)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], owners: DataFrame, version: int
@@ -83,21 +75,33 @@ class KeyedTable:
         """
         return self.upsert(combine(self.read(owners, before=version).unionByName(rows)), version)
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:012d}"
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def _versions(self, kind: str, before: int | None = None) -> list[int]:
-        """Ascending versions, without those at the end that were never finished."""
-        names = (re.fullmatch(rf"{kind}-(\d+)", name) for name in files.subfolders(self.spark, self.path))
-        versions = [int(name[1]) for name in names if name and (before is None or int(name[1]) < before)]
-        while versions and not files.exists(self.spark, f"{self._folder(kind, versions[-1])}/_SUCCESS"):
-            versions.pop()
-        return versions
-
-    def _current_folders(self, before: int | None = None) -> list[str]:
-        snapshots = self._versions("snapshot", before)[-1:]
-        changes = [version for version in self._versions("changes", before) if version > max(snapshots, default=-1)]
-        return [self._folder("snapshot", v) for v in snapshots] + [self._folder("changes", v) for v in changes]
+    def _newest(self, folders: list[range], matching: DataFrame | None = None) -> DataFrame:
+        stored_schema = StructType([*self.schema, StructField(_VERSION, LongType())])
+        rows = self.spark.read.schema(stored_schema).parquet(*map(self._path_of, folders))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        return first_per_key(rows, self.keys, [F.desc(_VERSION)]) if len(folders) > 1 else rows
+
+    def _merge_folders(self, versions: int) -> None:
+        width = 1
+        while versions % (width * self.merge_every) == 0:
+            width *= self.merge_every
+        if width > 1:
+            merged = range(versions - width, versions)
+            parts = [folder for folder in self._current_folders() if folder.start in merged]
+            self._newest(parts).write.mode("overwrite").parquet(self._path_of(merged))
+
+    def _path_of(self, folder: range) -> str:
+        return f"{self.path}/versions-{folder[0]:012d}-{folder[-1]:012d}"
+
+    def _current_folders(self, before: int | None = None) -> list[range]:
+        """The fewest finished folders that hold every version, newest first. A folder is named for its versions."""
+        names = (re.fullmatch(r"versions-(\d+)-(\d+)", name) for name in files.subfolders(self.spark, self.path))
+        stored = [range(int(name[1]), int(name[2]) + 1) for name in names if name]
+        current = []
+        for folder in sorted(stored, key=lambda folder: (-folder.stop, folder.start)):
+            is_wanted = before is None or folder.stop <= before
+            if is_wanted and files.exists(self.spark, f"{self._path_of(folder)}/_SUCCESS"):
+                current.append(folder)
+                before = folder.start
+        return current

@@ -67,8 +67,9 @@ def rejected(inspected: DataFrame) -> DataFrame:
 def quarantine(messages: DataFrame, path: str) -> DataFrame:
     """Write the :func:`rejected` messages of a table to ``path``, log how many were good and bad, and return them."""
     is_bad, counts = F.col("reason").isNotNull(), Observation()
-    verdicts = inspect_messages(messages).select(*MESSAGE_KEY, F.when(is_bad, F.col("payload")).alias("payload"), "reason")
-    counted = verdicts.distinct().observe(counts, F.count_if(~is_bad).alias("accepted"), F.count_if(is_bad).alias("rejected"))
+    payload_if_bad = F.when(is_bad, F.col("payload")).alias("payload")
+    verdicts = inspect_messages(messages).select(*MESSAGE_KEY, payload_if_bad, "reason").distinct()
+    counted = verdicts.observe(counts, F.count_if(~is_bad).alias("accepted"), F.count_if(is_bad).alias("rejected"))
     stored = replace_table(counted.where(is_bad), path)
     logger.info("%(accepted)d messages accepted, %(rejected)d rejected", counts.get)
     return stored

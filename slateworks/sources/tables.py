@@ -39,6 +39,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's output over its previous output, and read it back."""
+    files.require_earlier_output(rows.sparkSession, path, r"part-[^/]+\.parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -58,5 +59,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 def append_absent(rows: DataFrame, path: str, keys: list[str]) -> int:
     """Append the rows whose keys the table lacks, so that a repeated call adds nothing. Returns their number."""
     absent = materialize(rows.join(read_or_empty(rows.sparkSession, path, rows.schema), keys, "left_anti"), "absent")
-    absent.write.mode("append").parquet(path)
-    return absent.count()
+    if count := absent.count():
+        absent.write.mode("append").parquet(path)
+    return count

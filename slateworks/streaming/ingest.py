@@ -14,7 +14,7 @@ from slateworks.sources.event_log import EventLog
 from slateworks.sources.messages import first_events, inspect_messages, rejected
 from slateworks.sources.tables import append_absent
 from slateworks.streaming.runner import start_batches
-from slateworks.workspace import materialize
+from slateworks.workspace import materialize, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -26,9 +26,13 @@ def ingest_batch(messages: DataFrame, log: EventLog, quarantine_path: str, now:
     behind which late events would be dropped.
     """
     payload_if_bad = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-    inspected = materialize(inspect_messages(messages).select(*ARRIVAL_ORDER, "event", "reason", payload_if_bad), "batch")
-    quarantined = append_absent(rejected(inspected), quarantine_path, MESSAGE_KEY)
-    inserted = log.insert_absent(first_events(inspected).withColumn("ingested_at", instant(now))).count()
+    inspected = inspect_messages(messages).select(*ARRIVAL_ORDER, "event", "reason", payload_if_bad)
+    inspected = materialize(inspected, "batch")
+    inserted, quarantined = side_by_side(
+        messages.sparkSession,
+        lambda: log.insert_absent(first_events(inspected).withColumn("ingested_at", instant(now))).count(),
+        lambda: append_absent(rejected(inspected), quarantine_path, MESSAGE_KEY),
+    )
     return inserted, quarantined
 
 

@@ -21,14 +21,20 @@ from pyspark.sql import functions as F
 from slateworks.functions.time import instant, iso_text
 from slateworks.operators import running_state
 from slateworks.operators.relational import union_all
-from slateworks.schemas import EVENT, EVENT_KEY
+from slateworks.schemas import EVENT_KEY
 from slateworks.sources.keyed_table import KeyedTable
 from slateworks.sources.messages import first_events, inspect_messages
 from slateworks.streaming.histories import FatigueCounts, UserState
 from slateworks.streaming.runner import RunningTable
+from slateworks.workspace import materialize, side_by_side
 
 # The store's name for each funnel counter.
-_COUNTER_FIELDS = {"impressions": "impressions", "clicks": "clicks", "add_to_cart": "add_to_carts", "purchase": "purchases"}
+_COUNTER_FIELDS = {
+    "impressions": "impressions",
+    "clicks": "clicks",
+    "add_to_cart": "add_to_carts",
+    "purchase": "purchases",
+}
 
 _ITEM_SUMMARY = """
     item_id string, impressions bigint, clicks bigint,
@@ -47,26 +53,32 @@ class OnlineStore(RunningTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.events = KeyedTable(spark, f"{path}/events", EVENT_KEY, EVENT)
+        self.counted = KeyedTable(spark, f"{path}/counted", EVENT_KEY, "event_id string, ts timestamp")
         self.users = UserState(spark, f"{path}/users")
         self.fatigue = FatigueCounts(spark, f"{path}/fatigue")
         self.items = KeyedTable(spark, f"{path}/items", ["item_id"], _ITEM_SUMMARY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return inspect_messages(stream).observe("messages", F.count("*").alias("read"), F.count("reason").alias("malformed"))
+        counts = F.count("*").alias("read"), F.count("reason").alias("malformed")
+        return inspect_messages(stream).observe("messages", *counts)
 
     def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        counted = self.events.read(before=batch_id).select(*EVENT_KEY)
-        events = self.events.upsert(first_events(batch).join(counted, EVENT_KEY, "left_anti"), batch_id)
-        new_items = running_state.item_summary(events)
-        items = self.items.merge(new_items, running_state.merge_item_summaries, new_items.select("item_id"), batch_id)
-        return union_all(
-            [
-                _user_records(self.users.changed_rows(events, batch_id)),
-                _fatigue_records(self.fatigue.changed_rows(events, batch_id)),
-                _item_records(running_state.item_state(items)),
-            ]
+        offered = materialize(first_events(batch), "batch")
+        repeats = materialize(self.counted.read(offered.select(*EVENT_KEY), before=batch_id), "repeats")
+        events = offered.join(repeats, EVENT_KEY, "left_anti")
+        *records, _ = side_by_side(
+            batch.sparkSession,
+            lambda: _user_records(self.users.changed_rows(events, batch_id)),
+            lambda: _fatigue_records(self.fatigue.changed_rows(events, batch_id)),
+            lambda: _item_records(self._changed_items(events, batch_id)),
+            lambda: self.counted.upsert(events, batch_id),
         )
+        return union_all(records)
+
+    def _changed_items(self, events: DataFrame, batch_id: int) -> DataFrame:
+        new = running_state.item_summary(events)
+        merged = self.items.merge(new, running_state.merge_item_summaries, new.select("item_id"), batch_id)
+        return running_state.item_state(merged)
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """One row per key and field, without the keys that have expired at ``now``, by default the present."""

@@ -21,6 +21,9 @@ USERS = ["hot", "u", "U", "u ", "", 'ü,"x"', "u:seen", *[f"u{number}" for numbe
 ITEMS = ["top", "i", "I", " i", "", "映,画", "\U0001f3ac", "～", *[f"i{number}" for number in range(230)]]
 CATEGORIES = [*GENRES, "Drama", "drama ", "", "a=b,c"]
 
+# What may follow an impression, and how likely it is.
+OUTCOMES = [("click", 0.3), ("click", 0.05), ("add_to_cart", 0.1), ("purchase", 0.1), ("Click", 0.03)]
+
 EDGES = [
     at(hours=-hours, microseconds=nudge)
     for hours in (-0.1, 0, 1 / 60, 0.25, 1, 6, 12, 18, 24, 42, 168, 192, 720, 738, 1440)
@@ -50,7 +53,7 @@ def build(seed: int = 0) -> dict[str, list[dict]]:
     rng = Random(seed)
     events = _events(rng, "e", 700)
     catalog = [
-        {"item_id": item, "category": rng.choice(GENRES), "brand": 'A "B", C', "price_tier": 2, "created_at": at(days=-99)}
+        {"item_id": item, "category": rng.choice(GENRES), "brand": 'A "B", C', "price_tier": 2, "created_at": at()}
         for item in ITEMS[3:]
     ]
     return {
@@ -58,7 +61,7 @@ def build(seed: int = 0) -> dict[str, list[dict]]:
         "event_messages": _messages(rng, [*_events(rng, "m", 250), *rng.sample(events, 30)]),
         "backfill_lines": _backfill_lines(rng, [*_events(rng, "b", 150), *rng.sample(events, 60)]),
         "backfill_ledger": [
-            {"load_day": day, "row_count": 7, "finished_at": at(days=-1)} for day in (date(2026, 3, 8), date(2025, 1, 1))
+            {"load_day": day, "row_count": 7, "finished_at": at()} for day in (date(2026, 3, 8), date(2025, 1, 1))
         ],
         "item_catalog": catalog,
         "catalog_lines": _catalog_lines(rng),
@@ -82,9 +85,9 @@ def build(seed: int = 0) -> dict[str, list[dict]]:
 
 
 def random_towers(seed: int) -> list[Tower]:
-    rng = np.random.default_rng(seed)
+    rng, categories = np.random.default_rng(seed), {"user": 0, "item": len(GENRES)}
     return [
-        Tower(name, dict.fromkeys(inputs, Scale(0.1, 0.5)), Layers.random(len(inputs), len(GENRES) * (name == "item"), rng))
+        Tower(name, dict.fromkeys(inputs, Scale(0.1, 0.5)), Layers.random(len(inputs), categories[name], rng))
         for name, inputs in TOWER_FEATURES.items()
     ]
 
@@ -129,7 +132,7 @@ def _events(rng: Random, prefix: str, impressions: int) -> list[dict]:
             impression_id=event_id if rng.random() < 0.9 else None,
         )
         rows += [shown] * (rng.random() < 0.95)
-        for outcome, chance in [("click", 0.3), ("click", 0.05), ("add_to_cart", 0.1), ("purchase", 0.1), ("Click", 0.03)]:
+        for outcome, chance in OUTCOMES:
             if rng.random() < chance:
                 ts = shown["ts"] + timedelta(seconds=rng.choice([-1, 0, 0, 5]))
                 rows.append(shown | {"event_id": f"{prefix}{rng.random()}", "event_type": outcome, "ts": ts})
@@ -137,7 +140,8 @@ def _events(rng: Random, prefix: str, impressions: int) -> list[dict]:
     days_ago = {"gone": [45, 30.001], "back": [61, 60, 29], "just alive": [60, 30]}
     for user, days in days_ago.items():
         steps = [(day, kind) for day in days for kind in ["impression"] * 3 + ["click"]]
-        rows += [event(f"{prefix}-{user}-{n}", at(days=-day), kind, user_id=user) for n, (day, kind) in enumerate(steps)]
+        for number, (day, kind) in enumerate(steps):
+            rows.append(event(f"{prefix}-{user}-{number}", at(days=-day), kind, user_id=user))
     rows += [event(f"{prefix}-unshown-{n}", at(days=-2), "click", item_id="never shown") for n in range(3)]
     return list({(row["event_id"], row["ts"]): row for row in rows}.values())
 
@@ -185,7 +189,8 @@ def _catalog_lines(rng: Random) -> list[dict]:
         for brand in ['A "B", C', " spaced ", "映像", "", "back\\slash"]
         for created in ["2025-01-01T00:00:00Z", "2025-06-01T12:00:00.25-03:00", "unknown"] * 6
     ]
-    return [{"line_no": n, "line": line} for n, line in enumerate([csv_line(*CATALOG.names), *lines, "", "a,b"], start=1)]
+    lines = [csv_line(*CATALOG.names), *lines, "", "a,b"]
+    return [{"line_no": number, "line": line} for number, line in enumerate(lines, start=1)]
 
 
 def _calls(rng: Random) -> list[dict]:
@@ -201,7 +206,7 @@ def _calls(rng: Random) -> list[dict]:
     for number in range(150):
         model_scores = rng.choice([[None], [0.1, 0.2], [None, *[rng.random() for _ in range(20)]]])
         served = [entry(model_scores) for _ in range(rng.choice([0, 1, 2, 10, 11, 35]))]
-        seconds = {stage: rng.choice([0.01, 9.0, rng.random()]) if served else None for stage in ("ranking_s", "rerank_s")}
+        seconds = {stage: rng.choice([0.01, 9.0, rng.random()]) for stage in ("ranking_s", "rerank_s") if served}
         flags = {flag: rng.random() < 0.5 for flag in ("cold_start", "tower_eligible")}
         call = {"call_id": number, "user_id": "u", "ts": _moment(rng), "retrieval_s": rng.random(), "served": served}
         calls.append(call | seconds | flags)

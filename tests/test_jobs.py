@@ -48,7 +48,8 @@ def test_a_stopped_backfill_resumes_to_the_same_log(spark, tmp_path, monkeypatch
         patch.setattr(KeyedTable, "upsert", record_only_one_day)
         run()
 
-    assert values(run(), "status", "stored_rows", "spill_rows") == [("loaded", 2, 1), ("other", 1, 0), ("skipped", 1, 0)]
+    resumed = values(run(), "status", "stored_rows", "spill_rows")
+    assert resumed == [("loaded", 2, 1), ("other", 1, 0), ("skipped", 1, 0)]
     assert values(run(), "status", "spill_rows") == [("other", 0), ("skipped", 0), ("skipped", 0)]
     assert values(log.read(), "event_id", "item_id") == [("a", "i"), ("b", "i"), ("other day", "i"), ("spilled", "i")]
     ledger = open_ledger(spark, f"{tmp_path}/ledger").read()
@@ -77,7 +78,8 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, tmp_path):
 
 def test_publishing_merges_fields_renews_expiry_and_can_be_retried(spark, tmp_path):
     store = BatchFeatureStore(spark, f"{tmp_path}/store")
-    old = [{"store_key": key, "fields": {"clicks_7d": "9", "kept": "x"}, "expires_at": at()} for key in ("f:b:u:u", "idle")]
+    fields = {"clicks_7d": "9", "kept": "x"}
+    old = [{"store_key": key, "fields": fields, "expires_at": at()} for key in ("f:b:u:u", "idle")]
     store.publish(small_table(spark, old, store.table.schema))
     events = event_table(spark, event("e", at(days=-1)))
     for _ in range(2):

@@ -53,7 +53,8 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark):
 @pytest.mark.parametrize("place", [0, 450, 899])
 def test_value_at_place_equals_sorting(spark_as_if_large, rows, place):
     table = small_table(spark_as_if_large, rows, SCHEMA)
-    assert value_at_place(table, ["key", "step"], place, 900) == sorted((row["key"], row["step"]) for row in rows)[place]
+    in_order = sorted((row["key"], row["step"]) for row in rows)
+    assert value_at_place(table, ["key", "step"], place, 900) == in_order[place]
 
 
 def test_exact_quantiles_equal_numpy(spark_as_if_large, rows):
@@ -71,4 +72,5 @@ def test_tied_values_share_a_rank_and_leave_a_gap(spark):
     ("amounts", "expected"), [((), 0), ((0, 0), 0), ((6, 6, 6), 0), ((0, 0, 0, 12), 0.75), ((1, 2, 2, 5), 0.3)]
 )
 def test_gini(spark, amounts, expected):
-    assert ranked_values(numbers(spark, *amounts), [], "amount").agg(gini("amount")).first()[0] == pytest.approx(expected)
+    ranked = ranked_values(numbers(spark, *amounts), [], "amount")
+    assert ranked.agg(gini("amount")).first()[0] == pytest.approx(expected)

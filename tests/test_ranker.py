@@ -132,4 +132,5 @@ def test_a_refresh_gives_every_user_ten_different_items(trained, spark, sample_d
     lists = trained["lists"].groupBy("user_id").agg(F.count_distinct("item_id"), F.max("rank"), F.count("model_score"))
     users = values(read_events(spark, sample_dir).select("user_id").distinct(), "user_id")
     assert values(lists) == [(user, 10, 10, 10) for user in users]
-    assert set(values(trained["lists"], "cold_start", "reason")) == {(False, "ranker"), (True, "popularity (cold-start)")}
+    reasons = set(values(trained["lists"], "cold_start", "reason"))
+    assert reasons == {(False, "ranker"), (True, "popularity (cold-start)")}

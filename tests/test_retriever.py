@@ -54,7 +54,8 @@ def test_gradients_equal_finite_differences(objective, targets):
 
     def measure(weights):
         user, item = unflatten(weights, shapes)
-        (users, user_gradient), (items, item_gradient) = user.forward(user_inputs), item.forward(item_inputs, categories)
+        users, user_gradient = user.forward(user_inputs)
+        items, item_gradient = item.forward(item_inputs, categories)
         loss, d_users, d_items = objective(users, items, *map(np.array, targets))
         return loss, flatten([user_gradient(d_users), item_gradient(d_items)])
 
@@ -120,7 +121,7 @@ def training_set(spark, sample_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("tower_settings", [TowerSettings(), TowerSettings(batch_size=32)], ids=["one shard", "shards"])
-def test_a_new_retriever_ranks_held_out_clicks_far_above_chance(spark, training_set, sample_dir, tmp_path, tower_settings):
+def test_a_new_retriever_ranks_held_out_clicks_above_chance(spark, training_set, sample_dir, tmp_path, tower_settings):
     models = ModelFolder(spark, str(tmp_path))
     ranks = train_retriever(training_set, models, tower_settings).drop("ts").toPandas()
     labelled = defined_rows("labelled", sample_dir).to_pandas()
@@ -139,7 +140,8 @@ def test_a_new_retriever_ranks_held_out_clicks_far_above_chance(spark, training_
 
 def test_held_out_rows_never_affect_the_model(spark, training_set, tmp_path):
     is_training, quick = training_period(training_set), TowerSettings(epochs=2)
-    altered = training_set.withColumns({name: F.when(is_training, F.col(name)).otherwise(1) for name in ("label", "price_tier")})
+    changes = {name: F.when(is_training, F.col(name)).otherwise(1) for name in ("label", "price_tier")}
+    altered = training_set.withColumns(changes)
     saved = []
     for name, examples in (("original", training_set), ("altered", altered)):
         models = ModelFolder(spark, f"{tmp_path}/{name}")

@@ -24,7 +24,7 @@ def vectors(spark, odd_dir):
 @pytest.fixture(scope="module")
 def queries(spark):
     embeddings = [[0.0] * 32, *np.random.default_rng(0).normal(size=(19, 32)).tolist()]
-    rows = [{"query": number, "item_id": ITEMS[number], "embedding": vector} for number, vector in enumerate(embeddings)]
+    rows = [{"query": n, "item_id": ITEMS[n], "embedding": vector} for n, vector in enumerate(embeddings)]
     return small_table(spark, rows, "query int, item_id string, embedding array<double>")
 
 
@@ -70,7 +70,8 @@ def test_approximate_search_fills_every_list_with_true_scores(queries, vectors,
 
 
 def test_approximate_search_finds_most_of_the_exact_items(spark, sample_dir):
-    exact = {(row["user_id"], row["item_id"]) for row in defined_rows("two_tower_candidates", sample_dir).to_pylist() if row["rank"] <= 50}
+    best = defined_rows("two_tower_candidates", sample_dir).to_pylist()
+    exact = {(row["user_id"], row["item_id"]) for row in best if row["rank"] <= 50}
     found = set(values(approx_two_tower_candidates(spark, sample_dir), "user_id", "item_id"))
     assert len(found) == len(exact)
     assert len(found & exact) >= 0.95 * len(exact)

@@ -19,7 +19,7 @@ from slateworks.sources import csv_files, files, messages
 from slateworks.sources.database import scan_events
 from slateworks.sources.event_log import EventLog
 from slateworks.sources.keyed_table import KeyedTable
-from slateworks.sources.tables import small_table
+from slateworks.sources.tables import replace_table, small_table
 from slateworks.workspace import materialize, scratch_space, shared_folder, side_by_side
 from tests.builders import at, csv_line, event, event_line, event_table, message, payload, values
 from tests.comparison import assert_same_rows
@@ -93,6 +93,17 @@ def test_reloading_the_catalog_replaces_it_whole(spark, tmp_path):
     assert values(catalog, "item_id", "price_tier") == [("kept", 0), ("new", 1)]
 
 
+def test_output_never_replaces_anything_but_earlier_output(spark, tmp_path):
+    events = event_table(spark, GOOD)
+    log = EventLog.working_copy(events)
+    (tmp_path / "notes.txt").write_text("keep")
+    for folder in (log.path, str(tmp_path)):
+        for write in (replace_table, csv_files.export_events):
+            with pytest.raises(FileExistsError):
+                write(events, folder)
+    assert log.read().count() == 1
+
+
 def test_the_log_inserts_only_absent_keys(spark, tmp_path):
     log = EventLog(spark, f"{tmp_path}/log")
     assert log.insert_absent(event_table(spark, GOOD)).count() == 1
@@ -138,8 +149,8 @@ def test_adding_a_column_rewrites_no_file(spark):
     assert values(attribution_coverage(log.read())) == [(at().date(), "impression", 2, 1, 1)]
 
 
-def test_a_keyed_table_keeps_each_keys_newest_row_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], "key string, version int", snapshot_every=2), {}
+def test_a_keyed_table_keeps_each_keys_newest_row_across_merges(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], "key string, version int", merge_every=2), {}
     for version, keys in enumerate([["a", None], ["b"], ["a"], [], [None, "c"]]):
         table.upsert(small_table(spark, [{"key": key, "version": version} for key in keys], table.schema))
         expected |= dict.fromkeys(keys, version)

@@ -1,6 +1,5 @@
 """Hand-worked cases of the training sets: no example knows anything that happened at or after its own moment."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from slateworks.jobs.training_sets import build_ranking_set, build_retrieval_set
