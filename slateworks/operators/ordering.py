@@ -59,13 +59,20 @@ class RowSample:
         return cls(sampled.to_pylist(), small_group * fraction)
 
     def cuts(self, keys: Sequence[str], order: Sequence[str], every: int = _SAMPLED_ROWS_PER_SLICE) -> list[tuple]:
-        """Ascending ``(*keys, *order)`` values at which the large groups start a new slice."""
+        """Ascending ``(*keys, *order)`` values at which the large groups start a new slice.
+
+        They have only as many of the ``order`` columns as it takes to tell them apart, so that fewer are read.
+        """
         places = sorted(tuple(row[name] for name in (*keys, *order)) for row in self.rows)
-        cuts = []
+        starts, cuts = [], []
         for _, members in groupby(places, key=lambda place: place[: len(keys)]):
             group = list(members)
             if len(group) > self.small_group:
+                starts.append(group[0])
                 cuts += group[every::every]
+        for width in range(len(keys) + 1, len(keys) + len(order)):
+            if len({place[:width] for place in starts + cuts}) == len(starts + cuts):
+                return [cut[:width] for cut in cuts]
         return cuts
 
 
@@ -130,18 +137,19 @@ def value_at_place(rows: DataFrame, order: Sequence[str], place: int, row_count:
 def comes_before(order: Sequence[str], values: Sequence) -> Column:
     """Whether a row sorts strictly before ``values``, spelled column by column so that scans can use it."""
     column, value = F.col(order[0]), F.lit(values[0])
-    if len(order) == 1:
+    if len(values) == 1:
         return column < value
     return (column < value) | ((column == value) & comes_before(order[1:], values[1:]))
 
 
 def with_slice_number(rows: DataFrame, columns: Sequence[str], cuts: list[tuple], name: str) -> DataFrame:
     """Add the number of ``cuts`` at or before each row: a binary search, unrolled so that Spark compiles it."""
+    columns = columns[: len(cuts[0])]
     text = json.dumps([dict(zip(columns, cut, strict=True)) for cut in cuts], default=lambda moment: moment.isoformat())
     table = F.from_json(F.lit(text), ArrayType(rows.select(*columns).schema))
     passed = F.col(name)
     rows = rows.withColumns({_PLACE: F.struct(*columns), name: F.lit(0)})
-    for stride in (2**bit for bit in reversed(range(max(len(cuts).bit_length(), 1)))):
+    for stride in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
         is_passed = F.get(table, passed + (stride - 1)) <= F.col(_PLACE)
         rows = rows.withColumn(name, F.when(is_passed, passed + stride).otherwise(passed))
     return rows.drop(_PLACE)
