@@ -16,20 +16,40 @@ from slateworks.jobs.validation import InvalidLog, validate_log
 from slateworks.models.folder import ModelFolder
 from slateworks.operators.candidates import RetrievalMode
 from slateworks.operators.recommend import RankingMode, ServingState
+from slateworks.operators.training_sets import clicked_examples
 from slateworks.plans.index import all_queries
-from slateworks.schemas import CATALOG, MESSAGE, REQUEST
+from slateworks.schemas import CATALOG, EVENT_LOG, MESSAGE, REQUEST, SERVING_LOG
 from slateworks.session import build_session
 from slateworks.sources import csv_files, messages
+from slateworks.sources.database import scan_events
 from slateworks.sources.event_log import KEEP_DAYS, EventLog
 from slateworks.sources.tables import stream_parquet
+from slateworks.streaming import counters, histories
 from slateworks.streaming.ingest import start_ingest
+from slateworks.streaming.labels import ImpressionLabels
 from slateworks.streaming.online_store import OnlineStore
+from slateworks.streaming.responses import Responses
 from slateworks.workspace import scratch_space
 
 logger = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+# The tables that `stream` can keep, each with the schema of its source.
+_RUNNING_TABLES = {
+    "user-stats": (counters.UserStats, EVENT_LOG),
+    "user-state": (histories.UserState, EVENT_LOG),
+    "category-clicks": (counters.CategoryClicks, EVENT_LOG),
+    "recent-items": (histories.RecentItems, EVENT_LOG),
+    "fatigue": (histories.FatigueCounts, EVENT_LOG),
+    "item-stats": (counters.ItemStats, EVENT_LOG),
+    "item-popularity": (counters.ItemPopularity, EVENT_LOG),
+    "trending-items": (counters.TrendingItems, EVENT_LOG),
+    "event-rates": (counters.EventRates, EVENT_LOG),
+    "impression-labels": (ImpressionLabels, EVENT_LOG),
+    "served-counts": (counters.ServedCounts, SERVING_LOG),
+}
+
 
 def _moment(text: str) -> datetime:
     return datetime.now(UTC) if text == "now" else as_utc(datetime.fromisoformat(text))
@@ -49,7 +69,13 @@ _OPTIONS = {
     "progress": {"required": True, "help": "this stream's own progress folder"},
     "quarantine": {"required": True, "help": "table of the malformed messages"},
     "every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running, with a batch at this interval"},
-    "store": {"required": True, "help": "folder of the feature store"},
+    "batch-size": {"type": int, "help": "the most files, or Kafka messages, that one batch takes"},
+    "keep": {"required": True, "choices": _RUNNING_TABLES, "help": "the table to keep current"},
+    "source": {"required": True, "help": "folder of the event log or, for served-counts, of the serving log"},
+    "store": {"required": True, "help": "folder of the table that is kept current"},
+    "url": {"required": True, "help": "JDBC URL of the database"},
+    "table": {"required": True, "help": "the database's table of events"},
+    "since": {"required": True, "type": _moment, "help": "ISO-8601 time of the earliest event wanted"},
     "staging": {"required": True, "help": "folder of the staged CSV files"},
     "ledger": {"required": True, "help": "table of the finished days"},
     "csv": {"required": True, "help": "the catalog file"},
@@ -85,23 +111,38 @@ def _events(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _topic(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.kafka:
-        return messages.stream_kafka(spark, args.kafka, args.topic)
-    return stream_parquet(spark, args.topic, MESSAGE)
+        return messages.stream_kafka(spark, args.kafka, args.topic, messages_per_batch=args.batch_size)
+    return stream_parquet(spark, args.topic, MESSAGE, args.batch_size)
 
 
-@_command("ingest", "topic", "kafka", "log", "quarantine", "progress", "every")
+@_command("ingest", "topic", "kafka", "log", "quarantine", "progress", "every", "batch-size")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Store the topic's events in the log, each exactly once."""
     log = EventLog(spark, args.log)
     start_ingest(_topic(spark, args), log, args.quarantine, args.progress, args.every).awaitTermination()
 
 
-@_command("online-store", "topic", "kafka", "store", "progress", "every")
+@_command("online-store", "topic", "kafka", "store", "progress", "every", "batch-size")
 def _online_store(spark: SparkSession, args: Arguments) -> None:
     """Keep the running user, item, fatigue and popularity features current."""
     OnlineStore(spark, args.store).start(_topic(spark, args), args.progress, args.every).awaitTermination()
 
 
+@_command("stream", "keep", "source", "store", "progress", "every", "batch-size")
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep one running table current as files arrive in a log."""
+    kind, schema = _RUNNING_TABLES[args.keep]
+    rows = stream_parquet(spark, args.source, schema, args.batch_size)
+    kind(spark, args.store).start(rows, args.progress, args.every).awaitTermination()
+
+
+@_command("import-database", "url", "table", "log", "since", "now")
+def _import_database(spark: SparkSession, args: Arguments) -> None:
+    """Copy the events that the log lacks from a relational database."""
+    added = EventLog(spark, args.log).insert_absent(scan_events(spark, args.url, args.table, args.since, args.now))
+    logger.info("%d events imported", added.count())
+
+
 @_command("replay", "log", "out", "now")
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Publish the log as messages in a new topic folder, from which consumers can rebuild their state."""
@@ -172,6 +213,13 @@ def _train_retriever(spark: SparkSession, args: Arguments) -> None:
     retriever.train_retriever(spark.read.parquet(args.training_set), ModelFolder(spark, args.models))
 
 
+@_command("fine-tune", "log", "models", "out")
+def _fine_tune(spark: SparkSession, args: Arguments) -> None:
+    """Adapt the user tower to all clicks of the log, and save both towers in another model folder."""
+    clicks = clicked_examples(_events(spark, args))
+    retriever.fine_tune(clicks, ModelFolder(spark, args.models), ModelFolder(spark, args.out)).show()
+
+
 @_command("embed-items", "log", "models", "out")
 def _embed_items(spark: SparkSession, args: Arguments) -> None:
     """Write fresh item embeddings with the saved item tower."""
@@ -186,6 +234,15 @@ def _recommend(spark: SparkSession, args: Arguments) -> None:
     recommendations.answer_requests(requests, state, models, args.out, args.retrieval_mode, args.ranking_mode)
 
 
+@_command("respond", "requests", "log", "models", "store", "progress", "every", "now", "retrieval-mode", "ranking-mode")
+def _respond(spark: SparkSession, args: Arguments) -> None:
+    """Answer requests as their files arrive, from the log as it is at the start."""
+    state, models = ServingState.from_events(_events(spark, args), args.now), ModelFolder(spark, args.models)
+    recommender = recommendations.load_recommender(state, models, args.retrieval_mode, args.ranking_mode)
+    requests = stream_parquet(spark, args.requests, REQUEST)
+    Responses(spark, args.store, recommender).start(requests, args.progress, args.every).awaitTermination()
+
+
 @_command("refresh", "log", "out", "now")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the training sets and both models, and write new lists for every user."""

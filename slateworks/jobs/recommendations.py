@@ -61,4 +61,4 @@ def answer_requests(
 
 def precompute_lists(events: DataFrame, recommender: Recommender, path: str, k: int = DEFAULT_K) -> DataFrame:
     """Replace the table at ``path`` by a list for every user in the log, expired ones too, and return it."""
-    return replace_table(recommender.ranked(events, k), path)
+    return replace_table(recommender.ranked(events.select("user_id").distinct(), k=k), path)

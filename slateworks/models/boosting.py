@@ -7,13 +7,13 @@ from itertools import groupby
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateworks.models.trees import TreeRanker
 from slateworks.operators.model_inputs import RANKER_FEATURES, category_code
 from slateworks.operators.training_sets import in_training
-from slateworks.workspace import enable_checkpoints, new_folder
+from slateworks.workspace import checkpoint, new_folder
 
 # The most frequent categories get a code of their own. All others share one more.
 MAX_CATEGORIES = 255
@@ -49,16 +49,7 @@ def fit_ranker(
 
     Validation rows only decide when to stop, and they all weigh the same.
     """
-    spark = examples.sparkSession
-    enable_checkpoints(spark)
     categories = _frequent_categories(examples.where(in_training()))
-    # The assembler heeds a column's metadata only if that column is a double.
-    code = F.coalesce(category_code(categories), F.lit(len(categories))).cast("double")
-    unordered = {"ml_attr": {"type": "nominal", "num_vals": len(categories) + 1}}
-    coded = examples.withColumn("category", code).withMetadata("category", unordered)
-    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(coded)
-    weight = F.when(in_training(), F.col("weight")).otherwise(1.0)
-
     model = GBTClassifier(
         weightCol="weight",
         validationIndicatorCol="held_out",
@@ -69,10 +60,10 @@ def fit_ranker(
         maxIter=settings.max_trees,
         maxBins=max(settings.bins, len(categories) + 1),
         seed=settings.seed,
-    ).fit(rows.select("features", "label", weight.alias("weight"), (~in_training()).alias("held_out")))
+    ).fit(checkpoint(_assembled(examples, features, categories)))
 
     trees, gains = [], Counter(dict.fromkeys(features, 0.0))
-    for nodes, tree_weight in zip(_saved_nodes(model, examples), model.treeWeights, strict=True):
+    for nodes, tree_weight in zip(_saved_nodes(examples.sparkSession, model), model.treeWeights, strict=True):
         # MLlib's margin is half the log-odds.
         trees.append([_stored_node(node, nodes, 2 * tree_weight, features, categories) for node in nodes])
         for node in nodes:
@@ -86,9 +77,18 @@ def _frequent_categories(training: DataFrame) -> list[str]:
     return sorted(row.category for row in frequent.collect())
 
 
-def _saved_nodes(model: GBTClassificationModel, examples: DataFrame) -> list[list[dict]]:
+def _assembled(examples: DataFrame, features: Sequence[str], categories: list[str]) -> DataFrame:
+    # The assembler heeds a column's metadata only if that column is a double.
+    code = F.coalesce(category_code(categories), F.lit(len(categories))).cast("double")
+    unordered = {"ml_attr": {"type": "nominal", "num_vals": len(categories) + 1}}
+    coded = examples.withColumn("category", code).withMetadata("category", unordered)
+    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(coded)
+    weight = F.when(in_training(), F.col("weight")).otherwise(1.0)
+    return rows.select("features", "label", weight.alias("weight"), (~in_training()).alias("held_out"))
+
+
+def _saved_nodes(spark: SparkSession, model: GBTClassificationModel) -> list[list[dict]]:
     """Each tree's nodes, root first. The saved model is MLlib's only public view of them."""
-    spark = examples.sparkSession
     path = new_folder(spark, "boosted-trees")
     model.save(path)
     saved = spark.read.parquet(f"{path}/data").toArrow().to_pylist()

@@ -103,7 +103,7 @@ def fit_towers(training: DataFrame, settings: TowerSettings = TowerSettings()) -
     optimizer, losses = Adam.start(flatten(shapes)), []
     for first in range(0, settings.epochs, epochs_per_pass):
         epochs = range(first, min(first + epochs_per_pass, settings.epochs))
-        train = partial(_train_shard, start=optimizer, shapes=shapes, epochs=epochs, settings=settings)
+        train = partial(_train_shards, start=optimizer, shapes=shapes, epochs=epochs, settings=settings)
         epoch_losses, state = np.split(sum_over_tasks(shards, train) / row_count, [len(epochs)])
         optimizer = Adam.from_vector(state)
         for epoch, loss in zip(epochs, epoch_losses.tolist(), strict=True):
@@ -138,13 +138,22 @@ def _deal(examples: DataFrame, user: Tower, item: Tower, shard_count: int, setti
     return materialize(inputs.repartition(shard_count, "draw").sortWithinPartitions("draw").drop("draw"), "shards")
 
 
+def _train_shards(batches: Iterator[pa.RecordBatch], **training) -> Iterator[np.ndarray]:
+    """Spark may pack many shards' files into one task, which then trains on a shard's worth of rows at a time."""
+    waiting = []
+    for batch in batches:
+        if sum(map(len, waiting)) >= _MAX_SHARD_ROWS:
+            yield _train_shard(pa.Table.from_batches(waiting), **training)
+            waiting = []
+        waiting.append(batch)
+    if waiting:
+        yield _train_shard(pa.Table.from_batches(waiting), **training)
+
+
 def _train_shard(
-    batches: Iterator[pa.RecordBatch], start: Adam, shapes: list[Layers], epochs: range, settings: TowerSettings
-) -> Iterator[np.ndarray]:
+    shard: pa.Table, start: Adam, shapes: list[Layers], epochs: range, settings: TowerSettings
+) -> np.ndarray:
     """The summed loss of each epoch, followed by the optimizer's final state times the shard's rows."""
-    if not (batches := list(batches)):
-        return
-    shard = pa.Table.from_batches(batches)
     user_inputs, item_inputs = as_matrix(shard["user_inputs"]), as_matrix(shard["item_inputs"])
     categories = shard["category"].to_numpy()
     if settings.objective == Objective.IN_BATCH_SOFTMAX:
@@ -165,4 +174,4 @@ def _train_shard(
             loss, d_users, d_items = objective(*embeddings, *[target[rows] for target in targets])
             optimizer = optimizer.update(flatten([user_gradient(d_users), item_gradient(d_items)]) / len(rows))
             losses[place] += loss
-    yield np.concatenate([losses, len(shard) * optimizer.as_vector()])
+    return np.concatenate([losses, len(shard) * optimizer.as_vector()])

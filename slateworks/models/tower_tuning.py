@@ -20,7 +20,7 @@ from slateworks.operators.model_inputs import item_log_q, with_user_features
 from slateworks.operators.ordering import ONE_GROUP, as_one_group, number_rows
 from slateworks.operators.relational import join_summary, spread
 from slateworks.schemas import TIME_ORDER
-from slateworks.workspace import materialize
+from slateworks.workspace import checkpoint
 
 TUNING_STEPS = 10
 
@@ -57,7 +57,7 @@ def tune_user_tower(batches: DataFrame, tower: Tower, steps: int = TUNING_STEPS)
     Also returns, from ``step`` 0 on, the ``mean_loss`` and the weights' distance from their start, ``weight_shift``.
     Without batches the tower is unchanged and there is no step.
     """
-    batches = materialize(batches.select("members"), "batches")
+    batches = checkpoint(batches.select("members"))
     start = flatten([tower.layers])
     optimizer, progress = Adam.start(start), []
     for step in range(steps + 1):

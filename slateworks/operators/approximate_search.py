@@ -27,6 +27,7 @@ TARGET_RECALL = 0.97
 
 _MAX_CLUSTERS = 4_096
 _CALIBRATION_QUERIES = 256
+_QUERIES_AT_ONCE = 500
 
 
 def _items_before_cluster(queries: np.ndarray, centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -75,7 +76,8 @@ class ClusteredIndex:
 
         @F.arrow_udf("array<int>")
         def blocks_to_search(embeddings: pa.Array) -> pa.Array:
-            clusters = _items_before_cluster(as_matrix(embeddings), centres, sizes) < effort
+            portions = np.array_split(as_matrix(embeddings), math.ceil(len(embeddings) / _QUERIES_AT_ONCE))
+            clusters = np.vstack([_items_before_cluster(portion, centres, sizes) < effort for portion in portions])
             blocks = np.repeat(clusters, blocks_per_cluster, axis=1)
             offsets = np.concatenate([[0], np.cumsum(blocks.sum(axis=1))])
             return pa.ListArray.from_arrays(offsets, np.nonzero(blocks)[1].astype(np.int32))

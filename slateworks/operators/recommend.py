@@ -1,7 +1,8 @@
 """Recommendations for a whole table of requests: retrieve, attach features, rank, truncate.
 
-The work is done once per distinct user, however often they ask. Users are partitioned before their pools are
-unnested, so the far more numerous candidate rows are scored and cut to the top k where they were made.
+A user's requests share one list, except that a flood of them is split so that no task has to answer them all.
+Users are partitioned before their pools are unnested, so the far more numerous candidate rows are scored and cut
+to the top k where they were made.
 """
 
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from slateworks.operators.candidates import (
     one_row_per_candidate,
 )
 from slateworks.operators.model_inputs import RANKER_FEATURES, with_ranker_features
-from slateworks.operators.relational import join_summary, top_per_group
+from slateworks.operators.relational import join_summary, top_per_group, with_salt
 from slateworks.schemas import SERVED_ITEM
 from slateworks.workspace import materialize, side_by_side
 
@@ -36,6 +37,8 @@ COLD_REASON = "popularity (cold-start)"
 MODEL_REASON = "ranker"
 HEURISTIC_REASON = "online_ctr x fatigue x affinity"
 
+REQUESTS_PER_LIST = 1_000
+
 _PROFILE = ["user_id", "impressions", "clicks", "category_clicks"]
 
 
@@ -103,33 +106,32 @@ class Recommender:
 
     def with_features(self, candidates: DataFrame) -> DataFrame:
         """Add the ranker's features and the unrounded ``heuristic``, from running state. Missing counts are 0."""
-        joined = candidates.join(self.state.fatigue.select(*running_state.PAIR, "seen"), running_state.PAIR, "left")
         items = self.state.items.withColumnsRenamed({"impressions": "item_impressions", "clicks": "item_clicks"})
-        counters = joined.join(items, "item_id", "left").withColumns(
+        counters = candidates.join(items, "item_id", "left").withColumns(
             {
                 "is_new_user": F.col("cold_start"),
                 "item_impressions_before": F.zeroifnull("item_impressions"),
                 "item_clicks_before": F.zeroifnull("item_clicks"),
                 "user_clicks_before": F.col("clicks"),
                 "user_category_clicks_before": clicks_in(F.col("category")),
-                "user_item_impressions_before": F.zeroifnull("seen"),
             }
         )
-        features = with_ranker_features(counters)
+        seen = counters.join(self.state.fatigue.select(*running_state.PAIR, "seen"), running_state.PAIR, "left")
+        features = with_ranker_features(seen.withColumn("user_item_impressions_before", F.zeroifnull("seen")))
         return features.select(*candidates.columns, *RANKER_FEATURES, serving_heuristic().alias("heuristic"))
 
-    def ranked(self, askers: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-        """The first ``k`` items of each distinct user of ``askers``, one row each. Seen items stay in.
+    def ranked(self, askers: DataFrame, key: str = "user_id", k: int = DEFAULT_K) -> DataFrame:
+        """The first ``k`` of the :meth:`candidates` of each of ``askers``, one row each. Seen items stay in.
 
         ``model_rank`` is the place that the ranker gives the item in the whole pool, whichever score decides.
         """
-        features = self.with_features(self.candidates(askers.select("user_id").distinct(), "user_id"))
+        features = self.with_features(self.candidates(askers, key))
         probability = F.lit(None).cast("double") if self.ranker is None else self.ranker.probability()
         scored = features.withColumns({"score": served_score("heuristic"), "model_score": served_score(probability)})
 
         model_decides = self.ranker is not None and self.ranking_mode == RankingMode.MODEL
         warm_score, warm_reason = ("model_score", MODEL_REASON) if model_decides else ("score", HEURISTIC_REASON)
-        by_model = Window.partitionBy("user_id").orderBy(F.desc("model_score"), "item_id")
+        by_model = Window.partitionBy(key).orderBy(F.desc("model_score"), "item_id")
         described = scored.withColumns(
             {
                 "reason": F.when(F.col("cold_start"), COLD_REASON).otherwise(warm_reason),
@@ -137,29 +139,29 @@ class Recommender:
             }
         )
         deciding = F.when(F.col("cold_start"), F.col("score")).otherwise(F.col(warm_score))
-        best = top_per_group(described, ["user_id"], [deciding.desc(), "item_id"], k)
-        return best.select("user_id", "rank", "cold_start", *SERVED_ITEM.names, "model_rank")
+        best = top_per_group(described, [key], [deciding.desc(), "item_id"], k)
+        return best.select(key, "rank", "cold_start", *SERVED_ITEM.names, "model_rank")
 
     def recommend(self, requests: DataFrame) -> DataFrame:
-        """One row per answerable request and ``rank`` up to its ``k``. A user's requests share one ordering."""
-        asked = answerable(requests)
-        listed = join_summary(asked, self._lists(asked), "user_id", "inner")
-        entries = listed.select("request_id", "user_id", "cold_start", F.posexplode(F.slice("best", 1, F.col("k"))))
-        return entries.select("request_id", (F.col("pos") + 1).alias("rank"), "user_id", "cold_start", "col.*")
+        """One row per answerable request and ``rank`` up to its ``k``."""
+        entries = self._answers(requests).select("request_id", "user_id", "cold_start", F.posexplode_outer("served"))
+        ranks = entries.select("request_id", (F.col("pos") + 1).alias("rank"), "user_id", "cold_start", "col.*")
+        return ranks.where(F.col("rank").isNotNull())
 
     def respond(self, requests: DataFrame) -> DataFrame:
         """One row per request: its ``status``, and if that is ``ok`` and not ``rejected`` the ``served`` list."""
-        asked = answerable(requests)
-        known = with_user_context(asked, self.state.users.select("user_id", "impressions", "clicks"))
-        listed = join_summary(known, self._lists(asked).drop("cold_start"), "user_id")
-        served = F.slice(F.coalesce("best", F.array()), 1, F.col("k"))
-        answers = listed.select(
-            "request_id", "user_id", F.lit("ok").alias("status"), "cold_start", served.alias("served")
-        )
-        refusals = requests.where(~is_answerable()).select("request_id", "user_id", F.lit("rejected").alias("status"))
-        return answers.unionByName(refusals, allowMissingColumns=True)
+        answered = self._answers(requests).withColumn("status", F.lit("ok"))
+        refused = requests.where(~is_answerable()).select("request_id", "user_id", F.lit("rejected").alias("status"))
+        return answered.unionByName(refused, allowMissingColumns=True)
+
+    def _answers(self, requests: DataFrame) -> DataFrame:
+        salted = with_salt(answerable(requests), "user_id", "request_id", REQUESTS_PER_LIST)
+        known = with_user_context(salted, self.state.users.select(*_PROFILE))
+        list_id = F.concat_ws("/", "user_id", "salt").alias("list_id")
+        asked = materialize(known.select("request_id", "user_id", "k", "cold_start", list_id), "requests")
 
-    def _lists(self, askers: DataFrame) -> DataFrame:
-        """One row per user with candidates: their ``best`` items in order, as many as a request may ask for."""
+        best = self.ranked(asked.select("list_id", "user_id").distinct(), "list_id", MAX_K)
         entries = F.sort_array(F.collect_list(F.struct("rank", F.struct(*SERVED_ITEM.names).alias("item"))))
-        return self.ranked(askers, MAX_K).groupBy("user_id", "cold_start").agg(entries["item"].alias("best"))
+        lists = best.groupBy("list_id").agg(entries["item"].alias("best"))
+        served = F.slice(F.coalesce("best", F.array()), 1, F.col("k")).alias("served")
+        return asked.join(lists, "list_id", "left").select("request_id", "user_id", "cold_start", served)

@@ -19,6 +19,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Colu
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def with_salt(rows: DataFrame, key: str, row_id: str, rows_per_salt: int) -> DataFrame:
+    """Add a ``salt`` that deals the rows of each ``key`` into groups of about ``rows_per_salt`` at most.
+
+    Only hot keys need more than one group. They are few, so Spark broadcasts them once it has measured them.
+    """
+    hot = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_groups")).where(F.col("_groups") > 1)
+    salt = F.zeroifnull(F.pmod(F.xxhash64(row_id), "_groups"))
+    return join_summary(rows, hot, key).select(*rows.columns, salt.alias("salt"))
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """The ``rows`` whose keys a much larger table lacks. ``rows`` is read twice.
 

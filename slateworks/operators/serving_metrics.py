@@ -27,7 +27,12 @@ def _distinct_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
 def served_counts(calls: DataFrame) -> DataFrame:
     """How often, and when last, each item was in a served list; from a table or a stream."""
     lists = calls.select("call_id", "ts", F.col("served.item_id").alias("item_ids"))
-    once = lists.dropDuplicates(["call_id"]) if calls.isStreaming else lists.distinct()
+    if calls.isStreaming:
+        # A stream drops no copy before its shuffle, so a flood of copies is first thinned out per input partition.
+        thinned = lists.withColumn("salt", F.spark_partition_id()).dropDuplicates(["call_id", "salt"])
+        once = thinned.dropDuplicates(["call_id"])
+    else:
+        once = lists.distinct()
     entries = once.select("ts", F.explode("item_ids").alias("item_id")).where(F.col("item_id").isNotNull())
     return entries.groupBy("item_id").agg(F.count("*").alias("times_served"), F.max("ts").alias("last_served_ts"))
 

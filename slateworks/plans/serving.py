@@ -127,11 +127,12 @@ def embedding_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_health_by_mode(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """What each retrieval mode would do to catalog coverage, concentration and score diversity, before a switch."""
-    events, catalog = read_events(spark, data_dir), read_table(spark, data_dir, "item_catalog")
+    users = materialize(read_events(spark, data_dir).select("user_id").distinct(), "users")
+    catalog = read_table(spark, data_dir, "item_catalog")
     recommender = load_recommender(_state(spark, data_dir, now), ModelFolder(spark, data_dir))
 
     def measure(mode: RetrievalMode) -> DataFrame:
-        lists = replace(recommender, retrieval_mode=mode).ranked(events).drop("model_rank")
+        lists = replace(recommender, retrieval_mode=mode).ranked(users).drop("model_rank")
         health = model_health.list_health(materialize(lists, "lists"), catalog)
         return health.select(F.lit(mode.value).alias("mode"), "*")
 

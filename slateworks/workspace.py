@@ -30,13 +30,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib's iterative algorithms cut their lineage in the shared folder."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A location in the shared folder that nothing has used yet."""
     return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -70,6 +63,18 @@ def materialize(rows: DataFrame, purpose: str = "stage") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, for a trainer that will read all of them many times.
+
+    Unlike :func:`materialize` this keeps the partitions, and reads large rows one by one. MLlib's iterative
+    algorithms then cut their own lineage in the same folder.
+    """
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at the same time, so that one's short stages fill the other's idle cores."""
     with ThreadPoolExecutor(len(steps)) as threads:

@@ -6,7 +6,8 @@ from slateworks import cli
 from slateworks.plans.inputs import read_events
 from slateworks.schemas import EVENT
 from slateworks.sources.event_log import EventLog
-from tests.builders import at, values
+from slateworks.streaming.counters import UserStats
+from tests.builders import at, event, event_table, values
 from tests.comparison import assert_same_rows, defined_rows
 
 
@@ -40,6 +41,22 @@ def test_a_replayed_log_is_ingested_checked_and_served(run, spark, odd_dir, tmp_
     assert_same_rows(answers.toArrow(), defined_rows("recommend_for_requests", odd_dir))
 
 
+def test_a_stream_follows_the_log_as_a_database_is_imported(run, spark, tmp_path):
+    url, log, store = f"jdbc:derby:memory:{tmp_path.name}", tmp_path / "log", tmp_path / "store"
+    event_table(spark, *[event(f"e{days}", at(days=-days)) for days in (1, 2, 3)]).write.jdbc(f"{url};create=true", "e")
+    for days in (2, 3):
+        assert run("import-database", url=url, table="e", log=log, since=at(days=-days).isoformat()) == 0
+        assert run("stream", keep="user-stats", source=log, store=store, progress=tmp_path / "progress") == 0
+        assert values(UserStats(spark, str(store)).read(), "impressions") == [days]
+
+
+@pytest.mark.parametrize("command", [name for name, *_ in cli._commands])
+def test_every_command_explains_itself(command, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([command, "--help"])
+    assert f"usage: slateworks {command}" in capsys.readouterr().out
+
+
 def test_a_query_runs_by_name(run, spark, odd_dir, tmp_path):
     assert run("query", name="head_concentration", data=odd_dir, save=tmp_path / "result") == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result").toArrow(), defined_rows("head_concentration", odd_dir))
