@@ -215,7 +215,7 @@ def _train_retriever(spark: SparkSession, args: Arguments) -> None:
 
 @_command("fine-tune", "log", "models", "out")
 def _fine_tune(spark: SparkSession, args: Arguments) -> None:
-    """Adapt the user tower to all clicks of the log, and save both towers in another model folder."""
+    """Adapt the user tower to all clicks of the log, and save the retriever in another model folder."""
     clicks = clicked_examples(_events(spark, args))
     retriever.fine_tune(clicks, ModelFolder(spark, args.models), ModelFolder(spark, args.out)).show()
 

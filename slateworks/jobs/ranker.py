@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slateworks.functions.time import instant
 from slateworks.models.boosting import BoostingSettings, FittedRanker, fit_ranker
-from slateworks.models.folder import ModelFolder
+from slateworks.models.folder import ModelFolder, category_table
 from slateworks.operators.model_inputs import (
     RANKER_FEATURES,
     position_propensity,
@@ -45,11 +45,10 @@ def train_ranker(
     features = [
         {"place": place, "feature": name, "gain": gain} for place, (name, gain) in enumerate(fitted.gains.items())
     ]
-    codes = [{"category": name, "category_code": code} for code, name in enumerate(fitted.categories)]
     models.save(
         ranker_trees=fitted.ranker.as_table(spark),
         ranker_features=small_table(spark, features, "place int, feature string, gain double"),
-        ranker_categories=small_table(spark, codes, "category string, category_code int"),
+        ranker_categories=category_table(spark, fitted.categories),
         position_propensity=propensity,
     )
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.models.folder import ModelFolder
+from slateworks.models.folder import ModelFolder, category_table
 from slateworks.models.tower_training import Objective, TowerSettings, fit_towers
 from slateworks.models.tower_tuning import TUNING_STEPS, fixed_batches, tune_user_tower
 from slateworks.models.towers import embed_items, tower_table
@@ -15,6 +15,7 @@ from slateworks.operators.model_inputs import with_item_ctr
 from slateworks.operators.relational import union_all, with_totals
 from slateworks.operators.retrieval_metrics import clicked_item_ranks, recall_at_k
 from slateworks.operators.training_sets import in_training, last_example_per_item, latest_item_features, with_split
+from slateworks.schemas import GENRES
 from slateworks.sources.tables import replace_table, small_table
 from slateworks.workspace import materialize, new_folder, side_by_side
 
@@ -37,6 +38,7 @@ def train_retriever(
     models.save(
         tower_model=tower_table(spark, [fitted.user, fitted.item]),
         item_vectors=embed_items(with_item_ctr(items), fitted.item),
+        retriever_categories=category_table(spark, GENRES),
         retriever_losses=small_table(spark, losses, "epoch int, loss double"),
     )
 
@@ -72,15 +74,16 @@ def refresh_item_embeddings(events: DataFrame, models: ModelFolder, path: str) -
 
 
 def fine_tune(clicks: DataFrame, deployed: ModelFolder, tuned: ModelFolder, steps: int = TUNING_STEPS) -> DataFrame:
-    """Go on training the deployed user tower on clicked examples, and save it beside the unchanged item tower.
+    """Go on training the deployed user tower on clicked examples, and save the retriever with it.
 
-    The published item embeddings stay valid. Returns the loss and the weights' shift after each step.
+    The item tower and its embeddings are unchanged. Returns the loss and the weights' shift after each step.
     """
     spark, start = clicks.sparkSession, deployed.tower("user")
     tower, progress = tune_user_tower(fixed_batches(clicks, start, deployed.table("item_vectors")), start, steps)
     others = deployed.table("tower_model").where(F.col("tower") != tower.name)
     tuned.save(
         tower_model=tower_table(spark, [tower]).unionByName(others),
+        item_vectors=deployed.table("item_vectors"),
         tuning_steps=small_table(spark, progress, "step int, mean_loss double, weight_shift double"),
     )
     return tuned.table("tuning_steps")

@@ -1,5 +1,6 @@
 """A model folder: the trained models, and what is known about them, as one Parquet table each."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from slateworks.operators.candidates import Retriever
 from slateworks.operators.vector_search import ItemIndex
 from slateworks.schemas import TABLES
 from slateworks.sources import files
-from slateworks.sources.tables import read_table, replace_table, table_path
+from slateworks.sources.tables import read_table, replace_table, small_table, table_path
 from slateworks.workspace import side_by_side
 
 
@@ -47,3 +48,9 @@ class ModelFolder:
     def retriever(self) -> Retriever:
         """The user tower with the published item embeddings."""
         return Retriever(self.tower("user"), ItemIndex(self.table("item_vectors")))
+
+
+def category_table(spark: SparkSession, categories: Sequence[str]) -> DataFrame:
+    """A model's categories with their codes."""
+    rows = [{"category": category, "category_code": code} for code, category in enumerate(categories)]
+    return small_table(spark, rows, "category string, category_code int")

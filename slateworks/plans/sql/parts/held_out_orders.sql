@@ -1,6 +1,7 @@
 -- Each held-out click with all embedded items, best first.
-SELECT event_id, ts, clicks.item_id, is_new_user,
-       list(items.item_id ORDER BY list_dot_product(vector, CAST(embedding AS DOUBLE[])) DESC, items.item_id) AS best
-FROM $embedded_clicks AS clicks, item_vectors AS items
+SELECT event_id, ts, item_id, is_new_user, coalesce((
+    SELECT list(items.item_id ORDER BY list_dot_product(vector, CAST(embedding AS DOUBLE[])) DESC, items.item_id)
+    FROM item_vectors AS items
+), []) AS best
+FROM $embedded_clicks
 WHERE split = 'valid'
-GROUP BY ALL

@@ -94,7 +94,7 @@ def export_events(events: DataFrame, folder: str, compression: str = "gzip") ->
         is_time = isinstance(field.dataType, TimestampType)
         return (iso_text(field.name, 3) if is_time else F.col(field.name).cast("string")).alias(field.name)
 
-    require_earlier_output(events.sparkSession, folder, r"event_date=[\d-]+/part-[^/]+\.csv[.\w]*")
+    require_earlier_output(events, folder, r"event_date=[\d-]+/part-[^/]+\.csv[.\w]*")
     by_day = events.repartitionByRange(*TIME_ORDER).withColumn("event_date", utc_date("ts"))
     writer = by_day.select(*map(as_text, EVENT_FILE), "event_date").write.options(**_DIALECT)
     writer.mode("overwrite").partitionBy("event_date").csv(folder, header=True, compression=compression)

@@ -3,7 +3,7 @@
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -31,10 +31,15 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(map(unquote, spark.read.text(folder, recursiveFileLookup=True).inputFiles()))
 
 
-def require_earlier_output(spark: SparkSession, folder: str, file_pattern: str) -> None:
-    """Refuse to go on unless every file's path inside ``folder`` matches: a mistyped path must not cost any data."""
-    file_system, location = locate(spark, folder)
-    if file_system.exists(location):
-        own_file = re.escape(f"/{location.getName()}/") + file_pattern + "$"
-        if others := [path for path in list_files(spark, folder) if not re.search(own_file, path)]:
-            raise FileExistsError(f"{folder} is not replaced, as it holds more than this job's output: {others[0]}")
+def require_earlier_output(rows: DataFrame, folder: str, file_pattern: str) -> None:
+    """Let ``rows`` replace ``folder`` only if each path inside it matches and is none of their own inputs.
+
+    A mistyped path must not cost any data.
+    """
+    file_system, location = locate(rows.sparkSession, folder)
+    if not file_system.exists(location):
+        return
+    own_file, inputs = re.escape(f"/{location.getName()}/") + file_pattern + "$", set(map(unquote, rows.inputFiles()))
+    for path in list_files(rows.sparkSession, folder):
+        if path in inputs or not re.search(own_file, path):
+            raise FileExistsError(f"{folder} is not replaced, as it holds more than this job's output: {path}")

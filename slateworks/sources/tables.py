@@ -39,7 +39,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's output over its previous output, and read it back."""
-    files.require_earlier_output(rows.sparkSession, path, r"part-[^/]+\.parquet")
+    files.require_earlier_output(rows, path, r"part-[^/]+\.parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

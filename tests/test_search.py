@@ -1,10 +1,11 @@
 """Searching item embeddings, against scoring every pair."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slateworks.functions.scores import dot_product
 from slateworks.operators.approximate_search import ClusteredIndex, approximate_top_items
 from slateworks.operators.vector_search import BLOCK_BYTES, ItemIndex
 from slateworks.plans.serving import approx_two_tower_candidates
@@ -31,10 +32,10 @@ def queries(spark):
 @pytest.fixture(scope="module")
 def orders(queries, vectors):
     """For each query, the score of every item, best first."""
-    pairs = queries.drop("item_id").crossJoin(vectors.withColumnRenamed("embedding", "vector"))
-    orders = {}
-    for query, negated, item in values(pairs.select("query", -dot_product("embedding", "vector"), "item_id")):
-        orders.setdefault(query, {})[item] = -negated
+    items, orders = values(vectors), {}
+    for query, embedding in values(queries, "query", "embedding"):
+        scores = {item: math.sumprod(embedding, vector) for item, vector in items}
+        orders[query] = dict(sorted(scores.items(), key=lambda entry: (-entry[1], entry[0])))
     return orders
 
 

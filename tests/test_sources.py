@@ -101,7 +101,10 @@ def test_output_never_replaces_anything_but_earlier_output(spark, tmp_path):
         for write in (replace_table, csv_files.export_events):
             with pytest.raises(FileExistsError):
                 write(events, folder)
-    assert log.read().count() == 1
+    stored = replace_table(events, f"{tmp_path}/table")
+    with pytest.raises(FileExistsError):
+        replace_table(stored, f"{tmp_path}/table")
+    assert log.read().count() == stored.count() == 1
 
 
 def test_the_log_inserts_only_absent_keys(spark, tmp_path):
