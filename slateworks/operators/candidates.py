@@ -18,6 +18,8 @@ from slateworks.schemas import GENRES
 POOL_SIZE = 200
 BLEND_SIZE = 50
 
+_SCORED_ITEMS = "array<struct<item_id string, score double>>"
+
 
 class RetrievalMode(StrEnum):
     """Where warm users' candidates come from. Cold users always get the popular items."""
@@ -79,40 +81,40 @@ def candidate_pools(
     pool_size: int = POOL_SIZE,
     blend_size: int = BLEND_SIZE,
 ) -> DataFrame:
-    """Add to each asker a ``pool``: an array of ``item_id``, ``retrieved_via``, ``pop`` and ``tower_score``.
+    """Each asker once per candidate, with its ``item_id``, ``retrieved_via``, and ``pop`` or ``tower_score``.
 
     ``askers`` has one row per ``key``, with the user's context, and ``items`` has every item's ``clicks``.
     Without a retriever everyone gets the popular items.
     """
-    popular_entry = _candidate(F.col("item_id"), "popularity", pop=F.col("pop"))
-    popular = popular_items(items, pool_size).agg(F.collect_list(popular_entry).alias("popular"))
-    found = spread(askers, key)
+    entries = F.collect_list(F.struct("item_id", "pop")).cast(_SCORED_ITEMS)
+    popular = popular_items(items, pool_size).agg(entries.alias("popular"))
+    nothing = F.array().cast(_SCORED_ITEMS)
     if retriever is None or mode == RetrievalMode.POPULARITY_ONLY:
-        return with_totals(found, popular).withColumnRenamed("popular", "pool")
-
-    blended = mode == RetrievalMode.BLENDED
-    embedded = with_user_embedding(found, retriever.user_tower)
-    warm = embedded.withColumn("embedding", F.when(~F.col("cold_start"), F.col("embedding")))
-    found = with_totals(retriever.index.with_top_items(warm, [key], blend_size if blended else pool_size), popular)
-    picks = F.transform("top_items", lambda item: _candidate(item.item_id, "two_tower", tower_score=item.tower_score))
-    if blended:
-        found = with_computed_once(found, "missed", F.array_except("top_items.item_id", "popular.item_id"))
-        pool = F.concat("popular", F.filter(picks, lambda pick: F.array_contains("missed", pick.item_id)))
+        sources = with_totals(spread(askers, key), popular).withColumn("picks", nothing)
+    elif mode == RetrievalMode.BLENDED:
+        sources = with_totals(_with_picks(askers, key, retriever, blend_size), popular)
+        sources = with_computed_once(sources, "missed", F.array_except("picks.item_id", "popular.item_id"))
+        sources = sources.withColumn("picks", F.filter("picks", lambda pick: F.array_contains("missed", pick.item_id)))
     else:
-        pool = F.when(F.col("cold_start"), F.col("popular")).otherwise(picks)
-    return found.select(*askers.columns, pool.alias("pool"))
-
-
-def one_row_per_candidate(pools: DataFrame) -> DataFrame:
-    """Unnest ``pool``. The outer form keeps Spark from computing each pool twice to test whether it is empty."""
-    others = [name for name in pools.columns if name != "pool"]
-    return pools.select(*others, F.inline_outer("pool")).where(F.col("item_id").isNotNull())
+        sources = with_totals(_with_picks(askers, key, retriever, pool_size), popular)
+        sources = sources.withColumn("popular", F.when(F.col("cold_start"), F.col("popular")).otherwise(nothing))
+
+    # The outer form keeps Spark from computing each pool twice to test whether it is empty.
+    pool = F.posexplode_outer(F.concat("popular", "picks")).alias("place", "entry")
+    candidates = sources.withColumn("popular_items", F.size("popular")).select("*", pool).dropna(subset="place")
+    is_popular = F.col("place") < F.col("popular_items")
+    return candidates.select(
+        *askers.columns,
+        "entry.item_id",
+        F.when(is_popular, "popularity").otherwise("two_tower").alias("retrieved_via"),
+        F.when(is_popular, F.col("entry.score")).cast("long").alias("pop"),
+        F.when(~is_popular, F.col("entry.score")).alias("tower_score"),
+    )
 
 
-def _candidate(item_id: Column, source: str, pop: Column | None = None, tower_score: Column | None = None) -> Column:
-    return F.struct(
-        item_id.alias("item_id"),
-        F.lit(source).alias("retrieved_via"),
-        F.lit(pop).cast("long").alias("pop"),
-        F.lit(tower_score).cast("double").alias("tower_score"),
-    )
+def _with_picks(askers: DataFrame, key: str, retriever: Retriever, count: int) -> DataFrame:
+    """Add the retriever's ``picks``, of which cold users get none."""
+    embedded = with_user_embedding(spread(askers, key), retriever.user_tower)
+    warm = embedded.withColumn("embedding", F.when(~F.col("cold_start"), F.col("embedding")))
+    found = retriever.index.with_top_items(warm, [key], count)
+    return found.select(*askers.columns, F.col("top_items").cast(_SCORED_ITEMS).alias("picks"))

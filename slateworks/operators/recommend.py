@@ -16,15 +16,7 @@ from slateworks.functions.events import is_cold
 from slateworks.functions.scores import served_score, serving_heuristic
 from slateworks.models.trees import TreeRanker
 from slateworks.operators import running_state
-from slateworks.operators.candidates import (
-    BLEND_SIZE,
-    POOL_SIZE,
-    RetrievalMode,
-    Retriever,
-    candidate_pools,
-    clicks_in,
-    one_row_per_candidate,
-)
+from slateworks.operators.candidates import BLEND_SIZE, POOL_SIZE, RetrievalMode, Retriever, candidate_pools, clicks_in
 from slateworks.operators.model_inputs import RANKER_FEATURES, with_ranker_features
 from slateworks.operators.relational import join_summary, top_per_group, with_salt
 from slateworks.schemas import SERVED_ITEM
@@ -101,8 +93,7 @@ class Recommender:
         """One row per candidate of each of ``askers``, which have a ``user_id`` and a ``key`` of their own."""
         known = with_user_context(askers, self.state.users.select(*_PROFILE))
         sizes = self.pool_size, self.blend_size
-        pools = candidate_pools(known, key, self.state.items, self.retriever, self.retrieval_mode, *sizes)
-        return one_row_per_candidate(pools)
+        return candidate_pools(known, key, self.state.items, self.retriever, self.retrieval_mode, *sizes)
 
     def with_features(self, candidates: DataFrame) -> DataFrame:
         """Add the ranker's features and the unrounded ``heuristic``, from running state. Missing counts are 0."""

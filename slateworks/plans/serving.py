@@ -97,8 +97,7 @@ def blended_candidates(spark: SparkSession, data_dir: str, now: datetime = AS_OF
     askers = with_user_context(answerable(_requests(spark, data_dir)), running_state.live_users(events, now))
     clicks = candidates.click_counts(events)
     pools = candidates.candidate_pools(askers, "request_id", clicks, retriever, RetrievalMode.BLENDED)
-    pooled = candidates.one_row_per_candidate(pools)
-    return pooled.select("request_id", "item_id", "retrieved_via", "pop", "tower_score")
+    return pools.select("request_id", "item_id", "retrieved_via", "pop", "tower_score")
 
 
 def candidate_serving_features(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

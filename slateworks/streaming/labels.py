@@ -37,6 +37,6 @@ class ImpressionLabels(RunningTable):
 
         new = batch.where(is_trainable()).select(*_IMPRESSION)
         corrected = self.table.read(just_clicked.select("event_id"), before=batch_id).select(*_IMPRESSION)
-        wanted = new.select("event_id").union(just_clicked.select("event_id")).distinct()
-        labelled = join_summary(new.unionByName(corrected), self.clicks.read(wanted), "event_id")
+        waiting = self.clicks.read(new.select("event_id").distinct(), before=batch_id)
+        labelled = join_summary(new.unionByName(corrected), _earliest(just_clicked.unionByName(waiting)), "event_id")
         return labelled.withColumn("label", F.col("first_click_ts").isNotNull().cast("int"))
