@@ -1,6 +1,7 @@
 """The streaming jobs, each run over a table until it is used up. They return the table that the job has kept."""
 
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ from slateworks.streaming.responses import Responses
 from slateworks.streaming.runner import RunningTable
 from slateworks.workspace import new_folder
 
+Job = TypeVar("Job", bound=RunningTable)
+
 
 def online_feature_store(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The unexpired user, item, fatigue and popularity records that the raw topic leads to, field by field."""
@@ -89,7 +92,7 @@ def stream_recommend_requests(spark: SparkSession, data_dir: str, now: datetime
     return _run(spark, data_dir, "rec_requests", Responses, recommender).read()
 
 
-def _run[Job: RunningTable](spark: SparkSession, data_dir: str, source: str, kind: type[Job], *settings) -> Job:
+def _run(spark: SparkSession, data_dir: str, source: str, kind: type[Job], *settings) -> Job:
     folder = new_folder(spark, "stream")
     job = kind(spark, f"{folder}/state", *settings)
     job.start(stream_table(spark, data_dir, source), f"{folder}/progress").awaitTermination()

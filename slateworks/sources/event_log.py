@@ -13,7 +13,7 @@ from slateworks.functions.time import utc_date
 from slateworks.operators.relational import absent_from
 from slateworks.schemas import EVENT_KEY, EVENT_LOG, TIME_ORDER
 from slateworks.sources import files
-from slateworks.sources.tables import read_or_empty
+from slateworks.sources.tables import append_files, read_or_empty
 from slateworks.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ class EventLog:
 
     def append(self, events: DataFrame) -> None:
         """Write each event to the day of its own ``ts``, without looking at what is stored."""
-        self._writer(events).mode("append").parquet(self.path)
+        append_files(self._writer(events), self.path)
 
     def insert_absent(self, events: DataFrame) -> DataFrame:
         """Append the events whose key is not stored yet, and return them. ``events`` must not repeat a key.

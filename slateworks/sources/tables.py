@@ -1,10 +1,11 @@
 """Parquet tables with declared schemas, read whole or as a stream."""
 
 import re
+import secrets
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,9 +57,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else small_table(spark, [], schema)
 
 
+def append_files(writer: DataFrameWriter, path: str) -> None:
+    """Add Parquet files to a table.
+
+    By default all writes stage their files in the same place, so the next one would also publish what a killed one
+    left there. An attempt id of its own keeps each write apart.
+    """
+    attempt = str(secrets.randbelow(2**31))
+    writer.option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(path)
+
+
 def append_absent(rows: DataFrame, path: str, keys: list[str]) -> int:
     """Append the rows whose keys the table lacks, so that a repeated call adds nothing. Returns their number."""
     absent = materialize(rows.join(read_or_empty(rows.sparkSession, path, rows.schema), keys, "left_anti"), "absent")
     if count := absent.count():
-        absent.write.mode("append").parquet(path)
+        append_files(absent.write, path)
     return count

@@ -21,7 +21,7 @@ from slateworks.sources.event_log import EventLog
 from slateworks.sources.keyed_table import KeyedTable
 from slateworks.sources.tables import replace_table, small_table
 from slateworks.workspace import materialize, scratch_space, shared_folder, side_by_side
-from tests.builders import at, csv_line, event, event_line, event_table, message, payload, values
+from tests.builders import at, csv_line, event, event_line, event_table, message, payload, values, write_table
 from tests.comparison import assert_same_rows
 
 GOOD = event("e", at())
@@ -115,6 +115,13 @@ def test_the_log_inserts_only_absent_keys(spark, tmp_path):
     assert values(log.read(), "event_date", "item_id") == [(date(2026, 2, 3), "i"), (date(2026, 3, 15), "i")]
 
 
+def test_what_a_killed_writer_left_behind_is_never_published(spark, tmp_path):
+    write_table(tmp_path / "_temporary/0/task_0_m_0/event_date=2026-03-15/part-0.parquet", EVENT_LOG, [GOOD])
+    log = EventLog(spark, str(tmp_path))
+    log.insert_absent(event_table(spark, GOOD))
+    assert log.read().count() == 1
+
+
 def test_time_filters_differ_at_their_bounds_and_prune_days(spark, capsys):
     log = EventLog.working_copy(event_table(spark, event("start", at(hours=-1)), event("end", at()))).read()
     for window, kept in ((trailing_window(log, at(), HOUR), "start"), (recent_events(log, at(), HOUR), "end")):
