@@ -54,5 +54,9 @@ def utc_hour(ts: Column | str) -> Column:
 
 def iso_text(ts: Column | str, fraction_digits: int = 6) -> Column:
     """Text like ``2026-02-01T08:05:09.120000+00:00``. Further digits are cut, not rounded."""
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.date_format(wall_clock, f"yyyy-MM-dd'T'HH:mm:ss.{'S' * fraction_digits}'+00:00'")
+    epoch = F.unix_micros(ts)
+    # date_format would go through the session's zone, and move the hour that its summer time skips.
+    wall_clock = F.timestamp_add("MICROSECOND", epoch, F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")
+    to_the_second = F.overlay(F.substring(wall_clock, 1, 19), F.lit("T"), 11)
+    fraction = F.lpad(F.pmod(epoch, F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(to_the_second, F.lit("."), F.substring(fraction, 1, fraction_digits), F.lit("+00:00"))

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slateworks.models.tower_math import as_matrix
-from slateworks.operators.vector_search import TOP_ITEMS, ItemIndex, best_items, merge_best_items, search_blocks
-from slateworks.workspace import materialize
+from slateworks.operators.relational import spread
+from slateworks.operators.vector_search import ItemIndex, as_top_items, top_k
+from slateworks.workspace import materialize, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -30,35 +31,25 @@ _CALIBRATION_QUERIES = 256
 _QUERIES_AT_ONCE = 500
 
 
-def _items_before_cluster(queries: np.ndarray, centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each query and cluster, the number of items in the clusters that the query prefers to it."""
-    preference = np.argsort(-(queries @ centres.T), axis=1)
-    before = np.empty_like(preference)
-    np.put_along_axis(before, preference, np.cumsum(sizes[preference], axis=1) - sizes[preference], axis=1)
-    return before
-
-
 class ClusteredIndex:
-    """The items of an exact index, clustered. A cluster too large for one task is stored as several blocks."""
+    """The items of an exact index, in about as many clusters as a cluster has items."""
 
     def __init__(self, exact: ItemIndex, seed: int = 0):
-        self.exact = exact
         clusters = min(max(2, math.isqrt(exact.item_count)), _MAX_CLUSTERS)
-        points = exact.vectors.withColumn("point", array_to_vector("embedding"))
-        means = KMeans(k=clusters, initMode="random", maxIter=8, seed=seed)
-        means.setFeaturesCol("point").setPredictionCol("cluster")
-        model = means.fit(points)
-        self.items = materialize(model.transform(points).drop("point"), "clustered-items")
+        points = exact.vectors.withColumn("features", array_to_vector("embedding"))
+        model = KMeans(predictionCol="cluster", k=clusters, initMode="random", maxIter=8, seed=seed).fit(points)
+        items = materialize(model.transform(points).drop("features"), "clustered-items")
+        sizes = dict(items.groupBy("cluster").count().collect())
+        self.index = ItemIndex(items, exact.block_bytes)
         self.centres = np.array(model.clusterCenters())
-        sizes = dict(self.items.groupBy("cluster").count().collect())
         self.sizes = np.array([sizes.get(cluster, 0) for cluster in range(len(self.centres))])
 
     def items_to_search(self, queries: DataFrame, keys: Sequence[str], k: int, recall: float) -> int:
         """How many items a query has to be scored against, at least ``k``, to find ``recall`` of its ``k`` best."""
         sample = queries.orderBy(F.xxhash64(*keys), *keys).limit(_CALIBRATION_QUERIES)
-        truth = self.exact.with_top_items(sample, keys, k).select(*keys, "embedding", F.inline("top_items"))
+        truth = self.index.with_top_items(sample, keys, k).select(*keys, "embedding", F.inline("top_items"))
         wanted = (
-            truth.join(self.items.select("item_id", "cluster"), "item_id")
+            truth.join(self.index.vectors.select("item_id", "cluster"), "item_id")
             .groupBy(*keys, "embedding")
             .agg(F.collect_list("cluster").alias("clusters"))
             .toArrow()
@@ -71,34 +62,48 @@ class ClusteredIndex:
 
     def top_items(self, queries: DataFrame, keys: Sequence[str], k: int, effort: int) -> DataFrame:
         """Each query's ``k`` best among its favourite clusters, which hold at least ``effort`` items."""
-        centres, sizes = self.centres, self.sizes
-        blocks_per_cluster = np.ceil(sizes * self.exact.blocks / self.exact.item_count).astype(int)
-
-        @F.arrow_udf("array<int>")
-        def blocks_to_search(embeddings: pa.Array) -> pa.Array:
-            portions = np.array_split(as_matrix(embeddings), math.ceil(len(embeddings) / _QUERIES_AT_ONCE))
-            clusters = np.vstack([_items_before_cluster(portion, centres, sizes) < effort for portion in portions])
-            blocks = np.repeat(clusters, blocks_per_cluster, axis=1)
-            offsets = np.concatenate([[0], np.cumsum(blocks.sum(axis=1))])
-            return pa.ListArray.from_arrays(offsets, np.nonzero(blocks)[1].astype(np.int32))
-
-        first_block = F.get(F.lit(np.cumsum(blocks_per_cluster) - blocks_per_cluster), "cluster")
-        block = first_block + F.pmod(F.xxhash64("item_id"), F.get(F.lit(blocks_per_cluster), "cluster"))
-        asked = queries.select(*keys, "embedding", F.explode_outer(blocks_to_search("embedding")).alias("block"))
-        items = self.items.select("item_id", "embedding", block.alias("block"))
-        answers = search_blocks(asked, keys, queries.count(), items, partial(best_items, k=k), TOP_ITEMS)
-        return merge_best_items(answers, keys, k)
+        find = partial(_best_in_clusters, centres=self.centres, sizes=self.sizes, effort=effort)
+        return self.index.top_items(spread(queries, *keys), keys, k, find)
 
 
 def approximate_top_items(
     queries: DataFrame, keys: Sequence[str], index: ItemIndex, k: int, recall: float = TARGET_RECALL
 ) -> DataFrame:
-    """One row per query and ``rank`` up to ``k``, with an ``item_id`` and its true ``tower_score``."""
+    """Like :meth:`ItemIndex.top_items`, with true scores, but with only about ``recall`` of the true best items."""
     if index.item_count <= k:
-        everything = index.with_top_items(queries, keys, k).withColumnRenamed("top_items", "answer")
-        return merge_best_items(everything, keys, k)
-    queries = materialize(queries.select(*keys, "embedding"), "queries")
-    clustered = ClusteredIndex(index)
-    effort = clustered.items_to_search(queries, keys, k, recall)
+        return index.top_items(queries, keys, k)
+    stored, clustered = side_by_side(
+        queries.sparkSession,
+        partial(materialize, queries.select(*keys, "embedding"), "queries"),
+        partial(ClusteredIndex, index),
+    )
+    effort = clustered.items_to_search(stored, keys, k, recall)
     logger.info("searching at least %d of %d items per query for a recall of %.2f", effort, index.item_count, recall)
-    return clustered.top_items(queries, keys, k, effort)
+    return clustered.top_items(stored, keys, k, effort)
+
+
+def _items_before_cluster(queries: np.ndarray, centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each query and cluster, the number of items in the clusters that the query prefers to it."""
+    preference = np.argsort(-(queries @ centres.T), axis=1)
+    before = np.empty_like(preference)
+    np.put_along_axis(before, preference, np.cumsum(sizes[preference], axis=1) - sizes[preference], axis=1)
+    return before
+
+
+def _best_in_clusters(
+    queries: pa.Table, items: pa.Table, k: int, centres: np.ndarray, sizes: np.ndarray, effort: int
+) -> pa.Array:
+    """Go through the clusters, and merge each one's best items into the lists of the queries that favour it."""
+    embeddings, vectors = as_matrix(queries["embedding"]), as_matrix(items["embedding"])
+    clusters = items["cluster"].to_numpy()
+    portions = np.array_split(embeddings, math.ceil(len(embeddings) / _QUERIES_AT_ONCE))
+    favoured = np.vstack([_items_before_cluster(portion, centres, sizes) < effort for portion in portions])
+
+    picks, scores = np.full((len(embeddings), k), -1), np.full((len(embeddings), k), -np.inf)
+    for cluster in np.unique(clusters):
+        askers, members = np.flatnonzero(favoured[:, cluster]), np.flatnonzero(clusters == cluster)
+        new_picks, new_scores = top_k(embeddings[askers], vectors[members], k)
+        all_picks, all_scores = np.hstack([picks[askers], members[new_picks]]), np.hstack([scores[askers], new_scores])
+        best = np.lexsort((all_picks, -all_scores))[:, :k]
+        picks[askers], scores[askers] = np.take_along_axis(all_picks, best, 1), np.take_along_axis(all_scores, best, 1)
+    return as_top_items(items, picks, scores)

@@ -67,9 +67,7 @@ def warm_user_embeddings(users: DataFrame, tower: Tower) -> DataFrame:
 
 def two_tower_candidates(users: DataFrame, retriever: Retriever, size: int = POOL_SIZE) -> DataFrame:
     """Each warm user's exact best items by embedding score, one row each."""
-    found = retriever.index.with_top_items(warm_user_embeddings(users, retriever.user_tower), ["user_id"], size)
-    entries = found.select("user_id", F.posexplode_outer("top_items")).where(F.col("pos").isNotNull())
-    return entries.select("user_id", "col.item_id", (F.col("pos") + 1).alias("rank"), "col.tower_score")
+    return retriever.index.top_items(warm_user_embeddings(users, retriever.user_tower), ["user_id"], size)
 
 
 def candidate_pools(

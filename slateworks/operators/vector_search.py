@@ -2,7 +2,7 @@
 
 Scores are matrix products inside tasks, and only each query's answer leaves the task: pairs of queries and items
 never become rows. A catalog whose measured size is small is broadcast. A larger one is cut into blocks, which meet
-blocks of queries in a shuffle, and the blocks' answers are merged.
+groups of queries in a shuffle, and the blocks' answers are merged.
 """
 
 import math
@@ -11,134 +11,120 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slateworks.functions.events import total
 from slateworks.models.tower_math import as_matrix
-from slateworks.operators.relational import top_per_group
-from slateworks.workspace import materialize, shuffle_partitions
+from slateworks.operators.relational import spread, top_per_group
+from slateworks.workspace import materialize
 
-# The most that a task holds of the catalog, be it broadcast or a block.
+# The most that a task holds of the catalog, be it broadcast or a block, and of the queries.
 BLOCK_BYTES = 64 * 2**20
-QUERIES_PER_BLOCK = 20_000
+QUERIES_PER_GROUP = 20_000
 
 TOP_ITEMS = "array<struct<item_id string, tower_score double>>"
 
 _SCORES_PER_PRODUCT = 200_000
+_MIN_QUERIES_PER_PRODUCT = 16
 
-Search = Callable[[pa.Table, pa.Array, np.ndarray], pa.Array]
+# From some queries and some items, sorted by id, to one answer per query.
+Search = Callable[[pa.Table, pa.Table], pa.Array]
 
 
-def _products(queries: np.ndarray, items: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Scores for a few queries at a time, with a bound on their rounding error.
-
-    BLAS may round equal pairs differently. Whatever falls within the bound of a decision is scored again with
-    ``einsum``, which does not, so ties and their order are the same however the work is divided.
-    """
-    largest = np.abs(items).max()
-    step = max(1, _SCORES_PER_PRODUCT // len(items))
-    for start in range(0, len(queries), step):
-        rows = slice(start, start + step)
-        yield rows, queries[rows] @ items.T, 1e-12 * largest * np.abs(queries[rows]).sum(axis=1, keepdims=True)
-
-
-def best_items(queries: pa.Table, item_ids: pa.Array, items: np.ndarray, k: int) -> pa.Array:
-    """For each query's ``embedding`` the ``k`` best of some items, which are sorted by id."""
-    embeddings = as_matrix(queries["embedding"])
+def top_k(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query the row numbers of its ``k`` best ``items``, and their scores. The lower number wins a tie."""
     k = min(k, len(items))
-    picks, scores = np.empty((len(embeddings), k), np.int64), np.empty((len(embeddings), k))
-    for rows, rough, error in _products(embeddings, items):
+    picks, scores = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
+    for rows, rough, error in _products(queries, items):
         kth_best = np.partition(rough, -k, axis=1)[:, [-k]]
         contenders = int((rough >= kth_best - error).sum(axis=1).max())
         shortlist = np.sort(np.argpartition(rough, -contenders, axis=1)[:, -contenders:], axis=1)
-        exact = np.einsum("qd,qid->qi", embeddings[rows], items[shortlist])
+        exact = np.einsum("qd,qid->qi", queries[rows], items[shortlist])
         order = np.argsort(-exact, axis=1, kind="stable")[:, :k]
         picks[rows], scores[rows] = np.take_along_axis(shortlist, order, 1), np.take_along_axis(exact, order, 1)
-    entries = pa.StructArray.from_arrays([item_ids.take(picks.ravel()), scores.ravel()], ["item_id", "tower_score"])
-    return pa.ListArray.from_arrays(np.arange(len(embeddings) + 1) * k, entries)
+    return picks, scores
+
 
+def as_top_items(items: pa.Table, picks: np.ndarray, scores: np.ndarray) -> pa.Array:
+    """The result of :func:`top_k` as a column of type :data:`TOP_ITEMS`. A negative pick is an unfilled place."""
+    filled = picks >= 0
+    item_ids = items["item_id"].combine_chunks().take(picks[filled])
+    entries = pa.StructArray.from_arrays([item_ids, scores[filled]], ["item_id", "tower_score"])
+    return pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()), entries)
 
-def _items_ahead(queries: pa.Table, item_ids: pa.Array, items: np.ndarray) -> pa.Array:
-    """For each query, how many of some items, which are sorted by id, come before its own ``item_id``."""
-    embeddings = as_matrix(queries["embedding"])
+
+def _best_items(queries: pa.Table, items: pa.Table, k: int) -> pa.Array:
+    return as_top_items(items, *top_k(as_matrix(queries["embedding"]), as_matrix(items["embedding"]), k))
+
+
+def _items_ahead(queries: pa.Table, items: pa.Table) -> pa.Array:
+    """For each query, how many of the items come before its own ``item_id``."""
+    embeddings, vectors = as_matrix(queries["embedding"]), as_matrix(items["embedding"])
     own_score = np.einsum("qd,qd->q", embeddings, as_matrix(queries["item_embedding"]))
-    own_place = np.searchsorted(item_ids.to_numpy(zero_copy_only=False), queries["item_id"].to_numpy())
+    own_place = np.searchsorted(items["item_id"].to_numpy(), queries["item_id"].to_numpy())
     ahead = np.empty(len(embeddings), np.int64)
-    for rows, rough, error in _products(embeddings, items):
+    for rows, rough, error in _products(embeddings, vectors):
         lead = rough - own_score[rows, None]
         query, item = np.nonzero(np.abs(lead) <= error)
-        exact, own = np.einsum("pd,pd->p", embeddings[rows][query], items[item]), own_score[rows][query]
+        exact, own = np.einsum("pd,pd->p", embeddings[rows][query], vectors[item]), own_score[rows][query]
         wins = (exact > own) | ((exact == own) & (item < own_place[rows][query]))
         ahead[rows] = (lead > error).sum(axis=1) + np.bincount(query[wins], minlength=len(lead))
     return pa.array(ahead)
 
 
-def _sorted_by_id(items: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    items = items.sort_by("item_id")
-    return items["item_id"].combine_chunks(), as_matrix(items["embedding"])
-
-
-def search_blocks(
-    queries: DataFrame, keys: Sequence[str], query_count: int, items: DataFrame, search: Search, answer_type: str
-) -> DataFrame:
-    """Each row of ``queries`` with its ``answer`` from the ``items`` of the same ``block``.
+def _products(queries: np.ndarray, items: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Scores for a few queries at a time, with a bound on their rounding error.
 
-    The queries of a block are dealt into groups of bounded size, so a block that everyone asks is no hot spot.
+    BLAS may round equal pairs differently. Whatever falls within the bound of a decision is scored again with
+    ``einsum``, which does not, so ties and their order are the same however the work is divided.
     """
-    groups = max(1, math.ceil(query_count / QUERIES_PER_BLOCK))
-    tasks = shuffle_partitions(queries.sparkSession)
-    schema = StructType([*queries.select(*keys).schema, *StructType.fromDDL(f"answer {answer_type}")])
-
-    def grouped(rows: DataFrame, group: Column):
-        dealt = rows.withColumn("_group", group).withColumn("block", F.col("block").cast("int"))
-        return dealt.repartition(tasks, "block", "_group").groupBy("block", "_group")
-
-    def search_block(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        if asked.num_rows == 0 or offered.num_rows == 0:
-            return pa.table({})
-        return asked.select(keys).append_column("answer", search(asked, *_sorted_by_id(offered)))
-
-    asked = grouped(queries, F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int"))
-    offered = grouped(items, F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    return asked.cogroup(offered).applyInArrow(search_block, schema)
-
-
-def merge_best_items(answers: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """From the answers of :func:`best_items` for several blocks, each query's ``k`` best, one row each."""
-    entries = answers.select(*keys, F.inline("answer"))
-    return top_per_group(entries, keys, [F.desc("tower_score"), "item_id"], k)
+    largest = np.abs(items).max()
+    step = max(_MIN_QUERIES_PER_PRODUCT, _SCORES_PER_PRODUCT // len(items))
+    for start in range(0, len(queries), step):
+        rows = slice(start, start + step)
+        yield rows, queries[rows] @ items.T, 1e-12 * largest * np.abs(queries[rows]).sum(axis=1, keepdims=True)
 
 
 class ItemIndex:
-    """Exact search in a table of ``item_id`` and ``embedding``."""
+    """A table with ``item_id`` and ``embedding``, to be searched. ``keys`` must always tell the queries apart."""
 
     def __init__(self, vectors: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self.vectors = vectors.select("item_id", "embedding")
+        self.vectors = vectors
+        self.block_bytes = block_bytes
         row_bytes = F.octet_length("item_id") + 8 * F.size("embedding")
         self.item_count, size = vectors.agg(F.count("*"), total(row_bytes)).first()
         self.blocks = math.ceil(size / block_bytes)
 
-    def with_top_items(self, queries: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    def with_top_items(
+        self, queries: DataFrame, keys: Sequence[str], k: int, find: Callable = _best_items
+    ) -> DataFrame:
         """Add ``top_items``, the ``k`` best for each query's ``embedding``; none where that is null.
 
-        ``keys`` must tell the queries apart.
+        ``find`` is a :data:`Search` that also takes ``k``. The default is exact.
         """
-        search = partial(best_items, k=k)
+        search = partial(find, k=k)
         if self.blocks <= 1:
             answered = queries.withColumn("top_items", self._search_broadcast(search, ["embedding"], TOP_ITEMS))
         else:
             queries = materialize(queries, "queries")
-            best = merge_best_items(self._search_blocks(queries, keys, search, ["embedding"], TOP_ITEMS), keys, k)
+            answers = self._search_blocks(queries, keys, search, ["embedding"], TOP_ITEMS)
+            best = top_per_group(answers.select(*keys, F.inline("answer")), keys, [F.desc("tower_score"), "item_id"], k)
             in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct("item_id", "tower_score").alias("item"))))
             answered = queries.join(best.groupBy(*keys).agg(in_order["item"].alias("top_items")), list(keys), "left")
         return answered.withColumn("top_items", F.coalesce("top_items", F.array().cast(TOP_ITEMS)))
 
+    def top_items(self, queries: DataFrame, keys: Sequence[str], k: int, find: Callable = _best_items) -> DataFrame:
+        """:meth:`with_top_items` in long form: ``item_id``, ``rank`` from 1 and ``tower_score``."""
+        found = self.with_top_items(queries, keys, k, find)
+        entries = found.select(*keys, F.posexplode_outer("top_items").alias("place", "item")).dropna(subset="place")
+        return entries.select(*keys, "item.item_id", (F.col("place") + 1).alias("rank"), "item.tower_score")
+
     def with_item_rank(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``item_rank``, the place from 0 of each query's own ``item_id``; null if that has no vector."""
-        paired = queries.join(self.vectors.withColumnRenamed("embedding", "item_embedding"), "item_id", "left")
-        columns = ["embedding", "item_id", "item_embedding"]
+        own_vectors = self.vectors.select("item_id", F.col("embedding").alias("item_embedding"))
+        paired, columns = queries.join(own_vectors, "item_id", "left"), ["embedding", "item_id", "item_embedding"]
         if self.blocks <= 1:
             ranked = paired.withColumn("item_rank", self._search_broadcast(_items_ahead, columns, "bigint"))
         else:
@@ -150,7 +136,7 @@ class ItemIndex:
     @cached_property
     def _broadcast(self):
         """The catalog, which was measured to fit one block."""
-        return self.vectors.sparkSession.sparkContext.broadcast(_sorted_by_id(self.vectors.toArrow()))
+        return self.vectors.sparkSession.sparkContext.broadcast(self.vectors.toArrow().sort_by("item_id"))
 
     def _search_broadcast(self, search: Search, columns: Sequence[str], answer_type: str) -> Column:
         """The answer from the whole catalog; null for a query with a null in ``columns``."""
@@ -166,14 +152,28 @@ class ItemIndex:
                 return pa.nulls(size)
             answer_of_row = np.full(size, -1)
             answer_of_row[asked["row"].to_numpy()] = np.arange(asked.num_rows)
-            return search(asked, *catalog.value).take(pa.array(answer_of_row, mask=answer_of_row < 0))
+            return search(asked, catalog.value).take(pa.array(answer_of_row, mask=answer_of_row < 0))
 
         return search_catalog(*columns)
 
     def _search_blocks(
         self, queries: DataFrame, keys: Sequence[str], search: Search, columns: Sequence[str], answer_type: str
     ) -> DataFrame:
-        asked = queries.select(*keys, *columns).dropna()
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1)))
-        items = self.vectors.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(self.blocks)))
-        return search_blocks(asked.withColumn("block", every_block), keys, asked.count(), items, search, answer_type)
+        """Each query's ``answer`` from each block; none for a query with a null in ``columns``."""
+        queries = queries.select(*keys, *columns).dropna()
+        parts = {"block": self.blocks, "group": max(1, math.ceil(queries.count() / QUERIES_PER_GROUP))}
+        schema = StructType([*queries.select(*keys).schema, *StructType.fromDDL(f"answer {answer_type}")])
+
+        def tiles(rows: DataFrame, ids: Sequence[str], one: str, every: str) -> GroupedData:
+            dealt = rows.withColumn(one, F.pmod(F.xxhash64(*ids), F.lit(parts[one])).cast("int"))
+            repeated = dealt.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(parts[every] - 1))))
+            return spread(repeated, *parts).groupBy(*parts)
+
+        def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            if asked.num_rows == 0 or offered.num_rows == 0:
+                return pa.table({})
+            return asked.select(keys).append_column("answer", search(asked, offered.sort_by("item_id")))
+
+        asked = tiles(queries, keys, one="group", every="block")
+        offered = tiles(self.vectors, ["item_id"], one="block", every="group")
+        return asked.cogroup(offered).applyInArrow(search_tile, schema)

@@ -37,10 +37,10 @@ def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().select(*EVENT.names, "event_date", (F.col("ingested_at") == instant(now)).alias("inserted"))
 
 
-def load_event_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the staged history into gzip files and load their valid lines as typed events."""
+def load_event_csv_files(spark: SparkSession, data_dir: str, compression: str = "none") -> DataFrame:
+    """Unpack the staged history into CSV files, plain or ``gzip``, and load their valid lines as typed events."""
     staging = new_folder(spark, "staging")
-    csv_files.write_lines(read_table(spark, data_dir, "backfill_lines"), staging, compression="gzip")
+    csv_files.write_lines(read_table(spark, data_dir, "backfill_lines"), staging, compression)
     return csv_files.read_event_files(spark, [staging]).records.select(*csv_files.EVENT_FILE.names)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from slateworks.functions.parsing import as_text_fields, parse
 from slateworks.functions.time import iso_text, utc_date
-from slateworks.operators.relational import spread, with_computed_once
+from slateworks.operators.relational import with_computed_once
 from slateworks.schemas import EVENT_LOG, TIME_ORDER
 from slateworks.sources.files import require_earlier_output
 from slateworks.workspace import materialize
@@ -31,8 +31,6 @@ _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ig
 _READING = {**_DIALECT, "nullValue": "\0"}
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-_LINES_PER_PIECE = 100_000
-
 
 class Loaded(NamedTuple):
     """The typed ``records`` of the valid lines, with :data:`FILE_ORDER`, and the numbers of lines."""
@@ -47,10 +45,11 @@ def write_lines(lines: DataFrame, path: str, compression: str = "none") -> None:
 
     Each file becomes a folder of pieces whose paths sort in line order, so that no task has to write a whole file.
     """
-    folders = ["file_name", "piece"] if "file_name" in lines.columns else ["piece"]
-    pieces = lines.withColumn("piece", F.format_string("%09d", F.floor(F.col("line_no") / _LINES_PER_PIECE)))
-    ordered = spread(pieces, *folders).sortWithinPartitions(*folders, "line_no").drop("line_no")
-    ordered.write.partitionBy(*folders).text(path, compression=compression)
+    names = ["file_name"] if "file_name" in lines.columns else []
+    piece = F.format_string("%09d", F.spark_partition_id())
+    pieces = lines.repartitionByRange(*names, "line_no").withColumn("piece", piece)
+    ordered = pieces.sortWithinPartitions(*names, "piece", "line_no").drop("line_no")
+    ordered.write.partitionBy(*names, "piece").text(path, compression=compression)
 
 
 def read_records(spark: SparkSession, paths: list[str], schema: StructType, optional: Collection[str] = ()) -> Loaded:

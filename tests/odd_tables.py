@@ -24,9 +24,10 @@ CATEGORIES = [*GENRES, "Drama", "drama ", "", "a=b,c"]
 # What may follow an impression, and how likely it is.
 OUTCOMES = [("click", 0.3), ("click", 0.05), ("add_to_cart", 0.1), ("purchase", 0.1), ("Click", 0.03)]
 
+# Times at and beside the bounds of windows, days and lifetimes, and in the hour that summer time skips.
 EDGES = [
     at(hours=-hours, microseconds=nudge)
-    for hours in (-0.1, 0, 1 / 60, 0.25, 1, 6, 12, 18, 24, 42, 168, 192, 720, 738, 1440)
+    for hours in (-0.1, 0, 1 / 60, 0.25, 1, 6, 12, 18, 24, 42, 168, 183.5, 192, 720, 738, 1440)
     for nudge in (-1, 0, 1)
 ]
 

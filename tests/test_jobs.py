@@ -1,7 +1,8 @@
 """Batch jobs can be stopped and rerun, and say when something is wrong."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ from slateworks.jobs.validation import InvalidLog, validate_log
 from slateworks.models.folder import ModelFolder
 from slateworks.operators.recommend import ServingState
 from slateworks.plans.features import publish_batch_features
+from slateworks.plans.sql import definition
 from slateworks.schemas import CATALOG, REQUEST
 from slateworks.sources.csv_files import EVENT_FILE
 from slateworks.sources.event_log import EventLog
 from slateworks.sources.keyed_table import KeyedTable
 from slateworks.sources.tables import small_table
 from tests.builders import at, click, csv_line, event, event_line, event_table, values
-from tests.comparison import defined_rows
+from tests.comparison import open_duckdb
 
 
 def test_a_stopped_backfill_resumes_to_the_same_log(spark, tmp_path, monkeypatch):
@@ -94,21 +96,17 @@ def test_publishing_merges_fields_renews_expiry_and_can_be_retried(spark, tmp_pa
     assert "idle" not in values(store.read(at(seconds=1)), "store_key")
 
 
-def test_published_fields_read_back_as_the_snapshots(spark, odd_dir):
-    expected = {
-        (f"f:b:{entity[0]}:{row[f'{entity}_id']}", field): value if field == "category" else float(value)
-        for entity in ("user", "item")
-        for row in defined_rows(f"hourly_{entity}_features", odd_dir).to_pylist()
-        for field, value in row.items()
-        if field != f"{entity}_id"
-    }
-    published = values(publish_batch_features(spark, odd_dir))
-    renewed = {
-        (key, field): number if text is None else text
-        for key, field, text, number, expiry in published
-        if expiry == at(hours=72)
-    }
-    assert renewed == pytest.approx(expected)
+def test_the_store_holds_each_entitys_newest_snapshot(spark, sample_dir):
+    expected = {}
+    for window_end, entity in product([at(days=-1), at()], ["user", "item"]):
+        sql = definition(f"hourly_{entity}_features").replace(f"{at():%F}", f"{window_end:%F}")
+        for row in open_duckdb(sample_dir).sql(sql).to_arrow_table().to_pylist():
+            key, expiry = f"f:b:{entity[0]}:{row.pop(f'{entity}_id')}", window_end + timedelta(hours=72)
+            for field, value in row.items():
+                content = (value, None) if field == "category" else (None, pytest.approx(float(value)))
+                expected[key, field] = (*content, expiry)
+    assert len({expiry for *_, expiry in expected.values()}) == 2
+    assert {row[:2]: row[2:] for row in values(publish_batch_features(spark, sample_dir))} == expected
 
 
 def test_requests_are_answered_without_models_and_everything_is_recorded(spark, tmp_path, caplog):
