@@ -57,6 +57,6 @@ def start_all(work: Callable[[str], object], request: pytest.FixtureRequest) ->
     """
     users = [test for test in request.session.items if request.fixturename in getattr(test, "fixturenames", ())]
     names = dict.fromkeys(test.callspec.params["name"] for test in users)
-    threads = ThreadPoolExecutor(4)
+    threads = ThreadPoolExecutor(6)
     yield {name: threads.submit(work, name) for name in names}
     threads.shutdown(cancel_futures=True)
