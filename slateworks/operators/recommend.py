@@ -147,12 +147,12 @@ class Recommender:
 
     def _answers(self, requests: DataFrame) -> DataFrame:
         salted = with_salt(answerable(requests), "user_id", "request_id", REQUESTS_PER_LIST)
-        known = with_user_context(salted, self.state.users.select(*_PROFILE))
-        list_id = F.concat_ws("/", "user_id", "salt").alias("list_id")
-        asked = materialize(known.select("request_id", "user_id", "k", "cold_start", list_id), "requests")
+        asked = salted.withColumn("list_id", F.concat_ws("/", "user_id", "salt"))
+        askers = materialize(asked.select("list_id", "user_id").distinct(), "askers")
 
-        best = self.ranked(asked.select("list_id", "user_id").distinct(), "list_id", MAX_K)
         entries = F.sort_array(F.collect_list(F.struct("rank", F.struct(*SERVED_ITEM.names).alias("item"))))
-        lists = best.groupBy("list_id").agg(entries["item"].alias("best"))
-        served = F.slice(F.coalesce("best", F.array()), 1, F.col("k")).alias("served")
-        return asked.join(lists, "list_id", "left").select("request_id", "user_id", "cold_start", served)
+        lists = self.ranked(askers, "list_id", MAX_K).groupBy("list_id").agg(entries["item"].alias("best"))
+        flags = with_user_context(askers, self.state.users.select(*_PROFILE)).select("list_id", "cold_start")
+        answers = asked.join(flags, "list_id", "left").join(lists, "list_id", "left")
+        served = F.slice(F.coalesce("best", F.array()), 1, F.col("k"))
+        return answers.select("request_id", "user_id", "cold_start", served.alias("served"))

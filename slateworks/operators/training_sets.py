@@ -200,13 +200,15 @@ def latest_item_features(events: DataFrame) -> DataFrame:
     )
     earlier_impression = is_type("impression") & (F.col("earlier") < F.struct(*TIME_ORDER))
     earlier_click = is_type("click") & (F.col("earlier.ts") < F.col("ts"))
+    # Grouping by the join's own key would keep Spark from splitting a hot item's partition.
     counters = (
-        history.join(latest.select("item_id", *TIME_ORDER), "item_id")
-        .groupBy("item_id")
+        history.join(latest.select("item_id", *EVENT_KEY), "item_id")
+        .groupBy(*EVENT_KEY)
         .agg(
             F.count_if(earlier_impression).alias("item_impressions_before"),
             F.count_if(earlier_click).alias("item_clicks_before"),
         )
     )
     item_ctr = smoothed_rate(F.col("item_clicks_before"), F.col("item_impressions_before"))
-    return latest.select("item_id", *kept).join(counters, "item_id").withColumn("item_ctr_before", item_ctr)
+    features = latest.join(counters, EVENT_KEY).withColumn("item_ctr_before", item_ctr)
+    return features.select("item_id", *kept, "item_impressions_before", "item_clicks_before", "item_ctr_before")

@@ -95,8 +95,9 @@ def export_events(events: DataFrame, folder: str, compression: str = "gzip") ->
 
     require_earlier_output(events, folder, r"event_date=[\d-]+/part-[^/]+\.csv[.\w]*")
     by_day = events.repartitionByRange(*TIME_ORDER).withColumn("event_date", utc_date("ts"))
-    writer = by_day.select(*map(as_text, EVENT_FILE), "event_date").write.options(**_DIALECT)
-    writer.mode("overwrite").partitionBy("event_date").csv(folder, header=True, compression=compression)
+    writer = by_day.select(*map(as_text, EVENT_FILE), "event_date").write.partitionBy("event_date")
+    writer = writer.mode("overwrite").options(**_DIALECT, partitionOverwriteMode="static")
+    writer.csv(folder, header=True, compression=compression)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -55,7 +55,7 @@ class KeyedTable:
         expected = folders[0].stop if folders else 0
         version = expected if version is None else version
         written = range(version, version + 1)
-        writer = rows.select(*self.schema.names, F.lit(version).cast("long").alias(_VERSION)).write.mode("overwrite")
+        writer = _writer(rows.select(*self.schema.names, F.lit(version).cast("long").alias(_VERSION)))
         if version == expected:
             writer.parquet(self._path_of(written))
             self._merge_folders(written.stop)
@@ -89,7 +89,7 @@ class KeyedTable:
         if width > 1:
             merged = range(versions - width, versions)
             parts = [folder for folder in self._current_folders() if folder.start in merged]
-            self._newest(parts).write.mode("overwrite").parquet(self._path_of(merged))
+            _writer(self._newest(parts)).parquet(self._path_of(merged))
 
     def _path_of(self, folder: range) -> str:
         return f"{self.path}/versions-{folder[0]:012d}-{folder[-1]:012d}"
@@ -105,3 +105,8 @@ class KeyedTable:
                 current.append(folder)
                 before = folder.start
         return current
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Writes over an unfinished attempt, and marks the folder as finished whatever the cluster's default is."""
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -1,9 +1,11 @@
 """A key that holds a third of the rows is not left to one task."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from slateworks.operators.recommend import Recommender, ServingState
 from slateworks.operators.relational import join_summary
+from slateworks.operators.training_sets import latest_item_features
 from slateworks.sources.event_log import EventLog
 from tests.builders import at, click, event, event_table, values
 
@@ -22,8 +24,10 @@ def largest_share(rows, group):
     return max(sizes) / sum(sizes)
 
 
-def test_spark_can_split_the_hot_partition_of_a_summary_join(spark, capsys):
-    session = session_with(
+@pytest.fixture
+def splitting(spark):
+    """A session that finds even tiny partitions skewed, but splits one only where that costs no further shuffle."""
+    return session_with(
         spark,
         autoBroadcastJoinThreshold=-1,
         shuffle_partitions=40,
@@ -31,11 +35,24 @@ def test_spark_can_split_the_hot_partition_of_a_summary_join(spark, capsys):
         adaptive_skewJoin_skewedPartitionThresholdInBytes="10k",
         adaptive_advisoryPartitionSizeInBytes="10k",
     )
-    rows = session.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) AS payload", f"if({IS_HOT}, 0, id) AS key")
-    totals = join_summary(rows, rows.groupBy("key").count(), "key").agg(F.max("payload"), F.max("count"))
-    totals.collect()
-    totals.explain()
-    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
+def splits_a_join(result, capsys):
+    result.collect()
+    result.explain()
+    return "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
+def test_spark_can_split_the_hot_partition_of_a_summary_join(splitting, capsys):
+    rows = splitting.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) AS payload", f"if({IS_HOT}, 0, id) AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    assert splits_a_join(joined.agg(F.max("payload"), F.max("count")), capsys)
+
+
+def test_spark_can_split_a_hot_item_when_counting_its_history(splitting, capsys):
+    ids = {"event_id": F.expr("md5(string(id))"), "item_id": F.expr(f"string(if({IS_HOT}, 0, id % 1000))")}
+    fields = {name: F.lit(value) for name, value in event("e", at()).items()} | ids
+    assert splits_a_join(latest_item_features(splitting.range(0, 90_000, 1, 8).withColumns(fields)), capsys)
 
 
 def test_a_flood_of_requests_from_one_user_is_answered_by_many_tasks(spark):
