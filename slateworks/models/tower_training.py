@@ -28,7 +28,7 @@ from slateworks.operators.model_inputs import (
 from slateworks.operators.relational import join_summary
 from slateworks.operators.training_sets import is_positive
 from slateworks.schemas import EVENT_KEY, GENRES
-from slateworks.workspace import materialize, shuffle_partitions
+from slateworks.workspace import materialize, task_slots
 
 logger = logging.getLogger(__name__)
 
@@ -94,7 +94,7 @@ def fit_towers(training: DataFrame, settings: TowerSettings = TowerSettings()) -
 
     user, item = _random_towers(features, settings.seed)
     affordable = math.ceil(row_count / (_MIN_SHARD_BATCHES * settings.batch_size))
-    tasks = shuffle_partitions(training.sparkSession)
+    tasks = task_slots(training.sparkSession)
     shard_count = max(min(affordable, tasks), math.ceil(row_count / _MAX_SHARD_ROWS))
     shards = _deal(examples, user, item, shard_count, settings)
     epochs_per_pass = max(1, _UPDATES_PER_PASS // math.ceil(row_count / shard_count / settings.batch_size))

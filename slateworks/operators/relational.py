@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slateworks.workspace import shuffle_partitions
+from slateworks.workspace import shuffle_partitions, task_slots
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
@@ -62,11 +62,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence) -> Data
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are few but costly over all cores, where adaptive execution would merge them.
-
-    The count is twice the session's, because Spark drops a repartition that matches the shuffle before it.
-    """
-    return rows.repartition(2 * shuffle_partitions(rows.sparkSession), *keys)
+    """Partition rows that are few but costly over all cores, where adaptive execution would merge them."""
+    slots = task_slots(rows.sparkSession)
+    # Spark drops a repartition that matches the shuffle before it, so the count has to differ from the session's.
+    waves = 3 if 2 * slots == shuffle_partitions(rows.sparkSession) else 2
+    return rows.repartition(waves * slots, *keys)
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -85,3 +85,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks can run at once. A cluster that grows on demand is taken to reach one per shuffle partition."""
+    cores = spark.sparkContext.defaultParallelism
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(cores, shuffle_partitions(spark)) if grows else cores
