@@ -9,6 +9,7 @@ The sample only decides where the cuts fall: results are exact for any cuts.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from itertools import groupby
 from typing import NamedTuple
 
@@ -85,8 +86,8 @@ def totals_before(
 ) -> DataFrame:
     """Add, for each of ``totals``, its sum over the rows with the same ``keys`` that come earlier in ``order``.
 
-    ``order`` must tell apart the rows of a key. ``rows`` is read more than once, so it should be a scan or a
-    materialized table.
+    ``order`` must tell apart the rows of a key; for totals over a whole table see :func:`as_one_group`. ``rows`` is
+    read more than once, so it should be a scan or a materialized table.
     """
     cuts = (sample or RowSample.of(rows, [*keys, *order])).cuts(keys, order)
     amounts = {name: total.amount.cast("long") for name, total in totals.items()}
@@ -143,15 +144,17 @@ def comes_before(order: Sequence[str], values: Sequence) -> Column:
 
 
 def with_slice_number(rows: DataFrame, columns: Sequence[str], cuts: list[tuple], name: str) -> DataFrame:
-    """Add the number of ``cuts`` at or before each row: a binary search, unrolled so that Spark compiles it."""
+    """Add the number of ``cuts`` at or before each row.
+
+    This is a binary search, unrolled so that Spark compiles it. Each step finds one more bit of the number.
+    """
     columns = columns[: len(cuts[0])]
-    text = json.dumps([dict(zip(columns, cut, strict=True)) for cut in cuts], default=lambda moment: moment.isoformat())
-    table = F.from_json(F.lit(text), ArrayType(rows.select(*columns).schema))
-    passed = F.col(name)
+    cuts_type, number = ArrayType(rows.select(*columns).schema), F.col(name)
     rows = rows.withColumns({_PLACE: F.struct(*columns), name: F.lit(0)})
-    for stride in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
-        is_passed = F.get(table, passed + (stride - 1)) <= F.col(_PLACE)
-        rows = rows.withColumn(name, F.when(is_passed, passed + stride).otherwise(passed))
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = [dict(zip(columns, cut, strict=True)) for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)]]
+        middle = F.get(F.from_json(F.lit(json.dumps(middles, default=datetime.isoformat)), cuts_type), number)
+        rows = rows.withColumn(name, 2 * number + F.when(middle <= F.col(_PLACE), 1).otherwise(0))
     return rows.drop(_PLACE)
 
 

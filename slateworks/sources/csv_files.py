@@ -19,9 +19,12 @@ from slateworks.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-# The fields of an event file: the log's columns, with the attribution link moved up to second place.
-_LEADING = ("event_id", "impression_id")
-EVENT_FILE = StructType([*(EVENT_LOG[name] for name in _LEADING), *(f for f in EVENT_LOG if f.name not in _LEADING)])
+# The header of an event file.
+EVENT_HEADER = (
+    "event_id,impression_id,event_type,user_id,item_id,session_id,surface,device,"
+    "position,is_new_user,category,price_tier,value,ts,ingested_at"
+)
+EVENT_FILE = StructType([EVENT_LOG[name] for name in EVENT_HEADER.split(",")])
 
 # Sorting lines by these columns restores the order of the files.
 FILE_ORDER = ["path", "split_start", "line_order"]

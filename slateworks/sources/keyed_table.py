@@ -1,4 +1,7 @@
-"""Upserts on plain Parquet: every write adds a folder of changed rows, and a key's newest row wins."""
+"""Upserts on plain Parquet: every write adds a folder of changed rows, and a key's newest row wins.
+
+Streams and jobs store their state only through this class, so a table format with ``MERGE`` can take its place.
+"""
 
 import re
 from collections.abc import Callable, Sequence

@@ -1,5 +1,6 @@
 """Running totals and order statistics are exact wherever the cuts fall, and hot keys really are cut."""
 
+from bisect import bisect
 from collections import Counter
 from random import Random
 
@@ -42,6 +43,13 @@ def test_running_totals_equal_a_loop(session, rows, request):
     assert values(totals_before(table, ["key"], ["step"], totals), "step", "sum", "count") == expected
 
 
+@pytest.mark.parametrize("cut_count", [1, 2, 7, 8, 21])
+def test_slice_numbers_equal_bisection(spark, cut_count):
+    cuts = [(3 * number + 1,) for number in range(cut_count)]
+    numbered = with_slice_number(spark.range(70), ["id"], cuts, "slice")
+    assert values(numbered) == [(number, bisect(cuts, (number,))) for number in range(70)]
+
+
 def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark):
     table = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1_000))
     cuts = RowSample.of(table, ["key", "id"]).cuts(["key"], ["id"])

@@ -25,7 +25,6 @@ from tests.builders import at, csv_line, event, event_line, event_table, message
 from tests.comparison import assert_same_rows
 
 GOOD = event("e", at())
-HEADER = csv_line(*csv_files.EVENT_FILE.names)
 
 
 def inspected(spark, *payloads):
@@ -67,8 +66,8 @@ def test_kafka_records_become_messages(spark):
 
 
 def test_plain_and_gzip_files_give_the_same_records_and_counts(spark, tmp_path):
-    lines = [HEADER, event_line(GOOD), "", event_line(GOOD, user_id=""), event_line(GOOD).replace("home", '"home')]
-    text = "\r\n".join(lines).encode()
+    lines = [event_line(GOOD), "", event_line(GOOD, user_id=""), event_line(GOOD).replace("home", '"home')]
+    text = "\r\n".join([csv_files.EVENT_HEADER, *lines]).encode()
     (tmp_path / "a.csv").write_bytes(text)
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(text))
     loaded = csv_files.read_event_files(spark, [str(tmp_path)])
