@@ -18,6 +18,7 @@ ACCESS_PATTERN = r"AKIA[A-Z0-9]{16,}"
 HEX_PATTERN = r"[0-9a-f]{24,}"
 TOKEN_ALPHABET = string.ascii_letters + string.digits + "+/_-"
 MIN_TOKEN_LENGTH = 16
+MIN_DISTINCT_CHARACTERS = 7
 PATTERN_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
 MIN_LOG_RATIO = 10.0
@@ -56,6 +57,11 @@ class RandomnessModel:
         symbols = _symbols("  " + token)
         return float(self.log_ratios[symbols[:-2], symbols[1:-1], symbols[2:]].sum())
 
+    def finds_random(self, token: str) -> bool:
+        """Whether the evidence suffices. Rulers and fillers are unlike names too, but use too few characters."""
+        needed = max(MIN_LOG_RATIO, MIN_LOG_RATIO_PER_CHARACTER * len(token))
+        return len(set(token)) >= MIN_DISTINCT_CHARACTERS and self.log_ratio(token) >= needed
+
 
 def labelled_samples(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Strings to train on, as ``value`` and ``is_random``, for those who have no labelled strings of their own.
@@ -121,8 +127,7 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel, column: str = "se
         for _, start, end in spans:
             covered[start:end] = True
         for found in token.finditer(text):
-            needed = max(MIN_LOG_RATIO, MIN_LOG_RATIO_PER_CHARACTER * len(found[1]))
-            if model.log_ratio(found[1]) >= needed and not covered[found.start() : found.end(1)].all():
+            if model.finds_random(found[1]) and not covered[found.start() : found.end(1)].all():
                 spans.append((RANDOM_KIND, *found.span()))
         return sorted(spans, key=lambda span: span[1])
 

@@ -47,6 +47,7 @@ class Attack(NamedTuple):
     targeted: bool
     negated: bool = False
     reported: bool = False
+    names_person: bool = False
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,11 @@ def clause_grammar(weights: ClauseWeights) -> Transducer:
         """Harm soon after an intent ("will hurt"), or harm that is turned on the reader ("hurt yourself")."""
         reach, after_harm = state
         following = THREAT_REACH if symbol == INTENT else max(reach - 1, 0), symbol == HARM
-        if (symbol == HARM and reach) or (symbol == SELF and after_harm):
-            yield Attack("threat", targeted=symbol == HARM), weights.targeted_threat, following
+        if symbol == HARM and reach:
+            yield Attack("threat", targeted=True), weights.targeted_threat, following
             yield Attack("threat", targeted=False), weights.untargeted_threat, following
+        elif symbol == SELF and after_harm:
+            yield Attack("threat", targeted=True, names_person=True), weights.targeted_threat, following
         else:
             yield PERSON if symbol == SELF else symbol, 1.0, following
 
@@ -100,7 +103,7 @@ def clause_grammar(weights: ClauseWeights) -> Transducer:
         if symbol != END:
             yield None, 1.0, (chosen, has_person or symbol == PERSON)
         if isinstance(symbol, Attack) and not chosen:
-            yield None, 1.0, (symbol, has_person)
+            yield None, 1.0, (symbol, has_person or symbol.names_person)
         if symbol == END and chosen and (has_person or not chosen.targeted):
             yield chosen, 1.0, state
 

@@ -117,7 +117,8 @@ def _judged(documents: DataFrame, model: ToxicityModel, column: str) -> DataFram
             start, end = spans[index]
             words = token.findall(text[start:end].lower().replace("’", "'"))
             if path := grammar.best_path([*map(symbol, words), END]):
-                matched.append({**path[1]._asdict(), "weight": path[0], "start": start, "end": end})
+                weight, attack = path
+                matched.append({**attack._asdict(), "weight": weight, "start": start, "end": end})
         score = 1 - prod(sorted(1 - found["weight"] for found in matched)[:STRONGEST_CLAUSES])
         return score, int(score >= THRESHOLD), matched
 
