@@ -2,30 +2,33 @@
 
 import heapq
 import re
-from collections import defaultdict
 from dataclasses import dataclass, field
 from math import prod
 
 import numpy as np
+import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slateworks.llm.columns import analyse_texts, unused_name, whole_text, with_fields
 from slateworks.llm.sampling import bounded_sample
 from slateworks.llm.toxic_grammar import END, HARM, INSULTS, ROLE_WORDS, WORD, ClauseWeights, Insult, clause_grammar
 from slateworks.llm.words import LETTERS, WordSplitter
+from slateworks.operators.relational import spread
 from slateworks.workspace import materialize, scratch_space
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
-STRONGEST_CLAUSES = 3
 WORD_END = "$"
 
 _STEM_LENGTHS = range(3, 9)
 _PRIOR_CHANCE = 0.2
 _PRIOR_USES = 5
 _CANDIDATES = 20_000
+_MIN_LEAD = 3
+_MAX_EMPHASIS = 3
+_WRONG_LABELS = 0.05
 _UNEXPLAINED_CHANCE = 0.01
 _MIN_GAIN = 10
 _CHANCES = np.append(np.arange(1, 20) / 20, 0.99)
@@ -34,9 +37,13 @@ _CLAUSE = "kind string, targeted boolean, negated boolean, reported boolean, wei
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``insults`` maps beginnings of words, or whole words followed by ``$``, to the chance that a use is abusive."""
+    """``insults`` maps beginnings of words, or whole words followed by ``$``, to the chance that a use is abusive.
+
+    Weak clauses add up by how many there are per ``typical_length`` characters; before training, per sentence.
+    """
 
     insults: dict[str, float] = field(default_factory=lambda: {word + WORD_END: _PRIOR_CHANCE for word in INSULTS})
+    typical_length: float = 60.0
     weights: ClauseWeights = ClauseWeights()
 
 
@@ -54,35 +61,24 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples:
     texts = documents.select("doc_id", whole_text().alias("text"))
     sampled = texts.join(F.broadcast(bounded_sample(known, max_examples)), "doc_id")
     with scratch_space(documents.sparkSession):
-        examples = materialize(sampled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "examples")
+        one_each = spread(sampled, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+        examples = materialize(one_each.withColumn("length", F.length("text")), "examples")
+        typical_length = examples.agg(F.avg("length")).first()[0] or ToxicityModel.typical_length
         word = F.explode(F.regexp_extract_all("text", F.lit(LETTERS + "+"), 0)).alias("word")
-        uses = examples.select("doc_id", "toxic", word).withColumn("word", F.lower("word"))
-
-        toxic = F.col("toxic")
-        by_word = uses.groupBy("word").agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
-        by_stem = by_word.withColumn("stem", F.explode(_stems(F.col("word")))).groupBy("stem")
-        counts = by_stem.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        built_in, lead = F.col("stem") == WORD_END, toxic - F.col("clean")
-        promising = counts.where(built_in | (lead >= 3)).orderBy(built_in.desc(), lead.desc(), "stem")
-        clean_uses = {row.stem: row.clean for row in promising.take(_CANDIDATES)}
-
-        stems = uses.where("toxic").select("doc_id", F.explode(_stems(F.col("word"))).alias("stem"))
-        candidates = F.broadcast(stems.sparkSession.createDataFrame([(stem,) for stem in clean_uses], "stem string"))
-        toxic_uses = stems.join(candidates, "stem").groupBy("stem", "doc_id").count().toArrow().to_pandas()
-
-    toxic_uses["text"] = toxic_uses["doc_id"].factorize(sort=True)[0]
-    evidence = defaultdict(lambda: np.zeros((2, 0), int))
-    pairs = toxic_uses[["text", "count"]].to_numpy(int)
-    evidence.update({stem: pairs[rows].T for stem, rows in toxic_uses.groupby("stem").indices.items()})
-    return ToxicityModel(_choose_insults(evidence, clean_uses, toxic_uses["text"].nunique()))
+        uses = examples.select("doc_id", "toxic", "length", word).withColumn("word", F.lower("word"))
+        per_text = uses.join(_suspect_stems(uses), "word").groupBy("stem", "doc_id", "toxic", "length").count()
+        evidence = per_text.toArrow().to_pandas()
+    evidence["uses"] = np.maximum(evidence["count"] * _emphasis(evidence["length"], typical_length), 1)
+    return ToxicityModel(_choose_insults(evidence), typical_length)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each text's ``clauses`` that match the grammar, its ``score`` from 0 to 1, and ``predicted`` as 0 or 1.
 
     A clause has its attack's ``kind``, whether that is ``targeted``, ``negated`` or ``reported``, its ``weight``, and
-    ``start`` and ``end`` in code points. The score is the chance that any of the three strongest clauses is abusive,
-    so length alone condemns no text, and a score of exactly ``THRESHOLD`` is toxic.
+    ``start`` and ``end`` in code points. The score is the weight of the strongest clause or, if that is more, the
+    chance of abuse in a stretch of typical length, from the clauses that are neither negated nor reported. So length
+    neither hides an attack nor adds up to one. A score of exactly ``THRESHOLD`` is toxic.
 
     Null and empty texts score 0, and long texts are read to their end. Repeated rows get equal results, an empty
     table gives no rows, and the results replace input columns of their names.
@@ -104,12 +100,13 @@ def _judged(documents: DataFrame, model: ToxicityModel, column: str) -> DataFram
     irregular = "|".join(regex.escape(word) for word in roles if not word.isalpha())
     token, clause = regex.compile(f"{irregular}|{LETTERS}+"), re.compile(r'[^.!?;\n]+[.!?;]*["”»]?')
     triggers = [*model.insults, *(word + WORD_END for word in ROLE_WORDS[HARM].split())]
-    trigger = re.compile("|".join(map(re.escape, triggers)))
+    trigger, stem_lengths = re.compile("|".join(map(re.escape, triggers))), set(map(len, model.insults))
 
     def symbol(word: str) -> object:
         if word in roles or not trigger.match(ended := word + WORD_END):
             return roles.get(word, WORD)
-        return Insult(1 - prod(1 - model.insults.get(ended[:length], 0) for length in range(len(ended) + 1)))
+        stems = {ended, *(ended[:length] for length in stem_lengths)}
+        return Insult(1 - prod(sorted(1 - model.insults.get(stem, 0) for stem in stems)))
 
     def judge(text: str, places: np.ndarray) -> tuple:
         spans, matched = [found.span() for found in clause.finditer(text)], []
@@ -119,7 +116,9 @@ def _judged(documents: DataFrame, model: ToxicityModel, column: str) -> DataFram
             if path := grammar.best_path([*map(symbol, words), END]):
                 weight, attack = path
                 matched.append({**attack._asdict(), "weight": weight, "start": start, "end": end})
-        score = 1 - prod(sorted(1 - found["weight"] for found in matched)[:STRONGEST_CLAUSES])
+        harmless = prod(1 - found["weight"] for found in matched if not (found["negated"] or found["reported"]))
+        together = 1 - harmless ** _emphasis(len(text), model.typical_length)
+        score = max([together, *(found["weight"] for found in matched)])
         return score, int(score >= THRESHOLD), matched
 
     def judge_all(texts: list[str]) -> list[tuple]:
@@ -133,36 +132,54 @@ def _judged(documents: DataFrame, model: ToxicityModel, column: str) -> DataFram
     return analyse_texts(documents, judge_all, schema)
 
 
-def _stems(word: Column) -> Column:
-    """The lexicon entries that could match a word. The built-in insults share one, which is just the end mark."""
-    ended = F.concat(word, F.lit(WORD_END))
-    own = F.array_distinct(F.array(ended, *(F.substring(ended, 1, length) for length in _STEM_LENGTHS)))
-    return F.when(word.isin(INSULTS), F.array(F.lit(WORD_END))).otherwise(own)
+def _emphasis(length: int | pd.Series, typical_length: float) -> float | pd.Series:
+    """For how many uses in a text of typical length one use stands."""
+    return np.minimum(typical_length / length, _MAX_EMPHASIS)
+
 
+def _suspect_stems(uses: DataFrame) -> DataFrame:
+    """The stems whose uses in toxic texts most outnumber the others, with each ``word`` that has the ``stem``.
 
-def _choose_insults(evidence: dict[str, np.ndarray], clean_uses: dict[str, int], n_toxic: int) -> dict[str, float]:
-    """Greedy maximum likelihood. ``evidence`` has, per stem, the numbers of the toxic texts with it and its uses."""
-    unexplained = np.full(n_toxic, 1 - _UNEXPLAINED_CHANCE)
+    The built-in insults share one stem, which is just the end mark.
+    """
+    ended = F.concat("word", F.lit(WORD_END))
+    beginnings = F.array_distinct(F.array(ended, *(F.substring(ended, 1, length) for length in _STEM_LENGTHS)))
+    stem = F.explode(F.when(F.col("word").isin(INSULTS), F.array(F.lit(WORD_END))).otherwise(beginnings))
+    words = materialize(uses.groupBy("word").agg((2 * F.count_if("toxic") - F.count("*")).alias("lead")), "words")
+    stems, built_in = words.withColumn("stem", stem), F.col("stem") == WORD_END
+    leads = stems.groupBy("stem").agg(F.sum("lead").alias("lead")).where(built_in | (F.col("lead") >= _MIN_LEAD))
+    suspects = leads.orderBy(built_in.desc(), F.desc("lead"), "stem").limit(_CANDIDATES)
+    return materialize(stems.join(F.broadcast(suspects), "stem", "left_semi").drop("lead"), "suspects")
+
+
+def _choose_insults(evidence: pd.DataFrame) -> dict[str, float]:
+    """Greedy maximum likelihood from the ``uses`` of each suspect ``stem`` in each example. Labels may be wrong."""
+    texts, names = evidence["doc_id"].factorize()
+    toxic, uses = evidence["toxic"].to_numpy(), evidence["uses"].to_numpy()
+    rows_of = {WORD_END: np.zeros(0, int)} | evidence.groupby("stem").indices
+    unexplained = np.full(len(names), 1 - _UNEXPLAINED_CHANCE)
 
     def gains(stem: str) -> np.ndarray:
-        texts, uses = evidence[stem]
-        explained = np.log1p(-unexplained[texts] * (1 - _CHANCES[:, None]) ** uses) - np.log1p(-unexplained[texts])
-        return (explained.sum(axis=1) + clean_uses.get(stem, 0) * np.log1p(-_CHANCES)).round(6)
+        rows = rows_of[stem]
+        harmless = unexplained[texts[rows]] * (1 - np.append(0, _CHANCES)[:, None]) ** uses[rows]
+        labelled_clean = _WRONG_LABELS + (1 - _WRONG_LABELS) * harmless
+        likelihoods = np.log(np.where(toxic[rows], 1 - labelled_clean, labelled_clean)).sum(axis=1)
+        return (likelihoods[1:] - likelihoods[0]).round(6)
 
     def adopt(stem: str, likelihoods: np.ndarray) -> float:
-        (texts, uses), chance = evidence[stem], float(_CHANCES[likelihoods.argmax()])
-        unexplained[texts] *= (1 - chance) ** uses
+        rows, chance = rows_of[stem], float(_CHANCES[likelihoods.argmax()])
+        unexplained[texts[rows]] *= (1 - chance) ** uses[rows]
         return chance
 
     prior = _PRIOR_USES * (_PRIOR_CHANCE * np.log(_CHANCES) + (1 - _PRIOR_CHANCE) * np.log1p(-_CHANCES))
     insults = dict.fromkeys((word + WORD_END for word in INSULTS), adopt(WORD_END, gains(WORD_END) + prior))
     # Gains only fall as more is explained, so a stem's last known gain is a bound that spares most recomputing.
-    bounds = [(-gains(stem).max(), -len(stem), stem) for stem in clean_uses if stem != WORD_END]
+    bounds = [(-gains(stem).max(), -len(stem), stem) for stem in rows_of if stem != WORD_END]
     heapq.heapify(bounds)
     while bounds and -bounds[0][0] >= _MIN_GAIN:
-        bound, *rest, stem = heapq.heappop(bounds)
+        bound, brevity, stem = heapq.heappop(bounds)
         if (current := gains(stem)).max() >= -bound:
             insults[stem] = adopt(stem, current)
         else:
-            heapq.heappush(bounds, (-current.max(), *rest, stem))
+            heapq.heappush(bounds, (-current.max(), brevity, stem))
     return insults
