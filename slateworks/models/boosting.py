@@ -11,12 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateworks.models.trees import TreeRanker
-from slateworks.operators.model_inputs import RANKER_FEATURES, category_code
+from slateworks.operators.model_inputs import RANKER_FEATURES, alphabetical_category_codes
 from slateworks.operators.training_sets import in_training
-from slateworks.workspace import checkpoint, new_folder
-
-# The most frequent categories get a code of their own. All others share one more.
-MAX_CATEGORIES = 255
+from slateworks.workspace import checkpoint, materialize, new_folder
 
 
 @dataclass(frozen=True)
@@ -47,9 +44,11 @@ def fit_ranker(
 ) -> FittedRanker:
     """Learn click probability from rows with ``features``, ``label``, ``weight`` and ``split``.
 
-    Validation rows only decide when to stop, and they all weigh the same.
+    Validation rows only decide when to stop, and they all weigh the same. Every category has a code of its own,
+    however many there are. One without training rows is never listed in a tree, like any unknown category.
     """
-    categories = _frequent_categories(examples.where(in_training()))
+    codes = materialize(alphabetical_category_codes(examples), "category-codes")
+    categories = codes.toArrow().sort_by("category_code")["category"].to_pylist()
     model = GBTClassifier(
         weightCol="weight",
         validationIndicatorCol="held_out",
@@ -60,7 +59,7 @@ def fit_ranker(
         maxIter=settings.max_trees,
         maxBins=max(settings.bins, len(categories) + 1),
         seed=settings.seed,
-    ).fit(checkpoint(_assembled(examples, features, categories)))
+    ).fit(checkpoint(_assembled(examples.join(codes, "category"), features, len(categories))))
 
     trees, gains = [], Counter(dict.fromkeys(features, 0.0))
     for nodes, tree_weight in zip(_saved_nodes(examples.sparkSession, model), model.treeWeights, strict=True):
@@ -72,16 +71,10 @@ def fit_ranker(
     return FittedRanker(TreeRanker(trees), categories, dict(gains))
 
 
-def _frequent_categories(training: DataFrame) -> list[str]:
-    frequent = training.groupBy("category").count().orderBy(F.desc("count"), "category").limit(MAX_CATEGORIES)
-    return sorted(row.category for row in frequent.collect())
-
-
-def _assembled(examples: DataFrame, features: Sequence[str], categories: list[str]) -> DataFrame:
-    # The assembler heeds a column's metadata only if that column is a double.
-    code = F.coalesce(category_code(categories), F.lit(len(categories))).cast("double")
-    unordered = {"ml_attr": {"type": "nominal", "num_vals": len(categories) + 1}}
-    coded = examples.withColumn("category", code).withMetadata("category", unordered)
+def _assembled(examples: DataFrame, features: Sequence[str], categories: int) -> DataFrame:
+    # The assembler heeds metadata only on a double, and the spare value keeps a single category unordered too.
+    unordered = {"ml_attr": {"type": "nominal", "num_vals": categories + 1}}
+    coded = examples.withColumn("category", F.col("category_code").cast("double")).withMetadata("category", unordered)
     rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(coded)
     weight = F.when(in_training(), F.col("weight")).otherwise(1.0)
     return rows.select("features", "label", weight.alias("weight"), (~in_training()).alias("held_out"))
@@ -106,13 +99,9 @@ def _stored_node(node: dict, tree: list[dict], scale: float, features: Sequence[
         return {"feature": None, "leaf": scale * node["prediction"]}
     feature, values = features[node["split"]["featureIndex"]], node["split"]["leftCategoriesOrThreshold"]
     left, right = node["leftChild"], node["rightChild"]
-    if feature != "category":
-        test = {"threshold": values[0]}
-    elif len(categories) in values:
-        # A stored node sends unlisted categories right, so the side with the shared code has to be the right one.
-        left, right = right, left
-        test = {"categories": [name for code, name in enumerate(categories) if code not in values]}
+    if feature == "category":
+        test = {"categories": [categories[int(code)] for code in sorted(values)]}
     else:
-        test = {"categories": [name for code, name in enumerate(categories) if code in values]}
+        test = {"threshold": values[0]}
     null_left = tree[left]["rawCount"] > tree[right]["rawCount"]
     return {"feature": feature, **test, "null_left": null_left, "left_node": left, "right_node": right}

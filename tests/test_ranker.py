@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from slateworks.jobs.ranker import train_ranker
 from slateworks.jobs.training_sets import build_ranking_set
-from slateworks.models import boosting
 from slateworks.models.boosting import BoostingSettings, fit_ranker
 from slateworks.models.folder import ModelFolder
 from slateworks.models.trees import TreeRanker
 from slateworks.operators.model_inputs import RANKER_FEATURES
+from slateworks.operators.training_sets import labelled_impressions
 from slateworks.plans import training
 from slateworks.plans.inputs import read_events
 from slateworks.sources.tables import small_table
 from slateworks.workspace import side_by_side
-from tests.builders import values
+from tests.builders import at, click, event, event_table, values
 from tests.comparison import assert_same_rows, defined_rows
 from tests.odd_tables import CATEGORIES, random_tree
 
@@ -64,6 +64,7 @@ def test_stored_trees_score_like_the_model_that_they_came_from(spark, monkeypatc
         category, tier = rng.choices(list(appeal), [5, 5, 5, 2, 1])[0], rng.randrange(4)
         label, split = int(rng.random() < appeal[category] + tier / 20), "train" if number < 1_200 else "valid"
         rows.append({"category": category, "tier": tier, "label": label, "weight": 1.0, "split": split})
+    rows.append(rows[-1] | {"category": "unseen"})
     examples = small_table(spark, rows, "category string, tier int, label int, weight double, split string")
 
     def fit_and_score(estimator, inputs):
@@ -73,12 +74,29 @@ def test_stored_trees_score_like_the_model_that_they_came_from(spark, monkeypatc
 
     original, fit = [], GBTClassifier.fit
     monkeypatch.setattr(GBTClassifier, "fit", fit_and_score)
-    monkeypatch.setattr(boosting, "MAX_CATEGORIES", 3)
     fitted = fit_ranker(examples, ["tier", "category"], BoostingSettings(max_trees=4))
-    assert fitted.categories == ["a", "b", "c"]
+    assert fitted.categories == [*appeal, "unseen"]
     assert [row[0] for row in examples.select(fitted.ranker.probability()).collect()] == pytest.approx(original)
 
 
+def test_rare_categories_among_hundreds_are_told_apart_and_all_are_saved(spark, tmp_path):
+    names = [f"category{number}" for number in range(310)]
+    common, liked, ignored = names[:260], names[260::2], names[261::2]
+    shown = [(category, number % 2) for category in common for number in range(20)]
+    shown += [(category, int(category in liked)) for category in liked + ignored for _ in range(10)]
+    Random(0).shuffle(shown)
+    rows = [event(f"e{place}", at(seconds=place), category=category) for place, (category, _) in enumerate(shown)]
+    clicks = [click(f"c{place}", at(days=1), on=f"e{place}") for place, (_, label) in enumerate(shown) if label]
+    counters = dict.fromkeys((name for name in RANKER_FEATURES if name.endswith("s_before")), F.lit(0))
+    examples = labelled_impressions(event_table(spark, *rows, *clicks)).withColumns(counters)
+
+    models = ModelFolder(spark, str(tmp_path))
+    scores = dict(values(train_ranker(examples, models, BoostingSettings(max_trees=2)), "category", "model_score"))
+    assert values(models.table("ranker_categories"), "category") == sorted(names)
+    assert min(scores[name] for name in liked if name in scores) > 0.8
+    assert max(scores[name] for name in ignored if name in scores) < 0.2
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir, tmp_path_factory):
     """The results of all trainings on the sample, which take long enough to be worth running at once."""
