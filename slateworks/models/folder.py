@@ -14,9 +14,15 @@ from slateworks.sources import files
 from slateworks.sources.tables import read_table, replace_table, small_table, table_path
 from slateworks.workspace import side_by_side
 
+_RETRIEVER_TABLES = ("tower_model", "item_vectors")
+
 
 class ModelFolder:
-    """The models under ``path``. Serving needs ``ranker_trees``, ``tower_model`` and ``item_vectors``."""
+    """The models under ``path``. Serving needs ``ranker_trees``, ``tower_model`` and ``item_vectors``.
+
+    Towers and vectors are useless apart, so they are saved together in a new folder under ``retriever``, which counts
+    only once it is marked complete. Until there is such a version, they are read from ``path`` like any other table.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -24,17 +30,25 @@ class ModelFolder:
 
     def has(self, *names: str) -> bool:
         """Whether all of these tables exist."""
-        return all(files.exists(self.spark, table_path(self.path, name)) for name in names)
+        return all(files.exists(self.spark, table_path(self._folder_of(name), name)) for name in names)
 
     def save(self, **tables: DataFrame) -> None:
         """Write tables under their names, in place of earlier ones."""
+        folders, version = dict.fromkeys(tables, self.path), None
+        if any(name in tables for name in _RETRIEVER_TABLES):
+            version = self._version_folder(max(self._versions(), default=0) + 1)
+            folders |= dict.fromkeys(_RETRIEVER_TABLES, version)
+            tables |= {name: self.table(name) for name in _RETRIEVER_TABLES if name not in tables}
         typed = {name: rows.to(TABLES[name]) if name in TABLES else rows for name, rows in tables.items()}
-        side_by_side(self.spark, *[partial(replace_table, typed[name], table_path(self.path, name)) for name in typed])
+        writes = [partial(replace_table, rows, table_path(folders[name], name)) for name, rows in typed.items()]
+        side_by_side(self.spark, *writes)
+        if version:
+            files.write_note(self.spark, f"{version}/_COMPLETE", "")
 
     def table(self, name: str) -> DataFrame:
         """A saved table."""
         if name in TABLES:
-            return read_table(self.spark, self.path, name)
+            return read_table(self.spark, self._folder_of(name), name)
         return self.spark.read.parquet(table_path(self.path, name))
 
     def ranker(self) -> TreeRanker:
@@ -46,8 +60,20 @@ class ModelFolder:
         return read_tower(self.table("tower_model"), name)
 
     def retriever(self) -> Retriever:
-        """The user tower with the published item embeddings."""
-        return Retriever(self.tower("user"), ItemIndex(self.table("item_vectors")))
+        """The user tower with the item embeddings of the same version, even if a newer one appears meanwhile."""
+        version = ModelFolder(self.spark, self._folder_of("tower_model"))
+        return Retriever(version.tower("user"), ItemIndex(version.table("item_vectors")))
+
+    def _folder_of(self, name: str) -> str:
+        versions = sorted(self._versions(), reverse=True) if name in _RETRIEVER_TABLES else []
+        folders = map(self._version_folder, versions)
+        return next((folder for folder in folders if files.exists(self.spark, f"{folder}/_COMPLETE")), self.path)
+
+    def _versions(self) -> list[int]:
+        return [int(name) for name in files.subfolders(self.spark, f"{self.path}/retriever") if name.isdecimal()]
+
+    def _version_folder(self, version: int) -> str:
+        return f"{self.path}/retriever/{version}"
 
 
 def category_table(spark: SparkSession, categories: Sequence[str]) -> DataFrame:

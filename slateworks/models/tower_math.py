@@ -81,13 +81,15 @@ def unflatten(vector: np.ndarray, like: Sequence[Layers]) -> list[Layers]:
     return [Layers(*(next(pieces).reshape(weights.shape) for weights in layers)) for layers in like]
 
 
-def softmax_loss(users: np.ndarray, items: np.ndarray, item_codes: np.ndarray, log_q: np.ndarray) -> tuple:
+def softmax_loss(
+    users: np.ndarray, items: np.ndarray, item_codes: np.ndarray, log_q: np.ndarray, temperature: float = TEMPERATURE
+) -> tuple:
     """In-batch softmax: the summed loss of picking each row's own item, and its gradients for both embeddings.
 
     Subtracting ``log_q`` undoes the surplus of popular items among the negatives, and other rows with a row's own
     item are no negatives for it.
     """
-    logits = (users / TEMPERATURE) @ items.T
+    logits = (users / temperature) @ items.T
     logits -= log_q
     own = logits.diagonal().copy()
     np.copyto(logits, -np.inf, where=item_codes[:, None] == item_codes)
@@ -99,7 +101,7 @@ def softmax_loss(users: np.ndarray, items: np.ndarray, item_codes: np.ndarray, l
     mass = odds.sum(axis=1, keepdims=True)
     d_users = odds @ items / mass - items
     d_items = odds.T @ (users / mass) - users
-    return float((np.log(mass) + peak - own[:, None]).sum()), d_users / TEMPERATURE, d_items / TEMPERATURE
+    return float((np.log(mass) + peak - own[:, None]).sum()), d_users / temperature, d_items / temperature
 
 
 def pointwise_loss(users: np.ndarray, items: np.ndarray, labels: np.ndarray) -> tuple:

@@ -1,7 +1,8 @@
 """Training both towers from random weights, by local updates and averaging (McMahan et al., 2017).
 
-The examples are dealt at random into shards. In each pass every task runs mini-batch Adam on its shard, starting
-from the same weights, and Spark averages the results. Only the model's few thousand numbers ever leave the tasks.
+The examples are dealt by hash into numbered shards. In each pass mini-batch Adam runs on every shard, starting from
+the same weights, and Spark averages the results. Only the model's few thousand numbers ever leave the tasks. The
+same examples and settings give the same weights on any cluster.
 """
 
 import logging
@@ -13,10 +14,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.models.tower_math import Adam, Layers, as_matrix, flatten, pointwise_loss, softmax_loss, unflatten
+from slateworks.models.tower_math import (
+    TEMPERATURE,
+    Adam,
+    Layers,
+    as_matrix,
+    flatten,
+    pointwise_loss,
+    softmax_loss,
+    unflatten,
+)
 from slateworks.models.towers import Tower, category_input
 from slateworks.operators.model_inputs import (
     TOWER_FEATURES,
@@ -28,19 +39,12 @@ from slateworks.operators.model_inputs import (
 from slateworks.operators.relational import join_summary
 from slateworks.operators.training_sets import is_positive
 from slateworks.schemas import EVENT_KEY, GENRES
-from slateworks.workspace import materialize, task_slots
+from slateworks.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
 BATCH_SIZE = 512
 
-# A shard should have enough batches to learn from, and must fit a task's memory.
-_MIN_SHARD_BATCHES = 8
-_MAX_SHARD_ROWS = 250_000
-
-# Shards drift apart, so they are averaged after this many updates, or after each epoch if that is longer.
-_UPDATES_PER_PASS = 64
-
 
 class Objective(StrEnum):
     """What the towers learn: to pick the clicked item out of a batch of clicks, or whether each row was clicked."""
@@ -51,11 +55,19 @@ class Objective(StrEnum):
 
 @dataclass(frozen=True)
 class TowerSettings:
-    """How the towers are trained."""
+    """How the towers are trained.
+
+    The examples go into ``shards`` shards, or as many more as keep each to about ``max_shard_rows``, which a task
+    holds in memory. Shards drift apart, so they are averaged after every ``epochs_per_average`` epochs.
+    """
 
     objective: Objective = Objective.IN_BATCH_SOFTMAX
     epochs: int = 40
     batch_size: int = BATCH_SIZE
+    temperature: float = TEMPERATURE
+    shards: int = 3
+    max_shard_rows: int = 250_000
+    epochs_per_average: int = 5
     seed: int = 0
 
 
@@ -93,16 +105,12 @@ def fit_towers(training: DataFrame, settings: TowerSettings = TowerSettings()) -
         raise ValueError("The training rows hold nothing to learn from.")
 
     user, item = _random_towers(features, settings.seed)
-    affordable = math.ceil(row_count / (_MIN_SHARD_BATCHES * settings.batch_size))
-    tasks = task_slots(training.sparkSession)
-    shard_count = max(min(affordable, tasks), math.ceil(row_count / _MAX_SHARD_ROWS))
-    shards = _deal(examples, user, item, shard_count, settings)
-    epochs_per_pass = max(1, _UPDATES_PER_PASS // math.ceil(row_count / shard_count / settings.batch_size))
+    shards = _deal(examples, user, item, max(settings.shards, math.ceil(row_count / settings.max_shard_rows)), settings)
 
     shapes = [user.layers, item.layers]
     optimizer, losses = Adam.start(flatten(shapes)), []
-    for first in range(0, settings.epochs, epochs_per_pass):
-        epochs = range(first, min(first + epochs_per_pass, settings.epochs))
+    for first in range(0, settings.epochs, settings.epochs_per_average):
+        epochs = range(first, min(first + settings.epochs_per_average, settings.epochs))
         train = partial(_train_shards, start=optimizer, shapes=shapes, epochs=epochs, settings=settings)
         epoch_losses, state = np.split(sum_over_tasks(shards, train) / row_count, [len(epochs)])
         optimizer = Adam.from_vector(state)
@@ -135,19 +143,16 @@ def _deal(examples: DataFrame, user: Tower, item: Tower, shard_count: int, setti
         category_input().alias("category"),
         *targets,
     )
-    return materialize(inputs.repartition(shard_count, "draw").sortWithinPartitions("draw").drop("draw"), "shards")
+    numbered = inputs.withColumn("shard", F.pmod("draw", F.lit(shard_count)).cast("int"))
+    return checkpoint(numbered.repartitionById(shard_count, "shard"))
 
 
 def _train_shards(batches: Iterator[pa.RecordBatch], **training) -> Iterator[np.ndarray]:
-    """Spark may pack many shards' files into one task, which then trains on a shard's worth of rows at a time."""
-    waiting = []
-    for batch in batches:
-        if sum(map(len, waiting)) >= _MAX_SHARD_ROWS:
-            yield _train_shard(pa.Table.from_batches(waiting), **training)
-            waiting = []
-        waiting.append(batch)
-    if waiting:
-        yield _train_shard(pa.Table.from_batches(waiting), **training)
+    """Each shard of a partition is trained by itself, with its rows in the order of their hashes."""
+    if batches := list(batches):
+        rows = pa.Table.from_batches(batches).sort_by("draw")
+        for shard in rows["shard"].unique():
+            yield _train_shard(rows.filter(pc.equal(rows["shard"], shard)), **training)
 
 
 def _train_shard(
@@ -158,7 +163,8 @@ def _train_shard(
     categories = shard["category"].to_numpy()
     if settings.objective == Objective.IN_BATCH_SOFTMAX:
         item_codes = shard["item_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-        objective, targets = softmax_loss, [item_codes, shard["log_q"].to_numpy().astype(np.float32)]
+        objective = partial(softmax_loss, temperature=settings.temperature)
+        targets = [item_codes, shard["log_q"].to_numpy().astype(np.float32)]
     else:
         objective, targets = pointwise_loss, [shard["label"].to_numpy()]
 

@@ -1,6 +1,8 @@
-"""Folder listings on whichever file system the cluster uses."""
+"""Folder listings and small notes, on whichever file system the cluster uses."""
 
 import re
+import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,3 +45,21 @@ def require_earlier_output(rows: DataFrame, folder: str, file_pattern: str) -> N
     for path in list_files(rows.sparkSession, folder):
         if path in inputs or not re.search(own_file, path):
             raise FileExistsError(f"{folder} is not replaced, as it holds more than this job's output: {path}")
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file; None if there is none."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    file_system, draft = locate(spark, f"{path}.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if exists(spark, path) or not file_system.rename(draft, locate(spark, path)[1]):
+        raise FileExistsError(f"{path} could not be created.")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slateworks.jobs.retriever import fine_tune, train_retriever
 from slateworks.jobs.training_sets import build_retrieval_set
+from slateworks.models import folder
 from slateworks.models.folder import ModelFolder
 from slateworks.models.tower_math import flatten, pointwise_loss, softmax_loss, unflatten
 from slateworks.models.tower_training import TowerSettings, fit_towers
@@ -111,7 +112,7 @@ def test_fine_tuning_starts_at_the_deployed_loss_and_lowers_it(spark, sample_dir
 def test_without_clicks_fine_tuning_saves_the_towers_unchanged(spark, idle_dir, tmp_path):
     deployed, tuned = ModelFolder(spark, idle_dir), ModelFolder(spark, str(tmp_path))
     assert fine_tune(clicked_examples(read_events(spark, idle_dir)), deployed, tuned).isEmpty()
-    assert spark.read.parquet(f"{tmp_path}/tower_model.parquet").schema == TOWER_MODEL
+    assert spark.read.parquet(f"{tmp_path}/retriever/1/tower_model.parquet").schema == TOWER_MODEL
     assert values(tuned.table("tower_model")) == values(deployed.table("tower_model"))
 
 
@@ -120,7 +121,7 @@ def training_set(spark, sample_dir, tmp_path_factory):
     return build_retrieval_set(read_events(spark, sample_dir), f"{tmp_path_factory.mktemp('retriever')}/set")
 
 
-@pytest.mark.parametrize("tower_settings", [TowerSettings(), TowerSettings(batch_size=32)], ids=["one shard", "shards"])
+@pytest.mark.parametrize("tower_settings", [TowerSettings(), TowerSettings(batch_size=32, max_shard_rows=100)])
 def test_a_new_retriever_ranks_held_out_clicks_above_chance(spark, training_set, sample_dir, tmp_path, tower_settings):
     models = ModelFolder(spark, str(tmp_path))
     ranks = train_retriever(training_set, models, tower_settings).drop("ts").toPandas()
@@ -150,6 +151,41 @@ def test_held_out_rows_never_affect_the_model(spark, training_set, tmp_path):
     assert saved[0] == saved[1]
 
 
+def test_the_weights_follow_the_settings_and_not_the_cluster(spark, training_set):
+    def weights(slots, **changes):
+        session = spark.newSession()
+        for name in ("leafNodeDefaultParallelism", "shuffle.partitions", "files.minPartitionNum"):
+            session.conf.set(f"spark.sql.{name}", slots)
+        session.conf.set("spark.sql.files.maxPartitionBytes", 2**27 // slots**4)
+        examples = session.read.parquet(*training_set.inputFiles()).repartition(slots)
+        fitted = fit_towers(examples, TowerSettings(epochs=4, batch_size=32, epochs_per_average=2, **changes))
+        return flatten([fitted.user.layers, fitted.item.layers])
+
+    usual = weights(slots=1)
+    np.testing.assert_allclose(weights(slots=7), usual, atol=1e-9)
+    for changes in ({"shards": 2}, {"temperature": 0.5}):
+        assert np.abs(weights(slots=1, **changes) - usual).max() > 1e-3
+
+
+def test_a_crash_between_towers_and_vectors_leaves_the_earlier_pair_in_use(spark, odd_dir, tmp_path, monkeypatch):
+    deployed, models = ModelFolder(spark, odd_dir), ModelFolder(spark, str(tmp_path))
+    old = {name: deployed.table(name) for name in ("tower_model", "item_vectors")}
+    new = {name: rows.limit(1) for name, rows in old.items()}
+    models.save(**old)
+
+    def write_only_towers(rows, path):
+        if "item_vectors" in path:
+            raise InterruptedError
+        rows.write.parquet(path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folder, "replace_table", write_only_towers)
+        models.save(**new)
+    assert [values(models.table(name)) for name in old] == [values(rows) for rows in old.values()]
+    models.save(**new)
+    assert [models.table(name).count() for name in new] == [1, 1]
+
+
 def test_training_needs_clicks(training_set):
     with pytest.raises(ValueError, match="nothing to learn"):
         fit_towers(training_set.where("label = 0"))
