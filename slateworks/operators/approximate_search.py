@@ -7,35 +7,34 @@ exactly, and the effort is set to what would have found the wanted share of thei
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slateworks.models.tower_math import as_matrix
 from slateworks.operators.relational import spread
-from slateworks.operators.vector_search import ItemIndex, as_top_items, top_k
+from slateworks.operators.vector_search import ItemIndex, Search, as_top_items, top_k
 from slateworks.workspace import materialize, side_by_side
 
 logger = logging.getLogger(__name__)
 
 TARGET_RECALL = 0.97
+CALIBRATION_QUERIES = 256
 
-_MAX_CLUSTERS = 4_096
-_CALIBRATION_QUERIES = 256
 _QUERIES_AT_ONCE = 500
 
 
 class ClusteredIndex:
-    """The items of an exact index, in about as many clusters as a cluster has items."""
+    """The items of an exact index in ``clusters`` clusters; by default about as many as a cluster has items."""
 
-    def __init__(self, exact: ItemIndex, seed: int = 0):
-        clusters = min(max(2, math.isqrt(exact.item_count)), _MAX_CLUSTERS)
+    def __init__(self, exact: ItemIndex, clusters: int | None = None, seed: int = 0):
+        clusters = clusters or max(2, math.isqrt(exact.item_count))
         points = exact.vectors.withColumn("features", array_to_vector("embedding"))
         model = KMeans(predictionCol="cluster", k=clusters, initMode="random", maxIter=8, seed=seed).fit(points)
         items = materialize(model.transform(points).drop("features"), "clustered-items")
@@ -44,9 +43,11 @@ class ClusteredIndex:
         self.centres = np.array(model.clusterCenters())
         self.sizes = np.array([sizes.get(cluster, 0) for cluster in range(len(self.centres))])
 
-    def items_to_search(self, queries: DataFrame, keys: Sequence[str], k: int, recall: float) -> int:
+    def items_to_search(
+        self, queries: DataFrame, keys: Sequence[str], k: int, recall: float, sample_size: int = CALIBRATION_QUERIES
+    ) -> int:
         """How many items a query has to be scored against, at least ``k``, to find ``recall`` of its ``k`` best."""
-        sample = queries.orderBy(F.xxhash64(*keys), *keys).limit(_CALIBRATION_QUERIES)
+        sample = queries.orderBy(F.xxhash64(*keys), *keys).limit(sample_size)
         truth = self.index.with_top_items(sample, keys, k).select(*keys, "embedding", F.inline("top_items"))
         wanted = (
             truth.join(self.index.vectors.select("item_id", "cluster"), "item_id")
@@ -60,26 +61,63 @@ class ClusteredIndex:
         needed = np.take_along_axis(before, as_matrix(wanted["clusters"]).astype(int), axis=1) + 1
         return max(k, int(np.quantile(needed, recall, method="higher")))
 
-    def top_items(self, queries: DataFrame, keys: Sequence[str], k: int, effort: int) -> DataFrame:
-        """Each query's ``k`` best among its favourite clusters, which hold at least ``effort`` items."""
-        find = partial(_best_in_clusters, centres=self.centres, sizes=self.sizes, effort=effort)
-        return self.index.top_items(spread(queries, *keys), keys, k, find)
+
+class ProbingIndex(ItemIndex):
+    """Searches only each query's favourite clusters, as many as hold at least ``effort`` items.
+
+    Blocks are consecutive stretches of clusters, so a query is sent to the few blocks that it has a use for.
+    """
+
+    def __init__(self, clustered: ClusteredIndex, effort: int):
+        super().__init__(clustered.index.vectors, clustered.index.block_bytes)
+        self._favoured = partial(_favoured_clusters, centres=clustered.centres, sizes=clustered.sizes, effort=effort)
+        self._sizes, self._starts = clustered.sizes, np.cumsum(clustered.sizes) - clustered.sizes
+        self._block_items = math.ceil(self.item_count / self.blocks)
+
+    def _best(self, k: int) -> Search:
+        return partial(_best_in_clusters, k=k, favoured_by=self._favoured)
+
+    def _block_of_item(self) -> Column:
+        start, size = (F.lit(numbers.tolist())[F.col("cluster")] for numbers in (self._starts, self._sizes))
+        return F.floor((start + F.pmod(F.xxhash64("item_id"), size)) / self._block_items)
+
+    def _blocks_of_query(self) -> Column:
+        favoured_by = self._favoured
+        reaches = np.column_stack([self._starts, self._starts + self._sizes - 1]) // self._block_items
+
+        @F.arrow_udf("array<int>")
+        def blocks(embeddings: pa.Array) -> pa.Array:
+            wanted = (reaches[favoured].tolist() for favoured in favoured_by(as_matrix(embeddings)))
+            numbers = [list({block for first, last in own for block in range(first, last + 1)}) for own in wanted]
+            return pa.array(numbers, pa.list_(pa.int32()))
+
+        return blocks("embedding")
 
 
 def approximate_top_items(
-    queries: DataFrame, keys: Sequence[str], index: ItemIndex, k: int, recall: float = TARGET_RECALL
+    queries: DataFrame,
+    keys: Sequence[str],
+    index: ItemIndex,
+    k: int,
+    recall: float = TARGET_RECALL,
+    clusters: int | None = None,
+    calibration_queries: int = CALIBRATION_QUERIES,
 ) -> DataFrame:
-    """Like :meth:`ItemIndex.top_items`, with true scores, but with only about ``recall`` of the true best items."""
+    """Like :meth:`ItemIndex.top_items`, with true scores, but with only about ``recall`` of the true best items.
+
+    ``clusters`` defaults to the square root of the number of items. The effort that ``recall`` takes is measured on
+    ``calibration_queries`` queries, chosen by hash; more of them hit the target more exactly.
+    """
     if index.item_count <= k:
         return index.top_items(queries, keys, k)
     stored, clustered = side_by_side(
         queries.sparkSession,
         partial(materialize, queries.select(*keys, "embedding"), "queries"),
-        partial(ClusteredIndex, index),
+        partial(ClusteredIndex, index, clusters),
     )
-    effort = clustered.items_to_search(stored, keys, k, recall)
+    effort = clustered.items_to_search(stored, keys, k, recall, calibration_queries)
     logger.info("searching at least %d of %d items per query for a recall of %.2f", effort, index.item_count, recall)
-    return clustered.top_items(stored, keys, k, effort)
+    return ProbingIndex(clustered, effort).top_items(spread(stored, *keys), keys, k)
 
 
 def _items_before_cluster(queries: np.ndarray, centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -90,14 +128,15 @@ def _items_before_cluster(queries: np.ndarray, centres: np.ndarray, sizes: np.nd
     return before
 
 
-def _best_in_clusters(
-    queries: pa.Table, items: pa.Table, k: int, centres: np.ndarray, sizes: np.ndarray, effort: int
-) -> pa.Array:
+def _favoured_clusters(queries: np.ndarray, centres: np.ndarray, sizes: np.ndarray, effort: int) -> np.ndarray:
+    portions = np.array_split(queries, math.ceil(len(queries) / _QUERIES_AT_ONCE))
+    return np.vstack([_items_before_cluster(portion, centres, sizes) < effort for portion in portions])
+
+
+def _best_in_clusters(queries: pa.Table, items: pa.Table, k: int, favoured_by: Callable) -> pa.Array:
     """Go through the clusters, and merge each one's best items into the lists of the queries that favour it."""
     embeddings, vectors = as_matrix(queries["embedding"]), as_matrix(items["embedding"])
-    clusters = items["cluster"].to_numpy()
-    portions = np.array_split(embeddings, math.ceil(len(embeddings) / _QUERIES_AT_ONCE))
-    favoured = np.vstack([_items_before_cluster(portion, centres, sizes) < effort for portion in portions])
+    clusters, favoured = items["cluster"].to_numpy(), favoured_by(embeddings)
 
     picks, scores = np.full((len(embeddings), k), -1), np.full((len(embeddings), k), -np.inf)
     for cluster in np.unique(clusters):

@@ -11,7 +11,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,14 +97,9 @@ class ItemIndex:
         self.item_count, size = vectors.agg(F.count("*"), total(row_bytes)).first()
         self.blocks = math.ceil(size / block_bytes)
 
-    def with_top_items(
-        self, queries: DataFrame, keys: Sequence[str], k: int, find: Callable = _best_items
-    ) -> DataFrame:
-        """Add ``top_items``, the ``k`` best for each query's ``embedding``; none where that is null.
-
-        ``find`` is a :data:`Search` that also takes ``k``. The default is exact.
-        """
-        search = partial(find, k=k)
+    def with_top_items(self, queries: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+        """Add ``top_items``, the ``k`` best for each query's ``embedding``; none where that is null."""
+        search = self._best(k)
         if self.blocks <= 1:
             answered = queries.withColumn("top_items", self._search_broadcast(search, ["embedding"], TOP_ITEMS))
         else:
@@ -115,9 +110,9 @@ class ItemIndex:
             answered = queries.join(best.groupBy(*keys).agg(in_order["item"].alias("top_items")), list(keys), "left")
         return answered.withColumn("top_items", F.coalesce("top_items", F.array().cast(TOP_ITEMS)))
 
-    def top_items(self, queries: DataFrame, keys: Sequence[str], k: int, find: Callable = _best_items) -> DataFrame:
+    def top_items(self, queries: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
         """:meth:`with_top_items` in long form: ``item_id``, ``rank`` from 1 and ``tower_score``."""
-        found = self.with_top_items(queries, keys, k, find)
+        found = self.with_top_items(queries, keys, k)
         entries = found.select(*keys, F.posexplode_outer("top_items").alias("place", "item")).dropna(subset="place")
         return entries.select(*keys, "item.item_id", (F.col("place") + 1).alias("rank"), "item.tower_score")
 
@@ -133,6 +128,15 @@ class ItemIndex:
             ranked = paired.join(answers.groupBy(*keys).agg(F.sum("answer").alias("item_rank")), list(keys), "left")
         return ranked.select(*queries.columns, "item_rank")
 
+    def _best(self, k: int) -> Search:
+        return partial(_best_items, k=k)
+
+    def _block_of_item(self) -> Column:
+        return F.pmod(F.xxhash64("item_id"), F.lit(self.blocks))
+
+    def _blocks_of_query(self) -> Column:
+        return F.sequence(F.lit(0), F.lit(self.blocks - 1))
+
     @cached_property
     def _broadcast(self):
         """The catalog, which was measured to fit one block."""
@@ -159,21 +163,24 @@ class ItemIndex:
     def _search_blocks(
         self, queries: DataFrame, keys: Sequence[str], search: Search, columns: Sequence[str], answer_type: str
     ) -> DataFrame:
-        """Each query's ``answer`` from each block; none for a query with a null in ``columns``."""
-        queries = queries.select(*keys, *columns).dropna()
-        parts = {"block": self.blocks, "group": max(1, math.ceil(queries.count() / QUERIES_PER_GROUP))}
-        schema = StructType([*queries.select(*keys).schema, *StructType.fromDDL(f"answer {answer_type}")])
+        """Each query's ``answer`` from each of its blocks; none for a query with a null in ``columns``.
 
-        def tiles(rows: DataFrame, ids: Sequence[str], one: str, every: str) -> GroupedData:
-            dealt = rows.withColumn(one, F.pmod(F.xxhash64(*ids), F.lit(parts[one])).cast("int"))
-            repeated = dealt.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(parts[every] - 1))))
-            return spread(repeated, *parts).groupBy(*parts)
+        A block is copied once for every ``QUERIES_PER_GROUP`` queries that want it, so a popular one is no hot key.
+        """
+        routed = queries.select(*keys, *columns).dropna().withColumn("blocks", self._blocks_of_query())
+        asked = materialize(routed, "routes").select(*keys, *columns, F.explode("blocks").alias("block"))
+        demand = asked.groupBy("block").agg(F.ceil(F.count("*") / QUERIES_PER_GROUP).alias("groups"))
+        demand = materialize(demand, "demand")
+        asked = asked.join(demand, "block").withColumn("group", F.pmod(F.xxhash64(*keys), "groups"))
+        blocks = self.vectors.withColumn("block", self._block_of_item().cast("int")).join(demand, "block")
+        offered = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+        schema = StructType([*queries.select(*keys).schema, *StructType.fromDDL(f"answer {answer_type}")])
 
         def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
             if asked.num_rows == 0 or offered.num_rows == 0:
                 return pa.table({})
             return asked.select(keys).append_column("answer", search(asked, offered.sort_by("item_id")))
 
-        asked = tiles(queries, keys, one="group", every="block")
-        offered = tiles(self.vectors, ["item_id"], one="block", every="group")
-        return asked.cogroup(offered).applyInArrow(search_tile, schema)
+        tile = "block", "group"
+        left, right = (spread(rows.drop("groups"), *tile).groupBy(*tile) for rows in (asked, offered))
+        return left.cogroup(right).applyInArrow(search_tile, schema)

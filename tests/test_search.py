@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slateworks.operators.approximate_search import ClusteredIndex, approximate_top_items
+from slateworks.operators.approximate_search import ClusteredIndex, ProbingIndex, approximate_top_items
 from slateworks.operators.vector_search import BLOCK_BYTES, ItemIndex
 from slateworks.plans.serving import approx_two_tower_candidates
 from slateworks.sources.tables import read_table, small_table
@@ -82,3 +82,11 @@ def test_approximate_search_scores_a_small_part_of_the_catalog(spark, sample_dir
     index = ItemIndex(read_table(spark, sample_dir, "item_vectors"))
     users = spark.createDataFrame(defined_rows("embedded_users", sample_dir)).withColumn("embedding", F.col("vector"))
     assert ClusteredIndex(index).items_to_search(users, ["user_id"], 50, 0.97) < index.item_count / 4
+
+
+def test_a_query_goes_only_to_the_blocks_of_its_clusters(spark, sample_dir):
+    vectors = read_table(spark, sample_dir, "item_vectors")
+    users = spark.createDataFrame(defined_rows("embedded_users", sample_dir)).withColumn("embedding", F.col("vector"))
+    whole, blocked = (ProbingIndex(ClusteredIndex(ItemIndex(vectors, size)), 100) for size in (BLOCK_BYTES, 10_000))
+    assert max(values(users.select(F.size(blocked._blocks_of_query()).alias("sent")), "sent")) < blocked.blocks / 3
+    assert values(blocked.top_items(users, ["user_id"], 10)) == values(whole.top_items(users, ["user_id"], 10))
