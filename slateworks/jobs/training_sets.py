@@ -10,6 +10,7 @@ from slateworks.functions.time import DAY, as_utc
 from slateworks.operators.training_sets import ranking_training_set, retrieval_training_set
 from slateworks.schemas import TIME_ORDER
 from slateworks.sources.tables import replace_table
+from slateworks.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +34,11 @@ def _start(days_back: int | None, now: datetime | None) -> datetime | None:
 
 
 def _write(examples: DataFrame, path: str) -> DataFrame:
-    """The files' names and the rows inside each file follow time order."""
+    """The files' names and the rows inside each file follow time order.
+
+    A sort reads its input once more to choose its ranges, so the costly examples are stored before it.
+    """
+    examples = materialize(examples, "examples")
     written = Observation()
     measures = F.count("*").alias("rows"), F.zeroifnull(F.avg("label")).alias("positive_share")
     stored = replace_table(examples.orderBy(*TIME_ORDER).observe(written, *measures), path)

@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.functions.events import WARM_IMPRESSIONS, is_cold, is_type
+from slateworks.functions.events import WARM_IMPRESSIONS, funnel_counts, is_cold, is_type, total
 from slateworks.functions.scores import rate_or_zero
-from slateworks.functions.time import utc_date
+from slateworks.functions.time import utc_date, utc_hour
 from slateworks.operators.ordering import Total, totals_before
-from slateworks.operators.relational import join_summary, top_per_group, union_all, with_totals
-from slateworks.operators.traffic import hourly_traffic_profile
+from slateworks.operators.relational import join_summary, top_per_group, union_all
 from slateworks.operators.training_sets import HISTORY_ORDER, with_history_order, with_label
 from slateworks.schemas import TIME_ORDER
+from slateworks.workspace import materialize
 
 EXPECTED_NEW_USER_SHARE = 0.05
 MAX_EXPOSURE = 4
@@ -69,16 +69,21 @@ def ctr_by_position(events: DataFrame) -> DataFrame:
 
 def ctr_by_exposure(events: DataFrame, max_exposure: int = MAX_EXPOSURE) -> DataFrame:
     """Fatigue: the click rate of an item's first showings within a session, also relative to the very first."""
-    shown = events.where(is_type("impression"))
-    first_showings = top_per_group(shown, ["session_id", "item_id"], TIME_ORDER, max_exposure, "exposure")
-    levels = _ctr_by(first_showings, events, "exposure")
-    with_first = with_totals(levels, levels.agg(F.min_by("ctr", "exposure").alias("first_ctr")))
+    return _ctr_by_exposure(events.where(is_type("impression")), events, max_exposure)
+
+
+def _ctr_by_exposure(impressions: DataFrame, clicks: DataFrame, max_exposure: int) -> DataFrame:
+    first_showings = top_per_group(impressions, ["session_id", "item_id"], TIME_ORDER, max_exposure, "exposure")
+    levels = _ctr_by(first_showings, clicks, "exposure").agg(
+        F.collect_list(F.struct("*")).alias("levels"), F.min_by("ctr", "exposure").alias("first_ctr")
+    )
+    with_first = levels.select(F.inline("levels"), "first_ctr")
     return with_first.withColumn("relative_ctr", rate_or_zero("ctr", "first_ctr")).drop("first_ctr")
 
 
-def _ctr_by(impressions: DataFrame, events: DataFrame, key: str) -> DataFrame:
+def _ctr_by(impressions: DataFrame, clicks: DataFrame, key: str) -> DataFrame:
     """An impression without a link counts as not clicked. It joins by its own id only to keep nulls from piling up."""
-    labelled = with_label(impressions, events, link=F.coalesce("impression_id", "event_id"))
+    labelled = with_label(impressions, clicks, link=F.coalesce("impression_id", "event_id"))
     clicked = F.count_if((F.col("label") == 1) & F.col("impression_id").isNotNull())
     counts = labelled.groupBy(key).agg(F.count("*").alias("impressions"), clicked.alias("clicked"))
     return counts.withColumn("ctr", F.col("clicked") / F.col("impressions"))
@@ -124,14 +129,20 @@ def cold_flag_audit(events: DataFrame, expected_share: float = EXPECTED_NEW_USER
 
 
 def log_checks(events: DataFrame, catalog: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """One row per check with its ``measure`` and whether it ``passed``; ``overall`` counts the failures."""
+    """One row per check with its ``measure`` and whether it ``passed``; ``overall`` counts the failures.
+
+    One scan of the log tallies it by link, item and hour. Only the two click rates need the impressions again.
+    """
+    links, items, hours = _tallies(events)
+    impressions = events.where(is_type("impression"))
+    clicks = links.where(F.col("clicks") > 0).select("impression_id", F.lit("click").alias("event_type"))
     reports = union_all(
         [
-            _integrity_checks(events),
-            _catalog_check(events, catalog),
-            _position_check(events, thresholds),
-            _fatigue_check(events, thresholds),
-            _daily_cycle_check(events, thresholds),
+            _integrity_checks(links),
+            _catalog_check(items, catalog),
+            _position_check(_ctr_by(impressions, clicks, "position"), thresholds),
+            _fatigue_check(_ctr_by_exposure(impressions, clicks, MAX_EXPOSURE), thresholds),
+            _daily_cycle_check(hours, thresholds),
         ]
     )
     failures = F.count_if(~F.col("passed"))
@@ -152,31 +163,45 @@ def _report(rows: DataFrame, *checks: Column) -> DataFrame:
     return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
 
 
-def _integrity_checks(events: DataFrame) -> DataFrame:
-    clicks, purchases = F.count_if(is_type("click")), F.count_if(is_type("purchase"))
-    checks = _check("orphan_clicks", clicks, clicks == 0), _check("orphan_purchases", purchases, purchases == 0)
-    return _report(orphan_outcomes(events), *checks)
+def _tallies(events: DataFrame) -> list[DataFrame]:
+    """Funnel counts per ``impression_id`` that has an outcome, per ``item_id``, and per ``hour_of_day``."""
+    keys = ["impression_id", "item_id", "hour_of_day"]
+    tallied_by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys]).alias("tallied_by")
+    grouped = events.withColumn("hour_of_day", utc_hour("ts")).groupingSets([[key] for key in keys], *keys)
+    counts = grouped.agg(tallied_by, *funnel_counts("impressions", "clicks", "purchases"))
+    wanted = (F.col("tallied_by") != "impression_id") | (F.col("clicks") + F.col("purchases") > 0)
+    tallies = materialize(counts.where(wanted), "tallies")
+    return [tallies.where(F.col("tallied_by") == key) for key in keys]
+
+
+def _integrity_checks(links: DataFrame) -> DataFrame:
+    def orphans(outcome: str, cause: str) -> Column:
+        count = total(F.when(F.col("impression_id").isNull() | (F.col(cause) == 0), F.col(outcome)))
+        return _check(f"orphan_{outcome}", count, count == 0)
+
+    return _report(links, orphans("clicks", "impressions"), orphans("purchases", "clicks"))
 
 
-def _catalog_check(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def _catalog_check(items: DataFrame, catalog: DataFrame) -> DataFrame:
     missing = F.count("*")
-    return _report(items_missing_from_catalog(events, catalog), _check("missing_items", missing, missing == 0))
+    return _report(items.join(catalog, "item_id", "left_anti"), _check("missing_items", missing, missing == 0))
 
 
-def _position_check(events: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _position_check(slots: DataFrame, thresholds: Thresholds) -> DataFrame:
     first, last = F.min_by("ctr", "position"), F.max_by("ctr", "position")
     ratio = F.try_divide(first, last)
     passed = (last == 0) | (ratio > thresholds.min_position_ratio)
-    return _report(ctr_by_position(events), _check("position_bias", ratio, passed))
+    return _report(slots, _check("position_bias", ratio, passed))
 
 
-def _fatigue_check(events: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _fatigue_check(levels: DataFrame, thresholds: Thresholds) -> DataFrame:
     distance = F.abs(F.col("relative_ctr") - F.pow(F.lit(thresholds.fatigue_decay), F.col("exposure") - 1))
     worst = F.max(F.when(F.col("impressions") >= thresholds.fatigue_min_impressions, distance).otherwise(0.0))
     passed = (worst < thresholds.fatigue_tolerance) & (F.count("*") >= 2)
-    return _report(ctr_by_exposure(events), _check("fatigue", worst, passed))
+    return _report(levels, _check("fatigue", worst, passed))
 
 
-def _daily_cycle_check(events: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _daily_cycle_check(hours: DataFrame, thresholds: Thresholds) -> DataFrame:
     ratio = F.max("impressions") / F.min("impressions")
-    return _report(hourly_traffic_profile(events), _check("diurnal", ratio, ratio > thresholds.min_peak_to_trough))
+    busy = hours.where(F.col("impressions") > 0)
+    return _report(busy, _check("diurnal", ratio, ratio > thresholds.min_peak_to_trough))

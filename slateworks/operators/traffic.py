@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slateworks.functions.events import funnel_counts, is_type, total
 from slateworks.functions.scores import rate_or_zero
-from slateworks.functions.time import HOUR, MINUTE, floor_time, instant, utc_date, utc_hour
+from slateworks.functions.time import DAY, HOUR, MINUTE, floor_time, instant, utc_date, utc_hour
 from slateworks.operators.distributions import ranked_values, sum_of_largest
 from slateworks.operators.relational import with_totals
 from slateworks.operators.time_filters import recent_events
@@ -46,9 +46,14 @@ def funnel_per_minute(events: DataFrame) -> DataFrame:
 
 
 def freshness(events: DataFrame, now: datetime) -> DataFrame:
-    """One row with the seconds since the newest event; -1 without events."""
+    """One row with the seconds since the newest event; -1 without events.
+
+    Older days of the log are read only if the recent ones are empty.
+    """
+    look_backs = (recent_events(events, now, length) for length in (HOUR, DAY, 30 * DAY))
+    latest = next((recent for recent in look_backs if not recent.isEmpty()), events)
     age = (F.unix_micros(instant(now)) - F.unix_micros(F.max("ts"))) / 1e6
-    return events.agg(F.coalesce(age, F.lit(-1.0)).alias("freshness_s"))
+    return latest.agg(F.coalesce(age, F.lit(-1.0)).alias("freshness_s"))
 
 
 def event_type_summary(events: DataFrame) -> DataFrame:
