@@ -6,7 +6,7 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
@@ -58,8 +58,9 @@ def write_lines(lines: DataFrame, path: str, compression: str = "none") -> None:
 def read_records(spark: SparkSession, paths: list[str], schema: StructType, optional: Collection[str] = ()) -> Loaded:
     """Read and check the CSV files at or under ``paths``. Invalid lines are counted and skipped.
 
-    A valid line has exactly the schema's fields, all readable, and none empty but the ``optional`` ones. Lines are
-    parsed one by one because Spark's file reader repairs broken quoting and skips blank lines without a word.
+    A file's first line is its header, whatever it says. Any other line is valid if it has exactly the schema's
+    fields, all readable, and none empty but the ``optional`` ones. Lines are parsed one by one because Spark's file
+    reader repairs broken quoting and skips blank lines without a word.
     """
     lines = spark.read.text(paths, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
@@ -69,16 +70,16 @@ def read_records(spark: SparkSession, paths: list[str], schema: StructType, opti
     )
     well_formed = F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
     fields = F.when(well_formed, F.from_csv("line", as_text_fields(schema).simpleString(), _DIALECT))
-    header = F.struct(*[F.lit(name).alias(name) for name in schema.names])
-    split = with_computed_once(lines, "fields", fields).where(~F.col("fields").eqNullSafe(header))
-
     typed = F.struct(*[parse(F.col("fields")[field.name], field.dataType).alias(field.name) for field in schema])
+    parsed = with_computed_once(with_computed_once(lines, "fields", fields), "record", typed)
     valid = reduce(and_, [F.col("record")[name].isNotNull() for name in schema.names if name not in optional])
-    counts = Observation()
-    checked = with_computed_once(split, "record", typed).observe(
-        counts, F.count_if(valid).alias("valid"), F.count_if(~valid).alias("invalid")
-    )
-    loaded = Loaded(materialize(checked.where(valid).select(*FILE_ORDER, "record.*"), "records"), **counts.get)
+    checked = materialize(parsed.select(*FILE_ORDER, "record", valid.alias("valid")), "lines")
+
+    whole_file = F.regexp_replace("path", r"/piece=\d+/[^/]+$", "")
+    first_lines = checked.groupBy(whole_file).agg(F.min(F.struct(*FILE_ORDER)).alias("first")).select("first.*")
+    body = checked.join(materialize(first_lines, "headers"), FILE_ORDER, "left_anti")
+    counts = body.agg(F.count_if("valid"), F.count_if(~F.col("valid"))).first()
+    loaded = Loaded(body.where("valid").select(*FILE_ORDER, "record.*"), *counts)
     level = logging.WARNING if loaded.invalid else logging.INFO
     logger.log(level, "read %d valid lines and skipped %d invalid ones", loaded.valid, loaded.invalid)
     return loaded
