@@ -1,12 +1,14 @@
-"""Running the SQL definitions in DuckDB, and comparing results whatever their row order."""
+"""Running the SQL definitions in DuckDB, comparing results whatever their row order, and looking at plans."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from slateworks.plans.sql import definition
 from slateworks.schemas import TABLES
@@ -60,3 +62,30 @@ def start_all(work: Callable[[str], object], request: pytest.FixtureRequest) ->
     threads = ThreadPoolExecutor(6)
     yield {name: threads.submit(work, name) for name in names}
     threads.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def recorded_frames() -> Iterator[list[DataFrame]]:
+    """Every table that any thread writes, checkpoints or fetches during the block.
+
+    A job's result is often just read back from storage, so its plan shows nothing of the work that was done.
+    """
+    frames = []
+
+    def recording(action: Callable) -> Callable:
+        def record(frame: DataFrame, *args, **options) -> object:
+            frames.append(frame)
+            return action(frame, *args, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
+        yield frames
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan that ``explain`` would print."""
+    return frame._jdf.queryExecution().simpleString()

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from slateworks.plans.index import all_queries
 from slateworks.plans.sql import defined_queries
-from tests.comparison import assert_same_rows, defined_rows, start_all
+from slateworks.workspace import materialize
+from tests.comparison import assert_same_rows, defined_rows, plan_of, recorded_frames, start_all
 
 # These refuse to work without events.
 NEED_EVENTS = ["hourly_item_features", "hourly_user_features", "position_propensity", "ranker_feature_matrix"]
@@ -14,19 +16,30 @@ NEED_EVENTS = ["hourly_item_features", "hourly_user_features", "position_propens
 
 def runner(session, data_dir):
     def run(name):
-        result = all_queries()[name](session, data_dir)
-        return result.toArrow(), defined_rows(name, data_dir), result
+        return all_queries()[name](session, data_dir).toArrow(), defined_rows(name, data_dir)
 
     return run
 
 
+def unscalable_plans(frames):
+    """The plans that have a product of two tables, a row-at-a-time UDF or a window over all rows."""
+    nodes = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+    return [plan for plan in map(plan_of, frames) if re.search(nodes, plan)]
+
+
 @pytest.fixture(scope="module")
 def on_sample(spark, sample_dir, request):
     yield from start_all(runner(spark, sample_dir), request)
 
 
 @pytest.fixture(scope="module")
-def on_odd_rows(spark_as_if_large, odd_dir, request):
+def computed():
+    with recorded_frames() as frames:
+        yield frames
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark_as_if_large, odd_dir, computed, request):
     yield from start_all(runner(spark_as_if_large, odd_dir), request)
 
 
@@ -37,30 +50,36 @@ def without_traffic(spark, idle_dir, request):
 
 @pytest.mark.parametrize("name", defined_queries())
 def test_matches_on_the_sample(name, on_sample):
-    actual, expected, _ = on_sample[name].result()
+    actual, expected = on_sample[name].result()
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", defined_queries())
 def test_matches_on_odd_rows(name, on_odd_rows):
-    actual, expected, _ = on_odd_rows[name].result()
+    actual, expected = on_odd_rows[name].result()
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", defined_queries())
-def test_plan_has_no_product_row_udf_or_global_window(name, on_odd_rows, capsys):
-    on_odd_rows[name].result()[2].explain()
-    plan = capsys.readouterr().out
-    assert "Physical Plan" in plan
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+def test_no_step_has_a_product_row_udf_or_global_window(name, on_odd_rows, computed):
+    """Queries run side by side, so each case checks the steps of all queries that no earlier case has seen."""
+    on_odd_rows[name].result()
+    assert unscalable_plans(computed.pop() for _ in range(len(computed))) == []
+
+
+def test_the_plan_check_notices_what_happens_before_a_write(spark, computed):
+    rows = spark.range(2)
+    planted = rows.crossJoin(rows.toDF("other")), rows.select(F.expr("rank() OVER (ORDER BY id) AS place"))
+    results = [materialize(frame) for frame in planted]
+    assert unscalable_plans(results) == []
+    assert len(unscalable_plans(computed.pop() for _ in range(len(computed)))) == 2
 
 
 @pytest.mark.parametrize("name", [name for name in defined_queries() if name not in NEED_EVENTS])
 def test_matches_without_traffic(name, without_traffic):
-    actual, expected, _ = without_traffic[name].result()
+    actual, expected = without_traffic[name].result()
     assert_same_rows(actual, expected)
 
 
