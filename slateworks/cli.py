@@ -15,44 +15,47 @@ from slateworks.jobs.refresh import refresh
 from slateworks.jobs.validation import InvalidLog, validate_log
 from slateworks.models.folder import ModelFolder
 from slateworks.operators.candidates import RetrievalMode
-from slateworks.operators.recommend import RankingMode, ServingState
+from slateworks.operators.recommend import RankingMode, Recommender, ServingState, asking_users
 from slateworks.operators.training_sets import clicked_examples
 from slateworks.plans.index import all_queries
-from slateworks.schemas import CATALOG, EVENT_LOG, MESSAGE, REQUEST, SERVING_LOG
+from slateworks.schemas import CATALOG, REQUEST, SERVING_LOG
 from slateworks.session import build_session
-from slateworks.sources import csv_files, messages
+from slateworks.sources import csv_files, files, messages
 from slateworks.sources.database import scan_events
 from slateworks.sources.event_log import KEEP_DAYS, EventLog
+from slateworks.sources.serving_log import ServingLog
 from slateworks.sources.tables import stream_parquet
+from slateworks.sources.topics import FileTopic, KafkaTopic, Topic
 from slateworks.streaming import counters, histories
 from slateworks.streaming.ingest import start_ingest
 from slateworks.streaming.labels import ImpressionLabels
 from slateworks.streaming.online_store import OnlineStore
 from slateworks.streaming.responses import Responses
+from slateworks.streaming.runner import RebuildNeeded
 from slateworks.workspace import scratch_space
 
 logger = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
-# The tables that `stream` can keep, each with the schema of its source.
+# The tables that `stream` can keep.
 _RUNNING_TABLES = {
-    "user-stats": (counters.UserStats, EVENT_LOG),
-    "user-state": (histories.UserState, EVENT_LOG),
-    "category-clicks": (counters.CategoryClicks, EVENT_LOG),
-    "recent-items": (histories.RecentItems, EVENT_LOG),
-    "fatigue": (histories.FatigueCounts, EVENT_LOG),
-    "item-stats": (counters.ItemStats, EVENT_LOG),
-    "item-popularity": (counters.ItemPopularity, EVENT_LOG),
-    "trending-items": (counters.TrendingItems, EVENT_LOG),
-    "event-rates": (counters.EventRates, EVENT_LOG),
-    "impression-labels": (ImpressionLabels, EVENT_LOG),
-    "served-counts": (counters.ServedCounts, SERVING_LOG),
+    "user-stats": counters.UserStats,
+    "user-state": histories.UserState,
+    "category-clicks": counters.CategoryClicks,
+    "recent-items": histories.RecentItems,
+    "fatigue": histories.FatigueCounts,
+    "item-stats": counters.ItemStats,
+    "item-popularity": counters.ItemPopularity,
+    "trending-items": counters.TrendingItems,
+    "event-rates": counters.EventRates,
+    "impression-labels": ImpressionLabels,
+    "served-counts": counters.ServedCounts,
 }
 
 
 def _moment(text: str) -> datetime:
-    return datetime.now(UTC) if text == "now" else as_utc(datetime.fromisoformat(text))
+    return as_utc(datetime.fromisoformat(text))
 
 
 def _seconds(text: str) -> timedelta:
@@ -73,6 +76,7 @@ _OPTIONS = {
     "keep": {"required": True, "choices": _RUNNING_TABLES, "help": "the table to keep current"},
     "source": {"required": True, "help": "folder of the event log or, for served-counts, of the serving log"},
     "store": {"required": True, "help": "folder of the table that is kept current"},
+    "online-store": {"help": "folder that the online-store command keeps; far cheaper to serve from than the log"},
     "url": {"required": True, "help": "JDBC URL of the database"},
     "table": {"required": True, "help": "the database's table of events"},
     "since": {"required": True, "type": _moment, "help": "ISO-8601 time of the earliest event wanted"},
@@ -81,7 +85,7 @@ _OPTIONS = {
     "csv": {"required": True, "help": "the catalog file"},
     "training-set": {"required": True, "help": "a written training set"},
     "requests": {"required": True, "help": "Parquet table of the waiting requests"},
-    "now": {"type": _moment, "default": "now", "help": "ISO-8601 time to take as the present"},
+    "now": {"type": _moment, "help": "ISO-8601 time to take as the present"},
     "days-back": {"type": int, "help": "keep only the examples of this many days"},
     "keep-days": {"type": int, "default": KEEP_DAYS},
     "retrieval-mode": {"type": RetrievalMode, "choices": RetrievalMode, "default": RetrievalMode.TWO_TOWER_ONLY},
@@ -91,10 +95,14 @@ _OPTIONS = {
     "save": {"metavar": "PATH", "help": "write the result to this new folder instead of showing its first rows"},
 }
 
+_SERVING_OPTIONS = ("requests", "online-store|log", "models", "now", "retrieval-mode", "ranking-mode")
+
 _commands: list[tuple[str, Callable[[SparkSession, Arguments], None], tuple[str, ...]]] = []
 
 
 def _command(name: str, *options: str) -> Callable:
+    """Register a subcommand. Of options that are joined by ``|``, exactly one must be given."""
+
     def register(run: Callable[[SparkSession, Arguments], None]) -> Callable:
         _commands.append((name, run, options))
         return run
@@ -109,10 +117,19 @@ def _events(spark: SparkSession, args: Arguments) -> DataFrame:
     return log.read()
 
 
-def _topic(spark: SparkSession, args: Arguments) -> DataFrame:
+def _topic(spark: SparkSession, args: Arguments) -> Topic:
     if args.kafka:
-        return messages.stream_kafka(spark, args.kafka, args.topic, messages_per_batch=args.batch_size)
-    return stream_parquet(spark, args.topic, MESSAGE, args.batch_size)
+        return KafkaTopic(spark, args.kafka, args.topic, args.batch_size)
+    return FileTopic(spark, args.topic, args.batch_size)
+
+
+def _serving_state(requests: DataFrame, args: Arguments) -> ServingState:
+    spark, user_ids = requests.sparkSession, asking_users(requests)
+    if args.log:
+        return ServingState.from_events(_events(spark, args), args.clock(), user_ids)
+    if not files.exists(spark, args.online_store):
+        raise FileNotFoundError(f"There is no online store at {args.online_store}.")
+    return OnlineStore(spark, args.online_store).tables.serving_state(args.clock(), user_ids)
 
 
 @_command("ingest", "topic", "kafka", "log", "quarantine", "progress", "every", "batch-size")
@@ -131,9 +148,12 @@ def _online_store(spark: SparkSession, args: Arguments) -> None:
 @_command("stream", "keep", "source", "store", "progress", "every", "batch-size")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep one running table current as files arrive in a log."""
-    kind, schema = _RUNNING_TABLES[args.keep]
-    rows = stream_parquet(spark, args.source, schema, args.batch_size)
-    kind(spark, args.store).start(rows, args.progress, args.every).awaitTermination()
+    job = _RUNNING_TABLES[args.keep](spark, args.store)
+    if isinstance(job, counters.ServedCounts):
+        running = job.start(stream_parquet(spark, args.source, SERVING_LOG, args.batch_size), args.progress, args.every)
+    else:
+        running = job.follow(EventLog(spark, args.source), args.progress, args.every, args.batch_size)
+    running.awaitTermination()
 
 
 @_command("import-database", "url", "table", "log", "since", "now")
@@ -143,10 +163,10 @@ def _import_database(spark: SparkSession, args: Arguments) -> None:
     logger.info("%d events imported", added.count())
 
 
-@_command("replay", "log", "out", "now")
+@_command("replay", "log", "topic", "kafka", "now")
 def _replay(spark: SparkSession, args: Arguments) -> None:
-    """Publish the log as messages in a new topic folder, from which consumers can rebuild their state."""
-    messages.encode_events(_events(spark, args), args.now).write.parquet(args.out)
+    """Publish the log as messages in a new topic, from which consumers can rebuild their state."""
+    _topic(spark, args).publish(messages.encode_events(_events(spark, args), args.now))
 
 
 @_command("backfill", "staging", "log", "ledger", "catalog")
@@ -226,21 +246,24 @@ def _embed_items(spark: SparkSession, args: Arguments) -> None:
     retriever.refresh_item_embeddings(_events(spark, args), ModelFolder(spark, args.models), args.out)
 
 
-@_command("recommend", "requests", "log", "models", "out", "now", "retrieval-mode", "ranking-mode")
+@_command("recommend", *_SERVING_OPTIONS, "out")
 def _recommend(spark: SparkSession, args: Arguments) -> None:
-    """Answer a table of requests."""
+    """Answer a table of requests, and add the answers to the serving log."""
     requests = spark.read.schema(REQUEST).parquet(args.requests)
-    state, models = ServingState.from_events(_events(spark, args), args.now), ModelFolder(spark, args.models)
+    state, models = _serving_state(requests, args), ModelFolder(spark, args.models)
     recommendations.answer_requests(requests, state, models, args.out, args.retrieval_mode, args.ranking_mode)
 
 
-@_command("respond", "requests", "log", "models", "store", "progress", "every", "now", "retrieval-mode", "ranking-mode")
+@_command("respond", *_SERVING_OPTIONS, "store", "progress", "every")
 def _respond(spark: SparkSession, args: Arguments) -> None:
-    """Answer requests as their files arrive, from the log as it is at the start."""
-    state, models = ServingState.from_events(_events(spark, args), args.now), ModelFolder(spark, args.models)
-    recommender = recommendations.load_recommender(state, models, args.retrieval_mode, args.ranking_mode)
-    requests = stream_parquet(spark, args.requests, REQUEST)
-    Responses(spark, args.store, recommender).start(requests, args.progress, args.every).awaitTermination()
+    """Answer requests as their files arrive, each batch from the latest state and models."""
+
+    def latest_recommender(requests: DataFrame) -> Recommender:
+        state, models = _serving_state(requests, args), ModelFolder(spark, args.models)
+        return recommendations.load_recommender(state, models, args.retrieval_mode, args.ranking_mode)
+
+    responses = Responses(spark, args.store, latest_recommender, ServingLog(spark, args.store))
+    responses.start(stream_parquet(spark, args.requests, REQUEST), args.progress, args.every).awaitTermination()
 
 
 @_command("refresh", "log", "out", "now")
@@ -267,8 +290,16 @@ def main(argv: Sequence[str] | None = None) -> int:
         subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subcommand.set_defaults(run=run)
         for option in options:
-            subcommand.add_argument(f"--{option}", **_OPTIONS[option])
-    args = parser.parse_args(argv)
+            if "|" in option:
+                choice = subcommand.add_mutually_exclusive_group(required=True)
+                for alternative in option.split("|"):
+                    choice.add_argument(f"--{alternative}", help=_OPTIONS[alternative]["help"])
+            else:
+                subcommand.add_argument(f"--{option}", **_OPTIONS[option])
+    args = parser.parse_args(argv, Arguments(now=None, batch_size=None))
+    fixed_time = args.now
+    args.clock = lambda: fixed_time or datetime.now(UTC)
+    args.now = args.clock()
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -276,7 +307,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_space(spark):
             args.run(spark, args)
-    except InvalidLog as failure:
+    except (InvalidLog, RebuildNeeded) as failure:
         logger.error("%s", failure)
         return 1
     return 0

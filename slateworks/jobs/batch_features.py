@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateworks.functions.time import HOUR, as_utc, instant
@@ -14,7 +14,7 @@ from slateworks.operators.relational import union_all
 from slateworks.operators.running_state import unexpired
 from slateworks.operators.time_filters import trailing_window
 from slateworks.operators.window_features import WINDOWS, item_features, user_features
-from slateworks.sources.keyed_table import KeyedTable
+from slateworks.sources.keyed_table import VERSION, KeyedTable
 from slateworks.sources.tables import replace_table
 from slateworks.workspace import side_by_side
 
@@ -42,14 +42,11 @@ class BatchFeatureStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "store_key string, fields map<string, string>, expires_at timestamp"
-        self.table = KeyedTable(spark, path, ["store_key"], schema)
+        self.table = KeyedTable(spark, path, ["store_key"], schema, _merge_records)
 
     def publish(self, records: DataFrame) -> DataFrame:
         """Write ``records`` over the stored ones, keeping the fields that they lack. Returns what was written."""
-        stored = self.table.read().select("store_key", F.col("fields").alias("stored"))
-        merged = F.map_zip_with("stored", "fields", lambda _, old, new: F.coalesce(new, old))
-        updated = records.join(stored, "store_key", "left").withColumn("fields", F.coalesce(merged, "fields"))
-        return self.table.upsert(updated)
+        return self.table.upsert(records)
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """One row per key and field, without the records that have expired at ``now``, by default the present."""
@@ -57,6 +54,17 @@ class BatchFeatureStore:
         return live.select("store_key", F.explode("fields").alias("field", "field_value"), "expires_at")
 
 
+def _merge_records(records: DataFrame) -> DataFrame:
+    """Each key's newest value of every field, and its newest expiry."""
+
+    def overwrite(earlier: Column, later: Column) -> Column:
+        return F.map_zip_with(earlier, F.map_from_entries(later["entries"]), lambda _, old, new: F.coalesce(new, old))
+
+    oldest_first = F.sort_array(F.collect_list(F.struct(VERSION, F.map_entries("fields").alias("entries"))))
+    fields = F.aggregate(oldest_first, F.create_map().cast("map<string, string>"), overwrite)
+    return records.groupBy("store_key").agg(fields.alias("fields"), F.max_by("expires_at", VERSION).alias("expires_at"))
+
+
 def write_snapshot(features: FeatureSet, events: DataFrame, window_end: datetime, folder: str) -> DataFrame:
     """Compute one snapshot, store it under its date and time, and return it. A rerun replaces just that snapshot.
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from slateworks.models.folder import ModelFolder
 from slateworks.operators.candidates import RetrievalMode
-from slateworks.operators.recommend import DEFAULT_K, RankingMode, Recommender, ServingState, is_answerable
+from slateworks.operators.recommend import DEFAULT_K, RankingMode, Recommender, ServingState, is_answerable, served_rows
+from slateworks.sources.serving_log import ServingLog
 from slateworks.sources.tables import replace_table
-from slateworks.workspace import side_by_side
+from slateworks.workspace import materialize, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -42,13 +43,19 @@ def answer_requests(
     retrieval_mode: RetrievalMode = RetrievalMode.TWO_TOWER_ONLY,
     ranking_mode: RankingMode = RankingMode.MODEL,
 ) -> DataFrame:
-    """Write ``recommendations``, ``served_counts`` and ``rejected_requests`` under ``folder``, and return the first."""
+    """Replace ``recommendations`` and ``rejected_requests`` under ``folder``, and return the first.
+
+    The answers are also added to the folder's :class:`ServingLog`, which keeps those of all runs.
+    """
+    spark = requests.sparkSession
 
     def write_answers() -> DataFrame:
-        recommender = load_recommender(state, models, retrieval_mode, ranking_mode)
-        answers = replace_table(recommender.recommend(requests), f"{folder}/recommendations")
-        replace_table(answers.groupBy("item_id").agg(F.count("*").alias("times_served")), f"{folder}/served_counts")
-        return answers
+        calls = materialize(load_recommender(state, models, retrieval_mode, ranking_mode).calls(requests), "calls")
+        return side_by_side(
+            spark,
+            lambda: replace_table(served_rows(calls), f"{folder}/recommendations"),
+            lambda: ServingLog(spark, folder).record(calls),
+        )[0]
 
     def write_rejected() -> None:
         written = Observation()
@@ -56,7 +63,7 @@ def answer_requests(
         replace_table(rejected, f"{folder}/rejected_requests")
         logger.info("%d requests name no user or an impossible k and were rejected", written.get["requests"])
 
-    return side_by_side(requests.sparkSession, write_answers, write_rejected)[0]
+    return side_by_side(spark, write_answers, write_rejected)[0]
 
 
 def precompute_lists(events: DataFrame, recommender: Recommender, path: str, k: int = DEFAULT_K) -> DataFrame:

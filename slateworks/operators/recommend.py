@@ -1,12 +1,13 @@
 """Recommendations for a whole table of requests: retrieve, attach features, rank, truncate.
 
 A user's requests share one list, except that a flood of them is split so that no task has to answer them all.
-Users are partitioned before their pools are unnested, so the far more numerous candidate rows are scored and cut
-to the top k where they were made.
+All that is known of a user, fatigue too, is attached before their pool is unnested. So the far more numerous
+candidate rows are scored and cut to the top k where they were made, unless the items' state is too large to
+broadcast; then they go once to their items and back.
 """
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +19,9 @@ from slateworks.models.trees import TreeRanker
 from slateworks.operators import running_state
 from slateworks.operators.candidates import BLEND_SIZE, POOL_SIZE, RetrievalMode, Retriever, candidate_pools, clicks_in
 from slateworks.operators.model_inputs import RANKER_FEATURES, with_ranker_features
-from slateworks.operators.relational import join_summary, top_per_group, with_salt
-from slateworks.schemas import SERVED_ITEM
+from slateworks.operators.relational import broadcast_if_small, join_summary, top_per_group, with_salt
+from slateworks.operators.time_filters import recent_events
+from slateworks.schemas import SERVED_ITEM, SERVING_LOG
 from slateworks.workspace import materialize, side_by_side
 
 DEFAULT_K, MAX_K = 10, 50
@@ -48,7 +50,19 @@ def is_answerable() -> Column:
 
 def answerable(requests: DataFrame) -> DataFrame:
     """The requests that can be answered, with ``k`` filled in."""
-    return requests.where(is_answerable()).select("request_id", "user_id", F.coalesce("k", F.lit(DEFAULT_K)).alias("k"))
+    return requests.where(is_answerable()).withColumn("k", F.coalesce("k", F.lit(DEFAULT_K)))
+
+
+def asking_users(requests: DataFrame) -> DataFrame:
+    """The ids of the users whose state is needed. They are stored, so that Spark sees if they fit a broadcast."""
+    return materialize(answerable(requests).select("user_id").distinct(), "asking-users")
+
+
+def served_rows(calls: DataFrame) -> DataFrame:
+    """One row per call, named by its ``request_id``, and ``rank`` in its served list."""
+    entries = calls.select(F.col("call_id").alias("request_id"), "user_id", "cold_start", F.posexplode_outer("served"))
+    ranks = entries.select("request_id", (F.col("pos") + 1).alias("rank"), "user_id", "cold_start", "col.*")
+    return ranks.where(F.col("rank").isNotNull())
 
 
 def with_user_context(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -59,23 +73,36 @@ def with_user_context(rows: DataFrame, users: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ServingState:
-    """The unexpired running state. The tables that the streaming jobs keep have the same columns."""
+    """The unexpired running state. It is computed once, for any number of requests."""
 
     users: DataFrame
     items: DataFrame
     fatigue: DataFrame
 
     @classmethod
-    def from_events(cls, events: DataFrame, now: datetime) -> "ServingState":
-        """The state that ``events`` lead to, as seen at ``now``. It is computed once, for any number of batches."""
+    def from_summaries(
+        cls, user_spans: DataFrame, item_summary: DataFrame, fatigue_spans: running_state.SpansSince, now: datetime
+    ) -> "ServingState":
+        """The state at ``now`` that the summaries of :mod:`running_state` lead to, such as the streams keep."""
+        users = running_state.unexpired(running_state.user_state(user_spans), now)
         tables = side_by_side(
-            events.sparkSession,
-            lambda: materialize(running_state.live_users(events, now).select(*_PROFILE), "user-state"),
-            lambda: materialize(running_state.item_stats(events), "item-state"),
-            lambda: materialize(running_state.live_fatigue(events, now), "fatigue"),
+            user_spans.sparkSession,
+            lambda: materialize(users.select(*_PROFILE), "user-state"),
+            lambda: materialize(running_state.item_state(item_summary), "item-state"),
+            lambda: running_state.live_fatigue(fatigue_spans, now),
         )
         return cls(*tables)
 
+    @classmethod
+    def from_events(cls, events: DataFrame, now: datetime, user_ids: DataFrame | None = None) -> "ServingState":
+        """The state at ``now`` of all users or of some, rebuilt from the whole log for when no stream has kept it."""
+        own = events if user_ids is None else events.join(user_ids, "user_id", "left_semi")
+
+        def fatigue_spans(start: datetime | None) -> DataFrame:
+            return running_state.fatigue_spans(recent_events(own, start, timedelta.resolution) if start else own)
+
+        return cls.from_summaries(running_state.user_spans(own), running_state.item_summary(events), fatigue_spans, now)
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -91,24 +118,27 @@ class Recommender:
 
     def candidates(self, askers: DataFrame, key: str) -> DataFrame:
         """One row per candidate of each of ``askers``, which have a ``user_id`` and a ``key`` of their own."""
-        known = with_user_context(askers, self.state.users.select(*_PROFILE))
+        seen_items = F.map_from_entries(F.collect_list(F.struct("item_id", "seen")))
+        fatigue = self.state.fatigue.groupBy("user_id").agg(seen_items.alias("seen"))
+        known = with_user_context(askers, self.state.users.select(*_PROFILE).join(fatigue, "user_id", "left"))
         sizes = self.pool_size, self.blend_size
-        return candidate_pools(known, key, self.state.items, self.retriever, self.retrieval_mode, *sizes)
+        pools = candidate_pools(known, key, self.state.items, self.retriever, self.retrieval_mode, *sizes)
+        return pools.withColumn("seen", F.zeroifnull(F.try_element_at("seen", "item_id")))
 
     def with_features(self, candidates: DataFrame) -> DataFrame:
         """Add the ranker's features and the unrounded ``heuristic``, from running state. Missing counts are 0."""
         items = self.state.items.withColumnsRenamed({"impressions": "item_impressions", "clicks": "item_clicks"})
-        counters = candidates.join(items, "item_id", "left").withColumns(
+        counters = candidates.join(broadcast_if_small(items), "item_id", "left").withColumns(
             {
                 "is_new_user": F.col("cold_start"),
                 "item_impressions_before": F.zeroifnull("item_impressions"),
                 "item_clicks_before": F.zeroifnull("item_clicks"),
                 "user_clicks_before": F.col("clicks"),
                 "user_category_clicks_before": clicks_in(F.col("category")),
+                "user_item_impressions_before": F.col("seen"),
             }
         )
-        seen = counters.join(self.state.fatigue.select(*running_state.PAIR, "seen"), running_state.PAIR, "left")
-        features = with_ranker_features(seen.withColumn("user_item_impressions_before", F.zeroifnull("seen")))
+        features = with_ranker_features(counters)
         return features.select(*candidates.columns, *RANKER_FEATURES, serving_heuristic().alias("heuristic"))
 
     def ranked(self, askers: DataFrame, key: str = "user_id", k: int = DEFAULT_K) -> DataFrame:
@@ -135,15 +165,13 @@ class Recommender:
 
     def recommend(self, requests: DataFrame) -> DataFrame:
         """One row per answerable request and ``rank`` up to its ``k``."""
-        entries = self._answers(requests).select("request_id", "user_id", "cold_start", F.posexplode_outer("served"))
-        ranks = entries.select("request_id", (F.col("pos") + 1).alias("rank"), "user_id", "cold_start", "col.*")
-        return ranks.where(F.col("rank").isNotNull())
+        return served_rows(self._answers(requests))
 
-    def respond(self, requests: DataFrame) -> DataFrame:
-        """One row per request: its ``status``, and if that is ``ok`` and not ``rejected`` the ``served`` list."""
-        answered = self._answers(requests).withColumn("status", F.lit("ok"))
-        refused = requests.where(~is_answerable()).select("request_id", "user_id", F.lit("rejected").alias("status"))
-        return answered.unionByName(refused, allowMissingColumns=True)
+    def calls(self, requests: DataFrame) -> DataFrame:
+        """One row of the serving log per answerable request. A batch has no latency per request, so those are null."""
+        uses_towers = self.retriever is not None and self.retrieval_mode != RetrievalMode.POPULARITY_ONLY
+        details = {"ts": F.col("requested_at"), "tower_eligible": ~F.col("cold_start") & uses_towers}
+        return self._answers(requests).withColumns(details).to(SERVING_LOG)
 
     def _answers(self, requests: DataFrame) -> DataFrame:
         salted = with_salt(answerable(requests), "user_id", "request_id", REQUESTS_PER_LIST)
@@ -155,4 +183,4 @@ class Recommender:
         flags = with_user_context(askers, self.state.users.select(*_PROFILE)).select("list_id", "cold_start")
         answers = asked.join(flags, "list_id", "left").join(lists, "list_id", "left")
         served = F.slice(F.coalesce("best", F.array()), 1, F.col("k"))
-        return answers.select("request_id", "user_id", "cold_start", served.alias("served"))
+        return answers.withColumns({"call_id": F.col("request_id"), "served": served})

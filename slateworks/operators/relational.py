@@ -19,6 +19,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Colu
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def broadcast_if_small(stored: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Mark a stored table for broadcast if it measures at most ``max_bytes`` as JSON, which is more than in memory."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
 def with_salt(rows: DataFrame, key: str, row_id: str, rows_per_salt: int) -> DataFrame:
     """Add a ``salt`` that deals the rows of each ``key`` into groups of about ``rows_per_salt`` at most.
 

@@ -8,15 +8,15 @@ inside a span can be too long, so each span belongs wholly to one run of activit
 to a few rows before it is shuffled.
 """
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slateworks.functions.events import FUNNEL, funnel_counts, is_type, money_total, revenue
 from slateworks.functions.time import as_utc, floor_time, instant, shift
-from slateworks.operators.relational import top_per_group
+from slateworks.operators.relational import top_per_group, union_all
 from slateworks.schemas import TIME_ORDER
 from slateworks.workspace import materialize
 
@@ -27,6 +27,11 @@ RECENT_CLICKS = 50
 
 PAIR = ["user_id", "item_id"]
 
+# Gives the spans from a span's start on, or all spans for None.
+SpansSince = Callable[[datetime | None], DataFrame]
+
+_LOOK_BACK_SPANS = (8, 64)
+
 
 def unexpired(state: DataFrame, now: datetime) -> DataFrame:
     """The rows that readers may see at ``now``."""
@@ -142,22 +147,35 @@ def merge_fatigue_spans(spans: DataFrame) -> DataFrame:
 
 
 def fatigue_state(spans: DataFrame, lifetime: timedelta = FATIGUE_LIFETIME) -> DataFrame:
-    """One row per user and item: the impressions ``seen`` in their last run, and when that ``expires_at``."""
+    """One row per user and item: the impressions ``seen`` in their last run, its start, and when it ``expires_at``."""
     return (
         _last_run(spans, PAIR, lifetime)
         .groupBy(*PAIR)
-        .agg(*_sums("seen"), shift(F.max("last_ts"), lifetime).alias("expires_at"))
+        .agg(*_sums("seen"), *_bounds("first_ts", "last_ts"))
+        .withColumn("expires_at", shift("last_ts", lifetime))
     )
 
 
-def live_fatigue(events: DataFrame, now: datetime, lifetime: timedelta = FATIGUE_LIFETIME) -> DataFrame:
-    """The :func:`fatigue_state` that has not expired at ``now``.
+def spans_since(spans: DataFrame, start: datetime | None) -> DataFrame:
+    """The stored spans from ``start`` on."""
+    return spans.where(F.col("span") >= start) if start else spans
+
+
+def live_fatigue(spans: SpansSince, now: datetime, lifetime: timedelta = FATIGUE_LIFETIME) -> DataFrame:
+    """``seen`` and ``expires_at`` of the pairs that have not expired at ``now``.
 
-    Few pairs were shown lately. Where they fit a broadcast, Spark drops all others before the shuffle.
+    Nearly all live runs began within the last few spans. Older ones are read only for a run that may reach them.
     """
-    shown_lately = events.where(is_type("impression") & (F.col("ts") >= as_utc(now) - lifetime))
-    pairs = materialize(shown_lately.select(*PAIR).distinct(), "live-pairs")
-    return fatigue_state(fatigue_spans(events, lifetime).join(pairs, PAIR, "left_semi"), lifetime)
+    present = as_utc(now) - (as_utc(now) - datetime.fromtimestamp(0, UTC)) % lifetime
+    complete, unfinished = [], None
+    for start in [*(present - count * lifetime for count in _LOOK_BACK_SPANS), None]:
+        wanted = spans(start) if unfinished is None else spans(start).join(unfinished, PAIR, "left_semi")
+        runs = materialize(unexpired(fatigue_state(wanted, lifetime), now), "fatigue")
+        may_be_longer = F.col("first_ts") < start + lifetime if start else F.lit(False)
+        complete.append(runs.where(~may_be_longer))
+        if (unfinished := runs.where(may_be_longer)).isEmpty():
+            break
+    return union_all(complete).select(*PAIR, "seen", "expires_at")
 
 
 def _sums(*names: str) -> list[Column]:

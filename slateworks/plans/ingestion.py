@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from slateworks.functions.time import instant
 from slateworks.jobs.backfill import CATALOG_FILE, backfill, open_ledger
 from slateworks.jobs.catalog import reload_catalog
-from slateworks.plans.inputs import AS_OF, read_events
+from slateworks.plans.inputs import AS_OF, open_topic, read_events
 from slateworks.schemas import EVENT
 from slateworks.sources import csv_files, messages
 from slateworks.sources.event_log import KEEP_DAYS, EventLog
-from slateworks.sources.tables import read_table, replace_table, stream_table
+from slateworks.sources.tables import read_table, replace_table
 from slateworks.streaming.ingest import start_ingest
 from slateworks.workspace import new_folder, side_by_side
 
@@ -31,7 +31,7 @@ def quarantine_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a copy of the log, and return that log with the ``inserted`` events marked."""
     log = EventLog.working_copy(read_events(spark, data_dir))
-    topic, folder, now = stream_table(spark, data_dir, "event_messages"), new_folder(spark, "ingest"), datetime.now(UTC)
+    topic, folder, now = open_topic(spark, data_dir), new_folder(spark, "ingest"), datetime.now(UTC)
     ingest = start_ingest(topic, log, f"{folder}/quarantine", f"{folder}/progress", keep_days=None, clock=lambda: now)
     ingest.awaitTermination()
     return log.read().select(*EVENT.names, "event_date", (F.col("ingested_at") == instant(now)).alias("inserted"))

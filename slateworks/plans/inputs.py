@@ -4,7 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slateworks.sources.tables import read_table
+from slateworks.sources.tables import read_table, table_path
+from slateworks.sources.topics import FileTopic
 
 # The default for "now": when the data folder's snapshot was taken.
 AS_OF = datetime(2026, 3, 15, 18, tzinfo=UTC)
@@ -18,3 +19,8 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of answered recommendation calls."""
     return read_table(spark, data_dir, "serving_log")
+
+
+def open_topic(spark: SparkSession, data_dir: str) -> FileTopic:
+    """The raw event topic."""
+    return FileTopic(spark, table_path(data_dir, "event_messages"))

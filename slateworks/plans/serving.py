@@ -14,7 +14,14 @@ from slateworks.operators import candidates, model_health, running_state
 from slateworks.operators.approximate_search import approximate_top_items
 from slateworks.operators.candidates import BLEND_SIZE, RetrievalMode
 from slateworks.operators.model_inputs import RANKER_FEATURES, with_ranker_features
-from slateworks.operators.recommend import RankingMode, Recommender, ServingState, answerable, with_user_context
+from slateworks.operators.recommend import (
+    RankingMode,
+    Recommender,
+    ServingState,
+    answerable,
+    asking_users,
+    with_user_context,
+)
 from slateworks.operators.relational import union_all
 from slateworks.operators.training_sets import held_out_examples, latest_item_features
 from slateworks.plans.inputs import AS_OF, read_events
@@ -33,14 +40,14 @@ def recommend_for_requests(
     ranking_mode: RankingMode = RankingMode.MODEL,
 ) -> DataFrame:
     """Answer every waiting request with its top k: by the models for warm users, by popularity for cold ones."""
-    state, models = _state(spark, data_dir, now), ModelFolder(spark, data_dir)
+    state, models = _askers_state(spark, data_dir, now), ModelFolder(spark, data_dir)
     folder = new_folder(spark, "recommendations")
     return answer_requests(_requests(spark, data_dir), state, models, folder, retrieval_mode, ranking_mode)
 
 
 def recommend_without_models(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The answers when no model can be loaded: popular candidates, ordered by the heuristic."""
-    answers = load_recommender(_state(spark, data_dir, now), models=None).recommend(_requests(spark, data_dir))
+    answers = load_recommender(_askers_state(spark, data_dir, now), models=None).recommend(_requests(spark, data_dir))
     return answers.select("request_id", "rank", "user_id", "cold_start", "item_id", "score", "reason")
 
 
@@ -102,7 +109,7 @@ def blended_candidates(spark: SparkSession, data_dir: str, now: datetime = AS_OF
 
 def candidate_serving_features(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each request's candidates with the features that the ranker gets for them, and their heuristic score."""
-    recommender = Recommender(_state(spark, data_dir, now), ModelFolder(spark, data_dir).retriever())
+    recommender = Recommender(_askers_state(spark, data_dir, now), ModelFolder(spark, data_dir).retriever())
     features = recommender.with_features(recommender.candidates(answerable(_requests(spark, data_dir)), "request_id"))
     return features.select("request_id", "item_id", "retrieved_via", *RANKER_FEATURES, "heuristic")
 
@@ -144,3 +151,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _state(spark: SparkSession, data_dir: str, now: datetime) -> ServingState:
     return ServingState.from_events(read_events(spark, data_dir), now)
+
+
+def _askers_state(spark: SparkSession, data_dir: str, now: datetime) -> ServingState:
+    return ServingState.from_events(read_events(spark, data_dir), now, asking_users(_requests(spark, data_dir)))

@@ -5,26 +5,30 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slateworks.jobs.recommendations import load_recommender
+from slateworks.jobs.recommendations import answer_requests, load_recommender
 from slateworks.models.folder import ModelFolder
 from slateworks.operators.candidates import RetrievalMode
-from slateworks.operators.recommend import ServingState
+from slateworks.operators.recommend import ServingState, asking_users
 from slateworks.operators.running_state import lists_as_text
-from slateworks.plans.inputs import AS_OF, read_events
-from slateworks.sources.tables import stream_table
+from slateworks.plans.inputs import AS_OF, open_topic, read_events
+from slateworks.sources.tables import read_table, stream_table
 from slateworks.streaming import counters, histories
+from slateworks.streaming.histories import ServingTables
 from slateworks.streaming.labels import ImpressionLabels
 from slateworks.streaming.online_store import OnlineStore
 from slateworks.streaming.responses import Responses
-from slateworks.streaming.runner import RunningTable
+from slateworks.streaming.runner import RunningJob
 from slateworks.workspace import new_folder
 
-Job = TypeVar("Job", bound=RunningTable)
+Job = TypeVar("Job", bound=RunningJob)
 
 
 def online_feature_store(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The unexpired user, item, fatigue and popularity records that the raw topic leads to, field by field."""
-    return _run(spark, data_dir, "event_messages", OnlineStore).read(now)
+    folder = new_folder(spark, "stream")
+    store = OnlineStore(spark, f"{folder}/state")
+    store.start(open_topic(spark, data_dir), f"{folder}/progress").awaitTermination()
+    return store.read(now)
 
 
 def stream_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +93,14 @@ def stream_recommend_requests(spark: SparkSession, data_dir: str, now: datetime
     """One response per request of a stream: popular candidates, ordered by the ranker for warm users."""
     state = ServingState.from_events(read_events(spark, data_dir), now)
     recommender = load_recommender(state, ModelFolder(spark, data_dir), RetrievalMode.POPULARITY_ONLY)
-    return _run(spark, data_dir, "rec_requests", Responses, recommender).read()
+    return _run(spark, data_dir, "rec_requests", Responses, lambda requests: recommender).read()
+
+
+def recommend_from_kept_state(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Answer every waiting request from the tables that a stream of the events has kept, without reading the log."""
+    kept, requests = _run(spark, data_dir, "event_log", ServingTables), read_table(spark, data_dir, "rec_requests")
+    state = kept.serving_state(now, asking_users(requests))
+    return answer_requests(requests, state, ModelFolder(spark, data_dir), new_folder(spark, "recommendations"))
 
 
 def _run(spark: SparkSession, data_dir: str, source: str, kind: type[Job], *settings) -> Job:

@@ -5,15 +5,14 @@ import re
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from slateworks.functions.time import utc_date
-from slateworks.operators.relational import absent_from
 from slateworks.schemas import EVENT_KEY, EVENT_LOG, TIME_ORDER
 from slateworks.sources import files
-from slateworks.sources.tables import append_files, read_or_empty
+from slateworks.sources.day_table import DayTable
+from slateworks.sources.tables import append_files
 from slateworks.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
@@ -21,13 +20,11 @@ logger = logging.getLogger(__name__)
 KEEP_DAYS = 30
 
 
-class EventLog:
+class EventLog(DayTable):
     """The log at ``path``. It need not exist yet: days appear when their first event is written, however late."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = EVENT_LOG):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+        super().__init__(spark, path, schema, "ts", "event_date")
         self._own_folder: str | None = None
 
     @classmethod
@@ -39,10 +36,6 @@ class EventLog:
         log.append(events)
         return log
 
-    def read(self) -> DataFrame:
-        """All events with their ``event_date``. Columns added after a file was written read as null."""
-        return read_or_empty(self.spark, self.path, StructType([*self.schema, StructField("event_date", DateType())]))
-
     def add_column(self, column: StructField) -> None:
         """Widen the schema that this log is read and written with. No stored file is touched."""
         if column in self.schema:
@@ -58,14 +51,10 @@ class EventLog:
     def insert_absent(self, events: DataFrame) -> DataFrame:
         """Append the events whose key is not stored yet, and return them. ``events`` must not repeat a key.
 
-        Only the keys of the days that ``events`` touches are read. Repeating a call, even one that failed
+        Only the stretches of time that ``events`` touches are read. Repeating a call, even one that failed
         halfway, stores nothing twice.
         """
-        touched = Observation()
-        offered = materialize(events.observe(touched, F.collect_set(utc_date("ts")).alias("days")), "offered-events")
-        folders = map(self.day_folder, set(self.days()).intersection(touched.get["days"]))
-        stored = self.spark.read.schema(self.schema).parquet(*folders)
-        absent = materialize(absent_from(offered, stored, EVENT_KEY), "new-events")
+        absent = materialize(self.absent(materialize(events, "offered-events"), EVENT_KEY), "new-events")
         self.append(absent)
         return absent
 
@@ -73,14 +62,18 @@ class EventLog:
         """Make each of ``days`` hold exactly its rows of ``events``, be they none. Returns the stored counts."""
         replacement = events.where(utc_date("ts").isin(list(days)))
         counts = dict(replacement.groupBy(utc_date("ts")).count().collect())
+        if rewrites := not set(days).isdisjoint(self.days()):
+            self._start_revision()
         self._writer(replacement).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for day in set(days) - set(counts):
             replacement.select(*self.schema.names).limit(0).write.mode("overwrite").parquet(self.day_folder(day))
+        if rewrites:
+            self._start_revision()
         return {day: counts.get(day, 0) for day in days}
 
-    def day_folder(self, day: date) -> str:
-        """Where a day's events lie."""
-        return f"{self.path}/event_date={day}"
+    def revision(self) -> int:
+        """A number that rises just before and just after stored days are replaced. Appending leaves it alone."""
+        return len(files.subfolders(self.spark, f"{self.path}/_revisions"))
 
     def days(self) -> list[date]:
         """The days that have a folder. Anything else under the log's path is none of its business."""
@@ -110,6 +103,9 @@ class EventLog:
         logger.info("removed %d days before %s", len(expired), today - timedelta(days=keep_days))
         return expired
 
+    def _start_revision(self) -> None:
+        files.write_note(self.spark, f"{self.path}/_revisions/{self.revision() + 1}/_STARTED", "")
+
     def _writer(self, events: DataFrame) -> DataFrameWriter:
         """Equal stretches of the time order: a busy day is spread over many files, and a quiet one gets a single."""
         ranges = events.select(*self.schema.names).repartitionByRange(*TIME_ORDER)

@@ -1,9 +1,8 @@
-"""Upserts on plain Parquet: every write adds a folder of changed rows, and a key's newest row wins.
+"""Upserts on plain Parquet: every write adds a folder of changed rows, and a reader combines each key's rows.
 
 Streams and jobs store their state only through this class, so a table format with ``MERGE`` can take its place.
 """
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,16 +14,20 @@ from slateworks.sources import files
 from slateworks.sources.tables import small_table
 
 MERGE_EVERY = 16
+VERSION = "_version"
 
-_VERSION = "_version"
+_MAX_VERSIONS = 10**12
 
 
 class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
-    A write costs only as much as its changes. Every ``merge_every`` folders are merged into one, and so are those
-    in turn, so a read meets few folders and a row is seldom written again. Merged folders are no longer read, but
-    never deleted.
+    A key's newest row wins, unless ``combine`` says how rows add up. It gets rows of several versions, with their
+    :data:`VERSION`, and must give the same result in whichever steps it is applied. So a write never has to read,
+    and costs only as much as its changes.
+
+    Every ``merge_every`` folders are merged into one, and so are those in turn, so a read meets few folders and
+    a row is seldom written again. Merged folders are no longer read, but never deleted.
     """
 
     def __init__(
@@ -33,83 +36,84 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         schema: StructType | str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
         merge_every: int = MERGE_EVERY,
     ):
         self.spark = spark
         self.path = path
-        self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.combine = combine or (lambda rows: first_per_key(rows, keys, [F.desc(VERSION)]))
         self.merge_every = merge_every
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those of just ``before`` a version.
 
-        ``matching`` has some of the key columns and limits the read to their values, before anything is shuffled.
+        ``matching`` has some of the key columns and limits the read to their values, before anything is combined.
         """
         folders = self._current_folders(before)
-        return self._newest(folders, matching).drop(_VERSION) if folders else small_table(self.spark, [], self.schema)
+        return self._combined(folders, matching) if folders else small_table(self.spark, [], self.schema)
+
+    def versions(self) -> int:
+        """How many writes are complete."""
+        return max((folder.stop for folder in self._current_folders()), default=0)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows``, one per key, as the next version, and return them as stored.
 
         Streams pass their batch id as ``version``. If that is complete already, the batch is a retry: a no-op.
         """
-        folders = self._current_folders()
-        expected = folders[0].stop if folders else 0
+        expected = self.versions()
         version = expected if version is None else version
         written = range(version, version + 1)
-        writer = _writer(rows.select(*self.schema.names, F.lit(version).cast("long").alias(_VERSION)))
         if version == expected:
-            writer.parquet(self._path_of(written))
+            self._writer(rows, written).parquet(self._path_of(written))
             self._merge_folders(written.stop)
         elif version == expected - 1:
             # A stateful stream saves its state only if the batch is computed.
-            writer.format("noop").save()
+            self._writer(rows, written).format("noop").save()
         else:
             raise ValueError(f"{self.path} expects version {expected}, not {version}: is this its own progress folder?")
-        return self._newest([written]).drop(_VERSION)
-
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], owners: DataFrame, version: int
-    ) -> DataFrame:
-        """Upsert ``combine`` of ``rows`` and of all that was stored for ``owners`` before ``version``.
-
-        The result is the complete new state of those owners.
-        """
-        return self.upsert(combine(self.read(owners, before=version).unionByName(rows)), version)
+        return self._combined([written])
 
-    def _newest(self, folders: list[range], matching: DataFrame | None = None) -> DataFrame:
-        stored_schema = StructType([*self.schema, StructField(_VERSION, LongType())])
+    def _combined(self, folders: list[range], matching: DataFrame | None = None) -> DataFrame:
+        stored_schema = StructType([*self.schema, StructField(VERSION, LongType())])
         rows = self.spark.read.schema(stored_schema).parquet(*map(self._path_of, folders))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return first_per_key(rows, self.keys, [F.desc(_VERSION)]) if len(folders) > 1 else rows
+        return (self.combine(rows) if len(folders) > 1 else rows).select(*self.schema.names)
 
     def _merge_folders(self, versions: int) -> None:
-        width = 1
-        while versions % (width * self.merge_every) == 0:
-            width *= self.merge_every
-        if width > 1:
+        if (width := self._widths(versions)[0]) > 1:
             merged = range(versions - width, versions)
             parts = [folder for folder in self._current_folders() if folder.start in merged]
-            _writer(self._newest(parts)).parquet(self._path_of(merged))
+            self._writer(self._combined(parts), merged).parquet(self._path_of(merged))
+
+    def _current_folders(self, before: int | None = None) -> list[range]:
+        """The fewest finished folders that hold every version, oldest first.
+
+        A folder is named for its versions, so the few names that can come next are tried and nothing is listed.
+        """
+        current, start = [], 0
+        while True:
+            possible = (range(start, start + width) for width in self._widths(start))
+            wanted = (folder for folder in possible if before is None or folder.stop <= before)
+            finished = (folder for folder in wanted if files.exists(self.spark, f"{self._path_of(folder)}/_SUCCESS"))
+            if not (folder := next(finished, None)):
+                return current
+            current.append(folder)
+            start = folder.stop
+
+    def _widths(self, boundary: int) -> list[int]:
+        """How many versions a folder can hold that begins or ends at ``boundary``, most first."""
+        widths = [1]
+        while (wider := widths[0] * self.merge_every) < _MAX_VERSIONS and boundary % wider == 0:
+            widths.insert(0, wider)
+        return widths
 
     def _path_of(self, folder: range) -> str:
         return f"{self.path}/versions-{folder[0]:012d}-{folder[-1]:012d}"
 
-    def _current_folders(self, before: int | None = None) -> list[range]:
-        """The fewest finished folders that hold every version, newest first. A folder is named for its versions."""
-        names = (re.fullmatch(r"versions-(\d+)-(\d+)", name) for name in files.subfolders(self.spark, self.path))
-        stored = [range(int(name[1]), int(name[2]) + 1) for name in names if name]
-        current = []
-        for folder in sorted(stored, key=lambda folder: (-folder.stop, folder.start)):
-            is_wanted = before is None or folder.stop <= before
-            if is_wanted and files.exists(self.spark, f"{self._path_of(folder)}/_SUCCESS"):
-                current.append(folder)
-                before = folder.start
-        return current
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    """Writes over an unfinished attempt, and marks the folder as finished whatever the cluster's default is."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    def _writer(self, rows: DataFrame, folder: range) -> DataFrameWriter:
+        """Writes over an unfinished attempt, and marks the folder as finished whatever the cluster's default is."""
+        stamped = rows.select(*self.schema.names, F.lit(folder[-1]).cast("long").alias(VERSION))
+        return stamped.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

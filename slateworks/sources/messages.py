@@ -1,11 +1,11 @@
-"""The event topic: keyed JSON messages, in Kafka or in a folder of Parquet files that stands for it."""
+"""The keyed JSON messages of the event topic: decoding, validation and encoding."""
 
 import logging
 from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -60,12 +60,13 @@ def decoded(inspected: DataFrame) -> DataFrame:
 
 
 def rejected(inspected: DataFrame) -> DataFrame:
-    """One row per malformed message, with its untouched payload and the reason."""
-    return inspected.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "payload", "reason").distinct()
+    """One row per malformed message, with its untouched payload, the reason and its time of arrival."""
+    malformed = inspected.where(F.col("reason").isNotNull())
+    return malformed.select(*MESSAGE_KEY, "payload", "reason", "arrived_at").distinct()
 
 
 def quarantine(messages: DataFrame, path: str) -> DataFrame:
-    """Write the :func:`rejected` messages of a table to ``path``, log how many were good and bad, and return them."""
+    """Write the malformed messages of a table to ``path``, log how many were good and bad, and return them."""
     is_bad, counts = F.col("reason").isNotNull(), Observation()
     payload_if_bad = F.when(is_bad, F.col("payload")).alias("payload")
     verdicts = inspect_messages(messages).select(*MESSAGE_KEY, payload_if_bad, "reason").distinct()
@@ -112,11 +113,6 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_kafka(
-    spark: SparkSession, servers: str, topic: str, start: str = "earliest", messages_per_batch: int | None = None
-) -> DataFrame:
-    """A Kafka topic as a stream of messages. The cluster needs Spark's Kafka connector."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start}
-    if messages_per_batch:
-        options["maxOffsetsPerTrigger"] = messages_per_batch
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages as rows for Spark's Kafka sink."""
+    return messages.select(F.col("msg_key").cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"))

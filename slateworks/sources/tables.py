@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from slateworks.schemas import TABLES
 from slateworks.sources import files
-from slateworks.workspace import materialize
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,7 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a Parquet file, or of a folder that files keep arriving in, as a stream; oldest files first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would skip a file that turns up a week older than the newest one.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a plain file, but takes a pattern that matches just that file or folder.
@@ -65,11 +65,3 @@ def append_files(writer: DataFrameWriter, path: str) -> None:
     """
     attempt = str(secrets.randbelow(2**31))
     writer.option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(path)
-
-
-def append_absent(rows: DataFrame, path: str, keys: list[str]) -> int:
-    """Append the rows whose keys the table lacks, so that a repeated call adds nothing. Returns their number."""
-    absent = materialize(rows.join(read_or_empty(rows.sparkSession, path, rows.schema), keys, "left_anti"), "absent")
-    if count := absent.count():
-        append_files(absent.write, path)
-    return count

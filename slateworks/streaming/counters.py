@@ -10,7 +10,6 @@ from slateworks.functions.time import HOUR, MINUTE
 from slateworks.operators import running_state, serving_metrics, traffic
 from slateworks.operators.candidates import POOL_SIZE, click_counts
 from slateworks.operators.relational import top_per_group
-from slateworks.sources.keyed_table import KeyedTable
 from slateworks.streaming.runner import RunningTable
 
 FUNNEL_COLUMNS = "impressions bigint, clicks bigint, add_to_carts bigint, purchases bigint"
@@ -65,10 +64,13 @@ class ServedCounts(RunningTable):
 
 
 class TrendingItems(RunningTable):
-    """The most clicked items of sliding windows. A batch ranks only the windows that its clicks fall in."""
+    """The most clicked items of sliding windows.
 
-    keys = ["window_end"]
-    schema = "window_end timestamp, leaders array<struct<item_id string, clicks bigint, rank int>>"
+    Counts only rise, so a window's leaders are always among its earlier leaders and the items that a batch changed.
+    """
+
+    keys = ["window_end", "item_id"]
+    schema = "window_end timestamp, item_id string, clicks bigint, rank int"
 
     def __init__(
         self,
@@ -81,18 +83,13 @@ class TrendingItems(RunningTable):
         super().__init__(spark, path)
         self.window = [f"{span.total_seconds()} seconds" for span in (length, slide)]
         self.size = size
-        self.counts = KeyedTable(
-            spark, f"{path}/counts", ["window_end", "item_id"], "window_end timestamp, item_id string, clicks bigint"
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counts = stream.where(is_type("click")).groupBy(F.window("ts", *self.window), "item_id").count()
         return counts.select(F.col("window.end").alias("window_end"), "item_id", F.col("count").alias("clicks"))
 
-    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        windows = self.counts.upsert(batch, batch_id).select("window_end").distinct()
-        leaders = top_per_group(self.counts.read(windows), ["window_end"], [F.desc("clicks"), "item_id"], self.size)
-        return leaders.groupBy("window_end").agg(F.collect_list(F.struct("item_id", "clicks", "rank")).alias("leaders"))
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        return top_per_group(batch, ["window_end"], [F.desc("clicks"), "item_id"], self.size)
 
-    def read(self) -> DataFrame:
-        return self.table.read().select("window_end", F.inline("leaders"))
+    def combine(self, leaders: DataFrame) -> DataFrame:
+        return self.changed_rows(leaders.groupBy(*self.keys).agg(F.max("clicks").alias("clicks")))

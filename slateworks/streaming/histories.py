@@ -1,93 +1,118 @@
 """Running state that depends on the order of events: recent clicks, and counters that restart after an idle gap.
 
 A late event can join two runs of activity that looked separate, so a timeout must not forget anything. Each batch
-is reduced to mergeable summaries, these are merged with the stored ones of the same users, and only those users'
-results are written anew. Expiry is applied when the result is read.
+stores mergeable summaries of just its own events. Runs are put together, and expiry is applied, when a result is
+read, and then only for the users that the reader asks for.
 """
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateworks.operators import running_state as state
+from slateworks.operators.recommend import ServingState
 from slateworks.operators.running_state import FATIGUE_LIFETIME, PAIR, RECENT_CLICKS, USER_LIFETIME
-from slateworks.sources.keyed_table import KeyedTable
 from slateworks.streaming.counters import FUNNEL_COLUMNS
-from slateworks.streaming.runner import RunningTable
+from slateworks.streaming.runner import RunningJob, RunningTable
+from slateworks.workspace import side_by_side
 
 _SPAN_COLUMNS = "span timestamp, first_ts timestamp, last_ts timestamp"
 
 
-class ExpiringTable(RunningTable):
-    """A running table whose rows carry ``expires_at``."""
-
-    def read(self, now: datetime | None = None) -> DataFrame:
-        """The rows that have not expired at ``now``, by default the present."""
-        return state.unexpired(self.table.read(), now or datetime.now(UTC))
-
-
 class RecentItems(RunningTable):
-    """Each user's newest clicks. A list never gets shorter, so writing its places overwrites all of the old one."""
+    """Each user's ``count`` newest clicks."""
 
     keys = ["user_id", "recency"]
     schema = "user_id string, recency int, item_id string, ts timestamp, event_id string"
-    prepare = staticmethod(state.clicks_of)
 
     def __init__(self, spark: SparkSession, path: str, count: int = RECENT_CLICKS):
+        self.combine = partial(state.newest_clicks, count=count)
         super().__init__(spark, path)
-        self.count = count
 
-    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        stored = self.table.read(batch.select("user_id").distinct(), before=batch_id).drop("recency")
-        return state.newest_clicks(stored.unionByName(batch), self.count)
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        return self.combine(state.clicks_of(batch))
 
     def read(self) -> DataFrame:
         return self.table.read().select("user_id", "recency", "item_id", F.col("ts").alias("clicked_at"))
 
 
-class FatigueCounts(ExpiringTable):
+class FatigueCounts(RunningTable):
     """How often each user has seen each item since the pair was last idle for longer than ``lifetime``."""
 
-    keys = PAIR
-    schema = "user_id string, item_id string, seen bigint, expires_at timestamp"
+    keys = [*PAIR, "span"]
+    schema = f"user_id string, item_id string, {_SPAN_COLUMNS}, seen bigint"
+    combine = staticmethod(state.merge_fatigue_spans)
 
     def __init__(self, spark: SparkSession, path: str, lifetime: timedelta = FATIGUE_LIFETIME):
         super().__init__(spark, path)
         self.lifetime = lifetime
-        self.spans = KeyedTable(
-            spark, f"{path}/spans", [*PAIR, "span"], f"user_id string, item_id string, {_SPAN_COLUMNS}, seen bigint"
-        )
 
-    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        new = state.fatigue_spans(batch, self.lifetime)
-        spans = self.spans.merge(new, state.merge_fatigue_spans, new.select(*PAIR), batch_id)
-        return state.fatigue_state(spans, self.lifetime)
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        return state.fatigue_spans(batch, self.lifetime)
+
+    def read(self, now: datetime | None = None) -> DataFrame:
+        """The pairs that have not expired at ``now``, by default the present."""
+        spans = partial(state.spans_since, self.table.read())
+        return state.live_fatigue(spans, now or datetime.now(UTC), self.lifetime)
 
 
-class UserState(ExpiringTable):
+class UserState(RunningTable):
     """Each user's counters, category clicks and recent items under one lifetime, which any event renews."""
 
-    keys = ["user_id"]
-    schema = f"""
-        user_id string, live_since timestamp, last_seen_ts timestamp, expires_at timestamp, {FUNNEL_COLUMNS},
-        revenue decimal(20,2), category_clicks map<string, bigint>, recent_items array<string>
-    """
+    keys = ["user_id", "span", "category"]
+    schema = f"user_id string, category string, {_SPAN_COLUMNS}, {FUNNEL_COLUMNS}, revenue decimal(20,2)"
+    combine = staticmethod(state.merge_user_spans)
 
     def __init__(self, spark: SparkSession, path: str, lifetime: timedelta = USER_LIFETIME):
         super().__init__(spark, path)
         self.lifetime = lifetime
         self.recent = RecentItems(spark, f"{path}/recent")
-        self.spans = KeyedTable(
-            spark,
-            f"{path}/spans",
-            ["user_id", "span", "category"],
-            f"user_id string, category string, {_SPAN_COLUMNS}, {FUNNEL_COLUMNS}, revenue decimal(20,2)",
-        )
-
-    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        new = state.user_spans(batch, self.lifetime)
-        spans = self.spans.merge(new, state.merge_user_spans, new.select("user_id"), batch_id)
-        self.recent.table.upsert(self.recent.changed_rows(state.clicks_of(batch), batch_id), batch_id)
-        clicks = self.recent.table.read(spans.select("user_id").distinct())
-        return state.with_recent_items(state.user_state(spans, self.lifetime), clicks)
+
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        return state.user_spans(batch, self.lifetime)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        writes = super().write_batch, self.recent.write_batch
+        side_by_side(batch.sparkSession, *[partial(write, batch, batch_id) for write in writes])
+
+    def read(self, now: datetime | None = None) -> DataFrame:
+        """The users who have not expired at ``now``, by default the present."""
+        users = state.unexpired(state.user_state(self.table.read(), self.lifetime), now or datetime.now(UTC))
+        return state.with_recent_items(users, self.recent.table.read())
+
+
+class ItemSummaries(RunningTable):
+    """Each item's impressions and clicks, with the category and tier of its last impression."""
+
+    keys = ["item_id"]
+    schema = """
+        item_id string, impressions bigint, clicks bigint,
+        last_shown struct<ts timestamp, event_id string, category string, price_tier smallint>
+    """
+    combine = staticmethod(state.merge_item_summaries)
+    changed_rows = staticmethod(state.item_summary)
+
+    def read(self) -> DataFrame:
+        return state.item_state(self.table.read())
+
+
+class ServingTables(RunningJob):
+    """All the state that serving needs, kept under ``path`` by one stream of events."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.users = UserState(spark, f"{path}/users")
+        self.items = ItemSummaries(spark, f"{path}/items")
+        self.fatigue = FatigueCounts(spark, f"{path}/fatigue")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        jobs = self.users, self.items, self.fatigue
+        side_by_side(batch.sparkSession, *[partial(job.write_batch, batch, batch_id) for job in jobs])
+
+    def serving_state(self, now: datetime, user_ids: DataFrame | None = None) -> ServingState:
+        """The state at ``now`` of all users or of some, as of the last batch that all three tables have."""
+        batches = min(job.table.versions() for job in (self.users, self.items, self.fatigue))
+        users, fatigue = (job.table.read(user_ids, batches) for job in (self.users, self.fatigue))
+        items = self.items.table.read(before=batches)
+        return ServingState.from_summaries(users, items, partial(state.spans_since, fatigue), now)

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slateworks.functions.time import as_utc, instant
 from slateworks.schemas import ARRIVAL_ORDER, MESSAGE_KEY
+from slateworks.sources.day_table import DayTable
 from slateworks.sources.event_log import EventLog
 from slateworks.sources.messages import first_events, inspect_messages, rejected
-from slateworks.sources.tables import append_absent
-from slateworks.streaming.runner import start_batches
+from slateworks.sources.topics import Topic
+from slateworks.streaming.arrival import start_in_arrival_order
 from slateworks.workspace import materialize, side_by_side
 
 logger = logging.getLogger(__name__)
@@ -31,13 +32,21 @@ def ingest_batch(messages: DataFrame, log: EventLog, quarantine_path: str, now:
     inserted, quarantined = side_by_side(
         messages.sparkSession,
         lambda: log.insert_absent(first_events(inspected).withColumn("ingested_at", instant(now))).count(),
-        lambda: append_absent(rejected(inspected), quarantine_path, MESSAGE_KEY),
+        lambda: _set_aside(rejected(inspected), quarantine_path),
     )
     return inserted, quarantined
 
 
+def _set_aside(malformed: DataFrame, path: str) -> int:
+    quarantine = DayTable(malformed.sparkSession, path, malformed.schema, "arrived_at", "arrival_date")
+    absent = materialize(quarantine.absent(malformed, MESSAGE_KEY), "new-rejects")
+    if count := absent.count():
+        quarantine.append(absent)
+    return count
+
+
 def start_ingest(
-    messages: DataFrame,
+    topic: Topic,
     log: EventLog,
     quarantine_path: str,
     progress_path: str,
@@ -45,7 +54,7 @@ def start_ingest(
     keep_days: int | None = None,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
 ) -> StreamingQuery:
-    """Start or resume ingesting a stream of messages, whose batches must come in the order of arrival.
+    """Start or resume ingesting a topic. Its batch size changes nothing in the log.
 
     With ``keep_days``, :meth:`EventLog.expire` runs after each batch.
     """
@@ -57,4 +66,4 @@ def start_ingest(
         if keep_days is not None:
             log.expire(now.date(), keep_days)
 
-    return start_batches(messages, write_batch, progress_path, every)
+    return start_in_arrival_order(topic, write_batch, progress_path, every)

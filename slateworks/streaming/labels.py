@@ -1,42 +1,35 @@
 """Labels for impressions, corrected as their clicks come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slateworks.functions.events import is_trainable, is_type
-from slateworks.operators.relational import join_summary
 from slateworks.schemas import EVENT_KEY
-from slateworks.sources.keyed_table import KeyedTable
 from slateworks.streaming.runner import RunningTable
 
-_IMPRESSION = [*EVENT_KEY, "user_id", "item_id"]
-
-
-def _earliest(clicks: DataFrame) -> DataFrame:
-    return clicks.groupBy("event_id").agg(F.min("first_click_ts").alias("first_click_ts"))
-
 
 class ImpressionLabels(RunningTable):
     """Every trainable impression with its label and the time of its first click.
 
-    A stream-to-stream join would need a deadline for the click. Here an impression is stored at once with label 0
-    and rewritten when a click comes; a click that comes first waits in a table of its own.
+    A stream-to-stream join would need a deadline for the click. Here an id's impressions and its first click meet in
+    Spark's state store, whichever comes first: an impression is stored at once, and again when a click comes.
     """
 
     keys = EVENT_KEY
     schema = "event_id string, ts timestamp, user_id string, item_id string, label int, first_click_ts timestamp"
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.clicks = KeyedTable(spark, f"{path}/clicks", ["event_id"], "event_id string, first_click_ts timestamp")
-
-    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        linked = batch.where(is_type("click") & F.col("impression_id").isNotNull())
-        clicks = linked.select(F.col("impression_id").alias("event_id"), F.col("ts").alias("first_click_ts"))
-        just_clicked = self.clicks.merge(clicks, _earliest, clicks.select("event_id").distinct(), batch_id)
-
-        new = batch.where(is_trainable()).select(*_IMPRESSION)
-        corrected = self.table.read(just_clicked.select("event_id"), before=batch_id).select(*_IMPRESSION)
-        waiting = self.clicks.read(new.select("event_id").distinct(), before=batch_id)
-        labelled = join_summary(new.unionByName(corrected), _earliest(just_clicked.unionByName(waiting)), "event_id")
-        return labelled.withColumn("label", F.col("first_click_ts").isNotNull().cast("int"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        is_click = is_type("click") & F.col("impression_id").isNotNull()
+        link = F.when(is_click, F.col("impression_id")).otherwise(F.col("event_id"))
+        return (
+            stream.where(is_click | is_trainable())
+            .groupBy(link.alias("event_id"))
+            .agg(
+                F.collect_list(F.when(~is_click, F.struct("ts", "user_id", "item_id"))).alias("impressions"),
+                F.min(F.when(is_click, F.col("ts"))).alias("first_click_ts"),
+            )
+        )
+
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        label = F.col("first_click_ts").isNotNull().cast("int")
+        return batch.select("event_id", F.inline("impressions"), label.alias("label"), "first_click_ts")

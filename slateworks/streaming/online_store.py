@@ -13,19 +13,20 @@ Records are maps of text fields, under the keys that serving looks up:
 """
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from slateworks.functions.time import instant, iso_text
-from slateworks.operators import running_state
+from slateworks.functions.time import iso_text
 from slateworks.operators.relational import union_all
 from slateworks.schemas import EVENT_KEY
-from slateworks.sources.keyed_table import KeyedTable
+from slateworks.sources.day_table import DayTable
 from slateworks.sources.messages import first_events, inspect_messages
-from slateworks.streaming.histories import FatigueCounts, UserState
-from slateworks.streaming.runner import RunningTable
+from slateworks.sources.topics import Topic
+from slateworks.streaming.arrival import start_in_arrival_order
+from slateworks.streaming.histories import ServingTables
 from slateworks.workspace import materialize, side_by_side
 
 # The store's name for each funnel counter.
@@ -36,54 +37,38 @@ _COUNTER_FIELDS = {
     "purchase": "purchases",
 }
 
-_ITEM_SUMMARY = """
-    item_id string, impressions bigint, clicks bigint,
-    last_shown struct<ts timestamp, event_id string, category string, price_tier smallint>
-"""
-
 
-class OnlineStore(RunningTable):
+class OnlineStore:
     """The store under ``path``. Malformed messages are skipped, and an event that is sent again counts once.
 
-    The popularity record has a field for every item, so it is stored in one ``part`` per item.
+    Each batch upserts the keys that it changes into the :class:`ServingTables`, from which serving reads directly.
     """
 
-    keys = ["store_key", "part"]
-    schema = "store_key string, part string, fields map<string, string>, expires_at timestamp"
-
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.counted = KeyedTable(spark, f"{path}/counted", EVENT_KEY, "event_id string, ts timestamp")
-        self.users = UserState(spark, f"{path}/users")
-        self.fatigue = FatigueCounts(spark, f"{path}/fatigue")
-        self.items = KeyedTable(spark, f"{path}/items", ["item_id"], _ITEM_SUMMARY)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        counts = F.count("*").alias("read"), F.count("reason").alias("malformed")
-        return inspect_messages(stream).observe("messages", *counts)
-
-    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        offered = materialize(first_events(batch), "batch")
-        repeats = materialize(self.counted.read(offered.select(*EVENT_KEY), before=batch_id), "repeats")
+        self.tables = ServingTables(spark, path)
+        self.counted = DayTable(spark, f"{path}/counted", "event_id string, ts timestamp, batch_id long", "ts", "day")
+
+    def start(self, topic: Topic, progress_path: str, every: timedelta | None = None) -> StreamingQuery:
+        """Start or resume reading the topic. Its batch size changes nothing in the store."""
+        return start_in_arrival_order(topic, self.write_batch, progress_path, every)
+
+    def write_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Count the events that no earlier batch had. They are looked up only around their own times."""
+        offered = materialize(first_events(inspect_messages(messages)), "batch")
+        earlier = self.counted.read_periods(self.counted.periods_of(offered)).where(F.col("batch_id") < batch_id)
+        repeats = materialize(earlier.join(offered, EVENT_KEY, "left_semi"), "repeats")
         events = offered.join(repeats, EVENT_KEY, "left_anti")
-        *records, _ = side_by_side(
-            batch.sparkSession,
-            lambda: _user_records(self.users.changed_rows(events, batch_id)),
-            lambda: _fatigue_records(self.fatigue.changed_rows(events, batch_id)),
-            lambda: _item_records(self._changed_items(events, batch_id)),
-            lambda: self.counted.upsert(events, batch_id),
+        side_by_side(
+            messages.sparkSession,
+            lambda: self.tables.write_batch(events, batch_id),
+            lambda: self.counted.append(events.withColumn("batch_id", F.lit(batch_id).cast("long"))),
         )
-        return union_all(records)
-
-    def _changed_items(self, events: DataFrame, batch_id: int) -> DataFrame:
-        new = running_state.item_summary(events)
-        merged = self.items.merge(new, running_state.merge_item_summaries, new.select("item_id"), batch_id)
-        return running_state.item_state(merged)
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """One row per key and field, without the keys that have expired at ``now``, by default the present."""
-        live = F.col("expires_at").isNull() | (F.col("expires_at") >= instant(now or datetime.now(UTC)))
-        return self.table.read().where(live).select("store_key", F.explode("fields").alias("field", "field_value"))
+        users, fatigue, items = self.tables.users.read(now), self.tables.fatigue.read(now), self.tables.items.read()
+        records = union_all([_user_records(users), _fatigue_records(fatigue), _item_records(items)])
+        return records.select("store_key", F.explode("fields").alias("field", "field_value"))
 
 
 def _fields(values: Mapping[str, Column]) -> Column:
@@ -96,13 +81,8 @@ def _if_counted(counter: str) -> Column:
     return F.nullif(F.col(counter), F.lit(0))
 
 
-def _record(key: Column, fields: Column, expires: bool, part: Column | None = None) -> Column:
-    return F.struct(
-        key.alias("store_key"),
-        (F.lit("") if part is None else part).alias("part"),
-        fields.cast("map<string, string>").alias("fields"),
-        (F.col("expires_at") if expires else F.lit(None).cast("timestamp")).alias("expires_at"),
-    )
+def _record(key: Column, fields: Column) -> Column:
+    return F.struct(key.alias("store_key"), fields.cast("map<string, string>").alias("fields"))
 
 
 def _user_records(users: DataFrame) -> DataFrame:
@@ -113,23 +93,21 @@ def _user_records(users: DataFrame) -> DataFrame:
         "cat": F.col("category_clicks"),
         "recent": F.map_from_entries(F.transform("recent_items", lambda item, place: F.struct(place, item))),
     }
-    records = [
-        _record(F.format_string(f"f:u:%s:{name}", "user_id"), fields, expires=True) for name, fields in contents.items()
-    ]
+    records = [_record(F.format_string(f"f:u:%s:{name}", "user_id"), fields) for name, fields in contents.items()]
     return users.select(F.inline(F.array(*records)))
 
 
 def _fatigue_records(pairs: DataFrame) -> DataFrame:
     key = F.format_string("f:u:%s:seen:%s", "user_id", "item_id")
-    return pairs.select(F.inline(F.array(_record(key, _fields({"count": F.col("seen")}), expires=True))))
+    return pairs.select(F.inline(F.array(_record(key, _fields({"count": F.col("seen")})))))
 
 
 def _item_records(items: DataFrame) -> DataFrame:
     stats = {name: _if_counted(name) for name in ("impressions", "clicks")}
     stats |= {name: F.col(name) for name in ("category", "price_tier")}
-    popularity = _record(F.lit("f:pop:1h"), F.create_map("item_id", "clicks"), expires=False, part=F.col("item_id"))
+    popularity = _record(F.lit("f:pop:1h"), F.create_map("item_id", "clicks"))
     records = F.array(
-        _record(F.format_string("f:i:%s:stats", "item_id"), _fields(stats), expires=False),
+        _record(F.format_string("f:i:%s:stats", "item_id"), _fields(stats)),
         F.when(F.col("clicks") > 0, popularity),
     )
     return items.select(F.inline(F.array_compact(records)))

@@ -1,23 +1,50 @@
 """Answers to a stream of recommendation requests."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slateworks.operators.recommend import Recommender
+from slateworks.operators.recommend import Recommender, is_answerable
+from slateworks.sources.serving_log import ServingLog
 from slateworks.streaming.runner import RunningTable
+from slateworks.workspace import materialize
 
 
 class Responses(RunningTable):
-    """One stored response per request. A request that cannot be answered gets the status ``rejected``."""
+    """One stored response per request. A request that cannot be answered gets the status ``rejected``.
+
+    ``recommender_for`` is asked anew with each batch of requests, so it can bring the latest state and models.
+    The answers are also recorded in the ``log``, if there is one.
+    """
 
     keys = ["request_id"]
     schema = "request_id bigint, status string, cold_start boolean, item_count int, item_ids string"
 
-    def __init__(self, spark: SparkSession, path: str, recommender: Recommender):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        recommender_for: Callable[[DataFrame], Recommender],
+        log: ServingLog | None = None,
+    ):
         super().__init__(spark, path)
-        self.recommender = recommender
+        self.recommender_for = recommender_for
+        self.log = log
 
-    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.recommender.respond(batch).withColumns(
-            {"item_count": F.array_size("served"), "item_ids": F.array_join("served.item_id", ",")}
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        calls = self.recommender_for(batch).calls(batch)
+        if self.log:
+            calls = materialize(calls, "calls")
+            self.log.record(calls)
+            # A replayed batch may see newer state. Its responses have to be those that were logged the first time.
+            calls = self.log.read_periods(self.log.periods_of(calls)).join(calls, "call_id", "left_semi")
+        answered = calls.select(
+            F.col("call_id").alias("request_id"),
+            F.lit("ok").alias("status"),
+            "cold_start",
+            F.size("served").alias("item_count"),
+            F.array_join("served.item_id", ",").alias("item_ids"),
         )
+        refused = batch.where(~is_answerable()).select("request_id", F.lit("rejected").alias("status"))
+        return answered.unionByName(refused, allowMissingColumns=True)

@@ -1,17 +1,27 @@
 """What all streaming jobs share: how they are started, and the stored table that they keep current."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from slateworks.sources import files
+from slateworks.sources.event_log import EventLog
 from slateworks.sources.keyed_table import KeyedTable
+from slateworks.sources.tables import stream_parquet
 from slateworks.workspace import scratch_space
 
+BatchWriter = Callable[[DataFrame, int], None]
+
+
+class RebuildNeeded(RuntimeError):
+    """Days of a log were replaced after a stream began to count them."""
+
 
 def start_batches(
-    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], progress_path: str, every: timedelta | None
+    stream: DataFrame, write_batch: BatchWriter, progress_path: str, every: timedelta | None
 ) -> StreamingQuery:
     """Call ``write_batch`` at the interval ``every``; without one, until the present input is used up.
 
@@ -28,33 +38,66 @@ def start_batches(
     return writer.foreachBatch(write_and_tidy).trigger(**trigger).start()
 
 
-class RunningTable:
-    """A table under ``path`` that a stream updates after each batch and that anyone may read meanwhile.
+class RunningJob(ABC):
+    """Stores each batch of a stream without reading what earlier batches stored, so history does not slow it down.
 
     No job sets a watermark: an event counts however late it is.
     """
 
-    keys: Sequence[str]
-    schema: str
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/result", self.keys, self.schema)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. An aggregate here passes on only the keys that a batch changed."""
         return stream
 
-    def changed_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The new result rows of the keys that a prepared batch touches."""
-        return batch
+    @abstractmethod
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a prepared batch. A second call with the same id changes nothing."""
 
     def start(self, stream: DataFrame, progress_path: str, every: timedelta | None = None) -> StreamingQuery:
-        """Start or resume the job; see :func:`start_batches`."""
+        """Start or resume the job on a stream that delivers each row once; see :func:`start_batches`."""
+        return start_batches(self.prepare(stream), self.write_batch, progress_path, every)
+
+    def follow(
+        self, log: EventLog, progress_path: str, every: timedelta | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job on the events of a log, as they are appended.
+
+        A backfill writes days anew, and their events would count twice. So once a day has been replaced the job stops
+        with :class:`RebuildNeeded`, before it stores anything more.
+        """
+        note = f"{progress_path}/log-revision"
+        if not files.exists(log.spark, note):
+            files.write_note(log.spark, note, str(log.revision()))
+        revision = int(files.read_note(log.spark, note))
 
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            self.table.upsert(self.changed_rows(batch, batch_id), batch_id)
+        def require_same_log() -> None:
+            if log.revision() != revision:
+                raise RebuildNeeded(f"Days of {log.path} were replaced. Rebuild with a new store and progress folder.")
+
+        def write_checked(batch: DataFrame, batch_id: int) -> None:
+            require_same_log()
+            self.write_batch(batch, batch_id)
+
+        require_same_log()
+        events = stream_parquet(log.spark, log.path, log.schema, files_per_batch)
+        return start_batches(self.prepare(events), write_checked, progress_path, every)
+
+
+class RunningTable(RunningJob):
+    """A :class:`KeyedTable` under ``path`` that a stream updates after each batch and anyone may read meanwhile."""
+
+    keys: Sequence[str]
+    schema: str
+    combine: Callable[[DataFrame], DataFrame] | None = None
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, f"{path}/result", self.keys, self.schema, self.combine)
+
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        """What to store for the keys that a prepared batch touches."""
+        return batch
 
-        return start_batches(self.prepare(stream), write_batch, progress_path, every)
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(self.changed_rows(batch), batch_id)
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""

@@ -3,11 +3,12 @@
 import pytest
 
 from slateworks import cli
-from slateworks.plans.inputs import read_events
-from slateworks.schemas import EVENT
+from slateworks.plans.inputs import read_calls, read_events
+from slateworks.schemas import EVENT, MESSAGE, REQUEST
 from slateworks.sources.event_log import EventLog
 from slateworks.streaming.counters import UserStats
-from tests.builders import at, event, event_table, values
+from slateworks.streaming.responses import Responses
+from tests.builders import at, click, event, event_table, message, payload, values, write_table
 from tests.comparison import assert_same_rows, defined_rows
 
 
@@ -24,7 +25,7 @@ def test_a_replayed_log_is_ingested_checked_and_served(run, spark, odd_dir, tmp_
     events, now = read_events(spark, odd_dir), at().isoformat()
     log, topic, out = (tmp_path / name for name in ("log", "topic", "out"))
 
-    assert run("replay", log=EventLog.working_copy(events).path, out=topic) == 0
+    assert run("replay", log=EventLog.working_copy(events).path, topic=topic) == 0
     assert run("ingest", topic=topic, log=log, quarantine=tmp_path / "bad", progress=tmp_path / "progress") == 0
     assert values(EventLog(spark, str(log)).read(), *EVENT.names) == values(events, *EVENT.names)
 
@@ -50,6 +51,20 @@ def test_a_stream_follows_the_log_as_a_database_is_imported(run, spark, tmp_path
         assert values(UserStats(spark, str(store)).read(), "impressions") == [days]
 
 
+def test_responses_follow_a_click_that_arrives_between_two_batches(run, spark, tmp_path):
+    topic, requests, online, store = (tmp_path / name for name in ("topic", "requests", "online", "store"))
+    for batch, items in enumerate(["a", "bb"]):
+        clicks = [payload(click(f"{item}{number}", at(), None, item_id=item)) for number, item in enumerate(items)]
+        write_table(topic / f"{batch}.parquet", MESSAGE, [message(*sent) for sent in enumerate(clicks, 10 * batch)])
+        request = {"request_id": batch, "user_id": "u", "requested_at": at()}
+        write_table(requests / f"{batch}.parquet", REQUEST, [request])
+        assert run("online-store", topic=topic, store=online, progress=tmp_path / "feature-progress") == 0
+        places = {"requests": requests, "online_store": online, "store": store, "progress": tmp_path / "progress"}
+        assert run("respond", **places, models=tmp_path / "none", now=at().isoformat()) == 0
+    assert values(Responses(spark, str(store), None).read(), "request_id", "item_ids") == [(0, "a"), (1, "b,a")]
+    assert values(read_calls(spark, str(store)), "served.item_id") == [["a"], ["b", "a"]]
+
+
 @pytest.mark.parametrize("command", [name for name, *_ in cli._commands])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit):

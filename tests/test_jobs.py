@@ -1,6 +1,8 @@
 """Batch jobs can be stopped and rerun, and say when something is wrong."""
 
 import logging
+import re
+from collections import Counter
 from datetime import date, timedelta
 from itertools import product
 
@@ -9,19 +11,23 @@ from pyspark.sql import functions as F
 
 from slateworks.jobs.backfill import backfill, open_ledger
 from slateworks.jobs.batch_features import USERS, BatchFeatureStore, run_hourly_features, write_snapshot
-from slateworks.jobs.recommendations import answer_requests
+from slateworks.jobs.recommendations import answer_requests, load_recommender
+from slateworks.jobs.training_sets import build_ranking_set
 from slateworks.jobs.validation import InvalidLog, validate_log
 from slateworks.models.folder import ModelFolder
 from slateworks.operators.recommend import ServingState
+from slateworks.operators.traffic import freshness
+from slateworks.plans import monitoring
 from slateworks.plans.features import publish_batch_features
+from slateworks.plans.inputs import read_calls, read_events
 from slateworks.plans.sql import definition
 from slateworks.schemas import CATALOG, REQUEST
 from slateworks.sources.csv_files import EVENT_FILE
 from slateworks.sources.event_log import EventLog
 from slateworks.sources.keyed_table import KeyedTable
-from slateworks.sources.tables import small_table
+from slateworks.sources.tables import read_table, small_table
 from tests.builders import at, click, csv_line, event, event_line, event_table, values
-from tests.comparison import open_duckdb
+from tests.comparison import defined_rows, open_duckdb, plan_of, recorded_frames
 
 
 def test_a_stopped_backfill_resumes_to_the_same_log(spark, tmp_path, monkeypatch):
@@ -129,6 +135,55 @@ def test_requests_are_answered_without_models_and_everything_is_recorded(spark,
         (1, 2, "i", round(10 / 100 * (1 + 3 / 4) * 0.6**2, 6)),
         (2, 1, "i", round(10 / 100 + 9 * 0.0002, 6)),
     ]
-    assert values(spark.read.parquet(f"{tmp_path}/served_counts")) == [("i", 2), ("unshown", 1)]
+    assert values(spark.read.parquet(f"{tmp_path}/served_counts").drop("call_date")) == [("i", 2), ("unshown", 1)]
     assert values(spark.read.parquet(f"{tmp_path}/rejected_requests"), "request_id") == [3, 4]
     assert "no ranker" in caplog.text and "no retriever" in caplog.text
+
+
+def test_monitoring_reads_the_log_of_all_runs_answers(spark, odd_dir, tmp_path):
+    state, folder = ServingState.from_events(read_events(spark, odd_dir), at()), str(tmp_path)
+    for half in (0, 1, 1):
+        requests = read_table(spark, odd_dir, "rec_requests").where(F.pmod("request_id", F.lit(2)) == half)
+        answer_requests(requests, state, ModelFolder(spark, odd_dir), folder)
+
+    served = defined_rows("recommend_for_requests", odd_dir).to_pandas()
+    counts = spark.read.parquet(f"{folder}/served_counts").groupBy("item_id").sum("times_served")
+    assert dict(values(counts)) == Counter(served.item_id)
+    mix = monitoring.retrieval_source_mix(spark, folder).groupBy("retrieved_via").sum("served_items")
+    assert dict(values(mix)) == Counter(served.retrieved_via)
+    warm = served[~served.cold_start].request_id.nunique()
+    health = monitoring.hourly_serving_health(spark, folder).groupBy().sum("calls", "eligible_calls", "tower_hits")
+    assert values(health) == [(served.request_id.nunique(), warm, warm)]
+    diversity = dict(values(monitoring.served_score_diversity(spark, folder), "call_id", "distinct_top10"))
+    assert diversity == served[served["rank"] <= 10].groupby("request_id").model_score.nunique().to_dict()
+    assert set(values(read_calls(spark, folder), "retrieval_s", "ranking_s", "rerank_s")) == {(None, None, None)}
+
+
+def test_candidates_are_never_shuffled_by_item(spark_as_if_large, odd_dir):
+    state = ServingState.from_events(read_events(spark_as_if_large, odd_dir), at())
+    recommender = load_recommender(state, ModelFolder(spark_as_if_large, odd_dir))
+    plan = plan_of(recommender.recommend(read_table(spark_as_if_large, odd_dir, "rec_requests")))
+    assert "hashpartitioning(user_id" in plan
+    assert not re.search(r"hashpartitioning\([^)]*item_id", plan)
+
+
+def test_the_gate_scans_the_log_three_times(spark, odd_dir):
+    events = read_events(spark, odd_dir)
+    with recorded_frames() as frames:
+        validate_log(events, read_table(spark, odd_dir, "item_catalog"), strict=False)
+    assert sum(len(re.findall(r"FileScan parquet \[[^]]*event_type", plan_of(frame))) for frame in frames) == 3
+
+
+def test_a_training_sets_counters_are_not_computed_again_for_its_sort(spark, odd_dir, tmp_path):
+    with recorded_frames() as frames:
+        build_ranking_set(read_events(spark, odd_dir), f"{tmp_path}/set")
+    (sorting,) = [plan for plan in map(plan_of, frames) if "rangepartitioning(ts" in plan]
+    assert not re.search("Window|Join", sorting)
+
+
+@pytest.mark.parametrize("days", [0, 2, 90])
+def test_freshness_reads_older_days_only_if_it_has_to(spark, days):
+    log = EventLog.working_copy(event_table(spark, event("new", at(days=-days)), event("old", at(days=-200))))
+    age = freshness(log.read(), at())
+    assert values(age, "freshness_s") == [days * 86_400]
+    assert ("PartitionFilters: [isnotnull(event_date" in plan_of(age)) == (days < 30)

@@ -65,6 +65,11 @@ def test_kafka_records_become_messages(spark):
     assert values(messages.from_kafka(records), *MESSAGE.names) == [(2, 7, "ü", at(), payload(GOOD))]
 
 
+def test_replayed_events_become_kafka_records_keyed_by_user(spark):
+    sent = messages.encode_events(event_table(spark, event("e", at(), user_id="ü")), at())
+    assert values(messages.to_kafka(sent), "key", "value") == [("ü".encode(), sent.first().payload.encode())]
+
+
 def test_plain_and_gzip_files_give_the_same_records_and_counts(spark, tmp_path):
     lines = [event_line(GOOD), "", event_line(GOOD, user_id=""), event_line(GOOD).replace("home", '"home')]
     text = "\r\n".join([csv_files.EVENT_HEADER, *lines]).encode()
@@ -75,6 +80,19 @@ def test_plain_and_gzip_files_give_the_same_records_and_counts(spark, tmp_path):
     assert loaded.records.select(*GOOD).toArrow().to_pylist() == [GOOD, GOOD]
 
 
+def test_only_a_files_first_line_is_its_header_even_across_pieces(spark, tmp_path):
+    texts = [event_line(GOOD, event_id=f"line{number}") for number in range(1, 8)]
+    texts[3] = csv_files.EVENT_HEADER
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lines = session.createDataFrame(list(enumerate(texts, start=1)), "line_no long, line string")
+    csv_files.write_lines(lines, f"{tmp_path}/a.csv")
+    loaded = csv_files.read_event_files(spark, [f"{tmp_path}/a.csv"])
+    assert len(files.list_files(spark, f"{tmp_path}/a.csv")) > 1
+    assert (loaded.valid, loaded.invalid) == (5, 1)
+    assert values(loaded.records, "event_id") == ["line2", "line3", "line5", "line6", "line7"]
+
+
 def test_an_export_loads_again_and_a_rerun_replaces_it(spark, tmp_path):
     awkward = event("e", at(microseconds=1_999), surface=' "a", b\\ ', item_id="映画", impression_id=None)
     csv_files.export_events(event_table(spark, event("stale", at(days=-9))), f"{tmp_path}/export")
@@ -167,6 +185,18 @@ def test_a_keyed_table_keeps_each_keys_newest_row_across_merges(spark, tmp_path)
     assert values(table.read(before=2)) == [(None, 0), ("a", 0), ("b", 1)]
 
 
+def test_a_keyed_table_finds_its_folders_among_thousands_with_few_lookups(spark, tmp_path, monkeypatch):
+    for width in (1, 16, 256, 4096):
+        for start in range(0, 5_000 - width + 1, width):
+            (folder := tmp_path / f"versions-{start:012d}-{start + width - 1:012d}").mkdir()
+            (folder / "_SUCCESS").touch()
+    lookups, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *where: lookups.append(where) or exists(*where))
+    monkeypatch.delattr(files, "subfolders")
+    assert KeyedTable(spark, str(tmp_path), ["id"], "id long").versions() == 5_000
+    assert len(lookups) < 40
+
+
 def test_a_keyed_table_ignores_retries_and_unfinished_writes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], "id long")
     table.upsert(spark.range(1), version=0)

@@ -1,5 +1,6 @@
 """However events are batched, delayed or replayed after a crash, a stream ends with what a batch job would give."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -10,19 +11,24 @@ from pyspark.sql import functions as F
 
 from slateworks.jobs.recommendations import load_recommender
 from slateworks.models.folder import ModelFolder
-from slateworks.operators.recommend import ServingState
+from slateworks.operators.recommend import ServingState, asking_users
 from slateworks.operators.running_state import lists_as_text
 from slateworks.plans.inputs import read_events
-from slateworks.schemas import ARRIVAL_ORDER, EVENT_LOG, TABLES
+from slateworks.schemas import ARRIVAL_ORDER, EVENT_LOG, MESSAGE, TABLES
+from slateworks.sources import files
 from slateworks.sources.event_log import EventLog
-from slateworks.sources.tables import read_table, stream_parquet, stream_table, table_path
+from slateworks.sources.tables import read_table, small_table, stream_parquet, table_path
+from slateworks.sources.topics import FileTopic, KafkaTopic
 from slateworks.streaming import counters, histories
-from slateworks.streaming.ingest import start_ingest
+from slateworks.streaming.arrival import start_in_arrival_order
+from slateworks.streaming.ingest import ingest_batch, start_ingest
 from slateworks.streaming.labels import ImpressionLabels
 from slateworks.streaming.online_store import OnlineStore
 from slateworks.streaming.responses import Responses
-from tests.builders import at, event, values, write_table
-from tests.comparison import assert_same_rows, defined_rows, start_all
+from slateworks.streaming.runner import RebuildNeeded
+from slateworks.workspace import side_by_side
+from tests.builders import at, click, event, event_table, message, payload, values, write_table
+from tests.comparison import assert_same_rows, defined_rows, recorded_frames, start_all
 
 # Each job's source table and class, by the name of the definition that it has to match.
 JOBS = {
@@ -51,12 +57,21 @@ def feed_with_a_crash(spark, data_dir, source, folder: Path, start):
     for batch in range(3):
         third = rows[batch * len(rows) // 3 : (batch + 1) * len(rows) // 3]
         write_table(folder / "source" / f"{batch}.parquet", TABLES[source], third)
-        start(stream_parquet(spark, f"{folder}/source", TABLES[source]), f"{folder}/progress").awaitTermination()
+        path = f"{folder}/source"
+        stream = FileTopic(spark, path) if source == "event_messages" else stream_parquet(spark, path, TABLES[source])
+        start(stream, f"{folder}/progress").awaitTermination()
         if batch == 1:
             for record in ("1", ".1.crc"):
                 (folder / "progress" / "commits" / record).unlink()
 
 
+def write_aged(folder: Path, files_of_messages: list[list[dict]], first_age: int = 0):
+    """Files that a stream reads in the order given."""
+    for age, rows in enumerate(files_of_messages, start=first_age):
+        write_table(folder / f"{age}.parquet", MESSAGE, rows)
+        os.utime(folder / f"{age}.parquet", (at(seconds=age).timestamp(),) * 2)
+
+
 @pytest.fixture(scope="module")
 def after_a_crash(spark, odd_dir, tmp_path_factory, request):
     root = tmp_path_factory.mktemp("streams")
@@ -65,13 +80,14 @@ def after_a_crash(spark, odd_dir, tmp_path_factory, request):
         (source, kind), settings = JOBS[name], []
         if kind is Responses:
             state = ServingState.from_events(read_events(spark, odd_dir), at())
-            settings = [load_recommender(state, ModelFolder(spark, odd_dir), "popularity_only")]
+            settings = [lambda requests: load_recommender(state, ModelFolder(spark, odd_dir), "popularity_only")]
 
         def job():
             return kind(spark, f"{root}/{name}/state", *settings)
 
         feed_with_a_crash(spark, odd_dir, source, root / name, lambda *where: job().start(*where))
-        result = job().read(at()) if issubclass(kind, histories.ExpiringTable | OnlineStore) else job().read()
+        expires = kind in (histories.UserState, histories.FatigueCounts, OnlineStore)
+        result = job().read(at()) if expires else job().read()
         return (lists_as_text(result) if kind is histories.UserState else result).toArrow()
 
     yield from start_all(run, request)
@@ -95,7 +111,7 @@ def test_ingestion_stores_each_event_and_each_bad_message_once(spark, odd_dir, t
     marked = log.read().withColumn("inserted", inserted).drop("ingested_at")
     assert_same_rows(marked.toArrow(), defined_rows("ingest_event_stream", odd_dir))
     assert_same_rows(log.read().where(~inserted).drop("event_date").toArrow(), stored.toArrow())
-    quarantined = spark.read.parquet(f"{tmp_path}/quarantine")
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine").drop("arrived_at", "arrival_date")
     assert_same_rows(quarantined.toArrow(), defined_rows("quarantine_event_messages", odd_dir))
 
 
@@ -116,11 +132,91 @@ def test_a_late_impression_joins_two_runs_of_fatigue(spark, tmp_path):
 
 
 def test_serving_can_read_the_state_that_the_streams_keep(spark, odd_dir, tmp_path):
-    kinds = histories.UserState, counters.ItemStats, histories.FatigueCounts
-    users, items, fatigue = jobs = [kind(spark, f"{tmp_path}/{kind.__name__}") for kind in kinds]
-    events = stream_table(spark, odd_dir, "event_log")
-    for running in [job.start(events, f"{tmp_path}/progress-{number}") for number, job in enumerate(jobs)]:
-        running.awaitTermination()
-    state = ServingState(users.read(at()), items.read(), fatigue.read(at()))
-    answers = load_recommender(state, ModelFolder(spark, odd_dir)).recommend(read_table(spark, odd_dir, "rec_requests"))
+    kept, requests = histories.ServingTables(spark, f"{tmp_path}/state"), read_table(spark, odd_dir, "rec_requests")
+    feed_with_a_crash(spark, odd_dir, "event_log", tmp_path, kept.start)
+    state = kept.serving_state(at(), asking_users(requests))
+    answers = load_recommender(state, ModelFolder(spark, odd_dir)).recommend(requests)
     assert_same_rows(answers.toArrow(), defined_rows("recommend_for_requests", odd_dir))
+
+
+@pytest.mark.parametrize("batch_size", [1, 2, None])
+def test_the_first_copy_to_arrive_wins_whichever_file_is_read_first(spark, tmp_path, batch_size):
+    def copy(name, partition, second):
+        sent = payload(event(name, at(), item_id=f"{name} from {partition}"))
+        return message(ord(name), sent, partition_id=partition, arrived_at=at(seconds=second))
+
+    oldest, middle = [copy("a", 0, 1), copy("b", 0, 8), copy("c", 2, 5)], [copy("b", 1, 3), copy("d", 1, 9)]
+    write_aged(tmp_path / "the topic", [oldest, middle, [], [copy("a", 3, 4), copy("c", 1, 5), copy("d", 3, 6)]])
+    topic = FileTopic(spark, f"{tmp_path}/the topic", batch_size)
+    log, store = EventLog(spark, f"{tmp_path}/log"), OnlineStore(spark, f"{tmp_path}/store")
+    for running in start_ingest(topic, log, f"{tmp_path}/bad", f"{tmp_path}/p1"), store.start(topic, f"{tmp_path}/p2"):
+        running.awaitTermination()
+
+    winners = ["a from 0", "b from 1", "c from 1", "d from 3"]
+    assert values(log.read(), "item_id") == winners
+    assert values(store.tables.items.read(), "item_id", "impressions") == [(item, 1) for item in winners]
+
+
+def test_a_replayed_batch_releases_the_same_messages_whatever_has_arrived_since(spark, tmp_path):
+    released, topic = [], FileTopic(spark, f"{tmp_path}/topic", batch_size=1)
+
+    def crash_once(batch, batch_id):
+        released.append(values(batch, "msg_offset"))
+        if len(released) == 2:
+            raise InterruptedError
+
+    write_aged(tmp_path / "topic", [[message(offset, "") for offset in offsets] for offsets in ([1, 9], [3, 7], [5])])
+    with pytest.raises(Exception, match="InterruptedError"):
+        start_in_arrival_order(topic, crash_once, f"{tmp_path}/progress", None).awaitTermination()
+    write_aged(tmp_path / "topic", [[message(2, "")]], first_age=3)
+    start_in_arrival_order(topic, crash_once, f"{tmp_path}/progress", None).awaitTermination()
+    assert released == [[1], [3], [3], [], [2, 5, 7, 9]]
+
+
+def test_a_full_kafka_batch_waits_for_its_slowest_partition(spark):
+    batch = small_table(spark, [message(offset, "", partition_id=offset % 2) for offset in (1, 2, 4, 9)], MESSAGE)
+    horizons = [KafkaTopic(spark, "unused", "events", limit).next_arrival(batch, "") for limit in (4, 100)]
+    assert horizons == [at(seconds=4).timestamp() * 1e6, None]
+
+
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, monkeypatch):
+    def messages_of(day):
+        sent = [payload(event(f"e{number}", at(days=day), user_id=str(number % 5))) for number in range(20)]
+        rows = [message(100 * day + place, text, arrived_at=at(days=day)) for place, text in enumerate([*sent, "bad"])]
+        return small_table(spark, rows, MESSAGE)
+
+    def write(day, batch_id):
+        side_by_side(
+            spark,
+            lambda: store.write_batch(messages_of(day), batch_id),
+            lambda: ingest_batch(messages_of(day), log, f"{tmp_path}/quarantine", at()),
+        )
+
+    def stored_rows_read(day, batch_id):
+        with recorded_frames() as frames:
+            write(day, batch_id)
+        paths = {path.removeprefix("file:") for frame in frames for path in frame.inputFiles() if str(tmp_path) in path}
+        return sum(pq.read_metadata(path).num_rows for path in paths)
+
+    store, log = OnlineStore(spark, f"{tmp_path}/store"), EventLog(spark, f"{tmp_path}/log")
+    for listing in ("subfolders", "list_files"):
+        monkeypatch.delattr(files, listing)
+    write(0, 0)
+    after_one_day = stored_rows_read(0, 1)
+    for day in range(1, 10):
+        write(day, day + 1)
+    assert stored_rows_read(9, 11) == after_one_day == 20 + 20 + 1
+    assert values(store.tables.items.read(), "impressions") == [log.read().count()] == [200]
+
+
+def test_a_stream_refuses_to_count_a_backfilled_day_twice(spark, tmp_path):
+    log, job = EventLog(spark, f"{tmp_path}/log"), counters.ItemPopularity(spark, f"{tmp_path}/state")
+    for days in (0, -1):
+        log.replace_days(event_table(spark, click("c", at(days=days), None)), [at(days=days).date()])
+        job.follow(log, f"{tmp_path}/progress").awaitTermination()
+    log.replace_days(event_table(spark, click("c", at(), None)), [at().date()])
+    with pytest.raises(RebuildNeeded, match="Rebuild"):
+        job.follow(log, f"{tmp_path}/progress")
+    rebuilt = counters.ItemPopularity(spark, f"{tmp_path}/rebuilt")
+    rebuilt.follow(log, f"{tmp_path}/new-progress").awaitTermination()
+    assert values(job.read()) == values(rebuilt.read()) == [("i", 2)]
