@@ -6,8 +6,12 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slateworks.operators.relational import with_computed_once
+
 VERBATIM, ESCAPE_CONFLICTS, ESCAPE_ALL = range(3)
 
+_PAGE = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -132,9 +136,13 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = BRACKETS)
     text = F.col("formatted")
 
     def masked(span: Column) -> Column:
-        return template.unescape(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
+        """Spark finds a code point by counting from the start, so a span is looked up in pages of equal length."""
+        first, last = (F.floor(span[edge] / _PAGE) for edge in ("start", "end"))
+        around = F.array_join(F.slice("pages", first + 1, last - first + 1), "")
+        return template.unescape(F.substring(around, span["start"] % _PAGE + 1, span["end"] - span["start"]))
 
-    read_back = formatted.withColumns(
+    paged = with_computed_once(formatted, "pages", F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0))
+    read_back = paged.withColumns(
         {"turns": template.parse(text), "loss": F.array_join(F.transform("loss_spans", masked), "")}
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))

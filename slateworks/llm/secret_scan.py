@@ -12,10 +12,10 @@ from slateworks.llm.columns import analyse_texts, unused_name, whole_text
 from slateworks.llm.sampling import bounded_sample
 from slateworks.operators.relational import union_all
 
-ASSIGN_PATTERN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 MIN_ASSIGNED_LENGTH = 6
-ACCESS_PATTERN = r"AKIA[A-Z0-9]{16,}"
-HEX_PATTERN = r"[0-9a-f]{24,}"
+ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
+HEX = re.compile("[0-9a-f]{24,}")
 TOKEN_ALPHABET = string.ascii_letters + string.digits + "+/_-"
 MIN_TOKEN_LENGTH = 16
 MIN_DISTINCT_CHARACTERS = 7
@@ -40,6 +40,7 @@ source start state status storage stream string system table target task test te
 user util valid value version view window worker write zone
 """.split()
 
+_TOKEN = re.compile(rf"(?<![{TOKEN_ALPHABET}])([{TOKEN_ALPHABET}]{{{MIN_TOKEN_LENGTH},}})={{0,2}}")
 _SYMBOLS = len(TOKEN_ALPHABET) + 1
 _BACKOFF = 20
 _GENERATED = 4_000
@@ -72,7 +73,7 @@ def labelled_samples(documents: DataFrame, sample_documents: int = SAMPLE_DOCUME
     """
     texts = bounded_sample(documents.select("doc_id", whole_text().alias("text")), sample_documents)
     found = texts.select(
-        F.regexp_extract_all("text", F.lit(f"{ACCESS_PATTERN}|{HEX_PATTERN}"), 0).alias("keys"),
+        F.regexp_extract_all("text", F.lit(f"{ACCESS.pattern}|{HEX.pattern}"), 0).alias("keys"),
         F.regexp_extract_all("text", F.lit(_THREE_WORDS), 0).alias("phrases"),
     )
     numbers = documents.sparkSession.range(_GENERATED)
@@ -106,33 +107,18 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(np.log(_transitions(counts[1]) / _transitions(counts[0])).astype(np.float32))
 
 
-def scan_secrets(documents: DataFrame, model: RandomnessModel, column: str = "secret_spans") -> DataFrame:
-    """Add each text's secrets as ``kind``, ``start`` and ``end`` (code points, end exclusive), by start and kind.
+def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
+    """Add each text's ``secret_spans``: ``kind``, ``start`` and ``end`` (code points, end exclusive), by start.
 
-    The three patterns are matched independently, so their spans may overlap. A token of ``MIN_TOKEN_LENGTH`` or more
-    characters is added as ``random`` if the model finds it so and no pattern covers it whole.
+    The three patterns are matched independently, so their spans may overlap, and ties go by ``PATTERN_KINDS``. A token
+    of ``MIN_TOKEN_LENGTH`` or more characters is added as ``random`` if the model finds it so and no pattern covers it
+    whole.
 
     Null and empty texts have no spans, and long texts are scanned to their end. Repeated rows get equal results, an
     empty table gives no rows, and the result replaces an input column of its name.
     """
-    assign = re.compile(ASSIGN_PATTERN, re.ASCII | re.IGNORECASE)
-    access, hexadecimal = re.compile(ACCESS_PATTERN), re.compile(HEX_PATTERN)
-    token = re.compile(rf"(?<![{TOKEN_ALPHABET}])([{TOKEN_ALPHABET}]{{{MIN_TOKEN_LENGTH},}})={{0,2}}")
-
-    def scan(text: str) -> list[tuple[str, int, int]]:
-        spans = [("assign", *found.span()) for found in assign.finditer(text) if len(found[2]) >= MIN_ASSIGNED_LENGTH]
-        spans += [("access", *found.span()) for found in access.finditer(text)]
-        spans += [("hex", *found.span()) for found in hexadecimal.finditer(text)]
-        covered = np.zeros(len(text), bool)
-        for _, start, end in spans:
-            covered[start:end] = True
-        for found in token.finditer(text):
-            if model.finds_random(found[1]) and not covered[found.start() : found.end(1)].all():
-                spans.append((RANDOM_KIND, *found.span()))
-        return sorted(spans, key=lambda span: span[1])
-
-    schema = f"{column} array<struct<kind string, start long, end long>>"
-    return analyse_texts(documents, lambda texts: [(scan(text),) for text in texts], schema)
+    schema = "secret_spans array<struct<kind string, start long, end long>>"
+    return analyse_texts(documents, lambda texts: [(_spans(text, model),) for text in texts], schema)
 
 
 def redact_secrets(
@@ -142,21 +128,34 @@ def redact_secrets(
 
     If the table has the ``length_column``, it is set to the new length where a text changes. Nothing else changes.
     """
-    spans, text = unused_name(documents, "secret_spans"), F.col("text")
 
-    def cut_out(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        addition = F.when(span["start"] >= done["end"], F.concat(before, F.lit(placeholder))).otherwise("")
-        end = F.greatest(done["end"], span["end"])
-        return F.struct(F.concat(done["text"], addition).alias("text"), end.alias("end"))
+    def redact(text: str) -> tuple[str | None]:
+        kept, done = [], 0
+        for _, start, end in _spans(text, model):
+            if start >= done:
+                kept.append(text[done:start])
+            done = max(done, end)
+        return (placeholder.join([*kept, text[done:]]) if kept else None,)
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    cleaned = F.aggregate(spans, nothing, cut_out, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
-    redacted = scan_secrets(documents, model, spans).withColumn("text", cleaned)
+    changed = unused_name(documents, "redacted")
+    redacted = analyse_texts(documents, lambda texts: list(map(redact, texts)), f"{changed} string")
     if length_column in documents.columns:
-        length = F.length(text).cast(documents.schema[length_column].dataType)
-        redacted = redacted.withColumn(length_column, F.when(F.size(spans) > 0, length).otherwise(F.col(length_column)))
-    return redacted.drop(spans)
+        length = F.length(changed).cast(documents.schema[length_column].dataType)
+        redacted = redacted.withColumn(length_column, F.coalesce(length, length_column))
+    return redacted.withColumn("text", F.coalesce(changed, "text")).drop(changed)
+
+
+def _spans(text: str, model: RandomnessModel) -> list[tuple[str, int, int]]:
+    spans = [("assign", *found.span()) for found in ASSIGN.finditer(text) if len(found[2]) >= MIN_ASSIGNED_LENGTH]
+    spans += [("access", *found.span()) for found in ACCESS.finditer(text)]
+    spans += [("hex", *found.span()) for found in HEX.finditer(text)]
+    covered = np.zeros(len(text), bool)
+    for _, start, end in spans:
+        covered[start:end] = True
+    for found in _TOKEN.finditer(text):
+        if model.finds_random(found[1]) and not covered[found.start() : found.end(1)].all():
+            spans.append((RANDOM_KIND, *found.span()))
+    return sorted(spans, key=lambda span: span[1])
 
 
 def _symbols(characters: str) -> np.ndarray:

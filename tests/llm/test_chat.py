@@ -77,6 +77,13 @@ def test_an_endless_conversation_can_be_cut_into_parts(spark):
     assert ["".join(text for _, text in parts)] == values(format_conversations(rows), "formatted")
 
 
+def test_the_mask_of_a_very_long_conversation_is_read_back_exactly(spark):
+    texts = [f"𝒳{turn}</s>" * (turn % 97) for turn in range(20_000)]
+    rows = [(1, turn, "assistant" if turn % 2 else "user", text) for turn, text in enumerate(texts)]
+    (row,) = audit_conversations(format_conversations(table(spark, rows, SCHEMA))).collect()
+    assert (row.n_turns, row.loss_sha256, row.round_trip) == (len(texts), sha256("".join(texts[1::2])), True)
+
+
 def test_formatting_shuffles_once_and_runs_no_python(spark, sample_dir, capsys):
     audit_conversations(format_conversations(spark.read.parquet(f"{sample_dir}/conversations.parquet"))).explain()
     plan = capsys.readouterr().out
