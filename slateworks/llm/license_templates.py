@@ -2,8 +2,8 @@
 
 from typing import NamedTuple
 
-# From the fewest conditions to the most.
-CATEGORIES = ("public-domain", "permissive", "copyleft", "non-commercial", "proprietary")
+# A text's last category here decides. A bare reservation of rights is common above any license, and yields to it.
+CATEGORIES = ("reserved", "public-domain", "permissive", "copyleft", "non-commercial", "no-derivatives")
 
 
 class LicenseTemplate(NamedTuple):
@@ -114,10 +114,10 @@ TEMPLATES = (
     *_gnu("AGPL", "Affero", "3"),
     *_creative_commons("BY", "Attribution", "permissive"),
     *_creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
-    *_creative_commons("BY-ND", "Attribution-NoDerivatives", "proprietary"),
+    *_creative_commons("BY-ND", "Attribution-NoDerivatives", "no-derivatives"),
     *_creative_commons("BY-NC", "Attribution-NonCommercial", "non-commercial"),
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non-commercial"),
-    *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "proprietary"),
+    *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "no-derivatives"),
     *_wordings("CC0-1.0", "public-domain", "cc0", "CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"),
     *_wordings(
         "Unlicense",
@@ -125,5 +125,5 @@ TEMPLATES = (
         "unencumbered domain",
         "This is free and unencumbered software released into the public domain.",
     ),
-    *_wordings("All-Rights-Reserved", "proprietary", "reserved rights", "All rights reserved."),
+    *_wordings("All-Rights-Reserved", "reserved", "reserved rights", "All rights reserved."),
 )

@@ -75,6 +75,11 @@ def test_every_notice_of_a_long_text_is_found_and_the_strictest_decides(spark):
     assert (row.license, row.category) == ("CC-BY-NC-4.0", "non-commercial")
 
 
+def test_a_reservation_of_rights_decides_only_where_nothing_is_granted(spark):
+    texts = ["(c) Nobody. All rights reserved.", f"All rights reserved. {MIT_GRANT}"]
+    assert by_id(scan_licenses(documents(spark, texts)), "category") == ["reserved", "permissive"]
+
+
 def test_the_samples_license_lines_are_found_and_nothing_else(spark, sample_dir):
     marked = {row["doc_id"] for row in stored_rows(sample_dir, "documents") if "licens" in row["text"].lower()}
     marked |= {row["doc_id"] for row in stored_rows(sample_dir, "documents") if "reserved" in row["text"].lower()}
