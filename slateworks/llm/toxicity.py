@@ -20,12 +20,12 @@ from slateworks.workspace import materialize, scratch_space
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
+MAX_STEMS = 20_000
 WORD_END = "$"
 
 _STEM_LENGTHS = range(3, 9)
 _PRIOR_CHANCE = 0.2
 _PRIOR_USES = 5
-_CANDIDATES = 20_000
 _MIN_LEAD = 3
 _MAX_EMPHASIS = 3
 _WRONG_LABELS = 0.05
@@ -47,12 +47,15 @@ class ToxicityModel:
     weights: ClauseWeights = ClauseWeights()
 
 
-def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def train_toxicity_model(
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_stems: int = MAX_STEMS
+) -> ToxicityModel:
     """Learn the insults of a corpus, in any language, from at most ``max_examples`` rows of ``doc_id`` and ``toxic``.
 
     Each use of an insult is taken to make a text toxic with a chance of its own. The built-in insults are fitted
     first. Then stems are added one by one, each for the toxic texts that those before it leave unexplained, so
-    the harmless words of a much copied toxic text are not learned.
+    the harmless words of a much copied toxic text are not learned. They are chosen from the ``max_stems`` stems whose
+    uses in toxic examples most outnumber those in clean ones, which bounds the model.
 
     Null labels and labels without a document are ignored. An id with both labels is toxic, and of an id's texts one
     is read. Without any example the built-in model results.
@@ -66,8 +69,8 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples:
         typical_length = examples.agg(F.avg("length")).first()[0] or ToxicityModel.typical_length
         word = F.explode(F.regexp_extract_all("text", F.lit(LETTERS + "+"), 0)).alias("word")
         uses = examples.select("doc_id", "toxic", "length", word).withColumn("word", F.lower("word"))
-        per_text = uses.join(_suspect_stems(uses), "word").groupBy("stem", "doc_id", "toxic", "length").count()
-        evidence = per_text.toArrow().to_pandas()
+        suspects = uses.join(_suspect_stems(uses, max_stems), "word")
+        evidence = suspects.groupBy("stem", "doc_id", "toxic", "length").count().toArrow().to_pandas()
     evidence["uses"] = np.maximum(evidence["count"] * _emphasis(evidence["length"], typical_length), 1)
     return ToxicityModel(_choose_insults(evidence), typical_length)
 
@@ -137,7 +140,7 @@ def _emphasis(length: int | pd.Series, typical_length: float) -> float | pd.Seri
     return np.minimum(typical_length / length, _MAX_EMPHASIS)
 
 
-def _suspect_stems(uses: DataFrame) -> DataFrame:
+def _suspect_stems(uses: DataFrame, max_stems: int) -> DataFrame:
     """The stems whose uses in toxic texts most outnumber the others, with each ``word`` that has the ``stem``.
 
     The built-in insults share one stem, which is just the end mark.
@@ -148,7 +151,7 @@ def _suspect_stems(uses: DataFrame) -> DataFrame:
     words = materialize(uses.groupBy("word").agg((2 * F.count_if("toxic") - F.count("*")).alias("lead")), "words")
     stems, built_in = words.withColumn("stem", stem), F.col("stem") == WORD_END
     leads = stems.groupBy("stem").agg(F.sum("lead").alias("lead")).where(built_in | (F.col("lead") >= _MIN_LEAD))
-    suspects = leads.orderBy(built_in.desc(), F.desc("lead"), "stem").limit(_CANDIDATES)
+    suspects = leads.orderBy(built_in.desc(), F.desc("lead"), "stem").limit(max_stems)
     return materialize(stems.join(F.broadcast(suspects), "stem", "left_semi").drop("lead"), "suspects")
 
 
