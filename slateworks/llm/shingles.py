@@ -47,7 +47,7 @@ def shingle_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int, mi
     No other text can reach that weighted Jaccard similarity with any partner. ``texts`` has ``digest`` and ``text``
     and may repeat them; ``n_texts`` and ``n_bytes`` measure the distinct ones. Frequencies count each text once.
 
-    A vector is its sorted ``features`` (64-bit) and their ``weights`` (32-bit floats), with the total ``weight`` and
+    A vector is its ``features`` (64-bit) and their ``weights`` (32-bit floats), with the total ``weight`` and
     the ``shared`` part of it. Shingles that no other text has are merged into one feature, which changes no
     similarity.
     """
@@ -55,7 +55,7 @@ def shingle_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int, mi
     split = WordSplitter(LETTERS_AND_DIGITS)
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(_first_copies(batches)):
             words = split(batch["text"].to_pylist())
             hashes = hash_words(map(str.casefold, words.vocabulary)).astype(np.uint32)[words.codes]
             hashed = (hashes[start:end].tobytes() for start, end in pairwise(words.bounds.tolist()))
@@ -122,6 +122,15 @@ def unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray
     return np.frombuffer(b"".join(stretches), dtype), np.cumsum([0, *map(len, stretches)]) // np.dtype(dtype).itemsize
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task passes each text on once, so that even a flood of copies brings its block only one row per task."""
+    seen = set()
+    for batch in batches:
+        places = {key: place for place, key in enumerate(batch["digest"].to_pylist()) if key not in seen}
+        seen.update(places)
+        yield batch.take(pa.array(places.values(), pa.int64()))
+
+
 def _shingles(block: pa.Table, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct shingle hashes, sorted, and how often each occurs in it."""
     words, cuts = unpack(block["words"], np.uint32)
