@@ -48,13 +48,14 @@ def answer_requests(
     The answers are also added to the folder's :class:`ServingLog`, which keeps those of all runs.
     """
     spark = requests.sparkSession
+    log = ServingLog(spark, folder)
 
     def write_answers() -> DataFrame:
         calls = materialize(load_recommender(state, models, retrieval_mode, ranking_mode).calls(requests), "calls")
         return side_by_side(
             spark,
             lambda: replace_table(served_rows(calls), f"{folder}/recommendations"),
-            lambda: ServingLog(spark, folder).record(calls),
+            lambda: log.recount(log.record(calls)),
         )[0]
 
     def write_rejected() -> None:

@@ -7,7 +7,7 @@ broadcast; then they go once to their items and back.
 """
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +20,7 @@ from slateworks.operators import running_state
 from slateworks.operators.candidates import BLEND_SIZE, POOL_SIZE, RetrievalMode, Retriever, candidate_pools, clicks_in
 from slateworks.operators.model_inputs import RANKER_FEATURES, with_ranker_features
 from slateworks.operators.relational import broadcast_if_small, join_summary, top_per_group, with_salt
-from slateworks.operators.time_filters import recent_events
+from slateworks.operators.time_filters import events_since
 from slateworks.schemas import SERVED_ITEM, SERVING_LOG
 from slateworks.workspace import materialize, side_by_side
 
@@ -99,7 +99,7 @@ class ServingState:
         own = events if user_ids is None else events.join(user_ids, "user_id", "left_semi")
 
         def fatigue_spans(start: datetime | None) -> DataFrame:
-            return running_state.fatigue_spans(recent_events(own, start, timedelta.resolution) if start else own)
+            return running_state.fatigue_spans(events_since(own, start))
 
         return cls.from_summaries(running_state.user_spans(own), running_state.item_summary(events), fatigue_spans, now)
 

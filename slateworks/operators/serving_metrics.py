@@ -111,7 +111,9 @@ def hourly_serving_health(calls: DataFrame) -> DataFrame:
         )
     )
     period = calls.agg(F.unix_micros(F.min(hour)).alias("first"), F.unix_micros(F.max(hour)).alias("last"))
-    starts = period.select(F.explode(F.sequence("first", "last", F.lit(micros(HOUR)))).alias("start"))
+    weeks = period.select(F.explode(F.sequence("first", "last", F.lit(micros(168 * HOUR)))).alias("week"), "last")
+    weeks_last = F.least("last", F.col("week") + micros(167 * HOUR))
+    starts = weeks.select(F.explode(F.sequence("week", weeks_last, F.lit(micros(HOUR)))).alias("start"))
     return (
         starts.select(F.timestamp_micros("start").alias("hour_start"))
         .join(busy_hours, "hour_start", "left")

@@ -23,3 +23,8 @@ def recent_events(events: DataFrame, now: datetime, length: timedelta) -> DataFr
     if "event_date" in events.columns:
         events = events.where(F.col("event_date") >= start.date())
     return events.where(F.col("ts") > start)
+
+
+def events_since(events: DataFrame, start: datetime | None) -> DataFrame:
+    """Events with ``ts >= start``, or all of them."""
+    return recent_events(events, start, timedelta.resolution) if start else events

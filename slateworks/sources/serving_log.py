@@ -1,11 +1,14 @@
 """The record of what was served, in the shape that the monitoring queries read."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slateworks.operators.relational import absent_from
 from slateworks.operators.serving_metrics import served_counts
 from slateworks.schemas import SERVING_LOG
-from slateworks.sources.day_table import DayTable
+from slateworks.sources.day_table import DayTable, Periods
 from slateworks.sources.tables import replace_table, table_path
 
 
@@ -16,10 +19,14 @@ class ServingLog(DayTable):
         super().__init__(spark, table_path(folder, "serving_log"), SERVING_LOG, "ts", "call_date")
         self.counts_path = f"{folder}/served_counts"
 
-    def record(self, calls: DataFrame) -> None:
-        """Append the calls that are not logged yet, and recount their days. A retry adds nothing."""
+    def record(self, calls: DataFrame) -> Periods:
+        """Append the calls that are not logged yet, so that a retry adds nothing. Returns the periods of all."""
         periods = self.periods_of(calls)
         self.append(absent_from(calls, self.read_periods(periods), ["call_id"]))
-        for day in periods:
+        return periods
+
+    def recount(self, days: Iterable[date]) -> None:
+        """Write how often each item was served on these days, by all runs together."""
+        for day in days:
             logged = self.spark.read.schema(self.schema).parquet(self.day_folder(day))
             replace_table(served_counts(logged), f"{self.counts_path}/{self.day}={day}")

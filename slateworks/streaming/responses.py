@@ -36,9 +36,9 @@ class Responses(RunningTable):
         calls = self.recommender_for(batch).calls(batch)
         if self.log:
             calls = materialize(calls, "calls")
-            self.log.record(calls)
+            periods = self.log.record(calls)
             # A replayed batch may see newer state. Its responses have to be those that were logged the first time.
-            calls = self.log.read_periods(self.log.periods_of(calls)).join(calls, "call_id", "left_semi")
+            calls = self.log.read_periods(periods).join(calls, "call_id", "left_semi")
         answered = calls.select(
             F.col("call_id").alias("request_id"),
             F.lit("ok").alias("status"),

@@ -135,7 +135,8 @@ def test_requests_are_answered_without_models_and_everything_is_recorded(spark,
         (1, 2, "i", round(10 / 100 * (1 + 3 / 4) * 0.6**2, 6)),
         (2, 1, "i", round(10 / 100 + 9 * 0.0002, 6)),
     ]
-    assert values(spark.read.parquet(f"{tmp_path}/served_counts").drop("call_date")) == [("i", 2), ("unshown", 1)]
+    counts = spark.read.parquet(f"{tmp_path}/served_counts")
+    assert values(counts, "item_id", "times_served") == [("i", 2), ("unshown", 1)]
     assert values(spark.read.parquet(f"{tmp_path}/rejected_requests"), "request_id") == [3, 4]
     assert "no ranker" in caplog.text and "no retriever" in caplog.text
 
