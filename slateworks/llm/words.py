@@ -59,7 +59,8 @@ class WordSplitter:
         buffers = [None, pa.py_buffer(np.append(edges, len(points)) * 4), pa.py_buffer(points)]
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers)
         encoded = words_and_gaps.take(np.arange(0, len(edges), 2)).dictionary_encode()
-        spelled = "\n".encode("utf-32-le").join([*encoded.dictionary.to_pylist(), b""]).decode("utf-32-le")
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        spelled = "\n".encode("utf-32-le").join([*distinct, b""]).decode("utf-32-le")
         vocabulary, origin = spelled.split("\n")[:-1], origins[owners]
         return Words(vocabulary, encoded.indices.to_numpy(), starts - origin, ends - origin, owners, bounds)
 
