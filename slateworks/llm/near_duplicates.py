@@ -109,40 +109,47 @@ def _class_members(documents: DataFrame, settings: DedupSettings) -> DataFrame:
 def _families(texts: DataFrame, n_texts: int, n_bytes: int, settings: DedupSettings) -> DataFrame:
     """The ``digest`` of each text that is linked to another, and a name for the ``family`` that the links make."""
     threshold = settings.threshold - _ROUNDING
+    vectors = shingle_vectors(texts, n_texts, n_bytes, settings.shingle_words, threshold)
+    # A partner that weighs more than a text's reach stays below the threshold even if it has all that the text shares.
+    reach = F.col("shared") * (1 + 1 / threshold) - F.col("weight")
+    vectors = materialize(vectors.withColumn("reach", reach), "vectors")
+    followers = materialize(_followers(_signatures(vectors, settings), settings.tile_features), "followers")
+
+    groups = connected_components(_links(_leader_tiles(followers), vectors, threshold))
+    grouped = _renamed(followers.withColumn("group", F.col("text_id")), groups)
+    merged = connected_components(_links(_remaining_tiles(grouped, settings.tile_features), vectors, threshold))
+
+    named = _renamed(_renamed(vectors.select("digest", F.col("text_id").alias("group")), groups), merged)
+    return materialize(named.select("digest", F.col("group").cast("string").cast("binary").alias("family")), "families")
+
+
+def _signatures(vectors: DataFrame, settings: DedupSettings) -> DataFrame:
+    """Each vector's ``buckets`` and measures, without the bulky vector itself."""
     sampler = WeightedMinHash(settings.bands, settings.rows)
 
     @F.arrow_udf("array<long>")
     def buckets(features: pa.Array, weights: pa.Array) -> pa.Array:
         keys = [
-            sampler.buckets(np.frombuffer(own_features, np.uint64), np.frombuffer(own_weights, np.float32))
-            for own_features, own_weights in zip(features.to_pylist(), weights.to_pylist())
+            sampler.buckets(np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(mass.as_buffer(), np.float32))
+            for own, mass in zip(features, weights)
         ]
         return pa.array(keys, pa.list_(pa.int64()))
 
     n_features = F.octet_length("weights") / 4
-    vectors = shingle_vectors(texts, n_texts, n_bytes, settings.shingle_words, threshold).withColumns(
-        {
-            "buckets": buckets("features", "weights"),
-            "size": n_features + _FEATURES_PER_ROW,
-            "rarity": F.col("weight") / n_features,
-            # A partner that weighs more stays below the threshold even if it has all that this text shares.
-            "reach": F.col("shared") * (1 + 1 / threshold) - F.col("weight"),
-        }
+    signatures = vectors.select(
+        "text_id",
+        "weight",
+        "reach",
+        (n_features + _FEATURES_PER_ROW).alias("size"),
+        (F.col("weight") / n_features).alias("rarity"),
+        buckets("features", "weights").alias("buckets"),
     )
-    vectors = materialize(vectors, "vectors")
-    followers = materialize(_followers(vectors, settings.tile_features), "followers")
-
-    groups = connected_components(_links(_leader_tiles(followers), vectors, threshold))
-    grouped = _renamed(followers.withColumn("group", F.col("text_id")), groups)
-    merged = connected_components(_links(_remaining_tiles(grouped, settings.tile_features), vectors, threshold))
-
-    named = _renamed(_renamed(vectors.select("digest", F.col("text_id").alias("group")), groups), merged)
-    return materialize(named.select("digest", F.col("group").cast("string").cast("binary").alias("family")), "families")
+    return materialize(signatures, "signatures")
 
 
-def _followers(vectors: DataFrame, tile_features: int) -> DataFrame:
+def _followers(signatures: DataFrame, tile_features: int) -> DataFrame:
     """Each bucket's texts, apart from its ``leader`` and from those that can reach none of the others."""
-    members = vectors.select("text_id", "size", "rarity", "weight", "reach", F.explode("buckets").alias("bucket"))
+    members = signatures.withColumn("bucket", F.explode("buckets"))
     buckets = members.groupBy("bucket").agg(
         F.min(F.struct("rarity", "text_id"))["text_id"].alias("leader"),
         F.min("weight").alias("lightest"),
