@@ -6,13 +6,14 @@ compared in tiles of bounded size, so no link is lost, however large the bucket.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateworks.llm.columns import digest, join_findings, row_key, unused_name, whole_text
@@ -25,6 +26,7 @@ from slateworks.workspace import materialize, new_folder, scratch_space
 _ROUNDING = 1e-7
 _FEATURES_PER_ROW = 100
 _FEW_ROWS = 256
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ def _class_members(documents: DataFrame, settings: DedupSettings) -> DataFrame:
     """The results by row ``key`` for the classes of more than one row, with how many rows have that key."""
     spark = documents.sparkSession
     path = new_folder(spark, "duplicate-classes")
-    with scratch_space(spark):
+    with scratch_space(spark), _without_leftover_shuffles(spark):
         texts = documents.select(row_key().alias("key"), "doc_id", digest(whole_text()).alias("digest"), "text")
         rows = texts.groupBy("key", "doc_id", "digest").agg(
             F.count("*").alias("repeats"), F.max(F.octet_length(whole_text())).alias("n_bytes")
@@ -106,6 +108,17 @@ def _class_members(documents: DataFrame, settings: DedupSettings) -> DataFrame:
     return spark.read.schema(members.schema).parquet(path)
 
 
+@contextmanager
+def _without_leftover_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Every step ends in a stored table, so Spark may free its shuffle files at once and not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _families(texts: DataFrame, n_texts: int, n_bytes: int, settings: DedupSettings) -> DataFrame:
     """The ``digest`` of each text that is linked to another, and a name for the ``family`` that the links make."""
     threshold = settings.threshold - _ROUNDING
