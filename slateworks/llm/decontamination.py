@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.columns import join_findings, row_key, small_batches, whole_text
+from slateworks.llm.columns import analyse_texts, join_findings, row_key, small_batches, whole_text
 from slateworks.llm.words import WordSplitter, hash_runs, hash_words, whole_runs
 from slateworks.operators.relational import join_summary
 from slateworks.workspace import materialize
@@ -43,7 +43,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         lists = {name: F.coalesce(found[name], F.array()) for name in ("hit_spans", "item_ids")}
         return {"n_hit": F.zeroifnull(found["n_hit"]), **lists, "contaminated": found.isNotNull()}
 
-    return join_findings(documents.withColumn("n_words", _count_words()), row_key(), overlaps, results)
+    return join_findings(_with_word_count(documents), row_key(), overlaps, results)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
@@ -68,8 +68,8 @@ def winnow(word_hashes: np.ndarray, owners: np.ndarray, window: int, gram: int)
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     """Per ``key`` of a contaminated document: ``n_hit``, ``hit_spans`` and ``item_ids``."""
-    width = F.least(_count_words(), F.lit(window)).alias("width")
-    items = benchmark.select(F.col("item_id").alias("key"), whole_text().alias("text"), width).where("width > 0")
+    items = _with_word_count(benchmark.select(F.col("item_id").alias("key"), whole_text().alias("text")))
+    items = materialize(items.withColumn("width", F.least("n_words", F.lit(window))).where("width > 0"), "items")
     widths = [row.width for row in items.select("width").distinct().collect()]
     item_prints = materialize(_fingerprints(items, widths, gram), "item-fingerprints")
 
@@ -155,5 +155,6 @@ def _passes(sieve: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return (sieve[(signed >> 6) & (len(sieve) - 1)] >> (signed & 63)) & 1 == 1
 
 
-def _count_words() -> Column:
-    return F.regexp_count(whole_text(), F.lit(WORD_CHARACTER + "+")).cast("long")
+def _with_word_count(texts: DataFrame) -> DataFrame:
+    split = WordSplitter(WORD_CHARACTER)
+    return analyse_texts(texts, lambda some: [(count,) for count in split.count(some)], "n_words long")

@@ -47,11 +47,20 @@ class WordSplitter:
             table[run.start() : run.end()] = True
         return table
 
-    def __call__(self, texts: list[str]) -> Words:
+    def _scan(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All code points, where each text begins among them, and where words begin and end in turn."""
         points = code_points("\n".join(["", *texts, ""]))
         origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
         inside = self._in_word[points]
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        return points, origins, np.flatnonzero(inside[1:] != inside[:-1]) + 1
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of words in each text."""
+        _, origins, edges = self._scan(texts)
+        return np.diff(np.searchsorted(edges[::2], origins)).tolist()
+
+    def __call__(self, texts: list[str]) -> Words:
+        points, origins, edges = self._scan(texts)
         starts, ends = edges[::2], edges[1::2]
         bounds = np.searchsorted(starts, origins)
         owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
