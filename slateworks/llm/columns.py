@@ -63,9 +63,9 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of ``text``, which may not be null."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], slice_bytes))
 
 
 def analyse_texts(

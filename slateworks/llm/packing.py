@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slateworks.llm.columns import small_batches, whole_text
-from slateworks.llm.tokenizer import TOKEN_TYPE, Tokenizer
+from slateworks.llm.tokenizer import TEXT_BYTES_AT_ONCE, TOKEN_TYPE, Tokenizer
 
 SEQUENCE_LENGTH = 2048
 POOL_BYTES = 24 << 20
@@ -46,13 +46,14 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + _BYTES_PER_ROW)).first()[0] or 1
     pools = math.ceil(size / pool_bytes)
+    encode = tokenizer.for_tasks(documents.sparkSession)
     arrow_pieces = to_arrow_schema(StructType.fromDDL(_PIECES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, seen = np.array([end_id], TOKEN_TYPE), Counter()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
             pieces = []
-            for doc_id, body in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"].to_pylist())):
+            for doc_id, body in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
                 ids = np.concatenate([body, end])
                 seen[row := (doc_id, xxhash.xxh3_64_intdigest(ids))] += 1
                 for piece, start in enumerate(range(0, len(ids), capacity)):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateworks.llm.columns import analyse_texts, digest, join_findings, whole_text
-from slateworks.llm.tokenizer import Tokenizer
+from slateworks.llm.tokenizer import TEXT_BYTES_AT_ONCE, Tokenizer
 from slateworks.sources.tables import append_files, read_or_empty
 from slateworks.workspace import materialize, scratch_space
 
@@ -40,7 +40,7 @@ class TokenCountCache:
         The misses are found from digests alone. If they measure small, Spark picks their texts out during the scan,
         so a corpus that is mostly known shuffles hardly any text.
         """
-        tokenizer = self.tokenizer
+        encode = self.tokenizer.for_tasks(self.spark)
         contents = documents.select(self._content().alias("text")).withColumn("content_digest", digest(F.col("text")))
         with scratch_space(self.spark):
             wanted = contents.select("content_digest").distinct()
@@ -49,10 +49,11 @@ class TokenCountCache:
                 distinct = contents.groupBy("content_digest").agg(F.first("text").alias("text"))
                 counted = analyse_texts(
                     distinct.join(misses, "content_digest", "left_semi"),
-                    lambda texts: [(len(ids),) for ids in tokenizer.encode(texts)],
+                    lambda texts: [(len(ids),) for ids in encode(texts)],
                     "n_tokens long",
+                    TEXT_BYTES_AT_ONCE,
                 )
-                entries = counted.drop("text").withColumn("tokenizer_version", F.lit(tokenizer.version))
+                entries = counted.drop("text").withColumn("tokenizer_version", F.lit(self.tokenizer.version))
                 append_files(entries.write.partitionBy("tokenizer_version"), self.path)
         return missing
 

@@ -3,23 +3,28 @@
 import hashlib
 import json
 import os
+import re
+from collections.abc import Callable
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
-
-from slateworks.llm.words import NOT_SPACE, WordSplitter
+from pyspark.sql import SparkSession
 
 DEFAULT_FILE = "word_bpe_49k.json"
 TOKEN_TYPE = np.dtype("<u4")
 MAX_FILE_BYTES = 64 << 20
+TEXT_BYTES_AT_ONCE = 12 << 20
 
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_BYTES = 64 << 20
+_WORDS_PER_CALL = 32
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ſΑ-Ρα-ωА-я]+[.,;:!?]*$"
+_NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.large_list(pa.uint32())}).empty_table()
 # Steps of a tokenizer file, as the library writes them, that never look across white space.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
@@ -29,7 +34,6 @@ _WORDWISE_NORMALIZERS = [
 ]
 _SPACE_DROPPING_SPLITTERS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -55,8 +59,12 @@ class Tokenizer:
         library = tokenizers if self._is_json else sentencepiece
         self.version = hashlib.sha256(library.__version__.encode() + self._content).hexdigest()[:32]
         self.ignores_spacing = self._is_json and _ignores_spacing(json.loads(self._content))
-        self._split = WordSplitter(NOT_SPACE)
-        self._known_words: dict[str, bytes] = {}
+        self._known = _NO_WORDS
+
+    def for_tasks(self, spark: SparkSession) -> Callable[[list[str]], list[np.ndarray]]:
+        """:meth:`encode` for one job. A worker keeps a broadcast, so the words of one task serve its next ones too."""
+        kept = spark.sparkContext.broadcast({})
+        return lambda texts: kept.value.setdefault("tokenizer", self).encode(texts)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. Where spacing cannot matter, each distinct word is encoded only once."""
@@ -70,28 +78,59 @@ class Tokenizer:
     def _engine(self) -> tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor:
         if not self._is_json:
             return sentencepiece.SentencePieceProcessor(model_proto=self._content)
+        # Spark gives every core a task, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         engine = tokenizers.Tokenizer.from_buffer(self._content)
         engine.no_truncation()
         engine.no_padding()
         return engine
 
     def _encode_by_word(self, texts: list[str]) -> list[np.ndarray]:
-        words = self._split(texts)
-        if len(self._known_words) > _REMEMBERED_WORDS:
-            self._known_words.clear()
-        for unknown in batched([word for word in words.vocabulary if word not in self._known_words], _WORDS_PER_CALL):
-            self._learn(unknown)
-        encoded = pa.array([self._known_words[word] for word in words.vocabulary], pa.large_binary())
-        _, offsets, content = encoded.take(words.codes).buffers()
-        cuts = np.frombuffer(offsets, np.int64)[words.bounds] // TOKEN_TYPE.itemsize
-        ids = np.frombuffer(content, TOKEN_TYPE)
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = words.flatten().dictionary_encode()
+        encoded = self._look_up(coded.dictionary).take(coded.indices)
+        ids, cuts = encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()]
         return [ids[start:end] for start, end in pairwise(cuts.tolist())]
 
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encoding = self._engine.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_TYPE.itemsize
-        self._known_words.update(zip(words, (ids[start:end] for start, end in pairwise(cuts.tolist()))))
+    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those not met before go through the library, and are remembered."""
+        met = self._known.filter(pc.is_in(self._known["word"], vocabulary))
+        unknown = vocabulary.filter(pc.invert(pc.is_in(vocabulary, met["word"])))
+        is_plain = pc.match_substring_regex(unknown, _PLAIN_WORD)
+        plain, other = unknown.filter(is_plain), unknown.filter(pc.invert(is_plain))
+        new = pa.concat_tables([self._encode_plain_words(plain), self._encode_words(other)])
+        self._known = pa.concat_tables([met if self._known.nbytes > _REMEMBERED_BYTES else self._known, new])
+        both = pa.concat_tables([met, new])
+        return both["ids"].combine_chunks().take(pc.index_in(vocabulary, both["word"]))
+
+    def _encode_plain_words(self, words: pa.Array) -> pa.Table:
+        """The library is twice as fast if it need not say where tokens come from, and here the tokens show it.
+
+        Letters end in at least one closing token, and punctuation after them in another. If there are no more
+        closing tokens than that in all, each word has exactly those.
+        """
+        lines = list(map(" ".join, batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)))
+        encodings = (self._engine.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_TYPE)
+        ends = np.append(0, np.flatnonzero(self._is_closing[ids]) + 1)
+        closed = np.append(0, np.cumsum(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)))
+        if closed[-1] != len(ends) - 1:
+            return self._encode_words(words)
+        return pa.table({"word": words, "ids": pa.LargeListArray.from_arrays(ends[closed], ids)})
+
+    def _encode_words(self, words: pa.Array) -> pa.Table:
+        ids, counts = [], [[0]]
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            encoding = self._engine.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+        cuts = np.concatenate(counts).cumsum()
+        return pa.table({"word": words, "ids": pa.LargeListArray.from_arrays(cuts, np.array(ids, TOKEN_TYPE))})
+
+    @cached_property
+    def _is_closing(self) -> np.ndarray:
+        tokens, suffix = self._engine.get_vocab(), self._engine.model.end_of_word_suffix
+        return np.bincount(list(tokens.values()), [token.endswith(suffix) for token in tokens]) > 0
 
 
 def _ignores_spacing(definition: dict) -> bool:
@@ -104,7 +143,8 @@ def _ignores_spacing(definition: dict) -> bool:
     return (
         all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and any(step in _SPACE_DROPPING_SPLITTERS for step in splitters[:1])
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
+        and [step["type"] for step in splitters[1:]] == ["ByteLevel"]
+        and bool(definition["model"].get("end_of_word_suffix"))
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition.get("added_tokens", []))
         and not definition["model"].get("dropout")
     )
