@@ -73,9 +73,9 @@ def pack_documents(
         sequence_ids = pa.array(sequences * pools + pool["pool"].to_numpy())
         return pool.append_column("sequence_id", sequence_ids).append_column("offset", pa.array(offsets))
 
-    pool_of_piece = F.pmod(F.xxhash64("doc_id", "piece", "ids", "repeat"), F.lit(pools))
-    dealt = texts.mapInArrow(cut, _PIECES).withColumn("pool", pool_of_piece).repartition(2 * pools, "pool")
-    packed = dealt.groupBy("pool").applyInArrow(pack, f"{_PIECES}, pool long, sequence_id long, offset long")
+    pool_of_piece = F.pmod(F.xxhash64("doc_id", "piece", "ids", "repeat"), F.lit(pools)).cast("int")
+    dealt = texts.mapInArrow(cut, _PIECES).withColumn("pool", pool_of_piece).repartitionById(pools, "pool")
+    packed = dealt.groupBy("pool").applyInArrow(pack, f"{_PIECES}, pool int, sequence_id long, offset long")
     return packed.drop("pool", "repeat")
 
 
