@@ -1,5 +1,6 @@
 """Fitting the click ranker with MLlib's boosted trees, and turning the result into the stored tree format."""
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,10 @@ from slateworks.operators.model_inputs import RANKER_FEATURES, alphabetical_cate
 from slateworks.operators.training_sets import in_training
 from slateworks.workspace import checkpoint, materialize, new_folder
 
+# Starting a task costs about as much as this many rows. The largest task still has to fit in memory.
+_ROWS_WORTH_A_TASK = 20_000
+_MAX_TASK_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -59,7 +64,7 @@ def fit_ranker(
         maxIter=settings.max_trees,
         maxBins=max(settings.bins, len(categories) + 1),
         seed=settings.seed,
-    ).fit(checkpoint(_assembled(examples.join(codes, "category"), features, len(categories))))
+    ).fit(checkpoint(_assembled(_dealt(examples.join(codes, "category")), features, len(categories))))
 
     trees, gains = [], Counter(dict.fromkeys(features, 0.0))
     for nodes, tree_weight in zip(_saved_nodes(examples.sparkSession, model), model.treeWeights, strict=True):
@@ -71,6 +76,16 @@ def fit_ranker(
     return FittedRanker(TreeRanker(trees), categories, dict(gains))
 
 
+def _dealt(examples: DataFrame) -> DataFrame:
+    """Partitions that follow from the rows alone, since MLlib samples by partition to find its thresholds.
+
+    Every level of every tree is a job, and the square root balances the number of its tasks against their length.
+    """
+    rows, draw = examples.count(), F.xxhash64(*examples.columns)
+    tasks = math.ceil(max(1, math.sqrt(rows / _ROWS_WORTH_A_TASK), rows / _MAX_TASK_ROWS))
+    return examples.repartition(tasks, draw).sortWithinPartitions(draw)
+
+
 def _assembled(examples: DataFrame, features: Sequence[str], categories: int) -> DataFrame:
     # The assembler heeds metadata only on a double, and the spare value keeps a single category unordered too.
     unordered = {"ml_attr": {"type": "nominal", "num_vals": categories + 1}}

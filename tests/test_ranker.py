@@ -69,14 +69,17 @@ def test_stored_trees_score_like_the_model_that_they_came_from(spark, monkeypatc
 
     def fit_and_score(estimator, inputs):
         model = fit(estimator, inputs)
-        original.extend(row[0] for row in model.transform(inputs).select(vector_to_array("probability")[1]).collect())
+        scored = model.transform(inputs).select(vector_to_array("features"), vector_to_array("probability")[1])
+        original.extend(scored.collect())
         return model
 
     original, fit = [], GBTClassifier.fit
     monkeypatch.setattr(GBTClassifier, "fit", fit_and_score)
     fitted = fit_ranker(examples, ["tier", "category"], BoostingSettings(max_trees=4))
     assert fitted.categories == [*appeal, "unseen"]
-    assert [row[0] for row in examples.select(fitted.ranker.probability()).collect()] == pytest.approx(original)
+    expected = sorted((tier, fitted.categories[int(code)], score) for (tier, code), score in original)
+    stored = values(examples.select("tier", "category", fitted.ranker.probability().alias("score")))
+    assert stored == [(*features, pytest.approx(score)) for *features, score in expected]
 
 
 def test_rare_categories_among_hundreds_are_told_apart_and_all_are_saved(spark, tmp_path):
