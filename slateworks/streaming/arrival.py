@@ -6,6 +6,7 @@ messages are held back until nothing unread can have arrived before them.
 """
 
 import json
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ def start_in_arrival_order(
     spark = topic.spark
 
     def hold_after(batch_id: int) -> dict:
-        """Messages wait ``since`` a batch if they did not arrive before the ``horizon``. Empty if none wait."""
+        """The messages in ``folders`` wait if they did not arrive before the ``horizon``. Empty if none wait."""
         return json.loads(files.read_note(spark, f"{progress_path}/holds/{batch_id}") or "{}")
 
     def is_held(hold: dict) -> Column:
@@ -35,8 +36,9 @@ def start_in_arrival_order(
         """The decision is stored, so that a replayed batch releases the same messages whatever has arrived since."""
         hold, horizon = {}, topic.next_arrival(batch, f"{progress_path}/read")
         if horizon is not None:
-            hold = {"since": earlier.get("since", batch_id), "horizon": max(horizon, earlier.get("horizon", horizon))}
-            batch.where(is_held(hold)).write.mode("overwrite").parquet(f"{progress_path}/held/{batch_id}")
+            folders = [*earlier.get("folders", []), f"{batch_id}-{uuid.uuid4().hex}"]
+            hold = {"folders": folders, "horizon": max(horizon, earlier.get("horizon", horizon))}
+            batch.where(is_held(hold)).write.parquet(f"{progress_path}/held/{folders[-1]}")
         files.write_note(spark, f"{progress_path}/holds/{batch_id}", json.dumps(hold))
 
     def write_due(batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +46,7 @@ def start_in_arrival_order(
         if topic.batch_size and not files.exists(spark, f"{progress_path}/holds/{batch_id}"):
             decide(batch, batch_id, earlier)
         if earlier:
-            folders = [f"{progress_path}/held/{number}" for number in range(earlier["since"], batch_id)]
+            folders = [f"{progress_path}/held/{name}" for name in earlier["folders"]]
             messages = messages.union(spark.read.schema(MESSAGE).parquet(*folders).where(is_held(earlier)))
         write_batch(messages.where(~is_held(hold_after(batch_id))), batch_id)
 
