@@ -18,8 +18,11 @@ from slateworks.llm.secret_scan import PATTERN_KINDS, labelled_samples, scan_sec
 from slateworks.llm.token_counts import TokenCountCache
 from slateworks.llm.tokenizer import Tokenizer
 from slateworks.llm.toxicity import score_toxicity, train_toxicity_model
+from slateworks.sources import files
 from slateworks.sources.tables import table_path
-from slateworks.workspace import new_folder
+from slateworks.workspace import new_folder, task_slots
+
+_SMALL_TABLE_BYTES = 16 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +30,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents. A table so small that one task would read it all is dealt out to every core."""
+    file_system, location = files.locate(spark, table_path(data_dir, "documents"))
+    documents, slots = read_corpus_table(spark, data_dir, "documents"), task_slots(spark)
+    is_small = file_system.getContentSummary(location).getLength() < _SMALL_TABLE_BYTES
+    return documents.repartition(slots) if is_small else documents
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strictest ``license`` and its ``category``, the best ``coverage``, and all ``matches``."""
     scanned = scan_licenses(_documents(spark, data_dir))
@@ -109,7 +120,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more)
+    return read_documents(spark, data_dir).select("doc_id", "text", *more)
 
 
 def _listed(spans: Column | str, label: str) -> Column:
