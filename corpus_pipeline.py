@@ -5,17 +5,20 @@ given, whatever those are called. A null text counts as empty, long texts count
 and an empty table passes through empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slateworks.llm.decontamination import drop_contaminated
 from slateworks.llm.near_duplicates import drop_near_duplicates
-from slateworks.llm.packing import pack_documents
-from slateworks.llm.queries import packing_layout, read_corpus_table
+from slateworks.llm.packing import assemble_sequences, pack_documents
+from slateworks.llm.queries import packing_layout, read_corpus_table, read_documents
 from slateworks.llm.sampling import held_out
 from slateworks.llm.secret_scan import labelled_samples, redact_secrets, train_randomness_model
 from slateworks.llm.tokenizer import Tokenizer
 from slateworks.llm.toxicity import drop_toxic, train_toxicity_model
-from slateworks.workspace import materialize
+from slateworks.session import build_session
+from slateworks.workspace import materialize, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +58,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Write a data folder's training sequences to a new folder, and remove the tables of the stages."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="where the sequences are written")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    with scratch_space(spark):
+        assemble_sequences(run(spark, args.data)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
