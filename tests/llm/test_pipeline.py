@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from slateworks.llm.definitions import BENCHMARK_CONTAMINATION_SQL
 from slateworks.llm.queries import read_corpus_table
 from slateworks.workspace import materialize
-from tests.llm.corpus import library_ids, prose
+from tests.llm.corpus import library_ids, prose, sql_rows, stored_rows
 
 # Names of the operators' results and working columns.
 CLASHING = "key found score predicted verdict class_id n_hit contaminated secret_spans results ids offset a.b".split()
@@ -63,3 +64,16 @@ def test_exactly_what_is_left_is_packed(stages):
 
 def test_an_empty_corpus_passes_through(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
+
+
+def test_the_command_writes_sequences_of_the_samples_clean_documents(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    corpus_pipeline.main([f"--data={sample_dir}", f"--out={tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert all(len(row.ids) == 4 * row.length <= 4 * 2048 for row in sequences)
+
+    packed = {doc_id for row in sequences for doc_id in row.doc_ids}
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
+    leaked = sql_rows(f"SELECT doc_id FROM ({BENCHMARK_CONTAMINATION_SQL}) WHERE contaminated", sample_dir)
+    assert packed.isdisjoint(leaked["doc_id"].to_pylist())
+    assert len({texts[doc_id] for doc_id in packed}) == len(packed) > 0.75 * len(texts)
