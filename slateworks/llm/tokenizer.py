@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 DEFAULT_FILE = "word_bpe_49k.json"
 TOKEN_TYPE = np.dtype("<u4")
 MAX_FILE_BYTES = 64 << 20
-TEXT_BYTES_AT_ONCE = 12 << 20
+TEXT_BYTES_AT_ONCE = 6 << 20
 
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 32
@@ -86,6 +86,7 @@ class Tokenizer:
         return engine
 
     def _encode_by_word(self, texts: list[str]) -> list[np.ndarray]:
+        pa.default_memory_pool().release_unused()
         words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         coded = words.flatten().dictionary_encode()
         encoded = self._look_up(coded.dictionary).take(coded.indices)
