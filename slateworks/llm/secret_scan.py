@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slateworks.llm.columns import analyse_texts, unused_name, whole_text
 from slateworks.llm.sampling import bounded_sample
-from slateworks.operators.relational import union_all
+from slateworks.operators.relational import spread, union_all
 
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 MIN_ASSIGNED_LENGTH = 6
@@ -72,7 +72,7 @@ def labelled_samples(documents: DataFrame, sample_documents: int = SAMPLE_DOCUME
     styles of names, paths and numbers.
     """
     texts = bounded_sample(documents.select("doc_id", whole_text().alias("text")), sample_documents)
-    found = texts.select(
+    found = spread(texts).select(
         F.regexp_extract_all("text", F.lit(f"{ACCESS.pattern}|{HEX.pattern}"), 0).alias("keys"),
         F.regexp_extract_all("text", F.lit(_THREE_WORDS), 0).alias("phrases"),
     )
