@@ -27,7 +27,7 @@ from slateworks.sources.messages import first_events, inspect_messages
 from slateworks.sources.topics import Topic
 from slateworks.streaming.arrival import start_in_arrival_order
 from slateworks.streaming.histories import ServingTables
-from slateworks.workspace import materialize, side_by_side
+from slateworks.workspace import materialize
 
 # The store's name for each funnel counter.
 _COUNTER_FIELDS = {
@@ -58,11 +58,9 @@ class OnlineStore:
         earlier = self.counted.read_periods(self.counted.periods_of(offered)).where(F.col("batch_id") < batch_id)
         repeats = materialize(earlier.join(offered, EVENT_KEY, "left_semi"), "repeats")
         events = offered.join(repeats, EVENT_KEY, "left_anti")
-        side_by_side(
-            messages.sparkSession,
-            lambda: self.tables.write_batch(events, batch_id),
-            lambda: self.counted.append(events.withColumn("batch_id", F.lit(batch_id).cast("long"))),
-        )
+        self.tables.write_batch(events, batch_id)
+        # Only now, so that a batch which the tables refuse marks nothing as counted.
+        self.counted.append(events.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """One row per key and field, without the keys that have expired at ``now``, by default the present."""

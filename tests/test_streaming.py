@@ -182,33 +182,44 @@ def test_a_full_kafka_batch_waits_for_its_slowest_partition(spark):
 def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, monkeypatch):
     def messages_of(day):
         sent = [payload(event(f"e{number}", at(days=day), user_id=str(number % 5))) for number in range(20)]
-        rows = [message(100 * day + place, text, arrived_at=at(days=day)) for place, text in enumerate([*sent, "bad"])]
-        return small_table(spark, rows, MESSAGE)
+        return [message(100 * day + place, text, arrived_at=at(days=day)) for place, text in enumerate([*sent, "bad"])]
 
-    def write(day, batch_id):
+    def write(days, batch_id):
+        batch = small_table(spark, [row for day in days for row in messages_of(day)], MESSAGE)
         side_by_side(
             spark,
-            lambda: store.write_batch(messages_of(day), batch_id),
-            lambda: ingest_batch(messages_of(day), log, f"{tmp_path}/quarantine", at()),
+            lambda: store.write_batch(batch, batch_id),
+            lambda: ingest_batch(batch, log, f"{tmp_path}/quarantine", at()),
         )
 
     def stored_rows_read(day, batch_id):
         with recorded_frames() as frames:
-            write(day, batch_id)
+            write([day], batch_id)
         paths = {path.removeprefix("file:") for frame in frames for path in frame.inputFiles() if str(tmp_path) in path}
         return sum(pq.read_metadata(path).num_rows for path in paths)
 
     store, log = OnlineStore(spark, f"{tmp_path}/store"), EventLog(spark, f"{tmp_path}/log")
     for listing in ("subfolders", "list_files"):
         monkeypatch.delattr(files, listing)
-    write(0, 0)
+    write([0], 0)
     after_one_day = stored_rows_read(0, 1)
-    for day in range(1, 10):
-        write(day, day + 1)
-    assert stored_rows_read(9, 11) == after_one_day == 20 + 20 + 1
+    write(range(1, 5), 2)
+    write(range(5, 10), 3)
+    assert stored_rows_read(9, 4) == after_one_day == 20 + 20 + 1
     assert values(store.tables.items.read(), "impressions") == [log.read().count()] == [200]
 
 
+def test_a_batch_that_the_store_refuses_can_still_be_counted_later(spark, tmp_path):
+    store = OnlineStore(spark, str(tmp_path))
+    batch = small_table(spark, [message(0, payload(event("e", at())))], MESSAGE)
+    store.write_batch(batch.limit(0), 0)
+    store.write_batch(batch.limit(0), 1)
+    with pytest.raises(ValueError, match="progress folder"):
+        store.write_batch(batch, 0)
+    store.write_batch(batch, 2)
+    assert values(store.tables.items.read(), "impressions") == [1]
+
+
 def test_a_stream_refuses_to_count_a_backfilled_day_twice(spark, tmp_path):
     log, job = EventLog(spark, f"{tmp_path}/log"), counters.ItemPopularity(spark, f"{tmp_path}/state")
     for days in (0, -1):
