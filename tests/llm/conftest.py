@@ -1,11 +1,16 @@
 """A data folder with every kind of awkward row. Its insults and its password are made up for the tests."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql.types import StructType
 
 from tests.builders import write_table
 from tests.llm.corpus import DOCUMENT_SCHEMA, prose
 
+# Spark may keep the cores busy, so the time that an example takes says nothing.
+settings.register_profile("beside-spark", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside-spark")
+
 LEAK = prose("leak", 12)
 AWKWARD_DOCUMENTS = [
     (0, None, None, None, None),
