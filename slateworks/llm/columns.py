@@ -57,7 +57,12 @@ def join_findings(
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about ``slice_bytes``, which bounds a task's working memory."""
+    """Cut a batch into runs of whole texts of about ``slice_bytes``, which bounds a task's working memory.
+
+    A worker outlives its tasks, so the memory that its allocators kept from earlier work is handed back first.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     firsts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)[1].tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
