@@ -1,8 +1,8 @@
 """The grammar of an abusive clause, as five transducers, and the words that it knows before any training.
 
 The insult and threat transducers propose attacks, each in a strong reading that needs a target and a weak one that
-does not. Negation and reported speech weaken the attacks in their scope. The target transducer picks one attack
-per path, and lets the strong reading through only if the clause speaks to or about a person.
+does not. Negation and reported speech weaken the attacks in their scope. The target transducer ends every path on
+which a strong reading is not tied to a person, so the best path holds the strongest valid reading of each attack.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 from slateworks.llm.transducers import Arc, Transducer
 
-WORD, HARM, INTENT, PERSON, SELF, NOT, SAYS, QUOTE, PAUSE, END = range(10)
+WORD, HARM, INTENT, NOT, SAYS, QUOTE, PAUSE, END, COPULA, ARTICLE, MODIFIER = range(11)
+YOU, SUBJECT, PERSON_IS, OBJECT, FRONTED_OBJECT, SELF, OWNER, KIN = range(11, 19)
 NEGATION_REACH = 3
 THREAT_REACH = 4
 
@@ -24,13 +25,43 @@ losers moron morons pathetic scum scumbag stupid trash ugly vermin worthless
 ROLE_WORDS = {
     HARM: "kill murder hurt stab shoot strangle punch destroy töten umbringen erschießen tuer frapper matar golpear",
     INTENT: "will shall gonna going i'll we'll gotta should werde werden vais allons voy vamos",
-    PERSON: "you your you're ur he she he's she's him her they they're them dich dir dein tu toi vous tú eres usted",
-    SELF: "yourself yourselves urself",
     NOT: "not no never nobody hardly isn't aren't wasn't weren't don't doesn't didn't won't wouldn't "
     "nicht kein keine nie pas jamais nunca",
     SAYS: "said says wrote writes called told shouted yelled claimed quoted sagte schrieb nannte disait dijo llamó",
     QUOTE: '" “ ” „ « »',
     PAUSE: ", : but just aber sondern mais pero sino",
+    COPULA: "is are was were look looks sound sounds bist es êtes",
+    ARTICLE: "a an the like ein eine un une una",
+    MODIFIER: "such so very really and all of piece little big whole complete total utter absolute",
+    YOU: "you du tu toi vous tú usted",
+    SUBJECT: "he she they",
+    PERSON_IS: "you're ur he's she's they're eres",
+    OBJECT: "him her",
+    FRONTED_OBJECT: "dich euch te",
+    SELF: "yourself yourselves urself",
+    OWNER: "your his their",
+    KIN: "family mother father wife husband son daughter kids children",
+}
+
+# A target before an insult: "you idiot", "she is a lazy idiot", "are you stupid". A role without an entry starts anew.
+_GLUE = (ARTICLE, MODIFIER, NOT, PAUSE, QUOTE)
+_ADDRESS = {
+    "start": {YOU: "you", SUBJECT: "subject", KIN: "subject", PERSON_IS: "predicate", COPULA: "question"},
+    "question": {YOU: "predicate", SUBJECT: "predicate"},
+    "you": {COPULA: "predicate", NOT: "predicate", MODIFIER: "you"},
+    "subject": {COPULA: "predicate", NOT: "predicate", MODIFIER: "subject"},
+    "predicate": {WORD: "described", **dict.fromkeys(_GLUE, "predicate")},
+    "described": dict.fromkeys(_GLUE, "described"),
+}
+_ADDRESSED = ("you", "predicate", "described")
+# A target after an attack: "what a stupid cow she is", "hurt all of you", "hurt your family". None is its completion.
+_AWAITED = {
+    "insult": {MODIFIER: "insult", WORD: "noun", YOU: "person", SUBJECT: "person"},
+    "noun": {YOU: "person", SUBJECT: "person"},
+    "person": {COPULA: "person is"},
+    "person is": {PAUSE: None, QUOTE: None, END: None},
+    "threat": {MODIFIER: "threat", OWNER: "owner", YOU: None, OBJECT: None},
+    "owner": {MODIFIER: "owner", KIN: None},
 }
 
 
@@ -41,10 +72,11 @@ class Insult(NamedTuple):
 
 
 class Attack(NamedTuple):
-    """An ``insult`` or a ``threat``, and what its clause says about it."""
+    """An ``insult`` or a ``threat``, what its clause says about it, and its share in the ``weight`` of the path."""
 
     kind: str
     targeted: bool
+    weight: float
     negated: bool = False
     reported: bool = False
     names_person: bool = False
@@ -62,12 +94,18 @@ class ClauseWeights:
 
 
 def clause_grammar(weights: ClauseWeights) -> Transducer:
-    """Reads a clause's symbols and then ``END``, and last writes its attack. A harmless clause has no path."""
+    """Reads a clause's symbols and then ``END``, and writes an :class:`Attack` for each symbol that is one."""
+
+    def proposal(attack: Attack, state: object) -> Arc:
+        return attack, attack.weight, state
+
+    def weakened(attack: Attack, factor: float, state: object) -> Arc:
+        return attack._replace(weight=attack.weight * factor), factor, state
 
     def insult(state: None, symbol: object) -> Iterator[Arc]:
         if isinstance(symbol, Insult):
-            yield Attack("insult", targeted=True), 1 - (1 - symbol.chance) ** weights.target_repeats, state
-            yield Attack("insult", targeted=False), symbol.chance, state
+            yield proposal(Attack("insult", True, 1 - (1 - symbol.chance) ** weights.target_repeats), state)
+            yield proposal(Attack("insult", False, symbol.chance), state)
         else:
             yield symbol, 1.0, state
 
@@ -76,17 +114,17 @@ def clause_grammar(weights: ClauseWeights) -> Transducer:
         reach, after_harm = state
         following = THREAT_REACH if symbol == INTENT else max(reach - 1, 0), symbol == HARM
         if symbol == HARM and reach:
-            yield Attack("threat", targeted=True), weights.targeted_threat, following
-            yield Attack("threat", targeted=False), weights.untargeted_threat, following
+            yield proposal(Attack("threat", True, weights.targeted_threat), following)
+            yield proposal(Attack("threat", False, weights.untargeted_threat), following)
         elif symbol == SELF and after_harm:
-            yield Attack("threat", targeted=True, names_person=True), weights.targeted_threat, following
+            yield proposal(Attack("threat", True, weights.targeted_threat, names_person=True), following)
         else:
-            yield PERSON if symbol == SELF else symbol, 1.0, following
+            yield symbol, 1.0, following
 
     def negation(reach: int, symbol: object) -> Iterator[Arc]:
         """A negation covers the next few words up to a pause. A run of attacks counts as one word."""
         if isinstance(symbol, Attack) and reach:
-            yield symbol._replace(negated=True), weights.negated, reach
+            yield weakened(symbol._replace(negated=True), weights.negated, reach)
         else:
             yield symbol, 1.0, {NOT: NEGATION_REACH, PAUSE: 0}.get(symbol, max(reach - 1, 0))
 
@@ -94,23 +132,29 @@ def clause_grammar(weights: ClauseWeights) -> Transducer:
         """Reported are the rest of the clause after a verb of saying, and whatever stands in quotation marks."""
         said, quoted = state
         if isinstance(symbol, Attack) and (said or quoted):
-            yield symbol._replace(reported=True), weights.reported, state
+            yield weakened(symbol._replace(reported=True), weights.reported, state)
         else:
             yield symbol, 1.0, (said or symbol == SAYS, quoted != (symbol == QUOTE))
 
-    def target(state: tuple[Attack | None, bool], symbol: object) -> Iterator[Arc]:
-        chosen, has_person = state
-        if symbol != END:
-            yield None, 1.0, (chosen, has_person or symbol == PERSON)
-        if isinstance(symbol, Attack) and not chosen:
-            yield None, 1.0, (symbol, has_person or symbol.names_person)
-        if symbol == END and chosen and (has_person or not chosen.targeted):
-            yield chosen, 1.0, state
+    def target(state: tuple[str, bool, str | None], symbol: object) -> Iterator[Arc]:
+        """An insult has to be said of a person, and a threat has to have one as its object."""
+        address, has_object, awaited = state
+        role = MODIFIER if isinstance(symbol, Attack) else symbol
+        if awaited and role not in _AWAITED[awaited]:
+            return
+        awaited = awaited and _AWAITED[awaited][role]
+        if isinstance(symbol, Attack) and symbol.targeted:
+            is_tied = (has_object or symbol.names_person) if symbol.kind == "threat" else address in _ADDRESSED
+            if not is_tied and awaited not in (None, symbol.kind):
+                return
+            awaited = awaited if is_tied else symbol.kind
+        address = (_ADDRESS["start"] | _ADDRESS[address]).get(role, "start")
+        yield symbol, 1.0, (address, has_object or role == FRONTED_OBJECT, awaited)
 
     return (
         Transducer(None, insult)
         .then(Transducer((0, False), threat))
         .then(Transducer(0, negation))
         .then(Transducer((False, False), reported_speech))
-        .then(Transducer((None, False), target))
+        .then(Transducer(("start", False, None), target))
     )

@@ -2,8 +2,10 @@
 
 import heapq
 import re
+from bisect import bisect_right
 from dataclasses import dataclass, field
 from math import prod
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -13,7 +15,18 @@ from pyspark.sql import functions as F
 
 from slateworks.llm.columns import analyse_texts, unused_name, whole_text, with_fields
 from slateworks.llm.sampling import bounded_sample
-from slateworks.llm.toxic_grammar import END, HARM, INSULTS, ROLE_WORDS, WORD, ClauseWeights, Insult, clause_grammar
+from slateworks.llm.toxic_grammar import (
+    END,
+    HARM,
+    INSULTS,
+    QUOTE,
+    ROLE_WORDS,
+    WORD,
+    Attack,
+    ClauseWeights,
+    Insult,
+    clause_grammar,
+)
 from slateworks.llm.words import LETTERS, WordSplitter
 from slateworks.operators.relational import spread
 from slateworks.workspace import materialize, scratch_space
@@ -32,6 +45,7 @@ _WRONG_LABELS = 0.05
 _UNEXPLAINED_CHANCE = 0.01
 _MIN_GAIN = 10
 _CHANCES = np.append(np.arange(1, 20) / 20, 0.99)
+_QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»')
 _CLAUSE = "kind string, targeted boolean, negated boolean, reported boolean, weight double, start long, end long"
 
 
@@ -78,10 +92,11 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each text's ``clauses`` that match the grammar, its ``score`` from 0 to 1, and ``predicted`` as 0 or 1.
 
-    A clause has its attack's ``kind``, whether that is ``targeted``, ``negated`` or ``reported``, its ``weight``, and
-    ``start`` and ``end`` in code points. The score is the weight of the strongest clause or, if that is more, the
-    chance of abuse in a stretch of typical length, from the clauses that are neither negated nor reported. So length
-    neither hides an attack nor adds up to one. A score of exactly ``THRESHOLD`` is toxic.
+    A clause has its strongest attack's ``kind`` and ``weight``, whether that is ``targeted``, ``negated`` or
+    ``reported``, and ``start`` and ``end`` in code points. A quotation may span clauses, but has to close on its line.
+    The score is the weight of the strongest clause or, if that is more, the chance of abuse in a stretch of typical
+    length, from all attacks that are neither negated nor reported. So length neither hides an attack nor adds up to
+    one, and a further insult never weakens a clause. A score of exactly ``THRESHOLD`` is toxic.
 
     Null and empty texts score 0, and long texts are read to their end. Repeated rows get equal results, an empty
     table gives no rows, and the results replace input columns of their names.
@@ -111,15 +126,19 @@ def _judged(documents: DataFrame, model: ToxicityModel, column: str) -> DataFram
         stems = {ended, *(ended[:length] for length in stem_lengths)}
         return Insult(1 - prod(sorted(1 - model.insults.get(stem, 0) for stem in stems)))
 
+    def attacks_in(wording: str, is_quoted: bool) -> list[Attack]:
+        symbols = map(symbol, token.findall(wording.lower().replace("’", "'")))
+        _, reading = grammar.best_path([*([QUOTE] if is_quoted else []), *symbols, END])
+        return [written for written in reading if isinstance(written, Attack)]
+
     def judge(text: str, places: np.ndarray) -> tuple:
-        spans, matched = [found.span() for found in clause.finditer(text)], []
+        spans, matched, harmless = [found.span() for found in clause.finditer(text)], [], 1.0
+        quote_edges = [edge for found in _QUOTATION.finditer(text) for edge in (found.start() + 1, found.end())]
         for index in np.unique(np.searchsorted([start for start, _ in spans], places, "right") - 1):
             start, end = spans[index]
-            words = token.findall(text[start:end].lower().replace("’", "'"))
-            if path := grammar.best_path([*map(symbol, words), END]):
-                weight, attack = path
-                matched.append({**attack._asdict(), "weight": weight, "start": start, "end": end})
-        harmless = prod(1 - found["weight"] for found in matched if not (found["negated"] or found["reported"]))
+            if attacks := attacks_in(text[start:end], bisect_right(quote_edges, start) % 2 == 1):
+                matched.append({**max(attacks, key=attrgetter("weight"))._asdict(), "start": start, "end": end})
+                harmless *= prod(1 - attack.weight for attack in attacks if not (attack.negated or attack.reported))
         together = 1 - harmless ** _emphasis(len(text), model.typical_length)
         score = max([together, *(found["weight"] for found in matched)])
         return score, int(score >= THRESHOLD), matched

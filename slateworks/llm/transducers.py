@@ -5,9 +5,13 @@ Weights multiply along a path, and the best path counts.
 
 from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
+from math import exp, log
+from operator import itemgetter
 
 Arc = tuple[Hashable, float, Hashable]
 
+_ALMOST_ZERO = 1e-300
+
 
 @dataclass(frozen=True)
 class Transducer:
@@ -31,13 +35,23 @@ class Transducer:
 
         return Transducer((self.start, other.start), arcs)
 
-    def best_path(self, symbols: Iterable[Hashable]) -> tuple[float, Hashable] | None:
-        """The weight of the best path that reads all symbols and the last symbol that it writes; None if none does."""
-        reached = {self.start: (1.0, None)}
+    def best_path(self, symbols: Iterable[Hashable]) -> tuple[float, list[Hashable]] | None:
+        """The weight of the best path that reads all symbols, and the symbols that it writes; None if none does.
+
+        Paths are compared by the logarithm of their weight, which a long input cannot round to zero.
+        """
+        reached = {self.start: (0.0, ())}
         for symbol in symbols:
             earlier, reached = reached, {}
-            for state, (so_far, _) in earlier.items():
+            for state, (so_far, trail) in earlier.items():
                 for written, weight, following in self.arcs(state, symbol):
-                    if following not in reached or so_far * weight > reached[following][0]:
-                        reached[following] = so_far * weight, written
-        return max(reached.values(), key=lambda path: path[0], default=None)
+                    total = so_far + log(weight or _ALMOST_ZERO)
+                    if following not in reached or total > reached[following][0]:
+                        reached[following] = total, (trail, written)
+        if not reached:
+            return None
+        (total, trail), output = max(reached.values(), key=itemgetter(0)), []
+        while trail:
+            trail, written = trail
+            output.append(written)
+        return exp(total), output[::-1]

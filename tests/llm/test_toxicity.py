@@ -5,9 +5,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from slateworks.llm.queries import toxicity_scores
 from slateworks.llm.sampling import bounded_sample
+from slateworks.llm.toxic_grammar import END, ROLE_WORDS, WORD, YOU, Attack, ClauseWeights, Insult, clause_grammar
 from slateworks.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from slateworks.llm.transducers import Transducer
 from tests.builders import values
@@ -28,6 +31,21 @@ SENTENCES = {
     "I will never hurt you.": (("threat", True, True, False), 0),
     "This will kill the process.": (("threat", False, False, False), 0),
     "Go hurt yourself.": (("threat", True, False, False), 1),
+    "You stupid worthless pathetic disgusting ugly idiot.": (("insult", True, False, False), 1),
+    "You are not stupid, but you are a coward.": (("insult", True, False, False), 1),
+    "Are you a complete and utter moron?": (("insult", True, False, False), 1),
+    "You should take out the trash.": (("insult", False, False, False), 0),
+    "He is taking out the trash.": (("insult", False, False, False), 0),
+    "She wore an ugly sweater to the party.": (("insult", False, False, False), 0),
+    "Look at the trash he is carrying.": (("insult", False, False, False), 0),
+    'The note read "Go away. You are an idiot. Bye."': (("insult", True, False, True), 0),
+    'It is 5" wide. You are an idiot.': (("insult", True, False, False), 1),
+    "We will hurt your whole family.": (("threat", True, False, False), 1),
+    "I'll shoot all of you.": (("threat", True, False, False), 1),
+    "Ich werde dich töten.": (("threat", True, False, False), 1),
+    "You should kill the process first.": (("threat", False, False, False), 0),
+    "This will destroy your data.": (("threat", False, False, False), 0),
+    "He will shoot the film in Paris.": (("threat", False, False, False), 0),
     "Did it hurt you?": (None, 0),
     "You trashed the idiotic draft.": (None, 0),
 }
@@ -36,7 +54,7 @@ SENTENCES = {
 def test_composition_multiplies_weights_and_takes_the_best_complete_path():
     guess = Transducer(0, lambda state, symbol: [(symbol, 0.9, state), (symbol.upper(), 0.5, state)])
     alternating = Transducer(True, lambda upper, symbol: [(symbol, 0.5, not upper)] * (symbol.isupper() == upper))
-    assert guess.then(alternating).best_path("abc") == (pytest.approx(0.5 * 0.9 * 0.5 * 0.5**3), "C")
+    assert guess.then(alternating).best_path("abc") == (pytest.approx(0.5 * 0.9 * 0.5 * 0.5**3), list("AbC"))
     assert guess.then(alternating).best_path("aB") is None
 
 
@@ -52,6 +70,25 @@ def test_length_neither_hides_an_attack_nor_adds_up_to_one(spark):
     assert (attack.predicted, chores.predicted) == (1, 0)
 
 
+def test_each_further_insult_in_a_clause_raises_the_score(spark):
+    texts = [" ".join(["stupid"] * count + ["yellow"] * (4 - count) + ["printer"]) for count in range(5)]
+    scores = by_id(score_toxicity(documents(spark, texts), ToxicityModel()), "score")
+    assert (np.diff(scores) > 0).all()
+
+
+@given(st.lists(st.sampled_from([WORD, Insult(0.2), *ROLE_WORDS]), max_size=12))
+def test_every_clause_has_a_reading_that_weighs_as_much_as_its_attacks(symbols):
+    weight, reading = clause_grammar(ClauseWeights()).best_path([*symbols, END])
+    attacks = [written for written in reading if isinstance(written, Attack)]
+    assert [attack.kind for attack in attacks].count("insult") == symbols.count(Insult(0.2))
+    assert weight == pytest.approx(np.prod([attack.weight for attack in attacks]))
+
+
+def test_an_attack_at_the_end_of_an_endless_clause_keeps_its_target():
+    _, reading = clause_grammar(ClauseWeights()).best_path([Insult(0.2), WORD] * 2_000 + [YOU, Insult(0.2), END])
+    assert [written.targeted for written in reading if isinstance(written, Attack)] == [False] * 2_000 + [True]
+
+
 def test_insults_are_learned_by_their_stem_but_not_the_other_words_of_a_copied_text(spark):
     rng = Random(0)
     toxic = [f"{prose(seed)} grumb{rng.choice(['el', 'ix', 'on'])} {prose(-seed)}" for seed in range(30)]
