@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slateworks.operators.relational import with_computed_once
+from slateworks.workspace import materialize
 
 VERBATIM, ESCAPE_CONFLICTS, ESCAPE_ALL = range(3)
+TURNS_PER_PART = 1024
 
 _PAGE = 1024
 
@@ -87,7 +89,10 @@ CHAT_ML = ChatTemplate("<|im_start|>", "<|im_sep|>", "<|im_end|>", ("<|endoftext
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = BRACKETS, loss_role: str = "assistant", turns_per_part: int | None = None
+    turns: DataFrame,
+    template: ChatTemplate = BRACKETS,
+    loss_role: str = "assistant",
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one text per conversation.
 
@@ -96,16 +101,16 @@ def format_conversations(
     points of each text by ``loss_role``), ``n_escaped`` turns, and ``round_trip``: whether the finished text parses
     back into exactly its source.
 
-    A row of the result has to fit in memory. Where conversations can be endless, set ``turns_per_part``: each range
-    of that many turn numbers is then a ``part`` with its own row and task. Otherwise ``part`` is 0.
+    A conversation of more than ``turns_per_part`` turns ``is_cut``, so that no task has to hold it: each range of that
+    many turn numbers is a ``part`` with its own row, and the parts' texts end to end are the whole text. Turns without
+    a number form the last part, whose number is null. In every other conversation ``part`` is 0.
 
     A null role or text is empty, and long texts stay whole. Turns without a number come last, and ties go by role,
     then text. Repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are
     ignored, and an empty table gives no rows.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     source = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    sources = turns.select("conv_id", part.alias("part"), "turn", source.alias("source"))
+    sources = _with_parts(turns.select("conv_id", "turn", source.alias("source")), turns_per_part)
     rendered = sources.select("*", F.inline(F.array(_first_faithful_rendering(template, F.col("source")))))
 
     in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "source")
@@ -114,7 +119,7 @@ def format_conversations(
     placed = F.struct("offset", "markup", "source", F.when(F.col("source.role") == loss_role, span).alias("loss"))
     conversations = (
         rendered.withColumn("offset", offset)
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "is_cut")
         .agg(
             F.sort_array(F.collect_list(placed)).alias("turns"),
             F.count_if(F.col("level") > VERBATIM).alias("n_escaped"),
@@ -124,6 +129,7 @@ def format_conversations(
     return conversations.select(
         "conv_id",
         "part",
+        "is_cut",
         "formatted",
         F.array_compact("turns.loss").alias("loss_spans"),
         "n_escaped",
@@ -132,7 +138,48 @@ def format_conversations(
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = BRACKETS) -> DataFrame:
-    """Sizes and digests of the turns and of the text under the loss mask, read back from formatted texts alone."""
+    """Per conversation, sizes and digests of its turns and of its text under the loss mask, read back from its text.
+
+    Each part is parsed by its own task. A SHA-256 cannot be put together from those of parts, so the plain text of a
+    cut conversation meets in one row for that last step. Where even that is too much, rely on ``round_trip``.
+    """
+
+    def end_to_end(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", name)))
+        return F.array_join(in_order[name], "").alias(name)
+
+    whole, parts = (_read_back(formatted.where(F.col("is_cut") == is_cut), template) for is_cut in (False, True))
+    rejoined = parts.groupBy("conv_id").agg(
+        *map(end_to_end, ("lines", "loss")),
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped")),
+        F.every("round_trip").alias("round_trip"),
+    )
+    return rejoined.unionByName(whole.drop("part")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_escaped",
+        "round_trip",
+    )
+
+
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``is_cut`` and ``part``. Long conversations are found from the ids alone, and stored to be measured."""
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones = materialize(sizes.where(F.col("count") > turns_per_part), "long-conversations")
+    if long_ones.isEmpty():
+        return turns.withColumns({"is_cut": F.lit(False), "part": F.lit(0).cast("long")})
+    is_cut = F.col("count").isNotNull()
+    part = F.when(is_cut, F.floor(F.col("turn") / turns_per_part)).otherwise(0)
+    joined = turns.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    return joined.select(*turns.columns, is_cut.alias("is_cut"), part.alias("part"))
+
+
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each part's turns as plain ``lines``, and its text under the ``loss`` mask."""
     text = F.col("formatted")
 
     def masked(span: Column) -> Column:
@@ -148,10 +195,10 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = BRACKETS)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return read_back.select(
         "conv_id",
+        "part",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        F.array_join(lines, "").alias("lines"),
+        "loss",
         F.length(text).cast("long").alias("formatted_chars"),
         "n_escaped",
         "round_trip",

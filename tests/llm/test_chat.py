@@ -7,7 +7,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from slateworks.llm.chat import BRACKETS, CHAT_ML, ChatTemplate, audit_conversations, format_conversations
+from slateworks.llm.chat import (
+    BRACKETS,
+    CHAT_ML,
+    TURNS_PER_PART,
+    ChatTemplate,
+    audit_conversations,
+    format_conversations,
+)
 from tests.builders import values
 from tests.llm.corpus import table
 
@@ -77,6 +84,25 @@ def test_an_endless_conversation_can_be_cut_into_parts(spark):
     assert ["".join(text for _, text in parts)] == values(format_conversations(rows), "formatted")
 
 
+def test_a_conversation_with_a_third_of_all_turns_is_spread_without_being_asked(spark_as_if_large):
+    rows = spark_as_if_large.range(30_000).selectExpr(
+        "if(id < 10000, 0, id DIV 4) AS conv_id", "id AS turn", "'user' AS role", "'hi' AS text"
+    )
+    parts = format_conversations(rows).collect()
+    assert {row.conv_id for row in parts if row.is_cut} == {0}
+    assert max(row.formatted.count("hi") for row in parts) == TURNS_PER_PART
+    assert sum(row.formatted.count("hi") for row in parts) == 30_000
+
+
+def test_cutting_changes_no_digest(spark):
+    numbers = [None, None, -7, 0, 0, 1, 2, 3, 11, 10**15]
+    turns = [(conv_id, turn, "assistant", f"</s>{turn}") for conv_id in (None, 1) for turn in numbers]
+    rows = table(spark, [*turns, (2, 5, "user", None), (2, 6, "assistant", "short")], SCHEMA)
+    cut, whole = (audit_conversations(format_conversations(rows, turns_per_part=size)).collect() for size in (3, 100))
+    assert len(cut) == 3
+    assert set(cut) == set(whole)
+
+
 def test_the_mask_of_a_very_long_conversation_is_read_back_exactly(spark):
     texts = [f"𝒳{turn}</s>" * (turn % 97) for turn in range(20_000)]
     rows = [(1, turn, "assistant" if turn % 2 else "user", text) for turn, text in enumerate(texts)]
