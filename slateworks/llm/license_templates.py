@@ -1,10 +1,13 @@
 """The wording by which common licenses are recognised: their customary notices, and their grants where short."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # A text's last category here decides. A bare reservation of rights is common above any license, and yields to it.
 CATEGORIES = ("reserved", "public-domain", "permissive", "copyleft", "non-commercial", "no-derivatives")
 
+_COMMONS_EDITIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+
 
 class LicenseTemplate(NamedTuple):
     """One wording of a license. ``key_words`` tell it from its relatives and must all align; put the rarest first."""
@@ -19,6 +22,10 @@ def _wordings(license: str, category: str, key_words: str, *texts: str) -> list[
     return [LicenseTemplate(license, category, key_words, text) for text in texts]
 
 
+def _spdx_tag(license: str, category: str) -> LicenseTemplate:
+    return LicenseTemplate(license, category, f"spdx {license}", f"SPDX-License-Identifier: {license}")
+
+
 def _gnu(short: str, adjective: str, version: str) -> list[LicenseTemplate]:
     name, license = f"GNU {adjective} General Public License", f"{short}-{float(version)}"
     return [
@@ -32,22 +39,18 @@ def _gnu(short: str, adjective: str, version: str) -> list[LicenseTemplate]:
             f"as published by the Free Software Foundation, either version {version} of the License, or (at your "
             "option) any later version.",
         ),
-        LicenseTemplate(license, "copyleft", f"spdx {license}", f"SPDX-License-Identifier: {license}"),
+        _spdx_tag(license, "copyleft"),
     ]
 
 
-def _creative_commons(terms: str, spelled: str, category: str) -> list[LicenseTemplate]:
-    license = f"CC-{terms}-4.0"
-    return [
-        *_wordings(license, category, f"cc {terms} 4.0", f"CC {terms} 4.0", f"Licensed under CC {terms} 4.0."),
-        *_wordings(
-            license,
-            category,
-            f"commons {spelled} 4.0",
-            f"Creative Commons {spelled} 4.0",
-            f"This work is licensed under a Creative Commons {spelled} 4.0 International License.",
-        ),
-    ]
+def _creative_commons(terms: str, spelled: str, category: str) -> Iterator[LicenseTemplate]:
+    for version, edition in _COMMONS_EDITIONS.items():
+        license, short, name = f"CC-{terms}-{version}", f"CC {terms} {version}", f"Creative Commons {spelled} {version}"
+        notice = f"This work is licensed under a {name} {edition} License."
+        address = f"creativecommons.org/licenses/{terms.lower()}/{version}"
+        yield from _wordings(license, category, short, short, f"Licensed under {short}.")
+        yield from _wordings(license, category, f"commons {spelled} {version}", name, notice)
+        yield from _wordings(license, category, address, address)
 
 
 _BSD_TWO_CLAUSES = (
@@ -107,6 +110,9 @@ TEMPLATES = (
         "Mozilla Public License, Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    *(_spdx_tag(license, "permissive") for license in ("BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "ISC", "Zlib")),
+    *(_spdx_tag(license, "copyleft") for license in ("EPL-1.0", "EPL-2.0", "EUPL-1.2", "MPL-2.0")),
+    _spdx_tag("Unlicense", "public-domain"),
     *_gnu("GPL", "", "2"),
     *_gnu("GPL", "", "3"),
     *_gnu("LGPL", "Lesser", "2.1"),

@@ -57,6 +57,19 @@ def test_a_reworded_and_reflowed_grant_has_its_coverage_and_span(spark):
     assert text[match["start"] : match["end"]] == edited.rstrip(".")
 
 
+def test_notices_are_found_as_web_pages_and_source_files_spell_them(spark):
+    notices = {
+        "Text is available under the Creative Commons Attribution-ShareAlike License 3.0; see terms.": "CC-BY-SA-3.0",
+        '<a rel="license" href="https://creativecommons.org/licenses/by-nc-nd/2.5/">': "CC-BY-NC-ND-2.5",
+        "Photo: anonymous (CC BY 2.0)": "CC-BY-2.0",
+        "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "# SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+    }
+    assert [[match["license"] for match in own] for own in found(spark, *notices)] == [
+        [license] for license in notices.values()
+    ]
+
+
 def test_mentions_fragments_and_jumbles_are_no_notices(spark):
     texts = [
         "She studied at MIT and has a driving license.",
