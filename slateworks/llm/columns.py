@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 3 << 20
+MAX_PARTITIONS = 1 << 16
 
 
 def whole_text() -> Column:
@@ -56,6 +57,15 @@ def join_findings(
     return joined.withColumns(results(F.col(found))).drop(key_name, found)
 
 
+def deal_groups(rows: DataFrame, number: str, groups: int) -> DataFrame:
+    """Partition rows evenly by the ``number`` of their group, which is below ``groups``.
+
+    Each group has a partition of its own up to ``MAX_PARTITIONS``, as Spark keeps track of every partition for every
+    task that writes to it. Beyond that a task takes several groups, one after the other.
+    """
+    return rows.repartitionById(min(groups, MAX_PARTITIONS), number)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``slice_bytes``, which bounds a task's working memory.
 

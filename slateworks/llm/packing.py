@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slateworks.llm.columns import small_batches, whole_text
+from slateworks.llm.columns import deal_groups, small_batches, whole_text
 from slateworks.llm.tokenizer import TEXT_BYTES_AT_ONCE, TOKEN_TYPE, Tokenizer
 
 SEQUENCE_LENGTH = 2048
@@ -74,7 +74,7 @@ def pack_documents(
         return pool.append_column("sequence_id", sequence_ids).append_column("offset", pa.array(offsets))
 
     pool_of_piece = F.pmod(F.xxhash64("doc_id", "piece", "ids", "repeat"), F.lit(pools)).cast("int")
-    dealt = texts.mapInArrow(cut, _PIECES).withColumn("pool", pool_of_piece).repartitionById(pools, "pool")
+    dealt = deal_groups(texts.mapInArrow(cut, _PIECES).withColumn("pool", pool_of_piece), "pool", pools)
     packed = dealt.groupBy("pool").applyInArrow(pack, f"{_PIECES}, pool int, sequence_id long, offset long")
     return packed.drop("pool", "repeat")
 

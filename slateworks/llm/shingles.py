@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.columns import small_batches
+from slateworks.llm.columns import deal_groups, small_batches
 from slateworks.llm.words import LETTERS_AND_DIGITS, WordSplitter, hash_runs, hash_words
 from slateworks.workspace import task_slots
 
@@ -102,11 +102,11 @@ def shingle_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int, mi
 
     hashed = texts.mapInArrow(hash_texts, "digest binary, words binary")
     numbered = hashed.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int"))
-    dealt = numbered.repartitionById(blocks, "block").dropDuplicates(["block", "digest"]).groupBy("block")
+    dealt = deal_groups(numbered, "block", blocks).dropDuplicates(["block", "digest"]).groupBy("block")
     questions = dealt.applyInArrow(count_in_block, "block int, shard int, shingles binary, counts binary")
-    by_shard = questions.repartitionById(blocks, "shard").groupBy("shard")
+    by_shard = deal_groups(questions, "shard", blocks).groupBy("shard")
     answers = by_shard.applyInArrow(total_in_shard, "block int, shard int, totals binary")
-    by_block = answers.repartitionById(blocks, "block").groupBy("block")
+    by_block = deal_groups(answers, "block", blocks).groupBy("block")
     return dealt.cogroup(by_block).applyInArrow(weigh, VECTOR_SCHEMA)
 
 

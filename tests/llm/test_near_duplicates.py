@@ -8,8 +8,9 @@ from random import Random
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from slateworks.llm import shingles
+from slateworks.llm import columns, shingles
 from slateworks.llm.components import connected_components
 from slateworks.llm.near_duplicates import DedupSettings, mark_near_duplicates
 from slateworks.llm.queries import near_duplicate_classes
@@ -92,6 +93,19 @@ def test_no_link_is_lost_when_blocks_and_tiles_are_tiny(spark_as_if_large, monke
     ]
 
 
+def test_blocks_that_share_a_partition_give_the_same_vectors(spark, monkeypatch):
+    texts = [f"{prose(seed % 4)} {seed}" for seed in range(40)]
+    rows = documents(spark, texts).select(columns.digest(F.col("text")).alias("digest"), "text")
+
+    def vectors():
+        return shingles.shingle_vectors(rows, len(texts), sum(map(len, texts)), 5, 0.8).toArrow().sort_by("text_id")
+
+    expected = vectors()
+    monkeypatch.setattr(columns, "MAX_PARTITIONS", 3)
+    assert len(expected) == len(texts)
+    assert vectors() == expected
+
+
 def test_the_sample_has_the_classes_that_all_pairs_give(spark, sample_dir):
     rows = sorted(stored_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
     expected = [rows[first]["doc_id"] for first in brute_force_classes([row["text"] for row in rows])]

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from slateworks.llm import columns
 from slateworks.llm.packing import assemble_sequences, best_two_fit, pack_documents
 from slateworks.llm.queries import read_corpus_table, sequence_packing
 from slateworks.llm.tokenizer import Tokenizer
@@ -82,6 +83,14 @@ def test_sequences_hold_their_documents_and_do_not_depend_on_partitions(spark):
         assert (np.frombuffer(ids, "<u4").tolist(), length) == (expected, len(expected))
 
 
+def test_pools_that_share_a_partition_are_packed_as_if_they_had_their_own(spark, monkeypatch):
+    rows = documents(spark, [prose(seed, seed % 20) for seed in range(60)])
+    expected = values(pack_documents(rows, Tokenizer(), 80, pool_bytes=3_000))
+    monkeypatch.setattr(columns, "MAX_PARTITIONS", 2)
+    pieces = pack_documents(rows, Tokenizer(), 80, pool_bytes=3_000)
+    assert (values(pieces), pieces.rdd.getNumPartitions()) == (expected, 2)
+
+
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, sample_dir):
     pieces = sequence_packing(spark, sample_dir).collect()
     expected = expected_pieces([(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")], 2048)
