@@ -19,7 +19,7 @@ from slateworks.models.trees import TreeRanker
 from slateworks.operators import running_state
 from slateworks.operators.candidates import BLEND_SIZE, POOL_SIZE, RetrievalMode, Retriever, candidate_pools, clicks_in
 from slateworks.operators.model_inputs import RANKER_FEATURES, with_ranker_features
-from slateworks.operators.relational import broadcast_if_small, join_summary, top_per_group, with_salt
+from slateworks.operators.relational import broadcast_if_small, join_salted, join_summary, top_per_group, with_salt
 from slateworks.operators.time_filters import events_since
 from slateworks.schemas import SERVED_ITEM, SERVING_LOG
 from slateworks.workspace import materialize, side_by_side
@@ -67,8 +67,16 @@ def served_rows(calls: DataFrame) -> DataFrame:
 
 def with_user_context(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Add each row's user state and ``cold_start``. Unknown and expired users are kept, with zero counters."""
-    joined = join_summary(rows, users, "user_id").fillna(0, ["impressions", "clicks"])
-    return joined.withColumn("cold_start", is_cold("impressions"))
+    return _with_cold_start(join_summary(rows, users, "user_id"))
+
+
+def requests_in_context(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """:func:`with_user_context` for the answerable requests, of which one user may have sent any share."""
+    return _with_cold_start(join_salted(answerable(requests), users, "user_id", ["request_id"], "left"))
+
+
+def _with_cold_start(joined: DataFrame) -> DataFrame:
+    return joined.fillna(0, ["impressions", "clicks"]).withColumn("cold_start", is_cold("impressions"))
 
 
 @dataclass(frozen=True)

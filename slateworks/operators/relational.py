@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from slateworks.workspace import shuffle_partitions, task_slots
 
+ROWS_PER_SALT = 20_000
+
+_HOT_KEYS_PER_PARTITION = 4
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join ``rows``, which may be skewed, to an aggregate with one row per key.
@@ -35,6 +39,29 @@ def with_salt(rows: DataFrame, key: str, row_id: str, rows_per_salt: int) -> Dat
     return join_summary(rows, hot, key).select(*rows.columns, salt.alias("salt"))
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """A ``left`` or ``inner`` join that deals the rows of a hot ``key`` to many tasks, whatever the session's settings.
+
+    The keys of ``rows`` are counted first, and the ``lookup`` rows of the most frequent are copied once per salt. Those
+    keys are broadcast, and there are at most four per shuffle partition: any other has under a quarter of a
+    partition's share of the rows.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(key).count().where(F.col("count") > rows_per_salt)
+    hottest = counts.orderBy(F.desc("count"), key).limit(_HOT_KEYS_PER_PARTITION * partitions)
+    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(partitions))
+    hot, salts = F.broadcast(hottest.select(key, needed.alias("_salts"))), F.coalesce("_salts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*row_id), salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """The ``rows`` whose keys a much larger table lacks. ``rows`` is read twice.
 

@@ -11,7 +11,7 @@ from slateworks.functions.events import is_trainable, is_type
 from slateworks.functions.scores import smoothed_rate
 from slateworks.functions.time import DAY, instant, utc_date
 from slateworks.operators.ordering import RowSample, Total, comes_before, totals_before, value_at_place
-from slateworks.operators.relational import join_summary
+from slateworks.operators.relational import join_salted, join_summary
 from slateworks.operators.time_filters import trailing_window
 from slateworks.schemas import EVENT_KEY, GENRES, TIME_ORDER
 from slateworks.workspace import materialize
@@ -200,9 +200,8 @@ def latest_item_features(events: DataFrame) -> DataFrame:
     )
     earlier_impression = is_type("impression") & (F.col("earlier") < F.struct(*TIME_ORDER))
     earlier_click = is_type("click") & (F.col("earlier.ts") < F.col("ts"))
-    # Grouping by the join's own key would keep Spark from splitting a hot item's partition.
     counters = (
-        history.join(latest.select("item_id", *EVENT_KEY), "item_id")
+        join_salted(history, latest.select("item_id", *EVENT_KEY), "item_id", ["earlier"], "inner")
         .groupBy(*EVENT_KEY)
         .agg(
             F.count_if(earlier_impression).alias("item_impressions_before"),

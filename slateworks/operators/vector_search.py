@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from slateworks.functions.events import total
 from slateworks.models.tower_math import as_matrix
-from slateworks.operators.relational import spread, top_per_group
+from slateworks.operators.relational import join_salted, spread, top_per_group
 from slateworks.workspace import materialize
 
 # The most that a task holds of the catalog, be it broadcast or a block, and of the queries.
@@ -119,11 +119,13 @@ class ItemIndex:
     def with_item_rank(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``item_rank``, the place from 0 of each query's own ``item_id``; null if that has no vector."""
         own_vectors = self.vectors.select("item_id", F.col("embedding").alias("item_embedding"))
-        paired, columns = queries.join(own_vectors, "item_id", "left"), ["embedding", "item_id", "item_embedding"]
+        columns = ["embedding", "item_id", "item_embedding"]
         if self.blocks <= 1:
+            # The catalog was measured to fit one block.
+            paired = queries.join(F.broadcast(own_vectors), "item_id", "left")
             ranked = paired.withColumn("item_rank", self._search_broadcast(_items_ahead, columns, "bigint"))
         else:
-            paired = materialize(paired, "queries")
+            paired = materialize(join_salted(queries, own_vectors, "item_id", keys, "left"), "queries")
             answers = self._search_blocks(paired, keys, _items_ahead, columns, "bigint")
             ranked = paired.join(answers.groupBy(*keys).agg(F.sum("answer").alias("item_rank")), list(keys), "left")
         return ranked.select(*queries.columns, "item_rank")

@@ -20,7 +20,7 @@ from slateworks.operators.recommend import (
     ServingState,
     answerable,
     asking_users,
-    with_user_context,
+    requests_in_context,
 )
 from slateworks.operators.relational import union_all
 from slateworks.operators.training_sets import held_out_examples, latest_item_features
@@ -66,7 +66,7 @@ def request_user_context(spark: SparkSession, data_dir: str, now: datetime = AS_
     events = read_events(spark, data_dir)
     users = running_state.live_users(events, now)
     known = running_state.with_recent_items(users, running_state.clicks_of(events), CONTEXT_CLICKS)
-    context = running_state.lists_as_text(with_user_context(answerable(_requests(spark, data_dir)), known))
+    context = running_state.lists_as_text(requests_in_context(_requests(spark, data_dir), known))
     return context.select(
         "request_id", "user_id", "k", "cold_start", "impressions", "clicks", "category_clicks", "recent_items"
     )
@@ -101,7 +101,7 @@ def approx_two_tower_candidates(spark: SparkSession, data_dir: str, now: datetim
 def blended_candidates(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each request's blended pool: the popular items, and for a warm user the two-tower picks that those miss."""
     events, retriever = read_events(spark, data_dir), ModelFolder(spark, data_dir).retriever()
-    askers = with_user_context(answerable(_requests(spark, data_dir)), running_state.live_users(events, now))
+    askers = requests_in_context(_requests(spark, data_dir), running_state.live_users(events, now))
     clicks = candidates.click_counts(events)
     pools = candidates.candidate_pools(askers, "request_id", clicks, retriever, RetrievalMode.BLENDED)
     return pools.select("request_id", "item_id", "retrieved_via", "pop", "tower_score")

@@ -1,10 +1,12 @@
 """A key that holds a third of the rows is not left to one task."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from slateworks.operators.recommend import Recommender, ServingState
-from slateworks.operators.relational import join_summary
+from slateworks.operators.relational import join_salted, join_summary
 from slateworks.operators.training_sets import latest_item_features
 from slateworks.sources.event_log import EventLog
 from tests.builders import at, click, event, event_table, values
@@ -55,6 +57,16 @@ def test_spark_can_split_a_hot_item_when_counting_its_history(splitting, capsys)
     assert splits_a_join(latest_item_features(splitting.range(0, 90_000, 1, 8).withColumns(fields)), capsys)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution_and_equals_a_plain_one(spark, how):
+    session = session_with(spark, autoBroadcastJoinThreshold=-1, shuffle_partitions=16, adaptive_enabled=False)
+    rows = session.range(9_000).selectExpr("id", f"if({IS_HOT}, 0, nullif(id % 100, 1)) AS key")
+    lookup = session.range(90).selectExpr("nullif(id, 5) AS key", "-id AS value")
+    joined = join_salted(rows, lookup, "key", ["id"], how, rows_per_salt=50)
+    assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())
+    assert largest_share(joined, F.spark_partition_id()) < 0.2
+
+
 def test_a_flood_of_requests_from_one_user_is_answered_by_many_tasks(spark):
     session = session_with(spark, autoBroadcastJoinThreshold=-1, adaptive_coalescePartitions_enabled=False)
     requests = session.range(60_000).selectExpr("id AS request_id", f"string(if({IS_HOT}, 0, id)) AS user_id", "1 AS k")
