@@ -6,6 +6,8 @@ and an empty table passes through empty.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,31 +22,53 @@ from slateworks.llm.toxicity import drop_toxic, train_toxicity_model
 from slateworks.session import build_session
 from slateworks.workspace import materialize, scratch_space
 
+# The stages share their executors, whose heaps have grown to the full by the last. That leaves Python little room.
+BATCH_BYTES = 2 << 20
+REMEMBERED_WORD_BYTES = 8 << 20
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Have Spark hand Python ``BATCH_BYTES`` at a time. A stage's result is computed later, so the setting stays."""
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
+
+@in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic, by a lexicon learned from the labels that are not held out."""
     labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out())
     return drop_toxic(docs, train_toxicity_model(read_corpus_table(spark, sf_dir, "documents"), labels))
 
 
+@in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of exact and near copies: that with the lowest id, and it only once."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter item whole."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with a placeholder for each secret. ``n_chars`` follows where the text changes."""
     return redact_secrets(docs, train_randomness_model(labelled_samples(docs)), length_column="n_chars")
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence of 2,048 tokens."""
-    return packing_layout(pack_documents(docs, Tokenizer()))
+    return packing_layout(pack_documents(docs, Tokenizer(remembered_bytes=REMEMBERED_WORD_BYTES)))
 
 
 STAGES = [

@@ -20,8 +20,8 @@ DEFAULT_FILE = "word_bpe_49k.json"
 TOKEN_TYPE = np.dtype("<u4")
 MAX_FILE_BYTES = 64 << 20
 TEXT_BYTES_AT_ONCE = 6 << 20
+REMEMBERED_BYTES = 64 << 20
 
-_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 32
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ſΑ-Ρα-ωА-я]+[.,;:!?]*$"
 _NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.large_list(pa.uint32())}).empty_table()
@@ -48,9 +48,10 @@ class Tokenizer:
 
     Texts are encoded whole, without padding or added special tokens. ``path`` defaults to ``DEFAULT_FILE`` in the
     folder that ``TOKENIZER_DIR`` names. ``version`` changes with the file and with the library that reads it.
+    A worker keeps about ``remembered_bytes`` of encoded words, which saves time and changes no result.
     """
 
-    def __init__(self, path: str | None = None) -> None:
+    def __init__(self, path: str | None = None, remembered_bytes: int = REMEMBERED_BYTES) -> None:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         if file.suffix not in (".json", ".model") or file.stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{file} is not a .json or .model file of at most {MAX_FILE_BYTES} bytes.")
@@ -59,7 +60,7 @@ class Tokenizer:
         library = tokenizers if self._is_json else sentencepiece
         self.version = hashlib.sha256(library.__version__.encode() + self._content).hexdigest()[:32]
         self.ignores_spacing = self._is_json and _ignores_spacing(json.loads(self._content))
-        self._known = _NO_WORDS
+        self._known, self._remembered_bytes = _NO_WORDS, remembered_bytes
 
     def for_tasks(self, spark: SparkSession) -> Callable[[list[str]], list[np.ndarray]]:
         """:meth:`encode` for one job. A worker keeps a broadcast, so the words of one task serve its next ones too."""
@@ -100,7 +101,7 @@ class Tokenizer:
         is_plain = pc.match_substring_regex(unknown, _PLAIN_WORD)
         plain, other = unknown.filter(is_plain), unknown.filter(pc.invert(is_plain))
         new = pa.concat_tables([self._encode_plain_words(plain), self._encode_words(other)])
-        self._known = pa.concat_tables([met if self._known.nbytes > _REMEMBERED_BYTES else self._known, new])
+        self._known = pa.concat_tables([met if self._known.nbytes > self._remembered_bytes else self._known, new])
         both = pa.concat_tables([met, new])
         return both["ids"].combine_chunks().take(pc.index_in(vocabulary, both["word"]))
 
