@@ -94,3 +94,43 @@ SELECT
 FROM texts LEFT JOIN hits USING (row_no)
 WHERE NOT is_item
 """
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS content,
+        regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), marks AS (
+    SELECT doc_id, bool_or(quality = 1) AS good, bool_or(toxic = 1) AS toxic FROM labels GROUP BY doc_id
+), screened AS MATERIALIZED (
+    SELECT part, good, toxic, concat(
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(content, '[A-Z]')) > 5 * length(content), 'C', ''),
+        if(regexp_matches(content, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '')
+    ) AS failed
+    FROM texts LEFT JOIN marks USING (doc_id)
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), steps AS (
+    SELECT concat(a.letter, b.letter, c.letter, d.letter, e.letter) AS filter_order, CAST(step AS INT) AS step
+    FROM letters AS a, letters AS b, letters AS c, letters AS d, letters AS e, range(1, 6) AS numbers(step)
+    WHERE len(list_distinct([a.letter, b.letter, c.letter, d.letter, e.letter])) = 5
+), runs AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM screened, steps
+)
+SELECT
+    part, filter_order, step,
+    count(*) FILTER (NOT gone AND NOT fails) AS kept,
+    count(*) FILTER (NOT gone AND fails) AS removed,
+    count(*) FILTER (gone AND fails) AS redundant,
+    count(*) FILTER (fails AND length(failed) = 1) AS unique_fails,
+    count(*) FILTER (NOT gone AND fails AND good) AS good_lost,
+    count(*) FILTER (NOT gone AND fails AND toxic) AS toxic_lost,
+    CAST(sum(removed) OVER (PARTITION BY part, filter_order[step]) AS BIGINT) AS shapley
+FROM runs
+GROUP BY part, filter_order, step
+"""

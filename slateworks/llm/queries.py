@@ -1,22 +1,25 @@
 """Each operator with its production settings over a data folder.
 
-The folder has ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic) and ``benchmark``
-(item_id, text).
+The folder has ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and
+``benchmark`` (item_id, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateworks.llm.decontamination import find_contamination
+from slateworks.llm.filter_audit import COPY_FILTER, audit_filters, common_rules, screen_documents
 from slateworks.llm.language import identify_languages, train_language_model
 from slateworks.llm.licenses import scan_licenses
+from slateworks.llm.manifest import Manifest
 from slateworks.llm.near_duplicates import mark_near_duplicates
 from slateworks.llm.packing import SEQUENCE_LENGTH, pack_documents
 from slateworks.llm.quality import apply_quality_rules
 from slateworks.llm.sampling import held_out
 from slateworks.llm.secret_scan import PATTERN_KINDS, labelled_samples, scan_secrets, train_randomness_model
 from slateworks.llm.token_counts import TokenCountCache
-from slateworks.llm.tokenizer import Tokenizer
+from slateworks.llm.token_files import read_documents_back, write_token_files
+from slateworks.llm.tokenizer import BYTE_LEVEL_FILE, TOKEN_TYPE, Tokenizer, installed_file
 from slateworks.llm.toxicity import score_toxicity, train_toxicity_model
 from slateworks.sources import files
 from slateworks.sources.tables import table_path
@@ -119,6 +122,39 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "n_clauses")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source at every step of every order, and each one's fair share.
+
+    An order is spelled in letters: A for short texts, B repetitive ones, C capitals, D symbols and E copies.
+    """
+    rules, labels = common_rules(), read_corpus_table(spark, data_dir, "labels")
+    audit = audit_filters(screen_documents(_documents(spark, data_dir, "source"), rules), labels)
+    letters = F.map_from_arrays(F.lit([*rules, COPY_FILTER]), F.lit(list("ABCDE")))
+    spelled = F.array_join(F.transform("filter_order", lambda name: letters[name]), "")
+    return audit.withColumn("filter_order", spelled).drop("filter")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the manifest of the documents, and verify each of them against it."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return proof_digests(Manifest.write(documents, new_folder(spark, "manifest")).verify(documents))
+
+
+def proof_digests(verified: DataFrame) -> DataFrame:
+    """Verified rows with a digest in place of each bulky proof."""
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    proof = F.sha2(siblings, 256).alias("proof_sha256")
+    return verified.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents' ids as Arrow files, and return each one's place, length and checksum as read back."""
+    path, tokenizer = new_folder(spark, "token-files"), Tokenizer(installed_file(BYTE_LEVEL_FILE))
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), path, tokenizer)
+    n_tokens = F.expr(f"octet_length(ids) DIV {TOKEN_TYPE.itemsize}").alias("n_tokens")
+    return read_documents_back(spark, path).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text", *more)
 

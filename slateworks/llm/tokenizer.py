@@ -17,6 +17,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 DEFAULT_FILE = "word_bpe_49k.json"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 TOKEN_TYPE = np.dtype("<u4")
 MAX_FILE_BYTES = 64 << 20
 TEXT_BYTES_AT_ONCE = 6 << 20
@@ -24,6 +25,11 @@ REMEMBERED_BYTES = 64 << 20
 
 _WORDS_PER_CALL = 32
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ſΑ-Ρα-ωА-я]+[.,;:!?]*$"
+# A byte-level tokenizer starts anew at the last white space before a word. A byte opens a word if it can begin
+# neither a space of any script nor a special token; the pattern says the same in characters.
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
+_OPENS_WORD = ~np.isin(np.arange(256), [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACED_WORD = r"^[ \t\n\r][^\x00-\x20<\x{80}-\x{BF}\x{1000}-\x{3FFF}]"
 _NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.large_list(pa.uint32())}).empty_table()
 # Steps of a tokenizer file, as the library writes them, that never look across white space.
 _WORDWISE_NORMALIZERS = [
@@ -43,6 +49,11 @@ _SPACE_DROPPING_SPLITTERS = [
 ]
 
 
+def installed_file(name: str) -> str:
+    """The path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 class Tokenizer:
     """A ``.json`` file of the tokenizers library or a ``.model`` file of sentencepiece.
 
@@ -52,14 +63,16 @@ class Tokenizer:
     """
 
     def __init__(self, path: str | None = None, remembered_bytes: int = REMEMBERED_BYTES) -> None:
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        file = Path(path or installed_file(DEFAULT_FILE))
         if file.suffix not in (".json", ".model") or file.stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{file} is not a .json or .model file of at most {MAX_FILE_BYTES} bytes.")
         self._content = file.read_bytes()
         self._is_json = file.suffix == ".json"
         library = tokenizers if self._is_json else sentencepiece
         self.version = hashlib.sha256(library.__version__.encode() + self._content).hexdigest()[:32]
-        self.ignores_spacing = self._is_json and _ignores_spacing(json.loads(self._content))
+        definition = json.loads(self._content) if self._is_json else None
+        self.ignores_spacing = self._is_json and _ignores_spacing(definition)
+        self._is_byte_level = self._is_json and _is_byte_level(definition)
         self._known, self._remembered_bytes = _NO_WORDS, remembered_bytes
 
     def for_tasks(self, spark: SparkSession) -> Callable[[list[str]], list[np.ndarray]]:
@@ -67,9 +80,15 @@ class Tokenizer:
         kept = spark.sparkContext.broadcast({})
         return lambda texts: kept.value.setdefault("tokenizer", self).encode(texts)
 
+    def largest_id(self) -> int:
+        """No text gets a larger id than this."""
+        if self._is_json:
+            return max(tokenizers.Tokenizer.from_buffer(self._content).get_vocab().values())
+        return sentencepiece.SentencePieceProcessor(model_proto=self._content).vocab_size() - 1
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. Where spacing cannot matter, each distinct word is encoded only once."""
-        if self.ignores_spacing:
+        """The ids of each text. Where no token can span two words, each distinct word is encoded only once."""
+        if self.ignores_spacing or self._is_byte_level:
             return self._encode_by_word(texts)
         if self._is_json:
             return [np.array(self._engine.encode(text, add_special_tokens=False).ids, TOKEN_TYPE) for text in texts]
@@ -88,7 +107,8 @@ class Tokenizer:
 
     def _encode_by_word(self, texts: list[str]) -> list[np.ndarray]:
         pa.default_memory_pool().release_unused()
-        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        split = _split_before_spaces if self._is_byte_level else pc.ascii_split_whitespace
+        words = split(pa.array(texts, pa.string()))
         coded = words.flatten().dictionary_encode()
         encoded = self._look_up(coded.dictionary).take(coded.indices)
         ids, cuts = encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()]
@@ -98,9 +118,10 @@ class Tokenizer:
         """The ids of distinct words. Those not met before go through the library, and are remembered."""
         met = self._known.filter(pc.is_in(self._known["word"], vocabulary))
         unknown = vocabulary.filter(pc.invert(pc.is_in(vocabulary, met["word"])))
-        is_plain = pc.match_substring_regex(unknown, _PLAIN_WORD)
+        is_plain = pc.match_substring_regex(unknown, _SPACED_WORD if self._is_byte_level else _PLAIN_WORD)
         plain, other = unknown.filter(is_plain), unknown.filter(pc.invert(is_plain))
-        new = pa.concat_tables([self._encode_plain_words(plain), self._encode_words(other)])
+        in_bulk = self._encode_spaced_words if self._is_byte_level else self._encode_plain_words
+        new = pa.concat_tables([in_bulk(plain), self._encode_words(other)])
         self._known = pa.concat_tables([met if self._known.nbytes > self._remembered_bytes else self._known, new])
         both = pa.concat_tables([met, new])
         return both["ids"].combine_chunks().take(pc.index_in(vocabulary, both["word"]))
@@ -111,15 +132,25 @@ class Tokenizer:
         Letters end in at least one closing token, and punctuation after them in another. If there are no more
         closing tokens than that in all, each word has exactly those.
         """
-        lines = list(map(" ".join, batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)))
-        encodings = (self._engine.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_TYPE)
+        ids = self._encode_joined(words, " ")
         ends = np.append(0, np.flatnonzero(self._is_closing[ids]) + 1)
         closed = np.append(0, np.cumsum(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)))
         if closed[-1] != len(ends) - 1:
             return self._encode_words(words)
         return pa.table({"word": words, "ids": pa.LargeListArray.from_arrays(ends[closed], ids)})
 
+    def _encode_spaced_words(self, words: pa.Array) -> pa.Table:
+        """Byte-level tokens spell a text exactly, so their lengths show where each word ends."""
+        ids = self._encode_joined(words, "")
+        word_ends = np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
+        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
+        return pa.table({"word": words, "ids": pa.LargeListArray.from_arrays(cuts, ids)})
+
+    def _encode_joined(self, words: pa.Array, separator: str) -> np.ndarray:
+        lines = list(map(separator.join, batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)))
+        encodings = (self._engine.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_TYPE)
+
     def _encode_words(self, words: pa.Array) -> pa.Table:
         ids, counts = [], [[0]]
         for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
@@ -134,6 +165,41 @@ class Tokenizer:
         tokens, suffix = self._engine.get_vocab(), self._engine.model.end_of_word_suffix
         return np.bincount(list(tokens.values()), [token.endswith(suffix) for token in tokens]) > 0
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        tokens = self._engine.get_vocab()
+        return np.bincount(list(tokens.values()), list(map(len, tokens))).astype(np.int64)
+
+
+def _split_before_spaces(texts: pa.StringArray) -> pa.ListArray:
+    """Each text as its words, each with the one white space before it. Nothing is dropped or copied."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
+    content = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[:-2] = _IS_SPACE[content[:-1]] & _OPENS_WORD[content[1:]]
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), texts.buffers()[2]])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
+
+
+def _is_byte_level(definition: dict) -> bool:
+    """Whether the file proves that tokens spell a text byte for byte, and never span a :data:`_SPACED_WORD`'s start."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+
+    def stands_alone(token: dict) -> bool:
+        return bool(re.fullmatch(r"<[!-~]+>", token["content"])) and not (token["lstrip"] or token["rstrip"])
+
+    return (
+        not definition.get("normalizer")
+        and [splitter.get(name) for name in ("type", "add_prefix_space", "use_regex")] == ["ByteLevel", False, True]
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(tokenizers.pre_tokenizers.ByteLevel.alphabet()) <= model["vocab"].keys()
+        and all(map(stands_alone, definition.get("added_tokens", [])))
+    )
+
 
 def _ignores_spacing(definition: dict) -> bool:
     """Whether the file proves that a text's ids are just those of its words, one word after the other."""

@@ -34,7 +34,7 @@ def _folder(factory: pytest.TempPathFactory, documents: list, labels: list, benc
     folder = factory.mktemp("corpus")
     for name, ddl, rows in (
         ("documents", DOCUMENT_SCHEMA, documents),
-        ("labels", "doc_id long, toxic int", labels),
+        ("labels", "doc_id long, toxic int, quality int", labels),
         ("benchmark", "item_id long, text string", benchmark),
     ):
         schema = StructType.fromDDL(ddl)
@@ -44,7 +44,8 @@ def _folder(factory: pytest.TempPathFactory, documents: list, labels: list, benc
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
-    labels = [(0, 1), (1, None), (None, 1), (4, 0), (4, 0), (5, 0), (5, 1), (8, 1), (99, 1)]
+    labels = [(0, 1, 0), (1, None, 1), (None, 1, 1), (4, 0, 1), (4, 0, 1), (5, 0, None), (5, 1, 0), (8, 1, 0)]
+    labels += [(99, 1, 1)]
     benchmark = [(1, LEAK), (1, LEAK), (None, LEAK), (2, None), (3, "")]
     return _folder(tmp_path_factory, AWKWARD_DOCUMENTS, labels, benchmark)
 

@@ -48,9 +48,9 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def sql_rows(sql: str, data_dir: str) -> pa.Table:
-    """What a definition gives on the documents and the benchmark of a data folder."""
+    """What a definition gives on the tables of a data folder."""
     database = duckdb.connect()
-    for name in ("documents", "benchmark"):
+    for name in ("documents", "labels", "benchmark"):
         database.register(name, pq.read_table(table_path(data_dir, name)))
     return database.sql(sql).to_arrow_table()
 
