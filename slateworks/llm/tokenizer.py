@@ -4,16 +4,18 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from itertools import batched, chain, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+import xxhash
 from pyspark.sql import SparkSession
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -25,12 +27,16 @@ REMEMBERED_BYTES = 64 << 20
 
 _WORDS_PER_CALL = 32
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ſΑ-Ρα-ωА-я]+[.,;:!?]*$"
-# A byte-level tokenizer starts anew at the last white space before a word. A byte opens a word if it can begin
-# neither a space of any script nor a special token; the pattern says the same in characters.
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
+_PLAIN_BYTES = r"^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-Ρα-ωА-я]+$"
+# A byte-level tokenizer starts anew at a mark after a letter, and at the last white space before a word. A byte opens
+# a word if it can begin neither a space of any script nor a special token.
+_IS_SPACE, _IS_LETTER, _IS_MARK = (
+    np.isin(np.arange(256), list(characters.encode())) for characters in (" \t\n\r", ascii_letters, ".,;:!?#$%&*")
+)
 _OPENS_WORD = ~np.isin(np.arange(256), [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3])
-_SPACED_WORD = r"^[ \t\n\r][^\x00-\x20<\x{80}-\x{BF}\x{1000}-\x{3FFF}]"
-_NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.large_list(pa.uint32())}).empty_table()
+# Its vocabulary spells the bytes that do not print as the characters from 256 on.
+_UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
 # Steps of a tokenizer file, as the library writes them, that never look across white space.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
@@ -73,7 +79,7 @@ class Tokenizer:
         definition = json.loads(self._content) if self._is_json else None
         self.ignores_spacing = self._is_json and _ignores_spacing(definition)
         self._is_byte_level = self._is_json and _is_byte_level(definition)
-        self._known, self._remembered_bytes = _NO_WORDS, remembered_bytes
+        self._known, self._remembered_bytes = _EncodedWords(), remembered_bytes
 
     def for_tasks(self, spark: SparkSession) -> Callable[[list[str]], list[np.ndarray]]:
         """:meth:`encode` for one job. A worker keeps a broadcast, so the words of one task serve its next ones too."""
@@ -107,7 +113,7 @@ class Tokenizer:
 
     def _encode_by_word(self, texts: list[str]) -> list[np.ndarray]:
         pa.default_memory_pool().release_unused()
-        split = _split_before_spaces if self._is_byte_level else pc.ascii_split_whitespace
+        split = _split_bytes if self._is_byte_level else pc.ascii_split_whitespace
         words = split(pa.array(texts, pa.string()))
         coded = words.flatten().dictionary_encode()
         encoded = self._look_up(coded.dictionary).take(coded.indices)
@@ -116,68 +122,110 @@ class Tokenizer:
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of distinct words. Those not met before go through the library, and are remembered."""
-        met = self._known.filter(pc.is_in(self._known["word"], vocabulary))
-        unknown = vocabulary.filter(pc.invert(pc.is_in(vocabulary, met["word"])))
-        is_plain = pc.match_substring_regex(unknown, _SPACED_WORD if self._is_byte_level else _PLAIN_WORD)
-        plain, other = unknown.filter(is_plain), unknown.filter(pc.invert(is_plain))
-        in_bulk = self._encode_spaced_words if self._is_byte_level else self._encode_plain_words
-        new = pa.concat_tables([in_bulk(plain), self._encode_words(other)])
-        self._known = pa.concat_tables([met if self._known.nbytes > self._remembered_bytes else self._known, new])
-        both = pa.concat_tables([met, new])
-        return both["ids"].combine_chunks().take(pc.index_in(vocabulary, both["word"]))
-
-    def _encode_plain_words(self, words: pa.Array) -> pa.Table:
+        spelled = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+        met, met_ids = self._known.find(vocabulary, hashes)
+        unknown = np.delete(np.arange(len(vocabulary)), met)
+        pattern = _PLAIN_BYTES if self._is_byte_level else _PLAIN_WORD
+        is_plain = np.asarray(pc.match_substring_regex(vocabulary.take(unknown), pattern))
+        plain, other = unknown[is_plain], unknown[~is_plain]
+        in_bulk = self._encode_bytes if self._is_byte_level else self._encode_plain_words
+        ids = pa.concat_arrays([met_ids, in_bulk(vocabulary.take(plain)), self._encode_words(vocabulary.take(other))])
+        places, new = np.concatenate([met, plain, other]), slice(len(met), None)
+        if self._known.nbytes > self._remembered_bytes:
+            self._known, new = _EncodedWords(), slice(None)
+        self._known.add(vocabulary.take(places[new]), hashes[places[new]], ids[new])
+        return ids.take(np.argsort(places))
+
+    def _encode_plain_words(self, words: pa.Array) -> pa.Array:
         """The library is twice as fast if it need not say where tokens come from, and here the tokens show it.
 
         Letters end in at least one closing token, and punctuation after them in another. If there are no more
         closing tokens than that in all, each word has exactly those.
         """
-        ids = self._encode_joined(words, " ")
+        ids = _encode_lines(self._engine, words.to_numpy(zero_copy_only=False))
         ends = np.append(0, np.flatnonzero(self._is_closing[ids]) + 1)
         closed = np.append(0, np.cumsum(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)))
         if closed[-1] != len(ends) - 1:
             return self._encode_words(words)
-        return pa.table({"word": words, "ids": pa.LargeListArray.from_arrays(ends[closed], ids)})
+        return pa.LargeListArray.from_arrays(ends[closed], ids)
 
-    def _encode_spaced_words(self, words: pa.Array) -> pa.Table:
-        """Byte-level tokens spell a text exactly, so their lengths show where each word ends."""
-        ids = self._encode_joined(words, "")
+    def _encode_bytes(self, words: pa.Array) -> pa.Array:
+        """Plain words need no more splitting. Byte-level tokens spell them exactly, so lengths show where each ends."""
+        spelled = "|".join(words.to_numpy(zero_copy_only=False)).encode().decode("latin-1").translate(_BYTE_LETTERS)
+        ids = _encode_lines(self._bare_model, spelled.split("|"))
         word_ends = np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
-        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-        return pa.table({"word": words, "ids": pa.LargeListArray.from_arrays(cuts, ids)})
+        return pa.LargeListArray.from_arrays(np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right"), ids)
 
-    def _encode_joined(self, words: pa.Array, separator: str) -> np.ndarray:
-        lines = list(map(separator.join, batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)))
-        encodings = (self._engine.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
-        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_TYPE)
-
-    def _encode_words(self, words: pa.Array) -> pa.Table:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         ids, counts = [], [[0]]
         for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
             encoding = self._engine.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
         cuts = np.concatenate(counts).cumsum()
-        return pa.table({"word": words, "ids": pa.LargeListArray.from_arrays(cuts, np.array(ids, TOKEN_TYPE))})
+        return pa.LargeListArray.from_arrays(cuts, np.array(ids, TOKEN_TYPE))
 
     @cached_property
     def _is_closing(self) -> np.ndarray:
         tokens, suffix = self._engine.get_vocab(), self._engine.model.end_of_word_suffix
         return np.bincount(list(tokens.values()), [token.endswith(suffix) for token in tokens]) > 0
 
+    @cached_property
+    def _bare_model(self) -> tokenizers.Tokenizer:
+        engine = tokenizers.Tokenizer(self._engine.model)
+        engine.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+        return engine
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         tokens = self._engine.get_vocab()
         return np.bincount(list(tokens.values()), list(map(len, tokens))).astype(np.int64)
 
 
-def _split_before_spaces(texts: pa.StringArray) -> pa.ListArray:
-    """Each text as its words, each with the one white space before it. Nothing is dropped or copied."""
+class _EncodedWords:
+    """Words with their ids. They are found by their sorted hashes, so a lookup hardly slows down as they add up."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._rows))
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The places of those ``words`` that are here, and their ids."""
+        places = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[places])
+        places, rows = places[slots < len(self._rows)], self._rows[slots[slots < len(self._rows)]]
+        by_row = np.argsort(rows)
+        same = by_row[np.asarray(pc.equal(self._words.take(rows[by_row]), words.take(places[by_row])))]
+        return places[same], self._ids.take(rows[same])
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, slots, hashes[order])
+        self._rows = np.insert(self._rows, slots, len(self._words) + order)
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
+
+
+def _encode_lines(engine: tokenizers.Tokenizer, words: Iterable[str]) -> np.ndarray:
+    lines = map(" ".join, batched(words, _WORDS_PER_CALL))
+    encodings = (engine.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+    return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_TYPE)
+
+
+def _split_bytes(texts: pa.StringArray) -> pa.ListArray:
+    """Each text as its words, each with the blank before it, and what lies between. Nothing is dropped."""
     bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
     content = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[:-2] = _IS_SPACE[content[:-1]] & _OPENS_WORD[content[1:]]
     is_cut[bounds - 1] = False
+    is_cut[1:] |= is_cut[:-1] & (content != ord(" "))
+    is_cut[1:-1] |= _IS_LETTER[content[:-1]] & _IS_MARK[content[1:]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), texts.buffers()[2]])
@@ -185,11 +233,11 @@ def _split_before_spaces(texts: pa.StringArray) -> pa.ListArray:
 
 
 def _is_byte_level(definition: dict) -> bool:
-    """Whether the file proves that tokens spell a text byte for byte, and never span a :data:`_SPACED_WORD`'s start."""
+    """Whether the file proves that tokens spell a text byte for byte, and start anew before each word."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
 
     def stands_alone(token: dict) -> bool:
-        return bool(re.fullmatch(r"<[!-~]+>", token["content"])) and not (token["lstrip"] or token["rstrip"])
+        return bool(re.fullmatch(r"<[A-Za-z0-9_|/]+>", token["content"])) and not (token["lstrip"] or token["rstrip"])
 
     return (
         not definition.get("normalizer")
