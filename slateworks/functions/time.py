@@ -9,6 +9,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# Microseconds before and after any real time.
+START_OF_TIME, END_OF_TIME = -(2**62), 2**62
+
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A time without a zone is taken to be UTC."""
@@ -25,6 +28,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def epoch_micros(moment: datetime) -> int:
+    """An instant in microseconds since the epoch."""
+    return micros(as_utc(moment) - datetime.fromtimestamp(0, UTC))
+
+
 def shift(ts: Column | str, span: timedelta) -> Column:
     """``ts + span`` in elapsed time."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(span))
@@ -36,6 +44,11 @@ def floor_time(ts: Column | str, period: timedelta) -> Column:
     return F.timestamp_micros(epoch - F.pmod(epoch, F.lit(micros(period))))
 
 
+def ceil_time(ts: Column | str, period: timedelta) -> Column:
+    """The first start of an epoch-aligned period that is not before ``ts``."""
+    return floor_time(shift(ts, period - timedelta.resolution), period)
+
+
 def window_ends(ts: Column | str, length: timedelta, slide: timedelta) -> Column:
     """The ends of all sliding windows ``[end - length, end)`` that hold ``ts``."""
     start = floor_time(ts, slide)

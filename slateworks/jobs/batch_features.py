@@ -42,16 +42,19 @@ class BatchFeatureStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "store_key string, fields map<string, string>, expires_at timestamp"
-        self.table = KeyedTable(spark, path, ["store_key"], schema, _merge_records)
+        self.table = KeyedTable(spark, path, ["store_key"], schema, _merge_records, lookup_key="store_key")
 
     def publish(self, records: DataFrame) -> DataFrame:
         """Write ``records`` over the stored ones, keeping the fields that they lack. Returns what was written."""
         return self.table.upsert(records)
 
+    def records(self, now: datetime | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """All records or those of some ``keys``, unless they have expired at ``now``, by default the present."""
+        return unexpired(self.table.read(keys), now or datetime.now(UTC))
+
     def read(self, now: datetime | None = None) -> DataFrame:
-        """One row per key and field, without the records that have expired at ``now``, by default the present."""
-        live = unexpired(self.table.read(), now or datetime.now(UTC))
-        return live.select("store_key", F.explode("fields").alias("field", "field_value"), "expires_at")
+        """The :meth:`records`, with one row per key and field."""
+        return self.records(now).select("store_key", F.explode("fields").alias("field", "field_value"), "expires_at")
 
 
 def _merge_records(records: DataFrame) -> DataFrame:

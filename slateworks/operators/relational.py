@@ -91,7 +91,16 @@ def leaderboard(counts: DataFrame, measure: str, k: int) -> DataFrame:
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     """Of the rows that share ``keys``, the first in ``order``. Copies collapse before the shuffle."""
-    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+    place = unused_name(rows, "_place")
+    return top_per_group(rows, keys, order, 1, place).drop(place)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until it is not a column of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

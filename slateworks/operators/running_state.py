@@ -5,7 +5,7 @@ two sets of events merge into the summary of both, so late events and batch boun
 
 State that is forgotten after an idle gap is summarized in *spans*: fixed periods as long as that gap. No gap
 inside a span can be too long, so each span belongs wholly to one run of activity, and a key of any size shrinks
-to a few rows before it is shuffled.
+to a few rows before it is shuffled. Summaries can be kept ``apart`` by further columns, and merged later.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,10 +20,11 @@ from slateworks.operators.relational import top_per_group, union_all
 from slateworks.schemas import TIME_ORDER
 from slateworks.workspace import materialize
 
-# How long idle state lives, and how many clicks a user's history keeps.
+# How long idle state lives, and how many clicks a user's history keeps and a request's context shows.
 USER_LIFETIME = timedelta(days=30)
 FATIGUE_LIFETIME = timedelta(hours=6)
 RECENT_CLICKS = 50
+CONTEXT_CLICKS = 20
 
 PAIR = ["user_id", "item_id"]
 
@@ -48,12 +49,12 @@ def category_clicks(events: DataFrame) -> DataFrame:
     return events.where(is_type("click")).groupBy("user_id", "category").agg(F.count("*").alias("clicks"))
 
 
-def item_summary(events: DataFrame) -> DataFrame:
+def item_summary(events: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """Each item's impressions and clicks, and its ``last_shown`` impression, which tells its category and tier."""
     shown = F.when(is_type("impression"), F.struct(*TIME_ORDER, "category", "price_tier"))
     return (
         events.where(is_type("impression", "click"))
-        .groupBy("item_id")
+        .groupBy("item_id", *apart)
         .agg(*funnel_counts("impressions", "clicks"), F.max(shown).alias("last_shown"))
     )
 
@@ -73,10 +74,10 @@ def item_stats(events: DataFrame) -> DataFrame:
     return item_state(item_summary(events))
 
 
-def user_spans(events: DataFrame, lifetime: timedelta = USER_LIFETIME) -> DataFrame:
+def user_spans(events: DataFrame, lifetime: timedelta = USER_LIFETIME, apart: Sequence[str] = ()) -> DataFrame:
     """Each user's activity per span. Clicks stay apart by category; all other events have a null category."""
     category = F.when(is_type("click"), F.col("category"))
-    return events.groupBy("user_id", floor_time("ts", lifetime).alias("span"), category.alias("category")).agg(
+    return events.groupBy("user_id", floor_time("ts", lifetime).alias("span"), category.alias("category"), *apart).agg(
         *_bounds("ts", "ts"), *funnel_counts(), revenue()
     )
 
@@ -132,11 +133,11 @@ def lists_as_text(users: DataFrame) -> DataFrame:
     )
 
 
-def fatigue_spans(events: DataFrame, lifetime: timedelta = FATIGUE_LIFETIME) -> DataFrame:
+def fatigue_spans(events: DataFrame, lifetime: timedelta = FATIGUE_LIFETIME, apart: Sequence[str] = ()) -> DataFrame:
     """How often each user saw each item per span."""
     return (
         events.where(is_type("impression"))
-        .groupBy(*PAIR, floor_time("ts", lifetime).alias("span"))
+        .groupBy(*PAIR, floor_time("ts", lifetime).alias("span"), *apart)
         .agg(*_bounds("ts", "ts"), F.count("*").alias("seen"))
     )
 

@@ -11,6 +11,7 @@ from slateworks.functions.time import utc_date
 from slateworks.operators.relational import absent_from
 from slateworks.sources import files
 from slateworks.sources.tables import append_files, read_or_empty
+from slateworks.workspace import materialize
 
 # Per day, the first and the last instant of some rows, in microseconds since the epoch.
 Periods = Mapping[date, tuple[int, int]]
@@ -53,6 +54,13 @@ class DayTable:
         """The ``rows`` whose keys are not stored. Rows with equal keys must have equal times; ``rows`` is reread."""
         return absent_from(rows, self.read_periods(self.periods_of(rows)), keys)
 
+    def append_absent(self, rows: DataFrame, keys: list[str]) -> int:
+        """Append the :meth:`absent` rows, so that a retry adds nothing, and return how many there were."""
+        absent = materialize(self.absent(rows, keys), "absent")
+        if count := absent.count():
+            self.append(absent)
+        return count
+
     def day_folder(self, day: date | None) -> str:
         """Where a day's rows lie, or those without a time."""
         return f"{self.path}/{self.day}={day or '__HIVE_DEFAULT_PARTITION__'}"

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -28,30 +29,48 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system, so that two spellings of one place are equal."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The paths of all files under ``folder``, however deep, except hidden ones."""
     return sorted(map(unquote, spark.read.text(folder, recursiveFileLookup=True).inputFiles()))
 
 
 def require_earlier_output(rows: DataFrame, folder: str, file_pattern: str) -> None:
-    """Let ``rows`` replace ``folder`` only if each path inside it matches and is none of their own inputs.
+    """Let ``rows`` replace ``folder`` only if each path inside it matches, and they are not read from there.
 
-    A mistyped path must not cost any data.
+    A mistyped path must not cost any data. Spark looks for a stray file, and inputs are compared by their roots.
     """
-    file_system, location = locate(rows.sparkSession, folder)
-    if not file_system.exists(location):
+    spark = rows.sparkSession
+    if not exists(spark, folder):
         return
-    own_file, inputs = re.escape(f"/{location.getName()}/") + file_pattern + "$", set(map(unquote, rows.inputFiles()))
-    for path in list_files(rows.sparkSession, folder):
-        if path in inputs or not re.search(own_file, path):
-            raise FileExistsError(f"{folder} is not replaced, as it holds more than this job's output: {path}")
+    own = qualified(spark, folder) + "/"
+    if any(own.startswith(root) or root.startswith(own) for root in _input_roots(rows)):
+        raise FileExistsError(f"{folder} is not replaced, as this job reads from it.")
+    own_file = re.escape(f"/{own.split('/')[-2]}/") + file_pattern + "$"
+    inside = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path")
+    if stray := inside.where(~inside["path"].rlike(own_file)).first():
+        raise FileExistsError(f"{folder} is not replaced, as it holds more than this job's output: {stray.path}")
+
+
+def _input_roots(rows: DataFrame) -> Iterator[str]:
+    """The paths that the file scans behind ``rows`` were given, each with a closing slash."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            yield from (roots.apply(place).toString() + "/" for place in range(roots.size()))
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file; None if there is none."""
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
+    if not exists(spark, path):
         return None
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 

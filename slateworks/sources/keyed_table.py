@@ -3,31 +3,44 @@
 Streams and jobs store their state only through this class, so a table format with ``MERGE`` can take its place.
 """
 
+import json
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from slateworks.operators.relational import first_per_key
 from slateworks.sources import files
+from slateworks.sources.buckets import bucket_writer, folders_to_read
 from slateworks.sources.tables import small_table
+from slateworks.workspace import materialize, scratch_space
 
 MERGE_EVERY = 16
 VERSION = "_version"
+MARK = "_mark"
 
 _MAX_VERSIONS = 10**12
 
 
+class _Folder(NamedTuple):
+    """A finished folder: its versions, its buckets, and its first and last mark if it has any."""
+
+    versions: range
+    buckets: int = 1
+    marks: Sequence[int] = ()
+
+
 class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
     A key's newest row wins, unless ``combine`` says how rows add up. It gets rows of several versions, with their
     :data:`VERSION`, and must give the same result in whichever steps it is applied. So a write never has to read,
-    and costs only as much as its changes.
+    and costs only as much as its changes. With a ``lookup_key``, folders are cut into hash buckets by that column.
 
     Every ``merge_every`` folders are merged into one, and so are those in turn, so a read meets few folders and
-    a row is seldom written again. Merged folders are no longer read, but never deleted.
+    a row is seldom written again. Merged folders serve only to read the past, and are never deleted.
     """
 
     def __init__(
@@ -37,71 +50,107 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        lookup_key: str | None = None,
         merge_every: int = MERGE_EVERY,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.combine = combine or (lambda rows: first_per_key(rows, keys, [F.desc(VERSION)]))
+        self.lookup_key = lookup_key
         self.merge_every = merge_every
 
-    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those of just ``before`` a version.
+    def read(self, matching: DataFrame | None = None, before: int | None = None, mark: int | None = None) -> DataFrame:
+        """The current rows, or those of just ``before`` a version, or without the changes after a ``mark``.
 
         ``matching`` has some of the key columns and limits the read to their values, before anything is combined.
+        If it has the ``lookup_key``, only those values' buckets are read.
         """
-        folders = self._current_folders(before)
-        return self._combined(folders, matching) if folders else small_table(self.spark, [], self.schema)
+        folders = self._current_folders(before, mark)
+        wanted = [folder for folder in folders if mark is None or min(folder.marks, default=mark) <= mark]
+        return self._combined(wanted, matching, mark)
 
     def versions(self) -> int:
         """How many writes are complete."""
-        return max((folder.stop for folder in self._current_folders()), default=0)
+        return max((folder.versions.stop for folder in self._current_folders()), default=0)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store ``rows``, one per key, as the next version, and return them as stored.
+        """Store ``rows`` as the next version, and return them as stored.
 
-        Streams pass their batch id as ``version``. If that is complete already, the batch is a retry: a no-op.
+        There is one row per key or, if they have a number :data:`MARK` that says when they came about, one per key
+        and mark. Streams pass their batch id as ``version``. If that is complete already, it is a retry: a no-op.
         """
         expected = self.versions()
         version = expected if version is None else version
         written = range(version, version + 1)
         if version == expected:
-            self._writer(rows, written).parquet(self._path_of(written))
+            self._write(rows, written)
             self._merge_folders(written.stop)
         elif version == expected - 1:
             # A stateful stream saves its state only if the batch is computed.
-            self._writer(rows, written).format("noop").save()
+            rows.write.save(format="noop", mode="overwrite")
         else:
             raise ValueError(f"{self.path} expects version {expected}, not {version}: is this its own progress folder?")
-        return self._combined([written])
-
-    def _combined(self, folders: list[range], matching: DataFrame | None = None) -> DataFrame:
-        stored_schema = StructType([*self.schema, StructField(VERSION, LongType())])
-        rows = self.spark.read.schema(stored_schema).parquet(*map(self._path_of, folders))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return (self.combine(rows) if len(folders) > 1 else rows).select(*self.schema.names)
+        return self._combined([self._finished(written)])
+
+    def _combined(self, folders: list[_Folder], keys: DataFrame | None = None, mark: int | None = None) -> DataFrame:
+        paths = {self._path_of(folder.versions): folder.buckets for folder in folders}
+        if keys is not None and self.lookup_key in keys.columns:
+            paths = folders_to_read(paths, keys, self.lookup_key)
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        stored_schema = StructType([*self.schema, *StructType.fromDDL(f"{VERSION} long, {MARK} long")])
+        rows = self.spark.read.schema(stored_schema).parquet(*paths, recursiveFileLookup=True)
+        if mark is not None:
+            rows = rows.where(F.col(MARK).isNull() | (F.col(MARK) <= mark))
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return (self.combine(rows) if len(folders) > 1 or folders[0].marks else rows).select(*self.schema.names)
 
     def _merge_folders(self, versions: int) -> None:
         if (width := self._widths(versions)[0]) > 1:
             merged = range(versions - width, versions)
-            parts = [folder for folder in self._current_folders() if folder.start in merged]
-            self._writer(self._combined(parts), merged).parquet(self._path_of(merged))
-
-    def _current_folders(self, before: int | None = None) -> list[range]:
+            parts = [folder for folder in self._current_folders() if folder.versions.start in merged]
+            self._write(self._combined(parts), merged, [mark for part in parts for mark in part.marks])
+
+    def _write(self, rows: DataFrame, versions: range, marks: Sequence[int] = ()) -> None:
+        """Writes over an unfinished attempt. The folder counts once it has the note that describes it."""
+        marked = [MARK] * (MARK in rows.columns)
+        rows = rows.select(*self.schema.names, F.lit(versions[-1]).cast("long").alias(VERSION), *marked)
+        with scratch_space(self.spark):
+            if self.lookup_key or marked:
+                rows = materialize(rows, "changes")
+                row_count, *bounds = rows.agg(F.count("*"), *map(F.min, marked), *map(F.max, marked)).first()
+                marks = bounds if marked and row_count else marks
+            writer, buckets = bucket_writer(rows, self.lookup_key, row_count) if self.lookup_key else (rows.write, 1)
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.mode("overwrite").parquet(self._path_of(versions))
+        note = {"buckets": buckets, "marks": [min(marks), max(marks)] if marks else []}
+        files.write_note(self.spark, f"{self._path_of(versions)}/_SUCCESS", json.dumps(note))
+
+    def _current_folders(self, before: int | None = None, mark: int | None = None) -> list[_Folder]:
         """The fewest finished folders that hold every version, oldest first.
 
         A folder is named for its versions, so the few names that can come next are tried and nothing is listed.
+        Merging drops the rows' marks, so a merged folder that spans ``mark`` makes way for its parts.
         """
+
+        def serves(folder: _Folder) -> bool:
+            spans_mark = mark is not None and folder.marks and folder.marks[0] <= mark < folder.marks[1]
+            return len(folder.versions) == 1 or not spans_mark
+
         current, start = [], 0
         while True:
             possible = (range(start, start + width) for width in self._widths(start))
-            wanted = (folder for folder in possible if before is None or folder.stop <= before)
-            finished = (folder for folder in wanted if files.exists(self.spark, f"{self._path_of(folder)}/_SUCCESS"))
-            if not (folder := next(finished, None)):
+            wanted = (versions for versions in possible if before is None or versions.stop <= before)
+            if not (folder := next(filter(serves, filter(None, map(self._finished, wanted))), None)):
                 return current
             current.append(folder)
-            start = folder.stop
+            start = folder.versions.stop
+
+    def _finished(self, versions: range) -> _Folder | None:
+        note = files.read_note(self.spark, f"{self._path_of(versions)}/_SUCCESS")
+        return None if note is None else _Folder(versions, **json.loads(note or "{}"))
 
     def _widths(self, boundary: int) -> list[int]:
         """How many versions a folder can hold that begins or ends at ``boundary``, most first."""
@@ -110,10 +159,5 @@ class KeyedTable:
             widths.insert(0, wider)
         return widths
 
-    def _path_of(self, folder: range) -> str:
-        return f"{self.path}/versions-{folder[0]:012d}-{folder[-1]:012d}"
-
-    def _writer(self, rows: DataFrame, folder: range) -> DataFrameWriter:
-        """Writes over an unfinished attempt, and marks the folder as finished whatever the cluster's default is."""
-        stamped = rows.select(*self.schema.names, F.lit(folder[-1]).cast("long").alias(VERSION))
-        return stamped.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    def _path_of(self, versions: range) -> str:
+        return f"{self.path}/versions-{versions[0]:012d}-{versions[-1]:012d}"

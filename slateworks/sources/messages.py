@@ -15,6 +15,7 @@ from slateworks.operators.ordering import number_rows
 from slateworks.operators.relational import first_per_key, with_computed_once
 from slateworks.schemas import ARRIVAL_ORDER, EVENT, EVENT_KEY, MESSAGE_KEY, TIME_ORDER
 from slateworks.sources.tables import replace_table
+from slateworks.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +51,12 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     return with_computed_once(parsed, "event", event).withColumn("reason", reason)
 
 
+def parse_batch(messages: DataFrame) -> DataFrame:
+    """:func:`inspect_messages`, stored for the several steps that read a batch. Only bad payloads are kept."""
+    payload_if_bad = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    return materialize(inspect_messages(messages).select(*ARRIVAL_ORDER, "event", "reason", payload_if_bad), "batch")
+
+
 def _any_null(record: str, fields: list[str]) -> Column:
     return reduce(or_, [F.col(record)[name].isNull() for name in fields])
 
@@ -76,10 +83,10 @@ def quarantine(messages: DataFrame, path: str) -> DataFrame:
     return stored
 
 
-def first_events(inspected: DataFrame) -> DataFrame:
+def first_events(inspected: DataFrame, *more: Column) -> DataFrame:
     """One row per event: of the valid messages with the same ``(event_id, ts)``, the one that arrived first."""
     valid = inspected.where(F.col("reason").isNull()).select(*ARRIVAL_ORDER, "event.*")
-    return first_per_key(valid, EVENT_KEY, ARRIVAL_ORDER).select(*EVENT.names)
+    return first_per_key(valid, EVENT_KEY, ARRIVAL_ORDER).select(*EVENT.names, *more)
 
 
 def encode_events(events: DataFrame, sent_at: datetime, partitions: int = TOPIC_PARTITIONS) -> DataFrame:

@@ -52,9 +52,24 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType
     return table.coalesce(1) if rows else table.limit(0)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, **options: object) -> DataFrame:
     """A table that is empty until its first write."""
-    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else small_table(spark, [], schema)
+    if not files.exists(spark, path):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path, **options)
+
+
+def publish_once(rows: DataFrame, folder: str, name: str) -> None:
+    """Make ``rows`` the subfolder ``name``, unless that exists. A stream on ``folder`` sees all of them or none.
+
+    They are written under a hidden name and then renamed, which has to be atomic, as for a stream's own progress.
+    """
+    spark, draft = rows.sparkSession, f"{folder}/_{name}-{secrets.token_hex(16)}"
+    file_system, final = files.locate(spark, f"{folder}/{name}")
+    if not file_system.exists(final):
+        rows.write.parquet(draft)
+        if not file_system.rename(files.locate(spark, draft)[1], final):
+            raise OSError(f"{draft} could not be published.")
 
 
 def append_files(writer: DataFrameWriter, path: str) -> None:

@@ -2,38 +2,32 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateworks.schemas import MESSAGE
+from slateworks.sources.arriving_files import ArrivingFiles
 from slateworks.sources.keyed_table import KeyedTable
 from slateworks.sources.messages import from_kafka, to_kafka
-from slateworks.sources.tables import stream_parquet
 
 
-@dataclass(frozen=True)
-class FileTopic:
-    """The message files at or under ``path``. A batch takes the ``batch_size`` oldest unread ones, or all."""
-
-    spark: SparkSession
-    path: str
-    batch_size: int | None = None
+class FileTopic(ArrivingFiles):
+    """A folder of message files."""
 
-    def stream(self) -> DataFrame:
-        """The messages, each with the ``file`` that it is in."""
-        return stream_parquet(self.spark, self.path, MESSAGE, self.batch_size).withColumn("file", _file())
+    schema = MESSAGE
+    arrival = "arrived_at"
 
-    def next_arrival(self, batch: DataFrame, memory: str) -> int | None:
-        """The earliest arrival, in microseconds, among the files that are still unread after ``batch``; or None.
+    def offsets(self, memory: str) -> DataFrame:
+        """Each partition's ``low_offset`` and its ``high_offset``, the next to be written.
 
-        A file's age says nothing about its messages, so the files read are remembered in the folder ``memory``.
+        The table at ``memory`` keeps them per file, so that no file is scanned twice.
         """
-        read = KeyedTable(self.spark, memory, ["file"], "file string")
-        read.upsert(batch.select("file").distinct())
-        present = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select(_file().alias("file"))
-        unread = [row.file for row in present.join(read.read(), "file", "left_anti").collect()]
-        messages = self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
-        return messages.where(_file().isin(unread)).agg(F.unix_micros(F.min("arrived_at"))).first()[0]
+        keys = ["file", "partition_id"]
+        known = KeyedTable(self.spark, memory, keys, "file string, partition_id long, first long, last long")
+        bounds = F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
+        self.survey(known, lambda messages: messages.groupBy(*keys).agg(*bounds))
+        partitions = known.read().dropna().groupBy("partition_id")
+        return partitions.agg(F.min("first").alias("low_offset"), (F.max("last") + 1).alias("high_offset"))
 
     def publish(self, messages: DataFrame) -> None:
         """Start the topic, which must not exist yet, with ``messages``."""
@@ -73,8 +67,3 @@ class KafkaTopic:
 
 
 Topic = FileTopic | KafkaTopic
-
-
-def _file() -> Column:
-    """A row's file, spelled the same by every reader."""
-    return F.regexp_replace("_metadata.file_path", r"^[^/]*/+", "")

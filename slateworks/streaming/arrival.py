@@ -7,47 +7,111 @@ messages are held back until nothing unread can have arrived before them.
 
 import json
 import uuid
+from collections.abc import Callable
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
+from slateworks.functions.time import END_OF_TIME, START_OF_TIME
 from slateworks.schemas import MESSAGE
 from slateworks.sources import files
+from slateworks.sources.tables import small_table
 from slateworks.sources.topics import Topic
 from slateworks.streaming.runner import BatchWriter, start_batches
 
+_DUE = "_due"
 
-def start_in_arrival_order(
-    topic: Topic, write_batch: BatchWriter, progress_path: str, every: timedelta | None
-) -> StreamingQuery:
-    """Like :func:`start_batches`, but no batch holds a message that arrived after one which was left for later."""
-    spark = topic.spark
 
-    def hold_after(batch_id: int) -> dict:
-        """The messages in ``folders`` wait if they did not arrive before the ``horizon``. Empty if none wait."""
-        return json.loads(files.read_note(spark, f"{progress_path}/holds/{batch_id}") or "{}")
+class _Hold(NamedTuple):
+    """Rows wait if they are not due before the ``horizon``. Each of their ``folders`` has its first and last time."""
+
+    horizon: int
+    folders: dict[str, list[int]]
+
+
+class WaitingRoom:
+    """Rows of a stream that wait under ``path`` until a horizon has passed the time at which they are ``due``.
+
+    Horizons are microseconds. A row is written once, in a folder that is sorted by time. A batch opens only the folders
+    that reach into the stretch which it releases, Parquet skips the rest of those, and a drained one is forgotten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, due: Column):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.due = F.unix_micros(due)
+
+    def release(self, batch: DataFrame, batch_id: int, find_horizon: Callable[[], int]) -> DataFrame:
+        """Let a batch in, and return all rows that are now due. While rows wait, the horizon never moves back.
+
+        The horizon is stored, so that a replayed batch releases the same rows whatever has happened since.
+        """
+        rows = batch.select(*self.schema.names)
+        if not files.exists(self.spark, self._note(batch_id)):
+            self._hold(rows, batch_id, find_horizon())
+        horizon = self.horizon(batch_id)
+        return rows.where(self.due < horizon).union(self.waiting(batch_id - 1, horizon))
+
+    def horizon(self, batch_id: int) -> int:
+        """The time before which no row waits after a batch."""
+        return self._after(batch_id).horizon
+
+    def waiting(self, batch_id: int, due_before: int) -> DataFrame:
+        """The rows that wait after a batch, and are due before a time."""
+        horizon, folders = self._after(batch_id)
+        paths = [f"{self.path}/rows/{name}" for name, (first, _) in folders.items() if max(first, horizon) < due_before]
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(StructType([*self.schema, StructField(_DUE, LongType())])).parquet(*paths)
+        return rows.where((F.col(_DUE) >= horizon) & (F.col(_DUE) < due_before)).drop(_DUE)
+
+    def _hold(self, rows: DataFrame, batch_id: int, horizon: int) -> None:
+        earlier, name = self._after(batch_id - 1), f"{batch_id}-{uuid.uuid4().hex}"
+        horizon = max(horizon, earlier.horizon) if earlier.folders else horizon
+        folders = {folder: times for folder, times in earlier.folders.items() if times[1] >= horizon}
+        held = rows.withColumn(_DUE, self.due).where(F.col(_DUE) >= horizon)
+        if horizon < END_OF_TIME and None not in (times := list(held.agg(F.min(_DUE), F.max(_DUE)).first())):
+            held.sortWithinPartitions(_DUE).write.parquet(f"{self.path}/rows/{name}")
+            folders[name] = times
+        files.write_note(self.spark, self._note(batch_id), json.dumps(_Hold(horizon, folders)._asdict()))
 
-    def is_held(hold: dict) -> Column:
-        return F.col("arrived_at") >= F.timestamp_micros(F.lit(hold["horizon"])) if hold else F.lit(False)
+    def _after(self, batch_id: int) -> _Hold:
+        note = files.read_note(self.spark, self._note(batch_id))
+        return _Hold(**json.loads(note)) if note else _Hold(START_OF_TIME, {})
 
-    def decide(batch: DataFrame, batch_id: int, earlier: dict) -> None:
-        """The decision is stored, so that a replayed batch releases the same messages whatever has arrived since."""
-        hold, horizon = {}, topic.next_arrival(batch, f"{progress_path}/read")
-        if horizon is not None:
-            folders = [*earlier.get("folders", []), f"{batch_id}-{uuid.uuid4().hex}"]
-            hold = {"folders": folders, "horizon": max(horizon, earlier.get("horizon", horizon))}
-            batch.where(is_held(hold)).write.parquet(f"{progress_path}/held/{folders[-1]}")
-        files.write_note(spark, f"{progress_path}/holds/{batch_id}", json.dumps(hold))
+    def _note(self, batch_id: int) -> str:
+        return f"{self.path}/holds/{batch_id}"
+
+
+class ArrivalOrder(WaitingRoom):
+    """The messages that a reader of ``topic`` holds back. Without a backlog its horizon is the end of time."""
+
+    def __init__(self, topic: Topic, progress_path: str):
+        super().__init__(topic.spark, f"{progress_path}/messages", MESSAGE, F.col("arrived_at"))
+        self.topic = topic
+
+    def due_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The messages of this batch and of earlier ones before which no unread one has arrived."""
+
+        def next_arrival() -> int:
+            unread = self.topic.next_arrival(batch, f"{self.path}/files") if self.topic.batch_size else None
+            return END_OF_TIME if unread is None else unread
+
+        return self.release(batch, batch_id, next_arrival)
+
+
+def start_in_arrival_order(
+    topic: Topic, write_batch: BatchWriter, progress_path: str, every: timedelta | None, store_path: str | None = None
+) -> StreamingQuery:
+    """Like :func:`start_batches`, but no batch holds a message that arrived after one which was left for later."""
+    order = ArrivalOrder(topic, progress_path)
 
     def write_due(batch: DataFrame, batch_id: int) -> None:
-        earlier, messages = hold_after(batch_id - 1), batch.select(*MESSAGE.names)
-        if topic.batch_size and not files.exists(spark, f"{progress_path}/holds/{batch_id}"):
-            decide(batch, batch_id, earlier)
-        if earlier:
-            folders = [f"{progress_path}/held/{name}" for name in earlier["folders"]]
-            messages = messages.union(spark.read.schema(MESSAGE).parquet(*folders).where(is_held(earlier)))
-        write_batch(messages.where(~is_held(hold_after(batch_id))), batch_id)
-
-    return start_batches(topic.stream(), write_due, progress_path, every)
+        write_batch(order.due_messages(batch, batch_id), batch_id)
+
+    return start_batches(topic.stream(), write_due, progress_path, every, store_path)

@@ -2,7 +2,7 @@
 
 A late event can join two runs of activity that looked separate, so a timeout must not forget anything. Each batch
 stores mergeable summaries of just its own events. Runs are put together, and expiry is applied, when a result is
-read, and then only for the users that the reader asks for.
+read, and then only for the users that the reader asks for, from only their buckets.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slateworks.operators import running_state as state
 from slateworks.operators.recommend import ServingState
 from slateworks.operators.running_state import FATIGUE_LIFETIME, PAIR, RECENT_CLICKS, USER_LIFETIME
+from slateworks.sources.keyed_table import MARK
 from slateworks.streaming.counters import FUNNEL_COLUMNS
 from slateworks.streaming.runner import RunningJob, RunningTable
 from slateworks.workspace import side_by_side
@@ -26,6 +27,7 @@ class RecentItems(RunningTable):
 
     keys = ["user_id", "recency"]
     schema = "user_id string, recency int, item_id string, ts timestamp, event_id string"
+    lookup_key = "user_id"
 
     def __init__(self, spark: SparkSession, path: str, count: int = RECENT_CLICKS):
         self.combine = partial(state.newest_clicks, count=count)
@@ -44,13 +46,14 @@ class FatigueCounts(RunningTable):
     keys = [*PAIR, "span"]
     schema = f"user_id string, item_id string, {_SPAN_COLUMNS}, seen bigint"
     combine = staticmethod(state.merge_fatigue_spans)
+    lookup_key = "user_id"
 
     def __init__(self, spark: SparkSession, path: str, lifetime: timedelta = FATIGUE_LIFETIME):
         super().__init__(spark, path)
         self.lifetime = lifetime
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
-        return state.fatigue_spans(batch, self.lifetime)
+        return state.fatigue_spans(batch, self.lifetime, _marks_of(batch))
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """The pairs that have not expired at ``now``, by default the present."""
@@ -64,6 +67,7 @@ class UserState(RunningTable):
     keys = ["user_id", "span", "category"]
     schema = f"user_id string, category string, {_SPAN_COLUMNS}, {FUNNEL_COLUMNS}, revenue decimal(20,2)"
     combine = staticmethod(state.merge_user_spans)
+    lookup_key = "user_id"
 
     def __init__(self, spark: SparkSession, path: str, lifetime: timedelta = USER_LIFETIME):
         super().__init__(spark, path)
@@ -71,16 +75,16 @@ class UserState(RunningTable):
         self.recent = RecentItems(spark, f"{path}/recent")
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
-        return state.user_spans(batch, self.lifetime)
+        return state.user_spans(batch, self.lifetime, _marks_of(batch))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         writes = super().write_batch, self.recent.write_batch
         side_by_side(batch.sparkSession, *[partial(write, batch, batch_id) for write in writes])
 
-    def read(self, now: datetime | None = None) -> DataFrame:
-        """The users who have not expired at ``now``, by default the present."""
-        users = state.unexpired(state.user_state(self.table.read(), self.lifetime), now or datetime.now(UTC))
-        return state.with_recent_items(users, self.recent.table.read())
+    def read(self, now: datetime | None = None, user_ids: DataFrame | None = None) -> DataFrame:
+        """Of all users or of some, those who have not expired at ``now``, by default the present."""
+        users = state.unexpired(state.user_state(self.table.read(user_ids), self.lifetime), now or datetime.now(UTC))
+        return state.with_recent_items(users, self.recent.table.read(user_ids))
 
 
 class ItemSummaries(RunningTable):
@@ -92,7 +96,9 @@ class ItemSummaries(RunningTable):
         last_shown struct<ts timestamp, event_id string, category string, price_tier smallint>
     """
     combine = staticmethod(state.merge_item_summaries)
-    changed_rows = staticmethod(state.item_summary)
+
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        return state.item_summary(batch, _marks_of(batch))
 
     def read(self) -> DataFrame:
         return state.item_state(self.table.read())
@@ -102,6 +108,7 @@ class ServingTables(RunningJob):
     """All the state that serving needs, kept under ``path`` by one stream of events."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self.users = UserState(spark, f"{path}/users")
         self.items = ItemSummaries(spark, f"{path}/items")
         self.fatigue = FatigueCounts(spark, f"{path}/fatigue")
@@ -110,9 +117,18 @@ class ServingTables(RunningJob):
         jobs = self.users, self.items, self.fatigue
         side_by_side(batch.sparkSession, *[partial(job.write_batch, batch, batch_id) for job in jobs])
 
-    def serving_state(self, now: datetime, user_ids: DataFrame | None = None) -> ServingState:
-        """The state at ``now`` of all users or of some, as of the last batch that all three tables have."""
-        batches = min(job.table.versions() for job in (self.users, self.items, self.fatigue))
-        users, fatigue = (job.table.read(user_ids, batches) for job in (self.users, self.fatigue))
-        items = self.items.table.read(before=batches)
+    def batches(self) -> int:
+        """How many batches all three tables have."""
+        return min(job.table.versions() for job in (self.users, self.items, self.fatigue))
+
+    def serving_state(self, now: datetime, user_ids: DataFrame | None = None, mark: int | None = None) -> ServingState:
+        """The state at ``now`` of all users or of some, from all whole :meth:`batches` or their events up to a mark."""
+        batches = self.batches()
+        users, fatigue = (job.table.read(user_ids, batches, mark) for job in (self.users, self.fatigue))
+        items = self.items.table.read(before=batches, mark=mark)
         return ServingState.from_summaries(users, items, partial(state.spans_since, fatigue), now)
+
+
+def _marks_of(events: DataFrame) -> list[str]:
+    """Events that have a :data:`MARK` are summarized mark by mark, so that the state can be read as of each."""
+    return [MARK] if MARK in events.columns else []

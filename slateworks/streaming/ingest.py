@@ -5,46 +5,36 @@ from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slateworks.functions.time import as_utc, instant
-from slateworks.schemas import ARRIVAL_ORDER, MESSAGE_KEY
+from slateworks.schemas import MESSAGE_KEY
 from slateworks.sources.day_table import DayTable
 from slateworks.sources.event_log import EventLog
-from slateworks.sources.messages import first_events, inspect_messages, rejected
+from slateworks.sources.messages import first_events, rejected
 from slateworks.sources.topics import Topic
-from slateworks.streaming.arrival import start_in_arrival_order
-from slateworks.workspace import materialize, side_by_side
+from slateworks.streaming.readers import LOG_READER, ReaderRecords, start_reader
+from slateworks.workspace import side_by_side
 
 logger = logging.getLogger(__name__)
 
 
-def ingest_batch(messages: DataFrame, log: EventLog, quarantine_path: str, now: datetime) -> tuple[int, int]:
-    """Store a batch's new events, stamped ``now``, and set its malformed messages aside. Returns both numbers.
+def ingest_batch(parsed: DataFrame, log: EventLog, quarantine_path: str, now: datetime) -> tuple[int, int]:
+    """Store a parsed batch's new events, stamped ``now``, and set its malformed messages aside. Returns both numbers.
 
     A stored event always wins over a message. The log itself tells what is a repeat, so there is no watermark
     behind which late events would be dropped.
     """
-    payload_if_bad = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-    inspected = inspect_messages(messages).select(*ARRIVAL_ORDER, "event", "reason", payload_if_bad)
-    inspected = materialize(inspected, "batch")
+    malformed = rejected(parsed)
+    quarantine = DayTable(parsed.sparkSession, quarantine_path, malformed.schema, "arrived_at", "arrival_date")
     inserted, quarantined = side_by_side(
-        messages.sparkSession,
-        lambda: log.insert_absent(first_events(inspected).withColumn("ingested_at", instant(now))).count(),
-        lambda: _set_aside(rejected(inspected), quarantine_path),
+        parsed.sparkSession,
+        lambda: log.insert_absent(first_events(parsed).withColumn("ingested_at", instant(now))).count(),
+        lambda: quarantine.append_absent(malformed, MESSAGE_KEY),
     )
     return inserted, quarantined
 
 
-def _set_aside(malformed: DataFrame, path: str) -> int:
-    quarantine = DayTable(malformed.sparkSession, path, malformed.schema, "arrived_at", "arrival_date")
-    absent = materialize(quarantine.absent(malformed, MESSAGE_KEY), "new-rejects")
-    if count := absent.count():
-        quarantine.append(absent)
-    return count
-
-
 def start_ingest(
     topic: Topic,
     log: EventLog,
@@ -53,17 +43,18 @@ def start_ingest(
     every: timedelta | None = None,
     keep_days: int | None = None,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+    records: ReaderRecords | None = None,
 ) -> StreamingQuery:
     """Start or resume ingesting a topic. Its batch size changes nothing in the log.
 
-    With ``keep_days``, :meth:`EventLog.expire` runs after each batch.
+    With ``keep_days``, :meth:`EventLog.expire` runs after each batch. With ``records``, each batch is measured.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(parsed: DataFrame, batch_id: int) -> None:
         now = as_utc(clock())
-        inserted, quarantined = ingest_batch(batch, log, quarantine_path, now)
+        inserted, quarantined = ingest_batch(parsed, log, quarantine_path, now)
         logger.info("batch %d: %d events inserted, %d messages quarantined", batch_id, inserted, quarantined)
         if keep_days is not None:
             log.expire(now.date(), keep_days)
 
-    return start_in_arrival_order(topic, write_batch, progress_path, every)
+    return start_reader(LOG_READER, topic, write_batch, progress_path, every, records)

@@ -9,6 +9,7 @@ Records are maps of text fields, under the keys that serving looks up:
 ``f:u:USER:seen:ITEM``     ``count`` of recent impressions
 ``f:i:ITEM:stats``         impressions, clicks, category and price tier
 ``f:pop:1h``               clicks per item; of all time, whatever the key's name says
+``f:b:u:USER``             the hourly job's window features of a user, and ``f:b:i:ITEM`` of an item
 =========================  ==============================================================================
 """
 
@@ -19,16 +20,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slateworks.functions.time import iso_text
-from slateworks.operators.relational import union_all
+from slateworks.functions.time import MINUTE, ceil_time, iso_text
+from slateworks.jobs.batch_features import USERS, BatchFeatureStore
+from slateworks.operators.relational import join_salted, union_all
+from slateworks.operators.running_state import CONTEXT_CLICKS
 from slateworks.schemas import EVENT_KEY
 from slateworks.sources.day_table import DayTable
-from slateworks.sources.messages import first_events, inspect_messages
+from slateworks.sources.keyed_table import MARK
+from slateworks.sources.messages import first_events
 from slateworks.sources.topics import Topic
-from slateworks.streaming.arrival import start_in_arrival_order
 from slateworks.streaming.histories import ServingTables
+from slateworks.streaming.readers import FEATURE_READER, ReaderRecords, start_reader
 from slateworks.workspace import materialize
 
+# The store can be read as it was at every *mark*, a whole multiple of this period, by the messages' times of arrival.
+MARK_PERIOD = 5 * MINUTE
+
 # The store's name for each funnel counter.
 _COUNTER_FIELDS = {
     "impressions": "impressions",
@@ -36,38 +43,76 @@ _COUNTER_FIELDS = {
     "add_to_cart": "add_to_carts",
     "purchase": "purchases",
 }
+_USER_KEYS = {"stats": "f:u:%s:stats", "cat": "f:u:%s:cat", "recent": "f:u:%s:recent", "batch": USERS.prefix + "%s"}
 
 
 class OnlineStore:
     """The store under ``path``. Malformed messages are skipped, and an event that is sent again counts once.
 
     Each batch upserts the keys that it changes into the :class:`ServingTables`, from which serving reads directly.
+    The hourly job publishes its records to ``batch``, in folders of their own, so both may write at the same time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self.tables = ServingTables(spark, path)
+        self.batch = BatchFeatureStore(spark, path)
         self.counted = DayTable(spark, f"{path}/counted", "event_id string, ts timestamp, batch_id long", "ts", "day")
 
-    def start(self, topic: Topic, progress_path: str, every: timedelta | None = None) -> StreamingQuery:
+    def start(
+        self, topic: Topic, progress_path: str, every: timedelta | None = None, records: ReaderRecords | None = None
+    ) -> StreamingQuery:
         """Start or resume reading the topic. Its batch size changes nothing in the store."""
-        return start_in_arrival_order(topic, self.write_batch, progress_path, every)
+        return start_reader(FEATURE_READER, topic, self.write_batch, progress_path, every, records, self.path)
 
-    def write_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Count the events that no earlier batch had. They are looked up only around their own times."""
-        offered = materialize(first_events(inspect_messages(messages)), "batch")
+    def write_batch(self, parsed: DataFrame, batch_id: int) -> None:
+        """Count the events of a parsed batch that no earlier one had. They are looked up only around their times."""
+        mark = F.unix_micros(ceil_time("arrived_at", MARK_PERIOD)).alias(MARK)
+        offered = parsed.where(F.col("reason").isNull()).select("event.*")
         earlier = self.counted.read_periods(self.counted.periods_of(offered)).where(F.col("batch_id") < batch_id)
-        repeats = materialize(earlier.join(offered, EVENT_KEY, "left_semi"), "repeats")
-        events = offered.join(repeats, EVENT_KEY, "left_anti")
+        repeats = earlier.join(offered, EVENT_KEY, "left_semi")
+        events = materialize(first_events(parsed, mark).join(repeats, EVENT_KEY, "left_anti"), "new-events")
         self.tables.write_batch(events, batch_id)
         # Only now, so that a batch which the tables refuse marks nothing as counted.
         self.counted.append(events.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def read(self, now: datetime | None = None) -> DataFrame:
-        """One row per key and field, without the keys that have expired at ``now``, by default the present."""
+        """The stream's keys, field by field, without those that have expired at ``now``, by default the present."""
         users, fatigue, items = self.tables.users.read(now), self.tables.fatigue.read(now), self.tables.items.read()
-        records = union_all([_user_records(users), _fatigue_records(fatigue), _item_records(items)])
+        records = union_all([_user_records(users).drop("expires_at"), _fatigue_records(fatigue), _item_records(items)])
         return records.select("store_key", F.explode("fields").alias("field", "field_value"))
 
+    def look_up(self, requests: DataFrame, now: datetime | None = None, recent: int = CONTEXT_CLICKS) -> DataFrame:
+        """For each request that names a user, that user's three running records and their batch record, by field.
+
+        Only the buckets of these users are read, and each user once. ``last_seen_ts`` and the ``recent`` newest items
+        are a ``text_value``, and any other field a ``number_value``. A key that is absent or has expired at ``now``
+        gives one row that is not ``found``; nothing is filled in.
+        """
+        asked = requests.where(F.col("user_id").isNotNull())
+        user_ids = materialize(asked.select("user_id").distinct(), "asking-users")
+        users = self.tables.users.read(now, user_ids).withColumn("recent_items", F.slice("recent_items", 1, recent))
+        published = self.batch.records(now, user_ids.select(_user_key("batch").alias("store_key")))
+        keys = F.map_from_arrays(F.lit(list(_USER_KEYS)), F.array(*map(_user_key, _USER_KEYS)))
+        wanted = asked.select("request_id", F.explode(keys).alias("kind", "store_key"))
+        records = join_salted(wanted, _user_records(users).unionByName(published), "store_key", ["request_id"], "left")
+
+        kind, field, text = map(F.col, ("kind", "field", "text"))
+        is_text = (kind == "recent") | ((kind == "stats") & (field == "last_seen_ts"))
+        return records.select("*", F.explode_outer("fields").alias("field", "text")).select(
+            "request_id",
+            "store_key",
+            F.coalesce(field, F.lit("")).alias("field"),
+            field.isNotNull().alias("found"),
+            F.when(is_text, text).alias("text_value"),
+            F.when(~is_text, text.cast("double")).alias("number_value"),
+            F.when(field.isNotNull(), F.col("expires_at")).alias("expires_at"),
+        )
+
+
+def _user_key(kind: str) -> Column:
+    return F.format_string(_USER_KEYS[kind], "user_id")
+
 
 def _fields(values: Mapping[str, Column]) -> Column:
     """Text fields, without the null ones."""
@@ -91,8 +136,8 @@ def _user_records(users: DataFrame) -> DataFrame:
         "cat": F.col("category_clicks"),
         "recent": F.map_from_entries(F.transform("recent_items", lambda item, place: F.struct(place, item))),
     }
-    records = [_record(F.format_string(f"f:u:%s:{name}", "user_id"), fields) for name, fields in contents.items()]
-    return users.select(F.inline(F.array(*records)))
+    records = [_record(_user_key(kind), fields) for kind, fields in contents.items()]
+    return users.select(F.inline(F.array(*records)), "expires_at")
 
 
 def _fatigue_records(pairs: DataFrame) -> DataFrame:

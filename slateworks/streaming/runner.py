@@ -1,11 +1,12 @@
 """What all streaming jobs share: how they are started, and the stored table that they keep current."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slateworks.sources import files
 from slateworks.sources.event_log import EventLog
@@ -20,30 +21,94 @@ class RebuildNeeded(RuntimeError):
     """Days of a log were replaced after a stream began to count them."""
 
 
+class ForeignProgress(ValueError):
+    """A store and a progress folder do not belong together, so rows would be skipped or counted twice."""
+
+
+def stream_id(spark: SparkSession, progress_path: str) -> str | None:
+    """The id that Spark gave the stream with this progress folder, for all its runs; None before the first."""
+    return json.loads(files.read_note(spark, f"{progress_path}/metadata") or "{}").get("id")
+
+
+def with_progress(writer: DataStreamWriter, progress_path: str, every: timedelta | None) -> DataStreamWriter:
+    """Have a stream run a batch at the interval ``every``; without one, until the present input is used up."""
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
+    return writer.option("checkpointLocation", progress_path).trigger(**trigger)
+
+
 def start_batches(
-    stream: DataFrame, write_batch: BatchWriter, progress_path: str, every: timedelta | None
+    stream: DataFrame,
+    write_batch: BatchWriter,
+    progress_path: str,
+    every: timedelta | None,
+    store_path: str | None = None,
 ) -> StreamingQuery:
-    """Call ``write_batch`` at the interval ``every``; without one, until the present input is used up.
+    """Call ``write_batch`` with each batch; see :func:`with_progress`.
 
     Spark records progress only after ``write_batch`` returns. After a stop it repeats the open batch under the
-    same id, which every writer here treats as a no-op.
+    same id, which every writer here treats as a no-op. Such ids mean something only within one stream, so the
+    folder ``store_path`` notes which stream writes it, and any other gets :class:`ForeignProgress`.
     """
+    spark, owner_note = stream.sparkSession, f"{store_path}/_STREAM"
+    if store_path:
+        is_foreign = files.read_note(spark, owner_note) not in (None, stream_id(spark, progress_path))
+        lost_its_store = files.exists(spark, f"{progress_path}/_STORE") and not files.exists(spark, owner_note)
+        if is_foreign or lost_its_store:
+            raise ForeignProgress(f"{progress_path} is not the progress folder of {store_path}. Start both anew.")
 
     def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        notes = {owner_note: stream_id(spark, progress_path), f"{progress_path}/_STORE": store_path}
+        for path, text in notes.items():
+            if store_path and not files.exists(spark, path):
+                files.write_note(spark, path, text)
         with scratch_space(batch.sparkSession):
             write_batch(batch, batch_id)
 
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_path)
-    return writer.foreachBatch(write_and_tidy).trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy)
+    return with_progress(writer, progress_path, every).start()
+
+
+def await_all(*streams: StreamingQuery) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([stream.awaitTermination(1) for stream in streams]):
+            continue
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
+def guard_against_backfill(log: EventLog, progress_path: str, write_batch: BatchWriter) -> BatchWriter:
+    """``write_batch`` for a stream of a log's files.
+
+    A backfill writes days anew, and their events would count twice. So once a day has been replaced, this and the
+    returned writer raise :class:`RebuildNeeded`, before anything more is stored.
+    """
+    note = f"{progress_path}/log-revision"
+    if not files.exists(log.spark, note):
+        files.write_note(log.spark, note, str(log.revision()))
+    revision = int(files.read_note(log.spark, note))
+
+    def require_same_log() -> None:
+        if log.revision() != revision:
+            raise RebuildNeeded(f"Days of {log.path} were replaced. Rebuild with a new store and progress folder.")
+
+    def write_checked(batch: DataFrame, batch_id: int) -> None:
+        require_same_log()
+        write_batch(batch, batch_id)
+
+    require_same_log()
+    return write_checked
 
 
 class RunningJob(ABC):
     """Stores each batch of a stream without reading what earlier batches stored, so history does not slow it down.
 
-    No job sets a watermark: an event counts however late it is.
+    No such job sets a watermark: an event counts however late it is. All that it stores is under its ``path``.
     """
 
+    path: str
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. An aggregate here passes on only the keys that a batch changed."""
         return stream
@@ -54,32 +119,15 @@ class RunningJob(ABC):
 
     def start(self, stream: DataFrame, progress_path: str, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job on a stream that delivers each row once; see :func:`start_batches`."""
-        return start_batches(self.prepare(stream), self.write_batch, progress_path, every)
+        return start_batches(self.prepare(stream), self.write_batch, progress_path, every, self.path)
 
     def follow(
         self, log: EventLog, progress_path: str, every: timedelta | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Start or resume the job on the events of a log, as they are appended.
-
-        A backfill writes days anew, and their events would count twice. So once a day has been replaced the job stops
-        with :class:`RebuildNeeded`, before it stores anything more.
-        """
-        note = f"{progress_path}/log-revision"
-        if not files.exists(log.spark, note):
-            files.write_note(log.spark, note, str(log.revision()))
-        revision = int(files.read_note(log.spark, note))
-
-        def require_same_log() -> None:
-            if log.revision() != revision:
-                raise RebuildNeeded(f"Days of {log.path} were replaced. Rebuild with a new store and progress folder.")
-
-        def write_checked(batch: DataFrame, batch_id: int) -> None:
-            require_same_log()
-            self.write_batch(batch, batch_id)
-
-        require_same_log()
+        """Start or resume the job on the events of a log, as they are appended; see :func:`guard_against_backfill`."""
+        write_batch = guard_against_backfill(log, progress_path, self.write_batch)
         events = stream_parquet(log.spark, log.path, log.schema, files_per_batch)
-        return start_batches(self.prepare(events), write_checked, progress_path, every)
+        return start_batches(self.prepare(events), write_batch, progress_path, every, self.path)
 
 
 class RunningTable(RunningJob):
@@ -88,9 +136,11 @@ class RunningTable(RunningJob):
     keys: Sequence[str]
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
+    lookup_key: str | None = None
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/result", self.keys, self.schema, self.combine)
+        self.path = path
+        self.table = KeyedTable(spark, f"{path}/result", self.keys, self.schema, self.combine, self.lookup_key)
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         """What to store for the keys that a prepared batch touches."""

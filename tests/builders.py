@@ -1,6 +1,7 @@
 """Small hand-made rows. All ids and values are made up for the tests."""
 
 import json
+import os
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -76,6 +77,19 @@ def write_table(path: Path, schema: StructType, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
 
 
+def write_aged(folder: Path, schema: StructType, files: Iterable[list[dict]], first_age: int = 0) -> None:
+    """Files that a stream reads in the order given."""
+    for age, rows in enumerate(files, start=first_age):
+        write_table(folder / f"{age}.parquet", schema, rows)
+        os.utime(folder / f"{age}.parquet", (at(seconds=age).timestamp(),) * 2)
+
+
+def lose_commit(progress: Path, batch_id: int) -> None:
+    """Make a stream believe that it stopped just before it had recorded a batch as done."""
+    for record in (str(batch_id), f".{batch_id}.crc"):
+        (progress / "commits" / record).unlink()
+
+
 def values(table: DataFrame, *columns: str) -> list:
     """The sorted rows of some columns, as plain values for one column and as tuples for several."""
     rows = [tuple(row.values()) for row in table.select(*columns or ["*"]).toArrow().to_pylist()]

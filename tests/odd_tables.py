@@ -31,6 +31,9 @@ EDGES = [
     for nudge in (-1, 0, 1)
 ]
 
+# How long after its own time an event is stored: at once, as its minute closes, or before it, by a clock that is off.
+DELAYS = [timedelta(minutes=minutes) for minutes in (0, 0, 0, 0, 16, -3, -360)]
+
 # Payloads that are no JSON object.
 BROKEN_PAYLOADS = [None, "", "null", "[]", '"text"', "{", "<html>", "{} {}", "{'event_id': 1}"]
 
@@ -52,7 +55,8 @@ BAD_VALUES = [
 def build(seed: int = 0) -> dict[str, list[dict]]:
     """The rows of every table."""
     rng = Random(seed)
-    events = _events(rng, "e", 700)
+    delays = Random(seed + 1)
+    events = [row | {"ingested_at": row["ts"] + delays.choice(DELAYS)} for row in _events(rng, "e", 700)]
     catalog = [
         {"item_id": item, "category": rng.choice(GENRES), "brand": 'A "B", C', "price_tier": 2, "created_at": at()}
         for item in ITEMS[3:]

@@ -1,6 +1,5 @@
 """However events are batched, delayed or replayed after a crash, a stream ends with what a batch job would give."""
 
-import os
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -17,6 +16,7 @@ from slateworks.plans.inputs import read_events
 from slateworks.schemas import ARRIVAL_ORDER, EVENT_LOG, MESSAGE, TABLES
 from slateworks.sources import files
 from slateworks.sources.event_log import EventLog
+from slateworks.sources.messages import parse_batch
 from slateworks.sources.tables import read_table, small_table, stream_parquet, table_path
 from slateworks.sources.topics import FileTopic, KafkaTopic
 from slateworks.streaming import counters, histories
@@ -27,7 +27,7 @@ from slateworks.streaming.online_store import OnlineStore
 from slateworks.streaming.responses import Responses
 from slateworks.streaming.runner import RebuildNeeded
 from slateworks.workspace import side_by_side
-from tests.builders import at, click, event, event_table, message, payload, values, write_table
+from tests.builders import at, click, event, event_table, lose_commit, message, payload, values, write_aged, write_table
 from tests.comparison import assert_same_rows, defined_rows, recorded_frames, start_all
 
 # Each job's source table and class, by the name of the definition that it has to match.
@@ -61,15 +61,7 @@ def feed_with_a_crash(spark, data_dir, source, folder: Path, start):
         stream = FileTopic(spark, path) if source == "event_messages" else stream_parquet(spark, path, TABLES[source])
         start(stream, f"{folder}/progress").awaitTermination()
         if batch == 1:
-            for record in ("1", ".1.crc"):
-                (folder / "progress" / "commits" / record).unlink()
-
-
-def write_aged(folder: Path, files_of_messages: list[list[dict]], first_age: int = 0):
-    """Files that a stream reads in the order given."""
-    for age, rows in enumerate(files_of_messages, start=first_age):
-        write_table(folder / f"{age}.parquet", MESSAGE, rows)
-        os.utime(folder / f"{age}.parquet", (at(seconds=age).timestamp(),) * 2)
+            lose_commit(folder / "progress", 1)
 
 
 @pytest.fixture(scope="module")
@@ -146,7 +138,8 @@ def test_the_first_copy_to_arrive_wins_whichever_file_is_read_first(spark, tmp_p
         return message(ord(name), sent, partition_id=partition, arrived_at=at(seconds=second))
 
     oldest, middle = [copy("a", 0, 1), copy("b", 0, 8), copy("c", 2, 5)], [copy("b", 1, 3), copy("d", 1, 9)]
-    write_aged(tmp_path / "the topic", [oldest, middle, [], [copy("a", 3, 4), copy("c", 1, 5), copy("d", 3, 6)]])
+    newest = [copy("a", 3, 4), copy("c", 1, 5), copy("d", 3, 6)]
+    write_aged(tmp_path / "the topic", MESSAGE, [oldest, middle, [], newest])
     topic = FileTopic(spark, f"{tmp_path}/the topic", batch_size)
     log, store = EventLog(spark, f"{tmp_path}/log"), OnlineStore(spark, f"{tmp_path}/store")
     for running in start_ingest(topic, log, f"{tmp_path}/bad", f"{tmp_path}/p1"), store.start(topic, f"{tmp_path}/p2"):
@@ -165,10 +158,11 @@ def test_a_replayed_batch_releases_the_same_messages_whatever_has_arrived_since(
         if len(released) == 2:
             raise InterruptedError
 
-    write_aged(tmp_path / "topic", [[message(offset, "") for offset in offsets] for offsets in ([1, 9], [3, 7], [5])])
+    sent = [[message(offset, "") for offset in offsets] for offsets in ([1, 9], [3, 7], [5])]
+    write_aged(tmp_path / "topic", MESSAGE, sent)
     with pytest.raises(Exception, match="InterruptedError"):
         start_in_arrival_order(topic, crash_once, f"{tmp_path}/progress", None).awaitTermination()
-    write_aged(tmp_path / "topic", [[message(2, "")]], first_age=3)
+    write_aged(tmp_path / "topic", MESSAGE, [[message(2, "")]], first_age=3)
     start_in_arrival_order(topic, crash_once, f"{tmp_path}/progress", None).awaitTermination()
     assert released == [[1], [3], [3], [], [2, 5, 7, 9]]
 
@@ -185,7 +179,7 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, monk
         return [message(100 * day + place, text, arrived_at=at(days=day)) for place, text in enumerate([*sent, "bad"])]
 
     def write(days, batch_id):
-        batch = small_table(spark, [row for day in days for row in messages_of(day)], MESSAGE)
+        batch = parse_batch(small_table(spark, [row for day in days for row in messages_of(day)], MESSAGE))
         side_by_side(
             spark,
             lambda: store.write_batch(batch, batch_id),
@@ -211,7 +205,7 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, monk
 
 def test_a_batch_that_the_store_refuses_can_still_be_counted_later(spark, tmp_path):
     store = OnlineStore(spark, str(tmp_path))
-    batch = small_table(spark, [message(0, payload(event("e", at())))], MESSAGE)
+    batch = parse_batch(small_table(spark, [message(0, payload(event("e", at())))], MESSAGE))
     store.write_batch(batch.limit(0), 0)
     store.write_batch(batch.limit(0), 1)
     with pytest.raises(ValueError, match="progress folder"):
