@@ -58,10 +58,10 @@ def asking_users(requests: DataFrame) -> DataFrame:
     return materialize(answerable(requests).select("user_id").distinct(), "asking-users")
 
 
-def served_rows(calls: DataFrame) -> DataFrame:
-    """One row per call, named by its ``request_id``, and ``rank`` in its served list."""
-    entries = calls.select(F.col("call_id").alias("request_id"), "user_id", "cold_start", F.posexplode_outer("served"))
-    ranks = entries.select("request_id", (F.col("pos") + 1).alias("rank"), "user_id", "cold_start", "col.*")
+def served_rows(calls: DataFrame, **details: Column) -> DataFrame:
+    """One row per call, named by its ``request_id``, and ``rank`` in its served list, with any further ``details``."""
+    entries = calls.withColumns({"request_id": F.col("call_id"), **details}).select("*", F.posexplode_outer("served"))
+    ranks = entries.select("request_id", (F.col("pos") + 1).alias("rank"), *details, "user_id", "cold_start", "col.*")
     return ranks.where(F.col("rank").isNotNull())
 
 
@@ -149,19 +149,21 @@ class Recommender:
         features = with_ranker_features(counters)
         return features.select(*candidates.columns, *RANKER_FEATURES, serving_heuristic().alias("heuristic"))
 
+    def scored(self, askers: DataFrame, key: str) -> DataFrame:
+        """The :meth:`candidates` with their features, and with ``score`` and ``model_score`` as clients see them."""
+        features = self.with_features(self.candidates(askers, key))
+        probability = F.lit(None).cast("double") if self.ranker is None else self.ranker.probability()
+        return features.withColumns({"score": served_score("heuristic"), "model_score": served_score(probability)})
+
     def ranked(self, askers: DataFrame, key: str = "user_id", k: int = DEFAULT_K) -> DataFrame:
         """The first ``k`` of the :meth:`candidates` of each of ``askers``, one row each. Seen items stay in.
 
         ``model_rank`` is the place that the ranker gives the item in the whole pool, whichever score decides.
         """
-        features = self.with_features(self.candidates(askers, key))
-        probability = F.lit(None).cast("double") if self.ranker is None else self.ranker.probability()
-        scored = features.withColumns({"score": served_score("heuristic"), "model_score": served_score(probability)})
-
         model_decides = self.ranker is not None and self.ranking_mode == RankingMode.MODEL
         warm_score, warm_reason = ("model_score", MODEL_REASON) if model_decides else ("score", HEURISTIC_REASON)
         by_model = Window.partitionBy(key).orderBy(F.desc("model_score"), "item_id")
-        described = scored.withColumns(
+        described = self.scored(askers, key).withColumns(
             {
                 "reason": F.when(F.col("cold_start"), COLD_REASON).otherwise(warm_reason),
                 "model_rank": F.when(F.col("model_score").isNotNull(), F.row_number().over(by_model)),
