@@ -1,8 +1,9 @@
-"""Training both towers from random weights, by local updates and averaging (McMahan et al., 2017).
+"""Training both towers from random weights, by synchronous data-parallel Adam.
 
-The examples are dealt by hash into numbered shards. In each pass mini-batch Adam runs on every shard, starting from
-the same weights, and Spark averages the results. Only the model's few thousand numbers ever leave the tasks. The
-same examples and settings give the same weights on any cluster.
+The examples are dealt at random into *decks* that hold one mini-batch for each step of an epoch, and every epoch
+shuffles each deck anew. In a step all decks give their next batch, whose rows are each other's negatives; the tasks add
+up the gradients, and the one optimizer moves. Only the model's few thousand numbers ever leave the tasks. They are
+added as integers, so the weights are the same to the last bit however many tasks share the decks.
 """
 
 import logging
@@ -14,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +36,19 @@ from slateworks.operators.model_inputs import (
     read_scales,
     with_tower_features,
 )
+from slateworks.operators.ordering import ONE_GROUP, as_one_group, number_rows
 from slateworks.operators.relational import join_summary
 from slateworks.operators.training_sets import is_positive
 from slateworks.schemas import EVENT_KEY, GENRES
-from slateworks.workspace import checkpoint
+from slateworks.workspace import checkpoint, task_slots
 
 logger = logging.getLogger(__name__)
 
 BATCH_SIZE = 512
 
+_FEW_TASKS = 64
+_FIXED_POINT = 2.0**40
+
 
 class Objective(StrEnum):
     """What the towers learn: to pick the clicked item out of a batch of clicks, or whether each row was clicked."""
@@ -57,19 +61,23 @@ class Objective(StrEnum):
 class TowerSettings:
     """How the towers are trained.
 
-    The examples go into ``shards`` shards, or as many more as keep each to about ``max_shard_rows``, which a task
-    holds in memory. Shards drift apart, so they are averaged after every ``epochs_per_average`` epochs.
+    An epoch's batches are spread evenly over ``steps_per_epoch`` steps, each a Spark job that reads the examples once.
+    With as many steps as batches this is plain mini-batch training. ``shards`` is the number of tasks, by default one
+    per core; it changes the time and never the model.
     """
 
     objective: Objective = Objective.IN_BATCH_SOFTMAX
     epochs: int = 40
     batch_size: int = BATCH_SIZE
+    steps_per_epoch: int = 4
     temperature: float = TEMPERATURE
-    shards: int = 3
-    max_shard_rows: int = 250_000
-    epochs_per_average: int = 5
+    shards: int | None = None
     seed: int = 0
 
+    @property
+    def deck_size(self) -> int:
+        return self.steps_per_epoch * self.batch_size
+
 
 @dataclass(frozen=True)
 class FittedTowers:
@@ -80,10 +88,15 @@ class FittedTowers:
     losses: list[float]
 
 
-def sum_over_tasks(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
+def sum_over_tasks(
+    rows: DataFrame,
+    measure: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+    value_type: str = "double",
+    tasks: float = math.inf,
+) -> np.ndarray:
     """The sum of all vectors that ``measure`` yields for the partitions of ``rows``; empty if it yields none.
 
-    The vectors are added in a shuffle, so what is fetched does not grow with the number of tasks.
+    Unless the ``tasks`` are known to be few, the vectors are added in a shuffle, so what is fetched stays bounded.
     """
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +104,10 @@ def sum_over_tasks(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]]
         if np.ndim(vector):
             yield pa.record_batch({"place": np.arange(len(vector)), "value": vector})
 
-    sums = rows.mapInArrow(task_sum, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
-    return sums.toArrow().sort_by("place")["value"].to_numpy()
+    sums = rows.mapInArrow(task_sum, f"place long, value {value_type}")
+    if tasks > _FEW_TASKS:
+        sums = sums.groupBy("place").agg(F.sum("value").alias("value"))
+    return sums.toArrow().group_by("place").aggregate([("value", "sum")]).sort_by("place")["value_sum"].to_numpy()
 
 
 def fit_towers(training: DataFrame, settings: TowerSettings = TowerSettings()) -> FittedTowers:
@@ -105,18 +120,22 @@ def fit_towers(training: DataFrame, settings: TowerSettings = TowerSettings()) -
         raise ValueError("The training rows hold nothing to learn from.")
 
     user, item = _random_towers(features, settings.seed)
-    shards = _deal(examples, user, item, max(settings.shards, math.ceil(row_count / settings.max_shard_rows)), settings)
+    full_decks, last_deck = divmod(row_count, settings.deck_size)
+    shards = min(settings.shards or task_slots(training.sparkSession), full_decks + bool(last_deck))
+    decks = _deal(examples, user, item, shards, settings)
+    left_in_last_deck = last_deck - np.arange(0, min(row_count, settings.deck_size), settings.batch_size)
+    rows_per_step = full_decks * settings.batch_size + left_in_last_deck.clip(0, settings.batch_size)
 
     shapes = [user.layers, item.layers]
-    optimizer, losses = Adam.start(flatten(shapes)), []
-    for first in range(0, settings.epochs, settings.epochs_per_average):
-        epochs = range(first, min(first + settings.epochs_per_average, settings.epochs))
-        train = partial(_train_shards, start=optimizer, shapes=shapes, epochs=epochs, settings=settings)
-        epoch_losses, state = np.split(sum_over_tasks(shards, train) / row_count, [len(epochs)])
-        optimizer = Adam.from_vector(state)
-        for epoch, loss in zip(epochs, epoch_losses.tolist(), strict=True):
-            logger.info("%s, epoch %d: training loss %.4f", settings.objective, epoch + 1, loss)
-            losses.append(loss)
+    optimizer, losses = Adam.start(flatten(shapes)), [0.0] * settings.epochs
+    for epoch in range(settings.epochs):
+        for step, rows in enumerate(rows_per_step.tolist()):
+            towers = unflatten(optimizer.weights, shapes)
+            measure = partial(_step_shares, towers=towers, epoch=epoch, step=step, rows=rows, settings=settings)
+            means = sum_over_tasks(decks, measure, "long", shards) / _FIXED_POINT
+            optimizer = optimizer.update(means[1:])
+            losses[epoch] += float(means[0]) * rows / row_count
+        logger.info("%s, epoch %d: training loss %.4f", settings.objective, epoch + 1, losses[epoch])
 
     user_layers, item_layers = unflatten(optimizer.weights, shapes)
     return FittedTowers(replace(user, layers=user_layers), replace(item, layers=item_layers), losses)
@@ -131,53 +150,40 @@ def _random_towers(features: DataFrame, seed: int) -> list[Tower]:
     ]
 
 
-def _deal(examples: DataFrame, user: Tower, item: Tower, shard_count: int, settings: TowerSettings) -> DataFrame:
-    """The towers' inputs in shards. Rows go by a hash of their key, so a hot user or item is spread over all."""
+def _deal(examples: DataFrame, user: Tower, item: Tower, shards: int, settings: TowerSettings) -> DataFrame:
+    """One row per deck, with its ``cards``. Examples go by a hash of their key, so a hot user or item is in all."""
     targets = ["label"]
     if settings.objective == Objective.IN_BATCH_SOFTMAX:
-        examples, targets = join_summary(examples, item_log_q(examples), "item_id"), ["item_id", "log_q"]
-    inputs = examples.select(
-        F.xxhash64(*EVENT_KEY, F.lit(settings.seed)).alias("draw"),
-        user.inputs().alias("user_inputs"),
-        item.inputs().alias("item_inputs"),
-        category_input().alias("category"),
-        *targets,
-    )
-    numbered = inputs.withColumn("shard", F.pmod("draw", F.lit(shard_count)).cast("int"))
-    return checkpoint(numbered.repartitionById(shard_count, "shard"))
-
-
-def _train_shards(batches: Iterator[pa.RecordBatch], **training) -> Iterator[np.ndarray]:
-    """Each shard of a partition is trained by itself, with its rows in the order of their hashes."""
-    if batches := list(batches):
-        rows = pa.Table.from_batches(batches).sort_by("draw")
-        for shard in rows["shard"].unique():
-            yield _train_shard(rows.filter(pc.equal(rows["shard"], shard)), **training)
-
-
-def _train_shard(
-    shard: pa.Table, start: Adam, shapes: list[Layers], epochs: range, settings: TowerSettings
-) -> np.ndarray:
-    """The summed loss of each epoch, followed by the optimizer's final state times the shard's rows."""
-    user_inputs, item_inputs = as_matrix(shard["user_inputs"]), as_matrix(shard["item_inputs"])
-    categories = shard["category"].to_numpy()
+        examples = join_summary(examples, item_log_q(examples), "item_id")
+        targets = [F.xxhash64("item_id").alias("item"), "log_q"]
+    inputs = user.inputs().alias("user_inputs"), item.inputs().alias("item_inputs"), category_input().alias("category")
+    draw = F.xxhash64(*EVENT_KEY, F.lit(settings.seed)).alias("draw")
+    drawn = as_one_group(examples.select(draw, *EVENT_KEY, F.struct(*inputs, *targets).alias("card")), "examples")
+    placed = number_rows(drawn, [ONE_GROUP], ["draw", *EVENT_KEY], "place")
+    dealt = placed.withColumn("deck", F.expr(f"int(place DIV {settings.deck_size})")).repartitionById(shards, "deck")
+    cards = F.sort_array(F.collect_list(F.struct("place", "card")))["card"]
+    return checkpoint(dealt.groupBy("deck").agg(cards.alias("cards")))
+
+
+def _step_shares(
+    decks: Iterator[pa.RecordBatch], towers: list[Layers], epoch: int, step: int, rows: int, settings: TowerSettings
+) -> Iterator[np.ndarray]:
+    """What each deck's batch adds to the mean loss and the mean gradient over a step's ``rows``, in fixed point."""
+    for number, cards in (deck for some in decks for deck in zip(some["deck"].to_pylist(), some["cards"], strict=True)):
+        shuffled = np.random.default_rng([settings.seed, epoch, number]).permutation(len(cards))
+        if len(picks := shuffled[step * settings.batch_size : (step + 1) * settings.batch_size]):
+            sums = _loss_and_gradient(pa.RecordBatch.from_struct_array(cards.values.take(picks)), *towers, settings)
+            yield np.rint(sums * (_FIXED_POINT / rows)).astype(np.int64)
+
+
+def _loss_and_gradient(batch: pa.RecordBatch, user: Layers, item: Layers, settings: TowerSettings) -> np.ndarray:
+    users, user_gradient = user.forward(as_matrix(batch["user_inputs"]))
+    items, item_gradient = item.forward(as_matrix(batch["item_inputs"]), batch["category"].to_numpy())
+    # Single precision is twice as fast, and far finer than the noise of a random batch.
+    embeddings = users.astype(np.float32), items.astype(np.float32)
     if settings.objective == Objective.IN_BATCH_SOFTMAX:
-        item_codes = shard["item_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-        objective = partial(softmax_loss, temperature=settings.temperature)
-        targets = [item_codes, shard["log_q"].to_numpy().astype(np.float32)]
+        log_q = batch["log_q"].to_numpy().astype(np.float32)
+        loss, d_users, d_items = softmax_loss(*embeddings, batch["item"].to_numpy(), log_q, settings.temperature)
     else:
-        objective, targets = pointwise_loss, [shard["label"].to_numpy()]
-
-    optimizer, losses = start, np.zeros(len(epochs))
-    for place, epoch in enumerate(epochs):
-        order = np.random.default_rng([settings.seed, epoch]).permutation(len(shard))
-        for rows in np.split(order, range(settings.batch_size, len(shard), settings.batch_size)):
-            user, item = unflatten(optimizer.weights, shapes)
-            users, user_gradient = user.forward(user_inputs[rows])
-            items, item_gradient = item.forward(item_inputs[rows], categories[rows])
-            # Single precision is twice as fast, and far finer than the noise of a random batch.
-            embeddings = users.astype(np.float32), items.astype(np.float32)
-            loss, d_users, d_items = objective(*embeddings, *[target[rows] for target in targets])
-            optimizer = optimizer.update(flatten([user_gradient(d_users), item_gradient(d_items)]) / len(rows))
-            losses[place] += loss
-    return np.concatenate([losses, len(shard) * optimizer.as_vector()])
+        loss, d_users, d_items = pointwise_loss(*embeddings, batch["label"].to_numpy())
+    return np.append(loss, flatten([user_gradient(d_users), item_gradient(d_items)]))

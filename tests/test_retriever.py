@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from slateworks.jobs.retriever import fine_tune, train_retriever
 from slateworks.jobs.training_sets import build_retrieval_set
-from slateworks.models import folder
+from slateworks.models import folder, tower_training
 from slateworks.models.folder import ModelFolder
-from slateworks.models.tower_math import flatten, pointwise_loss, softmax_loss, unflatten
+from slateworks.models.tower_math import Adam, flatten, pointwise_loss, softmax_loss, unflatten
 from slateworks.models.tower_training import TowerSettings, fit_towers
 from slateworks.models.tower_tuning import fixed_batches, tune_user_tower
+from slateworks.models.towers import category_input
+from slateworks.operators.model_inputs import with_tower_features
 from slateworks.operators.training_sets import clicked_examples, training_period
 from slateworks.plans import training
 from slateworks.plans.inputs import read_events
@@ -121,7 +123,7 @@ def training_set(spark, sample_dir, tmp_path_factory):
     return build_retrieval_set(read_events(spark, sample_dir), f"{tmp_path_factory.mktemp('retriever')}/set")
 
 
-@pytest.mark.parametrize("tower_settings", [TowerSettings(), TowerSettings(batch_size=32, max_shard_rows=100)])
+@pytest.mark.parametrize("tower_settings", [TowerSettings(), TowerSettings(batch_size=32, steps_per_epoch=1)])
 def test_a_new_retriever_ranks_held_out_clicks_above_chance(spark, training_set, sample_dir, tmp_path, tower_settings):
     models = ModelFolder(spark, str(tmp_path))
     ranks = train_retriever(training_set, models, tower_settings).drop("ts").toPandas()
@@ -151,20 +153,41 @@ def test_held_out_rows_never_affect_the_model(spark, training_set, tmp_path):
     assert saved[0] == saved[1]
 
 
-def test_the_weights_follow_the_settings_and_not_the_cluster(spark, training_set):
+def test_the_weights_follow_the_settings_and_not_the_cluster_or_the_shards(spark, training_set, monkeypatch):
     def weights(slots, **changes):
         session = spark.newSession()
         for name in ("leafNodeDefaultParallelism", "shuffle.partitions", "files.minPartitionNum"):
             session.conf.set(f"spark.sql.{name}", slots)
         session.conf.set("spark.sql.files.maxPartitionBytes", 2**27 // slots**4)
         examples = session.read.parquet(*training_set.inputFiles()).repartition(slots)
-        fitted = fit_towers(examples, TowerSettings(epochs=4, batch_size=32, epochs_per_average=2, **changes))
+        quick = TowerSettings(epochs=2, batch_size=32, steps_per_epoch=2, shards=slots, **changes)
+        fitted = fit_towers(examples, quick)
         return flatten([fitted.user.layers, fitted.item.layers])
 
+    monkeypatch.setattr(tower_training, "_FEW_TASKS", 3)
     usual = weights(slots=1)
-    np.testing.assert_allclose(weights(slots=7), usual, atol=1e-9)
-    for changes in ({"shards": 2}, {"temperature": 0.5}):
-        assert np.abs(weights(slots=1, **changes) - usual).max() > 1e-3
+    assert weights(slots=3).tolist() == weights(slots=7).tolist() == usual.tolist()
+    assert np.abs(weights(slots=1, temperature=0.5) - usual).max() > 1e-3
+
+
+def test_the_tasks_gradients_add_up_to_those_of_a_plain_loop(training_set):
+    def fit(epochs):
+        return fit_towers(training_set, TowerSettings("pointwise", epochs, batch_size=700, steps_per_epoch=1))
+
+    start, fitted = fit(0), fit(3)
+    columns = start.user.inputs(), start.item.inputs(), category_input(), "label"
+    rows = with_tower_features(training_set).select(*columns).toArrow()
+    user_inputs, item_inputs, categories, labels = (np.array(column.to_pylist()) for column in rows.columns)
+    shapes = [start.user.layers, start.item.layers]
+    optimizer = Adam.start(flatten(shapes))
+    for epoch in range(3):
+        user, item = unflatten(optimizer.weights, shapes)
+        users, user_gradient = user.forward(user_inputs)
+        items, item_gradient = item.forward(item_inputs, categories)
+        loss, d_users, d_items = pointwise_loss(users, items, labels)
+        optimizer = optimizer.update(flatten([user_gradient(d_users), item_gradient(d_items)]) / len(labels))
+        assert fitted.losses[epoch] == pytest.approx(loss / len(labels), rel=1e-5)
+    np.testing.assert_allclose(flatten([fitted.user.layers, fitted.item.layers]), optimizer.weights, atol=1e-5)
 
 
 def test_a_crash_between_towers_and_vectors_leaves_the_earlier_pair_in_use(spark, odd_dir, tmp_path, monkeypatch):
