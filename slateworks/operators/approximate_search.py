@@ -8,7 +8,7 @@ exactly, and the effort is set to what would have found the wanted share of thei
 import logging
 import math
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from slateworks.models.tower_math import as_matrix
 from slateworks.operators.relational import spread
-from slateworks.operators.vector_search import ItemIndex, Search, as_top_items, top_k
+from slateworks.operators.vector_search import TOP_ITEMS, ItemIndex, Search, as_top_items, improve_lists, merge_answers
 from slateworks.workspace import materialize, side_by_side
 
 logger = logging.getLogger(__name__)
@@ -77,9 +77,15 @@ class ProbingIndex(ItemIndex):
     def _best(self, k: int) -> Search:
         return partial(_best_in_clusters, k=k, favoured_by=self._favoured)
 
-    def _block_of_item(self) -> Column:
+    @cached_property
+    def _blocked_items(self) -> DataFrame:
         start, size = (F.lit(numbers.tolist())[F.col("cluster")] for numbers in (self._starts, self._sizes))
-        return F.floor((start + F.pmod(F.xxhash64("item_id"), size)) / self._block_items)
+        block = F.floor((start + F.pmod(F.xxhash64("item_id"), size)) / self._block_items)
+        return self.vectors.withColumn("block", block.cast("int"))
+
+    def _lists_from_blocks(self, queries: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+        routed = queries.withColumn("blocks", self._blocks_of_query())
+        return merge_answers(self._search_blocks(routed, keys, self._best(k), ["embedding"], TOP_ITEMS), keys, k)
 
     def _blocks_of_query(self) -> Column:
         favoured_by = self._favoured
@@ -140,9 +146,6 @@ def _best_in_clusters(queries: pa.Table, items: pa.Table, k: int, favoured_by: C
 
     picks, scores = np.full((len(embeddings), k), -1), np.full((len(embeddings), k), -np.inf)
     for cluster in np.unique(clusters):
-        askers, members = np.flatnonzero(favoured[:, cluster]), np.flatnonzero(clusters == cluster)
-        new_picks, new_scores = top_k(embeddings[askers], vectors[members], k)
-        all_picks, all_scores = np.hstack([picks[askers], members[new_picks]]), np.hstack([scores[askers], new_scores])
-        best = np.lexsort((all_picks, -all_scores))[:, :k]
-        picks[askers], scores[askers] = np.take_along_axis(all_picks, best, 1), np.take_along_axis(all_scores, best, 1)
+        asks, members = favoured[:, cluster], np.flatnonzero(clusters == cluster)
+        picks[asks], scores[asks] = improve_lists(picks[asks], scores[asks], embeddings[asks], vectors, members)
     return as_top_items(items, picks, scores)

@@ -13,11 +13,14 @@ from slateworks.operators.relational import leaderboard, spread, with_computed_o
 from slateworks.operators.training_sets import genre_clicks_column
 from slateworks.operators.vector_search import ItemIndex
 from slateworks.schemas import GENRES
+from slateworks.workspace import materialize
 
 # The size of a pool from one source, and how many two-tower picks a blended pool may add to the popular ones.
 POOL_SIZE = 200
 BLEND_SIZE = 50
+AUDIENCE_SIZE = 20
 
+_AUDIENCE_BLOCKS = 4
 _SCORED_ITEMS = "array<struct<item_id string, score double>>"
 
 
@@ -70,6 +73,17 @@ def two_tower_candidates(users: DataFrame, retriever: Retriever, size: int = POO
     return retriever.index.top_items(warm_user_embeddings(users, retriever.user_tower), ["user_id"], size)
 
 
+def item_audiences(users: DataFrame, retriever: Retriever, size: int = AUDIENCE_SIZE) -> DataFrame:
+    """The search the other way round: each item's exact best warm users, ties by ``user_id``, one row each.
+
+    Users are too many to broadcast, so they are searched in blocks, of which an item skips those out of its reach.
+    """
+    embedded = materialize(warm_user_embeddings(users, retriever.user_tower), "user-vectors")
+    index = ItemIndex(embedded.withColumnRenamed("user_id", "item_id"), min_blocks=_AUDIENCE_BLOCKS)
+    found = index.top_items(retriever.index.vectors.withColumnRenamed("item_id", "offered"), ["offered"], size)
+    return found.select("offered", "rank", "item_id", "tower_score").toDF("item_id", "rank", "user_id", "tower_score")
+
+
 def candidate_pools(
     askers: DataFrame,
     key: str,

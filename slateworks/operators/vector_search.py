@@ -3,8 +3,12 @@
 Scores are matrix products inside tasks, and only each query's answer leaves the task: pairs of queries and items
 never become rows. A catalog whose measured size is small is broadcast. A larger one is cut into blocks, which meet
 groups of queries in a shuffle, and the blocks' answers are merged.
+
+No dot product exceeds the product of the two lengths (Teflioudi et al., 2015). So items are searched from the longest
+down, across blocks and inside each, and a query stops where the rest are too short to reach its list. That is exact.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
@@ -16,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slateworks.functions.events import total
+from slateworks.functions.scores import dot_product
 from slateworks.models.tower_math import as_matrix
-from slateworks.operators.relational import join_salted, spread, top_per_group
+from slateworks.operators.ordering import ONE_GROUP, as_one_group, number_rows
+from slateworks.operators.relational import join_salted, spread, top_per_group, union_all
 from slateworks.workspace import materialize
 
 # The most that a task holds of the catalog, be it broadcast or a block, and of the queries.
@@ -26,6 +32,10 @@ QUERIES_PER_GROUP = 20_000
 
 TOP_ITEMS = "array<struct<item_id string, tower_score double>>"
 
+_FIRST_ITEMS = 4_096
+_BLOCK_GROWTH = 4
+# Makes a bound safe against rounding.
+_SLACK = 1 + 1e-9
 _SCORES_PER_PRODUCT = 200_000
 _MIN_QUERIES_PER_PRODUCT = 16
 
@@ -47,6 +57,30 @@ def top_k(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, n
     return picks, scores
 
 
+def improve_lists(
+    picks: np.ndarray, scores: np.ndarray, queries: np.ndarray, items: np.ndarray, members: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The queries' results of :func:`top_k`, once the ``items`` with the ascending numbers ``members`` compete too."""
+    k = picks.shape[1]
+    new_picks, new_scores = top_k(queries, items[members], k)
+    all_picks, all_scores = np.hstack([picks, members[new_picks]]), np.hstack([scores, new_scores])
+    best = np.lexsort((all_picks, -all_scores))[:, :k]
+    return np.take_along_axis(all_picks, best, 1), np.take_along_axis(all_scores, best, 1)
+
+
+def pruned_top_k(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`top_k`, without scoring a query against the items that are too short for it."""
+    lengths, reach = np.linalg.norm(items, axis=1), np.linalg.norm(queries, axis=1) * _SLACK
+    longest_first, done = np.argsort(-lengths), max(k, _FIRST_ITEMS)
+    members = np.sort(longest_first[:done])
+    picks, scores = top_k(queries, items[members], k)
+    picks = members[picks]
+    while done < len(items) and (asks := reach * lengths[longest_first[done]] >= scores[:, -1]).any():
+        members, done = np.sort(longest_first[done : 2 * done]), 2 * done
+        picks[asks], scores[asks] = improve_lists(picks[asks], scores[asks], queries[asks], items, members)
+    return picks, scores
+
+
 def as_top_items(items: pa.Table, picks: np.ndarray, scores: np.ndarray) -> pa.Array:
     """The result of :func:`top_k` as a column of type :data:`TOP_ITEMS`. A negative pick is an unfilled place."""
     filled = picks >= 0
@@ -56,7 +90,7 @@ def as_top_items(items: pa.Table, picks: np.ndarray, scores: np.ndarray) -> pa.A
 
 
 def _best_items(queries: pa.Table, items: pa.Table, k: int) -> pa.Array:
-    return as_top_items(items, *top_k(as_matrix(queries["embedding"]), as_matrix(items["embedding"]), k))
+    return as_top_items(items, *pruned_top_k(as_matrix(queries["embedding"]), as_matrix(items["embedding"]), k))
 
 
 def _items_ahead(queries: pa.Table, items: pa.Table) -> pa.Array:
@@ -87,27 +121,38 @@ def _products(queries: np.ndarray, items: np.ndarray) -> Iterator[tuple[slice, n
         yield rows, queries[rows] @ items.T, 1e-12 * largest * np.abs(queries[rows]).sum(axis=1, keepdims=True)
 
 
+def merge_answers(answers: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """Each query's ``k`` best ``top_items``, from any number of rows that have an ``answer`` of that type."""
+    best = top_per_group(answers.select(*keys, F.inline("answer")), keys, [F.desc("tower_score"), "item_id"], k)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct("item_id", "tower_score").alias("item"))))
+    return best.groupBy(*keys).agg(in_order["item"].alias("top_items"))
+
+
+def _length() -> Column:
+    return F.sqrt(dot_product("embedding", "embedding"))
+
+
 class ItemIndex:
-    """A table with ``item_id`` and ``embedding``, to be searched. ``keys`` must always tell the queries apart."""
+    """A table with ``item_id`` and ``embedding``, to be searched. ``keys`` must always tell the queries apart.
+
+    It has at least ``min_blocks`` blocks if it has as many items. With more than one, nothing is broadcast.
+    """
 
-    def __init__(self, vectors: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, vectors: DataFrame, block_bytes: int = BLOCK_BYTES, min_blocks: int = 1):
         self.vectors = vectors
         self.block_bytes = block_bytes
         row_bytes = F.octet_length("item_id") + 8 * F.size("embedding")
         self.item_count, size = vectors.agg(F.count("*"), total(row_bytes)).first()
-        self.blocks = math.ceil(size / block_bytes)
+        self.blocks = min(max(math.ceil(size / block_bytes), min_blocks), self.item_count)
 
     def with_top_items(self, queries: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
         """Add ``top_items``, the ``k`` best for each query's ``embedding``; none where that is null."""
-        search = self._best(k)
         if self.blocks <= 1:
-            answered = queries.withColumn("top_items", self._search_broadcast(search, ["embedding"], TOP_ITEMS))
+            answered = queries.withColumn("top_items", self._search_broadcast(self._best(k), ["embedding"], TOP_ITEMS))
         else:
             queries = materialize(queries, "queries")
-            answers = self._search_blocks(queries, keys, search, ["embedding"], TOP_ITEMS)
-            best = top_per_group(answers.select(*keys, F.inline("answer")), keys, [F.desc("tower_score"), "item_id"], k)
-            in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct("item_id", "tower_score").alias("item"))))
-            answered = queries.join(best.groupBy(*keys).agg(in_order["item"].alias("top_items")), list(keys), "left")
+            lists = self._lists_from_blocks(queries.select(*keys, "embedding").dropna(), keys, k)
+            answered = queries.join(lists, list(keys), "left")
         return answered.withColumn("top_items", F.coalesce("top_items", F.array().cast(TOP_ITEMS)))
 
     def top_items(self, queries: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
@@ -125,19 +170,53 @@ class ItemIndex:
             paired = queries.join(F.broadcast(own_vectors), "item_id", "left")
             ranked = paired.withColumn("item_rank", self._search_broadcast(_items_ahead, columns, "bigint"))
         else:
-            paired = materialize(join_salted(queries, own_vectors, "item_id", keys, "left"), "queries")
-            answers = self._search_blocks(paired, keys, _items_ahead, columns, "bigint")
+            paired = join_salted(queries.withColumn("_length", _length()), own_vectors, "item_id", keys, "left")
+            paired = materialize(paired.withColumn("_bar", dot_product("embedding", "item_embedding")), "queries")
+            routed = paired.withColumn("blocks", self._blocks_within_reach(0, self.blocks, F.col("_bar")))
+            answers = self._search_blocks(routed, keys, _items_ahead, columns, "bigint")
             ranked = paired.join(answers.groupBy(*keys).agg(F.sum("answer").alias("item_rank")), list(keys), "left")
         return ranked.select(*queries.columns, "item_rank")
 
     def _best(self, k: int) -> Search:
         return partial(_best_items, k=k)
 
-    def _block_of_item(self) -> Column:
-        return F.pmod(F.xxhash64("item_id"), F.lit(self.blocks))
+    @cached_property
+    def _blocked_items(self) -> DataFrame:
+        """The vectors with their ``block``. The first has the longest ones."""
+        measured = as_one_group(self.vectors.withColumn("shortness", -_length()), "lengths")
+        placed = number_rows(measured, [ONE_GROUP], ["shortness", "item_id"], "place")
+        block = F.expr(f"int(place * {self.blocks} DIV {self.item_count})")
+        return materialize(placed.select(*self.vectors.columns, block.alias("block")), "item-blocks")
 
-    def _blocks_of_query(self) -> Column:
-        return F.sequence(F.lit(0), F.lit(self.blocks - 1))
+    @cached_property
+    def _longest(self) -> list[float]:
+        """The greatest length in each block."""
+        longest = dict(self._blocked_items.groupBy("block").agg(F.max(_length())).collect())
+        return [longest[block] for block in range(self.blocks)]
+
+    def _blocks_within_reach(self, first: int, stop: int, bar: Column) -> Column:
+        """Those of a range of blocks in which a query of some ``_length`` could score ``bar``; all if that is null."""
+        longest = F.from_json(F.lit(json.dumps(self._longest)), "array<double>")
+        blocks = F.sequence(F.lit(first), F.lit(stop - 1))
+        return F.filter(blocks, lambda block: bar.isNull() | (F.col("_length") * longest[block] * _SLACK >= bar))
+
+    def _lists_from_blocks(self, queries: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+        """Each pass takes more blocks than the one before, and only the queries whose lists those could improve."""
+        queries = materialize(queries.withColumn("_length", _length()), "queries")
+        searching, finished = queries.withColumn("top_items", F.array().cast(TOP_ITEMS)), []
+        first, stop, bar = 0, 1, F.get("top_items", k - 1)["tower_score"]
+        while True:
+            routed = searching.withColumn("blocks", self._blocks_within_reach(first, stop, bar))
+            answers = self._search_blocks(routed, keys, self._best(k), ["embedding"], TOP_ITEMS)
+            lists = merge_answers(answers.union(searching.select(*keys, "top_items")), keys, k)
+            if stop == self.blocks:
+                return union_all([*finished, lists])
+            searched = materialize(queries.join(lists, list(keys)), "lists")
+            goes_on = F.size(self._blocks_within_reach(stop, stop + 1, bar)) > 0
+            finished.append(searched.where(~goes_on).select(*keys, "top_items"))
+            if (searching := searched.where(goes_on)).isEmpty():
+                return union_all(finished)
+            first, stop = stop, min(stop * _BLOCK_GROWTH, self.blocks)
 
     @cached_property
     def _broadcast(self):
@@ -165,16 +244,16 @@ class ItemIndex:
     def _search_blocks(
         self, queries: DataFrame, keys: Sequence[str], search: Search, columns: Sequence[str], answer_type: str
     ) -> DataFrame:
-        """Each query's ``answer`` from each of its blocks; none for a query with a null in ``columns``.
+        """Each query's ``answer`` from each of its ``blocks``; none for a query with a null in ``columns``.
 
         A block is copied once for every ``QUERIES_PER_GROUP`` queries that want it, so a popular one is no hot key.
         """
-        routed = queries.select(*keys, *columns).dropna().withColumn("blocks", self._blocks_of_query())
+        routed = queries.dropna(subset=[*keys, *columns]).select(*keys, *columns, "blocks")
         asked = materialize(routed, "routes").select(*keys, *columns, F.explode("blocks").alias("block"))
         demand = asked.groupBy("block").agg(F.ceil(F.count("*") / QUERIES_PER_GROUP).alias("groups"))
         demand = materialize(demand, "demand")
         asked = asked.join(demand, "block").withColumn("group", F.pmod(F.xxhash64(*keys), "groups"))
-        blocks = self.vectors.withColumn("block", self._block_of_item().cast("int")).join(demand, "block")
+        blocks = self._blocked_items.join(demand, "block")
         offered = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
         schema = StructType([*queries.select(*keys).schema, *StructType.fromDDL(f"answer {answer_type}")])
 

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slateworks.operators import vector_search
 from slateworks.operators.approximate_search import ClusteredIndex, ProbingIndex, approximate_top_items
-from slateworks.operators.vector_search import BLOCK_BYTES, ItemIndex
+from slateworks.operators.vector_search import BLOCK_BYTES, ItemIndex, pruned_top_k, top_k
 from slateworks.plans.serving import approx_two_tower_candidates
 from slateworks.sources.tables import read_table, small_table
 from tests.builders import values
@@ -56,6 +57,45 @@ def test_an_items_rank_is_its_place_or_null_without_a_vector(queries, vectors, o
     assert values(ranked, "query", "item_rank") == [(query, places[query].get(ITEMS[query])) for query in orders]
 
 
+@pytest.fixture(scope="module")
+def long_tail():
+    """Items of very different lengths, each twice so that scores tie, queries, and every query's order of the items."""
+    rng = np.random.default_rng(1)
+    items = np.tile(rng.normal(size=(400, 4)) * rng.lognormal(0, 1.5, (400, 1)), (2, 1))
+    embeddings = np.vstack([np.zeros(4), rng.normal(size=(30, 4))])
+    return items, embeddings, np.argsort(-np.einsum("qd,id->qi", embeddings, items), kind="stable")
+
+
+def test_a_task_skips_the_items_that_are_too_short_and_stays_exact(long_tail, monkeypatch):
+    def counting(some_queries, some_items, k):
+        pairs.append(len(some_queries) * len(some_items))
+        return top_k(some_queries, some_items, k)
+
+    (items, embeddings, order), pairs = long_tail, []
+    monkeypatch.setattr(vector_search, "_FIRST_ITEMS", 8)
+    monkeypatch.setattr(vector_search, "top_k", counting)
+    assert pruned_top_k(embeddings, items, 5)[0].tolist() == order[:, :5].tolist()
+    assert sum(pairs) < order.size / 5
+
+
+def test_a_query_skips_the_blocks_that_are_too_short_and_stays_exact(spark, long_tail, monkeypatch):
+    def counting(index, routed, *arguments):
+        visits.extend(block for blocks in values(routed, "blocks") for block in blocks)
+        return search_blocks(index, routed, *arguments)
+
+    def as_table(matrix, key):
+        rows = [{key: f"{number:03}", "embedding": vector} for number, vector in enumerate(matrix.tolist())]
+        return small_table(spark, rows, f"{key} string, embedding array<double>")
+
+    (items, embeddings, order), visits, search_blocks = long_tail, [], ItemIndex._search_blocks
+    monkeypatch.setattr(ItemIndex, "_search_blocks", counting)
+    index = ItemIndex(as_table(items, "item_id"), min_blocks=16)
+    found = index.with_top_items(as_table(embeddings, "query"), ["query"], 15)
+    assert [list(map(int, ids)) for _, ids in values(found, "query", "top_items.item_id")] == order[:, :15].tolist()
+    assert visits.count(0) == len(embeddings) > visits.count(1) > visits.count(15) == 1
+    assert len(visits) < index.blocks * len(embeddings) / 3
+
+
 def test_an_empty_index_finds_nothing(queries, vectors):
     index = ItemIndex(vectors.limit(0))
     assert values(index.with_top_items(queries, ["query"], 5), "top_items") == [[]] * 20
