@@ -45,10 +45,12 @@ def train_ranker(
     features = [
         {"place": place, "feature": name, "gain": gain} for place, (name, gain) in enumerate(fitted.gains.items())
     ]
+    losses = [{"trees": trees, "loss": loss} for trees, loss in enumerate(fitted.losses, start=1)]
     models.save(
         ranker_trees=fitted.ranker.as_table(spark),
         ranker_features=small_table(spark, features, "place int, feature string, gain double"),
         ranker_categories=category_table(spark, fitted.categories),
+        ranker_losses=small_table(spark, losses, "trees int, loss double"),
         position_propensity=propensity,
     )
 

@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -23,25 +23,35 @@ _MAX_TASK_ROWS = 2_000_000
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Trees of depth 5 have up to 32 leaves. Boosting stops once a tree lowers the validation loss by less than
-    the share ``min_improvement``."""
+    """Trees of depth 5 have up to 32 leaves. Boosting ends once ``patience`` trees together have not lowered the
+    validation loss by the share ``min_improvement``, and is then cut back to the tree with the lowest loss.
+
+    MLlib cannot go on from a fitted model. So it grows ``first_trees``, and twice as many whenever that was too few
+    to run out of patience. This changes the time and never the model; the last training's count is a good guess.
+    """
 
     learning_rate: float = 0.05
     depth: int = 5
     min_leaf_rows: int = 50
     max_trees: int = 500
-    min_improvement: float = 1e-4
+    patience: int = 30
+    min_improvement: float = 1e-3
+    first_trees: int = 150
     bins: int = 64
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class FittedRanker:
-    """A ranker, its categories in the order of their codes, and the split gain of each feature in input order."""
+    """A ranker, its categories in the order of their codes, and the split gain of each feature in input order.
+
+    ``losses`` is the validation log loss after each tree, also after those that were cut off.
+    """
 
     ranker: TreeRanker
     categories: list[str]
     gains: dict[str, float]
+    losses: list[float]
 
 
 def fit_ranker(
@@ -49,31 +59,54 @@ def fit_ranker(
 ) -> FittedRanker:
     """Learn click probability from rows with ``features``, ``label``, ``weight`` and ``split``.
 
-    Validation rows only decide when to stop, and they all weigh the same. Every category has a code of its own,
-    however many there are. One without training rows is never listed in a tree, like any unknown category.
+    Validation rows only decide how many trees stay, and they all weigh the same. Every category has a code of its
+    own, however many there are. One without training rows is never listed in a tree, like any unknown category.
     """
     codes = materialize(alphabetical_category_codes(examples), "category-codes")
     categories = codes.toArrow().sort_by("category_code")["category"].to_pylist()
-    model = GBTClassifier(
-        weightCol="weight",
-        validationIndicatorCol="held_out",
-        validationTol=settings.min_improvement,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxIter=settings.max_trees,
-        maxBins=max(settings.bins, len(categories) + 1),
-        seed=settings.seed,
-    ).fit(checkpoint(_assembled(_dealt(examples.join(codes, "category")), features, len(categories))))
+    rows = checkpoint(_assembled(_dealt(examples.join(codes, "category")), features, len(categories)))
+    model, losses = _boost_beyond_the_best(rows, len(categories), settings)
+    kept = min(range(len(losses)), key=losses.__getitem__) + 1
 
     trees, gains = [], Counter(dict.fromkeys(features, 0.0))
-    for nodes, tree_weight in zip(_saved_nodes(examples.sparkSession, model), model.treeWeights, strict=True):
+    for nodes, tree_weight in zip(_saved_nodes(examples.sparkSession, model), model.treeWeights[:kept], strict=False):
         # MLlib's margin is half the log-odds.
         trees.append([_stored_node(node, nodes, 2 * tree_weight, features, categories) for node in nodes])
         for node in nodes:
             if not _is_leaf(node):
                 gains[features[node["split"]["featureIndex"]]] += node["gain"] * node["impurityStats"][0]
-    return FittedRanker(TreeRanker(trees), categories, dict(gains))
+    return FittedRanker(TreeRanker(trees), categories, dict(gains), losses)
+
+
+def trees_until_stalled(losses: Sequence[float], settings: BoostingSettings) -> int | None:
+    """After how many trees patience runs out, given the validation loss after each; None if it has not yet."""
+    lowest = list(accumulate(losses, min))
+    for trees, (then, now) in enumerate(zip(lowest, lowest[settings.patience :]), start=settings.patience + 1):
+        if not now < then * (1 - settings.min_improvement):
+            return trees
+    return None
+
+
+def _boost_beyond_the_best(
+    rows: DataFrame, categories: int, settings: BoostingSettings
+) -> tuple[GBTClassificationModel, list[float]]:
+    """A model with enough trees to tell the best number, and the validation log loss up to where boosting ends."""
+    booster = GBTClassifier(
+        weightCol="weight",
+        stepSize=settings.learning_rate,
+        maxDepth=settings.depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=max(settings.bins, categories + 1),
+        seed=settings.seed,
+    )
+    trees = min(settings.first_trees, settings.max_trees)
+    while True:
+        model = booster.setMaxIter(trees).fit(rows.where(~F.col("held_out")))
+        # MLlib's loss is twice the usual one.
+        losses = [loss / 2 for loss in model.evaluateEachIteration(rows.where("held_out"))]
+        if (needed := trees_until_stalled(losses, settings)) or trees == settings.max_trees:
+            return model, losses[:needed]
+        trees = min(2 * trees, settings.max_trees)
 
 
 def _dealt(examples: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from slateworks.models.stages import ranker_pipeline, tower_pipeline
 from slateworks.models.towers import Tower, read_tower
 from slateworks.models.trees import TreeRanker
 from slateworks.operators.candidates import Retriever
@@ -14,14 +16,20 @@ from slateworks.sources import files
 from slateworks.sources.tables import read_table, replace_table, small_table, table_path
 from slateworks.workspace import side_by_side
 
-_RETRIEVER_TABLES = ("tower_model", "item_vectors")
+# Each model's tables, which are useless apart. Serving needs only those that have a declared schema.
+_MODEL_TABLES = {
+    "ranker": ("ranker_trees", "ranker_features", "ranker_categories", "ranker_losses", "position_propensity"),
+    "retriever": ("tower_model", "item_vectors"),
+}
+_MODEL_OF = {name: model for model, names in _MODEL_TABLES.items() for name in names}
 
 
 class ModelFolder:
     """The models under ``path``. Serving needs ``ranker_trees``, ``tower_model`` and ``item_vectors``.
 
-    Towers and vectors are useless apart, so they are saved together in a new folder under ``retriever``, which counts
-    only once it is marked complete. Until there is such a version, they are read from ``path`` like any other table.
+    A model is saved as a new numbered folder under ``ranker`` or ``retriever``, which counts only once it is marked
+    complete. So serving never meets half a model, and a crash leaves the earlier one in use. Until there is such a
+    version, a model's tables are read from ``path`` like any other table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,23 +41,21 @@ class ModelFolder:
         return all(files.exists(self.spark, table_path(self._folder_of(name), name)) for name in names)
 
     def save(self, **tables: DataFrame) -> None:
-        """Write tables under their names, in place of earlier ones."""
-        folders, version = dict.fromkeys(tables, self.path), None
-        if any(name in tables for name in _RETRIEVER_TABLES):
-            version = self._version_folder(max(self._versions(), default=0) + 1)
-            folders |= dict.fromkeys(_RETRIEVER_TABLES, version)
-            tables |= {name: self.table(name) for name in _RETRIEVER_TABLES if name not in tables}
+        """Write tables under their names, in place of earlier ones. A retriever takes along the half that stays."""
+        versions = {model: self._next_version(model) for model in set(map(_MODEL_OF.get, tables)) if model}
+        if "retriever" in versions:
+            tables |= {name: self.table(name) for name in _MODEL_TABLES["retriever"] if name not in tables}
+        paths = {name: table_path(versions.get(_MODEL_OF.get(name), self.path), name) for name in tables}
         typed = {name: rows.to(TABLES[name]) if name in TABLES else rows for name, rows in tables.items()}
-        writes = [partial(replace_table, rows, table_path(folders[name], name)) for name, rows in typed.items()]
-        side_by_side(self.spark, *writes)
-        if version:
+        side_by_side(self.spark, *[partial(replace_table, rows, paths[name]) for name, rows in typed.items()])
+        for version in versions.values():
             files.write_note(self.spark, f"{version}/_COMPLETE", "")
 
     def table(self, name: str) -> DataFrame:
         """A saved table."""
         if name in TABLES:
             return read_table(self.spark, self._folder_of(name), name)
-        return self.spark.read.parquet(table_path(self.path, name))
+        return self.spark.read.parquet(table_path(self._folder_of(name), name))
 
     def ranker(self) -> TreeRanker:
         """The click ranker."""
@@ -64,16 +70,36 @@ class ModelFolder:
         version = ModelFolder(self.spark, self._folder_of("tower_model"))
         return Retriever(version.tower("user"), ItemIndex(version.table("item_vectors")))
 
+    def export_pipelines(self, target: "ModelFolder") -> list[str]:
+        """Save the models that are here as a new version of ``target``'s Spark ML pipelines, and return their names."""
+        pipelines = {"ranker": ranker_pipeline(self.ranker())} if self.has("ranker_trees") else {}
+        if self.has("tower_model"):
+            towers = self.table("tower_model")
+            pipelines |= {f"{name}_tower": tower_pipeline(read_tower(towers, name)) for name in ("user", "item")}
+        if not pipelines:
+            raise FileNotFoundError(f"{self.path} holds no model.")
+        version = target._next_version("pipelines")
+        for name, pipeline in pipelines.items():
+            pipeline.write().session(self.spark).save(f"{version}/{name}")
+        files.write_note(self.spark, f"{version}/_COMPLETE", "")
+        return list(pipelines)
+
+    def pipeline(self, name: str) -> PipelineModel:
+        """The exported ``ranker``, ``user_tower`` or ``item_tower``."""
+        return PipelineModel.read().session(self.spark).load(f"{self._current_version('pipelines')}/{name}")
+
     def _folder_of(self, name: str) -> str:
-        versions = sorted(self._versions(), reverse=True) if name in _RETRIEVER_TABLES else []
-        folders = map(self._version_folder, versions)
+        return self._current_version(_MODEL_OF[name]) if name in _MODEL_OF else self.path
+
+    def _current_version(self, model: str) -> str:
+        folders = (f"{self.path}/{model}/{version}" for version in sorted(self._versions(model), reverse=True))
         return next((folder for folder in folders if files.exists(self.spark, f"{folder}/_COMPLETE")), self.path)
 
-    def _versions(self) -> list[int]:
-        return [int(name) for name in files.subfolders(self.spark, f"{self.path}/retriever") if name.isdecimal()]
+    def _next_version(self, model: str) -> str:
+        return f"{self.path}/{model}/{max(self._versions(model), default=0) + 1}"
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self.path}/retriever/{version}"
+    def _versions(self, model: str) -> list[int]:
+        return [int(name) for name in files.subfolders(self.spark, f"{self.path}/{model}") if name.isdecimal()]
 
 
 def category_table(spark: SparkSession, categories: Sequence[str]) -> DataFrame:

@@ -5,19 +5,21 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from slateworks.jobs.ranker import train_ranker
 from slateworks.jobs.training_sets import build_ranking_set
-from slateworks.models.boosting import BoostingSettings, fit_ranker
+from slateworks.models.boosting import BoostingSettings, fit_ranker, trees_until_stalled
 from slateworks.models.folder import ModelFolder
 from slateworks.models.trees import TreeRanker
-from slateworks.operators.model_inputs import RANKER_FEATURES
-from slateworks.operators.training_sets import labelled_impressions
+from slateworks.operators.model_inputs import RANKER_FEATURES, with_ranker_features, with_tower_features
+from slateworks.operators.training_sets import genre_clicks_column, labelled_impressions
 from slateworks.plans import training
 from slateworks.plans.inputs import read_events
+from slateworks.schemas import GENRES
 from slateworks.sources.tables import small_table
 from slateworks.workspace import side_by_side
 from tests.builders import at, click, event, event_table, values
@@ -67,19 +69,67 @@ def test_stored_trees_score_like_the_model_that_they_came_from(spark, monkeypatc
     rows.append(rows[-1] | {"category": "unseen"})
     examples = small_table(spark, rows, "category string, tier int, label int, weight double, split string")
 
-    def fit_and_score(estimator, inputs):
-        model = fit(estimator, inputs)
-        scored = model.transform(inputs).select(vector_to_array("features"), vector_to_array("probability")[1])
-        original.extend(scored.collect())
-        return model
+    def keep_model(estimator, inputs):
+        models.append(fit(estimator, inputs))
+        return models[-1]
 
-    original, fit = [], GBTClassifier.fit
-    monkeypatch.setattr(GBTClassifier, "fit", fit_and_score)
-    fitted = fit_ranker(examples, ["tier", "category"], BoostingSettings(max_trees=4))
+    models, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", keep_model)
+    fitted = fit_ranker(examples, ["tier", "category"], BoostingSettings(max_trees=4, depth=1))
+    assert len(fitted.ranker.trees) == 4
     assert fitted.categories == [*appeal, "unseen"]
-    expected = sorted((tier, fitted.categories[int(code)], score) for (tier, code), score in original)
-    stored = values(examples.select("tier", "category", fitted.ranker.probability().alias("score")))
-    assert stored == [(*features, pytest.approx(score)) for *features, score in expected]
+    for tier, category, score in set(values(examples.select("tier", "category", fitted.ranker.probability()))):
+        features = Vectors.dense(tier, fitted.categories.index(category))
+        assert score == pytest.approx(models[0].predictProbability(features)[1])
+
+
+@pytest.mark.parametrize(
+    ("losses", "trees"),
+    [([9, 8, 8, 8.5, 7, 7], None), ([9, 8, 8, 8.5, 8, 7], 5), ([9, 8, 7.999, 7.998, 7.997], 5), ([math.nan] * 9, 4)],
+)
+def test_only_a_whole_run_of_flat_trees_ends_boosting(losses, trees):
+    assert trees_until_stalled(losses, BoostingSettings(patience=3)) == trees
+
+
+def test_boosting_is_cut_back_to_the_best_tree_however_many_are_grown_first(spark):
+    rng, schema = Random(2), "category string, tier int, label int, weight double, split string"
+    shown = [(rng.randrange(60), "train" if number < 300 else "valid") for number in range(600)]
+    rows = [{"tier": tier, "label": int(rng.random() < tier / 60), "split": split} for tier, split in shown]
+    examples = small_table(spark, [row | {"category": "a", "weight": 1.0} for row in rows], schema)
+
+    def fit(first_trees):
+        settings = BoostingSettings(0.4, depth=1, min_leaf_rows=2, patience=3, first_trees=first_trees)
+        return fit_ranker(examples, ["tier", "category"], settings)
+
+    regrown, at_once = side_by_side(spark, lambda: fit(3), lambda: fit(12))
+    assert regrown.losses == pytest.approx(at_once.losses)
+    assert len(regrown.ranker.trees) == len(at_once.ranker.trees) == np.argmin(at_once.losses) + 1 < len(at_once.losses)
+    chance = F.abs(1 - F.col("label") - at_once.ranker.probability()).alias("chance")
+    chances = values(examples.where("split = 'valid'").select(chance), "chance")
+    assert -np.log(chances).mean() == pytest.approx(min(at_once.losses))
+
+
+def test_a_crash_while_saving_leaves_the_earlier_ranker_in_service(spark, odd_dir, tmp_path):
+    trees, models = ModelFolder(spark, odd_dir).table("ranker_trees"), ModelFolder(spark, str(tmp_path))
+    models.save(ranker_trees=trees, ranker_features=spark.range(1))
+    in_service, failing = models.table("ranker_trees"), spark.range(2).where("assert_true(id < 1, 'lost') IS NULL")
+    with pytest.raises(Exception, match="lost"):
+        models.save(ranker_trees=trees.limit(1), ranker_features=failing)
+    assert (len(models.ranker().trees), models.table("ranker_features").count()) == (6, 1)
+    models.save(ranker_trees=trees.limit(2))
+    assert (len(models.ranker().trees), in_service.count()) == (2, 6)
+
+
+def test_reloaded_pipelines_take_raw_counters_and_agree_to_the_last_bit(spark, odd_dir, tmp_path):
+    deployed = ModelFolder(spark, odd_dir)
+    names = deployed.export_pipelines(ModelFolder(spark, str(tmp_path)))
+    counters = [name for name in RANKER_FEATURES if name.endswith("s_before")] + list(map(genre_clicks_column, GENRES))
+    rows = read_events(spark, odd_dir).withColumns({name: F.pmod(F.hash("ts", F.lit(name)), 9) for name in counters})
+    reloaded = PipelineModel([PipelineModel.load(f"{tmp_path}/pipelines/1/{name}") for name in names])
+    outputs = {f"{name}_embedding": deployed.tower(name).embedding() for name in ("user", "item")}
+    outputs["model_score"] = deployed.ranker().probability()
+    direct = with_tower_features(with_ranker_features(rows)).withColumns(outputs)
+    assert values(reloaded.transform(rows), "event_id", *outputs) == values(direct, "event_id", *outputs)
 
 
 def test_rare_categories_among_hundreds_are_told_apart_and_all_are_saved(spark, tmp_path):
