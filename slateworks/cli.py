@@ -10,28 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from slateworks.functions.time import as_utc
 from slateworks.jobs import batch_features, ranker, recommendations, retriever, training_sets
 from slateworks.jobs.backfill import backfill
+from slateworks.jobs.backtest import backtest
 from slateworks.jobs.catalog import reload_catalog
 from slateworks.jobs.refresh import refresh
+from slateworks.jobs.replay_drill import ReplayDrill
 from slateworks.jobs.validation import InvalidLog, validate_log
 from slateworks.models.folder import ModelFolder
 from slateworks.operators.candidates import RetrievalMode
 from slateworks.operators.recommend import RankingMode, Recommender, ServingState, asking_users
 from slateworks.operators.training_sets import clicked_examples
 from slateworks.plans.index import all_queries
-from slateworks.schemas import CATALOG, REQUEST, SERVING_LOG
+from slateworks.schemas import CATALOG, MESSAGE, REQUEST, SERVING_LOG
 from slateworks.session import build_session
 from slateworks.sources import csv_files, files, messages
+from slateworks.sources.arriving_files import LogFiles
 from slateworks.sources.database import scan_events
 from slateworks.sources.event_log import KEEP_DAYS, EventLog
+from slateworks.sources.log_table import LogTable
 from slateworks.sources.serving_log import ServingLog
-from slateworks.sources.tables import stream_parquet
+from slateworks.sources.tables import replace_table, stream_parquet
 from slateworks.sources.topics import FileTopic, KafkaTopic, Topic
 from slateworks.streaming import counters, histories
+from slateworks.streaming.closing import ClosedMinutes, ExpiryNotices
 from slateworks.streaming.ingest import start_ingest
 from slateworks.streaming.labels import ImpressionLabels
+from slateworks.streaming.live_serving import LiveServing
 from slateworks.streaming.online_store import OnlineStore
+from slateworks.streaming.readers import ReaderRecords
 from slateworks.streaming.responses import Responses
-from slateworks.streaming.runner import RebuildNeeded
+from slateworks.streaming.runner import ForeignProgress, RebuildNeeded, await_all
 from slateworks.workspace import scratch_space
 
 logger = logging.getLogger(__name__)
@@ -73,6 +80,12 @@ _OPTIONS = {
     "quarantine": {"required": True, "help": "table of the malformed messages"},
     "every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running, with a batch at this interval"},
     "batch-size": {"type": int, "help": "the most files, or Kafka messages, that one batch takes"},
+    "records": {"help": "folder in which the reader records each batch's position, counts and seconds"},
+    "recorded": {"required": True, "help": "folder that the readers were given as --records"},
+    "messages": {"required": True, "help": "Parquet table of recorded messages"},
+    "flush-until": {"type": _moment, "help": "the topic is complete up to this time: answer what waits for it"},
+    "cut": {"type": _moment, "help": "ISO-8601 time at which state is frozen; by default where training ends"},
+    "sql-name": {"required": True, "help": "name of the log's table in Spark's catalog"},
     "keep": {"required": True, "choices": _RUNNING_TABLES, "help": "the table to keep current"},
     "source": {"required": True, "help": "folder of the event log or, for served-counts, of the serving log"},
     "store": {"required": True, "help": "folder of the table that is kept current"},
@@ -96,6 +109,7 @@ _OPTIONS = {
 }
 
 _SERVING_OPTIONS = ("requests", "online-store|log", "models", "now", "retrieval-mode", "ranking-mode")
+_LIVE_OPTIONS = ("progress", "every", "batch-size", "flush-until", "retrieval-mode", "ranking-mode")
 
 _commands: list[tuple[str, Callable[[SparkSession, Arguments], None], tuple[str, ...]]] = []
 
@@ -127,22 +141,60 @@ def _serving_state(requests: DataFrame, args: Arguments) -> ServingState:
     spark, user_ids = requests.sparkSession, asking_users(requests)
     if args.log:
         return ServingState.from_events(_events(spark, args), args.clock(), user_ids)
-    if not files.exists(spark, args.online_store):
-        raise FileNotFoundError(f"There is no online store at {args.online_store}.")
-    return OnlineStore(spark, args.online_store).tables.serving_state(args.clock(), user_ids)
+    return _kept_store(spark, args.online_store).tables.serving_state(args.clock(), user_ids)
 
 
-@_command("ingest", "topic", "kafka", "log", "quarantine", "progress", "every", "batch-size")
+def _kept_store(spark: SparkSession, path: str) -> OnlineStore:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no online store at {path}.")
+    return OnlineStore(spark, path)
+
+
+def _records(spark: SparkSession, args: Arguments) -> ReaderRecords | None:
+    return ReaderRecords(spark, args.records) if args.records else None
+
+
+@_command("ingest", "topic", "kafka", "log", "quarantine", "progress", "every", "batch-size", "records")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Store the topic's events in the log, each exactly once."""
-    log = EventLog(spark, args.log)
-    start_ingest(_topic(spark, args), log, args.quarantine, args.progress, args.every).awaitTermination()
+    places = _topic(spark, args), EventLog(spark, args.log), args.quarantine, args.progress
+    start_ingest(*places, args.every, records=_records(spark, args)).awaitTermination()
 
 
-@_command("online-store", "topic", "kafka", "store", "progress", "every", "batch-size")
+@_command("online-store", "topic", "kafka", "store", "progress", "every", "batch-size", "records")
 def _online_store(spark: SparkSession, args: Arguments) -> None:
     """Keep the running user, item, fatigue and popularity features current."""
-    OnlineStore(spark, args.store).start(_topic(spark, args), args.progress, args.every).awaitTermination()
+    store = OnlineStore(spark, args.store)
+    store.start(_topic(spark, args), args.progress, args.every, _records(spark, args)).awaitTermination()
+
+
+@_command("sample-offsets", "topic", "recorded")
+def _sample_offsets(spark: SparkSession, args: Arguments) -> None:
+    """Record how far the readers are behind a topic of message files."""
+    offsets = FileTopic(spark, args.topic).offsets(f"{args.recorded}/topic-offsets")
+    ReaderRecords(spark, args.recorded).sample(offsets)
+
+
+@_command("drill", "messages", "out", "batch-size")
+def _drill(spark: SparkSession, args: Arguments) -> None:
+    """Replay recorded messages day by day into a log and a store of their own, and show the readers' lag and times."""
+    drill = ReplayDrill(spark, args.out, args.batch_size)
+    drill.run(spark.read.schema(MESSAGE).parquet(args.messages), EventLog(spark, f"{args.out}/log"))
+    drill.report().orderBy("arrival_date", "consumer_group").show(100)
+
+
+@_command("close-minutes", "log", "out", "progress", "every", "batch-size")
+def _close_minutes(spark: SparkSession, args: Arguments) -> None:
+    """Publish each minute's funnel counts once, when it closes, and book later rows as corrections."""
+    log = LogFiles(spark, args.log, args.batch_size)
+    await_all(*ClosedMinutes(spark, args.out).start(log, args.progress, args.every))
+
+
+@_command("expiry-notices", "log", "out", "progress", "every", "batch-size")
+def _expiry_notices(spark: SparkSession, args: Arguments) -> None:
+    """Announce once each user's state and each fatigue counter that runs out."""
+    log = LogFiles(spark, args.log, args.batch_size)
+    await_all(*ExpiryNotices(spark, args.out).start(log, args.progress, args.every))
 
 
 @_command("stream", "keep", "source", "store", "progress", "every", "batch-size")
@@ -195,6 +247,14 @@ def _expired_days(spark: SparkSession, args: Arguments) -> None:
         print(log.day_folder(day))
 
 
+@_command("log-table", "log", "sql-name", "now", "keep-days")
+def _log_table(spark: SparkSession, args: Arguments) -> None:
+    """Show the log's new days in a catalog table, and hide those that are past retention. No file is removed."""
+    table = LogTable(EventLog(spark, args.log), args.sql_name)
+    table.expire(args.now.date(), args.keep_days)
+    logger.info("%d days added to %s", len(table.sync()), args.sql_name)
+
+
 @_command("validate", "log", "catalog")
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Check the log, and exit with status 1 if it is not fit to train on."""
@@ -246,6 +306,41 @@ def _embed_items(spark: SparkSession, args: Arguments) -> None:
     retriever.refresh_item_embeddings(_events(spark, args), ModelFolder(spark, args.models), args.out)
 
 
+@_command("export-pipelines", "models", "out")
+def _export_pipelines(spark: SparkSession, args: Arguments) -> None:
+    """Save the ranker and the towers as Spark ML pipelines that take raw counters."""
+    logger.info("exported: %s", ModelFolder(spark, args.models).export_pipelines(ModelFolder(spark, args.out)))
+
+
+@_command("backtest", "log", "models", "out", "cut")
+def _backtest(spark: SparkSession, args: Arguments) -> None:
+    """Serve lists from the state at a past moment in every mode, and score them against the clicks that followed."""
+    replace_table(backtest(_events(spark, args), ModelFolder(spark, args.models), args.cut), args.out).show()
+
+
+@_command("lookup", "store", "requests", "out", "now")
+def _lookup(spark: SparkSession, args: Arguments) -> None:
+    """Fetch each requesting user's running and hourly features from the online store."""
+    requests = spark.read.schema(REQUEST).parquet(args.requests)
+    replace_table(_kept_store(spark, args.store).look_up(requests, args.now), args.out)
+
+
+@_command("serve", "topic", "kafka", "requests", "store", "models", "out", *_LIVE_OPTIONS)
+def _serve(spark: SparkSession, args: Arguments) -> None:
+    """Keep the online store current, and answer each request from it as of the next whole five minutes."""
+    models, requests = ModelFolder(spark, args.models), stream_parquet(spark, args.requests, REQUEST)
+    serving = LiveServing(spark, args.store, models, args.out, args.retrieval_mode, args.ranking_mode)
+    serving.start(_topic(spark, args), requests, args.progress, args.every).awaitTermination()
+    if args.flush_until:
+        serving.flush(args.progress, args.flush_until)
+
+
+@_command("serving-report", "data", "out")
+def _serving_report(spark: SparkSession, args: Arguments) -> None:
+    """Write the source mix, hit rate, score diversity and served totals of a folder's serving log."""
+    recommendations.write_serving_reports(ServingLog(spark, args.data), args.out)
+
+
 @_command("recommend", *_SERVING_OPTIONS, "out")
 def _recommend(spark: SparkSession, args: Arguments) -> None:
     """Answer a table of requests, and add the answers to the serving log."""
@@ -307,7 +402,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_space(spark):
             args.run(spark, args)
-    except (InvalidLog, RebuildNeeded) as failure:
+    except (InvalidLog, RebuildNeeded, ForeignProgress) as failure:
         logger.error("%s", failure)
         return 1
     return 0

@@ -1,11 +1,14 @@
 """Answering waiting requests, and precomputing lists for every user."""
 
 import logging
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from slateworks.models.folder import ModelFolder
+from slateworks.operators import serving_metrics
 from slateworks.operators.candidates import RetrievalMode
 from slateworks.operators.recommend import DEFAULT_K, RankingMode, Recommender, ServingState, is_answerable, served_rows
 from slateworks.sources.serving_log import ServingLog
@@ -67,6 +70,22 @@ def answer_requests(
     return side_by_side(spark, write_answers, write_rejected)[0]
 
 
+def write_serving_reports(log: ServingLog, folder: str, since: date | None = None) -> dict[str, DataFrame]:
+    """Replace the reports on a serving log under ``folder``, and return them by name.
+
+    The reports cover the days from ``since`` on, and the items' ``served_totals`` all days.
+    """
+    calls = log.read().where(F.col(log.day) >= since) if since else log.read()
+    reports = {
+        "source_mix": serving_metrics.retrieval_source_mix(calls),
+        "hourly_health": serving_metrics.hourly_serving_health(calls),
+        "score_diversity": serving_metrics.score_diversity(calls),
+        "served_totals": log.served_totals(),
+    }
+    writes = [partial(replace_table, report, f"{folder}/{name}") for name, report in reports.items()]
+    return dict(zip(reports, side_by_side(log.spark, *writes), strict=True))
+
+
 def precompute_lists(events: DataFrame, recommender: Recommender, path: str, k: int = DEFAULT_K) -> DataFrame:
     """Replace the table at ``path`` by a list for every user in the log, expired ones too, and return it."""
     return replace_table(recommender.ranked(events.select("user_id").distinct(), k=k), path)

@@ -17,6 +17,7 @@ from slateworks.operators.relational import join_summary, with_totals
 STAGES = ("retrieval", "ranking", "rerank")
 LATENCY_QUANTILES = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
 RATE_WINDOW = 5 * MINUTE
+DIVERSITY_DEPTHS = (10, 30)
 
 
 def _distinct_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
@@ -132,14 +133,30 @@ def retrieval_source_mix(calls: DataFrame) -> DataFrame:
     return join_summary(counts, days, "call_date", "inner").withColumn("share", share).drop("all_items")
 
 
-def score_diversity(calls: DataFrame, depths: tuple[int, ...] = (10, 30)) -> DataFrame:
+def _distinct_scores(depths: tuple[int, ...]) -> list[Column]:
+    tops = {depth: F.slice("served.model_score", 1, depth) for depth in depths}
+    return [F.size(F.array_distinct(F.array_compact(top))).alias(f"distinct_top{depth}") for depth, top in tops.items()]
+
+
+def score_diversity(calls: DataFrame, depths: tuple[int, ...] = DIVERSITY_DEPTHS) -> DataFrame:
     """Distinct model scores at the top of each served list. A collapsed ranker shows as one or two."""
-    scores = F.col("served.model_score")
-    distinct = [
-        F.size(F.array_distinct(F.array_compact(F.slice(scores, 1, depth)))).alias(f"distinct_top{depth}")
-        for depth in depths
-    ]
-    return _distinct_calls(calls.where(F.size(scores) > 0), "ts", F.size(scores).alias("list_size"), *distinct)
+    size = F.size("served.model_score")
+    return _distinct_calls(calls.where(size > 0), "ts", size.alias("list_size"), *_distinct_scores(depths))
+
+
+def call_summaries(calls: DataFrame) -> DataFrame:
+    """Each row of the log at a glance: its items, how many the towers found, its best entry and its distinct scores."""
+    best = F.get("served", 0)
+    return calls.select(
+        *("call_id", "user_id", "ts", "cold_start", "tower_eligible"),
+        F.size("served").alias("list_size"),
+        F.size(F.filter("served.retrieved_via", lambda source: source == "two_tower")).alias("tower_items"),
+        F.array_join("served.item_id", ",").alias("item_ids"),
+        best["reason"].alias("reason"),
+        best["score"].alias("top_score"),
+        best["model_score"].alias("top_model_score"),
+        *_distinct_scores(DIVERSITY_DEPTHS),
+    )
 
 
 def scores_long(calls: DataFrame) -> DataFrame:

@@ -149,6 +149,12 @@ def _first_held_out(examples: DataFrame, valid_fraction: float) -> tuple[datetim
     return None
 
 
+def first_held_out_time(events: DataFrame) -> datetime | None:
+    """When the examples that ``events`` give begin to be held out; None if they give none."""
+    cut = _first_held_out(events.where(is_trainable()), VALID_FRACTION)
+    return cut[0] if cut else None
+
+
 def log_training_period(events: DataFrame) -> Column:
     """The :func:`training_period` of the examples that ``events`` give."""
     return training_period(events.where(is_trainable()))

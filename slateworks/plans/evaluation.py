@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slateworks.jobs.backtest import backtest
 from slateworks.models.folder import ModelFolder
 from slateworks.operators import ranking_metrics, retrieval_metrics, training_sets
 from slateworks.operators.candidates import Retriever
 from slateworks.operators.ranking_metrics import MODEL_AND_HEURISTIC, score_examples
 from slateworks.operators.training_sets import clicked_examples, log_training_period, ranking_training_set, with_split
 from slateworks.plans.inputs import read_events
-from slateworks.workspace import materialize, side_by_side
+from slateworks.workspace import materialize, new_folder, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +25,14 @@ def score_training_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("event_id", "ts", "session_id", "position", "label", *_SCORES)
 
 
+def score_with_exported_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the deployed models as Spark ML pipelines, and score every labelled impression by the reloaded ranker."""
+    exported = ModelFolder(spark, new_folder(spark, "models"))
+    ModelFolder(spark, data_dir).export_pipelines(exported)
+    scored = exported.pipeline("ranker").transform(ranking_training_set(read_events(spark, data_dir)))
+    return scored.select("event_id", "ts", "label", "model_score")
+
+
 def compare_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the deployed ranker beats the heuristic on the same held-out rows. It reports, and promotes nothing."""
     comparison = materialize(ranking_metrics.compare_rankers(_held_out(spark, data_dir, "label", *_SCORES)), "verdict")
@@ -75,6 +84,11 @@ def candidate_recall_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval_metrics.recall_by_mode(*_clicks_and_retriever(spark, data_dir))
 
 
+def backtest_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well top-10 lists from the state at the training cut meet later clicks, in each mode of serving."""
+    return backtest(read_events(spark, data_dir), ModelFolder(spark, data_dir))
+
+
 def _held_out(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     examples = training_sets.held_out_examples(read_events(spark, data_dir))
     return materialize(score_examples(examples, ModelFolder(spark, data_dir).ranker()).select(*columns), "held-out")

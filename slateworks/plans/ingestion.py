@@ -1,5 +1,6 @@
 """Getting events into and out of the log: the topic, CSV history, the catalog and retention."""
 
+import uuid
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -13,9 +14,10 @@ from slateworks.plans.inputs import AS_OF, open_topic, read_events
 from slateworks.schemas import EVENT
 from slateworks.sources import csv_files, messages
 from slateworks.sources.event_log import KEEP_DAYS, EventLog
+from slateworks.sources.log_table import LogTable
 from slateworks.sources.tables import read_table, replace_table
 from slateworks.streaming.ingest import start_ingest
-from slateworks.workspace import new_folder, side_by_side
+from slateworks.workspace import materialize, new_folder, side_by_side
 
 
 def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,22 @@ def expire_event_days(
     return days.withColumn("dropped", F.col("event_date").isin(dropped))
 
 
+def retained_event_days(
+    spark: SparkSession, data_dir: str, today: date = AS_OF.date(), keep_days: int = KEEP_DAYS
+) -> DataFrame:
+    """Apply retention to a catalog table over a copy of the log, and report each day's stored and visible rows."""
+    log = EventLog.working_copy(read_events(spark, data_dir))
+    table = LogTable(log, f"event_log_{uuid.uuid4().hex}")
+    try:
+        table.sync()
+        table.expire(today, keep_days)
+        visible = materialize(table.read().groupBy("event_date").agg(F.count("*").alias("visible_rows")), "days")
+    finally:
+        table.unregister()
+    stored = log.read().groupBy("event_date").agg(F.count("*").alias("stored_rows"))
+    return stored.join(visible, "event_date", "left").fillna(0)
+
+
 def export_event_days_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the log as daily gzip files in the format of staged history, and return their records as text."""
     folder = new_folder(spark, "export")

@@ -4,13 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slateworks.jobs.replay_drill import ReplayDrill
 from slateworks.operators import serving_metrics, traffic
+from slateworks.operators.conversion import conversion_funnel
 from slateworks.operators.relational import leaderboard, with_totals
 from slateworks.plans.inputs import AS_OF, read_calls, read_events
+from slateworks.sources.event_log import EventLog
 from slateworks.sources.tables import read_table
-
-# The consumer group that keeps the online features, whose lag users feel.
-FEATURE_CONSUMER = "online-features"
+from slateworks.streaming.readers import FEATURE_READER
+from slateworks.workspace import new_folder
 
 
 def monitoring_gauges(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -18,7 +20,7 @@ def monitoring_gauges(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     events, served = read_events(spark, data_dir), serving_metrics.served_counts(read_calls(spark, data_dir))
     return with_totals(
         serving_metrics.catalog_concentration(served, read_table(spark, data_dir, "item_catalog")),
-        serving_metrics.latest_consumer_lag(read_table(spark, data_dir, "offset_samples"), FEATURE_CONSUMER),
+        serving_metrics.latest_consumer_lag(read_table(spark, data_dir, "offset_samples"), FEATURE_READER),
         traffic.freshness(events, now),
         traffic.recent_ctr(events, now).toDF("stream_ctr"),
     )
@@ -35,6 +37,18 @@ def events_per_minute(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return traffic.events_per_minute(read_events(spark, data_dir), now)
 
 
+def attributed_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks, carts, purchases and revenue, credited to the day and category of the impression that led to them."""
+    return conversion_funnel(read_events(spark, data_dir))
+
+
+def record_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the topic day by day to the log's reader and the store's, and return the lag and times they measured."""
+    drill = ReplayDrill(spark, new_folder(spark, "drill"))
+    drill.run(read_table(spark, data_dir, "event_messages"), EventLog.working_copy(read_events(spark, data_dir)))
+    return drill.report()
+
+
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each reader of the topic still had to read, at every poll."""
     return serving_metrics.consumer_lag(read_table(spark, data_dir, "offset_samples"))

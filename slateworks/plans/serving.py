@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slateworks.jobs.recommendations import answer_requests, load_recommender, precompute_lists
+from slateworks.jobs.recommendations import answer_requests, load_recommender, precompute_lists, write_serving_reports
 from slateworks.models.folder import ModelFolder
 from slateworks.models.towers import components, embed_items
 from slateworks.operators import candidates, model_health, running_state
@@ -23,14 +23,13 @@ from slateworks.operators.recommend import (
     requests_in_context,
 )
 from slateworks.operators.relational import union_all
+from slateworks.operators.serving_metrics import call_summaries
 from slateworks.operators.training_sets import held_out_examples, latest_item_features
 from slateworks.plans.inputs import AS_OF, read_events
+from slateworks.sources.serving_log import ServingLog
 from slateworks.sources.tables import read_table
 from slateworks.workspace import materialize, new_folder, side_by_side
 
-# How many of a user's newest clicks a request's context shows.
-CONTEXT_CLICKS = 20
-
 
 def recommend_for_requests(
     spark: SparkSession,
@@ -45,6 +44,17 @@ def recommend_for_requests(
     return answer_requests(_requests(spark, data_dir), state, models, folder, retrieval_mode, ranking_mode)
 
 
+def record_served_calls(spark: SparkSession, data_dir: str, now: datetime = AS_OF, out: str | None = None) -> DataFrame:
+    """Answer the waiting requests into the serving log of ``out``, report on that log, and return each of its calls.
+
+    The log keeps the calls of earlier runs, and a request that it has already adds nothing. By default it is a new one.
+    """
+    out, state = out or new_folder(spark, "served"), _askers_state(spark, data_dir, now)
+    answer_requests(_requests(spark, data_dir), state, ModelFolder(spark, data_dir), out)
+    write_serving_reports(log := ServingLog(spark, out), f"{out}/reports")
+    return call_summaries(log.read())
+
+
 def recommend_without_models(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The answers when no model can be loaded: popular candidates, ordered by the heuristic."""
     answers = load_recommender(_askers_state(spark, data_dir, now), models=None).recommend(_requests(spark, data_dir))
@@ -65,7 +75,7 @@ def request_user_context(spark: SparkSession, data_dir: str, now: datetime = AS_
     """What is known of each answerable request's user: counters, taste, newest clicks, and whether they are cold."""
     events = read_events(spark, data_dir)
     users = running_state.live_users(events, now)
-    known = running_state.with_recent_items(users, running_state.clicks_of(events), CONTEXT_CLICKS)
+    known = running_state.with_recent_items(users, running_state.clicks_of(events), running_state.CONTEXT_CLICKS)
     context = running_state.lists_as_text(requests_in_context(_requests(spark, data_dir), known))
     return context.select(
         "request_id", "user_id", "k", "cold_start", "impressions", "clicks", "category_clicks", "recent_items"
@@ -89,6 +99,12 @@ def two_tower_candidates(spark: SparkSession, data_dir: str, now: datetime = AS_
     return candidates.two_tower_candidates(users, ModelFolder(spark, data_dir).retriever())
 
 
+def item_audiences(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Each item's 20 best warm users by embedding score, found exactly: whom to tell about it first."""
+    users = running_state.live_users(read_events(spark, data_dir), now)
+    return candidates.item_audiences(users, ModelFolder(spark, data_dir).retriever())
+
+
 def approx_two_tower_candidates(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Nearly each warm user's 50 best items, from only those clusters of the catalog that suit the user."""
     retriever = ModelFolder(spark, data_dir).retriever()

@@ -5,22 +5,28 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slateworks.functions.time import DAY
+from slateworks.jobs.batch_features import run_hourly_features
 from slateworks.jobs.recommendations import answer_requests, load_recommender
 from slateworks.models.folder import ModelFolder
 from slateworks.operators.candidates import RetrievalMode
 from slateworks.operators.recommend import ServingState, asking_users
 from slateworks.operators.running_state import lists_as_text
 from slateworks.plans.inputs import AS_OF, open_topic, read_events
-from slateworks.sources.tables import read_table, stream_table
+from slateworks.sources.arriving_files import LogFiles
+from slateworks.sources.tables import read_table, replace_table, stream_table, table_path
 from slateworks.streaming import counters, histories
+from slateworks.streaming.closing import ClosedMinutes, ClosingJob, ExpiryNotices
 from slateworks.streaming.histories import ServingTables
 from slateworks.streaming.labels import ImpressionLabels
+from slateworks.streaming.live_serving import LiveServing
 from slateworks.streaming.online_store import OnlineStore
 from slateworks.streaming.responses import Responses
-from slateworks.streaming.runner import RunningJob
-from slateworks.workspace import new_folder
+from slateworks.streaming.runner import RunningJob, await_all
+from slateworks.workspace import new_folder, side_by_side
 
 Job = TypeVar("Job", bound=RunningJob)
+Closing = TypeVar("Closing", bound=ClosingJob)
 
 
 def online_feature_store(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -31,6 +37,30 @@ def online_feature_store(spark: SparkSession, data_dir: str, now: datetime = AS_
     return store.read(now)
 
 
+def serve_from_online_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live path: each request's top k, from the online store as it stood at the next whole five minutes."""
+    folder = new_folder(spark, "live")
+    serving = LiveServing(spark, f"{folder}/store", ModelFolder(spark, data_dir), f"{folder}/answers")
+    topic, requests = open_topic(spark, data_dir), stream_table(spark, data_dir, "rec_requests")
+    serving.start(topic, requests, f"{folder}/progress").awaitTermination()
+    serving.flush(f"{folder}/progress")
+    return serving.answers()
+
+
+def lookup_online_features(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Fill one store from the topic and by the hourly job of a day ago and of now, then fetch each request's keys."""
+    folder = new_folder(spark, "lookup")
+    store = OnlineStore(spark, f"{folder}/store")
+
+    def publish_batch_features() -> None:
+        for window_end in (now - DAY, now):
+            run_hourly_features(read_events(spark, data_dir), window_end, f"{folder}/snapshots", store.batch)
+
+    streaming = store.start(open_topic(spark, data_dir), f"{folder}/progress")
+    side_by_side(spark, streaming.awaitTermination, publish_batch_features)
+    return replace_table(store.look_up(read_table(spark, data_dir, "rec_requests"), now), f"{folder}/features")
+
+
 def stream_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's lifetime funnel counts, revenue and last activity."""
     return _run(spark, data_dir, "event_log", counters.UserStats).read()
@@ -61,6 +91,16 @@ def stream_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "event_log", counters.EventRates).read()
 
 
+def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's funnel counts as published when it closed, as still open, and as corrected by late rows."""
+    return _close(spark, data_dir, ClosedMinutes).read()
+
+
+def stream_expiry_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One notice for each user's state and each fatigue counter that has run out, with what was forgotten."""
+    return _close(spark, data_dir, ExpiryNotices).closed()
+
+
 def stream_served_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and when last, each item was in a served list."""
     return _run(spark, data_dir, "serving_log", counters.ServedCounts).read()
@@ -108,3 +148,10 @@ def _run(spark: SparkSession, data_dir: str, source: str, kind: type[Job], *sett
     job = kind(spark, f"{folder}/state", *settings)
     job.start(stream_table(spark, data_dir, source), f"{folder}/progress").awaitTermination()
     return job
+
+
+def _close(spark: SparkSession, data_dir: str, kind: type[Closing]) -> Closing:
+    folder = new_folder(spark, "stream")
+    job = kind(spark, f"{folder}/state")
+    await_all(*job.start(LogFiles(spark, table_path(data_dir, "event_log")), f"{folder}/progress"))
+    return job

@@ -4,12 +4,15 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slateworks.operators.relational import absent_from
 from slateworks.operators.serving_metrics import served_counts
 from slateworks.schemas import SERVING_LOG
 from slateworks.sources.day_table import DayTable, Periods
-from slateworks.sources.tables import replace_table, table_path
+from slateworks.sources.tables import read_or_empty, replace_table, table_path
+
+_COUNTS = "item_id string, times_served long, last_served_ts timestamp"
 
 
 class ServingLog(DayTable):
@@ -30,3 +33,9 @@ class ServingLog(DayTable):
         for day in days:
             logged = self.spark.read.schema(self.schema).parquet(self.day_folder(day))
             replace_table(served_counts(logged), f"{self.counts_path}/{self.day}={day}")
+
+    def served_totals(self) -> DataFrame:
+        """How often, and when last, each item was served on all days together. The calls are not read for this."""
+        days = read_or_empty(self.spark, self.counts_path, _COUNTS)
+        totals = F.sum("times_served").alias("times_served"), F.max("last_served_ts").alias("last_served_ts")
+        return days.groupBy("item_id").agg(*totals)

@@ -11,7 +11,13 @@ from slateworks.workspace import materialize
 from tests.comparison import assert_same_rows, defined_rows, plan_of, recorded_frames, start_all
 
 # These refuse to work without events.
-NEED_EVENTS = ["hourly_item_features", "hourly_user_features", "position_propensity", "ranker_feature_matrix"]
+NEED_EVENTS = [
+    "hourly_item_features",
+    "hourly_user_features",
+    "lookup_online_features",
+    "position_propensity",
+    "ranker_feature_matrix",
+]
 
 
 def runner(session, data_dir):
