@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from slateworks.operators.relational import unused_name
+
 SLICE_BYTES = 3 << 20
 MAX_PARTITIONS = 1 << 16
 
@@ -29,14 +31,6 @@ def row_key(*more: Column) -> Column:
     return digest(F.concat(F.xxhash64("doc_id", *more).cast("string"), F.lit(":"), whole_text()))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until it is not a column of ``rows``."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, results: Column) -> DataFrame:
     """Add the fields of a struct as columns. Behind a generator it is computed once, whichever filters follow."""
     name = unused_name(rows, "results")

@@ -12,9 +12,10 @@ from typing import NamedTuple
 from slateworks.llm.transducers import Arc, Transducer
 
 WORD, HARM, INTENT, NOT, SAYS, QUOTE, PAUSE, END, COPULA, ARTICLE, MODIFIER = range(11)
-YOU, SUBJECT, PERSON_IS, OBJECT, FRONTED_OBJECT, SELF, OWNER, KIN = range(11, 19)
+YOU, SUBJECT, PERSON_IS, OBJECT, FRONTED_OBJECT, SELF, OWNER, KIN, SPEAKER = range(11, 20)
 NEGATION_REACH = 3
 THREAT_REACH = 4
+SPEAKER_REACH = 2
 
 # Common insults. Training adds a corpus's own.
 INSULTS = """
@@ -41,6 +42,7 @@ ROLE_WORDS = {
     SELF: "yourself yourselves urself",
     OWNER: "your his their",
     KIN: "family mother father wife husband son daughter kids children",
+    SPEAKER: "i we i've we've ich wir je j'ai nous yo",
 }
 
 # A target before an insult: "you idiot", "she is a lazy idiot", "are you stupid". A role without an entry starts anew.
@@ -84,11 +86,17 @@ class Attack(NamedTuple):
 
 @dataclass(frozen=True)
 class ClauseWeights:
-    """A target makes an insult count like ``target_repeats`` uses of it. Negation and reporting are factors."""
+    """A target makes an insult count like ``target_repeats`` uses of it.
+
+    Without one it weighs at most ``untargeted_insult``, whatever was learned of the word. The last three are factors:
+    ``described`` for an insult after an article ("the trash"), and those for negation and reporting.
+    """
 
     target_repeats: float = 8
+    untargeted_insult: float = 0.45
     targeted_threat: float = 0.95
     untargeted_threat: float = 0.1
+    described: float = 0.25
     negated: float = 0.1
     reported: float = 0.2
 
@@ -102,12 +110,13 @@ def clause_grammar(weights: ClauseWeights) -> Transducer:
     def weakened(attack: Attack, factor: float, state: object) -> Arc:
         return attack._replace(weight=attack.weight * factor), factor, state
 
-    def insult(state: None, symbol: object) -> Iterator[Arc]:
+    def insult(after_article: bool, symbol: object) -> Iterator[Arc]:
         if isinstance(symbol, Insult):
-            yield proposal(Attack("insult", True, 1 - (1 - symbol.chance) ** weights.target_repeats), state)
-            yield proposal(Attack("insult", False, symbol.chance), state)
+            alone = min(symbol.chance, weights.untargeted_insult) * (weights.described if after_article else 1)
+            yield proposal(Attack("insult", True, 1 - (1 - symbol.chance) ** weights.target_repeats), after_article)
+            yield proposal(Attack("insult", False, alone), after_article)
         else:
-            yield symbol, 1.0, state
+            yield symbol, 1.0, symbol == ARTICLE
 
     def threat(state: tuple[int, bool], symbol: object) -> Iterator[Arc]:
         """Harm soon after an intent ("will hurt"), or harm that is turned on the reader ("hurt yourself")."""
@@ -122,19 +131,27 @@ def clause_grammar(weights: ClauseWeights) -> Transducer:
             yield symbol, 1.0, following
 
     def negation(reach: int, symbol: object) -> Iterator[Arc]:
-        """A negation covers the next few words up to a pause. A run of attacks counts as one word."""
+        """A negation covers the next few words up to a pause. A run of attacks counts as one word.
+
+        Right before a person it is an exclamation ("no you idiot"), and covers nothing.
+        """
         if isinstance(symbol, Attack) and reach:
             yield weakened(symbol._replace(negated=True), weights.negated, reach)
+        elif reach == NEGATION_REACH and symbol in (YOU, SUBJECT, PERSON_IS):
+            yield symbol, 1.0, 0
         else:
             yield symbol, 1.0, {NOT: NEGATION_REACH, PAUSE: 0}.get(symbol, max(reach - 1, 0))
 
-    def reported_speech(state: tuple[bool, bool], symbol: object) -> Iterator[Arc]:
-        """Reported are the rest of the clause after a verb of saying, and whatever stands in quotation marks."""
-        said, quoted = state
+    def reported_speech(state: tuple[bool, bool, int], symbol: object) -> Iterator[Arc]:
+        """Reported are what stands in quotation marks, and the rest of the clause after someone else's saying."""
+        said, quoted, own_voice = state
         if isinstance(symbol, Attack) and (said or quoted):
             yield weakened(symbol._replace(reported=True), weights.reported, state)
+        elif symbol == SPEAKER:
+            yield WORD, 1.0, (said, quoted, SPEAKER_REACH)
         else:
-            yield symbol, 1.0, (said or symbol == SAYS, quoted != (symbol == QUOTE))
+            still_own = 0 if symbol in (YOU, SUBJECT) else max(own_voice - 1, 0)
+            yield symbol, 1.0, (said or (symbol == SAYS and not own_voice), quoted != (symbol == QUOTE), still_own)
 
     def target(state: tuple[str, bool, str | None], symbol: object) -> Iterator[Arc]:
         """An insult has to be said of a person, and a threat has to have one as its object."""
@@ -152,9 +169,9 @@ def clause_grammar(weights: ClauseWeights) -> Transducer:
         yield symbol, 1.0, (address, has_object or role == FRONTED_OBJECT, awaited)
 
     return (
-        Transducer(None, insult)
+        Transducer(False, insult)
         .then(Transducer((0, False), threat))
         .then(Transducer(0, negation))
-        .then(Transducer((False, False), reported_speech))
+        .then(Transducer((False, False, 0), reported_speech))
         .then(Transducer(("start", False, None), target))
     )

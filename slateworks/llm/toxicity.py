@@ -8,12 +8,12 @@ from math import prod
 from operator import attrgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.columns import analyse_texts, unused_name, whole_text, with_fields
+from slateworks.llm.columns import analyse_texts, whole_text, with_fields
 from slateworks.llm.sampling import bounded_sample
 from slateworks.llm.toxic_grammar import (
     END,
@@ -28,12 +28,11 @@ from slateworks.llm.toxic_grammar import (
     clause_grammar,
 )
 from slateworks.llm.words import LETTERS, WordSplitter
-from slateworks.operators.relational import spread
+from slateworks.operators.relational import spread, unused_name
 from slateworks.workspace import materialize, scratch_space
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
-MAX_STEMS = 20_000
 WORD_END = "$"
 
 _STEM_LENGTHS = range(3, 9)
@@ -44,10 +43,15 @@ _MAX_EMPHASIS = 3
 _WRONG_LABELS = 0.05
 _UNEXPLAINED_CHANCE = 0.01
 _MIN_GAIN = 10
+_SWEEPS = 3
+_STEMS_AT_ONCE = 128
 _CHANCES = np.append(np.arange(1, 20) / 20, 0.99)
 _QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»')
 _CLAUSE = "kind string, targeted boolean, negated boolean, reported boolean, weight double, start long, end long"
 
+# The ids of the examples that use a stem, and how often each does.
+Uses = tuple[pa.ListScalar, pa.ListScalar]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -61,15 +65,13 @@ class ToxicityModel:
     weights: ClauseWeights = ClauseWeights()
 
 
-def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_stems: int = MAX_STEMS
-) -> ToxicityModel:
+def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn the insults of a corpus, in any language, from at most ``max_examples`` rows of ``doc_id`` and ``toxic``.
 
     Each use of an insult is taken to make a text toxic with a chance of its own. The built-in insults are fitted
-    first. Then stems are added one by one, each for the toxic texts that those before it leave unexplained, so
-    the harmless words of a much copied toxic text are not learned. They are chosen from the ``max_stems`` stems whose
-    uses in toxic examples most outnumber those in clean ones, which bounds the model.
+    first, each drawn towards its prior. Then stems are added one by one, each for the toxic texts that those before it
+    leave unexplained, so the harmless words of a much copied toxic text are not learned. Every stem competes that is
+    used more in toxic examples than in clean ones. Of two with equal gains the longer wins, then the first by name.
 
     Null labels and labels without a document are ignored. An id with both labels is toxic, and of an id's texts one
     is read. Without any example the built-in model results.
@@ -80,13 +82,12 @@ def train_toxicity_model(
     with scratch_space(documents.sparkSession):
         one_each = spread(sampled, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
         examples = materialize(one_each.withColumn("length", F.length("text")), "examples")
-        typical_length = examples.agg(F.avg("length")).first()[0] or ToxicityModel.typical_length
-        word = F.explode(F.regexp_extract_all("text", F.lit(LETTERS + "+"), 0)).alias("word")
-        uses = examples.select("doc_id", "toxic", "length", word).withColumn("word", F.lower("word"))
-        suspects = uses.join(_suspect_stems(uses, max_stems), "word")
-        evidence = suspects.groupBy("stem", "doc_id", "toxic", "length").count().toArrow().to_pandas()
-    evidence["uses"] = np.maximum(evidence["count"] * _emphasis(evidence["length"], typical_length), 1)
-    return ToxicityModel(_choose_insults(evidence), typical_length)
+        fit = _Fit(examples.drop("text").toArrow().sort_by("doc_id"))
+        evidence = materialize(_evidence(examples), "evidence")
+        insults = fit.adopt_built_in(_fetch(evidence, list(ToxicityModel().insults)))
+        while learned := _next_insults(evidence.where(~F.col("stem").isin(list(insults))), fit):
+            insults |= learned
+    return ToxicityModel(insults, fit.typical_length)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -96,7 +97,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     ``reported``, and ``start`` and ``end`` in code points. A quotation may span clauses, but has to close on its line.
     The score is the weight of the strongest clause or, if that is more, the chance of abuse in a stretch of typical
     length, from all attacks that are neither negated nor reported. So length neither hides an attack nor adds up to
-    one, and a further insult never weakens a clause. A score of exactly ``THRESHOLD`` is toxic.
+    one, and a further insult never weakens a clause. The strongest attack counts only once however short the text, so
+    a lone word without a target never decides. A score of exactly ``THRESHOLD`` is toxic.
 
     Null and empty texts score 0, and long texts are read to their end. Repeated rows get equal results, an empty
     table gives no rows, and the results replace input columns of their names.
@@ -132,14 +134,15 @@ def _judged(documents: DataFrame, model: ToxicityModel, column: str) -> DataFram
         return [written for written in reading if isinstance(written, Attack)]
 
     def judge(text: str, places: np.ndarray) -> tuple:
-        spans, matched, harmless = [found.span() for found in clause.finditer(text)], [], 1.0
+        spans, matched, meant = [found.span() for found in clause.finditer(text)], [], [0.0]
         quote_edges = [edge for found in _QUOTATION.finditer(text) for edge in (found.start() + 1, found.end())]
         for index in np.unique(np.searchsorted([start for start, _ in spans], places, "right") - 1):
             start, end = spans[index]
             if attacks := attacks_in(text[start:end], bisect_right(quote_edges, start) % 2 == 1):
                 matched.append({**max(attacks, key=attrgetter("weight"))._asdict(), "start": start, "end": end})
-                harmless *= prod(1 - attack.weight for attack in attacks if not (attack.negated or attack.reported))
-        together = 1 - harmless ** _emphasis(len(text), model.typical_length)
+                meant += [attack.weight for attack in attacks if not (attack.negated or attack.reported)]
+        (*others, strongest), emphasis = sorted(meant), _emphasis(len(text), model.typical_length)
+        together = 1 - (1 - strongest) ** min(emphasis, 1) * prod(1 - weight for weight in others) ** emphasis
         score = max([together, *(found["weight"] for found in matched)])
         return score, int(score >= THRESHOLD), matched
 
@@ -154,54 +157,97 @@ def _judged(documents: DataFrame, model: ToxicityModel, column: str) -> DataFram
     return analyse_texts(documents, judge_all, schema)
 
 
-def _emphasis(length: int | pd.Series, typical_length: float) -> float | pd.Series:
+def _emphasis(length: int | np.ndarray, typical_length: float) -> float | np.ndarray:
     """For how many uses in a text of typical length one use stands."""
-    return np.minimum(typical_length / length, _MAX_EMPHASIS)
+    return np.minimum(typical_length / np.maximum(length, 1), _MAX_EMPHASIS)
 
 
-def _suspect_stems(uses: DataFrame, max_stems: int) -> DataFrame:
-    """The stems whose uses in toxic texts most outnumber the others, with each ``word`` that has the ``stem``.
+def _evidence(examples: DataFrame) -> DataFrame:
+    """One row per competing ``stem``, with the ``doc_ids`` of the examples that use it and their ``counts``.
 
-    The built-in insults share one stem, which is just the end mark.
+    The sample bounds these lists. A built-in insult has no stem but its whole word.
     """
-    ended = F.concat("word", F.lit(WORD_END))
+    word = F.explode(F.regexp_extract_all("text", F.lit(LETTERS + "+"), 0)).alias("word")
+    uses = examples.select("doc_id", "toxic", word).withColumn("word", F.lower("word"))
+    ended, built_in = F.concat("word", F.lit(WORD_END)), F.col("word").isin(INSULTS)
     beginnings = F.array_distinct(F.array(ended, *(F.substring(ended, 1, length) for length in _STEM_LENGTHS)))
-    stem = F.explode(F.when(F.col("word").isin(INSULTS), F.array(F.lit(WORD_END))).otherwise(beginnings))
     words = materialize(uses.groupBy("word").agg((2 * F.count_if("toxic") - F.count("*")).alias("lead")), "words")
-    stems, built_in = words.withColumn("stem", stem), F.col("stem") == WORD_END
-    leads = stems.groupBy("stem").agg(F.sum("lead").alias("lead")).where(built_in | (F.col("lead") >= _MIN_LEAD))
-    suspects = leads.orderBy(built_in.desc(), F.desc("lead"), "stem").limit(max_stems)
-    return materialize(stems.join(F.broadcast(suspects), "stem", "left_semi").drop("lead"), "suspects")
-
-
-def _choose_insults(evidence: pd.DataFrame) -> dict[str, float]:
-    """Greedy maximum likelihood from the ``uses`` of each suspect ``stem`` in each example. Labels may be wrong."""
-    texts, names = evidence["doc_id"].factorize()
-    toxic, uses = evidence["toxic"].to_numpy(), evidence["uses"].to_numpy()
-    rows_of = {WORD_END: np.zeros(0, int)} | evidence.groupby("stem").indices
-    unexplained = np.full(len(names), 1 - _UNEXPLAINED_CHANCE)
-
-    def gains(stem: str) -> np.ndarray:
-        rows = rows_of[stem]
-        harmless = unexplained[texts[rows]] * (1 - np.append(0, _CHANCES)[:, None]) ** uses[rows]
+    stems = words.withColumn("stem", F.explode(F.when(built_in, F.array(ended)).otherwise(beginnings)))
+    competing = stems.groupBy("stem").agg((F.bool_or(built_in) | (F.sum("lead") >= _MIN_LEAD)).alias("competes"))
+    suspects = materialize(stems.join(competing.where("competes"), "stem", "left_semi").drop("lead"), "suspects")
+    counts = uses.join(suspects, "word").groupBy("stem", "doc_id").count()
+    lists = counts.groupBy("stem").agg(F.sort_array(F.collect_list(F.struct("doc_id", "count"))).alias("uses"))
+    return lists.select("stem", F.col("uses.doc_id").alias("doc_ids"), F.col("uses.count").alias("counts"))
+
+
+def _fetch(evidence: DataFrame, stems: list[str]) -> dict[str, Uses]:
+    rows = evidence.where(F.col("stem").isin(stems)).toArrow()
+    return {stem.as_py(): (doc_ids, counts) for stem, doc_ids, counts in zip(*rows.columns)}
+
+
+class _Fit:
+    """For each example, the chance that none of the insults adopted so far makes it toxic. Labels may be wrong."""
+
+    def __init__(self, examples: pa.Table) -> None:
+        self.doc_ids, self.toxic, lengths = (examples[name].to_numpy() for name in ("doc_id", "toxic", "length"))
+        self.typical_length = float(lengths.mean()) if lengths.any() else ToxicityModel.typical_length
+        self.emphasis = _emphasis(lengths, self.typical_length)
+        self.log_unexplained = np.full(len(examples), np.log1p(-_UNEXPLAINED_CHANCE))
+
+    def gains(self, uses: Uses) -> np.ndarray:
+        """How much the log-likelihood of the labels would rise if a stem were adopted with each of the chances."""
+        texts, weights = self._weighted(uses)
+        harmless = np.exp(self.log_unexplained[texts] + np.log1p(-np.append(0, _CHANCES))[:, None] * weights)
         labelled_clean = _WRONG_LABELS + (1 - _WRONG_LABELS) * harmless
-        likelihoods = np.log(np.where(toxic[rows], 1 - labelled_clean, labelled_clean)).sum(axis=1)
+        likelihoods = np.log(np.where(self.toxic[texts], 1 - labelled_clean, labelled_clean)).sum(axis=1)
         return (likelihoods[1:] - likelihoods[0]).round(6)
 
-    def adopt(stem: str, likelihoods: np.ndarray) -> float:
-        rows, chance = rows_of[stem], float(_CHANCES[likelihoods.argmax()])
-        unexplained[texts[rows]] *= (1 - chance) ** uses[rows]
+    def adopt(self, uses: Uses, prior: np.ndarray | float = 0.0) -> float:
+        """Give a stem its most likely chance, and return that."""
+        chance = float(_CHANCES[(self.gains(uses) + prior).argmax()])
+        self._explain(uses, np.log1p(-chance))
         return chance
 
-    prior = _PRIOR_USES * (_PRIOR_CHANCE * np.log(_CHANCES) + (1 - _PRIOR_CHANCE) * np.log1p(-_CHANCES))
-    insults = dict.fromkeys((word + WORD_END for word in INSULTS), adopt(WORD_END, gains(WORD_END) + prior))
-    # Gains only fall as more is explained, so a stem's last known gain is a bound that spares most recomputing.
-    bounds = [(-gains(stem).max(), -len(stem), stem) for stem in rows_of if stem != WORD_END]
-    heapq.heapify(bounds)
-    while bounds and -bounds[0][0] >= _MIN_GAIN:
+    def adopt_built_in(self, uses_of: dict[str, Uses]) -> dict[str, float]:
+        """The chance of each built-in insult, fitted in turn beside the others. An unused one keeps the prior."""
+        chances = ToxicityModel().insults
+        prior = _PRIOR_USES * (_PRIOR_CHANCE * np.log(_CHANCES) + (1 - _PRIOR_CHANCE) * np.log1p(-_CHANCES))
+        for stem in sorted(uses_of):
+            self._explain(uses_of[stem], np.log1p(-chances[stem]))
+        for stem in sorted(uses_of) * _SWEEPS:
+            self._explain(uses_of[stem], -np.log1p(-chances[stem]))
+            chances[stem] = self.adopt(uses_of[stem], prior)
+        return chances
+
+    def _explain(self, uses: Uses, log_harmless: float) -> None:
+        texts, weights = self._weighted(uses)
+        self.log_unexplained[texts] += log_harmless * weights
+
+    def _weighted(self, uses: Uses) -> tuple[np.ndarray, np.ndarray]:
+        doc_ids, counts = (part.values.to_numpy() for part in uses)
+        texts = np.searchsorted(self.doc_ids, doc_ids)
+        return texts, np.maximum(counts * self.emphasis[texts], 1)
+
+
+def _next_insults(evidence: DataFrame, fit: _Fit) -> dict[str, float]:
+    """Adopt stems greedily by their gain, for as long as the best are known without asking Spark again.
+
+    Spark computes every stem's gain, and only the uses of the leading few are fetched. Gains fall as more is
+    explained, so a stem's last known gain is a bound, and that of the first stem not fetched bounds all the rest.
+    """
+
+    @F.arrow_udf("double")
+    def best_gain(doc_ids: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.array([fit.gains(uses).max() for uses in zip(doc_ids, counts)], pa.float64())
+
+    ranks = evidence.select(-best_gain("doc_ids", "counts"), -F.length("stem"), "stem").toDF("loss", "brevity", "stem")
+    leaders = [tuple(row) for row in ranks.orderBy(*ranks.columns).take(_STEMS_AT_ONCE + 1) if -row.loss >= _MIN_GAIN]
+    bounds, adopted = leaders[:_STEMS_AT_ONCE], {}
+    uses_of = _fetch(evidence, [stem for *_, stem in bounds]) if bounds else {}
+    while bounds and -bounds[0][0] >= _MIN_GAIN and all(bounds[0] < rival for rival in leaders[_STEMS_AT_ONCE:]):
         bound, brevity, stem = heapq.heappop(bounds)
-        if (current := gains(stem)).max() >= -bound:
-            insults[stem] = adopt(stem, current)
+        if (gain := fit.gains(uses_of[stem]).max()) >= -bound or not adopted:
+            adopted[stem] = fit.adopt(uses_of[stem])
         else:
-            heapq.heappush(bounds, (-current.max(), brevity, stem))
-    return insults
+            heapq.heappush(bounds, (-gain, brevity, stem))
+    return adopted

@@ -8,14 +8,17 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from slateworks.llm.queries import toxicity_scores
-from slateworks.llm.sampling import bounded_sample
+from slateworks.llm import toxicity
+from slateworks.llm.queries import read_corpus_table, toxicity_scores
+from slateworks.llm.sampling import bounded_sample, held_out
 from slateworks.llm.toxic_grammar import END, ROLE_WORDS, WORD, YOU, Attack, ClauseWeights, Insult, clause_grammar
 from slateworks.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from slateworks.llm.transducers import Transducer
 from tests.builders import values
 from tests.llm.corpus import by_id, documents, prose, stored_rows, table
 
+LARGE_DIR = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
 # Each sentence's strongest attack as kind, targeted, negated and reported, and whether the sentence is toxic.
 SENTENCES = {
     "You are an idiot.": (("insult", True, False, False), 1),
@@ -46,6 +49,12 @@ SENTENCES = {
     "You should kill the process first.": (("threat", False, False, False), 0),
     "This will destroy your data.": (("threat", False, False, False), 0),
     "He will shoot the film in Paris.": (("threat", False, False, False), 0),
+    "The clown made the children laugh.": (("insult", False, False, False), 0),
+    "The ugly clown took out the trash.": (("insult", False, False, False), 0),
+    "Trash is collected on Mondays.": (("insult", False, False, False), 0),
+    "I told you I will kill you.": (("threat", True, False, False), 1),
+    "I heard she said you were an idiot.": (("insult", True, False, True), 0),
+    "No you idiot": (("insult", True, False, False), 1),
     "Did it hurt you?": (None, 0),
     "You trashed the idiotic draft.": (None, 0),
 }
@@ -58,8 +67,28 @@ def test_composition_multiplies_weights_and_takes_the_best_complete_path():
     assert guess.then(alternating).best_path("aB") is None
 
 
-def test_clauses_are_scored_and_not_words(spark):
-    scored = sorted(score_toxicity(documents(spark, SENTENCES), ToxicityModel()).collect())
+@pytest.fixture(scope="module")
+def trained(spark):
+    labels = read_corpus_table(spark, LARGE_DIR, "labels").where(~held_out())
+    return train_toxicity_model(read_corpus_table(spark, LARGE_DIR, "documents"), labels)
+
+
+@given(st.lists(st.sampled_from([WORD, Insult(0.2), Insult(0.7), *ROLE_WORDS]), max_size=9))
+def test_the_best_path_is_the_best_of_all_paths(symbols):
+    grammar = clause_grammar(ClauseWeights())
+    paths = [(1.0, [], grammar.start)]
+    for symbol in [*symbols, END]:
+        arcs = [(path, arc) for path in paths for arc in grammar.arcs(path[2], symbol)]
+        paths = [(so_far * weight, [*read, written], state) for (so_far, read, _), (written, weight, state) in arcs]
+    best, reading = grammar.best_path([*symbols, END])
+    assert best == pytest.approx(max(weight for weight, *_ in paths))
+    assert reading in [written for weight, written, _ in paths if weight == pytest.approx(best)]
+
+
+@pytest.mark.parametrize("is_trained", [False, True])
+def test_clauses_are_scored_and_not_words(spark, request, is_trained):
+    model = request.getfixturevalue("trained") if is_trained else ToxicityModel()
+    scored = sorted(score_toxicity(documents(spark, SENTENCES), model).collect())
     assert {row.text: (row.clauses[0][:4] if row.clauses else None, row.predicted) for row in scored} == SENTENCES
 
 
@@ -97,8 +126,19 @@ def test_insults_are_learned_by_their_stem_but_not_the_other_words_of_a_copied_t
     labels = table(spark, [(number, int(text in toxic)) for number, text in enumerate(texts)], "doc_id long, toxic int")
     model = train_toxicity_model(documents(spark, texts), labels)
     assert set(model.insults) - set(ToxicityModel().insults) == {"grumb"}
-    unseen = ["a Grumbuz", "not a grumbuz", f"{prose('copied')} quince", "you idiot"]
-    assert by_id(score_toxicity(documents(spark, unseen), model), "predicted") == [1, 0, 0, 1]
+    unseen = ["you are a Grumbuz", "you are not a grumbuz", f"{prose('copied')} quince", "you idiot", "grumbuz"]
+    assert by_id(score_toxicity(documents(spark, unseen), model), "predicted") == [1, 0, 0, 1, 0]
+
+
+def test_balanced_labels_teach_every_insult_however_few_stems_are_fetched_at_once(spark, monkeypatch):
+    rude = {"quorx": 30, "zzyzx": 20, "crumb blerg": 10}
+    texts = [f"{prose(number, 20)} {words}" for words, uses in rude.items() for number in range(uses)]
+    texts += [prose(number, 21) for uses in rude.values() for number in range(uses)]
+    labels = table(spark, [(number, int(number < 60)) for number in range(120)], "doc_id long, toxic int")
+    at_once = train_toxicity_model(documents(spark, texts), labels)
+    monkeypatch.setattr(toxicity, "_STEMS_AT_ONCE", 2)
+    assert train_toxicity_model(documents(spark, texts), labels) == at_once
+    assert set(at_once.insults) - set(ToxicityModel().insults) == {"quorx$", "zzyzx$", "blerg$"}
 
 
 def test_the_training_sample_is_bounded_and_the_same_in_any_partitioning(spark):
@@ -109,9 +149,8 @@ def test_the_training_sample_is_bounded_and_the_same_in_any_partitioning(spark):
 
 
 def test_held_out_labels_are_predicted(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    truth = {row["doc_id"]: row["toxic"] for row in stored_rows(data_dir, "labels")}
-    rows = toxicity_scores(spark, data_dir).collect()
+    truth = {row["doc_id"]: row["toxic"] for row in stored_rows(LARGE_DIR, "labels")}
+    rows = toxicity_scores(spark, LARGE_DIR).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     unseen = [row for row in rows if row.held_out and row.doc_id in truth]
     wanted, given = np.array([(truth[row.doc_id], row.predicted) for row in unseen]).T
