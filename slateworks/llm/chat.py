@@ -6,13 +6,15 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slateworks.operators.relational import with_computed_once
+from slateworks.operators.ordering import number_rows
+from slateworks.operators.relational import join_salted, with_computed_once
 from slateworks.workspace import materialize
 
 VERBATIM, ESCAPE_CONFLICTS, ESCAPE_ALL = range(3)
 TURNS_PER_PART = 1024
 
 _PAGE = 1024
+_TIE_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
@@ -94,32 +96,31 @@ def format_conversations(
     loss_role: str = "assistant",
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one text per conversation.
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training texts.
 
     Each turn is rendered verbatim, parsed again and compared with its source, and escaped more strongly until the
     two are identical. Returns ``conv_id``, ``part``, ``formatted``, ``loss_spans`` (``start`` and ``end`` in code
     points of each text by ``loss_role``), ``n_escaped`` turns, and ``round_trip``: whether the finished text parses
     back into exactly its source.
 
-    A conversation of more than ``turns_per_part`` turns ``is_cut``, so that no task has to hold it: each range of that
-    many turn numbers is a ``part`` with its own row, and the parts' texts end to end are the whole text. Turns without
-    a number form the last part, whose number is null. In every other conversation ``part`` is 0.
+    A row is one ``part``, from 0, of a conversation's ``n_parts``: its next ``turns_per_part`` turns, however they are
+    numbered. So no task has to hold an endless conversation, and the parts' texts end to end are the whole text.
 
-    A null role or text is empty, and long texts stay whole. Turns without a number come last, and ties go by role,
-    then text. Repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are
-    ignored, and an empty table gives no rows.
+    A null role or text is empty, and long texts stay whole. Turns without a number come last. Ties go by the first 64
+    characters of role and then text, and then by a digest of both. Repeated rows are repeated turns. Rows without a
+    ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no rows.
     """
     source = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     sources = _with_parts(turns.select("conv_id", "turn", source.alias("source")), turns_per_part)
     rendered = sources.select("*", F.inline(F.array(_first_faithful_rendering(template, F.col("source")))))
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "source")
+    in_order = Window.partitionBy("conv_id", "part").orderBy(*_turn_order().values())
     offset = F.zeroifnull(F.sum(F.length("markup")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
     placed = F.struct("offset", "markup", "source", F.when(F.col("source.role") == loss_role, span).alias("loss"))
     conversations = (
         rendered.withColumn("offset", offset)
-        .groupBy("conv_id", "part", "is_cut")
+        .groupBy("conv_id", "part", "n_parts")
         .agg(
             F.sort_array(F.collect_list(placed)).alias("turns"),
             F.count_if(F.col("level") > VERBATIM).alias("n_escaped"),
@@ -129,7 +130,7 @@ def format_conversations(
     return conversations.select(
         "conv_id",
         "part",
-        "is_cut",
+        "n_parts",
         "formatted",
         F.array_compact("turns.loss").alias("loss_spans"),
         "n_escaped",
@@ -145,10 +146,11 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = BRACKETS)
     """
 
     def end_to_end(name: str) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", name)))
+        in_order = F.sort_array(F.collect_list(F.struct("part", name)))
         return F.array_join(in_order[name], "").alias(name)
 
-    whole, parts = (_read_back(formatted.where(F.col("is_cut") == is_cut), template) for is_cut in (False, True))
+    is_whole = F.col("n_parts") == 1
+    whole, parts = (_read_back(formatted.where(which), template) for which in (is_whole, ~is_whole))
     rejoined = parts.groupBy("conv_id").agg(
         *map(end_to_end, ("lines", "loss")),
         *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped")),
@@ -166,16 +168,30 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = BRACKETS)
     )
 
 
+def _turn_order() -> dict[str, Column]:
+    """Sort keys that are short and never null, so that any run of turns can be cut into slices by them."""
+    return {
+        "unnumbered": F.isnull("turn"),
+        "number": F.zeroifnull("turn"),
+        **{f"{name}_start": F.substring(f"source.{name}", 1, _TIE_CHARACTERS) for name in ("role", "text")},
+        "content": F.md5(F.concat_ws("\n", "source.role", "source.text")),
+    }
+
+
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``is_cut`` and ``part``. Long conversations are found from the ids alone, and stored to be measured."""
-    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ones = materialize(sizes.where(F.col("count") > turns_per_part), "long-conversations")
+    """Add ``part`` and ``n_parts``. Only conversations of several parts need their turns counted off."""
+    named = turns.withColumn("name", F.to_json(F.array("conv_id")))
+    sizes = named.groupBy("name").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
+    long_ones = materialize(sizes.where(F.col("n_parts") > 1), "long-conversations")
+    only_part = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
     if long_ones.isEmpty():
-        return turns.withColumns({"is_cut": F.lit(False), "part": F.lit(0).cast("long")})
-    is_cut = F.col("count").isNotNull()
-    part = F.when(is_cut, F.floor(F.col("turn") / turns_per_part)).otherwise(0)
-    joined = turns.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-    return joined.select(*turns.columns, is_cut.alias("is_cut"), part.alias("part"))
+        return turns.withColumns(only_part)
+    identified = materialize(named.withColumn("row", F.monotonically_increasing_id()), "turns")
+    sized, order = join_salted(identified, long_ones, "name", ["row"], "left"), _turn_order()
+    long_turns = materialize(sized.dropna(subset="n_parts").withColumns(order), "long-turns")
+    placed = number_rows(long_turns, ["name"], [*order, "row"], "place")
+    cut = placed.select(*turns.columns, F.expr(f"place DIV {turns_per_part} AS part"), "n_parts")
+    return sized.where(F.isnull("n_parts")).withColumns(only_part).select(*cut.columns).union(cut)
 
 
 def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:

@@ -134,3 +134,27 @@ SELECT
 FROM runs
 GROUP BY part, filter_order, step
 """
+
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), escaped AS (
+    SELECT *, len(regexp_extract_all(role || ' ' || text, '\[/?INST\]|</?s>|[<\[]\\')) AS escapes,
+        (left(role, 64), left(text, 64), md5(role || chr(10) || text)) AS tie
+    FROM turns
+), joined AS (
+    SELECT
+        conv_id,
+        count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, tie) AS lines,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, tie) AS loss,
+        sum(length('[INST]' || role || '[/INST]' || text || '</s>') + escapes)::BIGINT AS formatted_chars,
+        count(*) FILTER (escapes > 0) AS n_escaped
+    FROM escaped
+    GROUP BY conv_id
+)
+SELECT
+    conv_id, n_turns, sha256(lines) AS turns_sha256, length(loss) AS loss_chars, sha256(loss) AS loss_sha256,
+    formatted_chars, n_escaped, true AS round_trip
+FROM joined
+"""

@@ -1,12 +1,13 @@
 """Each operator with its production settings over a data folder.
 
-The folder has ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and
-``benchmark`` (item_id, text).
+The folder has ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slateworks.llm.chat import audit_conversations, format_conversations
 from slateworks.llm.decontamination import find_contamination
 from slateworks.llm.filter_audit import COPY_FILTER, audit_filters, common_rules, screen_documents
 from slateworks.llm.language import identify_languages, train_language_model
@@ -48,6 +49,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "license", "category", coverage, _listed("licenses", "license").alias("matches"))
 
 
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each conversation's turns and loss mask, read back from its formatted text."""
+    return audit_conversations(format_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and ``spans``, by a model that has not seen the ``held_out`` documents."""
     documents = _documents(spark, data_dir, "lang")

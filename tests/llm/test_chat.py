@@ -4,6 +4,7 @@ import hashlib
 import re
 from random import Random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,10 @@ from slateworks.llm.chat import (
     audit_conversations,
     format_conversations,
 )
+from slateworks.llm.definitions import CONVERSATION_DIGESTS_SQL
+from slateworks.llm.queries import chat_formatting
 from tests.builders import values
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -84,14 +88,21 @@ def test_an_endless_conversation_can_be_cut_into_parts(spark):
     assert ["".join(text for _, text in parts)] == values(format_conversations(rows), "formatted")
 
 
-def test_a_conversation_with_a_third_of_all_turns_is_spread_without_being_asked(spark_as_if_large):
+@pytest.mark.parametrize("number", ["id * 5000", "7", "nullif(id, id)"])
+def test_a_conversation_with_a_third_of_all_turns_is_cut_evenly_however_it_is_numbered(spark_as_if_large, number):
     rows = spark_as_if_large.range(30_000).selectExpr(
-        "if(id < 10000, 0, id DIV 4) AS conv_id", "id AS turn", "'user' AS role", "'hi' AS text"
+        "if(id < 10000, NULL, id DIV 4) AS conv_id", f"{number} AS turn", "'user' AS role", "'hi' AS text"
     )
-    parts = format_conversations(rows).collect()
-    assert {row.conv_id for row in parts if row.is_cut} == {0}
-    assert max(row.formatted.count("hi") for row in parts) == TURNS_PER_PART
-    assert sum(row.formatted.count("hi") for row in parts) == 30_000
+    parts = values(format_conversations(rows), "conv_id", "part", "n_parts", "formatted")
+    sizes = [(part, n_parts, text.count("hi")) for _, part, n_parts, text in parts]
+    assert sizes == [*((part, 10, TURNS_PER_PART) for part in range(9)), (9, 10, 784), *[(0, 1, 4)] * 5_000]
+
+
+def test_the_query_matches_its_definition(spark, sample_dir):
+    database = duckdb.connect()
+    database.read_parquet(f"{sample_dir}/conversations.parquet").create_view("conversations")
+    expected = database.sql(CONVERSATION_DIGESTS_SQL).to_arrow_table()
+    assert_same_rows(chat_formatting(spark, sample_dir).toArrow(), expected)
 
 
 def test_cutting_changes_no_digest(spark):
