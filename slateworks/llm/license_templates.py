@@ -4,26 +4,37 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 # A text's last category here decides. A bare reservation of rights is common above any license, and yields to it.
-CATEGORIES = ("reserved", "public-domain", "permissive", "copyleft", "non-commercial", "no-derivatives")
-
+CATEGORIES = ("reserved", "public-domain", "permissive", "copyleft", "non-commercial", "no-derivatives", "unknown")
+
+# Other spellings of the templates' words, and the parts of words that are written both together and apart.
+SPELLINGS = {
+    "noncommercial": "non commercial",
+    "sharealike": "share alike",
+    **dict.fromkeys(["noderivs", "noderivative", "noderivatives"], "no derivatives"),
+    **dict.fromkeys(["derivs", "derivative"], "derivatives"),
+    **dict.fromkeys(["v", "ver"], "version"),
+}
+
+_COMMONS_TERMS = "nc nd sa commercial derivatives alike"
+_GNU_KINDS = "lesser library affero"
 _COMMONS_EDITIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
 
 
 class LicenseTemplate(NamedTuple):
-    """One wording of a license. ``key_words`` tell it from its relatives and must all align; put the rarest first."""
+    """One wording of a license. ``key_words`` tell it from its relatives and must all align; put the rarest first.
+
+    ``family_words`` tell its relatives apart. A text that has one which this wording lacks means another license.
+    """
 
     license: str
     category: str
     key_words: str
     text: str
+    family_words: str = ""
 
 
-def _wordings(license: str, category: str, key_words: str, *texts: str) -> list[LicenseTemplate]:
-    return [LicenseTemplate(license, category, key_words, text) for text in texts]
-
-
-def _spdx_tag(license: str, category: str) -> LicenseTemplate:
-    return LicenseTemplate(license, category, f"spdx {license}", f"SPDX-License-Identifier: {license}")
+def _wordings(license: str, category: str, key_words: str, *texts: str, family: str = "") -> list[LicenseTemplate]:
+    return [LicenseTemplate(license, category, key_words, text, family) for text in texts]
 
 
 def _gnu(short: str, adjective: str, version: str) -> list[LicenseTemplate]:
@@ -38,8 +49,9 @@ def _gnu(short: str, adjective: str, version: str) -> list[LicenseTemplate]:
             f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} "
             f"as published by the Free Software Foundation, either version {version} of the License, or (at your "
             "option) any later version.",
+            family=_GNU_KINDS,
         ),
-        _spdx_tag(license, "copyleft"),
+        *_wordings(license, "copyleft", f"{short} {version}", f"{short} version {version}", f"{short}-{version}"),
     ]
 
 
@@ -48,9 +60,9 @@ def _creative_commons(terms: str, spelled: str, category: str) -> Iterator[Licen
         license, short, name = f"CC-{terms}-{version}", f"CC {terms} {version}", f"Creative Commons {spelled} {version}"
         notice = f"This work is licensed under a {name} {edition} License."
         address = f"creativecommons.org/licenses/{terms.lower()}/{version}"
-        yield from _wordings(license, category, short, short, f"Licensed under {short}.")
-        yield from _wordings(license, category, f"commons {spelled} {version}", name, notice)
-        yield from _wordings(license, category, address, address)
+        yield from _wordings(license, category, short, short, f"Licensed under {short}.", family=_COMMONS_TERMS)
+        yield from _wordings(license, category, f"commons {spelled} {version}", name, notice, family=_COMMONS_TERMS)
+        yield from _wordings(license, category, address, address, family=_COMMONS_TERMS)
 
 
 _BSD_TWO_CLAUSES = (
@@ -69,9 +81,10 @@ TEMPLATES = (
     *_wordings(
         "MIT",
         "permissive",
-        "mit license",
+        "license mit",
         "Released under the MIT License.",
-        "SPDX-License-Identifier: MIT",
+        "MIT License",
+        "License: MIT",
     ),
     *_wordings(
         "MIT",
@@ -90,7 +103,9 @@ TEMPLATES = (
         "apache license 2.0",
         "Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
+        "Apache License 2.0",
+        "Apache 2.0 License",
+        "License: Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ),
@@ -110,9 +125,6 @@ TEMPLATES = (
         "Mozilla Public License, Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    *(_spdx_tag(license, "permissive") for license in ("BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "ISC", "Zlib")),
-    *(_spdx_tag(license, "copyleft") for license in ("EPL-1.0", "EPL-2.0", "EUPL-1.2", "MPL-2.0")),
-    _spdx_tag("Unlicense", "public-domain"),
     *_gnu("GPL", "", "2"),
     *_gnu("GPL", "", "3"),
     *_gnu("LGPL", "Lesser", "2.1"),
@@ -133,3 +145,10 @@ TEMPLATES = (
     ),
     *_wordings("All-Rights-Reserved", "reserved", "reserved rights", "All rights reserved."),
 )
+
+# The category of each SPDX identifier that is known: those of the templates, and some that have only their tag.
+SPDX_CATEGORIES = {
+    **{template.license: template.category for template in TEMPLATES},
+    **dict.fromkeys(["0BSD", "BSL-1.0", "Zlib"], "permissive"),
+    **dict.fromkeys(["EPL-1.0", "EPL-2.0", "EUPL-1.2", "GPL-1.0", "LGPL-2.0"], "copyleft"),
+}

@@ -1,7 +1,8 @@
 """Finding license notices, even reworded ones, by aligning texts with templates."""
 
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -12,18 +13,26 @@ from pyspark.sql import functions as F
 
 from slateworks.llm.alignment import Pair, patience_alignment
 from slateworks.llm.columns import analyse_texts
-from slateworks.llm.license_templates import CATEGORIES, TEMPLATES, LicenseTemplate
+from slateworks.llm.license_templates import CATEGORIES, SPDX_CATEGORIES, SPELLINGS, TEMPLATES, LicenseTemplate
 from slateworks.llm.words import LETTERS_AND_DIGITS, Words, WordSplitter
 
 MIN_COVERAGE = 0.8
 
 _RESULT = "licenses array<struct<license string, category string, coverage double, start long, end long>>"
+_TAG_WORD = "spdx"
+_NAME, _OPERATOR = r"[\w.+-]*[\w+]", r"[ \t)]+(AND|OR|WITH)[ \t(]+"
+_TAG = re.compile(rf"(?i)SPDX-License-Identifier:[ \t(]*(?P<name>{_NAME})")
+_NEXT_IN_TAG = re.compile(rf"(?i){_OPERATOR}(?P<name>{_NAME})")
+_TAGGED_LICENSES = {license.lower(): (license, category) for license, category in SPDX_CATEGORIES.items()}
+_VERSIONED = re.compile(r"([al]?gpl)?v(\d+)")
+_TAG_FIT = 1_000
 
 
 class _Wording(NamedTuple):
     template: LicenseTemplate
     words: list[str]
     key_words: list[str]
+    vetoes: set[str]
 
 
 class _Match(NamedTuple):
@@ -42,8 +51,12 @@ def scan_licenses(
 
     A template is aligned with the text around each occurrence of its first key word, ignoring case and punctuation.
     It matches if all its key words and ``min_coverage`` of all its words align, with at most one foreign word among
-    every four aligned ones. Each match has its ``coverage``, and ``start`` and ``end`` in code points. Of overlapping
-    matches the one stays that aligns the most words, less those that it skips; ties go to the earlier template.
+    every four aligned ones, and none that names a related license. Each match has its ``coverage``, and ``start`` and
+    ``end`` in code points. Of overlapping matches the one stays that aligns the most words, less those that it skips;
+    ties go to the better coverage, and then to the earlier template.
+
+    An SPDX tag gives every license of its expression, also each one of a choice. One that is not known here has the
+    strictest category, ``unknown``, so a text is never called permissive for just a part of its terms.
 
     Null and empty texts have no licenses, and a null ``license`` and ``category``. Long texts are searched to their
     end. Repeated rows get equal results, an empty table gives no rows, and the results replace input columns of
@@ -51,22 +64,22 @@ def scan_licenses(
     """
     split, by_seed = WordSplitter(LETTERS_AND_DIGITS), defaultdict(list)
     for template in templates:
-        words, keys = (regex.findall(LETTERS_AND_DIGITS + "+", part) for part in (template.text, template.key_words))
-        wording = _Wording(template, _normalised(words), _normalised(keys))
-        by_seed[wording.key_words[0]].append(wording)
+        words, keys, family = map(_terms_of_text, (template.text, template.key_words, template.family_words))
+        by_seed[keys[0]].append(_Wording(template, words, keys, set(family) - set(words)))
+    by_seed.setdefault(_TAG_WORD, [])
 
     def scan(texts: list[str]) -> list[tuple]:
         words = split(texts)
-        spelling = _normalised(words.vocabulary)
-        seeds = np.flatnonzero(np.array([word in by_seed for word in spelling], bool)[words.codes])
+        spelling = list(map(_terms, words.vocabulary))
+        seeds = np.flatnonzero(np.array([terms[0] in by_seed for terms in spelling], bool)[words.codes])
         results = [([],)] * len(texts)
         for owner, places in groupby(seeds.tolist(), words.owners.__getitem__):
-            tried = (
-                _match(words, spelling, place, wording)
-                for place in places
-                for wording in by_seed[spelling[words.codes[place]]]
-            )
-            matches = [match for match in tried if match and match.coverage >= min_coverage]
+            matches = []
+            for place in places:
+                seed = spelling[words.codes[place]][0]
+                tried = (_match(words, spelling, place, wording) for wording in by_seed[seed])
+                matches += [match for match in tried if match and match.coverage >= min_coverage]
+                matches += _tagged(texts[owner], words.starts[place]) if seed == _TAG_WORD else []
             results[owner] = ([match[:-1] for match in _best_without_overlap(matches, len(texts[owner]))],)
         return results
 
@@ -83,25 +96,47 @@ def scan_licenses(
     return scanned.withColumns({"license": strictest["license"], "category": strictest["category"]})
 
 
-def _normalised(words: list[str]) -> list[str]:
-    return [word.casefold().replace("licenc", "licens") for word in words]
+def _terms(word: str) -> list[str]:
+    """A word in the templates' spelling, which may be several terms: ``GPLv3`` is ``gpl version 3``."""
+    word = word.casefold().replace("licenc", "licens")
+    if word[-1].isdigit() and (versioned := _VERSIONED.fullmatch(word)):
+        return versioned.expand(r"\1 version \2").split()
+    return SPELLINGS[word].split() if word in SPELLINGS else [word]
+
+
+def _terms_of_text(text: str) -> list[str]:
+    return [term for word in regex.findall(LETTERS_AND_DIGITS + "+", text) for term in _terms(word)]
+
+
+def _tagged(text: str, start: int) -> Iterator[_Match]:
+    """The licenses of the SPDX expression at ``start``. What follows ``WITH`` is an exception, and no license."""
+    found = _TAG.match(text, start)
+    while found:
+        if found[1].upper() != "WITH":
+            name = re.sub(r"(-only|-or-later|\+)$", "", found["name"].lower())
+            span = start if found.re is _TAG else found.start("name"), found.end()
+            yield _Match(*_TAGGED_LICENSES.get(name, (found["name"], CATEGORIES[-1])), 1.0, *span, _TAG_FIT)
+        found = _NEXT_IN_TAG.match(text, found.end())
 
 
-def _match(words: Words, spelling: list[str], seed: int, wording: _Wording) -> _Match | None:
+def _match(words: Words, spelling: list[list[str]], seed: int, wording: _Wording) -> _Match | None:
     """Align a template with as many words on each side of a seed as it has itself, and a quarter more."""
     before, length, owner = wording.words.index(wording.key_words[0]), len(wording.words), words.owners[seed]
     first = max(seed - before - length // 4, words.bounds[owner])
     last = min(seed - before + length + length // 4, words.bounds[owner + 1])
-    passage = [spelling[code] for code in words.codes[first:last].tolist()]
+    spelled = [spelling[code] for code in words.codes[first:last].tolist()]
+    passage = [term for terms in spelled for term in terms]
     if not set(wording.key_words) <= set(passage):
         return None
     pairs = _densest_run(patience_alignment(passage, wording.words))
     if not set(wording.key_words) <= {passage[place] for place, _ in pairs}:
         return None
-    skipped = pairs[-1][0] - pairs[0][0] + 1 - len(pairs)
-    if 4 * skipped > len(pairs):
+    matched = slice(pairs[0][0], pairs[-1][0] + 1)
+    skipped = len(passage[matched]) - len(pairs)
+    if 4 * skipped > len(pairs) or wording.vetoes.intersection(passage[matched]):
         return None
-    span = words.starts[first + pairs[0][0]], words.ends[first + pairs[-1][0]]
+    places = np.repeat(np.arange(first, last), list(map(len, spelled)))[matched]
+    span = words.starts[places[0]], words.ends[places[-1]]
     return _Match(wording.template.license, wording.template.category, len(pairs) / length, *span, len(pairs) - skipped)
 
 

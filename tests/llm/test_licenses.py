@@ -1,13 +1,13 @@
 """Patience alignment, and the licenses that it finds."""
 
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from slateworks.llm.alignment import longest_increasing, patience_alignment
-from slateworks.llm.license_templates import TEMPLATES
+from slateworks.llm.license_templates import TEMPLATES, LicenseTemplate
 from slateworks.llm.licenses import scan_licenses
 from slateworks.llm.queries import license_scan
 from tests.llm.corpus import by_id, documents, prose, stored_rows
@@ -36,6 +36,28 @@ def test_an_alignment_pairs_equal_words_in_order(text, template):
     assert len(patience_alignment(text, text)) == len(text)
 
 
+def all_patience_alignments(left, right):
+    """Every result that the method allows for two lists of places and words, by trying all subsets of the anchors."""
+    equal = [(ours, theirs, word) for (ours, word), (theirs, other) in product(left, right) if word == other]
+    anchors = [pair[:2] for pair in equal if [word for *_, word in equal].count(pair[2]) == 1]
+    subsets = [run for size in range(1, len(anchors) + 1) for run in combinations(anchors, size)]
+    rising = [run for run in subsets if all(low[1] < high[1] for low, high in pairwise(run))]
+    ends = [[(left[end][0], right[end][0])] for end in (0, -1) if equal and left[end][1] == right[end][1]]
+    chains = [run for run in rising if len(run) == len(rising[-1])] or ends[:1]
+    for chain in chains:
+        fences = pairwise([(-1, -1), *chain, (99, 99)])
+        gaps = [[[at for at in side if a < at[0] < b] for side, a, b in zip((left, right), *pair)] for pair in fences]
+        for inside in product(*(all_patience_alignments(*gap) for gap in gaps)):
+            yield sorted(sum(inside, list(chain)))
+    if not chains:
+        yield []
+
+
+@given(LETTERS, LETTERS)
+def test_an_alignment_is_one_that_trying_all_anchors_gives(text, template):
+    assert patience_alignment(text, template) in all_patience_alignments([*enumerate(text)], [*enumerate(template)])
+
+
 def test_words_that_repeat_are_aligned_inside_the_gaps():
     pairs = patience_alignment("x the y cat z the w dog".split(), "the cat the dog".split())
     assert pairs == [(1, 0), (3, 1), (5, 2), (7, 3)]
@@ -70,6 +92,33 @@ def test_notices_are_found_as_web_pages_and_source_files_spell_them(spark):
     ]
 
 
+def test_a_restriction_is_never_skipped_however_it_is_spelled(spark):
+    notice = "This work is licensed under a Creative Commons Attribution{} Unported License."
+    verdicts = {
+        notice.format("-NoDerivs 3.0"): ("CC-BY-ND-3.0", "no-derivatives"),
+        notice.format("-No Derivative Works 3.0"): ("CC-BY-ND-3.0", "no-derivatives"),
+        notice.format("-ShareAlike-NonCommercial 3.0"): (None, None),
+        "Creative Commons Attribution Non-Commercial 4.0": ("CC-BY-NC-4.0", "non-commercial"),
+        "Creative Commons Attribution-Share Alike 3.0": ("CC-BY-SA-3.0", "copyleft"),
+        "GNU General Public License v3.0": ("GPL-3.0", "copyleft"),
+        "GNU Library General Public License, version 2": (None, None),
+        "(AGPLv3)": ("AGPL-3.0", "copyleft"),
+        "under the Apache 2.0 licence": ("Apache-2.0", "permissive"),
+        '"license": "MIT",': ("MIT", "permissive"),
+        "SPDX-License-Identifier: MIT AND GPL-3.0-only": ("GPL-3.0", "copyleft"),
+        "/* SPDX-License-Identifier: ((GPL-2.0+ WITH Linux-syscall-note) OR MIT) */": ("GPL-2.0", "copyleft"),
+        "SPDX-License-Identifier: MIT AND LicenseRef-Own": ("LicenseRef-Own", "unknown"),
+        "SPDX-License-Identifier: Zlib.\nAnd more": ("Zlib", "permissive"),
+    }
+    scanned = scan_licenses(documents(spark, verdicts)).collect()
+    assert {row.text: (row.license, row.category) for row in scanned} == verdicts
+
+
+def test_of_two_templates_that_match_equally_well_the_earlier_wins(spark):
+    twins = [LicenseTemplate(name, "permissive", "freely", "Use this freely.") for name in ("B", "A")]
+    assert by_id(scan_licenses(documents(spark, ["use this freely"]), twins), "license") == ["B"]
+
+
 def test_mentions_fragments_and_jumbles_are_no_notices(spark):
     texts = [
         "She studied at MIT and has a driving license.",
