@@ -3,6 +3,9 @@
 Only the classes matter, so a bucket is never expanded into pairs. Its texts are first compared with its most
 typical one, which settles a family of copies in linear time. Whatever that leaves in different classes is then
 compared in tiles of bounded size, so no link is lost, however large the bucket.
+
+Pages of one template crowd a bucket without being alike, and tiles for all of them would be quadratic. Such texts are
+dealt again, by an exact prefix filter (Xiao et al., 2008): similar texts must share one of their rarest shingles.
 """
 
 from collections.abc import Iterator
@@ -16,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slateworks.llm.columns import digest, join_findings, row_key, unused_name, whole_text
+from slateworks.llm.columns import digest, join_findings, row_key, whole_text
 from slateworks.llm.components import connected_components
 from slateworks.llm.shingles import shingle_vectors
 from slateworks.llm.weighted_minhash import WeightedMinHash
-from slateworks.operators.relational import first_per_key, join_summary
+from slateworks.operators.relational import first_per_key, join_summary, unused_name
 from slateworks.workspace import materialize, new_folder, scratch_space
 
 _ROUNDING = 1e-7
@@ -130,7 +133,8 @@ def _families(texts: DataFrame, n_texts: int, n_bytes: int, settings: DedupSetti
 
     groups = connected_components(_links(_leader_tiles(followers), vectors, threshold))
     grouped = _renamed(followers.withColumn("group", F.col("text_id")), groups)
-    merged = connected_components(_links(_remaining_tiles(grouped, settings.tile_features), vectors, threshold))
+    seats = _remaining_tiles(grouped, vectors, threshold, settings.tile_features)
+    merged = connected_components(_links(seats, vectors, threshold))
 
     named = _renamed(_renamed(vectors.select("digest", F.col("text_id").alias("group")), groups), merged)
     return materialize(named.select("digest", F.col("group").cast("string").cast("binary").alias("family")), "families")
@@ -183,19 +187,66 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
     return seats.select("tile", "text_id", F.col("text_id").alias("group"), probe.alias("probe")).distinct()
 
 
-def _remaining_tiles(grouped: DataFrame, tile_features: int) -> DataFrame:
-    """Tiles in which a chunk of the texts outside a bucket's largest group probes a chunk of all its texts."""
-    sizes = grouped.groupBy("bucket", "group").agg(F.sum("size").alias("size"))
+def _remaining_tiles(grouped: DataFrame, vectors: DataFrame, threshold: float, tile_features: int) -> DataFrame:
+    """Tiles for every pair of a bucket that is still apart. A bucket is crowded if its probes fill several chunks."""
+    members = materialize(_unsettled(grouped.withColumn("leads", F.lit(True)), tile_features), "unsettled")
+    is_crowded = F.col("probe_chunks") > 1
+    crowd, seats = members.where(is_crowded).select("text_id", "group", "size"), _tiles(members.where(~is_crowded))
+    if crowd.isEmpty():
+        return seats
+    by_prefix = materialize(_prefix_buckets(vectors.join(crowd.distinct(), "text_id"), threshold), "prefixes")
+    return seats.union(_tiles(_unsettled(by_prefix, tile_features)))
+
+
+def _prefix_buckets(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each text once for every feature that could be the rarest which it shares with a similar text.
+
+    All that two texts share lies from that feature on. It is at least ``threshold`` of either's weight, and a larger
+    part of the lighter one's. A text ``leads`` in the buckets where it could be that lighter one.
+    """
+
+    @F.arrow_udf("array<struct<bucket long, leads boolean>>")
+    def prefix(features: pa.Array, weights: pa.Array) -> pa.Array:
+        prefixes = []
+        for own, mass in zip(features, weights):
+            from_here = np.frombuffer(mass.as_buffer(), np.float32)[::-1].cumsum(dtype=float)[::-1]
+            shares = from_here[from_here >= threshold * from_here[0]] / from_here[0]
+            buckets = np.frombuffer(own.as_buffer(), np.int64, len(shares))
+            prefixes.append(list(zip(buckets.tolist(), (shares >= 2 * threshold / (1 + threshold)).tolist())))
+        return pa.array(prefixes, pa.list_(pa.struct({"bucket": pa.int64(), "leads": pa.bool_()})))
+
+    return texts.select("text_id", "group", "size", F.inline_outer(prefix("features", "weights")))
+
+
+def _unsettled(members: DataFrame, tile_features: int) -> DataFrame:
+    """The members of the buckets that may hold a new link, and whether each ``probes`` its bucket.
+
+    Such a link has an end outside the bucket's largest group, and an end that ``leads``. The smaller of those two sets
+    is enough to probe with. Of buckets with the same members, one is enough.
+    """
+    rolls = {f"roll{seed}": F.xxhash64(F.lit(seed), "text_id", "leads") for seed in range(2)}
+    sizes = members.groupBy("bucket", "group").agg(
+        F.sum("size").alias("size"),
+        F.sum(F.col("size") * F.col("leads").cast("int")).alias("leading"),
+        *(F.bit_xor(roll).alias(name) for name, roll in rolls.items()),
+    )
+    outside, leading = F.sum("size") - F.max("size"), F.sum("leading")
     buckets = sizes.groupBy("bucket").agg(
-        F.max(F.struct("size", "group"))["group"].alias("largest"),
-        F.ceil((F.sum("size") - F.max("size")) / tile_features).alias("probe_chunks"),
+        F.when(outside <= leading, F.max(F.struct("size", "group"))["group"]).alias("largest"),
+        F.ceil(F.least(outside, leading) / tile_features).alias("probe_chunks"),
         F.ceil(F.sum("size") / tile_features).alias("all_chunks"),
+        *(F.bit_xor(name).alias(name) for name in rolls),
     )
-    members = join_summary(grouped, buckets.where(F.col("probe_chunks") > 0), "bucket", "inner")
+    distinct = first_per_key(buckets.where(F.col("probe_chunks") > 0), list(rolls), ["bucket"]).drop(*rolls)
+    probes = F.coalesce(F.col("group") != F.col("largest"), "leads")
+    return join_summary(members, distinct, "bucket", "inner").withColumn("probes", probes)
+
 
+def _tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which a chunk of a bucket's probes meets a chunk of all its texts."""
     probe = F.col("probe")
     sides = members.withColumn("probe", F.explode(F.array(F.lit(False), F.lit(True))))
-    seated = sides.where(~probe | (F.col("group") != F.col("largest")))
+    seated = sides.where(~probe | F.col("probes"))
     own = F.pmod(F.xxhash64("text_id"), F.when(probe, F.col("probe_chunks")).otherwise(F.col("all_chunks")))
     facing = F.when(probe, F.col("all_chunks")).otherwise(F.col("probe_chunks"))
     tile = F.when(probe, F.array("bucket", own, "facing")).otherwise(F.array("bucket", "facing", own))

@@ -4,16 +4,20 @@ One row per shingle and document would outweigh the corpus many times. Instead t
 blocks and the range of shingle hashes is cut into shards. Each block sends each shard its counts as one packed row,
 and the shard answers with the corpus totals in the same order. A shingle that is in every text costs one entry per
 block, and both blocks and shards have a bounded size.
+
+Rows would grow with the square of the blocks if each wrote to every shard. So no sender writes to more than
+``MAX_FAN_OUT`` receivers: beyond that, counts are added up by relays on the way, and the totals come back through them.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from slateworks.llm.columns import deal_groups, small_batches
@@ -21,9 +25,12 @@ from slateworks.llm.words import LETTERS_AND_DIGITS, WordSplitter, hash_runs, ha
 from slateworks.workspace import task_slots
 
 BLOCK_BYTES = 8 << 20
+MAX_FAN_OUT = 4_096
 VECTOR_SCHEMA = "text_id long, digest binary, features binary, weights binary, weight double, shared double"
 
 _BYTES_PER_TEXT = 200
+_QUESTIONS = "sender int, receiver int, shingles binary, counts binary"
+_ANSWERS = "sender int, receiver int, totals binary"
 _ARROW_VECTORS = pa.schema(
     {
         "text_id": pa.int64(),
@@ -49,10 +56,10 @@ def shingle_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int, mi
 
     A vector is its ``features`` (64-bit) and their ``weights`` (32-bit floats), with the total ``weight`` and
     the ``shared`` part of it. Shingles that no other text has are merged into one feature, which changes no
-    similarity.
+    similarity. Features are in one order for all texts: the rarest first, and then by hash.
     """
     blocks = max(task_slots(texts.sparkSession), math.ceil((n_bytes + n_texts * _BYTES_PER_TEXT) / BLOCK_BYTES))
-    split = WordSplitter(LETTERS_AND_DIGITS)
+    split, route = WordSplitter(LETTERS_AND_DIGITS), _Hop.first(blocks)
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(_first_copies(batches)):
@@ -65,28 +72,13 @@ def shingle_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int, mi
 
     def count_in_block(block: pa.Table) -> pa.Table:
         shingles, counts = np.unique(np.concatenate([own for own, _ in _shingles(block, width)]), return_counts=True)
-        shards, firsts = np.unique((shingles >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), return_index=True)
-        cuts = np.append(firsts, len(shingles))
-        return pa.table(
-            {
-                "block": pa.repeat(block["block"][0], len(shards)),
-                "shard": shards.astype(np.int32),
-                "shingles": pack(shingles, cuts),
-                "counts": pack(counts.astype(np.uint32), cuts),
-            }
-        )
-
-    def total_in_shard(shard: pa.Table) -> pa.Table:
-        shingles, cuts = unpack(shard["shingles"], np.uint64)
-        codes = np.unique(shingles, return_inverse=True)[1]
-        totals = np.bincount(codes, unpack(shard["counts"], np.uint32)[0]).astype(np.float32)
-        return shard.select(["block", "shard"]).append_column("totals", pack(totals[codes], cuts))
+        return route.ask(block["block"][0].as_py(), shingles, counts)
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = block.sort_by("digest")
         per_text = _shingles(block, width)
         codes = np.unique(np.concatenate([own for own, _ in per_text]), return_inverse=True)[1]
-        totals = unpack(answers.sort_by("shard")["totals"], np.float32)[0][codes]
+        totals = unpack(answers.sort_by("receiver")["totals"], np.float32)[0][codes]
         rarities, in_others = inverse_frequency(totals.astype(float), n_texts), totals > 1
         vectors, end, block_id = [], 0, block["block"][0].as_py()
         for place, (key, (shingles, repeats)) in enumerate(zip(block["digest"].to_pylist(), per_text)):
@@ -94,8 +86,9 @@ def shingle_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int, mi
             weights, common = (repeats * rarities[start:end]).astype(np.float32), in_others[start:end]
             weight, shared = weights.sum(dtype=float), weights[common].sum(dtype=float)
             if shared >= min_shared * weight:
-                features = np.append(shingles[common], np.uint64(xxhash.xxh3_64_intdigest(key)))
-                weights = np.append(weights[common], weights[~common].sum(dtype=float)).astype(np.float32)
+                in_order = np.argsort(totals[start:end], kind="stable")[(~common).sum() :]
+                features = np.append(np.uint64(xxhash.xxh3_64_intdigest(key)), shingles[in_order])
+                weights = np.append(weights[~common].sum(dtype=float), weights[in_order]).astype(np.float32)
                 packed = features[weights > 0].tobytes(), weights[weights > 0].tobytes()
                 vectors.append((place * blocks + block_id, key, *packed, weight, shared))
         return pa.Table.from_struct_array(pa.array(vectors, pa.struct(_ARROW_VECTORS)))
@@ -103,11 +96,66 @@ def shingle_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int, mi
     hashed = texts.mapInArrow(hash_texts, "digest binary, words binary")
     numbered = hashed.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int"))
     dealt = deal_groups(numbered, "block", blocks).dropDuplicates(["block", "digest"]).groupBy("block")
-    questions = dealt.applyInArrow(count_in_block, "block int, shard int, shingles binary, counts binary")
-    by_shard = deal_groups(questions, "shard", blocks).groupBy("shard")
-    answers = by_shard.applyInArrow(total_in_shard, "block int, shard int, totals binary")
-    by_block = deal_groups(answers, "block", blocks).groupBy("block")
-    return dealt.cogroup(by_block).applyInArrow(weigh, VECTOR_SCHEMA)
+    answers = route.answer(dealt.applyInArrow(count_in_block, _QUESTIONS))
+    return dealt.cogroup(answers).applyInArrow(weigh, VECTOR_SCHEMA)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One hop from blocks towards shards, both numbered below ``nodes``, a power of ``fan_out``.
+
+    It replaces the digit worth ``stride`` in a sender's number by that of a shingle's shard. The highest digit goes
+    first, so every receiver has an unbroken range of hashes, and about as many of them as a block has.
+    """
+
+    nodes: int
+    fan_out: int
+    stride: int
+
+    @classmethod
+    def first(cls, blocks: int) -> "_Hop":
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= blocks)
+        fan_out = next(width for width in count(1) if width**hops >= blocks)
+        return cls(fan_out**hops, fan_out, fan_out ** (hops - 1))
+
+    def ask(self, sender: int, shingles: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A sender's sorted, distinct shingles and their counts, as one row per receiver."""
+        shards = ((shingles >> np.uint64(32)) * np.uint64(self.nodes) >> np.uint64(32)).astype(np.int32)
+        receivers, firsts = np.unique(shards - shards % self.stride + sender % self.stride, return_index=True)
+        cuts = np.append(firsts, len(shingles))
+        ends = {"sender": np.full_like(receivers, sender), "receiver": receivers}
+        return pa.table(ends | {"shingles": pack(shingles, cuts), "counts": pack(counts.astype(np.float32), cuts)})
+
+    def answer(self, questions: DataFrame) -> GroupedData:
+        """The corpus ``totals`` for each row of :meth:`ask`, in the order of its shingles, grouped by sender."""
+        onward = _Hop(self.nodes, self.fan_out, self.stride // self.fan_out)
+
+        def total_here(asked: pa.Table) -> pa.Table:
+            _, codes, cuts, sums = _added_up(asked)
+            return asked.select(["sender", "receiver"]).append_column("totals", pack(sums[codes], cuts))
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            shingles, _, _, sums = _added_up(asked)
+            return onward.ask(asked["receiver"][0].as_py(), shingles, sums)
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            (_, codes, cuts, _), totals = _added_up(asked), unpack(answers.sort_by("receiver")["totals"], np.float32)[0]
+            return asked.select(["sender", "receiver"]).append_column("totals", pack(totals[codes], cuts))
+
+        received = deal_groups(questions, "receiver", self.nodes).groupBy("receiver")
+        if self.stride == 1:
+            answers = received.applyInArrow(total_here, _ANSWERS)
+        else:
+            replies = onward.answer(received.applyInArrow(pass_on, _QUESTIONS))
+            answers = received.cogroup(replies).applyInArrow(pass_back, _ANSWERS)
+        return deal_groups(answers, "sender", self.nodes).groupBy("sender")
+
+
+def _added_up(asked: pa.Table) -> tuple[np.ndarray, ...]:
+    """The distinct shingles of some rows, each entry's place among them, the rows' cuts, and the summed counts."""
+    shingles, cuts = unpack(asked["shingles"], np.uint64)
+    distinct, codes = np.unique(shingles, return_inverse=True)
+    return distinct, codes, cuts, np.bincount(codes, unpack(asked["counts"], np.float32)[0]).astype(np.float32)
 
 
 def pack(values: np.ndarray, cuts: np.ndarray) -> pa.Array:

@@ -10,7 +10,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from slateworks.llm import columns, shingles
+from slateworks.llm import columns, near_duplicates, shingles
 from slateworks.llm.components import connected_components
 from slateworks.llm.near_duplicates import DedupSettings, mark_near_duplicates
 from slateworks.llm.queries import near_duplicate_classes
@@ -93,7 +93,7 @@ def test_no_link_is_lost_when_blocks_and_tiles_are_tiny(spark_as_if_large, monke
     ]
 
 
-def test_blocks_that_share_a_partition_give_the_same_vectors(spark, monkeypatch):
+def test_blocks_that_share_a_partition_or_ask_through_relays_give_the_same_vectors(spark, monkeypatch):
     texts = [f"{prose(seed % 4)} {seed}" for seed in range(40)]
     rows = documents(spark, texts).select(columns.digest(F.col("text")).alias("digest"), "text")
 
@@ -104,6 +104,21 @@ def test_blocks_that_share_a_partition_give_the_same_vectors(spark, monkeypatch)
     monkeypatch.setattr(columns, "MAX_PARTITIONS", 3)
     assert len(expected) == len(texts)
     assert vectors() == expected
+    monkeypatch.setattr(shingles, "MAX_FAN_OUT", 2)
+    assert vectors() == expected
+
+
+def test_couples_of_templated_pages_take_about_one_seat_per_page(spark, monkeypatch):
+    def counting(seats, *arguments):
+        taken.append(seats.count())
+        return links(seats, *arguments)
+
+    taken, links, template = [], near_duplicates._links, prose("template", 170)
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    texts = [f"{template} {prose(number // 2, 20)} {number % 2}" for number in range(1_200)]
+    marked = mark_near_duplicates(documents(spark, texts), DedupSettings(tile_features=10_000))
+    assert by_id(marked, "class_id") == [number - number % 2 for number in range(len(texts))]
+    assert taken[-1] < 2 * len(texts)
 
 
 def test_the_sample_has_the_classes_that_all_pairs_give(spark, sample_dir):
