@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.columns import analyse_texts, join_findings, row_key, small_batches, whole_text
+from slateworks.llm.columns import analyse_texts, digest, join_findings, row_key, small_batches, whole_text
 from slateworks.llm.words import WordSplitter, hash_runs, hash_words, whole_runs
-from slateworks.operators.relational import join_summary
+from slateworks.operators.relational import join_salted, join_summary
 from slateworks.workspace import materialize
 
 WINDOW = 10
@@ -22,6 +22,7 @@ GRAM = 5
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 MAX_SIEVE_BYTES = 16 << 20
 
+_WINDOW_KEY = ["fingerprint", "window"]
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -48,7 +49,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with their columns unchanged."""
-    tainted = _overlaps(documents, benchmark, window, gram).select("key")
+    hits, item_windows = _candidate_windows(documents, benchmark, window, gram)
+    shared = join_summary(hits, item_windows.select(*_WINDOW_KEY).distinct(), _WINDOW_KEY, "left_semi")
+    tainted = materialize(shared.select("key").distinct(), "tainted")
     return documents.join(tainted, row_key() == tainted["key"], "left_anti")
 
 
@@ -66,8 +69,8 @@ def winnow(word_hashes: np.ndarray, owners: np.ndarray, window: int, gram: int)
     return smallest[edge[:-1]], starts[edge[:-1]], starts[edge[1:]]
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """Per ``key`` of a contaminated document: ``n_hit``, ``hit_spans`` and ``item_ids``."""
+def _candidate_windows(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, ...]:
+    """The documents' windows that have a fingerprint of the benchmark, and all of the benchmark's windows."""
     items = _with_word_count(benchmark.select(F.col("item_id").alias("key"), whole_text().alias("text")))
     items = materialize(items.withColumn("width", F.least("n_words", F.lit(window))).where("width > 0"), "items")
     widths = [row.width for row in items.select("width").distinct().collect()]
@@ -76,19 +79,33 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, gram: int
     texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
     document_prints = _fingerprints(texts, widths, gram, _sieve(item_prints))
     hits = join_summary(document_prints, item_prints.select("fingerprint").distinct(), "fingerprint", "left_semi")
+    return _extend(hits), _extend(item_prints)
+
+
+def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """Per ``key`` of a contaminated document: ``n_hit``, ``hit_spans`` and ``item_ids``.
 
-    item_windows = _extend(item_prints).select("fingerprint", "window", F.col("key").alias("item_id")).distinct()
-    shared = join_summary(_extend(hits), item_windows, ["fingerprint", "window"], "inner")
+    A window meets only the digest of its ``owners``, the set of items that have it. A document then fetches each
+    distinct set once, so an instruction that many documents and items share makes no pairs of them.
+    """
+    hits, item_windows = _candidate_windows(documents, benchmark, window, gram)
+    owned = item_windows.groupBy(*_WINDOW_KEY).agg(F.sort_array(F.collect_set("key")).alias("item_ids"))
+    owned = materialize(owned.withColumn("owners", digest(F.to_json("item_ids"))), "item-windows")
+    shared = hits.join(owned.drop("item_ids"), _WINDOW_KEY)
     grouped = shared.groupBy("key").agg(
-        F.collect_set(F.struct("start", "width")).alias("windows"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.collect_set(F.struct("start", "width")).alias("windows"), F.collect_set("owners").alias("owners")
     )
     positions = F.transform("windows", lambda hit: F.sequence(hit["start"], hit["start"] + hit["width"] - 1))
     covered = grouped.withColumn("hit", F.sort_array(F.array_distinct(F.flatten(positions))))
     following = F.transform("hit", lambda position: position + 1)
     spans = F.arrays_zip(F.array_except("hit", following).alias("start"), F.array_except(following, "hit").alias("end"))
     n_hit = F.size("hit").cast("long")
-    return materialize(covered.select("key", n_hit.alias("n_hit"), spans.alias("hit_spans"), "item_ids"), "overlaps")
+    found = materialize(covered.select("key", n_hit.alias("n_hit"), spans.alias("hit_spans"), "owners"), "spans")
+
+    wanted, sets = found.select("key", F.explode("owners").alias("owners")), owned.select("owners", "item_ids")
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    listed = join_salted(wanted, sets.distinct(), "owners", ["key"], "inner").groupBy("key").agg(item_ids)
+    return materialize(found.drop("owners").join(listed, "key"), "overlaps")
 
 
 def _fingerprints(texts: DataFrame, widths: Sequence[int], gram: int, sieve: np.ndarray | None = None) -> DataFrame:
@@ -127,7 +144,7 @@ def _fingerprints(texts: DataFrame, widths: Sequence[int], gram: int, sieve: np.
 def _extend(prints: DataFrame) -> DataFrame:
     """Grow each fingerprint into the whole windows around it.
 
-    Joining on these confirms hits word for word, and never pairs all documents and items that share a stock phrase.
+    Joining on these confirms hits word for word, so texts that share only a short stock phrase never meet.
     """
     shifts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width")))
     shifted = prints.withColumn("words", F.split("stretch", " ")).withColumn("shift", shifts)

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 
 from slateworks.llm import decontamination
-from slateworks.llm.decontamination import find_contamination, winnow
+from slateworks.llm.decontamination import drop_contaminated, find_contamination, winnow
 from slateworks.llm.definitions import BENCHMARK_CONTAMINATION_SQL
 from slateworks.llm.queries import benchmark_contamination
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of, recorded_frames
 from tests.llm.corpus import by_id, documents, prose, sql_rows, table, words
 
 
@@ -67,3 +67,16 @@ def test_the_query_matches_its_definition(spark, folder, request):
     expected = sql_rows(BENCHMARK_CONTAMINATION_SQL, data_dir)
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(benchmark_contamination(spark, data_dir).toArrow(), expected)
+
+
+def test_an_instruction_that_all_share_pairs_no_documents_with_items(spark):
+    texts, items = ([f"{prose('instruction', 12)} {side}{number}" for number in range(300)] for side in "di")
+    with recorded_frames() as frames:
+        found = find_contamination(documents(spark, texts), benchmark(spark, items))
+        kept = drop_contaminated(documents(spark, [*texts, "clean"]), benchmark(spark, items))
+    joins = [line for frame in frames for line in plan_of(frame).splitlines() if re.search(r"Join .*window#", line)]
+    (owned,) = (frame for frame in frames if {"window", "owners"} <= set(frame.columns))
+    assert ["LeftSemi" in line for line in joins] == [False, True]
+    assert owned.count() == owned.select("window").distinct().count()
+    assert by_id(found, "item_ids") == [list(range(300))] * 300
+    assert by_id(kept, "text") == ["clean"]
