@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from slateworks.llm.columns import analyse_texts, digest, join_findings, whole_text
 from slateworks.llm.tokenizer import TEXT_BYTES_AT_ONCE, Tokenizer
+from slateworks.operators.relational import with_computed_once
 from slateworks.sources.tables import append_files, read_or_empty
 from slateworks.workspace import materialize, scratch_space
 
 CACHE_SCHEMA = "content_digest binary, n_tokens long, tokenizer_version string"
+MAX_SIEVE_CELLS = 1 << 21
 
 
 class TokenCountCache:
@@ -37,8 +39,8 @@ class TokenCountCache:
     def add_misses(self, documents: DataFrame) -> int:
         """Encode each distinct content without a stored count, append the counts, and return how many there were.
 
-        The misses are found from digests alone. If they measure small, Spark picks their texts out during the scan,
-        so a corpus that is mostly known shuffles hardly any text.
+        The misses are found from digests alone, and a bitmap of them picks their texts out during the scan. So a
+        corpus that is mostly known shuffles hardly any text.
         """
         encode = self.tokenizer.for_tasks(self.spark)
         contents = documents.select(self._content().alias("text")).withColumn("content_digest", digest(F.col("text")))
@@ -46,7 +48,8 @@ class TokenCountCache:
             wanted = contents.select("content_digest").distinct()
             misses = materialize(wanted.join(self._stored(), "content_digest", "left_anti"), "misses")
             if missing := misses.count():
-                distinct = contents.groupBy("content_digest").agg(F.first("text").alias("text"))
+                likely = contents if self._stored().isEmpty() else _sieved(contents, misses, missing)
+                distinct = likely.groupBy("content_digest").agg(F.first("text").alias("text"))
                 counted = analyse_texts(
                     distinct.join(misses, "content_digest", "left_semi"),
                     lambda texts: [(len(ids),) for ids in encode(texts)],
@@ -66,3 +69,15 @@ class TokenCountCache:
     def _stored(self) -> DataFrame:
         entries = read_or_empty(self.spark, self.path, CACHE_SCHEMA)
         return entries.where(F.col("tokenizer_version") == self.tokenizer.version)
+
+
+def _sieved(contents: DataFrame, misses: DataFrame, missing: int) -> DataFrame:
+    """All ``contents`` that are ``misses``, and about one in a hundred of the others.
+
+    The broadcast has a cell of 64 bits per miss, up to ``MAX_SIEVE_CELLS``. More misses only make it let more through.
+    """
+    code, cells = F.xxhash64("content_digest"), min(1 << missing.bit_length(), MAX_SIEVE_CELLS)
+    cell, bit = F.shiftright("code", 6).bitwiseAND(cells - 1), F.expr("shiftleft(1L, int(code & 63))")
+    sieve = misses.withColumn("code", code).groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return with_computed_once(contents, "code", code).join(F.broadcast(sieve), is_set, "left_semi").drop("code")

@@ -5,10 +5,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from slateworks.llm import token_counts as module
 from slateworks.llm.queries import token_counts
 from slateworks.llm.token_counts import TokenCountCache
 from slateworks.llm.tokenizer import DEFAULT_FILE, Tokenizer
 from tests.builders import values
+from tests.comparison import plan_of
 from tests.llm.corpus import by_id, documents, library_ids, stored_rows, tokenizer_path
 
 TRICKY = [*" \t\n\r\x0b\x1c\x85\xa0 ́'sΣİ1.", "<|endoftext|>", "<|ENDOFTEXT|>", "</s>", "word", "😀"]
@@ -59,3 +61,17 @@ def test_every_document_gets_the_librarys_count(spark, folder, request):
 def test_other_kinds_of_file_are_refused():
     with pytest.raises(ValueError, match="not a .json or .model"):
         Tokenizer(tokenizer_path("byte_bpe_50k.tiktoken"))
+
+
+def test_a_warm_cache_lets_little_beyond_its_misses_reach_the_shuffle(spark_as_if_large, tmp_path, monkeypatch):
+    def keeping(*arguments):
+        sieved.append(sieve(*arguments))
+        return sieved[-1]
+
+    cache, texts = TokenCountCache(spark_as_if_large, f"{tmp_path}/cache", Tokenizer()), list(map(str, range(3_000)))
+    sieved, sieve = [], module._sieved
+    monkeypatch.setattr(module, "_sieved", keeping)
+    cache.add_misses(documents(spark_as_if_large, texts[100:]))
+    assert cache.add_misses(documents(spark_as_if_large, texts)) == 100
+    assert 100 <= sieved[0].count() < 200
+    assert "SortMergeJoin" not in plan_of(sieved[0])
