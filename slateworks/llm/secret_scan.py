@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.columns import analyse_texts, unused_name, whole_text
+from slateworks.llm.columns import analyse_texts, whole_text
 from slateworks.llm.sampling import bounded_sample
-from slateworks.operators.relational import spread, union_all
+from slateworks.operators.relational import spread, union_all, unused_name
 
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 MIN_ASSIGNED_LENGTH = 6
@@ -41,6 +41,7 @@ user util valid value version view window worker write zone
 """.split()
 
 _TOKEN = re.compile(rf"(?<![{TOKEN_ALPHABET}])([{TOKEN_ALPHABET}]{{{MIN_TOKEN_LENGTH},}})={{0,2}}")
+_UUID = re.compile(r"(?i)(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])")
 _SYMBOLS = len(TOKEN_ALPHABET) + 1
 _BACKOFF = 20
 _GENERATED = 4_000
@@ -112,7 +113,7 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
 
     The three patterns are matched independently, so their spans may overlap, and ties go by ``PATTERN_KINDS``. A token
     of ``MIN_TOKEN_LENGTH`` or more characters is added as ``random`` if the model finds it so and no pattern covers it
-    whole.
+    whole. A UUID names things far more often than it unlocks them, so it is no evidence, unless it is assigned.
 
     Null and empty texts have no spans, and long texts are scanned to their end. Repeated rows get equal results, an
     empty table gives no rows, and the result replaces an input column of its name.
@@ -153,7 +154,8 @@ def _spans(text: str, model: RandomnessModel) -> list[tuple[str, int, int]]:
     for _, start, end in spans:
         covered[start:end] = True
     for found in _TOKEN.finditer(text):
-        if model.finds_random(found[1]) and not covered[found.start() : found.end(1)].all():
+        rest = _UUID.sub("", found[1]) if "-" in found[1] else found[1]
+        if len(rest) >= MIN_TOKEN_LENGTH and model.finds_random(rest) and not covered[slice(*found.span(1))].all():
             spans.append((RANDOM_KIND, *found.span()))
     return sorted(spans, key=lambda span: span[1])
 

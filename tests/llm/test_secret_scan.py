@@ -3,6 +3,7 @@
 import hashlib
 import re
 import string
+import uuid
 from random import Random
 
 import numpy as np
@@ -86,3 +87,30 @@ def test_the_sample_has_the_patterns_spans_and_no_false_alarm(spark, sample_dir)
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert sorted(map(tuple, secret_scan(spark, sample_dir).collect())) == sorted(expected)
+
+
+def test_the_log_ratio_equals_counting_each_context_in_the_samples(spark):
+    def likelihood(token, samples):
+        trigrams, total = [f"  {text}"[at : at + 3] for text in samples for at in range(len(text))], 0.0
+        for at in range(len(token)):
+            trigram, estimate = f"  {token}"[at : at + 3], 1 / 67
+            for first in (2, 1, 0):
+                following = [seen[2] for seen in trigrams if seen[first:2] == trigram[first:2]]
+                estimate = (following.count(trigram[2]) + 20 * estimate) / (len(following) + 20)
+            total += np.log(0.95 * estimate + 0.05 / 67)
+        return total
+
+    rng = Random(0)
+    chance = ["".join(rng.choices("abAB01_", k=30)) for _ in range(20)]
+    labelled = [(text, text in chance) for text in [*chance, *ORDINARY]]
+    fitted = train_randomness_model(table(spark, labelled, "value string, is_random boolean"))
+    for token in (chance[0], ORDINARY[0], "ab01Name_z", "+"):
+        expected = likelihood(token, chance) - likelihood(token, ORDINARY)
+        assert fitted.log_ratio(token) == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_uuid_is_a_secret_only_where_it_is_assigned(spark, model):
+    names = [str(uuid.UUID(int=Random(seed).getrandbits(128))) for seed in range(200)]
+    texts = [" ".join(names), f"/api/orders/{names[0].upper()}/items", f"token={names[0]}"]
+    found = by_id(scan_secrets(documents(spark, texts), model), "secret_spans")
+    assert [[span["kind"] for span in spans] for spans in found] == [[], [], ["assign"]]
