@@ -80,7 +80,10 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence, as a trainer reads it: its ``ids`` and ``length``, and each piece's document and offset."""
+    """One row per sequence, as a trainer reads it: its ``ids`` and ``length``, and each piece's document and offset.
+
+    A piece without an id has a null among the ``doc_ids``. Other columns are ignored, and no pieces give no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     grouped = pieces.groupBy("sequence_id").agg(in_order.alias("parts"), F.sum("length").alias("length"))
     return grouped.select(

@@ -64,3 +64,23 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
     assert len(rows) == len(truth)
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
+
+
+def test_word_scores_equal_counting_the_grams_of_every_word(spark):
+    def grams(text):
+        words = [f" {word} " for word in text.lower().split()]
+        return [word[at : at + size] for word in words for size in (1, 2, 3, 4) for at in range(len(word) - size + 1)]
+
+    def score(word, seen):
+        return sum(np.log(0.99 * seen.count(gram) / len(seen) + 0.01 / 2**16) for gram in grams(word)) / 4
+
+    texts, words = {"aa": "Bade bade fi", "bb": "de ück orn"}, ["bade", "ORN", "de", "fück"]
+    fitted = train_language_model(table(spark, texts.items(), "lang string, text string"))
+    expected = np.array([[score(word, grams(text)) for text in texts.values()] for word in words])
+    np.testing.assert_allclose(fitted.word_scores(words), expected - expected.max(axis=1, keepdims=True), atol=1e-4)
+
+
+def test_of_two_languages_that_fit_equally_well_the_first_wins(spark):
+    twins = train_language_model(table(spark, [("zz", "bade"), ("mm", "bade")], "lang string, text string"))
+    (row,) = identify_languages(documents(spark, ["bade de"]), twins).collect()
+    assert (row.lang_pred, row.score) == ("mm", pytest.approx(0.5))

@@ -16,7 +16,7 @@ from slateworks.llm.queries import read_corpus_table, sequence_packing
 from slateworks.llm.tokenizer import Tokenizer
 from tests.builders import values
 from tests.llm.conftest import AWKWARD_DOCUMENTS
-from tests.llm.corpus import documents, library_ids, prose, stored_rows
+from tests.llm.corpus import documents, library_ids, prose, stored_rows, table
 
 
 def expected_pieces(rows, capacity):
@@ -96,3 +96,10 @@ def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, samp
     expected = expected_pieces([(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")], 2048)
     assert sorted(row[:5] for row in pieces) == sorted((*key, len(ids) // 4, zlib.crc32(ids)) for *key, ids in expected)
     assert assert_gapless(pieces, 2048) <= math.ceil(sum(row.length for row in pieces) / 2048) + 2
+
+
+def test_sequences_keep_null_ids_and_an_empty_table_gives_none(spark):
+    pieces = pack_documents(table(spark, [(None, None), (1, "")], "doc_id long, text string"), Tokenizer())
+    (row,) = assemble_sequences(pieces).collect()
+    assert (row.ids, row.length, row.doc_ids, row.offsets) == (bytes(8), 2, [1, None], [0, 1])
+    assert assemble_sequences(pieces.limit(0)).isEmpty()

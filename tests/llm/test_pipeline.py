@@ -14,6 +14,7 @@ from tests.llm.corpus import library_ids, prose, sql_rows, stored_rows
 
 # Names of the operators' results and working columns.
 CLASHING = "key found score predicted verdict class_id n_hit contaminated secret_spans results ids offset a.b".split()
+CLASHING += ["_place"]
 
 
 @pytest.fixture(scope="module")
@@ -62,8 +63,11 @@ def test_exactly_what_is_left_is_packed(stages):
     )
 
 
-def test_an_empty_corpus_passes_through(spark, empty_dir):
-    assert corpus_pipeline.run(spark, empty_dir).collect() == []
+def test_an_empty_corpus_passes_through_and_the_session_is_left_as_it_was(spark, empty_dir):
+    session = spark.newSession()
+    before = session.conf.get(corpus_pipeline.BATCH_SETTING)
+    assert corpus_pipeline.run(session, empty_dir).collect() == []
+    assert session.conf.get(corpus_pipeline.BATCH_SETTING) == before
 
 
 def test_the_command_writes_sequences_of_the_samples_clean_documents(spark, sample_dir, tmp_path, monkeypatch):

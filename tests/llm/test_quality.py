@@ -55,3 +55,21 @@ def test_the_query_matches_its_definition_and_runs_no_python(spark_as_if_large,
         assert_same_rows(quality_rules(spark_as_if_large, data_dir).toArrow(), sql_rows(QUALITY_RULES_SQL, data_dir))
     assert len(frames) > 1
     assert not re.search("Python|Pandas|Arrow", "".join(map(plan_of, frames)))
+
+
+def test_random_pages_lose_the_lines_that_counting_them_one_by_one_finds(spark):
+    def normal(line):
+        return re.sub("[0-9]+", "0", line.lower()).split()
+
+    def is_boilerplate(line, host):
+        pages = [text.split("\n") for _, own, text in rows if own == host]
+        seen = sum(normal(line) in map(normal, lines) for lines in pages)
+        return bool(normal(line)) and (seen > 20 or (100 * seen > 5 * len(pages) and seen >= 5))
+
+    rng, lines = Random(0), ["", "Page 1", "page  22", *(prose(seed, seed % 5 + 1) for seed in range(60))]
+    pages = ["\n".join(rng.choices(lines, k=rng.randrange(1, 7))) for _ in range(150)]
+    rows = [(doc_id, rng.choice(["big", "big", "big", "small", None]), text) for doc_id, text in enumerate(pages)]
+    for row, (_, host, text) in zip(sorted(apply_quality_rules(table(spark, rows, SCHEMA)).collect()), rows):
+        clean = "\n".join(line for line in text.split("\n") if not is_boilerplate(line, host))
+        removed = len(text.split()) - len(clean.split())
+        assert (row.clean_text, row.n_removed_words, row.depleted) == (clean, removed, removed > len(clean.split()))
