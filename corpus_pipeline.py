@@ -25,16 +25,17 @@ from slateworks.workspace import materialize, scratch_space
 # The stages share their executors, whose heaps have grown to the full by the last. That leaves Python little room.
 BATCH_BYTES = 2 << 20
 REMEMBERED_WORD_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def in_small_batches(stage: Stage) -> Stage:
-    """Have Spark hand Python ``BATCH_BYTES`` at a time. A stage's result is computed later, so the setting stays."""
+    """Have Spark hand Python ``BATCH_BYTES`` at a time. Results are computed later, so only ``run`` undoes this."""
 
     @wraps(stage)
     def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
         return stage(spark, docs, sf_dir)
 
     return limited
@@ -82,9 +83,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    docs, usual_batches = read_documents(spark, sf_dir), spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual_batches)
     return docs
 
 
