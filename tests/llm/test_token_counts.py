@@ -64,14 +64,15 @@ def test_other_kinds_of_file_are_refused():
 
 
 def test_a_warm_cache_lets_little_beyond_its_misses_reach_the_shuffle(spark_as_if_large, tmp_path, monkeypatch):
-    def keeping(*arguments):
-        sieved.append(sieve(*arguments))
-        return sieved[-1]
+    def counting(*arguments):
+        passing = sieve(*arguments)
+        assert "SortMergeJoin" not in plan_of(passing)
+        sieved.append(passing.count())
+        return passing
 
     cache, texts = TokenCountCache(spark_as_if_large, f"{tmp_path}/cache", Tokenizer()), list(map(str, range(3_000)))
     sieved, sieve = [], module._sieved
-    monkeypatch.setattr(module, "_sieved", keeping)
+    monkeypatch.setattr(module, "_sieved", counting)
     cache.add_misses(documents(spark_as_if_large, texts[100:]))
     assert cache.add_misses(documents(spark_as_if_large, texts)) == 100
-    assert 100 <= sieved[0].count() < 200
-    assert "SortMergeJoin" not in plan_of(sieved[0])
+    assert 100 <= sieved[0] < 200
