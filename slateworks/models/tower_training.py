@@ -31,6 +31,7 @@ from slateworks.models.tower_math import (
 from slateworks.models.towers import Tower, category_input
 from slateworks.operators.model_inputs import (
     TOWER_FEATURES,
+    Scale,
     feature_statistics,
     item_log_q,
     read_scales,
@@ -142,7 +143,9 @@ def fit_towers(training: DataFrame, settings: TowerSettings = TowerSettings()) -
 
 
 def _random_towers(features: DataFrame, seed: int) -> list[Tower]:
-    scales, rng = read_scales(feature_statistics(features)), np.random.default_rng(seed)
+    """The scales are rounded, because their last bits depend on the order in which Spark added the rows."""
+    measured, rng = read_scales(feature_statistics(features)), np.random.default_rng(seed)
+    scales = {feature: Scale(*(float(f"{value:.9g}") for value in scale)) for feature, scale in measured.items()}
     categories = {"user": 0, "item": len(GENRES)}
     return [
         Tower(name, {feature: scales[feature] for feature in inputs}, Layers.random(len(inputs), categories[name], rng))
