@@ -86,17 +86,15 @@ class Attack(NamedTuple):
 
 @dataclass(frozen=True)
 class ClauseWeights:
-    """A target makes an insult count like ``target_repeats`` uses of it.
+    """A target makes an insult count like ``target_repeats`` uses of it. Negation and reporting are factors.
 
-    Without one it weighs at most ``untargeted_insult``, whatever was learned of the word. The last three are factors:
-    ``described`` for an insult after an article ("the trash"), and those for negation and reporting.
+    Without a target and after an article ("the trash") it likely names a thing, and counts like ``thing_repeats``.
     """
 
     target_repeats: float = 8
-    untargeted_insult: float = 0.45
+    thing_repeats: float = 0.25
     targeted_threat: float = 0.95
     untargeted_threat: float = 0.1
-    described: float = 0.25
     negated: float = 0.1
     reported: float = 0.2
 
@@ -112,7 +110,7 @@ def clause_grammar(weights: ClauseWeights) -> Transducer:
 
     def insult(after_article: bool, symbol: object) -> Iterator[Arc]:
         if isinstance(symbol, Insult):
-            alone = min(symbol.chance, weights.untargeted_insult) * (weights.described if after_article else 1)
+            alone = 1 - (1 - symbol.chance) ** (weights.thing_repeats if after_article else 1)
             yield proposal(Attack("insult", True, 1 - (1 - symbol.chance) ** weights.target_repeats), after_article)
             yield proposal(Attack("insult", False, alone), after_article)
         else:

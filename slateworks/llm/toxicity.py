@@ -69,9 +69,11 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_examples:
     """Learn the insults of a corpus, in any language, from at most ``max_examples`` rows of ``doc_id`` and ``toxic``.
 
     Each use of an insult is taken to make a text toxic with a chance of its own. The built-in insults are fitted
-    first, each drawn towards its prior. Then stems are added one by one, each for the toxic texts that those before it
-    leave unexplained, so the harmless words of a much copied toxic text are not learned. Every stem competes that is
-    used more in toxic examples than in clean ones. Of two with equal gains the longer wins, then the first by name.
+    first, each drawn towards its prior. They have harmless senses that a corpus may never show, so theirs stays
+    below ``THRESHOLD``. Then stems are added one by one, each for the toxic texts that those before it leave
+    unexplained, so the harmless words of a much copied toxic text are not learned. Every stem competes that has at
+    least three more uses in toxic examples than in clean ones. Of two with equal gains the longer wins, and
+    then the first by name.
 
     Null labels and labels without a document are ignored. An id with both labels is toxic, and of an id's texts one
     is read. Without any example the built-in model results.
@@ -98,7 +100,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     The score is the weight of the strongest clause or, if that is more, the chance of abuse in a stretch of typical
     length, from all attacks that are neither negated nor reported. So length neither hides an attack nor adds up to
     one, and a further insult never weakens a clause. The strongest attack counts only once however short the text, so
-    a lone word without a target never decides. A score of exactly ``THRESHOLD`` is toxic.
+    a lone word without a target decides only if it was learned as a slur. A score of exactly ``THRESHOLD`` is toxic.
 
     Null and empty texts score 0, and long texts are read to their end. Repeated rows get equal results, an empty
     table gives no rows, and the results replace input columns of their names.
@@ -212,6 +214,7 @@ class _Fit:
         """The chance of each built-in insult, fitted in turn beside the others. An unused one keeps the prior."""
         chances = ToxicityModel().insults
         prior = _PRIOR_USES * (_PRIOR_CHANCE * np.log(_CHANCES) + (1 - _PRIOR_CHANCE) * np.log1p(-_CHANCES))
+        prior[_CHANCES >= THRESHOLD] = -np.inf
         for stem in sorted(uses_of):
             self._explain(uses_of[stem], np.log1p(-chances[stem]))
         for stem in sorted(uses_of) * _SWEEPS:

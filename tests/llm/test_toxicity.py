@@ -126,7 +126,7 @@ def test_insults_are_learned_by_their_stem_but_not_the_other_words_of_a_copied_t
     labels = table(spark, [(number, int(text in toxic)) for number, text in enumerate(texts)], "doc_id long, toxic int")
     model = train_toxicity_model(documents(spark, texts), labels)
     assert set(model.insults) - set(ToxicityModel().insults) == {"grumb"}
-    unseen = ["you are a Grumbuz", "you are not a grumbuz", f"{prose('copied')} quince", "you idiot", "grumbuz"]
+    unseen = ["a Grumbuz", "not a grumbuz", f"{prose('copied')} quince", "you idiot", "idiot"]
     assert by_id(score_toxicity(documents(spark, unseen), model), "predicted") == [1, 0, 0, 1, 0]
 
 
