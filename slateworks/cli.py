@@ -332,7 +332,7 @@ def _serve(spark: SparkSession, args: Arguments) -> None:
     serving = LiveServing(spark, args.store, models, args.out, args.retrieval_mode, args.ranking_mode)
     serving.start(_topic(spark, args), requests, args.progress, args.every).awaitTermination()
     if args.flush_until:
-        serving.flush(args.progress, args.flush_until)
+        serving.flush(_topic(spark, args), args.progress, args.flush_until)
 
 
 @_command("serving-report", "data", "out")

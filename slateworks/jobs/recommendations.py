@@ -73,9 +73,11 @@ def answer_requests(
 def write_serving_reports(log: ServingLog, folder: str, since: date | None = None) -> dict[str, DataFrame]:
     """Replace the reports on a serving log under ``folder``, and return them by name.
 
-    The reports cover the days from ``since`` on, and the items' ``served_totals`` all days.
+    The reports cover the days from ``since`` on. Those days' served items are counted anew, as streams only append
+    calls, and ``served_totals`` adds up all days.
     """
     calls = log.read().where(F.col(log.day) >= since) if since else log.read()
+    log.recount(row[0] for row in calls.select(log.day).distinct().collect())
     reports = {
         "source_mix": serving_metrics.retrieval_source_mix(calls),
         "hourly_health": serving_metrics.hourly_serving_health(calls),

@@ -43,7 +43,7 @@ def serve_from_online_store(spark: SparkSession, data_dir: str) -> DataFrame:
     serving = LiveServing(spark, f"{folder}/store", ModelFolder(spark, data_dir), f"{folder}/answers")
     topic, requests = open_topic(spark, data_dir), stream_table(spark, data_dir, "rec_requests")
     serving.start(topic, requests, f"{folder}/progress").awaitTermination()
-    serving.flush(f"{folder}/progress")
+    serving.flush(topic, f"{folder}/progress")
     return serving.answers()
 
 

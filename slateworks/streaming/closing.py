@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from slateworks.functions.events import FUNNEL, funnel_counts, is_type
-from slateworks.functions.time import MINUTE, START_OF_TIME, floor_time, micros, shift
+from slateworks.functions.time import MINUTE, floor_time, micros, shift
 from slateworks.operators.relational import union_all
 from slateworks.operators.running_state import FATIGUE_LIFETIME, USER_LIFETIME
 from slateworks.sources import files
@@ -30,6 +30,8 @@ from slateworks.workspace import materialize
 
 MINUTE_GRACE = 15 * MINUTE
 
+_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+
 
 class ClosingJob(ABC):
     """A job whose tables are under ``path``. Its clock is the greatest ``ingested_at`` so far.
@@ -60,6 +62,8 @@ class ClosingJob(ABC):
 
     def start(self, log: LogFiles, progress_path: str, every: timedelta | None = None) -> list[StreamingQuery]:
         """Start or resume both streams. Without ``every``, the first has used up the log before the second begins."""
+        if self.spark.conf.get(_WATERMARK_POLICY).lower() != "min":
+            raise ValueError(f"{_WATERMARK_POLICY} must be min, or rows would be closed too early.")
 
         def write_feed(batch: DataFrame, batch_id: int) -> None:
             before, after = self._advance_clock(log, batch, batch_id, progress_path)
@@ -84,7 +88,7 @@ class ClosingJob(ABC):
         return read_or_empty(self.spark, f"{self.path}/closed", self.closed_schema)
 
     def _advance_clock(self, log: LogFiles, batch: DataFrame, batch_id: int, progress_path: str) -> list[Column]:
-        """The clock before and after a batch. It waits for unread files, and is stored so that a replay has the same."""
+        """The clock before and after a batch. It waits for unread files, and is stored for a replay."""
 
         def after(number: int) -> dict:
             return json.loads(files.read_note(self.spark, f"{progress_path}/clock/{number}") or "{}")
@@ -126,9 +130,10 @@ class ClosedMinutes(ClosingJob):
     def read(self) -> DataFrame:
         """Each minute's counts by ``kind``: on time and ``closed``, on time and still ``open``, or ``correction``."""
         closed = self.closed()
-        last_closed = closed.agg(F.coalesce(F.unix_micros(F.max("minute_start")), F.lit(START_OF_TIME))).first()[0]
         fed = read_or_empty(self.spark, f"{self.path}/feed", self.feed_schema, recursiveFileLookup=True)
-        still_open = _per_minute(fed.where(F.unix_micros("minute_start") > last_closed))
+        if (last_closed := closed.agg(F.unix_micros(F.max("minute_start"))).first()[0]) is not None:
+            fed = fed.where(F.col("minute_start") > F.timestamp_micros(F.lit(last_closed)))
+        still_open = _per_minute(fed.dropna(subset="minute_start"))
         kinds = {"closed": closed, "open": still_open, "correction": self.corrections.read()}
         marked = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
         return marked.select("minute_start", "kind", "events", *FUNNEL)

@@ -86,13 +86,16 @@ class LiveServing:
         both = topic.stream().unionByName(requests.select(*REQUEST.names), allowMissingColumns=True)
         return start_batches(both, write_batch, progress_path, every, self.store.path)
 
-    def flush(self, progress_path: str, until: datetime | None = None) -> None:
+    def flush(self, topic: Topic, progress_path: str, until: datetime | None = None) -> None:
         """After the stream has ended, answer the requests that still wait for a mark up to ``until``, or for any.
 
-        The caller vouches that the topic has no more messages up to then. The stream may be resumed afterwards.
+        The caller vouches that the topic will get no more messages up to then. Marks that a known backlog reaches
+        back to still wait. The stream may be resumed afterwards.
         """
-        due_before = epoch_micros(until) + 1 if until else END_OF_TIME
-        self._answer(self._waiting_room(progress_path).waiting(self.store.tables.batches() - 1, due_before))
+        last_batch = self.store.tables.batches() - 1
+        backlog = ArrivalOrder(topic, progress_path).horizon(last_batch)
+        due_before = min(epoch_micros(until) + 1, backlog) if until else backlog
+        self._answer(self._waiting_room(progress_path).waiting(last_batch, due_before))
 
     def answers(self) -> DataFrame:
         """One row per answered request and ``rank``, with its mark as ``answered_at``."""

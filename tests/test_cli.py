@@ -4,8 +4,10 @@ import pytest
 
 from slateworks import cli
 from slateworks.plans.inputs import read_calls, read_events
+from slateworks.plans.monitoring import consumer_lag_history
 from slateworks.schemas import EVENT, MESSAGE, REQUEST
 from slateworks.sources.event_log import EventLog
+from slateworks.streaming.closing import ClosedMinutes
 from slateworks.streaming.counters import UserStats
 from slateworks.streaming.responses import Responses
 from tests.builders import at, click, event, event_table, message, payload, values, write_table
@@ -65,6 +67,36 @@ def test_responses_follow_a_click_that_arrives_between_two_batches(run, spark, t
     assert values(read_calls(spark, str(store)), "served.item_id") == [["a"], ["b", "a"]]
 
 
+def test_the_live_path_is_served_looked_up_and_reported_on(run, spark, tmp_path):
+    places = {name: tmp_path / name for name in ("topic", "requests", "store", "models", "out", "progress")}
+    write_table(places["topic"] / "0.parquet", MESSAGE, [message(0, payload(click("c", at(), None)))])
+    write_table(places["requests"] / "0.parquet", REQUEST, [{"request_id": 1, "user_id": "u", "requested_at": at()}])
+    assert run("serve", **places, flush_until=at(minutes=5).isoformat()) == 0
+    assert run("serve", **places | {"progress": tmp_path / "foreign"}) == 1
+    assert run("serving-report", data=places["out"], out=tmp_path / "reports") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/reports/served_totals"), "item_id", "times_served") == [("i", 1)]
+    asked = {"store": places["store"], "requests": places["requests"], "now": at().isoformat()}
+    assert run("lookup", **asked, out=tmp_path / "features") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/features"), "found") == [False] + [True] * 4
+
+
+def test_a_log_is_ingested_with_records_closed_by_the_minute_and_put_in_the_catalog(run, spark, odd_dir, tmp_path):
+    topic, log, records = (tmp_path / name for name in ("topic", "log", "records"))
+    sent = [message(days, payload(event(f"e{days}", at(days=-days)))) for days in (0, 40)]
+    write_table(topic / "0.parquet", MESSAGE, sent)
+    assert run("sample-offsets", topic=topic, recorded=records) == 0
+    reader = {"quarantine": tmp_path / "bad", "progress": tmp_path / "progress", "records": records}
+    assert run("ingest", topic=topic, log=log, **reader) == 0
+    assert run("sample-offsets", topic=topic, recorded=records) == 0
+    assert values(consumer_lag_history(spark, str(records)), "total_lag") == [0, 41, 41, 41]
+
+    assert run("close-minutes", log=log, out=tmp_path / "minutes", progress=tmp_path / "closing") == 0
+    assert values(ClosedMinutes(spark, f"{tmp_path}/minutes").read(), "events") == [1, 1]
+    assert run("log-table", log=log, sql_name="ingested", now=at().isoformat()) == 0
+    assert values(spark.table("ingested"), "event_id") == ["e0"]
+    assert run("export-pipelines", models=odd_dir, out=tmp_path / "exported") == 0
+
+
 @pytest.mark.parametrize("command", [name for name, *_ in cli._commands])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit):

@@ -99,7 +99,7 @@ def test_a_request_waits_until_its_mark_has_passed_and_keeps_its_answer(spark, t
 
     assert answers_after(0, {"a": at()}) == []
     assert answers_after(1, {"b": at(), "c": at(microseconds=1)}) == [(0, "a"), (0, "b")]
-    serving.flush(progress, until=at(minutes=5))
+    serving.flush(FileTopic(spark, f"{tmp_path}/topic"), progress, until=at(minutes=5))
     assert values(serving.answers(), "request_id", "item_id") == [(0, "a"), (0, "b"), (1, "a"), (1, "b"), (1, "c")]
 
 
