@@ -74,16 +74,17 @@ def ctr_by_exposure(events: DataFrame, max_exposure: int = MAX_EXPOSURE) -> Data
 
 def _ctr_by_exposure(impressions: DataFrame, clicks: DataFrame, max_exposure: int) -> DataFrame:
     first_showings = top_per_group(impressions, ["session_id", "item_id"], TIME_ORDER, max_exposure, "exposure")
-    levels = _ctr_by(first_showings, clicks, "exposure").agg(
+    levels = _ctr_by(first_showings, clicks, "exposure", source=impressions).agg(
         F.collect_list(F.struct("*")).alias("levels"), F.min_by("ctr", "exposure").alias("first_ctr")
     )
     with_first = levels.select(F.inline("levels"), "first_ctr")
     return with_first.withColumn("relative_ctr", rate_or_zero("ctr", "first_ctr")).drop("first_ctr")
 
 
-def _ctr_by(impressions: DataFrame, clicks: DataFrame, key: str) -> DataFrame:
+def _ctr_by(impressions: DataFrame, clicks: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
     """An impression without a link counts as not clicked. It joins by its own id only to keep nulls from piling up."""
-    labelled = with_label(impressions, clicks, link=F.coalesce("impression_id", "event_id"))
+    link = F.coalesce("impression_id", "event_id")
+    labelled = with_label(impressions, clicks, link, impressions if source is None else source)
     clicked = F.count_if((F.col("label") == 1) & F.col("impression_id").isNotNull())
     counts = labelled.groupBy(key).agg(F.count("*").alias("impressions"), clicked.alias("clicked"))
     return counts.withColumn("ctr", F.col("clicked") / F.col("impressions"))

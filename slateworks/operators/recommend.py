@@ -3,7 +3,8 @@
 A user's requests share one list, except that a flood of them is split so that no task has to answer them all.
 All that is known of a user, fatigue too, is attached before their pool is unnested. So the far more numerous
 candidate rows are scored and cut to the top k where they were made, unless the items' state is too large to
-broadcast; then they go once to their items and back.
+broadcast; then they go once to their items, salted, and back. The fatigue of an account that has seen too many items
+for one row is looked up pair by pair in the same way.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from slateworks.models.trees import TreeRanker
 from slateworks.operators import running_state
 from slateworks.operators.candidates import BLEND_SIZE, POOL_SIZE, RetrievalMode, Retriever, candidate_pools, clicks_in
 from slateworks.operators.model_inputs import RANKER_FEATURES, with_ranker_features
-from slateworks.operators.relational import broadcast_if_small, join_salted, join_summary, top_per_group, with_salt
+from slateworks.operators.relational import join_salted, join_stored, join_summary, top_per_group, with_salt
 from slateworks.operators.time_filters import events_since
 from slateworks.schemas import SERVED_ITEM, SERVING_LOG
 from slateworks.workspace import materialize, side_by_side
@@ -32,6 +33,7 @@ MODEL_REASON = "ranker"
 HEURISTIC_REASON = "online_ctr x fatigue x affinity"
 
 REQUESTS_PER_LIST = 1_000
+SEEN_ITEMS_PER_ROW = 5_000
 
 _PROFILE = ["user_id", "impressions", "clicks", "category_clicks"]
 
@@ -126,17 +128,22 @@ class Recommender:
 
     def candidates(self, askers: DataFrame, key: str) -> DataFrame:
         """One row per candidate of each of ``askers``, which have a ``user_id`` and a ``key`` of their own."""
+        usual, excessive = _divided_fatigue(self.state.fatigue)
         seen_items = F.map_from_entries(F.collect_list(F.struct("item_id", "seen")))
-        fatigue = self.state.fatigue.groupBy("user_id").agg(seen_items.alias("seen"))
+        fatigue = usual.groupBy("user_id").agg(seen_items.alias("seen"))
         known = with_user_context(askers, self.state.users.select(*_PROFILE).join(fatigue, "user_id", "left"))
         sizes = self.pool_size, self.blend_size
         pools = candidate_pools(known, key, self.state.items, self.retriever, self.retrieval_mode, *sizes)
-        return pools.withColumn("seen", F.zeroifnull(F.try_element_at("seen", "item_id")))
+        seen, columns = F.try_element_at("seen", "item_id"), pools.columns
+        if excessive is not None:
+            pools = join_stored(pools, excessive.withColumnRenamed("seen", "pair_seen"), running_state.PAIR)
+            seen = F.coalesce(seen, "pair_seen")
+        return pools.withColumn("seen", F.zeroifnull(seen)).select(*columns)
 
     def with_features(self, candidates: DataFrame) -> DataFrame:
         """Add the ranker's features and the unrounded ``heuristic``, from running state. Missing counts are 0."""
         items = self.state.items.withColumnsRenamed({"impressions": "item_impressions", "clicks": "item_clicks"})
-        counters = candidates.join(broadcast_if_small(items), "item_id", "left").withColumns(
+        counters = join_stored(candidates, items, "item_id").withColumns(
             {
                 "is_new_user": F.col("cold_start"),
                 "item_impressions_before": F.zeroifnull("item_impressions"),
@@ -194,3 +201,14 @@ class Recommender:
         answers = asked.join(flags, "list_id", "left").join(lists, "list_id", "left")
         served = F.slice(F.coalesce("best", F.array()), 1, F.col("k"))
         return answers.withColumns({"call_id": F.col("request_id"), "served": served})
+
+
+def _divided_fatigue(fatigue: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs of the users who have at most ``SEEN_ITEMS_PER_ROW``, and those of all others, if there are any."""
+    pairs = fatigue.select(*running_state.PAIR, "seen")
+    busy = pairs.groupBy("user_id").count().where(F.col("count") > SEEN_ITEMS_PER_ROW)
+    if busy.isEmpty():
+        return pairs, None
+    marked = materialize(join_salted(pairs, busy, "user_id", ["item_id"], "left", counts=busy), "fatigue-by-size")
+    is_usual = F.col("count").isNull()
+    return marked.where(is_usual).drop("count"), marked.where(~is_usual).drop("count")

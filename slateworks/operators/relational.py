@@ -2,15 +2,18 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slateworks.workspace import shuffle_partitions, task_slots
+from slateworks.workspace import materialize, shuffle_partitions, task_slots
 
 ROWS_PER_SALT = 20_000
+BROADCAST_BYTES = 64 << 20
 
 _HOT_KEYS_PER_PARTITION = 4
+_DRAWS_PER_SALT = 20
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
@@ -23,10 +26,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Colu
     return rows.join(summary.hint("rebalance"), on, how)
 
 
-def broadcast_if_small(stored: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
-    """Mark a stored table for broadcast if it measures at most ``max_bytes`` as JSON, which is more than in memory."""
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+def join_stored(
+    rows: DataFrame, stored: DataFrame, on: str | list[str], how: str = "left", row_id: Sequence[str] = ()
+) -> DataFrame:
+    """Join ``rows`` to a stored table, by broadcast if that is small and otherwise by :func:`join_salted`.
+
+    Small is at most ``BROADCAST_BYTES`` as JSON. Salting reads ``rows`` twice. So they are stored first, unless the
+    caller knows that to be cheap and names the ``row_id`` columns that tell them apart.
+    """
+    if (stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), on, how)
+    number = unused_name(rows, "_row")
+    if not row_id:
+        rows, row_id = materialize(rows.withColumn(number, F.monotonically_increasing_id()), "numbered"), [number]
+    return join_salted(rows, stored, on, row_id, how, counts=estimated_counts(rows, on, row_id)).drop(number)
 
 
 def with_salt(rows: DataFrame, key: str, row_id: str, rows_per_salt: int) -> DataFrame:
@@ -39,27 +52,46 @@ def with_salt(rows: DataFrame, key: str, row_id: str, rows_per_salt: int) -> Dat
     return join_summary(rows, hot, key).select(*rows.columns, salt.alias("salt"))
 
 
+def estimated_counts(rows: DataFrame, on: str | list[str], row_id: Sequence[str]) -> DataFrame:
+    """A ``count`` per key that is good enough to find the hot ones, at a thousandth of the shuffle of an exact one.
+
+    Rows are drawn by a hash of their key and ``row_id``, so a repeated task draws the same.
+    """
+    keys, one_in = _names(on), ROWS_PER_SALT // _DRAWS_PER_SALT
+    drawn = rows.where(F.pmod(F.xxhash64(*keys, *row_id), one_in) == 0)
+    return drawn.groupBy(*keys).agg((one_in * F.count("*")).alias("count"))
+
+
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, key: str, row_id: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    row_id: Sequence[str],
+    how: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """A ``left`` or ``inner`` join that deals the rows of a hot ``key`` to many tasks, whatever the session's settings.
+    """A ``left``, ``left_semi`` or ``inner`` join that deals a hot key's rows to many tasks, whatever the settings.
 
-    The keys of ``rows`` are counted first, and the ``lookup`` rows of the most frequent are copied once per salt. Those
-    keys are broadcast, and there are at most four per shuffle partition: any other has under a quarter of a
-    partition's share of the rows.
+    The keys of ``rows`` are counted first, unless the caller has ``counts`` of them; wrong ones change only the speed.
+    The ``lookup`` rows of the most frequent keys are copied once per salt. Those keys are broadcast, and there are at
+    most four per shuffle partition: any other has under a quarter of a partition's share of the rows. Rows with a
+    null key match nothing, and are dealt to all partitions.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(key).count().where(F.col("count") > rows_per_salt)
-    hottest = counts.orderBy(F.desc("count"), key).limit(_HOT_KEYS_PER_PARTITION * partitions)
+    keys, partitions = _names(on), shuffle_partitions(rows.sparkSession)
+    salt, salts = unused_name(rows, "_salt"), unused_name(rows, "_salts")
+    counts = (rows.groupBy(*keys).count() if counts is None else counts).where(F.col("count") > rows_per_salt)
+    hottest = counts.orderBy(F.desc("count"), *keys).limit(_HOT_KEYS_PER_PARTITION * partitions)
     needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(partitions))
-    hot, salts = F.broadcast(hottest.select(key, needed.alias("_salts"))), F.coalesce("_salts", F.lit(1))
+    hot, copies = F.broadcast(hottest.select(*keys, needed.alias(salts))), F.coalesce(salts, F.lit(1))
 
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        return table.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+    def salted(table: DataFrame, value: Column) -> DataFrame:
+        return table.join(hot, keys, "left").withColumn(salt, value).drop(salts)
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*row_id), salts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    has_null = reduce(or_, map(F.isnull, keys))
+    dealt = salted(rows, F.pmod(F.xxhash64(*row_id), F.when(has_null, partitions).otherwise(copies)))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
@@ -126,3 +158,7 @@ def with_totals(rows: DataFrame, *one_row_tables: DataFrame) -> DataFrame:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same column names."""
     return reduce(lambda left, right: left.unionByName(right), tables)
+
+
+def _names(on: str | list[str]) -> list[str]:
+    return [on] if isinstance(on, str) else on

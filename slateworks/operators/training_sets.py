@@ -11,7 +11,7 @@ from slateworks.functions.events import is_trainable, is_type
 from slateworks.functions.scores import smoothed_rate
 from slateworks.functions.time import DAY, instant, utc_date
 from slateworks.operators.ordering import RowSample, Total, comes_before, totals_before, value_at_place
-from slateworks.operators.relational import join_salted, join_summary
+from slateworks.operators.relational import estimated_counts, join_salted
 from slateworks.operators.time_filters import trailing_window
 from slateworks.schemas import EVENT_KEY, GENRES, TIME_ORDER
 from slateworks.workspace import materialize
@@ -34,11 +34,21 @@ def with_history_order(events: DataFrame) -> DataFrame:
     return events.withColumn("is_outcome", ~is_type("impression"))
 
 
-def with_label(impressions: DataFrame, events: DataFrame, link: Column | None = None) -> DataFrame:
-    """Add ``label``: 1 if any click, at any time, points at ``link``, by default the impression's ``event_id``."""
-    clicked = events.where(is_type("click")).select(F.col("impression_id").alias("_clicked")).dropna().distinct()
-    joined = join_summary(impressions, clicked, (F.col("event_id") if link is None else link) == F.col("_clicked"))
-    return joined.withColumn("label", F.col("_clicked").isNotNull().cast("int")).drop("_clicked")
+def with_label(
+    impressions: DataFrame, events: DataFrame, link: Column | None = None, source: DataFrame | None = None
+) -> DataFrame:
+    """Add ``label``: 1 if any click, at any time, points at ``link``, by default the impression's ``event_id``.
+
+    A broken client may give all its impressions one id. Such ids are salted. To compute ``impressions`` only once,
+    they are looked for in the ``source`` that those come from, by default the impressions among ``events``.
+    """
+    link = F.col("event_id") if link is None else link
+    clicked = events.where(is_type("click")).select(F.col("impression_id").alias("_link")).dropna().distinct()
+    source = events.where(is_type("impression")) if source is None else source
+    counts = estimated_counts(source.withColumn("_link", link), "_link", EVENT_KEY)
+    linked, labels = impressions.withColumn("_link", link), clicked.withColumn("_clicked", F.lit(1))
+    joined = join_salted(linked, labels, "_link", EVENT_KEY, "left", counts=counts)
+    return joined.withColumn("label", F.zeroifnull("_clicked")).drop("_link", "_clicked")
 
 
 def labelled_impressions(events: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from slateworks.operators import recommend, relational
 from slateworks.operators.recommend import Recommender, ServingState
-from slateworks.operators.relational import join_salted, join_summary
-from slateworks.operators.training_sets import latest_item_features
+from slateworks.operators.relational import join_salted, join_stored, join_summary
+from slateworks.operators.training_sets import labelled_impressions, latest_item_features
+from slateworks.plans import serving
 from slateworks.sources.event_log import EventLog
 from tests.builders import at, click, event, event_table, values
+from tests.comparison import assert_same_rows, defined_rows
 
 IS_HOT = "id % 3 = 0"
 
@@ -39,6 +42,12 @@ def splitting(spark):
     )
 
 
+@pytest.fixture
+def unaided(spark):
+    """A session that neither broadcasts a table nor splits a partition by itself."""
+    return session_with(spark, autoBroadcastJoinThreshold=-1, shuffle_partitions=32, adaptive_enabled=False)
+
+
 def splits_a_join(result, capsys):
     result.collect()
     result.explain()
@@ -67,6 +76,53 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution_and_equals_a
     assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_null_keys_are_spread_and_wrong_counts_change_no_row(unaided, how):
+    keys = ["key", "kind"]
+    rows = unaided.range(3_000).selectExpr(f"if({IS_HOT}, NULL, id % 100) AS key", "id % 3 AS kind", "id", "1 AS _salt")
+    lookup = unaided.range(90).selectExpr("nullif(id, 5) AS key", "id % 3 AS kind", "-id AS value")
+    wrong = lookup.select(*keys, F.lit(10**9).alias("count"))
+    joined = join_salted(rows, lookup, keys, ["id"], how, counts=wrong)
+    assert Counter(joined.collect()) == Counter(rows.join(lookup, keys, how).collect())
+    assert largest_share(joined, F.spark_partition_id()) < 0.2
+
+
+def test_a_stored_table_that_is_too_large_to_broadcast_is_joined_with_salt(unaided, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 100)
+    rows = unaided.range(600_000).selectExpr(f"if({IS_HOT}, 0, id % 999) AS key")
+    joined = join_stored(rows, unaided.range(999).selectExpr("id AS key", "-id AS value"), "key")
+    assert joined.columns == ["key", "value"]
+    assert values(joined.groupBy(F.expr("key + value")).count()) == [(0, 600_000)]
+    assert largest_share(joined, F.spark_partition_id()) < 0.2
+
+
+def test_impressions_that_share_one_id_are_labelled_by_many_tasks(unaided):
+    own = {"event_id": F.expr(f"string(if({IS_HOT}, 0, id))"), "ts": F.timestamp_seconds("id")}
+    fields = {name: F.lit(value) for name, value in event("e", at()).items()} | own
+    clicks = event_table(unaided, *(click(f"c{number}", at(), on=shown) for number, shown in enumerate("001")))
+    labelled = labelled_impressions(unaided.range(600_000).withColumns(fields).drop("id").unionByName(clicks))
+    tasks = labelled.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.sum("label"))
+    _, sizes, clicked = zip(*tasks.collect())
+    assert (sum(sizes), sum(clicked)) == (600_000, 200_001)
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [relational.BROADCAST_BYTES, 0])
+def test_fatigue_that_outgrows_a_row_gives_the_same_features(spark, odd_dir, monkeypatch, broadcast_bytes):
+    def keeping(fatigue):
+        parts.extend(divide(fatigue))
+        return parts
+
+    parts, divide = [], recommend._divided_fatigue
+    monkeypatch.setattr(recommend, "_divided_fatigue", keeping)
+    monkeypatch.setattr(recommend, "SEEN_ITEMS_PER_ROW", 2)
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
+    features = serving.candidate_serving_features(spark, odd_dir).toArrow()
+    assert_same_rows(features, defined_rows("candidate_serving_features", odd_dir))
+    usual, excessive = (values(part.groupBy("user_id").count(), "count") for part in parts)
+    assert max(usual) <= 2 < min(excessive)
+
+
 def test_a_flood_of_requests_from_one_user_is_answered_by_many_tasks(spark):
     session = session_with(spark, autoBroadcastJoinThreshold=-1, adaptive_coalescePartitions_enabled=False)
     requests = session.range(60_000).selectExpr("id AS request_id", f"string(if({IS_HOT}, 0, id)) AS user_id", "1 AS k")
