@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from slateworks.operators.relational import unused_name
+from slateworks.operators.relational import join_salted, unused_name
 
 SLICE_BYTES = 3 << 20
 MAX_PARTITIONS = 1 << 16
@@ -39,15 +39,25 @@ def with_fields(rows: DataFrame, results: Column) -> DataFrame:
 
 
 def join_findings(
-    rows: DataFrame, key: Column, findings: DataFrame, results: Callable[[Column], dict[str, Column]]
+    rows: DataFrame,
+    key: Column,
+    findings: DataFrame,
+    results: Callable[[Column], dict[str, Column]],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Look each row up in ``findings``, which has at most one row per ``key``, and add the ``results`` of that.
 
-    ``results`` gets the finding as a struct, or null where there is none.
+    ``results`` gets the finding as a struct, or null where there is none. Where many rows may share a key, ``counts``
+    gives each ``key`` its ``count``, and the rows of hot keys are salted by ``doc_id``.
     """
     key_name, found = unused_name(rows, "key"), unused_name(rows, "found")
     packed = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(found))
-    joined = rows.withColumn(key_name, key).join(packed, key_name, "left")
+    keyed = rows.withColumn(key_name, key)
+    if counts is None:
+        joined = keyed.join(packed, key_name, "left")
+    else:
+        counts = counts.withColumnRenamed("key", key_name)
+        joined = join_salted(keyed, packed, key_name, ["doc_id"], "left", counts=counts)
     return joined.withColumns(results(F.col(found))).drop(key_name, found)
 
 

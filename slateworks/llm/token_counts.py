@@ -25,16 +25,17 @@ class TokenCountCache:
     def count_tokens(self, documents: DataFrame) -> DataFrame:
         """Add ``n_bytes`` (UTF-8) and ``n_tokens``, after storing the counts that the cache lacks.
 
-        A null or empty text has 0 of both, and long texts are counted whole. Repeated rows all stay, and ids play
-        no part. An empty table stores and returns nothing. The results replace input columns of their names.
+        A null or empty text has 0 of both, and long texts are counted whole. Repeated rows all stay. ``doc_id`` only
+        deals a much copied text to many tasks, and may be null or repeated. An empty table stores and returns
+        nothing. The results replace input columns of their names.
         """
-        self.add_misses(documents)
-        counts = self._stored().groupBy(F.col("content_digest").alias("key")).agg(F.min("n_tokens").alias("n_tokens"))
+        contents = self._contents(documents)
+        copies = materialize(contents.groupBy("content_digest").count(), "copies")
+        self._encode_absent(contents, copies.drop("count"))
+        known = self._stored().groupBy(F.col("content_digest").alias("key")).agg(F.min("n_tokens").alias("n_tokens"))
         sized = documents.withColumn("n_bytes", F.octet_length(whole_text()).cast("long"))
-        # The rebalance ends the aggregate's stage, so that Spark can split the partition of a much copied text.
-        return join_findings(
-            sized, digest(self._content()), counts.hint("rebalance"), lambda found: {"n_tokens": found["n_tokens"]}
-        )
+        key, counts = digest(self._content()), copies.toDF("key", "count")
+        return join_findings(sized, key, known, lambda found: {"n_tokens": found["n_tokens"]}, counts)
 
     def add_misses(self, documents: DataFrame) -> int:
         """Encode each distinct content without a stored count, append the counts, and return how many there were.
@@ -42,10 +43,12 @@ class TokenCountCache:
         The misses are found from digests alone, and a bitmap of them picks their texts out during the scan. So a
         corpus that is mostly known shuffles hardly any text.
         """
+        contents = self._contents(documents)
+        return self._encode_absent(contents, contents.select("content_digest").distinct())
+
+    def _encode_absent(self, contents: DataFrame, wanted: DataFrame) -> int:
         encode = self.tokenizer.for_tasks(self.spark)
-        contents = documents.select(self._content().alias("text")).withColumn("content_digest", digest(F.col("text")))
         with scratch_space(self.spark):
-            wanted = contents.select("content_digest").distinct()
             misses = materialize(wanted.join(self._stored(), "content_digest", "left_anti"), "misses")
             if missing := misses.count():
                 likely = contents if self._stored().isEmpty() else _sieved(contents, misses, missing)
@@ -60,6 +63,9 @@ class TokenCountCache:
                 append_files(entries.write.partitionBy("tokenizer_version"), self.path)
         return missing
 
+    def _contents(self, documents: DataFrame) -> DataFrame:
+        return documents.select(self._content().alias("text")).withColumn("content_digest", digest(F.col("text")))
+
     def _content(self) -> Column:
         """The text in a normal form that has the same count: single spaces, if the tokenizer ignores spacing."""
         if not self.tokenizer.ignores_spacing:

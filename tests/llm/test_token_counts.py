@@ -76,3 +76,15 @@ def test_a_warm_cache_lets_little_beyond_its_misses_reach_the_shuffle(spark_as_i
     cache.add_misses(documents(spark_as_if_large, texts[100:]))
     assert cache.add_misses(documents(spark_as_if_large, texts)) == 100
     assert 100 <= sieved[0] < 200
+
+
+def test_the_copies_of_one_text_meet_their_count_in_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    for name, value in {"autoBroadcastJoinThreshold": -1, "shuffle.partitions": 16, "adaptive.enabled": False}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    rows = session.range(300_000).selectExpr("id AS doc_id", "'one copied text' AS text", "7 AS _salt")
+    counted = TokenCountCache(session, f"{tmp_path}/cache", Tokenizer()).count_tokens(rows)
+    tasks = counted.withColumn("task", F.spark_partition_id()).groupBy("task", "n_tokens", "_salt").count().collect()
+    assert {(task["n_tokens"], task["_salt"]) for task in tasks} == {(len(library_ids("one copied text")), 7)}
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == 300_000 > 3 * max(sizes)
