@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slateworks.llm.columns import join_findings, row_key, whole_text, with_fields
 from slateworks.llm.words import NOT_SPACE
-from slateworks.operators.relational import join_summary
+from slateworks.operators.relational import join_stored, join_summary
 from slateworks.workspace import materialize
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -106,7 +106,8 @@ def _removals(documents: DataFrame, key: Column, host: Column, rules: QualityRul
     boilerplate = join_summary(repeated, host_sizes, "host").where((seen > rules.max_line_documents) | widespread)
 
     frequent = materialize(boilerplate.select("host", "line").hint("rebalance"), "boilerplate")
-    removed = lines.join(frequent, ["host", "line"], "left_semi").select("key", "number", "n_words").distinct()
+    removed = join_stored(lines, frequent, ["host", "line"], "left_semi", row_id=["key", "number"])
+    removed = removed.select("key", "number", "n_words").distinct()
     return removed.groupBy("key").agg(F.collect_list("number").alias("lines"), F.sum("n_words").alias("n_words"))
 
 

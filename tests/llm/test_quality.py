@@ -8,6 +8,7 @@ import pytest
 from slateworks.llm.definitions import QUALITY_RULES_SQL
 from slateworks.llm.quality import QualityRules, apply_quality_rules, measure_texts
 from slateworks.llm.queries import quality_rules
+from slateworks.operators import relational
 from tests.builders import values
 from tests.comparison import assert_same_rows, plan_of, recorded_frames
 from tests.llm.corpus import by_id, documents, prose, sql_rows, table
@@ -58,7 +59,8 @@ def test_the_query_matches_its_definition_and_runs_no_python(spark_as_if_large,
     assert not re.search("Python|Pandas|Arrow", "".join(map(plan_of, frames)))
 
 
-def test_random_pages_lose_the_lines_that_counting_them_one_by_one_finds(spark):
+@pytest.mark.parametrize("broadcast_bytes", [relational.BROADCAST_BYTES, 0])
+def test_random_pages_lose_the_lines_that_counting_them_one_by_one_finds(spark, monkeypatch, broadcast_bytes):
     def normal(line):
         return re.sub("[0-9]+", "0", line.lower()).split()
 
@@ -67,6 +69,7 @@ def test_random_pages_lose_the_lines_that_counting_them_one_by_one_finds(spark):
         seen = sum(normal(line) in map(normal, lines) for lines in pages)
         return bool(normal(line)) and (seen > 20 or (100 * seen > 5 * len(pages) and seen >= 5))
 
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
     rng, lines = Random(0), ["", "Page 1", "page  22", *(prose(seed, seed % 5 + 1) for seed in range(60))]
     pages = ["\n".join(rng.choices(lines, k=rng.randrange(1, 7))) for _ in range(150)]
     rows = [(doc_id, rng.choice(["big", "big", "big", "small", None]), text) for doc_id, text in enumerate(pages)]
