@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slateworks.llm.columns import analyse_texts, digest, join_findings, row_key, small_batches, whole_text
 from slateworks.llm.words import WordSplitter, hash_runs, hash_words, whole_runs
-from slateworks.operators.relational import join_salted, join_summary
+from slateworks.operators.relational import join_salted, join_stored
 from slateworks.workspace import materialize
 
 WINDOW = 10
@@ -50,7 +50,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with their columns unchanged."""
     hits, item_windows = _candidate_windows(documents, benchmark, window, gram)
-    shared = join_summary(hits, item_windows.select(*_WINDOW_KEY).distinct(), _WINDOW_KEY, "left_semi")
+    shared = _also_in(hits, item_windows, _WINDOW_KEY)
     tainted = materialize(shared.select("key").distinct(), "tainted")
     return documents.join(tainted, row_key() == tainted["key"], "left_anti")
 
@@ -78,8 +78,12 @@ def _candidate_windows(documents: DataFrame, benchmark: DataFrame, window: int,
 
     texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
     document_prints = _fingerprints(texts, widths, gram, _sieve(item_prints))
-    hits = join_summary(document_prints, item_prints.select("fingerprint").distinct(), "fingerprint", "left_semi")
-    return _extend(hits), _extend(item_prints)
+    return _extend(_also_in(document_prints, item_prints, ["fingerprint"])), _extend(item_prints)
+
+
+def _also_in(found: DataFrame, benchmark: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose ``keys`` the benchmark has too. One passage may be in any share of the documents."""
+    return join_stored(found, materialize(benchmark.select(*keys).distinct(), "item-keys"), keys, "left_semi")
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
@@ -91,7 +95,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int, gram: int
     hits, item_windows = _candidate_windows(documents, benchmark, window, gram)
     owned = item_windows.groupBy(*_WINDOW_KEY).agg(F.sort_array(F.collect_set("key")).alias("item_ids"))
     owned = materialize(owned.withColumn("owners", digest(F.to_json("item_ids"))), "item-windows")
-    shared = hits.join(owned.drop("item_ids"), _WINDOW_KEY)
+    shared = join_stored(hits, owned.drop("item_ids"), _WINDOW_KEY, "inner")
     grouped = shared.groupBy("key").agg(
         F.collect_set(F.struct("start", "width")).alias("windows"), F.collect_set("owners").alias("owners")
     )

@@ -9,7 +9,8 @@ import pytest
 from slateworks.llm import decontamination
 from slateworks.llm.decontamination import drop_contaminated, find_contamination, winnow
 from slateworks.llm.definitions import BENCHMARK_CONTAMINATION_SQL
-from slateworks.llm.queries import benchmark_contamination
+from slateworks.llm.queries import benchmark_contamination, read_corpus_table
+from slateworks.operators import relational
 from tests.comparison import assert_same_rows, plan_of, recorded_frames
 from tests.llm.corpus import by_id, documents, prose, sql_rows, table, words
 
@@ -69,6 +70,14 @@ def test_the_query_matches_its_definition(spark, folder, request):
     assert_same_rows(benchmark_contamination(spark, data_dir).toArrow(), expected)
 
 
+def test_a_benchmark_that_is_too_large_to_broadcast_finds_the_same(spark_as_if_large, awkward_dir, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    expected = sql_rows(BENCHMARK_CONTAMINATION_SQL, awkward_dir)
+    assert_same_rows(benchmark_contamination(spark_as_if_large, awkward_dir).toArrow(), expected)
+    tables = (read_corpus_table(spark_as_if_large, awkward_dir, name) for name in ("documents", "benchmark"))
+    assert drop_contaminated(*tables).count() == expected["contaminated"].to_pylist().count(False)
+
+
 def test_an_instruction_that_all_share_pairs_no_documents_with_items(spark):
     texts, items = ([f"{prose('instruction', 12)} {side}{number}" for number in range(300)] for side in "di")
     with recorded_frames() as frames:
