@@ -9,7 +9,7 @@ from slateworks.functions.events import WARM_IMPRESSIONS, funnel_counts, is_cold
 from slateworks.functions.scores import rate_or_zero
 from slateworks.functions.time import utc_date, utc_hour
 from slateworks.operators.ordering import Total, totals_before
-from slateworks.operators.relational import join_summary, top_per_group, union_all
+from slateworks.operators.relational import ROWS_PER_SALT, join_summary, top_per_group, union_all
 from slateworks.operators.training_sets import HISTORY_ORDER, with_history_order, with_label
 from slateworks.schemas import TIME_ORDER
 from slateworks.workspace import materialize
@@ -72,20 +72,21 @@ def ctr_by_exposure(events: DataFrame, max_exposure: int = MAX_EXPOSURE) -> Data
     return _ctr_by_exposure(events.where(is_type("impression")), events, max_exposure)
 
 
-def _ctr_by_exposure(impressions: DataFrame, clicks: DataFrame, max_exposure: int) -> DataFrame:
+def _ctr_by_exposure(
+    impressions: DataFrame, clicks: DataFrame, max_exposure: int, link_counts: DataFrame | None = None
+) -> DataFrame:
     first_showings = top_per_group(impressions, ["session_id", "item_id"], TIME_ORDER, max_exposure, "exposure")
-    levels = _ctr_by(first_showings, clicks, "exposure", source=impressions).agg(
+    levels = _ctr_by(first_showings, clicks, "exposure", link_counts).agg(
         F.collect_list(F.struct("*")).alias("levels"), F.min_by("ctr", "exposure").alias("first_ctr")
     )
     with_first = levels.select(F.inline("levels"), "first_ctr")
     return with_first.withColumn("relative_ctr", rate_or_zero("ctr", "first_ctr")).drop("first_ctr")
 
 
-def _ctr_by(impressions: DataFrame, clicks: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
-    """An impression without a link counts as not clicked. It joins by its own id only to keep nulls from piling up."""
-    link = F.coalesce("impression_id", "event_id")
-    labelled = with_label(impressions, clicks, link, impressions if source is None else source)
-    clicked = F.count_if((F.col("label") == 1) & F.col("impression_id").isNotNull())
+def _ctr_by(impressions: DataFrame, clicks: DataFrame, key: str, link_counts: DataFrame | None = None) -> DataFrame:
+    """An impression without a link counts as not clicked."""
+    labelled = with_label(impressions, clicks, "impression_id", link_counts)
+    clicked = F.count_if(F.col("label") == 1)
     counts = labelled.groupBy(key).agg(F.count("*").alias("impressions"), clicked.alias("clicked"))
     return counts.withColumn("ctr", F.col("clicked") / F.col("impressions"))
 
@@ -137,12 +138,13 @@ def log_checks(events: DataFrame, catalog: DataFrame, thresholds: Thresholds = T
     links, items, hours = _tallies(events)
     impressions = events.where(is_type("impression"))
     clicks = links.where(F.col("clicks") > 0).select("impression_id", F.lit("click").alias("event_type"))
+    link_counts = links.select("impression_id", F.col("impressions").alias("count"))
     reports = union_all(
         [
             _integrity_checks(links),
             _catalog_check(items, catalog),
-            _position_check(_ctr_by(impressions, clicks, "position"), thresholds),
-            _fatigue_check(_ctr_by_exposure(impressions, clicks, MAX_EXPOSURE), thresholds),
+            _position_check(_ctr_by(impressions, clicks, "position", link_counts), thresholds),
+            _fatigue_check(_ctr_by_exposure(impressions, clicks, MAX_EXPOSURE, link_counts), thresholds),
             _daily_cycle_check(hours, thresholds),
         ]
     )
@@ -165,13 +167,13 @@ def _report(rows: DataFrame, *checks: Column) -> DataFrame:
 
 
 def _tallies(events: DataFrame) -> list[DataFrame]:
-    """Funnel counts per ``impression_id`` that has an outcome, per ``item_id``, and per ``hour_of_day``."""
+    """Funnel counts per ``impression_id`` that has an outcome or is hot, per ``item_id``, and per ``hour_of_day``."""
     keys = ["impression_id", "item_id", "hour_of_day"]
     tallied_by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys]).alias("tallied_by")
     grouped = events.withColumn("hour_of_day", utc_hour("ts")).groupingSets([[key] for key in keys], *keys)
     counts = grouped.agg(tallied_by, *funnel_counts("impressions", "clicks", "purchases"))
     wanted = (F.col("tallied_by") != "impression_id") | (F.col("clicks") + F.col("purchases") > 0)
-    tallies = materialize(counts.where(wanted), "tallies")
+    tallies = materialize(counts.where(wanted | (F.col("impressions") > ROWS_PER_SALT)), "tallies")
     return [tallies.where(F.col("tallied_by") == key) for key in keys]
 
 

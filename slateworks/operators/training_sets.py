@@ -35,19 +35,18 @@ def with_history_order(events: DataFrame) -> DataFrame:
 
 
 def with_label(
-    impressions: DataFrame, events: DataFrame, link: Column | None = None, source: DataFrame | None = None
+    impressions: DataFrame, events: DataFrame, link: str = "event_id", counts: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``label``: 1 if any click, at any time, points at ``link``, by default the impression's ``event_id``.
+    """Add ``label``: 1 if any click, at any time, points at the impression's ``link``.
 
-    A broken client may give all its impressions one id. Such ids are salted. To compute ``impressions`` only once,
-    they are looked for in the ``source`` that those come from, by default the impressions among ``events``.
+    A broken client may give all its impressions one id. Such ids are salted. They are found from the ``count`` of
+    each link in ``counts``, or else from a sample of ``events``, so ``impressions`` is computed only once.
     """
-    link = F.col("event_id") if link is None else link
+    if counts is None:
+        counts = estimated_counts(events.where(is_type("impression")), link, EVENT_KEY)
     clicked = events.where(is_type("click")).select(F.col("impression_id").alias("_link")).dropna().distinct()
-    source = events.where(is_type("impression")) if source is None else source
-    counts = estimated_counts(source.withColumn("_link", link), "_link", EVENT_KEY)
-    linked, labels = impressions.withColumn("_link", link), clicked.withColumn("_clicked", F.lit(1))
-    joined = join_salted(linked, labels, "_link", EVENT_KEY, "left", counts=counts)
+    linked, labels = impressions.withColumn("_link", F.col(link)), clicked.withColumn("_clicked", F.lit(1))
+    joined = join_salted(linked, labels, "_link", EVENT_KEY, "left", counts=counts.withColumnRenamed(link, "_link"))
     return joined.withColumn("label", F.zeroifnull("_clicked")).drop("_link", "_clicked")
 
 
