@@ -38,10 +38,10 @@ from slateworks.operators.model_inputs import (
     with_tower_features,
 )
 from slateworks.operators.ordering import ONE_GROUP, as_one_group, number_rows
-from slateworks.operators.relational import join_summary
+from slateworks.operators.relational import join_stored
 from slateworks.operators.training_sets import is_positive
 from slateworks.schemas import EVENT_KEY, GENRES
-from slateworks.workspace import checkpoint, task_slots
+from slateworks.workspace import checkpoint, materialize, task_slots
 
 logger = logging.getLogger(__name__)
 
@@ -157,7 +157,7 @@ def _deal(examples: DataFrame, user: Tower, item: Tower, shards: int, settings:
     """One row per deck, with its ``cards``. Examples go by a hash of their key, so a hot user or item is in all."""
     targets = ["label"]
     if settings.objective == Objective.IN_BATCH_SOFTMAX:
-        examples = join_summary(examples, item_log_q(examples), "item_id")
+        examples = join_stored(examples, materialize(item_log_q(examples), "item-shares"), "item_id", row_id=EVENT_KEY)
         targets = [F.xxhash64("item_id").alias("item"), "log_q"]
     inputs = user.inputs().alias("user_inputs"), item.inputs().alias("item_inputs"), category_input().alias("category")
     draw = F.xxhash64(*EVENT_KEY, F.lit(settings.seed)).alias("draw")

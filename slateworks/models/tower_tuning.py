@@ -18,9 +18,9 @@ from slateworks.models.tower_training import BATCH_SIZE, sum_over_tasks
 from slateworks.models.towers import Tower
 from slateworks.operators.model_inputs import item_log_q, with_user_features
 from slateworks.operators.ordering import ONE_GROUP, as_one_group, number_rows
-from slateworks.operators.relational import join_summary, spread
+from slateworks.operators.relational import join_stored, spread
 from slateworks.schemas import TIME_ORDER
-from slateworks.workspace import checkpoint
+from slateworks.workspace import checkpoint, materialize
 
 TUNING_STEPS = 10
 
@@ -32,9 +32,10 @@ def fixed_batches(clicks: DataFrame, tower: Tower, item_vectors: DataFrame, size
     """
     inputs = with_user_features(clicks).select(*TIME_ORDER, "item_id", tower.inputs().alias("inputs"))
     clicks = as_one_group(inputs, "training-clicks")
-    numbered = number_rows(clicks.join(item_vectors, "item_id", "left_semi"), [ONE_GROUP], TIME_ORDER, "place")
-    items = item_log_q(clicks).join(item_vectors, "item_id")
-    members = join_summary(numbered, items, "item_id").withColumn("batch_no", F.floor(F.col("place") / size))
+    items = materialize(item_log_q(clicks).join(item_vectors, "item_id"), "clicked-items")
+    embedded = join_stored(clicks, items.select("item_id"), "item_id", "left_semi", row_id=TIME_ORDER)
+    numbered = number_rows(embedded, [ONE_GROUP], TIME_ORDER, "place")
+    members = join_stored(numbered, items, "item_id").withColumn("batch_no", F.floor(F.col("place") / size))
     member = F.struct("place", "item_id", "inputs", "embedding", "log_q")
     return spread(members, "batch_no").groupBy("batch_no").agg(F.sort_array(F.collect_list(member)).alias("members"))
 

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from slateworks.functions.events import total
 from slateworks.functions.scores import rate_or_zero
 from slateworks.operators.ordering import ONE_GROUP, Total, as_one_group, totals_before
-from slateworks.operators.relational import join_summary, with_totals
+from slateworks.operators.relational import join_salted, with_totals
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct ``value``: how many rows are ``tied`` at it, ``below`` it, and in the group."""
     histogram = _histogram(rows, keys, value)
-    ranked, sizes = _with_below(histogram, keys, value), histogram.groupBy(*keys).agg(F.sum("tied").alias("group_size"))
-    return join_summary(ranked, sizes, list(keys)) if keys else with_totals(ranked, sizes)
+    ranked = _with_below(histogram, keys, value)
+    groups = histogram.groupBy(*keys).agg(F.sum("tied").alias("group_size"), F.count("*").alias("count"))
+    if not keys:
+        return with_totals(ranked, groups.drop("count"))
+    return join_salted(ranked, groups.drop("count"), list(keys), [value], "left", counts=groups)
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
@@ -40,10 +43,15 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
 
 
 def with_falling_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of the group's rows with a greater ``value``. ``rows`` is read twice."""
+    """Add 1 plus the number of the group's rows with a greater ``value``. ``rows`` is read twice.
+
+    Much of a catalog ties at no clicks, so the rows of a large tie are dealt to many tasks by their other columns.
+    """
     negated = rows.withColumn("_negated", -F.col(value))
-    ranks = _with_below(_histogram(negated, keys, "_negated"), keys, "_negated")
-    return join_summary(negated, ranks, [*keys, "_negated"]).select(*rows.columns, (F.col("below") + 1).alias(name))
+    histogram = _histogram(negated, keys, "_negated")
+    ranks, ties = _with_below(histogram, keys, "_negated"), histogram.withColumnRenamed("tied", "count")
+    ranked = join_salted(negated, ranks, [*keys, "_negated"], rows.columns, "left", counts=ties)
+    return ranked.select(*rows.columns, (F.col("below") + 1).alias(name))
 
 
 def gini(value: str) -> Column:

@@ -9,9 +9,9 @@ from slateworks.functions.events import WARM_IMPRESSIONS, funnel_counts, is_cold
 from slateworks.functions.scores import rate_or_zero
 from slateworks.functions.time import utc_date, utc_hour
 from slateworks.operators.ordering import Total, totals_before
-from slateworks.operators.relational import ROWS_PER_SALT, join_summary, top_per_group, union_all
+from slateworks.operators.relational import ROWS_PER_SALT, join_stored, top_per_group, union_all
 from slateworks.operators.training_sets import HISTORY_ORDER, with_history_order, with_label
-from slateworks.schemas import TIME_ORDER
+from slateworks.schemas import EVENT_KEY, TIME_ORDER
 from slateworks.workspace import materialize
 
 EXPECTED_NEW_USER_SHARE = 0.05
@@ -39,8 +39,8 @@ def orphan_outcomes(events: DataFrame) -> DataFrame:
         .agg(F.when(clicked & ~shown, "click").when(bought & ~clicked, "purchase").alias("event_type"))
         .dropna()
     )
-    outcomes = events.where(is_type("click", "purchase"))
-    dangling = join_summary(outcomes.where(has_link), broken_links, ["impression_id", "event_type"], "left_semi")
+    outcomes, broken_links = events.where(is_type("click", "purchase")), materialize(broken_links, "broken-links")
+    dangling = join_stored(outcomes.where(has_link), broken_links, broken_links.columns, "left_semi", row_id=EVENT_KEY)
     orphans = outcomes.where(~has_link).unionByName(dangling)
     return orphans.select("event_id", "ts", "event_type", "user_id", "item_id", "impression_id")
 

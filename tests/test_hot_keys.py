@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from slateworks.operators import recommend, relational
+from slateworks.operators.distributions import ranked_values, with_falling_rank
+from slateworks.operators.quality import orphan_outcomes
 from slateworks.operators.recommend import Recommender, ServingState
 from slateworks.operators.relational import join_salted, join_stored, join_summary
 from slateworks.operators.training_sets import labelled_impressions, latest_item_features
-from slateworks.plans import serving
+from slateworks.plans import quality, serving, training
 from slateworks.sources.event_log import EventLog
 from tests.builders import at, click, event, event_table, values
 from tests.comparison import assert_same_rows, defined_rows
@@ -107,6 +109,40 @@ def test_impressions_that_share_one_id_are_labelled_by_many_tasks(unaided):
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+def test_items_that_tie_are_ranked_by_many_tasks(unaided):
+    items = unaided.range(600_000).selectExpr("id AS item_id", f"if({IS_HOT}, 0, id % 300) AS clicks")
+    ranked = with_falling_rank(items, [], "clicks", "rank")
+    sizes = Counter(number % 300 if number % 3 else 0 for number in range(600_000))
+    ranks = {clicks: 1 + sum(sizes[other] for other in sizes if other > clicks) for clicks in sizes}
+    assert values(ranked.groupBy("clicks", "rank").count()) == [(one, ranks[one], sizes[one]) for one in sorted(sizes)]
+    assert largest_share(ranked.where("rank > 0"), F.spark_partition_id()) < 0.2
+
+
+def test_the_values_of_a_large_group_meet_its_size_in_many_tasks(unaided):
+    rows = unaided.range(450_000).selectExpr(f"if({IS_HOT}, 0, id % 300) AS key", "id AS value")
+    ranked = ranked_values(rows, ["key"], "value").withColumn("task", F.spark_partition_id())
+    is_right = F.expr("group_size = if(key = 0, 150000, 1500) AND below = value DIV if(key = 0, 3, 300)")
+    _, sizes, right = zip(*ranked.groupBy("task").agg(F.count("*"), F.count_if(is_right)).collect())
+    assert sum(sizes) == sum(right) == 450_000
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
+def test_clicks_on_one_lost_impression_are_listed_by_many_tasks(unaided, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    own = {"event_id": F.expr("string(id)"), "impression_id": F.expr(f"string(if({IS_HOT}, 0, id % 999))")}
+    fields = {name: F.lit(value) for name, value in click("c", at(), on="lost").items()} | own
+    orphans = orphan_outcomes(unaided.range(600_000).withColumns(fields))
+    sizes = values(orphans.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    assert sum(sizes) == 600_000
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
+@pytest.mark.parametrize("query", [quality.orphan_outcomes, training.in_batch_softmax_loss])
+def test_links_and_items_beyond_a_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    assert_same_rows(query(spark, odd_dir).toArrow(), defined_rows(query.__name__, odd_dir))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [relational.BROADCAST_BYTES, 0])
 def test_fatigue_that_outgrows_a_row_gives_the_same_features(spark, odd_dir, monkeypatch, broadcast_bytes):
     def keeping(fatigue):
