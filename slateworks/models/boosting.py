@@ -1,24 +1,36 @@
-"""Fitting the click ranker with MLlib's boosted trees, and turning the result into the stored tree format."""
+"""Fitting the click ranker's boosted trees, and turning the result into the stored tree format.
 
+MLlib fits small tables. It caches several objects per row and cannot go on from a fitted model, so larger tables are
+boosted by the same rule in :mod:`slateworks.models.binned_boosting`.
+"""
+
+import logging
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, compress, groupby
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slateworks.models.binned_boosting import BinnedExamples, BinnedTree, bin_borders
 from slateworks.models.trees import TreeRanker
 from slateworks.operators.model_inputs import RANKER_FEATURES, alphabetical_category_codes
 from slateworks.operators.training_sets import in_training
 from slateworks.workspace import checkpoint, materialize, new_folder
 
-# Starting a task costs about as much as this many rows. The largest task still has to fit in memory.
+logger = logging.getLogger(__name__)
+
+# The most examples that MLlib is given.
+SMALL_TABLE_ROWS = 100_000
+
+# Starting a task costs about as much as this many rows.
 _ROWS_WORTH_A_TASK = 20_000
-_MAX_TASK_ROWS = 2_000_000
+# Renewing the cached scores costs about as much as applying this many trees again at every level.
+_TREES_AT_ONCE = 5
 
 
 @dataclass(frozen=True)
@@ -26,7 +38,7 @@ class BoostingSettings:
     """Trees of depth 5 have up to 32 leaves. Boosting ends once ``patience`` trees together have not lowered the
     validation loss by the share ``min_improvement``, and is then cut back to the tree with the lowest loss.
 
-    MLlib cannot go on from a fitted model. So it grows ``first_trees``, and twice as many whenever that was too few
+    On a small table MLlib grows ``first_trees``, and starts again with twice as many whenever that was too few
     to run out of patience. This changes the time and never the model; the last training's count is a good guess.
     """
 
@@ -64,9 +76,62 @@ def fit_ranker(
     """
     codes = materialize(alphabetical_category_codes(examples), "category-codes")
     categories = codes.toArrow().sort_by("category_code")["category"].to_pylist()
-    rows = checkpoint(_assembled(_dealt(examples.join(codes, "category")), features, len(categories)))
+    fit = _fit_small if examples.count() <= SMALL_TABLE_ROWS else _fit_binned
+    return fit(examples.join(codes, "category"), features, categories, settings)
+
+
+def _fit_binned(
+    examples: DataFrame, features: Sequence[str], categories: list[str], settings: BoostingSettings
+) -> FittedRanker:
+    training, held_out = examples.where(in_training()), examples.where(~in_training()).withColumn("weight", F.lit(1.0))
+    ordered = [feature for feature in features if feature != "category"]
+    borders = bin_borders(training, ordered, max(settings.bins, len(categories) + 1))
+    columns = [feature if feature in borders else "category_code" for feature in features]
+    widths = {name: len(borders[name]) + 1 if name in borders else len(categories) for name in columns}
+
+    losses: list[float] = []
+    with BinnedExamples(training, widths, borders) as learning, BinnedExamples(held_out, widths, borders) as judging:
+        while not (needed := trees_until_stalled(losses, settings)) and len(losses) < settings.max_trees:
+            count = min(_TREES_AT_ONCE, settings.max_trees - len(losses))
+            grown = learning.grow(count, settings.depth, settings.min_leaf_rows, settings.learning_rate)
+            learning.add(grown)
+            losses += judging.add(grown, measure=True)
+            logger.info("%d trees: validation loss %.5f", len(losses), losses[-1])
+
+    kept, gains = learning.trees[: _best_count(losses[:needed])], dict.fromkeys(features, 0.0)
+    for split in (split for tree in kept for split in tree.splits.values()):
+        gains[features[split.feature]] += split.gain
+    trees = [_stored_tree(tree, features, borders, categories) for tree in kept]
+    return FittedRanker(TreeRanker(trees), categories, gains, losses[:needed])
+
+
+def _stored_tree(tree: BinnedTree, features: Sequence[str], borders: Mapping, categories: list[str]) -> list[dict]:
+    """A tree over bins as the nodes of a tree table. A null follows most of the rows."""
+    nodes = [1, *(2 * parent + side for parent in sorted(tree.splits) for side in (0, 1))]
+
+    def stored(node: int) -> dict:
+        if (split := tree.splits.get(node)) is None:
+            return {"feature": None, "leaf": float(tree.values[node])}
+        if (feature := features[split.feature]) == "category":
+            test = {"categories": list(compress(categories, split.left))}
+        else:
+            test = {"threshold": float(borders[feature][split.left])}
+        left = nodes.index(2 * node)
+        return {"feature": feature, **test, "null_left": split.mostly_left, "left_node": left, "right_node": left + 1}
+
+    return [stored(node) for node in nodes]
+
+
+def _best_count(losses: Sequence[float]) -> int:
+    return min(range(len(losses)), key=losses.__getitem__) + 1
+
+
+def _fit_small(
+    examples: DataFrame, features: Sequence[str], categories: list[str], settings: BoostingSettings
+) -> FittedRanker:
+    rows = checkpoint(_assembled(_dealt(examples), features, len(categories)))
     model, losses = _boost_beyond_the_best(rows, len(categories), settings)
-    kept = min(range(len(losses)), key=losses.__getitem__) + 1
+    kept = _best_count(losses)
 
     trees, gains = [], Counter(dict.fromkeys(features, 0.0))
     for nodes, tree_weight in zip(_saved_nodes(examples.sparkSession, model), model.treeWeights[:kept], strict=False):
@@ -115,7 +180,7 @@ def _dealt(examples: DataFrame) -> DataFrame:
     Every level of every tree is a job, and the square root balances the number of its tasks against their length.
     """
     rows, draw = examples.count(), F.xxhash64(*examples.columns)
-    tasks = math.ceil(max(1, math.sqrt(rows / _ROWS_WORTH_A_TASK), rows / _MAX_TASK_ROWS))
+    tasks = math.ceil(max(1, math.sqrt(rows / _ROWS_WORTH_A_TASK)))
     return examples.repartition(tasks, draw).sortWithinPartitions(draw)
 
 
