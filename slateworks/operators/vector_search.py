@@ -38,6 +38,8 @@ _BLOCK_GROWTH = 4
 _SLACK = 1 + 1e-9
 _SCORES_PER_PRODUCT = 200_000
 _MIN_QUERIES_PER_PRODUCT = 16
+# A list is many times larger than its query, so a batch of queries is answered and handed back in parts of this size.
+_QUERIES_AT_ONCE = 500
 
 # From some queries and some items, sorted by id, to one answer per query.
 Search = Callable[[pa.Table, pa.Table], pa.Array]
@@ -108,6 +110,16 @@ def _items_ahead(queries: pa.Table, items: pa.Table) -> pa.Array:
     return pa.array(ahead)
 
 
+def _answers_or_nulls(search: Search, queries: pa.Table, items: pa.Table) -> pa.Array:
+    """One answer per query; null for a query that has a null."""
+    asked = queries.append_column("row", pa.array(np.arange(len(queries)))).drop_null()
+    if asked.num_rows == 0:
+        return pa.nulls(len(queries))
+    answer_of_row = np.full(len(queries), -1)
+    answer_of_row[asked["row"].to_numpy()] = np.arange(asked.num_rows)
+    return search(asked, items).take(pa.array(answer_of_row, mask=answer_of_row < 0))
+
+
 def _products(queries: np.ndarray, items: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Scores for a few queries at a time, with a bound on their rounding error.
 
@@ -230,16 +242,13 @@ class ItemIndex:
         catalog = self._broadcast
 
         @F.arrow_udf(answer_type)
-        def search_catalog(*values: pa.Array) -> pa.Array:
-            size = len(values[0])
-            asked = pa.table([*values, np.arange(size)], [*columns, "row"]).drop_null()
-            if asked.num_rows == 0:
-                return pa.nulls(size)
-            answer_of_row = np.full(size, -1)
-            answer_of_row[asked["row"].to_numpy()] = np.arange(asked.num_rows)
-            return search(asked, catalog.value).take(pa.array(answer_of_row, mask=answer_of_row < 0))
-
-        return search_catalog(*columns)
+        def search_catalog(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                queries = pa.Table.from_struct_array(batch)
+                for start in range(0, len(queries), _QUERIES_AT_ONCE):
+                    yield _answers_or_nulls(search, queries.slice(start, _QUERIES_AT_ONCE), catalog.value)
+
+        return search_catalog(F.struct(*columns))
 
     def _search_blocks(
         self, queries: DataFrame, keys: Sequence[str], search: Search, columns: Sequence[str], answer_type: str

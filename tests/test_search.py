@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,19 @@ def test_a_query_skips_the_blocks_that_are_too_short_and_stays_exact(spark, long
     assert len(visits) < index.blocks * len(embeddings) / 3
 
 
+def test_a_task_answers_a_long_batch_of_queries_in_parts(spark, vectors, monkeypatch):
+    def number_and_part_size(asked, items):
+        numbers = [vector[0] for vector in asked["embedding"].to_pylist()]
+        return pa.array([[{"item_id": str(int(number)), "tower_score": float(len(asked))}] for number in numbers])
+
+    monkeypatch.setattr(ItemIndex, "_best", lambda index, k: number_and_part_size)
+    embedding = F.when(~F.col("id").between(400, 1_100), F.array(F.col("id").cast("double")))
+    many = spark.range(2_300, numPartitions=1).withColumn("embedding", embedding)
+    found = values(ItemIndex(vectors).top_items(many, ["id"], 1), "id", "item_id", "tower_score")
+    assert [row[:2] for row in found] == [(n, str(n)) for n in range(2_300) if not 400 <= n <= 1_100]
+    assert max(size for *_, size in found) == 500
+
+
 def test_an_empty_index_finds_nothing(queries, vectors):
     index = ItemIndex(vectors.limit(0))
     assert values(index.with_top_items(queries, ["query"], 5), "top_items") == [[]] * 20
