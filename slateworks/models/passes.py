@@ -2,7 +2,7 @@
 
 import gc
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import partial
 from operator import add
 
 import numpy as np
@@ -20,7 +20,7 @@ def _task_sum(blocks: Iterator, measure: Callable[..., np.ndarray | int]) -> Ite
     yield sum(map(measure, blocks))
 
 
-@cache
 def _exempt_libraries_from_collection() -> None:
     """A worker collects garbage after every task, and walking its loaded libraries takes longer than a short task."""
-    gc.freeze()
+    if len(gc.get_objects()) > gc.get_freeze_count():
+        gc.freeze()

@@ -7,17 +7,19 @@ added as integers, so the weights are the same to the last bit however many task
 """
 
 import logging
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from enum import StrEnum
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from slateworks.models.passes import sum_over_blocks
 from slateworks.models.tower_math import (
     TEMPERATURE,
     Adam,
@@ -49,6 +51,10 @@ BATCH_SIZE = 512
 
 _FEW_TASKS = 64
 _FIXED_POINT = 2.0**40
+_CARD_DETAILS = {"category": np.int8, "label": np.int32, "item": np.int64, "log_q": np.float32}
+_PACKED_DECK = "deck int, cards int, user_width int, " + ", ".join(
+    f"{name} binary" for name in ("numbers", "inputs", *_CARD_DETAILS)
+)
 
 
 class Objective(StrEnum):
@@ -89,15 +95,31 @@ class FittedTowers:
     losses: list[float]
 
 
-def sum_over_tasks(
-    rows: DataFrame,
-    measure: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
-    value_type: str = "double",
-    tasks: float = math.inf,
-) -> np.ndarray:
+class _Deck(NamedTuple):
+    """A deck's cards by column. Inputs are places in the deck's distinct ``numbers``; unused targets are empty."""
+
+    number: int
+    numbers: np.ndarray
+    user_inputs: np.ndarray
+    item_inputs: np.ndarray
+    category: np.ndarray
+    label: np.ndarray
+    item: np.ndarray
+    log_q: np.ndarray
+
+    @classmethod
+    def from_row(cls, row: Row) -> "_Deck":
+        """The inverse of :func:`_packed_deck`."""
+        numbers = np.frombuffer(row.numbers)
+        inputs = np.frombuffer(row.inputs, np.min_scalar_type(len(numbers))).reshape(row.cards, -1)
+        details = {name: np.frombuffer(row[name], kind) for name, kind in _CARD_DETAILS.items()}
+        return cls(row.deck, numbers, *map(np.ascontiguousarray, np.hsplit(inputs, [row.user_width])), **details)
+
+
+def sum_over_tasks(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
     """The sum of all vectors that ``measure`` yields for the partitions of ``rows``; empty if it yields none.
 
-    Unless the ``tasks`` are known to be few, the vectors are added in a shuffle, so what is fetched stays bounded.
+    The vectors are added in a shuffle, so what is fetched stays bounded.
     """
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +127,8 @@ def sum_over_tasks(
         if np.ndim(vector):
             yield pa.record_batch({"place": np.arange(len(vector)), "value": vector})
 
-    sums = rows.mapInArrow(task_sum, f"place long, value {value_type}")
-    if tasks > _FEW_TASKS:
-        sums = sums.groupBy("place").agg(F.sum("value").alias("value"))
-    return sums.toArrow().group_by("place").aggregate([("value", "sum")]).sort_by("place")["value_sum"].to_numpy()
+    sums = rows.mapInArrow(task_sum, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    return sums.toArrow().sort_by("place")["value"].to_numpy()
 
 
 def fit_towers(training: DataFrame, settings: TowerSettings = TowerSettings()) -> FittedTowers:
@@ -129,14 +149,18 @@ def fit_towers(training: DataFrame, settings: TowerSettings = TowerSettings()) -
 
     shapes = [user.layers, item.layers]
     optimizer, losses = Adam.start(flatten(shapes)), [0.0] * settings.epochs
-    for epoch in range(settings.epochs):
-        for step, rows in enumerate(rows_per_step.tolist()):
-            towers = unflatten(optimizer.weights, shapes)
-            measure = partial(_step_shares, towers=towers, epoch=epoch, step=step, rows=rows, settings=settings)
-            means = sum_over_tasks(decks, measure, "long", shards) / _FIXED_POINT
-            optimizer = optimizer.update(means[1:])
-            losses[epoch] += float(means[0]) * rows / row_count
-        logger.info("%s, epoch %d: training loss %.4f", settings.objective, epoch + 1, losses[epoch])
+    decks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        for epoch in range(settings.epochs):
+            for step, rows in enumerate(rows_per_step.tolist()):
+                towers = unflatten(optimizer.weights, shapes)
+                measure = partial(_step_share, towers=towers, epoch=epoch, step=step, rows=rows, settings=settings)
+                means = sum_over_blocks(decks, measure, in_stages=shards > _FEW_TASKS) / _FIXED_POINT
+                optimizer = optimizer.update(means[1:])
+                losses[epoch] += float(means[0]) * rows / row_count
+            logger.info("%s, epoch %d: training loss %.4f", settings.objective, epoch + 1, losses[epoch])
+    finally:
+        decks.unpersist()
 
     user_layers, item_layers = unflatten(optimizer.weights, shapes)
     return FittedTowers(replace(user, layers=user_layers), replace(item, layers=item_layers), losses)
@@ -153,8 +177,8 @@ def _random_towers(features: DataFrame, seed: int) -> list[Tower]:
     ]
 
 
-def _deal(examples: DataFrame, user: Tower, item: Tower, shards: int, settings: TowerSettings) -> DataFrame:
-    """One row per deck, with its ``cards``. Examples go by a hash of their key, so a hot user or item is in all."""
+def _deal(examples: DataFrame, user: Tower, item: Tower, shards: int, settings: TowerSettings) -> RDD:
+    """The decks, in ``shards`` partitions. Examples go by a hash of their key, so a hot user or item is in all."""
     targets = ["label"]
     if settings.objective == Objective.IN_BATCH_SOFTMAX:
         examples = join_stored(examples, materialize(item_log_q(examples), "item-shares"), "item_id", row_id=EVENT_KEY)
@@ -164,29 +188,43 @@ def _deal(examples: DataFrame, user: Tower, item: Tower, shards: int, settings:
     drawn = as_one_group(examples.select(draw, *EVENT_KEY, F.struct(*inputs, *targets).alias("card")), "examples")
     placed = number_rows(drawn, [ONE_GROUP], ["draw", *EVENT_KEY], "place")
     dealt = placed.withColumn("deck", F.expr(f"int(place DIV {settings.deck_size})")).repartitionById(shards, "deck")
-    cards = F.sort_array(F.collect_list(F.struct("place", "card")))["card"]
-    return checkpoint(dealt.groupBy("deck").agg(cards.alias("cards")))
-
-
-def _step_shares(
-    decks: Iterator[pa.RecordBatch], towers: list[Layers], epoch: int, step: int, rows: int, settings: TowerSettings
-) -> Iterator[np.ndarray]:
-    """What each deck's batch adds to the mean loss and the mean gradient over a step's ``rows``, in fixed point."""
-    for number, cards in (deck for some in decks for deck in zip(some["deck"].to_pylist(), some["cards"], strict=True)):
-        shuffled = np.random.default_rng([settings.seed, epoch, number]).permutation(len(cards))
-        if len(picks := shuffled[step * settings.batch_size : (step + 1) * settings.batch_size]):
-            sums = _loss_and_gradient(pa.RecordBatch.from_struct_array(cards.values.take(picks)), *towers, settings)
-            yield np.rint(sums * (_FIXED_POINT / rows)).astype(np.int64)
-
-
-def _loss_and_gradient(batch: pa.RecordBatch, user: Layers, item: Layers, settings: TowerSettings) -> np.ndarray:
-    users, user_gradient = user.forward(as_matrix(batch["user_inputs"]))
-    items, item_gradient = item.forward(as_matrix(batch["item_inputs"]), batch["category"].to_numpy())
+    packed = dealt.select("deck", "place", "card.*").groupBy("deck").applyInArrow(_packed_deck, _PACKED_DECK)
+    return checkpoint(packed).rdd.map(_Deck.from_row)
+
+
+def _packed_deck(cards: pa.Table) -> pa.Table:
+    """A deck's cards as one row of plain bytes, which Spark hands on without converting every number."""
+    cards = cards.sort_by("place")
+    user_inputs, item_inputs = as_matrix(cards["user_inputs"]), as_matrix(cards["item_inputs"])
+    encoded = pa.array(np.hstack([user_inputs, item_inputs]).ravel()).dictionary_encode()
+    numbers = encoded.dictionary.to_numpy()
+    arrays = {"numbers": numbers, "inputs": encoded.indices.to_numpy().astype(np.min_scalar_type(len(numbers)))}
+    for name, kind in _CARD_DETAILS.items():
+        arrays[name] = cards[name].to_numpy().astype(kind) if name in cards.column_names else np.empty(0, kind)
+    sizes = {"deck": cards["deck"][0].as_py(), "cards": len(cards), "user_width": user_inputs.shape[1]}
+    row = {name: pa.array([size], pa.int32()) for name, size in sizes.items()}
+    return pa.table(row | {name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _step_share(
+    deck: _Deck, towers: list[Layers], epoch: int, step: int, rows: int, settings: TowerSettings
+) -> np.ndarray | int:
+    """What a deck's batch adds to the mean loss and the mean gradient over a step's ``rows``, in fixed point."""
+    shuffled = np.random.default_rng([settings.seed, epoch, deck.number]).permutation(len(deck.user_inputs))
+    if not len(picks := shuffled[step * settings.batch_size : (step + 1) * settings.batch_size]):
+        return 0
+    return np.rint(_loss_and_gradient(deck, picks, *towers, settings) * (_FIXED_POINT / rows)).astype(np.int64)
+
+
+def _loss_and_gradient(
+    deck: _Deck, picks: np.ndarray, user: Layers, item: Layers, settings: TowerSettings
+) -> np.ndarray:
+    users, user_gradient = user.forward(deck.numbers.take(deck.user_inputs.take(picks, axis=0)))
+    items, item_gradient = item.forward(deck.numbers.take(deck.item_inputs.take(picks, axis=0)), deck.category[picks])
     # Single precision is twice as fast, and far finer than the noise of a random batch.
     embeddings = users.astype(np.float32), items.astype(np.float32)
     if settings.objective == Objective.IN_BATCH_SOFTMAX:
-        log_q = batch["log_q"].to_numpy().astype(np.float32)
-        loss, d_users, d_items = softmax_loss(*embeddings, batch["item"].to_numpy(), log_q, settings.temperature)
+        loss, d_users, d_items = softmax_loss(*embeddings, deck.item[picks], deck.log_q[picks], settings.temperature)
     else:
-        loss, d_users, d_items = pointwise_loss(*embeddings, batch["label"].to_numpy())
+        loss, d_users, d_items = pointwise_loss(*embeddings, deck.label[picks])
     return np.append(loss, flatten([user_gradient(d_users), item_gradient(d_items)]))

@@ -190,6 +190,19 @@ def test_the_tasks_gradients_add_up_to_those_of_a_plain_loop(training_set):
     np.testing.assert_allclose(flatten([fitted.user.layers, fitted.item.layers]), optimizer.weights, atol=1e-5)
 
 
+def test_more_steps_do_not_convert_the_examples_more_often(training_set, monkeypatch):
+    def counting(rows, *arguments):
+        conversions[-1] += 1
+        return map_in_arrow(rows, *arguments)
+
+    conversions, map_in_arrow = [], type(training_set).mapInArrow
+    monkeypatch.setattr(type(training_set), "mapInArrow", counting)
+    for epochs in (1, 3):
+        conversions.append(0)
+        assert len(fit_towers(training_set, TowerSettings("pointwise", epochs)).losses) == epochs
+    assert conversions[0] == conversions[1]
+
+
 def test_a_crash_between_towers_and_vectors_leaves_the_earlier_pair_in_use(spark, odd_dir, tmp_path, monkeypatch):
     deployed, models = ModelFolder(spark, odd_dir), ModelFolder(spark, str(tmp_path))
     old = {name: deployed.table(name) for name in ("tower_model", "item_vectors")}
