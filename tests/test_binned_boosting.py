@@ -56,3 +56,18 @@ def test_binned_trees_are_the_same_however_the_work_is_divided(examples, monkeyp
     for name, value in {"_ROWS_WORTH_A_TASK": 500, "_FEW_TASKS": 3, "_TREES_PER_LINEAGE": 4}.items():
         monkeypatch.setattr(binned_boosting, name, value)
     assert fit_ranker(examples.repartition(3), FEATURES, SETTINGS) == usual
+
+
+def test_binned_boosting_grows_each_tree_once_and_is_cut_back_to_the_best(examples, monkeypatch):
+    def counting(rows, count, *settings):
+        grown.append(count)
+        return grow(rows, count, *settings)
+
+    grown, grow = [], binned_boosting.BinnedExamples.grow
+    monkeypatch.setattr(binned_boosting.BinnedExamples, "grow", counting)
+    monkeypatch.setattr(boosting, "SMALL_TABLE_ROWS", 0)
+    fitted = fit_ranker(examples, FEATURES, BoostingSettings(0.4, depth=1, patience=3, min_improvement=0))
+    assert len(fitted.losses) <= sum(grown) < len(fitted.losses) + 5
+    assert len(fitted.ranker.trees) == fitted.losses.index(min(fitted.losses)) + 1 == len(fitted.losses) - 3
+    loss = F.avg(-F.log(F.abs(1 - F.col("label") - fitted.ranker.probability())))
+    assert examples.where("split = 'valid'").agg(loss).first()[0] == pytest.approx(min(fitted.losses))
