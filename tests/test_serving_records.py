@@ -9,6 +9,7 @@ import pytest
 
 from slateworks.jobs.backtest import backtest
 from slateworks.models.folder import ModelFolder
+from slateworks.operators import vector_search
 from slateworks.operators.conversion import conversion_funnel
 from slateworks.plans.serving import record_served_calls
 from slateworks.schemas import REQUEST
@@ -62,3 +63,18 @@ def test_runs_that_divide_and_repeat_requests_leave_the_log_of_one_run(spark, od
     totals, mix = (spark.read.parquet(f"{out}/reports/{name}") for name in ("served_totals", "source_mix"))
     assert dict(values(totals, "item_id", "times_served")) == Counter(served["item_id"].to_pylist())
     assert sum(values(mix, "served_items")) == len(served)
+
+
+def test_calls_are_the_same_when_their_users_are_searched_in_small_parts(spark, odd_dir, monkeypatch):
+    def best_for_one(index, k):
+        def search(queries, items):
+            if len(queries) > 1:
+                raise MemoryError("More queries were searched at once than allowed.")
+            return best_items(queries, items, k)
+
+        return search
+
+    best_items = vector_search._best_items
+    monkeypatch.setattr(vector_search, "_QUERIES_AT_ONCE", 1)
+    monkeypatch.setattr(vector_search.ItemIndex, "_best", best_for_one)
+    assert_same_rows(record_served_calls(spark, odd_dir).toArrow(), defined_rows("record_served_calls", odd_dir))
