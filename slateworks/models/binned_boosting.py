@@ -64,7 +64,7 @@ class _Block(NamedTuple):
 def bin_borders(training: DataFrame, columns: Sequence[str], bins: int) -> dict[str, np.ndarray]:
     """For each of ``columns``, the values that cut it into at most ``bins`` ranges of about the same ``weight``."""
     one_in = max(1, training.count() // BORDER_ROWS)
-    drawn = training.where(F.pmod(F.xxhash64(*training.columns), one_in) == 0)
+    drawn = training.where(F.pmod(F.xxhash64(*sorted(training.columns)), one_in) == 0)
     counted = drawn.groupBy(*columns, "weight").count().toArrow()
     counted = counted.sort_by([(name, "ascending") for name in counted.column_names])
     weights = counted["weight"].to_numpy() * counted["count"].to_numpy()

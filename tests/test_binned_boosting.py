@@ -71,3 +71,12 @@ def test_binned_boosting_grows_each_tree_once_and_is_cut_back_to_the_best(exampl
     assert len(fitted.ranker.trees) == fitted.losses.index(min(fitted.losses)) + 1 == len(fitted.losses) - 3
     loss = F.avg(-F.log(F.abs(1 - F.col("label") - fitted.ranker.probability())))
     assert examples.where("split = 'valid'").agg(loss).first()[0] == pytest.approx(min(fitted.losses))
+
+
+def test_gain_shares_of_a_large_table_go_to_the_features_that_decide(spark, monkeypatch):
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *_: pytest.fail("MLlib was given a large table."))
+    columns = "id % 2 AS tier", "if(id % 3 = 0, 'a', 'b') AS category", "3 AS constant", "int(id % 6 = 0) AS label"
+    rows = spark.range(120_000).selectExpr("id", *columns, "1D AS weight", "if(id < 96000, 'train', 'valid') AS split")
+    fitted = fit_ranker(rows, ["tier", "category", "constant"], BoostingSettings(max_trees=1))
+    shares = {feature: gain / sum(fitted.gains.values()) for feature, gain in fitted.gains.items()}
+    assert shares == pytest.approx({"tier": 0.6, "category": 0.4, "constant": 0})
