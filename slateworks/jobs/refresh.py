@@ -17,7 +17,7 @@ from slateworks.models.towers import embed_items
 from slateworks.operators.candidates import POOL_SIZE, RetrievalMode
 from slateworks.operators.ranking_metrics import compare_rankers
 from slateworks.operators.recommend import RankingMode, ServingState
-from slateworks.operators.training_sets import latest_item_features
+from slateworks.operators.training_sets import counted_examples, latest_item_features
 from slateworks.workspace import side_by_side
 
 logger = logging.getLogger(__name__)
@@ -36,15 +36,15 @@ def refresh(
     shadow, and a retriever that does not beat popularity only adds to the popular candidates.
     """
     spark = events.sparkSession
-    models = ModelFolder(spark, f"{folder}/models")
+    models, counted = ModelFolder(spark, f"{folder}/models"), counted_examples(events)
 
     def renew_ranker() -> RankingMode:
-        scored = train_ranker(build_ranking_set(events, f"{folder}/ranking_set"), models, boosting)
+        scored = train_ranker(build_ranking_set(events, f"{folder}/ranking_set", counted=counted), models, boosting)
         models.save(ranker_comparison=compare_rankers(scored))
         return RankingMode.MODEL if models.table("ranker_comparison").first().model_wins else RankingMode.HEURISTIC
 
     def renew_retriever() -> RetrievalMode:
-        train_retriever(build_retrieval_set(events, f"{folder}/retrieval_set"), models, towers)
+        train_retriever(build_retrieval_set(events, f"{folder}/retrieval_set", counted=counted), models, towers)
         # Serving wants each item as it is now, and also the items that first appeared in the held-out period.
         models.save(item_vectors=embed_items(latest_item_features(events), models.tower("item")))
         wins = (F.col("k") == POOL_SIZE) & (F.col("model_recall") > F.col("popularity_recall"))

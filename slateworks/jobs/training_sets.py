@@ -16,29 +16,39 @@ logger = logging.getLogger(__name__)
 
 
 def build_ranking_set(
-    events: DataFrame, path: str, days_back: int | None = None, now: datetime | None = None
+    events: DataFrame,
+    path: str,
+    days_back: int | None = None,
+    now: datetime | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Write the ranker's training set, or its last ``days_back`` days before ``now``, and return it as stored."""
-    return _write(ranking_training_set(events, _start(days_back, now)), path)
+    examples = ranking_training_set(events, _start(days_back, now), counted=counted)
+    return _write(examples, path, is_stored=counted is not None)
 
 
 def build_retrieval_set(
-    events: DataFrame, path: str, days_back: int | None = None, now: datetime | None = None
+    events: DataFrame,
+    path: str,
+    days_back: int | None = None,
+    now: datetime | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Write the retriever's training set, or its last ``days_back`` days before ``now``, and return it as stored."""
-    return _write(retrieval_training_set(events, _start(days_back, now)), path)
+    examples = retrieval_training_set(events, _start(days_back, now), counted=counted)
+    return _write(examples, path, is_stored=counted is not None)
 
 
 def _start(days_back: int | None, now: datetime | None) -> datetime | None:
     return None if days_back is None else as_utc(now or datetime.now(UTC)) - days_back * DAY
 
 
-def _write(examples: DataFrame, path: str) -> DataFrame:
+def _write(examples: DataFrame, path: str, is_stored: bool) -> DataFrame:
     """The files' names and the rows inside each file follow time order.
 
     A sort reads its input once more to choose its ranges, so the costly examples are stored before it.
     """
-    examples = materialize(examples, "examples")
+    examples = examples if is_stored else materialize(examples, "examples")
     written = Observation()
     measures = F.count("*").alias("rows"), F.zeroifnull(F.avg("label")).alias("positive_share")
     stored = replace_table(examples.orderBy(*TIME_ORDER).observe(written, *measures), path)

@@ -55,24 +55,27 @@ def labelled_impressions(events: DataFrame) -> DataFrame:
     return with_label(events.where(is_trainable()), events)
 
 
-def ranking_training_set(events: DataFrame, since: datetime | None = None) -> DataFrame:
+def counted_examples(events: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
+    """All examples, stored with the counters of both training sets, so that the log is sorted and labelled once."""
+    return materialize(_with_counters(events, _ranking_totals() | _taste_totals(genres), None), "examples")
+
+
+def ranking_training_set(
+    events: DataFrame, since: datetime | None = None, counted: DataFrame | None = None
+) -> DataFrame:
     """The ranker's examples, with item, user, user-by-category and user-by-item counters.
 
     With ``since`` only the examples after that moment are built, but their counters still cover the whole log.
+    A caller who wants both training sets passes the same :func:`counted_examples` of ``events`` to each.
     """
-    user_totals = {
-        "user_category_clicks_before": Total(_is_click(), within=("category",)),
-        "user_clicks_before": Total(_is_click()),
-        "user_item_impressions_before": Total(F.col("showings"), within=("item_id",)),
-    }
-    return _examples(events, user_totals, since)
+    return _examples(events, _ranking_totals(), since, counted)
 
 
 def retrieval_training_set(
-    events: DataFrame, since: datetime | None = None, genres: Sequence[str] = GENRES
+    events: DataFrame, since: datetime | None = None, genres: Sequence[str] = GENRES, counted: DataFrame | None = None
 ) -> DataFrame:
     """The retriever's examples. They have no user-by-item counter, since each tower sees only its own side."""
-    return _examples(events, _taste_totals(genres), since).drop("session_id", "position")
+    return _examples(events, _taste_totals(genres), since, counted).drop("session_id", "position")
 
 
 def held_out_examples(events: DataFrame) -> DataFrame:
@@ -101,19 +104,40 @@ def _is_click() -> Column:
     return F.col("is_outcome")
 
 
+def _item_totals() -> dict[str, Total]:
+    return {"item_clicks_before": Total(_is_click()), "item_impressions_before": Total(F.col("showings"))}
+
+
+def _ranking_totals() -> dict[str, Total]:
+    return {
+        "user_category_clicks_before": Total(_is_click(), within=("category",)),
+        "user_clicks_before": Total(_is_click()),
+        "user_item_impressions_before": Total(F.col("showings"), within=("item_id",)),
+    }
+
+
 def _taste_totals(genres: Sequence[str]) -> dict[str, Total]:
     per_genre = {genre_clicks_column(genre): Total(_is_click() & (F.col("category") == genre)) for genre in genres}
     return {"user_clicks_before": Total(_is_click()), **per_genre}
 
 
-def _examples(events: DataFrame, user_totals: Mapping[str, Total], since: datetime | None) -> DataFrame:
+def _examples(
+    events: DataFrame, user_totals: Mapping[str, Total], since: datetime | None, counted: DataFrame | None
+) -> DataFrame:
+    if counted is None:
+        counted = _with_counters(events, user_totals, since)
+    elif since is not None:
+        counted = counted.where(F.col("ts") > instant(since))
+    return counted.select(*_OWN_COLUMNS, *_item_totals(), *user_totals, "label")
+
+
+def _with_counters(events: DataFrame, user_totals: Mapping[str, Total], since: datetime | None) -> DataFrame:
     """Impressions that cannot be labelled are dropped only at the end: they still count as history."""
     history = with_history_order(events.where(is_type("impression", "click"))).withColumn("trainable", is_trainable())
     history = history.withColumn("showings", (~_is_click()).cast("long"))
     if since is not None:
         history = _with_condensed_past(history, since)
-    sample = RowSample.of(history, ["item_id", "user_id", *HISTORY_ORDER])
-    item_totals = {"item_clicks_before": Total(_is_click()), "item_impressions_before": Total(F.col("showings"))}
+    sample, item_totals = RowSample.of(history, ["item_id", "user_id", *HISTORY_ORDER]), _item_totals()
     counted = totals_before(history, ["item_id"], HISTORY_ORDER, item_totals, sample)
     counted = totals_before(counted.dropna(subset="user_id"), ["user_id"], HISTORY_ORDER, user_totals, sample)
     return with_label(counted.where("trainable"), events).select(*_OWN_COLUMNS, *item_totals, *user_totals, "label")

@@ -5,11 +5,14 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from slateworks.jobs.refresh import refresh
+from slateworks.jobs.training_sets import build_ranking_set
 from slateworks.models import boosting
 from slateworks.models.boosting import BoostingSettings
 from slateworks.models.tower_training import TowerSettings
+from slateworks.operators import training_sets
 from slateworks.plans.inputs import AS_OF, read_events
-from tests.builders import values
+from tests.builders import at, values
+from tests.comparison import assert_same_rows, defined_rows
 
 
 def test_a_refresh_saves_and_serves_a_ranker_that_was_boosted_from_histograms(spark, odd_dir, tmp_path, monkeypatch):
@@ -19,3 +22,23 @@ def test_a_refresh_saves_and_serves_a_ranker_that_was_boosted_from_histograms(sp
     lists = refresh(events, AS_OF, str(tmp_path), BoostingSettings(max_trees=2), TowerSettings(epochs=1))
     scored = lists.groupBy("user_id").agg(F.count_distinct("item_id"), F.count("model_score"))
     assert values(scored) == [(user, 10, 10) for user in values(events.select("user_id").distinct(), "user_id")]
+
+
+def test_a_refresh_sorts_the_log_once_for_both_whole_training_sets(spark, odd_dir, tmp_path, monkeypatch):
+    def recording(rows, keys, *rest):
+        sorted_by.append(keys)
+        return totals_before(rows, keys, *rest)
+
+    sorted_by, totals_before = [], training_sets.totals_before
+    monkeypatch.setattr(training_sets, "totals_before", recording)
+    refresh(read_events(spark, odd_dir), AS_OF, str(tmp_path), BoostingSettings(max_trees=1), TowerSettings(epochs=1))
+    assert sorted_by == [["item_id"], ["user_id"]]
+    for name in ("ranking", "retrieval"):
+        written = spark.read.parquet(f"{tmp_path}/{name}_set")
+        assert_same_rows(written.toArrow(), defined_rows(f"{name}_training_set", odd_dir))
+
+
+def test_shared_counters_give_the_recent_examples_of_a_log_with_hot_keys(spark_as_if_large, odd_dir, tmp_path):
+    events, whole = read_events(spark_as_if_large, odd_dir), defined_rows("ranking_training_set", odd_dir)
+    recent = build_ranking_set(events, f"{tmp_path}/set", 1, at(), training_sets.counted_examples(events))
+    assert_same_rows(recent.toArrow(), whole.filter([ts > at(days=-1) for ts in whole["ts"].to_pylist()]))
