@@ -11,7 +11,7 @@ The rule is that of ``GBTClassifier``: a first tree fits the labels, and each la
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +26,11 @@ from slateworks.workspace import checkpoint, task_slots
 # Only the borders of the bins come from about this many rows, drawn by hash. The trees learn from all rows.
 BORDER_ROWS = 100_000
 
-_BLOCK_ROWS = 60_000
+_BLOCK_ROWS = 240_000
 _ROWS_WORTH_A_TASK = 200_000
 _FEW_TASKS = 64
+# Features share a pass over the cells while all combinations of their bins are this few, which fit a CPU's cache.
+_JOINT_BINS = 4_096
 # The three 64-bit sums of a cell, as one value.
 _TALLY_BYTES = np.dtype("V24")
 # After this many trees the scores are computed from the stored examples again, which ends the cache's lineage.
@@ -106,6 +108,7 @@ class BinnedExamples:
         stored = checkpoint(cells.repartition(self.tasks).mapInArrow(_packed, "bins binary, tallies binary"))
         self.unscored = self.blocks = stored.rdd.map(partial(_unpacked, bin_type=bin_type))
         self.trees: list[BinnedTree] = []
+        self._root_tallies: np.ndarray | None = None
 
     def __enter__(self) -> "BinnedExamples":
         self.blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -136,12 +139,20 @@ class BinnedExamples:
     def _total(self, measure: Callable[[_Block], np.ndarray]) -> np.ndarray:
         return sum_over_blocks(self.blocks, measure, in_stages=self.tasks > _FEW_TASKS)
 
+    def _root_sums(self, histograms: Callable[..., np.ndarray]) -> np.ndarray:
+        """Every tree's root has the same rows and weights, so after the first only the targets are added up."""
+        measured = self._total(partial(histograms, with_tallies=self._root_tallies is None))
+        if self._root_tallies is None:
+            self._root_tallies = measured[:, :-1]
+        return np.concatenate([self._root_tallies, measured[:, -1:]], axis=1)
+
     def _next_tree(self, pending: list[BinnedTree], depth: int, min_leaf_rows: int, scale: float) -> BinnedTree:
         """Only the smaller child of a split is added up. The other's sums are the rest of its parent's."""
         tree, sums, nodes = BinnedTree({}, np.zeros(2 ** (depth + 1))), {}, [1]
         common = {"pending": pending, "first": not (self.trees or pending), "widths": self.widths, "unit": self.unit}
         while nodes:
-            measured = self._total(partial(_histograms, splits=tree.splits, nodes=nodes, **common))
+            histograms = partial(_histograms, splits=tree.splits, nodes=nodes, **common)
+            measured = self._total(histograms) if tree.splits else self._root_sums(histograms)
             smaller = dict(zip(nodes, measured, strict=True))
             sums = smaller | {node ^ 1: sums[node // 2] - own for node, own in smaller.items() if node > 1}
             nodes = []
@@ -248,24 +259,52 @@ def _histograms(
     first: bool,
     widths: Sequence[int],
     unit: float,
+    with_tallies: bool = True,
 ) -> np.ndarray:
     """For each of ``nodes`` the rows, the weight and the weighted target in every bin, feature after feature.
 
-    ``pending`` are the finished trees that the block's scores do not include yet.
+    ``pending`` are the finished trees that the block's scores do not include yet. The rows and the weight are given
+    only ``with_tallies``.
     """
-    bins, kinds, log_odds, slots = block.bins, block.kinds, block.log_odds, np.intp(0)
+    bins, kinds, log_odds, slots = block.bins, block.kinds, block.log_odds, np.int32(0)
     if splits:
-        slot_of_node = np.full(2 * max(splits) + 2, -1)
+        slot_of_node = np.full(2 * max(splits) + 2, -1, np.int32)
         slot_of_node[nodes] = np.arange(len(nodes))
         slots = slot_of_node.take(_nodes_reached(bins, splits))
         wanted = np.flatnonzero(slots >= 0)
         bins, kinds, log_odds, slots = (column.take(wanted, axis=-1) for column in (bins, kinds, log_odds, slots))
     for tree in pending:
         log_odds = log_odds + tree.values.take(_nodes_reached(bins, tree.splits))
-    counts, weights, clicked = (tally.take(kinds) for tally in block.tallies)
-    targets, sums = 2 * clicked - weights if first else np.rint(4 * (clicked - weights / (1 + np.exp(-log_odds)))), []
-    for column, width in zip(bins, widths, strict=True):
-        places = slots * width + column
-        by_amount = [np.bincount(places, amount, len(nodes) * width) for amount in (counts, weights, targets)]
-        sums.append(np.stack([amounts.reshape(-1, width) for amounts in by_amount], axis=1))
-    return np.concatenate(sums, axis=2) * [[1], [unit], [unit]]
+    counts, weights, clicked = block.tallies.take(kinds, axis=1)
+    targets = 2 * clicked - weights if first else np.rint(4 * (clicked - weights / (1 + np.exp(-log_odds))))
+    if not with_tallies:
+        return _bin_sums(bins, widths, slots, len(nodes), [targets]) * unit
+    return _bin_sums(bins, widths, slots, len(nodes), [counts, weights, targets]) * [[1], [unit], [unit]]
+
+
+def _bundles(widths: Sequence[int], most_bins: int) -> list[dict[int, int]]:
+    """The features with their widths, in few groups. A group of several has at most ``most_bins`` combinations."""
+    bundles: list[dict[int, int]] = []
+    for feature, width in sorted(enumerate(widths), key=itemgetter(1), reverse=True):
+        if roomy := [bundle for bundle in bundles if math.prod(bundle.values()) * width <= most_bins]:
+            roomy[0][feature] = width
+        else:
+            bundles.append({feature: width})
+    return bundles
+
+
+def _bin_sums(
+    bins: np.ndarray, widths: Sequence[int], slots: np.ndarray, slot_count: int, amounts: Sequence[np.ndarray]
+) -> np.ndarray:
+    """The cells' sums by slot, amount and bin. A feature's are a margin of the joint histogram of its bundle."""
+    sums = {}
+    for bundle in _bundles(widths, min(_JOINT_BINS, 2 * bins.shape[1] // slot_count)):
+        places, before, size = slots, 1, math.prod(bundle.values())
+        for feature, width in bundle.items():
+            places = places * width + bins[feature]
+        places = places.astype(np.intp)
+        joint = np.stack([np.bincount(places, amount, slot_count * size) for amount in amounts])
+        for feature, width in bundle.items():
+            sums[feature] = np.einsum("asxby->sab", joint.reshape(len(amounts), slot_count, before, width, -1))
+            before *= width
+    return np.concatenate([sums[feature] for feature in range(len(widths))], axis=2)

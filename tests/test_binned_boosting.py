@@ -2,6 +2,7 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
@@ -80,3 +81,32 @@ def test_gain_shares_of_a_large_table_go_to_the_features_that_decide(spark, monk
     fitted = fit_ranker(rows, ["tier", "category", "constant"], BoostingSettings(max_trees=1))
     shares = {feature: gain / sum(fitted.gains.values()) for feature, gain in fitted.gains.items()}
     assert shares == pytest.approx({"tier": 0.6, "category": 0.4, "constant": 0})
+
+
+@pytest.mark.parametrize("cells", [0, 1, 300, 20_000])
+def test_features_that_share_a_pass_get_the_sums_that_each_has_alone(cells):
+    rng, widths = np.random.default_rng(0), [2, 5, 14, 64, 64, 1, 64, 64, 9, 5_000]
+    bins = np.stack([rng.integers(width, size=cells) for width in widths]).astype(np.uint16)
+    slots, amounts = rng.integers(3, size=cells, dtype=np.int32), np.rint(rng.normal(0, 2**30, (3, cells)))
+    expected = [
+        [
+            np.concatenate([np.bincount(column, amount * (slots == slot), size) for column, size in zip(bins, widths)])
+            for amount in amounts
+        ]
+        for slot in range(3)
+    ]
+    assert np.array_equal(binned_boosting._bin_sums(bins, widths, slots, 3, amounts), expected)
+    assert len(binned_boosting._bundles(widths, binned_boosting._JOINT_BINS)) == 4
+
+
+def test_the_rows_and_weights_of_the_root_are_added_up_for_the_first_tree_only(examples, monkeypatch):
+    def recording(*args, **options):
+        sums = sum_over_blocks(*args, **options)
+        amounts.extend(sums.shape[1:2])
+        return sums
+
+    amounts, sum_over_blocks = [], binned_boosting.sum_over_blocks
+    monkeypatch.setattr(binned_boosting, "sum_over_blocks", recording)
+    monkeypatch.setattr(boosting, "SMALL_TABLE_ROWS", 0)
+    fit_ranker(examples, FEATURES, BoostingSettings(depth=1, max_trees=4))
+    assert amounts == [3, 1, 1, 1]
