@@ -13,6 +13,8 @@ LEARNING_RATE, BETA1, BETA2, EPSILON = 1e-3, 0.9, 0.999, 1e-8
 
 # This far below the peak, odds vanish in rounding. Lower ones could be subnormal, which makes products very slow.
 _NEGLIGIBLE_LOGIT = -50.0
+# The hidden layer is wider than a row's inputs and its embedding, so it is computed for this many rows at a time.
+_ROWS_AT_ONCE = 500
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -54,8 +56,13 @@ class Layers(NamedTuple):
 
     def embed(self, features: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
         """Embeddings that are equal to the last bit for equal rows, which a BLAS product does not promise."""
-        hidden = np.maximum(np.einsum("ri,hi->rh", self._inputs(features, codes)[0], self.w1) + self.b1, 0.0)
-        return np.einsum("rh,eh->re", hidden, self.w2) + self.b2
+        embeddings = np.empty((len(features), len(self.b2)))
+        for start in range(0, len(features), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            inputs, _ = self._inputs(features[some], None if codes is None else codes[some])
+            hidden = np.maximum(np.einsum("ri,hi->rh", inputs, self.w1) + self.b1, 0.0)
+            embeddings[some] = np.einsum("rh,eh->re", hidden, self.w2) + self.b2
+        return embeddings
 
     def forward(self, features: np.ndarray, codes: np.ndarray | None = None) -> tuple[np.ndarray, Callable]:
         """Embeddings, and a function from a gradient with respect to them to that with respect to the weights."""

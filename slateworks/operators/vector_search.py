@@ -120,6 +120,10 @@ def _answers_or_nulls(search: Search, queries: pa.Table, items: pa.Table) -> pa.
     return search(asked, items).take(pa.array(answer_of_row, mask=answer_of_row < 0))
 
 
+def _in_parts(queries: pa.Table) -> Iterator[pa.Table]:
+    return (queries.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(queries), _QUERIES_AT_ONCE))
+
+
 def _products(queries: np.ndarray, items: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Scores for a few queries at a time, with a bound on their rounding error.
 
@@ -244,9 +248,8 @@ class ItemIndex:
         @F.arrow_udf(answer_type)
         def search_catalog(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                queries = pa.Table.from_struct_array(batch)
-                for start in range(0, len(queries), _QUERIES_AT_ONCE):
-                    yield _answers_or_nulls(search, queries.slice(start, _QUERIES_AT_ONCE), catalog.value)
+                for queries in _in_parts(pa.Table.from_struct_array(batch)):
+                    yield _answers_or_nulls(search, queries, catalog.value)
 
         return search_catalog(F.struct(*columns))
 
@@ -269,7 +272,9 @@ class ItemIndex:
         def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
             if asked.num_rows == 0 or offered.num_rows == 0:
                 return pa.table({})
-            return asked.select(keys).append_column("answer", search(asked, offered.sort_by("item_id")))
+            items = offered.sort_by("item_id")
+            answers = pa.chunked_array([search(part, items) for part in _in_parts(asked)])
+            return asked.select(keys).append_column("answer", answers)
 
         tile = "block", "group"
         left, right = (spread(rows.drop("groups"), *tile).groupBy(*tile) for rows in (asked, offered))

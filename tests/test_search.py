@@ -110,6 +110,18 @@ def test_a_task_answers_a_long_batch_of_queries_in_parts(spark, vectors, monkeyp
     assert max(size for *_, size in found) == 500
 
 
+def test_a_block_answers_a_large_group_of_queries_in_parts(spark, vectors, monkeypatch):
+    def number_and_part_size(asked, items):
+        numbers = [vector[0] for vector in asked["embedding"].to_pylist()]
+        return pa.array([[{"item_id": str(int(number)), "tower_score": float(len(asked))}] for number in numbers])
+
+    monkeypatch.setattr(ItemIndex, "_best", lambda index, k: number_and_part_size)
+    many = spark.range(1_201).withColumn("embedding", F.array(F.col("id").cast("double")))
+    found = values(ItemIndex(vectors, min_blocks=2).top_items(many, ["id"], 1), "id", "item_id", "tower_score")
+    assert [row[:2] for row in found] == [(n, str(n)) for n in range(1_201)]
+    assert max(size for *_, size in found) == 500
+
+
 def test_an_empty_index_finds_nothing(queries, vectors):
     index = ItemIndex(vectors.limit(0))
     assert values(index.with_top_items(queries, ["query"], 5), "top_items") == [[]] * 20

@@ -2,9 +2,11 @@
 
 import math
 import shutil
+import tracemalloc
 from collections import Counter
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from slateworks.jobs.backtest import backtest
@@ -78,3 +80,17 @@ def test_calls_are_the_same_when_their_users_are_searched_in_small_parts(spark,
     monkeypatch.setattr(vector_search, "_QUERIES_AT_ONCE", 1)
     monkeypatch.setattr(vector_search.ItemIndex, "_best", best_for_one)
     assert_same_rows(record_served_calls(spark, odd_dir).toArrow(), defined_rows("record_served_calls", odd_dir))
+
+
+@pytest.mark.parametrize("tower", odd_tables.random_towers(1), ids=lambda tower: tower.name)
+def test_embedding_a_long_batch_takes_little_more_memory_than_its_result(tower):
+    rng, layers = np.random.default_rng(0), tower.layers
+    inputs, codes = rng.normal(size=(10_001, len(tower.scales))), rng.integers(-1, len(layers.category_vectors), 10_001)
+    tracemalloc.start()
+    try:
+        embeddings, (_, peak) = layers.embed(inputs, codes), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * embeddings.nbytes
+    np.testing.assert_allclose(embeddings, layers.forward(inputs, codes)[0], atol=1e-12)
+    assert np.array_equal(layers.embed(inputs[7:], codes[7:]), embeddings[7:])
